@@ -1,0 +1,124 @@
+"""How much each predictor helps boosted regression trees (Friedman 2001) to predict a gene.
+
+There is a model per sample and gene: far too many, and too small, for one Spark ML fit each.
+Instead a task grows the trees of a whole batch of genes in step, so that finding all their best
+splits is one matrix product. A sample with more cells than fit a block gets an ensemble per
+block; every cell is predicted by exactly one, and their error reductions add up.
+"""
+
+from __future__ import annotations
+
+from dataclasses import asdict
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from regweave.execution import ship_with_tasks
+from regweave.operators.dense_blocks import LINK, sum_over_blocks
+from regweave.operators.matrices import CellMatrix
+from regweave.settings import BoostingSettings
+
+ship_with_tasks(__name__)
+
+# Genes that share all predictors are cheap to fit together; genes with their own are not.
+GENES_WITH_SHARED_PREDICTORS = 128
+GENES_WITH_OWN_PREDICTORS = 16
+
+# A split must remove this share of a gene's total squared error to be more than rounding noise.
+SMALLEST_GAIN = 1e-6
+
+
+def with_importance(
+    links: DataFrame,
+    predictors: CellMatrix,
+    targets: CellMatrix,
+    settings: BoostingSettings,
+    seed: int,
+    all_linked: bool = False,
+) -> DataFrame:
+    """Add each link's ``importance``: its share of the error reduction in its target's model.
+
+    ``all_linked`` says that ``links`` join every predictor with every other target, which saves
+    sending them to the tasks.
+    """
+    parameters = asdict(settings)
+    reductions = sum_over_blocks(
+        predictors,
+        targets,
+        None if all_linked else links,
+        cells_per_block=parameters.pop("cells_per_block"),
+        targets_per_batch=GENES_WITH_SHARED_PREDICTORS if all_linked else GENES_WITH_OWN_PREDICTORS,
+        function=partial(error_reductions, seed=seed, **parameters),
+    )
+    shares = reductions.selectExpr(
+        *LINK, "round(amount / sum(amount) OVER (PARTITION BY sample_id, target), 12) AS share"
+    )
+    return links.join(shares, LINK, "left").selectExpr(
+        *links.columns, "coalesce(share, 0) AS importance"
+    )
+
+
+def error_reductions(
+    x: np.ndarray,
+    y: np.ndarray,
+    linked: np.ndarray,
+    *,
+    trees: int,
+    depth: int,
+    learning_rate: float,
+    predictor_share: float,
+    min_leaf_cells: int,
+    splits_per_predictor: int,
+    seed: int,
+) -> np.ndarray:
+    """The squared error that splits on each linked predictor remove from each column of ``y``."""
+    reductions = np.zeros(linked.shape)
+    splits, owner = _candidate_splits(x, splits_per_predictor)
+    genes = np.flatnonzero((np.ptp(y, axis=0) > 0) & linked[owner].any(axis=0))
+    if not len(genes):
+        return reductions
+    y = y[:, genes]
+    residuals = np.ascontiguousarray(((y - y.mean(axis=0)) / y.std(axis=0)).T, np.float32)
+    random = np.random.default_rng(seed)
+    for _ in range(trees):
+        offered = linked[:, genes] & (random.random((len(linked), len(genes))) < predictor_share)
+        nodes = np.ones((1, *residuals.shape), np.float32)
+        for _ in range(depth):
+            best, gain = _best_splits(nodes, residuals, splits, offered[owner].T, min_leaf_cells)
+            np.add.at(reductions, (owner[best], genes), gain)
+            above = nodes * splits[best]
+            above[gain == 0] = 0
+            nodes = np.concatenate([above, nodes - above])
+        means = np.einsum("ngc,gc->ng", nodes, residuals) / np.maximum(nodes.sum(axis=2), 1)
+        residuals -= np.einsum("ng,ngc->gc", np.float32(learning_rate) * means, nodes)
+    reductions[:, genes] *= y.var(axis=0) * learning_rate * (2 - learning_rate)
+    return reductions
+
+
+def _candidate_splits(x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """``splits[split, cell]``, 1 where the cell is above the cut, and each split's predictor."""
+    cuts = []
+    for column in x.T:
+        levels = np.unique(column)[:-1]
+        if len(levels) > most:
+            # Counts crowd at the low end, so the cuts are spaced more widely towards the top.
+            levels = levels[np.unique(np.geomspace(1, len(levels), most).round().astype(int)) - 1]
+        cuts.append(levels)
+    owner = np.repeat(np.arange(len(cuts)), [len(levels) for levels in cuts])
+    return (x.T[owner] > np.concatenate(cuts)[:, None]).astype(np.float32), owner
+
+
+def _best_splits(
+    nodes: np.ndarray, residuals: np.ndarray, splits: np.ndarray, offered: np.ndarray, least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best split and its gain for masks ``nodes[node, gene, cell]``; 0 if none is usable."""
+    n_cells = nodes.shape[2]
+    stacked = np.stack([nodes, nodes * residuals])
+    n, total = stacked.sum(axis=3, keepdims=True)
+    n_above, total_above = (stacked.reshape(-1, n_cells) @ splits.T).reshape(*stacked.shape[:3], -1)
+    usable = offered & (n_above >= least) & (n - n_above >= least)
+    gains = usable * (n * total_above - n_above * total) ** 2
+    gains /= np.maximum(n * n_above * (n - n_above), 1)
+    gain = gains.max(axis=2)
+    return gains.argmax(axis=2), np.where(gain > SMALLEST_GAIN * n_cells, gain, 0)

@@ -24,7 +24,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Count matrices compress to about two bytes a row, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
+    # Jobs chain many queries; these three cut the fixed cost of planning and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 _scratch_lock = threading.RLock()
@@ -75,7 +78,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -86,18 +89,15 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [future.result() for future in futures]
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is much larger than its input.
+def distribute(frame: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
+    """Hash ``frame`` by ``keys``, for work that is much larger than its input.
 
     Adaptive execution sizes partitions by input bytes and would fold such work into one task.
+    This keeps the configured number, and at least ``waves`` per core to even out unequal groups.
     """
+    spark = frame.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def distribute(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash ``frame`` by ``keys`` into :func:`task_count` partitions."""
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(max(configured, waves * spark.sparkContext.defaultParallelism), *keys)
 
 
 def apply_to_cogroups(
@@ -106,14 +106,12 @@ def apply_to_cogroups(
     keys: Sequence[str],
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    waves: int = 1,
 ) -> DataFrame:
     """Apply ``function`` to the left and right rows of each key. Either side may have none."""
     # Fresh aliases keep the sides apart even if both come from one table.
-    left_groups, right_groups = (
-        distribute(side.selectExpr(*(f"{name} AS {name}" for name in side.columns)), *keys)
-        .groupBy(*keys)
-        for side in (left, right)
-    )
+    sides = (side.selectExpr(*(f"{c} AS {c}" for c in side.columns)) for side in (left, right))
+    left_groups, right_groups = (distribute(s, *keys, waves=waves).groupBy(*keys) for s in sides)
     return left_groups.cogroup(right_groups).applyInArrow(function, schema)
 
 

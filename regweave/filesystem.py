@@ -9,6 +9,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Reader and writer options that treat files on a mounted disk as plain files. By default Hadoop
+# pairs each with a checksum file, which doubles their number and fails on a colon in a name.
+PLAIN_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class FileSystem:
     """The file system that holds ``location``."""
@@ -57,9 +64,15 @@ class FileSystem:
         if not self._files.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def make_empty_folder(self, folder: str) -> None:
+        """Make ``folder``; it is an error if it already holds anything."""
+        if self.names(folder):
+            raise FileExistsError(f"{folder} is not empty")
+        self._files.mkdirs(self._path(folder))
+
     def make_scratch_folder(self, parent: str) -> str:
         """Make a new, uniquely named folder inside ``parent`` that lasts until Spark exits."""
         folder = f"{parent}/regweave-scratch-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._path(folder))
+        self.make_empty_folder(folder)
         self._files.deleteOnExit(self._path(folder))
         return folder

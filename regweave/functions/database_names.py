@@ -20,11 +20,12 @@ AXES = tuple(
 )
 CROSS_SPECIES = ".cross_species"
 
-# The parts of a file name, the shard mark within a prefix, and a whole name of a score shard.
+# The parts of a file name, the two marks of a shard, and a whole name of a score shard.
 FILE_NAME = r"(?s)\A(.*)\.([^.]*)\.([^.]*)\.[^.]*\z"
 SHARD_MARK = r"\.part_([0-9]{1,9})_of_([0-9]{1,9})(?![0-9])"
+MATRIX_LIMITS = r"\.min_[0-9]+_to_max_(?:[0-9]+_)?motifs"
 SHARD_FILE = (
-    r"(?s)\A(.+)\.part_([0-9]+)_of_([0-9]+)(\.min_[0-9]+_to_max_(?:[0-9]+_)?motifs)?"
+    rf"(?s)\A(.+)\.part_([0-9]+)_of_([0-9]+)({MATRIX_LIMITS})?"
     r"\.(?:{features}_vs_{targets}|{targets}_vs_{features})\.scores\.feather\z"
 )
 

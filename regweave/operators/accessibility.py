@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regweave.execution import materialize
 from regweave.functions.numbers import finite_number
 from regweave.functions.regions import is_well_formed
 from regweave.operators.intervals import INTERVAL, locate, overlap_join
@@ -34,12 +35,21 @@ def unusable_peaks(peaks: DataFrame, blacklist: DataFrame) -> DataFrame:
     return malformed.union(overlaps.selectExpr("peak", "'blacklisted' AS reason").distinct())
 
 
-def clean_matrix(entries: DataFrame, unusable: DataFrame) -> DataFrame:
+def cancelled_cells(counts: DataFrame) -> DataFrame:
+    """The cells whose negative counts outweigh all their positive ones.
+
+    Only cells with a minus sign somewhere are added up, which spares the rest a second shuffle.
+    """
+    signed = materialize(counts.where("contains(raw_value, '-')").select(*CELL).distinct())
+    totals = cell_totals(numeric_entries(counts.join(signed, CELL, "left_semi")))
+    return totals.where("NOT raw_total > 0").select(*CELL)
+
+
+def clean_matrix(entries: DataFrame, cancelled: DataFrame, unusable: DataFrame) -> DataFrame:
     """The positive entries of usable peaks, in cells whose counts sum to more than 0."""
-    empty_cells = cell_totals(entries).where("NOT raw_total > 0")
     return (
         entries.where("fragments > 0")
-        .join(empty_cells, CELL, "left_anti")
+        .join(cancelled, CELL, "left_anti")
         .join(unusable, "peak", "left_anti")
         .selectExpr(*PEAK, "barcode", "fragments", f"fragments >= {OPEN_FROM} AS is_open")
     )

@@ -23,11 +23,14 @@ ship_with_tasks(__name__)
 
 # Genes that share all predictors are cheap to fit together; genes with their own are not.
 GENES_WITH_SHARED_PREDICTORS = 128
-GENES_WITH_OWN_PREDICTORS = 16
+GENES_WITH_OWN_PREDICTORS = 8
 
 # A split must remove this share of a gene's total squared error to be more than rounding noise.
 SMALLEST_GAIN = 1e-6
 
+# The first split has every cell above it. It gives a node's totals and stands for not splitting.
+EVERY_CELL = 0
+
 
 def with_importance(
     links: DataFrame,
@@ -75,22 +78,32 @@ def error_reductions(
     """The squared error that splits on each linked predictor remove from each column of ``y``."""
     reductions = np.zeros(linked.shape)
     splits, owner = _candidate_splits(x, splits_per_predictor)
-    genes = np.flatnonzero((np.ptp(y, axis=0) > 0) & linked[owner].any(axis=0))
+    genes = np.flatnonzero((np.ptp(y, axis=0) > 0) & linked.any(axis=0))
     if not len(genes):
         return reductions
-    y = y[:, genes]
+    y, candidates = y[:, genes], linked.T[genes]
     residuals = np.ascontiguousarray(((y - y.mean(axis=0)) / y.std(axis=0)).T, np.float32)
     random = np.random.default_rng(seed)
+    # nodes[node, gene, cell] are masks; cells and sums[node, gene, split] tally what is above.
+    nodes = np.ones((2**depth, *residuals.shape), np.float32)
+    weighted = np.empty_like(nodes[: len(nodes) // 2])
+    root_cells = _tally(nodes[:1], splits)
     for _ in range(trees):
-        offered = linked[:, genes] & (random.random((len(linked), len(genes))) < predictor_share)
-        nodes = np.ones((1, *residuals.shape), np.float32)
-        for _ in range(depth):
-            best, gain = _best_splits(nodes, residuals, splits, offered[owner].T, min_leaf_cells)
-            np.add.at(reductions, (owner[best], genes), gain)
-            above = nodes * splits[best]
-            above[gain == 0] = 0
-            nodes = np.concatenate([above, nodes - above])
-        means = np.einsum("ngc,gc->ng", nodes, residuals) / np.maximum(nodes.sum(axis=2), 1)
+        nodes[0], cells, sums = 1, root_cells, _tally(residuals[None], splits)
+        for n in 2 ** np.arange(depth):
+            offered = candidates & (random.random((n, *candidates.shape)) < predictor_share)
+            best, gain = _best_splits(cells, sums, offered[..., owner], min_leaf_cells)
+            best[gain <= SMALLEST_GAIN * len(y)] = EVERY_CELL
+            np.add.at(reductions, (owner[best], genes), np.where(best == EVERY_CELL, 0, gain))
+            above = np.take(splits, best, axis=0, out=nodes[n : 2 * n], mode="clip")
+            above *= nodes[:n]
+            nodes[:n] -= above
+            needed = splits if 2 * n < len(nodes) else splits[: EVERY_CELL + 1]
+            cells_above = _tally(above, needed)
+            sums_above = _tally(np.multiply(above, residuals, out=weighted[:n]), needed)
+            cells = np.concatenate([cells[..., : len(needed)] - cells_above, cells_above])
+            sums = np.concatenate([sums[..., : len(needed)] - sums_above, sums_above])
+        means = sums[..., EVERY_CELL] / np.maximum(cells[..., EVERY_CELL], 1)
         residuals -= np.einsum("ng,ngc->gc", np.float32(learning_rate) * means, nodes)
     reductions[:, genes] *= y.var(axis=0) * learning_rate * (2 - learning_rate)
     return reductions
@@ -105,20 +118,20 @@ def _candidate_splits(x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]
             # Counts crowd at the low end, so the cuts are spaced more widely towards the top.
             levels = levels[np.unique(np.geomspace(1, len(levels), most).round().astype(int)) - 1]
         cuts.append(levels)
-    owner = np.repeat(np.arange(len(cuts)), [len(levels) for levels in cuts])
-    return (x.T[owner] > np.concatenate(cuts)[:, None]).astype(np.float32), owner
+    owner = np.append(0, np.repeat(np.arange(len(cuts)), [len(levels) for levels in cuts]))
+    return (x.T[owner] > np.concatenate([[-np.inf], *cuts])[:, None]).astype(np.float32), owner
+
+
+def _tally(values: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Sum ``values[node, gene, cell]`` over the cells above each split."""
+    return (values.reshape(-1, values.shape[2]) @ splits.T).reshape(*values.shape[:2], -1)
 
 
 def _best_splits(
-    nodes: np.ndarray, residuals: np.ndarray, splits: np.ndarray, offered: np.ndarray, least: int
+    cells: np.ndarray, sums: np.ndarray, offered: np.ndarray, least: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best split and its gain for masks ``nodes[node, gene, cell]``; 0 if none is usable."""
-    n_cells = nodes.shape[2]
-    stacked = np.stack([nodes, nodes * residuals])
-    n, total = stacked.sum(axis=3, keepdims=True)
-    n_above, total_above = (stacked.reshape(-1, n_cells) @ splits.T).reshape(*stacked.shape[:3], -1)
-    usable = offered & (n_above >= least) & (n - n_above >= least)
-    gains = usable * (n * total_above - n_above * total) ** 2
-    gains /= np.maximum(n * n_above * (n - n_above), 1)
-    gain = gains.max(axis=2)
-    return gains.argmax(axis=2), np.where(gain > SMALLEST_GAIN * n_cells, gain, 0)
+    """Each node's best split and its gain, from the count and sum of residuals above each cut."""
+    n, total = cells[..., [EVERY_CELL]], sums[..., [EVERY_CELL]]
+    usable = offered & (cells >= least) & (n - cells >= least)
+    gains = usable * (n * sums - cells * total) ** 2 / np.maximum(n * cells * (n - cells), 1)
+    return gains.argmax(axis=2), gains.max(axis=2)

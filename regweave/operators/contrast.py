@@ -8,7 +8,7 @@ from regweave.functions.numbers import double
 from regweave.functions.statistics import benjamini_hochberg, two_sided_normal_p
 from regweave.functions.text import shuffle_key
 from regweave.operators.databases import ENTRY, ScoreDatabase
-from regweave.operators.ordering import running
+from regweave.operators.ordering import colocate, largest, running
 from regweave.operators.region_sets import folder_keys, set_keys
 from regweave.operators.sampling import draw
 from regweave.operators.tiling import Axis, grid
@@ -72,16 +72,18 @@ def contrast_groups(foreground: DataFrame, background: DataFrame) -> DataFrame:
 
 def fold_changes(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
     """For every set and feature: the size and mean score of both groups, and ``log2fc``."""
-    pair = [*set_keys(groups), "feature"]
+    keys = set_keys(groups)
+    sizes, bound = _group_sizes(groups)
     sums = (
-        groups.join(database.entries, "target")
-        .groupBy(*pair)
+        colocate(groups, keys, bound)
+        .join(database.entries, "target")
+        .groupBy(*keys, "feature")
         .agg(
             F.expr("sum(if(is_fg, double(score), 0)) AS sum_fg"),
             F.expr("sum(if(is_fg, 0, double(score))) AS sum_bg"),
         )
     )
-    return _with_means(_group_sizes(groups), database, sums)
+    return _with_means(sizes, database, sums)
 
 
 def rank_sum_tests(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
@@ -92,10 +94,10 @@ def rank_sum_tests(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
     """
     keys = set_keys(groups)
     pair = [*keys, "feature"]
-    sizes = _group_sizes(groups)
-    bound = sizes.selectExpr("coalesce(max(n_fg + n_bg), 0)").first()[0]
+    sizes, bound = _group_sizes(groups)
     levels = (
-        groups.join(database.entries.where("score != 0"), "target")
+        colocate(groups, keys, bound)
+        .join(database.entries.where("score != 0"), "target")
         .groupBy(*pair, "score")
         .agg(F.expr("double(count(*)) AS tied"), F.expr("double(count_if(is_fg)) AS tied_fg"))
     )
@@ -145,11 +147,14 @@ def hits(foreground: DataFrame, motifs: DataFrame, entries: DataFrame, above: fl
     return scoring.join(motifs, [*keys, "feature"], "left_semi").select(*keys, *ENTRY, "score")
 
 
-def _group_sizes(groups: DataFrame) -> DataFrame:
-    sizes = groups.groupBy(*set_keys(groups)).agg(
-        F.expr("count_if(is_fg) AS n_fg"), F.expr("count_if(NOT is_fg) AS n_bg")
+def _group_sizes(groups: DataFrame) -> tuple[DataFrame, int]:
+    """Each set's ``n_fg`` and ``n_bg``, and the most regions that any set has in all."""
+    sizes = materialize(
+        groups.groupBy(*set_keys(groups)).agg(
+            F.expr("count_if(is_fg) AS n_fg"), F.expr("count_if(NOT is_fg) AS n_bg")
+        )
     )
-    return materialize(sizes)
+    return sizes, largest(sizes, "n_fg + n_bg")
 
 
 def _with_means(sizes: DataFrame, database: ScoreDatabase, sums: DataFrame) -> DataFrame:

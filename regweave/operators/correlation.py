@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from regweave.execution import materialize
 from regweave.operators.dense_blocks import LINK, sum_over_blocks
 from regweave.operators.matrices import CELL, FEATURE, CellMatrix, feature_moments
-from regweave.operators.ordering import running
+from regweave.operators.ordering import largest, running
 from regweave.operators.tiling import Axis, grid
 
 CELLS_PER_BLOCK = 2048
@@ -60,7 +60,7 @@ def as_ranks(matrix: CellMatrix) -> CellMatrix:
     The shift leaves correlations as they are and keeps the matrix sparse, so Pearson's
     correlation of two such matrices is Spearman's of the originals.
     """
-    bound = matrix.features.selectExpr("coalesce(max(n_cells), 0)").first()[0]
+    bound = largest(matrix.features, "n_stored")
     levels = matrix.entries.groupBy(*FEATURE, "value").agg(F.expr("count(*) AS tied"))
     outwards = running(
         levels.selectExpr("*", "value > 0 AS is_positive"),

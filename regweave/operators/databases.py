@@ -38,8 +38,7 @@ class ScoreDatabase:
 
     @classmethod
     def spanned_by(cls, entries: DataFrame) -> ScoreDatabase:
-        """Store ``entries``; the ids that occur in them become the axes."""
-        entries = materialize(entries)
+        """The database whose axes are the ids that occur in stored ``entries``."""
         axes = (lambda axis=axis: materialize(entries.select(axis).distinct()) for axis in ENTRY)
         return cls(entries, *together(entries.sparkSession, *axes))
 
@@ -109,9 +108,9 @@ def flag_unknown_ids(rows: DataFrame, **known: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns, f"CASE {cases} END AS reason")
 
 
-def require_unique(ids: DataFrame, column: str) -> None:
-    """Raise ``DataError`` if a value of ``column`` occurs twice."""
-    refuse_any(ids.groupBy(column).count().where("count > 1"), f"{column} ids must be unique")
+def require_unique(rows: DataFrame, *ids: str) -> None:
+    """Raise ``DataError`` if two rows agree in the columns ``ids``."""
+    refuse_any(rows.groupBy(*ids).count().where("count > 1"), "ids must be unique")
 
 
 def require_all_scored(scores: DataFrame, features: DataFrame, n_targets: int) -> None:
@@ -120,13 +119,6 @@ def require_all_scored(scores: DataFrame, features: DataFrame, n_targets: int) -
     refuse_any(counts.where(f"coalesce(count, 0) != {n_targets}"), "not everything was scored")
 
 
-def require_scores(rows: DataFrame) -> None:
-    """Raise ``DataError`` if the ``file_name`` of a row says that it holds rankings."""
-    named = rows.select("file_name").distinct().select("*", *file_name_parts("file_name"))
-    offenders = materialize(named).where("measure != 'scores'").select("file_name")
-    refuse_any(offenders, "only scores can be ranked")
-
-
 def require_same_ids(rows: DataFrame, part: str, ids: Sequence[str]) -> None:
     """Raise ``DataError`` unless every value of the column ``part`` comes with the same ids."""
     n_parts = rows.select(part).distinct().count()

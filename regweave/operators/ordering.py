@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import distribute, materialize
 
 GROUP_LIMIT_SETTING = "spark.regweave.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 250_000
@@ -30,9 +30,23 @@ _MERGES = {
 }
 
 
+def largest(frame: DataFrame, count: str) -> int:
+    """The greatest value of the expression ``count``, or 0 if there are no rows."""
+    top = frame.selectExpr(f"{count} AS n").orderBy(F.desc("n")).first()
+    return top.n if top else 0
+
+
 def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows in the largest group."""
-    return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return largest(frame.groupBy(*keys).count(), "count")
+
+
+def colocate(frame: DataFrame, keys: Sequence[str], bound: int | None = None) -> DataFrame:
+    """Partition by ``keys`` if their groups are small enough, else leave ``frame`` as it is.
+
+    All later windows and aggregations within those groups then share that one shuffle.
+    """
+    return distribute(frame, *keys) if _fits_one_task(frame, keys, bound) else frame
 
 
 def number_rows(

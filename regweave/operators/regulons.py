@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import distribute, materialize
 from regweave.functions.numbers import double
 from regweave.operators.ordering import count_smaller, largest_group
 from regweave.settings import DIRECT, RegulonSettings
@@ -79,26 +79,31 @@ def triplets(
     )
 
 
-def module_scores(candidates: DataFrame, min_peaks_per_gene: int = 0) -> DataFrame:
-    """Each module's ``n_genes``, enrichment score ``es`` and ``leading_edge`` of genes.
+def walk_modules(candidates: DataFrame, min_peaks_per_gene: int = 0) -> DataFrame:
+    """Each module's genes, with their ``links``, the module's ``es`` and whether they lead it.
 
-    The score is the extreme of the running sum of Subramanian et al. (2005) down the TF's gene
-    order. That sum only falls between members, so it is enough to look just before and just
-    after each member, and the rest of the list is never touched.
+    The enrichment score is the extreme of the running sum of Subramanian et al. (2005) down the
+    TF's gene order. That sum only falls between members, so it is enough to look just before
+    and just after each member, and the rest of the list is never touched. One shuffle by sample
+    and TF serves this and everything made from it.
     """
     members = (
-        candidates.groupBy(*MODULE, "gene", "tf_importance", "place", "n_listed")
-        .count()
-        .where(f"count >= {min_peaks_per_gene}")
+        distribute(candidates, "sample_id", "tf")
+        .groupBy(*MODULE, "gene", "tf_importance", "tf_rho", "place", "n_listed")
+        .agg(
+            F.expr("count(*) AS n_links"),
+            F.expr("collect_list(struct(peak, link_importance, link_rho)) AS links"),
+        )
+        .where(f"n_links >= {min_peaks_per_gene}")
     )
     downwards = f"PARTITION BY {', '.join(MODULE)} ORDER BY place"
-    frame = f"OVER ({downwards} ROWS BETWEEN UNBOUNDED PRECEDING AND {{}})"
-    whole = frame.format("UNBOUNDED FOLLOWING")
+    earlier = f"OVER ({downwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    whole = f"OVER ({downwards} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     walked = members.selectExpr(
         "*",
         f"int(count(*) {whole}) AS n_genes",
         f"sum(tf_importance) {whole} AS total",
-        f"coalesce(sum(tf_importance) {frame.format('1 PRECEDING')}, 0) AS gained",
+        f"coalesce(sum(tf_importance) {earlier}, 0) AS gained",
         f"place - row_number() OVER ({downwards}) AS n_missed",
     )
     lost = "n_missed / greatest(n_listed - n_genes, 1)"
@@ -110,22 +115,25 @@ def module_scores(candidates: DataFrame, min_peaks_per_gene: int = 0) -> DataFra
     extreme = """max(greatest(
         struct(abs(before) AS size, 1 - place AS earliness, before AS es),
         struct(abs(after) AS size, -place AS earliness, after AS es)))"""
-    modules = heights.groupBy(*MODULE, "n_genes").agg(
-        F.expr(f"{extreme} AS extreme"),
-        F.expr("sort_array(collect_list(struct(place, gene))) AS members"),
-    )
-    in_edge = "extreme.es > 0 AND member.place <= -extreme.earliness"
-    return modules.selectExpr(
-        *MODULE, "n_genes", "extreme.es", f"filter(members, member -> {in_edge}).gene AS leading_edge"
+    return heights.selectExpr("*", f"{extreme} {whole} AS extreme").selectExpr(
+        *members.columns,
+        "n_genes",
+        "extreme.es",
+        "extreme.es > 0 AND place <= -extreme.earliness AS is_leading",
     )
 
 
-def assemble(candidates: DataFrame, modules: DataFrame, min_genes: int) -> DataFrame:
+def module_scores(walked: DataFrame) -> DataFrame:
+    """Each module's ``n_genes``, ``es`` and the genes of its ``leading_edge``, in order."""
+    leaders = "sort_array(collect_list(if(is_leading, struct(place, gene), NULL))).gene"
+    return walked.groupBy(*MODULE, "n_genes", "es").agg(F.expr(f"{leaders} AS leading_edge"))
+
+
+def assemble(walked: DataFrame, min_genes: int) -> DataFrame:
     """The triplets in a leading edge under any rule, as regulons of at least ``min_genes``."""
-    leading = modules.selectExpr(*MODULE, "explode(leading_edge) AS gene")
     kept = (
-        candidates.join(leading, [*MODULE, "gene"], "left_semi")
-        .select(*REGULON, "peak", "gene", *EVIDENCE)
+        walked.where("is_leading")
+        .selectExpr(*REGULON, "gene", "tf_importance", "tf_rho", "inline(links)")
         .distinct()
     )
     in_regulon = f"PARTITION BY {', '.join(REGULON)}"

@@ -24,7 +24,7 @@ BLOCK = ["sample_id", "block"]
 ITEM = ["sample_id", "axis", "item"]
 
 # Matrix products beat gathering entry by entry once this share of a block is open.
-DENSE_FROM = 0.04
+DENSE_FROM = 0.03
 
 
 def cell_blocks(open_entries: DataFrame, entries_per_block: int) -> DataFrame:
@@ -63,10 +63,10 @@ class Block:
 
     def vectors(self, rows: pa.Table, axis: str, column: str, width: int) -> np.ndarray:
         """A list column of ``rows`` as a matrix over the block's cells or peaks; 0 if absent."""
-        rows = rows_where(rows, "axis", axis)
-        rows = rows.filter(rows[column].is_valid())
         matrix = np.zeros((len(self.names[axis]), width))
-        matrix[positions(rows["item"], self.names[axis])] = to_matrix(rows[column], width)
+        if len(rows):
+            rows = rows_where(rows, "axis", axis)
+            matrix[positions(rows["item"], self.names[axis])] = to_matrix(rows[column], width)
         return matrix
 
     def assign(self, cell_weights: np.ndarray, peak_weights: np.ndarray) -> tuple:
@@ -75,10 +75,12 @@ class Block:
             ratios = cell_weights @ peak_weights.T
             np.divide(self._dense, ratios, out=ratios)
             return cell_weights * (ratios @ peak_weights), peak_weights * (ratios.T @ cell_weights)
-        shares = cell_weights[self.cells] * peak_weights[self.peaks]
-        shares /= shares.sum(axis=1, keepdims=True)
+        shares = cell_weights.T.take(self.cells, axis=1)
+        shares *= peak_weights.T.take(self.peaks, axis=1)
+        shares /= shares.sum(axis=0)
         by_peak, cell_starts, peak_starts = self._runs
-        return np.add.reduceat(shares, cell_starts), np.add.reduceat(shares[by_peak], peak_starts)
+        per_peak = np.add.reduceat(shares.take(by_peak, axis=1), peak_starts, axis=1)
+        return np.add.reduceat(shares, cell_starts, axis=1).T, per_peak.T
 
     def probabilities(self, cell_weights: np.ndarray, peak_weights: np.ndarray) -> np.ndarray:
         """Each entry's probability under a model."""

@@ -48,7 +48,7 @@ def cell_weights(open_entries: DataFrame, peaks: DataFrame, prior: float) -> Dat
     )
     weight = f"(sum(share) + {double(prior)} / max(n_topics)) / (count(*) + {double(prior)})"
     return (
-        open_entries.join(shares, PEAK)
+        open_entries.join(materialize(shares), PEAK)
         .groupBy(*CELL, "topic")
         .agg(F.expr(f"{weight} AS weight"))
         .selectExpr("sample_id", "'cell' AS axis", "barcode AS item", "topic", "weight")

@@ -12,7 +12,8 @@ A task holds one block and the counts of that block's peaks, never a whole sampl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,29 +39,24 @@ COUNTS = (
 
 # Counts are multiples of this, so that they add up to the same bits in any order.
 COUNT_STEP = 2.0**-20
+FIRST_INTERVAL = 5
+INTERVAL_GROWTH = 1.25
 MIXTURE_TOLERANCE = 1e-11
 
 
 def fit_models(blocks: DataFrame, sizes: Sequence[int], settings: TopicSettings) -> DataFrame:
     """A model per sample and size, in vector form with ``n_topics`` and each item's ``n_open``."""
     longest = max(sizes)
+    first_blocks = blocks.groupBy("sample_id").agg(F.expr("min(block) AS first_block"))
     fits = blocks.selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS n_topics")
-    first_blocks = blocks.groupBy("sample_id").agg(F.expr("min(block) AS block"))
-    no_counts = blocks.sparkSession.createDataFrame([], COUNTS).limit(0)
-    counts = _iterate(
-        fits.join(first_blocks, BLOCK, "left_semi"), no_counts, settings.iterations, settings
-    )
+    nothing_known = fits.select(*FIT).limit(0)
+    counts = _iterate(fits.join(first_blocks, "sample_id"), nothing_known, settings.iterations, settings)
     large = fits.where("n_blocks > 1")
     if not large.isEmpty():
         shared = counts.where("n_blocks > 1")
-        for done in range(0, settings.iterations, settings.iterations_per_exchange):
-            iterations = min(settings.iterations_per_exchange, settings.iterations - done)
-            overall = _item_totals(shared, longest)
-            known = (
-                block_items(large)
-                .join(overall.selectExpr(*MODEL_ITEM, "counts AS overall"), MODEL_ITEM)
-                .join(shared, [*MODEL_ITEM, "block"], "left")
-            )
+        for iterations in exchange_intervals(settings):
+            overall = _item_totals(shared.where("axis = 'peak'"), longest)
+            known = shared.join(overall.selectExpr(*MODEL_ITEM, "counts AS overall"), MODEL_ITEM, "left")
             informed = large.join(_topic_totals(overall, longest), MODEL)
             shared = _iterate(informed, known, iterations, settings)
         small = counts.where("n_blocks = 1").drop("block", "n_blocks")
@@ -68,6 +64,15 @@ def fit_models(blocks: DataFrame, sizes: Sequence[int], settings: TopicSettings)
     return _weights(counts, longest, settings)
 
 
+def exchange_intervals(settings: TopicSettings) -> Iterator[int]:
+    """The iterations between exchanges: few while the topics still move, then ever more."""
+    left, interval = settings.iterations, FIRST_INTERVAL
+    while left > 0:
+        iterations = min(int(interval), settings.iterations_per_exchange, left)
+        left, interval = left - iterations, interval * INTERVAL_GROWTH
+        yield iterations
+
+
 def long_form(vectors: DataFrame) -> DataFrame:
     """A row per item and ``topic``, numbered from 1, with its ``weight``."""
     exploded = vectors.selectExpr("* EXCEPT (weights)", "posexplode(weights) AS (topic, weight)")
@@ -123,21 +128,18 @@ def _iterate(
 
     def iterate(row: pa.Table, state: pa.Table) -> pa.Table:
         block, size = Block(row), row["n_topics"][0].as_py()
+        cells, peaks = (block.vectors(state, axis, "counts", size) for axis in ("cell", "peak"))
+        improve = partial(_improve, block, iterations, cell_prior / size)
         if "totals" in row.column_names:
-            cells = block.vectors(state, "cell", "counts", size)
-            peaks = block.vectors(state, "peak", "counts", size)
             base = block.vectors(state, "peak", "overall", size) - peaks + peak_prior
             totals, n_peaks = row["totals"][0].values.to_numpy(), row["n_peaks"][0].as_py()
             base_totals = totals - peaks.sum(axis=0) + peak_prior * n_peaks
-        else:
-            mixtures = np.random.default_rng([seed, size]).dirichlet(np.ones(size), block.shape[0])
-            cells, peaks = block.assign(mixtures, np.ones((block.shape[1], size)))
-            base, base_totals = peak_prior, peak_prior * block.shape[1]
-        # The base is what this block can't change: the prior and the other blocks' counts.
-        cells, peaks, base, base_totals = map(np.float32, (cells, peaks, base, base_totals))
-        for _ in range(iterations):
-            topics = (peaks + base) / (peaks.sum(axis=0) + base_totals)
-            cells, peaks = block.assign(cells + np.float32(cell_prior / size), topics)
+            cells, peaks = improve(cells, peaks, base, base_totals)
+        elif row["block"][0] == row["first_block"][0]:
+            # Under the whole prior, a fraction of the entries would be smoothed into one topic.
+            base = peak_prior / row["n_blocks"][0].as_py()
+            mixtures = np.random.default_rng([seed, size]).dirichlet(np.ones(size), len(cells))
+            cells, peaks = improve(*block.assign(mixtures, peaks + 1), base, base * len(peaks))
         counts = np.round(np.vstack([cells, peaks], dtype=float) / COUNT_STEP) * COUNT_STEP
         items = {
             "axis": pa.array(["cell", "peak"]).take(np.repeat([0, 1], block.shape)),
@@ -147,7 +149,20 @@ def _iterate(
         }
         return pa.table(repeated_key(row, [*FIT, "n_blocks"], len(counts)) | items)
 
-    return materialize(apply_to_cogroups(fits, known, FIT, iterate, COUNTS))
+    return materialize(apply_to_cogroups(fits, known, FIT, iterate, COUNTS, waves=3))
+
+
+def _improve(block: Block, iterations: int, topic_prior: float, *counts: np.ndarray) -> tuple:
+    """Update a block's own counts per cell and per peak.
+
+    ``counts`` are those two, then the base that the block can't change (the prior and the other
+    blocks' counts) per peak and in total.
+    """
+    cells, peaks, base, base_totals = map(np.float32, counts)
+    for _ in range(iterations):
+        topics = (peaks + base) / (peaks.sum(axis=0) + base_totals)
+        cells, peaks = block.assign(cells + np.float32(topic_prior), topics)
+    return cells, peaks
 
 
 def _item_totals(counts: DataFrame, longest: int) -> DataFrame:

@@ -48,7 +48,7 @@ def _above_best_cut(
     )
     scaled = f"try_divide({bins} * (weight - lowest), highest - lowest)"
     binned = weights.join(extremes.where(can_be_cut), TOPIC).selectExpr(
-        "*", f"least(floor(round({scaled}, 9)), {bins - 1}) AS bin"
+        "*", f"least(floor(rint({scaled} * 1e9) / 1e9), {bins - 1}) AS bin"
     )
     upwards = "OVER (PARTITION BY sample_id, topic ORDER BY bin)"
     downwards = (

@@ -92,6 +92,12 @@ def regulons_extended(spark: SparkSession, data_dir: str, **options) -> DataFram
     return _with_text_copy(run, "regulons_extended", inference.extended_regulons(run))
 
 
+def metacell_regulons(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Assemble direct regulons for matrices that measure different cells, through metacells."""
+    run = Run(spark, data_dir, **options).overriding(pairing={"is_multiome": False})
+    return _with_text_copy(run, "metacell_regulons", inference.direct_regulons(run))
+
+
 def triplet_rank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rank each sample's direct triplets by fusing TF-to-gene, peak-to-gene and motif evidence."""
 
@@ -119,7 +125,8 @@ def result_bundle(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def _modules(run: Run) -> DataFrame:
-    return regulons.module_scores(inference.triplets(run), run.settings.regulons.min_peaks_per_gene)
+    least = run.settings.regulons.min_peaks_per_gene
+    return regulons.module_scores(regulons.walk_modules(inference.triplets(run), least))
 
 
 def _with_text_copy(run: Run, name: str, rows: DataFrame) -> DataFrame:

@@ -91,13 +91,16 @@ def sample_to_network(
     """
     for step in steps:
         require_choice("step", step, tuple(STEPS))
-    run = Run(spark, data_dir, **{"by_sample": True, **options})
-    run.settings = run.settings.updated(regulons={"region_sets": "topics", "importance": "boosting"})
-    run.switched_off = {
-        work.__name__ for name, step in STEPS.items() if name not in steps for work in step.work
-    }
+    wanted = [work for step in steps for work in STEPS[step].work]
+    unwanted = [work for step in STEPS if step not in steps for work in STEPS[step].work]
+    run = (
+        Run(spark, data_dir, **options)
+        .overriding(regulons={"region_sets": "topics", "importance": "boosting"})
+        .split_by_sample(*wanted)
+        .switch_off(*unwanted)
+    )
     run.tables.require(table for step in steps for table in STEPS[step].tables)
-    run.together(*(work for step in steps for work in STEPS[step].work))
+    run.together(*wanted)
     if "regulons" not in steps and not run.has_product("direct_regulons"):
         return spark.createDataFrame([], networks.EDGES)
     return networks.edges(inference.direct_regulons(run))

@@ -128,9 +128,9 @@ def triplets(run: Run) -> DataFrame:
 
 def _regulons(run: Run, is_extended: bool) -> DataFrame:
     settings = run.settings.regulons
-    candidates = materialize(triplets(run).where(F.col("is_extended") == is_extended))
-    modules = regulons.module_scores(candidates, settings.min_peaks_per_gene)
-    return regulons.assemble(candidates, modules, settings.min_genes)
+    candidates = triplets(run).where(F.col("is_extended") == is_extended)
+    walked = regulons.walk_modules(candidates, settings.min_peaks_per_gene)
+    return regulons.assemble(walked, settings.min_genes)
 
 
 @product()

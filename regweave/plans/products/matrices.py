@@ -37,7 +37,10 @@ def unusable_peaks(run: Run) -> DataFrame:
 
 @product(settings=())
 def accessibility(run: Run) -> DataFrame:
-    return atac.clean_matrix(atac_entries(run), unusable_peaks(run))
+    cancelled, unusable = run.together(
+        lambda run: materialize(atac.cancelled_cells(run.tables.read("atac_counts"))), unusable_peaks
+    )
+    return atac.clean_matrix(atac_entries(run), cancelled, unusable)
 
 
 @shared
@@ -76,7 +79,7 @@ def entries_to_pair(run: Run) -> tuple[DataFrame, DataFrame]:
 
 @shared
 def cell_coverage(run: Run) -> DataFrame:
-    return pairing.cell_coverage(*entries_to_pair(run))
+    return materialize(pairing.cell_coverage(*entries_to_pair(run)))
 
 
 @product(settings=PAIRING)

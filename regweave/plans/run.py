@@ -27,7 +27,6 @@ class Run:
     ``output_dir`` receives all that the job writes; by default it is a new folder in
     ``spark.checkpoint.dir``. Products that it already holds are reused, unless the inputs or
     their settings have changed. ``product_names`` stores products under other names.
-    ``by_sample`` gives every product a folder per sample.
     """
 
     def __init__(
@@ -37,20 +36,34 @@ class Run:
         output_dir: str | None = None,
         settings: Settings = PERMISSIVE,
         product_names: Mapping[str, str] | None = None,
-        by_sample: bool = False,
     ) -> None:
         self.spark = spark
         self.settings = settings
         self.tables = Tables(spark, data_dir)
         self.store = Store(spark, output_dir or execution.new_folder(spark, "output"))
         self.product_names = dict(product_names or {})
-        self.by_sample = by_sample
-        self.switched_off: set[str] = set()
         self.reused: set[str] = set()
+        self._by_sample: set[str] = set()
+        self._switched_off: set[str] = set()
         self._inputs = self.tables.signature() if output_dir else None
         self._results: dict[Hashable, Any] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
 
+    def overriding(self, **changes: Any) -> Run:
+        """Fix the settings that define a job, before it starts its work."""
+        self.settings = self.settings.updated(**changes)
+        return self
+
+    def split_by_sample(self, *products: Callable) -> Run:
+        """Give these products a folder per sample."""
+        self._by_sample.update(product.__name__ for product in products)
+        return self
+
+    def switch_off(self, *products: Callable) -> Run:
+        """Never build these products: take what an earlier run left, or fail."""
+        self._switched_off.update(product.__name__ for product in products)
+        return self
+
     def together(self, *steps: Callable[[Run], Any]) -> list:
         """The results of several steps of this run, computed side by side."""
         return execution.together(self.spark, *(partial(step, self) for step in steps))
@@ -75,14 +88,14 @@ class Run:
         """Read the product ``name``, after building it unless it is finished and up to date."""
         stored_name, tag = self.product_names.get(name, name), self.fingerprint(sections)
         latest = self.store.latest(stored_name)
-        if latest and (latest.tag == tag or name in self.switched_off):
+        if latest and (latest.tag == tag or name in self._switched_off):
             log.info("reusing %s", latest.path)
             self.reused.add(name)
             return latest.read()
-        if name in self.switched_off:
+        if name in self._switched_off:
             raise MissingInputError(f"{stored_name} is needed, but its step is switched off")
         rows = build(self)
-        folders = ["sample_id"] if self.by_sample and "sample_id" in rows.columns else []
+        folders = ["sample_id"] if name in self._by_sample else []
         return self.write(stored_name, rows, partition_by=folders, tag=tag).read()
 
     def write(self, name: str, rows: DataFrame, layout: Mapping = PARQUET, **options) -> Version:

@@ -37,8 +37,8 @@ class TopicSettings:
     """Topic models of accessibility and what is derived from them.
 
     ``cell_prior`` is shared out among the topics. A sample with more than ``entries_per_block``
-    open entries is fitted in several blocks of cells, which exchange their counts every
-    ``iterations_per_exchange`` iterations.
+    open entries is fitted in several blocks of cells, which exchange their counts at least
+    every ``iterations_per_exchange`` iterations.
     """
 
     sizes: tuple[int, ...] = (2, 5, 10, 15, 20, 25, 30, 35, 40, 45, 50)
@@ -47,7 +47,7 @@ class TopicSettings:
     seed: int = 555
     cell_prior: float = 50.0
     peak_prior: float = 0.1
-    entries_per_block: int = 250_000
+    entries_per_block: int = 500_000
     iterations_per_exchange: int = 25
     top_peaks: int = 3000
     threshold_bins: int = 100

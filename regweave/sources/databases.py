@@ -18,9 +18,11 @@ from regweave.errors import DataError, MissingInputError
 from regweave.execution import materialize, together
 from regweave.functions.database_names import (
     CROSS_SPECIES,
+    MATRIX_LIMITS,
     SHARD_MARK,
     TARGET_KINDS,
     DatabaseType,
+    Shard,
 )
 from regweave.operators.databases import ENTRY, ScoreDatabase, rank_bits
 from regweave.operators.rankings import feature_index, pack
@@ -75,6 +77,35 @@ def fetch(database: Version, ids: DataFrame) -> DataFrame:
     return database.read().join(ids, axis, "left_semi")
 
 
+def part_pattern(prefix: str, kind: DatabaseType) -> str:
+    """Matches the name of a database and of its shards; groups: shard, total, matrix limits."""
+    return rf"{re.escape(prefix)}(?:{SHARD_MARK}({MATRIX_LIMITS})?)?\.{re.escape(str(kind))}"
+
+
+def read_shards(store: Store, prefix: str, kind: DatabaseType) -> DataFrame:
+    """The scores in all shards of a database, with their ``shard`` number and ``shard_name``.
+
+    Motifs with different limits on matrices may form separate series; each must be complete.
+    """
+    matches = (re.fullmatch(part_pattern(prefix, kind), name) for name in store.names())
+    shards = [match for match in matches if match and match[1]]
+    if not shards:
+        raise MissingInputError(f"{store.root} holds no shard of {kind.name(prefix)}")
+    expected = {
+        kind.name(prefix + Shard(number, int(total)).suffix + limits)
+        for total, limits in {shard.groups("")[1:] for shard in shards}
+        for number in range(1, int(total) + 1)
+    }
+    missing = sorted(expected - {shard[0] for shard in shards})
+    if missing:
+        raise MissingInputError(f"{store.root} lacks the shards {', '.join(missing)}")
+    parts = (
+        store.read(shard[0]).withColumns({"shard": F.lit(int(shard[1])), "shard_name": F.lit(shard[0])})
+        for shard in shards
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_species_rankings(store: Store, prefix: str) -> tuple[DatabaseType, DataFrame]:
     """All species' rankings under ``prefix``, leaving out shards and earlier fused results.
 

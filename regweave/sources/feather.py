@@ -39,17 +39,21 @@ VALUES_PER_FILE = 16_000_000
 ZSTD_LEVEL = 6
 
 
-def read_feather(spark: SparkSession, folder: str, measure: str = "scores") -> DataFrame:
+def read_feather(
+    spark: SparkSession, folder: str, measure: str = "scores", only: str = ".*"
+) -> DataFrame:
     """Every value of the databases in ``folder`` whose name says that they hold ``measure``.
 
     Returns ``file_name``, ``prefix``, ``written_at``, ``feature``, ``target`` and ``score`` or
-    ``rank``. Both arrangements and both Feather versions are read.
+    ``rank``. Both arrangements and both Feather versions are read. ``only`` is a pattern for
+    the file names without their extension.
     """
     value, value_type = ("score", "float") if measure == "scores" else ("rank", "int")
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.feather").selectExpr(
         "path", "substring_index(path, '/', -1) AS file_name", "modificationTime AS written_at"
     )
-    files = listing.select("*", *file_name_parts("file_name")).where(F.col("measure") == measure)
+    chosen = listing.where(F.col("file_name").rlike(rf"\A(?:{only})\.feather\z"))
+    files = chosen.select("*", *file_name_parts("file_name")).where(F.col("measure") == measure)
 
     def column_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
@@ -104,8 +108,7 @@ def write_feather(
     """
     require_choice("version", version, (1, 2))
     require_choice("compression", compression, COMPRESSIONS if version == 2 else ("none",))
-    if FileSystem(rows.sparkSession, folder).names(folder):
-        raise FileExistsError(f"{folder} is not empty")
+    FileSystem(rows.sparkSession, folder).make_empty_folder(folder)
     features = materialize(rows.groupBy("feature").count())
     n_features, n_targets = features.selectExpr("count(*)", "coalesce(max(count), 1)").first()
     total = max(1, -(-n_features // max(1, values_per_file // n_targets)))
@@ -130,7 +133,6 @@ def write_feather(
         files, root = _locate(folder)
         # A retried task writes a draft of its own, so the final name only ever shows a whole file.
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
-        files.create_dir(root)
         with files.open_output_stream(draft) as sink:
             feather.write_feather(table, sink, version=version, **(codec if version == 2 else {}))
         files.move(draft, f"{root}/{file_name}")

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regweave.errors import refuse_any
+from regweave.errors import MissingInputError, refuse_any
 from regweave.filesystem import FileSystem
 from regweave.functions.database_names import SHARD_MARK
 from regweave.operators import wide_csv
@@ -31,7 +31,7 @@ from regweave.operators.motifs import MOTIF_LIST, list_entries
 from regweave.sources.bed import read_bed, read_bedgraph, read_chromosome_sizes
 from regweave.sources.fasta import read_genome
 from regweave.sources.feather import read_feather
-from regweave.sources.tables import SCHEMAS
+from regweave.sources.tables import SCHEMAS, Tables
 from regweave.sources.text import FOLDER_OF_PATH, NAME_OF_PATH, read_lines, read_text
 
 BED_KINDS = ("blacklist", "catalog", "gene_regions", "region_set")
@@ -39,6 +39,17 @@ TSV_TABLES = {"cells": "cell_annotations", "genes": "gene_annotations", "motif_t
 TRACK_EXTENSIONS = ("bedGraph", "bedgraph", "bw", "bigWig", "bigwig")
 
 
+def import_raw_files(spark: SparkSession, raw_dir: str, data_dir: str) -> list[str]:
+    """Write the tables that ``raw_dir`` has files for, and name them. None may exist yet."""
+    tables, written = Tables(spark, data_dir), []
+    for name, rows in raw_tables(spark, raw_dir):
+        rows.write.parquet(tables.path(name))
+        written.append(name)
+    if not written:
+        raise MissingInputError(f"{raw_dir} has none of the known sub-folders")
+    return written
+
+
 def raw_tables(spark: SparkSession, raw_dir: str) -> Iterator[tuple[str, DataFrame]]:
     """The name and rows of each input table that ``raw_dir`` has the files for."""
     found = {name: f"{raw_dir}/{name}" for name in FileSystem(spark, raw_dir).names(raw_dir)}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from regweave.errors import MissingInputError
-from regweave.filesystem import FileSystem
+from regweave.filesystem import PLAIN_FILES, FileSystem
 from regweave.functions.text import from_path_segment, to_path_segment
 
 MARKER = "_finished.json"
@@ -28,8 +28,9 @@ VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
 # A layout is a Spark format with the options for writing and reading it without loss.
 PARQUET = {"format": "parquet"}
 COMPACT_PARQUET = {"format": "parquet", "compression": "zstd"}
-TEXT = {"format": "text"}
+TEXT = {**PLAIN_FILES, "format": "text"}
 TSV = {
+    **PLAIN_FILES,
     "format": "csv",
     "extension": "tsv",
     "sep": "\t",
@@ -138,6 +139,10 @@ class Store:
         paths = [version.path for version in versions]
         return self.spark.read.load(paths, schema=versions[0].schema, **versions[0].layout)
 
+    def unused_folder(self, name: str) -> str:
+        """A new place under ``name`` for files that are written by other means."""
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+
     def names(self) -> list[str]:
         """The names of all finished results."""
         return [name for name in self._files.names(self.root) if self.latest(name)]

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from regweave.errors import MissingInputError
 from regweave.filesystem import FileSystem
 
+ENOUGH_SPLITS = 4
+
 SCHEMAS = {
     "atac_counts": (
         "sample_id bigint, peak string, barcode string, raw_value string, loaded_at timestamp"
@@ -58,12 +60,12 @@ class Tables:
     def read(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
         """One table.
 
-        A table too small to give even half the cores a split is hashed by ``spread_by``, so
-        that costly work on its rows isn't left to one task. Larger tables are left as they are.
+        A table of only a few splits is hashed by ``spread_by``, so that costly work on its rows
+        isn't left to as few tasks. Larger tables are left as they are.
         """
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
-        if spread_by and 2 * table.rdd.getNumPartitions() < cores:
+        if spread_by and table.rdd.getNumPartitions() < min(cores, ENOUGH_SPLITS):
             return table.repartition(cores, *spread_by)
         return table
 

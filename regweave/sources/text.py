@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
-from regweave.filesystem import FileSystem
+from regweave.filesystem import PLAIN_FILES, FileSystem
 from regweave.operators.ordering import number_pieces
 
 FOLDER_OF_PATH = r"regexp_replace(file_path, r'/?[^/]*\z', '')"
@@ -24,7 +24,8 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
 
 def read_text(spark: SparkSession, folder: str, glob: str = "*", **options: str) -> DataFrame:
     """``file_path``, ``line_text`` and ``modified_at`` of all matching files below ``folder``."""
-    files = spark.read.text(folder, pathGlobFilter=glob, recursiveFileLookup=True, **options)
+    reader = spark.read.options(**PLAIN_FILES)
+    files = reader.text(folder, pathGlobFilter=glob, recursiveFileLookup=True, **options)
     return files.select(
         relative_path(spark, folder).alias("file_path"),
         F.expr("value AS line_text"),

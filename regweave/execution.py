@@ -24,12 +24,18 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Count matrices compress to about two bytes a row, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
+    # Streams remember every key that they have seen, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Jobs chain many queries; these three cut the fixed cost of planning and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+MOST_ACTIONS_AT_ONCE = 16
+
 _scratch_lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
 
@@ -84,7 +90,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -3,27 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REGION_NAME = r"\A([^:]+):([0-9]{1,18})-([0-9]{1,18})\z"
+REGION_NAME = r"\A[^:]+:[0-9]{1,18}-[0-9]{1,18}\z"
 
 
-def _piece(name: str, group: int) -> str:
-    return f"nullif(regexp_extract({name}, r'{REGION_NAME}', {group}), '')"
+def _bounds(name: str) -> tuple[str, str]:
+    span = f"substring_index({name}, ':', -1)"
+    return tuple(f"try_cast(substring_index({span}, '-', {side}) AS bigint)" for side in (1, -1))
+
+
+def is_well_formed(name: str) -> Column:
+    """Whether the whole, untrimmed name is a region that covers at least one base."""
+    start, end = _bounds(name)
+    return F.expr(f"if({name} RLIKE r'{REGION_NAME}', {start} < {end}, false)")
 
 
 def coordinates(name: str) -> list[Column]:
-    """``chrom``, ``chrom_start`` and ``chrom_end`` of a name column; null if it doesn't parse."""
+    """``chrom``, ``chrom_start`` and ``chrom_end`` of a column of well-formed names."""
+    start, end = _bounds(name)
     return [
-        F.expr(f"{_piece(name, 1)} AS chrom"),
-        F.expr(f"bigint({_piece(name, 2)}) AS chrom_start"),
-        F.expr(f"bigint({_piece(name, 3)}) AS chrom_end"),
+        F.expr(f"substring_index({name}, ':', 1) AS chrom"),
+        F.expr(f"{start} AS chrom_start"),
+        F.expr(f"{end} AS chrom_end"),
     ]
 
 
-def is_well_formed(name: str) -> Column:
-    """Whether the whole, untrimmed name is a region that covers at least one base."""
-    return F.expr(f"coalesce(bigint({_piece(name, 2)}) < bigint({_piece(name, 3)}), false)")
-
-
 def region_name() -> Column:
     """The name of the interval in the columns ``chrom``, ``chrom_start`` and ``chrom_end``."""
     return F.expr("concat(chrom, ':', chrom_start, '-', chrom_end)")

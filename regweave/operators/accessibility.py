@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regweave.execution import materialize
 from regweave.functions.numbers import finite_number
-from regweave.functions.regions import is_well_formed
+from regweave.functions.regions import coordinates, is_well_formed
 from regweave.operators.intervals import INTERVAL, locate, overlap_join
 from regweave.operators.matrices import CELL, PEAK
 
@@ -20,11 +20,6 @@ def numeric_entries(counts: DataFrame) -> DataFrame:
     )
 
 
-def cell_totals(entries: DataFrame) -> DataFrame:
-    """``raw_total`` over all of a cell's entries, whatever their peak."""
-    return entries.groupBy(*CELL).agg(F.expr("sum(fragments) AS raw_total"))
-
-
 def unusable_peaks(peaks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Of distinct ``peak`` names, those to drop, with the ``reason``.
 
@@ -41,8 +36,9 @@ def cancelled_cells(counts: DataFrame) -> DataFrame:
     Only cells with a minus sign somewhere are added up, which spares the rest a second shuffle.
     """
     signed = materialize(counts.where("contains(raw_value, '-')").select(*CELL).distinct())
-    totals = cell_totals(numeric_entries(counts.join(signed, CELL, "left_semi")))
-    return totals.where("NOT raw_total > 0").select(*CELL)
+    entries = numeric_entries(counts.join(signed, CELL, "left_semi"))
+    totals = entries.groupBy(*CELL).agg(F.expr("sum(fragments) AS total"))
+    return totals.where("NOT total > 0").select(*CELL)
 
 
 def clean_matrix(entries: DataFrame, cancelled: DataFrame, unusable: DataFrame) -> DataFrame:
@@ -55,17 +51,17 @@ def clean_matrix(entries: DataFrame, cancelled: DataFrame, unusable: DataFrame)
     )
 
 
-def consensus_regions(entries: DataFrame) -> DataFrame:
+def consensus_regions(entries: DataFrame, cancelled: DataFrame) -> DataFrame:
     """Each sample's well-formed peaks with their mean signal over its covered cells."""
-    totals = cell_totals(entries)
-    covered = totals.groupBy("sample_id").agg(F.expr("count_if(raw_total > 0) AS n_covered"))
-    signal = (
-        entries.join(totals.where("NOT raw_total > 0"), CELL, "left")
-        .groupBy(*PEAK)
-        .agg(F.expr("sum(if(raw_total IS NULL, fragments, 0)) AS signal"))
+    # One pass sums by peak and by cell. Other uncovered cells hold only zeros and add nothing.
+    sums = materialize(
+        entries.join(cancelled.selectExpr("*", "true AS is_cancelled"), CELL, "left")
+        .groupingSets([PEAK, CELL], *PEAK, "barcode")
+        .agg(F.expr("sum(if(is_cancelled, 0, fragments)) AS total"))
     )
-    return locate(signal.join(covered, "sample_id"), "peak").selectExpr(
-        *PEAK, *INTERVAL, "try_divide(signal, n_covered) AS mean_signal"
+    covered = sums.groupBy("sample_id").agg(F.expr("count_if(peak IS NULL AND total > 0) AS n_cells"))
+    return locate(sums.join(covered, "sample_id"), "peak").selectExpr(
+        *PEAK, *INTERVAL, "try_divide(total, n_cells) AS mean_signal"
     )
 
 
@@ -109,7 +105,8 @@ def peak_quality(clean: DataFrame) -> DataFrame:
     peaks = clean.groupBy(*PEAK).agg(
         F.expr("sum(fragments) AS fragments"), F.expr("count_if(is_open) AS n_open")
     )
-    return locate(peaks.join(cells, "sample_id"), "peak").selectExpr(
+    located = peaks.join(cells, "sample_id").select("*", *coordinates("peak"))
+    return located.selectExpr(
         *PEAK,
         "chrom_end - chrom_start AS width",
         "fragments",

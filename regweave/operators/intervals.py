@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.functions.regions import coordinates
+from regweave.functions.regions import coordinates, is_well_formed
 
 INTERVAL = ("chrom", "chrom_start", "chrom_end")
 
@@ -22,7 +22,7 @@ _LEVEL = (
 
 def locate(frame: DataFrame, name: str) -> DataFrame:
     """The rows whose column ``name`` is a well-formed region name, with its coordinates."""
-    return frame.select("*", *coordinates(name)).where("chrom_start < chrom_end")
+    return frame.where(is_well_formed(name)).select("*", *coordinates(name))
 
 
 def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -41,12 +41,18 @@ def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
     return largest(frame.groupBy(*keys).count(), "count")
 
 
+def fits_one_task(frame: DataFrame, keys: Sequence[str], bound: int | None = None) -> bool:
+    """Whether every group is within the limit. Without a known ``bound`` they are measured."""
+    limit = int(frame.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    return (largest_group(frame, keys) if bound is None else bound) <= limit
+
+
 def colocate(frame: DataFrame, keys: Sequence[str], bound: int | None = None) -> DataFrame:
     """Partition by ``keys`` if their groups are small enough, else leave ``frame`` as it is.
 
     All later windows and aggregations within those groups then share that one shuffle.
     """
-    return distribute(frame, *keys) if _fits_one_task(frame, keys, bound) else frame
+    return distribute(frame, *keys) if fits_one_task(frame, keys, bound) else frame
 
 
 def number_rows(
@@ -56,7 +62,7 @@ def number_rows(
 
     ``bound`` is a known limit on the size of a group; without it the groups are measured.
     """
-    if _fits_one_task(frame, keys, bound):
+    if fits_one_task(frame, keys, bound):
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return frame.withColumn(name, position - F.expr("1L"))
     return number_pieces(_sliced(frame, keys, order), keys, name)
@@ -90,7 +96,7 @@ def running(
     ``sum``, ``max`` or ``min``. For a group's first row a sum is 0 and an extreme is null.
     """
     calls = {name: f"{function}({value})" for name, (function, value) in aggregates.items()}
-    if _fits_one_task(frame, keys, bound):
+    if fits_one_task(frame, keys, bound):
         window = _earlier(keys, order)
         partial = frame.withColumns({name: F.expr(calls[name]).over(window) for name in calls})
         carried = dict.fromkeys(calls, "NULL")
@@ -122,7 +128,7 @@ def count_smaller(
     frame: DataFrame, keys: Sequence[str], value: str, name: str, bound: int | None = None
 ) -> DataFrame:
     """Add ``name``: how many rows of the group have a strictly smaller ``value`` expression."""
-    if _fits_one_task(frame, keys, bound):
+    if fits_one_task(frame, keys, bound):
         window = f"PARTITION BY {', '.join(keys)} ORDER BY {value}"
         return frame.selectExpr("*", f"rank() OVER ({window}) - 1L AS {name}")
     valued = materialize(frame.selectExpr("*", f"{value} AS _value"))
@@ -131,11 +137,6 @@ def count_smaller(
     return valued.join(smaller, [*keys, "_value"]).select(*frame.columns, name)
 
 
-def _fits_one_task(frame: DataFrame, keys: Sequence[str], bound: int | None) -> bool:
-    limit = int(frame.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    return (largest_group(frame, keys) if bound is None else bound) <= limit
-
-
 def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

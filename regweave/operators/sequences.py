@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regweave.execution import distribute
 from regweave.functions.text import count_letters
 from regweave.operators.ordering import running
 
@@ -37,7 +38,7 @@ def with_sequence(intervals: DataFrame, chunks: DataFrame, padding: int = 0) ->
     It has exactly ``padding`` more letters on each side. Positions outside the chromosome or in
     no chunk are ``N``. Each interval joins only the chunks that it touches.
     """
-    padded = widen(intervals, padding)
+    padded = widen(distribute(intervals, *intervals.columns), padding)
     touched = f"sequence(padded_start - padded_start % {CHUNK}, padded_end - 1, {CHUNK})"
     skip = "int(greatest(padded_start - chunk_start, 0))"
     end = f"int(least(padded_end - chunk_start, {CHUNK}))"

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from regweave.execution import materialize
 from regweave.functions.numbers import double
+from regweave.functions.statistics import array_sum
 from regweave.operators.matrices import CELL, PEAK
 from regweave.operators.tiling import Axis, grid
 
 TOPIC = ["sample_id", "topic"]
+TOPICS_PER_BAND = 12
 
 
 def peak_weights(open_entries: DataFrame, groups: DataFrame, prior: float) -> DataFrame:
@@ -38,18 +40,30 @@ def peak_weights(open_entries: DataFrame, groups: DataFrame, prior: float) -> Da
 
 
 def cell_weights(open_entries: DataFrame, peaks: DataFrame, prior: float) -> DataFrame:
-    """Long form: each cell's mix, with every open peak shared out by its weights in the topics."""
-    of_peak = "OVER (PARTITION BY sample_id, item)"
-    shares = peaks.selectExpr(
-        *TOPIC,
-        "item AS peak",
-        f"weight / sum(weight) {of_peak} AS share",
-        f"count(*) {of_peak} AS n_topics",
+    """Long form: each cell's mix, with every open peak shared out by its weights in the topics.
+
+    Shares travel as short arrays, so an entry is joined once per band of topics, not per topic.
+    """
+    of_peak = "PARTITION BY sample_id, item"
+    shares = materialize(
+        peaks.selectExpr(
+            *TOPIC,
+            "item AS peak",
+            f"weight / sum(weight) OVER ({of_peak}) AS share",
+            f"count(*) OVER ({of_peak}) AS n_topics",
+            f"(row_number() OVER ({of_peak} ORDER BY topic) - 1) div {TOPICS_PER_BAND} AS band",
+        )
+        .groupBy(*PEAK, "band", "n_topics")
+        .agg(F.expr("sort_array(collect_list(struct(topic, share))) AS pairs"))
+        .selectExpr("* EXCEPT (pairs)", "pairs.topic AS topics", "pairs.share AS shares")
     )
-    weight = f"(sum(share) + {double(prior)} / max(n_topics)) / (count(*) + {double(prior)})"
+    bands = shares.select("sample_id", "band", "topics", "n_topics").distinct()
+    weight = f"(share + {double(prior)} / n_topics) / (n_open + {double(prior)})"
     return (
-        open_entries.join(materialize(shares), PEAK)
-        .groupBy(*CELL, "topic")
-        .agg(F.expr(f"{weight} AS weight"))
-        .selectExpr("sample_id", "'cell' AS axis", "barcode AS item", "topic", "weight")
+        open_entries.join(shares, PEAK)
+        .groupBy(*CELL, "band")
+        .agg(F.expr("count(*) AS n_open"), array_sum("shares", TOPICS_PER_BAND).alias("shares"))
+        .join(bands, ["sample_id", "band"])
+        .selectExpr("*", "inline(arrays_zip(topics, shares)) AS (topic, share)")
+        .selectExpr("sample_id", "'cell' AS axis", "barcode AS item", "topic", f"{weight} AS weight")
     )

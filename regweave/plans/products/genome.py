@@ -32,10 +32,10 @@ def catalog_regions(run: Run) -> DataFrame:
 
 @shared
 def gene_regions(run: Run) -> DataFrame:
-    """The distinct valid regions of each gene, with the gene as ``target``."""
+    """The valid gene regions, with their ``region_name`` and their gene as ``target``."""
     valid = validated_records(run, "gene_regions").where("status = 'ok'")
     gene = gene_of_region("region_name", run.settings.scoring.gene_pattern)
-    return valid.select(gene.alias("target"), *intervals.INTERVAL).distinct()
+    return valid.select("region_name", gene.alias("target"), *intervals.INTERVAL)
 
 
 @shared

@@ -10,6 +10,11 @@ from regweave.operators.matrices import CellMatrix
 from regweave.plans.products import databases, enrichment, genome, matrices
 from regweave.plans.run import Run, product, shared
 
+# The tables and settings behind the links, which outlast changes to enrichment and regulons.
+SEARCHING = (*matrices.PAIRING, "gene_annotations", "search")
+PEAK_LINKING = (*SEARCHING, "regulons.peak_correlation")
+TF_LINKING = (*matrices.PAIRING, "motif_annotations", "annotation")
+
 PEAK_LINK = {"peak": "predictor", "gene": "target"}
 TF_LINK = {"tf": "predictor", "gene": "target"}
 
@@ -24,7 +29,7 @@ def peaks_near_genes(run: Run) -> DataFrame:
     return materialize(genes.peaks_in_windows(peaks, windows))
 
 
-@product(settings=(*matrices.PAIRING, "search"))
+@product(*SEARCHING)
 def search_space(run: Run) -> DataFrame:
     expressed, peaks, nearby = run.together(
         matrices.gene_matrix, matrices.peak_matrix, peaks_near_genes
@@ -59,12 +64,12 @@ def cistromes(run: Run) -> DataFrame:
     return binding.cistromes(hits, touching, annotation, tfs.names("tf"), peaks.names("peak"))
 
 
-@product(settings=(*matrices.PAIRING, "annotation"))
+@product(*TF_LINKING)
 def tf_correlations(run: Run) -> DataFrame:
     return _named(correlation.correlate_all(*run.together(tf_matrix, matrices.gene_matrix)), TF_LINK)
 
 
-@product()
+@product(*PEAK_LINKING)
 def peak_correlations(run: Run) -> DataFrame:
     use_ranks = run.settings.regulons.peak_correlation == "spearman"
     prepare = correlation.as_ranks if use_ranks else lambda matrix: matrix
@@ -77,7 +82,7 @@ def peak_correlations(run: Run) -> DataFrame:
     return _named(rhos, PEAK_LINK)
 
 
-@product(settings=(*matrices.PAIRING, "annotation", "boosting"))
+@product(*TF_LINKING, "boosting")
 def tf_importances(run: Run) -> DataFrame:
     links = tf_correlations(run).withColumnsRenamed(TF_LINK)
     model = tf_matrix(run), matrices.gene_matrix(run), run.settings.boosting, run.settings.seed
@@ -85,7 +90,7 @@ def tf_importances(run: Run) -> DataFrame:
     return learned.select("sample_id", "tf", "gene", "importance", "rho")
 
 
-@product()
+@product(*PEAK_LINKING, "boosting")
 def peak_importances(run: Run) -> DataFrame:
     links = peak_correlations(run).withColumnsRenamed(PEAK_LINK)
     data = matrices.peak_matrix(run), matrices.gene_matrix(run)

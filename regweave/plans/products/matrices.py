@@ -10,10 +10,12 @@ from regweave.operators.matrices import CELL, CellMatrix
 from regweave.plans.products import genome
 from regweave.plans.run import Run, product, shared
 
-PAIRING = ("pairing", "seed")
+# The tables and settings behind the clean accessibility matrix, and behind the paired matrices.
+CLEANING = ("atac_counts", "bed_records")
+PAIRING = (*CLEANING, "rna_counts", "cell_annotations", "pairing", "seed")
 
 
-@product(settings=())
+@product("rna_counts")
 def expression(run: Run) -> DataFrame:
     renames = materialize(rna.repeated_name_renames(run.tables.read("rna_counts")))
     return rna.expression_matrix(run.tables.read("rna_counts", spread_by=CELL), renames)
@@ -35,12 +37,14 @@ def unusable_peaks(run: Run) -> DataFrame:
     return materialize(atac.unusable_peaks(peak_names(run), genome.bed_records(run, "blacklist")))
 
 
-@product(settings=())
+@shared
+def cancelled_cells(run: Run) -> DataFrame:
+    return materialize(atac.cancelled_cells(run.tables.read("atac_counts")))
+
+
+@product(*CLEANING)
 def accessibility(run: Run) -> DataFrame:
-    cancelled, unusable = run.together(
-        lambda run: materialize(atac.cancelled_cells(run.tables.read("atac_counts"))), unusable_peaks
-    )
-    return atac.clean_matrix(atac_entries(run), cancelled, unusable)
+    return atac.clean_matrix(*run.together(atac_entries, cancelled_cells, unusable_peaks))
 
 
 @shared
@@ -58,7 +62,7 @@ def cell_entries(run: Run) -> tuple[DataFrame, DataFrame]:
     )
 
 
-@product(settings=PAIRING)
+@product(*PAIRING)
 def metacells(run: Run) -> DataFrame:
     size = run.settings.pairing.cells_per_metacell
     return pairing.metacells(*cell_entries(run), cell_groups(run), size, run.settings.seed)
@@ -82,17 +86,17 @@ def cell_coverage(run: Run) -> DataFrame:
     return materialize(pairing.cell_coverage(*entries_to_pair(run)))
 
 
-@product(settings=PAIRING)
+@product(*PAIRING)
 def paired_cells(run: Run) -> DataFrame:
     return cell_coverage(run).where("is_paired").drop("is_paired")
 
 
-@product(settings=PAIRING)
+@product(*PAIRING)
 def paired_expression(run: Run) -> DataFrame:
     return entries_to_pair(run)[0].join(paired_cells(run), CELL, "left_semi")
 
 
-@product(settings=PAIRING)
+@product(*PAIRING)
 def paired_accessibility(run: Run) -> DataFrame:
     return entries_to_pair(run)[1].join(paired_cells(run), CELL, "left_semi")
 

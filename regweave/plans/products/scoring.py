@@ -38,9 +38,11 @@ def padded_peaks(run: Run) -> DataFrame:
 
 @shared
 def gene_sequences(run: Run) -> DataFrame:
-    regions = genome.gene_regions(run).join(genome.chromosome_sizes(run), "chrom")
+    """The DNA of each gene's regions. A name with white space can't be a sequence id."""
+    named = genome.gene_regions(run).where(r"region_name NOT RLIKE r'\s'")
+    regions = named.drop("region_name").distinct().join(genome.chromosome_sizes(run), "chrom")
     cut = sequences.with_sequence(regions, run.tables.read("genome_chunks"))
-    return materialize(cut.select("target", "sequence").distinct())
+    return materialize(cut.select("target", "sequence"))
 
 
 @shared

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
-from regweave.operators.intervals import INTERVAL, locate
+from regweave.functions.regions import coordinates
 from regweave.operators.matrices import CELL
 from regweave.operators.topics import blocks, labels, model, quality, thresholds
 from regweave.plans.products import matrices
@@ -33,14 +33,14 @@ def cell_blocks(run: Run) -> DataFrame:
     return materialize(blocks.cell_blocks(open_entries(run), run.settings.topics.entries_per_block))
 
 
-@product(settings=("topics",))
+@product(*matrices.CLEANING, "topics")
 def topic_model(run: Run) -> DataFrame:
     """Each sample's model of the selected size."""
     settings = run.settings.topics
     return model.fit_models(cell_blocks(run), [settings.selected], settings)
 
 
-@product(settings=("topics",))
+@product(*matrices.CLEANING, "topics")
 def other_topic_models(run: Run) -> DataFrame:
     """The models of all other sizes, against which the selected one can be judged."""
     settings = run.settings.topics
@@ -99,15 +99,15 @@ def topic_quality(run: Run, weights: Weights) -> DataFrame:
 
 def as_region_sets(peaks: DataFrame, folder: str) -> DataFrame:
     """Each topic's selected peaks as a region set in ``folder``."""
-    return locate(peaks, "item").select(
+    return peaks.select(
         "sample_id",
         F.lit(folder).alias("folder"),
         F.expr("concat('Topic_', topic, '.bed') AS file_name"),
-        *INTERVAL,
+        *coordinates("item"),
     )
 
 
-@product(settings=("topics",))
+@product(*matrices.CLEANING, "topics")
 def topic_region_sets(run: Run) -> DataFrame:
     otsu, top = run.together(
         lambda run: otsu_peaks(run, learned_weights), lambda run: top_peaks(run, learned_weights)

@@ -7,6 +7,7 @@ import logging
 import threading
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import partial, wraps
+from operator import attrgetter
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,17 @@ from regweave import execution
 from regweave.errors import MissingInputError
 from regweave.settings import PERMISSIVE, Settings
 from regweave.sources.store import PARQUET, TSV, Store, Version
-from regweave.sources.tables import Tables
+from regweave.sources.tables import SCHEMAS, Tables
+
+INFERENCE_TABLES = (
+    "atac_counts",
+    "rna_counts",
+    "cell_annotations",
+    "gene_annotations",
+    "bed_records",
+    "motif_scores",
+    "motif_annotations",
+)
 
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
@@ -45,7 +56,7 @@ class Run:
         self.reused: set[str] = set()
         self._by_sample: set[str] = set()
         self._switched_off: set[str] = set()
-        self._inputs = self.tables.signature() if output_dir else None
+        self._table_states = self.tables.states() if output_dir else {}
         self._results: dict[Hashable, Any] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
 
@@ -74,19 +85,21 @@ class Run:
                 self._results[key] = compute()
             return self._results[key]
 
-    def fingerprint(self, sections: Sequence[str] | None = None) -> str:
-        """Identifies the input tables and some sections of the settings, by default all."""
-        basis = self.settings if sections is None else [getattr(self.settings, s) for s in sections]
-        return hashlib.sha256(repr((self._inputs, basis)).encode()).hexdigest()
+    def fingerprint(self, *inputs: str) -> str:
+        """Identifies the state of some tables and settings; by default of all used in inference."""
+        state = [
+            self._table_states.get(name) if name in SCHEMAS else attrgetter(name)(self.settings)
+            for name in inputs or (*INFERENCE_TABLES, *vars(self.settings))
+        ]
+        return hashlib.sha256(repr(state).encode()).hexdigest()
 
     def has_product(self, name: str) -> bool:
         return self.store.latest(self.product_names.get(name, name)) is not None
 
-    def product(
-        self, name: str, build: Callable[[Run], DataFrame], sections: Sequence[str] | None
-    ) -> DataFrame:
-        """Read the product ``name``, after building it unless it is finished and up to date."""
-        stored_name, tag = self.product_names.get(name, name), self.fingerprint(sections)
+    def product(self, build: Callable[[Run], DataFrame], inputs: Sequence[str]) -> DataFrame:
+        """Read a product, after building it unless it is finished and up to date."""
+        name = build.__name__
+        stored_name, tag = self.product_names.get(name, name), self.fingerprint(*inputs)
         latest = self.store.latest(stored_name)
         if latest and (latest.tag == tag or name in self._switched_off):
             log.info("reusing %s", latest.path)
@@ -125,16 +138,16 @@ def shared(step: Callable[..., Result]) -> Callable[..., Result]:
     return get
 
 
-def product(*, settings: Sequence[str] | None = None) -> Callable:
+def product(*inputs: str) -> Callable:
     """Like :func:`shared`, but stored under the step's name so that a later run can reuse it.
 
-    ``settings`` names the sections that the result depends on, if those aren't all.
+    ``inputs`` name the tables and settings whose change makes it stale. Without any, all do.
     """
 
     def store(step: Callable[[Run], DataFrame]) -> Callable[[Run], DataFrame]:
         @wraps(step)
         def get(run: Run) -> DataFrame:
-            return run.product(step.__name__, step, settings)
+            return run.product(step, inputs)
 
         return shared(get)
 

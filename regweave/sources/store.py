@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from regweave.errors import MissingInputError
+from regweave.execution import distribute
 from regweave.filesystem import PLAIN_FILES, FileSystem
 from regweave.functions.text import from_path_segment, to_path_segment
 
@@ -81,21 +82,25 @@ class Store:
         *,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        one_file_each: bool = False,
         number: int | None = None,
         tag: str = "",
     ) -> Version:
         """Write a new version of ``name``, with a folder per value of ``partition_by``.
 
-        A large partition is spread over several part files. With ``sort_by`` they continue each
-        other in the order of their names; sorting reads ``frame`` twice.
+        A partition may be spread over several part files, unless all are known to be small
+        enough for ``one_file_each``. With ``sort_by`` the parts continue each other in the order
+        of their names, and finding their ranges reads ``frame`` once more.
         """
         schema = frame.schema
         if number is None:
             number = 1 + max((taken for taken, _ in self._folders(name)), default=0)
         for column in _text_columns(schema, partition_by):
             frame = frame.withColumn(column, to_path_segment(column))
-        if sort_by:
-            order = [*partition_by, *sort_by]
+        order = [*partition_by, *sort_by]
+        if one_file_each:
+            frame = distribute(frame, *partition_by).sortWithinPartitions(*order)
+        elif sort_by:
             frame = frame.repartitionByRange(*order).sortWithinPartitions(*order)
         elif partition_by:
             frame = frame.hint("rebalance", *partition_by)

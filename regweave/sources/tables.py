@@ -82,7 +82,7 @@ class Tables:
         if missing:
             raise MissingInputError(f"{self.data_dir} lacks the tables {', '.join(missing)}")
 
-    def signature(self) -> list:
-        """A value that changes when a table does."""
+    def states(self) -> dict[str, tuple | None]:
+        """For each table, a value that changes when the table does."""
         files = FileSystem(self.spark, self.data_dir)
-        return [files.signature(self.path(name)) for name in SCHEMAS]
+        return {name: files.signature(self.path(name)) for name in SCHEMAS}

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regweave.execution import together
 from regweave.operators import wide_csv
+from regweave.sources.keyed_table import KeyedTable
 from regweave.sources.store import Store
 from regweave.streaming.arrivals import start
 
@@ -37,10 +38,10 @@ def ingest_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     batch.persist().count()
     try:
         arrived = wide_csv.content_lines(batch)
-        store.write_once(HEADERS, wide_csv.headers(arrived), batch_id)
+        _headers(store).merge(wide_csv.headers(arrived), batch_id)
         held_back = store.latest(WAITING, up_to=batch_id - 1)
         pending = held_back.read().union(arrived) if held_back else arrived
-        judged = wide_csv.judge_lines(pending, store.read_appended(HEADERS))
+        judged = wide_csv.judge_lines(pending, _headers(store).read())
         settled = judged.groupBy("file_path").agg(
             F.expr("count_if(reason IS NULL) AS n_accepted"),
             F.expr("count_if(reason = 'field_count') AS n_rejected"),
@@ -63,19 +64,23 @@ def ingested_entries(store: Store) -> DataFrame:
 
 def ingestion_status(store: Store) -> DataFrame:
     """For each file seen so far: its header, the fate of its lines, and its stored values."""
-    lines = store.read_appended(LINE_COUNTS).groupBy("file_path")
-    headed = store.read_appended(HEADERS).selectExpr("file_path", "true AS has_header")
-    waiting = store.read(WAITING).groupBy("file_path").agg(F.expr("count(*) AS n_waiting"))
-    values = ingested_entries(store).groupBy("file_path")
+
+    def per_file(rows: DataFrame, *aggregates: str) -> DataFrame:
+        return rows.groupBy("file_path").agg(*map(F.expr, aggregates))
+
+    counts = store.read_appended(LINE_COUNTS)
+    lines = per_file(counts, "sum(n_accepted) AS n_accepted", "sum(n_rejected) AS n_rejected")
+    waiting = per_file(store.read(WAITING), "count(*) AS n_waiting")
+    values = per_file(ingested_entries(store), "count(*) AS n_entries", "sum(value) AS value_sum")
+    headed = _headers(store).read().selectExpr("file_path", "true AS has_header")
     return (
-        lines.agg(F.expr("sum(n_accepted) AS n_accepted"), F.expr("sum(n_rejected) AS n_rejected"))
-        .join(headed, "file_path", "left")
+        headed.join(lines, "file_path", "right")
         .join(waiting, "file_path", "left")
-        .join(
-            values.agg(F.expr("count(*) AS n_entries"), F.expr("sum(value) AS value_sum")),
-            "file_path",
-            "left",
-        )
-        .selectExpr("file_path", "has_header IS TRUE AS has_header", "* EXCEPT (file_path, has_header)")
+        .join(values, "file_path", "left")
         .fillna(0)
+        .fillna(False)
     )
+
+
+def _headers(store: Store) -> KeyedTable:
+    return KeyedTable(store, HEADERS, ["file_path"])

@@ -78,7 +78,9 @@ def _run(options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
     extras = _given(options, job, "steps", "stages", "shard", "compression")
     settings = read_settings(options.preset, options.settings, options.set)
-    result = job(_session(options), options.data, output_dir=options.output, settings=settings, **extras)
+    result = job(
+        _session(options), options.data, output_dir=options.output, settings=settings, **extras
+    )
     print(Store(result.sparkSession, options.output).write(f"results/{options.job}", result).path)
 
 
@@ -135,7 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run a job and store its result under results/")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--output", required=True, help="folder for products; finished ones are reused")
+    run.add_argument(
+        "--output", required=True, help="folder for products; finished ones are reused"
+    )
     run.add_argument("--preset", choices=PRESETS, default="permissive")
     run.add_argument("--settings", type=Path, help="TOML file of changed settings")
     run.add_argument("--set", action="append", default=[], metavar="SECTION.NAME=VALUE")
@@ -145,12 +149,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--compression", help="zstd, lz4 or none, for wide layouts")
 
     raw = command("import", _import, "make the input tables from raw files")
-    raw.add_argument("--raw", required=True, help="folder of CSV, BED, FASTA, Feather and log files")
+    raw.add_argument(
+        "--raw", required=True, help="folder of CSV, BED, FASTA, Feather and log files"
+    )
     raw.add_argument("--data", required=True, help="folder for the new tables")
 
     database = command("database", _database, "work on a stored score or ranking database")
     database.add_argument("tool", choices=DATABASE_TOOLS)
-    database.add_argument("name", help="like peaks.motifs_vs_regions.scores; a prefix for fuse, unpack")
+    database.add_argument(
+        "name", help="like peaks.motifs_vs_regions.scores; a prefix for fuse, unpack"
+    )
     database.add_argument("--output", required=True, help="folder that holds the databases")
     database.add_argument("--folder", help="folder of the Feather files")
     database.add_argument("--seed", type=int)

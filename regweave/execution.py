@@ -22,7 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Count matrices compress to about two bytes a row, so small files are worth splitting.
+    # Count matrices compress to about two bytes a row. So small files are worth splitting, and
+    # are not as cheap to broadcast as they look.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.files.openCostInBytes": "262144",
     # Streams remember every key that they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (

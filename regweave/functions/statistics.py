@@ -23,9 +23,10 @@ def two_sided_normal_p(z: str) -> Column:
         f"aggregate(sequence({SERIES_TERMS}, 1), 1D, "
         f"(rest, term) -> 1 + rest * {z} * {z} / (2 * term + 1))"
     )
+    tail = f"{twice_density} / whole"
     fraction = (
         f"aggregate(sequence({FRACTION_TERMS}, 1), {size}, (rest, term) -> {size} + term / rest, "
-        f"whole -> if({twice_density} / whole < {SMALLEST_PROBABILITY}, 0, {twice_density} / whole))"
+        f"whole -> if({tail} < {SMALLEST_PROBABILITY}, 0, {tail}))"
     )
     return F.expr(
         f"if({size} < {SERIES_LIMIT}, 1 - {twice_density} * {size} * {series}, {fraction})"

@@ -59,7 +59,9 @@ def consensus_regions(entries: DataFrame, cancelled: DataFrame) -> DataFrame:
         .groupingSets([PEAK, CELL], *PEAK, "barcode")
         .agg(F.expr("sum(if(is_cancelled, 0, fragments)) AS total"))
     )
-    covered = sums.groupBy("sample_id").agg(F.expr("count_if(peak IS NULL AND total > 0) AS n_cells"))
+    covered = sums.groupBy("sample_id").agg(
+        F.expr("count_if(peak IS NULL AND total > 0) AS n_cells")
+    )
     return locate(sums.join(covered, "sample_id"), "peak").selectExpr(
         *PEAK, *INTERVAL, "try_divide(total, n_cells) AS mean_signal"
     )

@@ -1,9 +1,9 @@
 """Enrichment by contrast: motifs that score higher in a set than in the sets beside it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import materialize, together
 from regweave.functions.numbers import double
 from regweave.functions.statistics import benjamini_hochberg, two_sided_normal_p
 from regweave.functions.text import shuffle_key
@@ -30,34 +30,31 @@ def backgrounds(foreground: DataFrame, promoters: DataFrame, size: int, seed: in
             *keys, "target", "is_promoter IS TRUE AS is_promoter"
         )
     )
-    pool = flagged.select(*stratum, "target").distinct()
-    sets = flagged.groupBy(*keys).agg(
-        F.expr("count(*) AS n_own"), F.expr("count_if(is_promoter) AS n_promoters")
+    sizes = F.expr("count(*) AS n_own"), F.expr("count_if(is_promoter) AS n_promoters")
+    pool, sets = together(
+        flagged.sparkSession,
+        lambda: materialize(flagged.select(*stratum, "target").distinct()),
+        lambda: materialize(flagged.groupBy(*keys).agg(*sizes)),
     )
+    available = "count - if(is_promoter, n_promoters, n_own - n_promoters)"
+    n_drawn = f"least({size}, sum({available}) OVER (PARTITION BY {', '.join(keys)}))"
+    promoter_quota = f"{n_drawn} * n_promoters div n_own"
     requests = sets.join(pool.groupBy(*stratum).count(), folder).selectExpr(
         *stratum,
         "file_name",
         f"{size} AS wanted",
-        "count - if(is_promoter, n_promoters, n_own - n_promoters) AS available",
+        f"{available} AS available",
+        f"if(is_promoter, {promoter_quota}, {n_drawn} - {promoter_quota}) AS quota",
     )
     order = shuffle_key(seed, "folder", "file_name", "target")
     drawn = draw(
         requests, pool, flagged, keys=stratum, request="file_name", item="target", order=order
     )
-    in_set = f"PARTITION BY {', '.join(keys)}"
-    promoter_quota = "n_drawn * n_promoters div n_own"
-    quota = f"if(is_promoter, {promoter_quota}, n_drawn - {promoter_quota})"
-    modes = f"array(if(overall <= n_drawn, 'plain', NULL), if(position < {quota}, 'balanced', NULL))"
-    return (
-        drawn.join(sets, keys)
-        .withColumn("shuffled", order)
-        .selectExpr(
-            "*",
-            f"least({size}, count(*) OVER ({in_set})) AS n_drawn",
-            f"row_number() OVER ({in_set} ORDER BY shuffled) AS overall",
-        )
-        .selectExpr(*keys, f"explode({modes}) AS mode", "target", "is_promoter")
-        .where("mode IS NOT NULL")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    plain = drawn.withColumn("place", place).where(f"place <= {size}")
+    balanced = drawn.where("position < quota")
+    return plain.selectExpr(*keys, "'plain' AS mode", "target", "is_promoter").union(
+        balanced.selectExpr(*keys, "'balanced' AS mode", "target", "is_promoter")
     )
 
 
@@ -116,9 +113,8 @@ def rank_sum_tests(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
         )
     )
     n, zeros = "double(n_fg + n_bg)", "(n_fg + n_bg - stored)"
-    rank_sum = (
-        f"stored_ranks + positive_fg * {zeros} + (n_fg - stored_fg) * (negative + ({zeros} + 1) / 2)"
-    )
+    rank_of_zero = f"(negative + ({zeros} + 1) / 2)"
+    rank_sum = f"stored_ranks + positive_fg * {zeros} + (n_fg - stored_fg) * {rank_of_zero}"
     untied = f"({n} * {n} * {n} - cubes - {zeros} * {zeros} * {zeros})"
     deviation = f"sqrt({untied} * n_fg * n_bg / (12 * {n} * ({n} - 1)))"
     z = f"if({untied} > 0, ({rank_sum} - n_fg * ({n} + 1) / 2) / {deviation}, 0)"
@@ -163,6 +159,8 @@ def _with_means(sizes: DataFrame, database: ScoreDatabase, sums: DataFrame) -> D
         grid(Axis(sizes, keys), database.feature_axis)
         .join(sums, [*keys, "feature"], "left")
         .fillna(0)
-        .selectExpr("* EXCEPT (sum_fg, sum_bg)", "sum_fg / n_fg AS mean_fg", "sum_bg / n_bg AS mean_bg")
+        .selectExpr(
+            "* EXCEPT (sum_fg, sum_bg)", "sum_fg / n_fg AS mean_fg", "sum_bg / n_bg AS mean_bg"
+        )
         .selectExpr("*", f"log2((mean_fg + {MEAN_FLOOR}) / (mean_bg + {MEAN_FLOOR})) AS log2fc")
     )

@@ -248,7 +248,7 @@ def upsert_audit(before: DataFrame, updates: DataFrame, after: DataFrame) -> Dat
     action = """CASE WHEN is_updated IS NULL THEN 'kept'
                      WHEN old_score IS NULL THEN 'inserted' ELSE 'updated' END AS action"""
     return (
-        after.join(before.withColumnRenamed("score", "old_score"), keys, "left")
+        after.join(before.withColumnRenamed("score", "old_score").hint("merge"), keys, "left")
         .join(updates.selectExpr(*keys, "true AS is_updated"), keys, "left")
         .selectExpr(*keys, "score", "old_score", action)
     )

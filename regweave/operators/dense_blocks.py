@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import distribute, ship_with_tasks
+from regweave.execution import distribute, materialize, ship_with_tasks
 from regweave.operators.arrays import positions, repeated_key, rows_where, sorted_labels
 from regweave.operators.matrices import FEATURE, CellMatrix
 
@@ -45,9 +45,11 @@ def sum_over_blocks(
 
     Without ``links``, every predictor is linked to every target but itself.
     """
-    plan = targets.features.groupBy("sample_id").agg(
-        F.expr(f"int(ceil(max(n_cells) / {cells_per_block})) AS n_blocks"),
-        F.expr(f"int(ceil(count(*) / {targets_per_batch})) AS n_batches"),
+    plan = materialize(
+        targets.features.groupBy("sample_id").agg(
+            F.expr(f"int(ceil(max(n_cells) / {cells_per_block})) AS n_blocks"),
+            F.expr(f"int(ceil(count(*) / {targets_per_batch})) AS n_batches"),
+        )
     )
 
     def planned(frame: DataFrame, *columns: str) -> DataFrame:

@@ -66,7 +66,9 @@ def search_windows(sites: DataFrame, sizes: DataFrame, settings: SearchSettings)
     bodies = running(bodies, ["chrom"], backwards, bound, next_start=("min", "body_start"))
 
     def reach(gap: str, on_plus: tuple[int, int], on_minus: tuple[int, int]) -> str:
-        plus, minus = (f"greatest({low}, least({high}, {gap}))" for low, high in (on_plus, on_minus))
+        plus, minus = (
+            f"greatest({low}, least({high}, {gap}))" for low, high in (on_plus, on_minus)
+        )
         return f"if(strand = '+', {plus}, {minus})"
 
     left = reach("body_start - last_end", settings.upstream, settings.downstream)

@@ -178,7 +178,8 @@ def _best_clusters(
         sequence = strip.owner[starts[rows]]
         slots = sequence * len(motifs) + numbers[columns]
         offsets = starts[rows] - strip.bounds[sequence]
-        for slot, start, score in zip(*(a.tolist() for a in (slots, offsets, scores[rows, columns]))):
+        kept = zip(slots.tolist(), offsets.tolist(), scores[rows, columns].tolist())
+        for slot, start, score in kept:
             found[slot].append((start, start + width, score))
     chains = np.zeros((len(texts) * len(motifs), 4))
     for slot, sites in found.items():

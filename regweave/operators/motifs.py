@@ -85,7 +85,9 @@ def parse_matrices(files: DataFrame) -> DataFrame:
         files.where("file_name LIKE '%.cb' AND motif_id IS NOT NULL")
         .selectExpr("file_name", "motif_id", f"posexplode({_SECTIONS}) AS (matrix_no, text)")
         .where("matrix_no > 0")
-        .selectExpr(*MATRIX, rf"filter(split(text, '\n'), (line, number) -> {is_position}) AS lines")
+        .selectExpr(
+            *MATRIX, rf"filter(split(text, '\n'), (line, number) -> {is_position}) AS lines"
+        )
         .selectExpr("*", f"transform(lines, line -> {counts}) AS counts")
         .selectExpr("*", f"{is_valid} AS is_valid")
     )

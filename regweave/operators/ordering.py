@@ -78,7 +78,8 @@ def number_pieces(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFram
         F.expr("count(*) AS _size"), F.expr("min(_row) AS _first")
     )
     rows_before = F.coalesce(F.sum("_size").over(_earlier(keys, ["_slice"])), F.lit(0))
-    shifts = pieces.select(*keys, "_slice", (rows_before - F.col("_first")).alias("_shift"))
+    shift = (rows_before - F.col("_first")).alias("_shift")
+    shifts = materialize(pieces.select(*keys, "_slice", shift))
     columns = [column for column in sliced.columns if column not in ("_slice", "_row")]
     return sliced.join(shifts, [*keys, "_slice"]).selectExpr(*columns, f"_row + _shift AS {name}")
 
@@ -88,35 +89,35 @@ def running(
     keys: Sequence[str],
     order: Order,
     bound: int | None = None,
+    inclusive: bool = False,
     **aggregates: tuple[str, str],
 ) -> DataFrame:
-    """Add aggregates over the strictly earlier rows of each row's group.
+    """Add aggregates over the earlier rows of each row's group.
 
     Each keyword names a new column and gives ``(function, expression)``, where the function is
-    ``sum``, ``max`` or ``min``. For a group's first row a sum is 0 and an extreme is null.
+    ``sum``, ``max`` or ``min``. Over no rows, a sum is 0 and an extreme is null. If
+    ``inclusive``, the row itself and all that tie with it count too.
     """
     calls = {name: f"{function}({value})" for name, (function, value) in aggregates.items()}
+
+    def within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*order) if inclusive else _earlier(group, order)
+        return rows.withColumns({name: F.expr(call).over(window) for name, call in calls.items()})
+
     if fits_one_task(frame, keys, bound):
-        window = _earlier(keys, order)
-        partial = frame.withColumns({name: F.expr(calls[name]).over(window) for name in calls})
-        carried = dict.fromkeys(calls, "NULL")
+        partial, carried = within(frame, keys), dict.fromkeys(calls, "NULL")
     else:
         sliced = _sliced(frame, keys, order)
         carried = {name: f"_carried_{name}" for name in calls}
-        across, within = _earlier(keys, ["_slice"]), _earlier([*keys, "_slice"], order)
         totals = sliced.groupBy(*keys, "_slice").agg(
             *(F.expr(f"{call} AS {name}") for name, call in calls.items())
         )
-        carries = totals.select(
-            *keys,
-            "_slice",
-            *(
-                F.expr(f"{function}({name})").over(across).alias(carried[name])
-                for name, (function, _) in aggregates.items()
-            ),
+        before = (
+            F.expr(f"{function}({name})").over(_earlier(keys, ["_slice"])).alias(carried[name])
+            for name, (function, _) in aggregates.items()
         )
-        local = sliced.withColumns({name: F.expr(calls[name]).over(within) for name in calls})
-        partial = local.join(carries, [*keys, "_slice"])
+        carries = materialize(totals.select(*keys, "_slice", *before))
+        partial = within(sliced, [*keys, "_slice"]).join(carries, [*keys, "_slice"])
     merged = [
         f"{_MERGES[function].format(name, carried[name])} AS {name}"
         for name, (function, _) in aggregates.items()
@@ -134,7 +135,7 @@ def count_smaller(
     valued = materialize(frame.selectExpr("*", f"{value} AS _value"))
     ties = valued.groupBy(*keys, "_value").agg(F.expr("count(*) AS _ties"))
     smaller = running(ties, keys, ["_value"], bound, **{name: ("sum", "_ties")})
-    return valued.join(smaller, [*keys, "_value"]).select(*frame.columns, name)
+    return valued.join(smaller.hint("merge"), [*keys, "_value"]).select(*frame.columns, name)
 
 
 def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:

@@ -31,7 +31,9 @@ def with_p_values(modules: DataFrame, orders: DataFrame, draws: int, seed: int)
         random = np.random.default_rng([seed, zlib.crc32(label.encode())])
         step = max(1, PLACES_PER_STEP // len(importances))
         for done in range(0, draws if len(tested) else 0, step):
-            places = np.tile(np.arange(len(importances), dtype=np.int32), (min(step, draws - done), 1))
+            places = np.tile(
+                np.arange(len(importances), dtype=np.int32), (min(step, draws - done), 1)
+            )
             random.permuted(places, axis=1, out=places)
             for size in np.unique(sizes):
                 scores = enrichment_scores(importances, np.sort(places[:, :size], axis=1))

@@ -10,7 +10,8 @@ from math import ceil, floor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.operators.ordering import number_rows, running
+from regweave.execution import materialize
+from regweave.operators.ordering import colocate, number_rows, running
 from regweave.operators.region_sets import set_keys
 from regweave.operators.tiling import Axis, grid
 
@@ -33,7 +34,7 @@ def recovered_members(members: DataFrame, rankings: DataFrame) -> DataFrame:
 def areas(members: DataFrame, recovered: DataFrame, features: Axis, cutoff: int) -> DataFrame:
     """For every set and feature, the ``auc`` and its standard score ``nes`` within the set."""
     keys = set_keys(members)
-    sets = members.groupBy(*keys).agg(F.expr("count(*) AS n_members"))
+    sets = materialize(members.groupBy(*keys).agg(F.expr("count(*) AS n_members")))
     found = (
         recovered.where(f"rank < {cutoff}")
         .groupBy(*keys, "feature")
@@ -63,30 +64,31 @@ def curve_steps(recovered: DataFrame, n_features: int, depth: int) -> DataFrame:
     squares by 2k - 1, so both moments are running sums over the set's ranks.
     """
     keys = set_keys(recovered)
-    early = recovered.where(f"rank < {depth}")
+    bound = depth * n_features
+    early = colocate(recovered.where(f"rank < {depth}"), keys, bound)
     steps = number_rows(early, [*keys, "feature"], ["rank"], "n_before", depth)
-    rises = steps.groupBy(*keys, "rank").agg(
-        F.expr("count(*) AS rise"), F.expr("sum(2 * n_before + 1) AS square_rise")
-    )
-    moments = running(
-        rises, keys, ["rank"], depth, total=("sum", "rise"), squares=("sum", "square_rise")
-    )
-    total, squares = "double(total + rise)", "double(squares + square_rise)"
-    scatter = f"greatest({n_features} * {squares} - {total} * {total}, 0)"
-    bars = moments.selectExpr(*keys, "rank", f"({total} + 2 * sqrt({scatter})) / {n_features} AS bar")
-    return steps.join(bars, [*keys, "rank"]).selectExpr(
-        *keys, "feature", "target", "rank", "n_before + 1 AS recovery", "bar"
+    sums = {"total": ("sum", "1D"), "squares": ("sum", "2D * n_before + 1")}
+    scatter = f"greatest({n_features} * squares - total * total, 0)"
+    return running(steps, keys, ["rank"], bound, inclusive=True, **sums).selectExpr(
+        *keys,
+        "feature",
+        "target",
+        "rank",
+        "n_before + 1 AS recovery",
+        f"(total + 2 * sqrt({scatter})) / {n_features} AS bar",
     )
 
 
 def leading_edges(steps: DataFrame, enriched: DataFrame) -> DataFrame:
     """The members up to ``rank_at_max``, where an enriched curve is furthest above the bar."""
     curve = [*set_keys(steps), "feature"]
-    summits = steps.groupBy(*curve).agg(
-        F.expr("max_by(rank, struct(round(recovery - bar, 9), -rank)) AS rank_at_max")
+    summits = materialize(
+        steps.join(enriched, curve, "left_semi")
+        .groupBy(*curve)
+        .agg(F.expr("max_by(rank, struct(rint((recovery - bar) * 1e9), -rank)) AS rank_at_max"))
     )
     return (
-        steps.join(summits.join(enriched, curve, "left_semi"), curve)
+        steps.join(summits, curve)
         .where("rank <= rank_at_max")
         .select(*curve, "target", "rank", "rank_at_max")
     )

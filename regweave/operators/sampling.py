@@ -27,35 +27,33 @@ def draw(
 
     ``requests`` has ``keys``, the ``request`` id, ``wanted`` and ``available``: the size of the
     pool without the request's ``excluded`` items. ``pool`` has ``keys`` and the ``item`` id.
-    ``order`` is a hexadecimal hash of request and item. Returns ``keys``, both ids and a
-    ``position`` from 0.
+    ``order`` is a hexadecimal hash of request and item. Returns the request's columns with
+    each item and its ``position`` from 0.
 
     Hashes are uniform, so the last one drawn is predictable. Items more than ``margin``
     standard deviations beyond it are discarded before any shuffle. A request that this leaves
     short is drawn again from its whole pool, so the result is always exact.
     """
     owner = [*keys, request]
-    requests = materialize(
-        requests.selectExpr(*owner, "least(wanted, available) AS wanted", "available").where(
-            "wanted > 0"
-        )
-    )
+    feasible = requests.withColumn("wanted", F.expr("least(wanted, available)"))
+    requests = materialize(feasible.where("wanted > 0"))
 
     def candidates(open_requests: DataFrame, share: str) -> DataFrame:
         limit = f"if({share} >= 1, 'g', lpad(lower(hex(ceil({share} * {16**8 - 1}))), 8, '0'))"
-        limited = open_requests.selectExpr(*owner, "wanted", f"{limit} AS _limit")
+        limited = open_requests.selectExpr("*", f"{limit} AS _limit")
         offered = grid(Axis(limited, [request], band=64), Axis(pool, [item], band=2048), keys)
         near = offered.withColumn("_order", order).where("_order < _limit")
-        return near.join(excluded, [*owner, item], "left_anti")
+        barred = excluded.join(open_requests, owner, "left_semi")
+        return near.join(barred.hint("merge"), [*owner, item], "left_anti")
 
     def first(numbered: DataFrame) -> DataFrame:
-        return numbered.where("position < wanted").select(*owner, item, "position", "wanted")
+        return numbered.where("position < wanted").select(*requests.columns, item, "position")
 
     likely = candidates(requests, f"((wanted + {margin} * (sqrt(wanted) + 3)) / available)")
     position = F.row_number().over(Window.partitionBy(*owner).orderBy("_order")) - F.expr("1L")
     drawn = materialize(first(likely.withColumn("position", position)))
     short = requests.join(drawn.where("position = wanted - 1"), owner, "left_anti")
-    if not short.isEmpty():
-        redrawn = first(number_rows(candidates(short, "1D"), owner, ["_order"], "position"))
-        drawn = drawn.join(short, owner, "left_anti").unionByName(redrawn)
-    return drawn.drop("wanted")
+    if short.isEmpty():
+        return drawn
+    redrawn = first(number_rows(candidates(short, "1D"), owner, ["_order"], "position"))
+    return drawn.join(short, owner, "left_anti").unionByName(redrawn)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import apply_to_cogroups, distribute
+from regweave.execution import apply_to_cogroups, distribute, materialize
 
 TILE = ("_left_band", "_right_band")
 
@@ -81,4 +81,4 @@ def _bands_per_key(left: Axis, right: Axis, keys: Sequence[str]) -> DataFrame:
         F.expr(f"int(ceil(count_if(is_left) / {left.band})) AS _left_bands"),
         F.expr(f"int(ceil(count_if(NOT is_left) / {right.band})) AS _right_bands"),
     )
-    return bands.where("_left_bands > 0 AND _right_bands > 0")
+    return materialize(bands.where("_left_bands > 0 AND _right_bands > 0"))

@@ -35,9 +35,8 @@ def cell_blocks(open_entries: DataFrame, entries_per_block: int) -> DataFrame:
     sizes = open_entries.groupBy("sample_id").agg(
         F.expr(f"int(ceil(count(*) / {entries_per_block})) AS n_blocks")
     )
-    placed = open_entries.join(sizes, "sample_id").selectExpr(
-        "sample_id", "int(pmod(xxhash64(barcode), n_blocks)) AS block", "n_blocks", "barcode", "peak"
-    )
+    block = "int(pmod(xxhash64(barcode), n_blocks)) AS block"
+    placed = open_entries.join(sizes, "sample_id").selectExpr("*", block)
     schema = (
         "sample_id bigint, block int, n_blocks int, barcodes array<string>, peaks array<string>, "
         "cell_numbers array<int>, peak_numbers array<int>"

@@ -65,5 +65,7 @@ def cell_weights(open_entries: DataFrame, peaks: DataFrame, prior: float) -> Dat
         .agg(F.expr("count(*) AS n_open"), array_sum("shares", TOPICS_PER_BAND).alias("shares"))
         .join(bands, ["sample_id", "band"])
         .selectExpr("*", "inline(arrays_zip(topics, shares)) AS (topic, share)")
-        .selectExpr("sample_id", "'cell' AS axis", "barcode AS item", "topic", f"{weight} AS weight")
+        .selectExpr(
+            "sample_id", "'cell' AS axis", "barcode AS item", "topic", f"{weight} AS weight"
+        )
     )

@@ -50,13 +50,17 @@ def fit_models(blocks: DataFrame, sizes: Sequence[int], settings: TopicSettings)
     first_blocks = blocks.groupBy("sample_id").agg(F.expr("min(block) AS first_block"))
     fits = blocks.selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS n_topics")
     nothing_known = fits.select(*FIT).limit(0)
-    counts = _iterate(fits.join(first_blocks, "sample_id"), nothing_known, settings.iterations, settings)
+    counts = _iterate(
+        fits.join(first_blocks, "sample_id"), nothing_known, settings.iterations, settings
+    )
     large = fits.where("n_blocks > 1")
     if not large.isEmpty():
         shared = counts.where("n_blocks > 1")
         for iterations in exchange_intervals(settings):
             overall = _item_totals(shared.where("axis = 'peak'"), longest)
-            known = shared.join(overall.selectExpr(*MODEL_ITEM, "counts AS overall"), MODEL_ITEM, "left")
+            known = shared.join(
+                overall.selectExpr(*MODEL_ITEM, "counts AS overall"), MODEL_ITEM, "left"
+            )
             informed = large.join(_topic_totals(overall, longest), MODEL)
             shared = _iterate(informed, known, iterations, settings)
         small = counts.where("n_blocks = 1").drop("block", "n_blocks")
@@ -180,7 +184,8 @@ def _topic_totals(item_totals: DataFrame, longest: int) -> DataFrame:
 
 def _weights(item_totals: DataFrame, longest: int, settings: TopicSettings) -> DataFrame:
     cell_prior, peak_prior = double(settings.cell_prior), double(settings.peak_prior)
-    of_peak = f"zip_with(counts, totals, (n, t) -> (n + {peak_prior}) / (t + {peak_prior} * n_peaks))"
+    share = f"(n + {peak_prior}) / (total + {peak_prior} * n_peaks)"
+    of_peak = f"zip_with(counts, totals, (n, total) -> {share})"
     of_cell = (
         f"aggregate(counts, {cell_prior}, (mass, n) -> mass + n, "
         f"mass -> transform(counts, n -> (n + {cell_prior} / n_topics) / mass))"

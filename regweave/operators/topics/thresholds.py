@@ -6,6 +6,7 @@ The two thresholds need only a histogram per topic, so no topic's items are ever
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regweave.execution import materialize
 from regweave.operators.ordering import number_rows
 from regweave.operators.topics.labels import TOPIC
 
@@ -47,19 +48,20 @@ def _above_best_cut(
         F.expr("min(weight) AS lowest"), F.expr("max(weight) AS highest")
     )
     scaled = f"try_divide({bins} * (weight - lowest), highest - lowest)"
-    binned = weights.join(extremes.where(can_be_cut), TOPIC).selectExpr(
-        "*", f"least(floor(rint({scaled} * 1e9) / 1e9), {bins - 1}) AS bin"
-    )
+    bin_of_weight = f"least(floor(rint({scaled} * 1e9) / 1e9), {bins - 1})"
     upwards = "OVER (PARTITION BY sample_id, topic ORDER BY bin)"
     downwards = (
         "OVER (PARTITION BY sample_id, topic ORDER BY bin DESC "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    cuts = (
-        binned.groupBy(*TOPIC, "bin")
+    topic = [*TOPIC, "lowest", "highest"]
+    cuts = materialize(
+        weights.join(materialize(extremes.where(can_be_cut)), TOPIC)
+        .withColumn("bin", F.expr(bin_of_weight))
+        .groupBy(*topic, "bin")
         .agg(F.expr("count(*) AS n"), F.expr(f"sum({summed}) AS total"))
         .selectExpr(
-            *TOPIC,
+            *topic,
             "bin",
             f"sum(n) {upwards} AS n_below",
             f"sum(total) {upwards} AS sum_below",
@@ -67,13 +69,9 @@ def _above_best_cut(
             f"sum(total) {downwards} AS sum_above",
         )
         .where("n_above > 0")
-        .groupBy(*TOPIC)
+        .groupBy(*topic)
         .agg(F.expr(f"max_by(bin + 1, struct({merit}, -bin)) AS cut"))
     )
-    return (
-        binned.join(cuts, TOPIC)
-        .where("bin >= cut")
-        .selectExpr(
-            *TOPIC, "item", "weight", f"lowest + cut * (highest - lowest) / {bins} AS threshold"
-        )
-    )
+    threshold = f"lowest + cut * (highest - lowest) / {bins} AS threshold"
+    above = weights.join(cuts, TOPIC).where(f"{bin_of_weight} >= cut")
+    return above.selectExpr(*TOPIC, "item", "weight", threshold)

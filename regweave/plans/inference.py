@@ -27,7 +27,9 @@ def cistromes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     run.together(
         lambda run: run.write("cistromes_direct", bound.where("NOT is_extended")),
         lambda run: run.write("cistromes_extended", bound.where("is_extended")),
-        lambda run: run.write_by_sample("tf_names", bound.select("sample_id", "tf").distinct(), TEXT),
+        lambda run: run.write_by_sample(
+            "tf_names", bound.select("sample_id", "tf").distinct(), TEXT
+        ),
     )
     return bound
 

@@ -59,7 +59,9 @@ STEPS = {
 }
 
 # The other steps describe the data further, but the network doesn't depend on them.
-DEFAULT_STEPS = tuple(step for step in STEPS if step not in ("topic_reports", "sequences", "bundle"))
+DEFAULT_STEPS = tuple(
+    step for step in STEPS if step not in ("topic_reports", "sequences", "bundle")
+)
 
 # Each stage of inference with its product, followed by the side products that later stages read.
 STAGES = {
@@ -121,7 +123,9 @@ def network_inference(
     def outcome(stage: str) -> DataFrame:
         product = STAGES[stage][0]
         reused = product.__name__ in run.reused
-        return product(run).selectExpr(f"'{stage}' AS stage", "count(*) AS n_rows", f"{reused} AS reused")
+        return product(run).selectExpr(
+            f"'{stage}' AS stage", "count(*) AS n_rows", f"{reused} AS reused"
+        )
 
     return reduce(DataFrame.union, map(outcome, stages))
 

@@ -53,7 +53,9 @@ def recovered_members(run: Run) -> DataFrame:
 @shared
 def recovery_areas(run: Run) -> DataFrame:
     recovered, motifs = recovered_members(run), databases.home_database(run).feature_axis
-    return materialize(recovery.areas(ranking_members(run), recovered, motifs, ranking_depths(run)[0]))
+    return materialize(
+        recovery.areas(ranking_members(run), recovered, motifs, ranking_depths(run)[0])
+    )
 
 
 @shared

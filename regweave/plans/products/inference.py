@@ -66,7 +66,9 @@ def cistromes(run: Run) -> DataFrame:
 
 @product(*TF_LINKING)
 def tf_correlations(run: Run) -> DataFrame:
-    return _named(correlation.correlate_all(*run.together(tf_matrix, matrices.gene_matrix)), TF_LINK)
+    return _named(
+        correlation.correlate_all(*run.together(tf_matrix, matrices.gene_matrix)), TF_LINK
+    )
 
 
 @product(*PEAK_LINKING)

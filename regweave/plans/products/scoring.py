@@ -72,7 +72,9 @@ def track_ids(run: Run) -> DataFrame:
 @shared
 def track_database(run: Run, shard: Shard | None) -> ScoreDatabase:
     """The scores of all tracks, or of one shard of them, on the catalogue regions."""
-    regions, features = run.together(genome.catalog_regions, lambda run: in_shard(track_ids(run), shard))
+    regions, features = run.together(
+        genome.catalog_regions, lambda run: in_shard(track_ids(run), shard)
+    )
     signal = run.tables.read("track_signal")
     if shard is not None:
         signal = signal.join(features.toDF("track_id"), "track_id", "left_semi")

@@ -45,7 +45,9 @@ def other_topic_models(run: Run) -> DataFrame:
     """The models of all other sizes, against which the selected one can be judged."""
     settings = run.settings.topics
     sizes = sorted(set(settings.sizes) - {settings.selected})
-    return model.fit_models(cell_blocks(run), sizes, settings) if sizes else topic_model(run).limit(0)
+    return model.fit_models(
+        cell_blocks(run), sizes, settings
+    ) if sizes else topic_model(run).limit(0)
 
 
 @shared
@@ -60,7 +62,9 @@ def label_weights(run: Run, axis: str) -> DataFrame:
     if axis == "peak":
         groups = matrices.cell_groups(run)
         return materialize(labels.peak_weights(entries, groups, settings.peak_prior))
-    return materialize(labels.cell_weights(entries, label_weights(run, "peak"), settings.cell_prior))
+    return materialize(
+        labels.cell_weights(entries, label_weights(run, "peak"), settings.cell_prior)
+    )
 
 
 @shared
@@ -93,7 +97,9 @@ def topic_quality(run: Run, weights: Weights) -> DataFrame:
         lambda run: coherence(run, weights),
     )
     sizes = open_entries(run).groupBy("sample_id", F.expr("barcode AS item"))
-    cells = weights(run, "cell").join(sizes.agg(F.expr("count(*) AS n_open")), ["sample_id", "item"])
+    cells = weights(run, "cell").join(
+        sizes.agg(F.expr("count(*) AS n_open")), ["sample_id", "item"]
+    )
     return quality.topic_quality(cells, weights(run, "peak"), *parts)
 
 

@@ -51,7 +51,9 @@ def write_database(
         rows = rows.withColumn("rank", F.expr("smallint(rank)"))
     order = ENTRY if kind.by_feature else ENTRY[::-1]
     name = kind.name(prefix)
-    return store.write(name, rows, COMPACT_PARQUET, partition_by=partition_by, sort_by=order, tag=tag)
+    return store.write(
+        name, rows, COMPACT_PARQUET, partition_by=partition_by, sort_by=order, tag=tag
+    )
 
 
 def write_both_arrangements(
@@ -100,7 +102,9 @@ def read_shards(store: Store, prefix: str, kind: DatabaseType) -> DataFrame:
     if missing:
         raise MissingInputError(f"{store.root} lacks the shards {', '.join(missing)}")
     parts = (
-        store.read(shard[0]).withColumns({"shard": F.lit(int(shard[1])), "shard_name": F.lit(shard[0])})
+        store.read(shard[0]).withColumns(
+            {"shard": F.lit(int(shard[1])), "shard_name": F.lit(shard[0])}
+        )
         for shard in shards
     )
     return reduce(DataFrame.unionByName, parts)
@@ -158,8 +162,8 @@ def read_wide(written: Version) -> DataFrame:
         raise DataError(f"the last column of {written.path} must hold the ids")
     names = columns[:-1]
     plain = [f"_{number}" for number in range(len(names))]
+    scores = f"posexplode(cast(array({', '.join(plain)}) AS array<float>)) AS (column_no, score)"
     with _telling_case_apart(spark, columns) as is_needed:
-        scores = f"posexplode(cast(array({', '.join(plain)}) AS array<float>)) AS (column_no, score)"
         rows = written.read().toDF(*plain, "target").selectExpr("target", scores)
         rows = materialize(rows) if is_needed else rows
     index = spark.createDataFrame(list(enumerate(names)), "column_no int, feature string")

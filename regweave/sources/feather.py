@@ -82,7 +82,8 @@ def read_feather(
     cells = distribute(blocks, "path", "names").mapInArrow(
         values, f"path string, column_id string, row_id string, {value} {value_type}"
     )
-    return cells.join(files, "path").selectExpr(
+    # One row per file: no more than the listing that Spark already holds in memory.
+    return cells.join(F.broadcast(files), "path").selectExpr(
         "file_name",
         "prefix",
         "written_at",

@@ -35,7 +35,11 @@ from regweave.sources.tables import SCHEMAS, Tables
 from regweave.sources.text import FOLDER_OF_PATH, NAME_OF_PATH, read_lines, read_text
 
 BED_KINDS = ("blacklist", "catalog", "gene_regions", "region_set")
-TSV_TABLES = {"cells": "cell_annotations", "genes": "gene_annotations", "motif_tfs": "motif_annotations"}
+TSV_TABLES = {
+    "cells": "cell_annotations",
+    "genes": "gene_annotations",
+    "motif_tfs": "motif_annotations",
+}
 TRACK_EXTENSIONS = ("bedGraph", "bedgraph", "bw", "bigWig", "bigwig")
 
 
@@ -85,8 +89,12 @@ def read_matrices(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     lines = read_lines(spark, folder, "*.{csv,csv.gz}").selectExpr(
         "file_path", "int(line_no) AS line_no", "line_text", "modified_at AS loaded_at"
     )
-    sheet = read_tsv(spark, f"{folder}/samples.tsv", "file_path string, sample_id bigint, modality string")
-    files = sheet.join(lines.where("line_no = 1").select("file_path", "loaded_at"), "file_path", "left")
+    sheet = read_tsv(
+        spark, f"{folder}/samples.tsv", "file_path string, sample_id bigint, modality string"
+    )
+    files = sheet.join(
+        lines.where("line_no = 1").select("file_path", "loaded_at"), "file_path", "left"
+    )
     refuse_any(files.where("loaded_at IS NULL"), "listed matrices are missing")
     content = wide_csv.content_lines(lines.join(sheet, "file_path", "left_semi"))
     judged = wide_csv.judge_lines(content, wide_csv.headers(content))

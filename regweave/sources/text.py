@@ -18,7 +18,8 @@ NAME_OF_PATH = "substring_index(file_path, '/', -1)"
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """The path below ``folder`` of the file that a row was read from."""
     encoded = r"regexp_replace(_metadata.file_path, r'\A[^/]*:(//[^/]*)?', '')"
-    below = rf"regexp_replace({encoded}, r'\A(/[^/]*){{{FileSystem(spark, folder).depth(folder)}}}/', '')"
+    depth = FileSystem(spark, folder).depth(folder)
+    below = rf"regexp_replace({encoded}, r'\A(/[^/]*){{{depth}}}/', '')"
     return F.expr(f"url_decode(replace({below}, '+', '%2B'))")
 
 

@@ -52,7 +52,9 @@ def ingest_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
             WAITING: judged.where("header IS NULL").select(*arrived.columns),
             LINE_COUNTS: batch.select("file_path").distinct().join(settled, "file_path", "left"),
         }
-        writes = (partial(store.write_once, name, rows, batch_id) for name, rows in outcomes.items())
+        writes = (
+            partial(store.write_once, name, rows, batch_id) for name, rows in outcomes.items()
+        )
         together(store.spark, *writes)
     finally:
         batch.unpersist()

@@ -19,7 +19,9 @@ def cell_coverage_table(store: Store) -> KeyedTable:
     return KeyedTable(store, "cell_coverage", CELL)
 
 
-def track_cell_coverage(counts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_cell_coverage(
+    counts: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep each cell's entries, total and open peaks current. A repeated entry counts once."""
     fragments = F.coalesce(finite_number("raw_value"), F.lit(0.0))
     cells = (

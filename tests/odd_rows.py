@@ -102,7 +102,11 @@ ODD_ROWS = {
         ("region_set", "alone", "one", "chr1", 0, 3000, None),
     ],
     "motif_files": [
-        ("odd.cb", "Odd.1", "1 2 3\n>a\n 1\t2 3e0 .5 \r\n#\n \n>bad\n1 2 3 -4\n>\n>five\n1 2 3 4 5\n>z\n0 0 0 0"),
+        (
+            "odd.cb",
+            "Odd.1",
+            "1 2 3\n>a\n 1\t2 3e0 .5 \r\n#\n \n>bad\n1 2 3 -4\n>\n>five\n1 2 3 4 5\n>z\n0 0 0 0",
+        ),
         ("0 twin.cb", "cluster__ZQ5.1", ">\n9 0 0 0\n0 9 0 0\n0 0 0 9\n>\n1 1 1 1e999\n" * 3),
         ("notes.txt", "Notes", ">not a motif\n1 1 1 1"),
     ],
@@ -113,10 +117,24 @@ ODD_ROWS = {
         ("cluster__ZQ5.1", "", "Orthology_annot", -1.0, INFINITY),
     ],
     "motif_scores": [
-        (f"x.part_1_of_2.part_01_of_3.min_1_to_max_9_motifs.{FEATHER}", "velAur2", "CLUSTER__zq5.1", "not a region", 99.0, NOON),
+        (
+            f"x.part_1_of_2.part_01_of_3.min_1_to_max_9_motifs.{FEATHER}",
+            "velAur2",
+            "CLUSTER__zq5.1",
+            "not a region",
+            99.0,
+            NOON,
+        ),
         (f"x.part_1234567890_of_2.{FEATHER}", "velAur2", "odd `name`, (1)", "chr1:9-9", 0.0, NOON),
         (".Genes_VS_Tracks.RANKINGS.", "odd species/1", "unknown", "chr1:9-9", 1.0, NOON),
-        ("a.motifs_vs_tracks.scores.x", "velAur2", "cluster__ZQ5.1", f"chrOdd:0-{HUGE}", 3e38, NOON),
+        (
+            "a.motifs_vs_tracks.scores.x",
+            "velAur2",
+            "cluster__ZQ5.1",
+            f"chrOdd:0-{HUGE}",
+            3e38,
+            NOON,
+        ),
         ("rescore", "newcomer", "cluster__ZQ5.1", "chr1:9-9", 1e-40, LATER),
         ("rescore 2", "velAur2", "CLUSTER__zq5.1", "not a region", 0.0, LATER),
     ],

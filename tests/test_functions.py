@@ -30,7 +30,9 @@ def test_region_names_parse_and_format(spark):
 
 
 def test_a_gene_pattern_can_strip_either_end(spark):
-    assert evaluate(spark, gene_of_region("x", "^.+@@"), ["r1@@geneA", "geneB"]) == ["geneA", "geneB"]
+    assert evaluate(
+        spark, gene_of_region("x", "^.+@@"), ["r1@@geneA", "geneB"]
+    ) == ["geneA", "geneB"]
 
 
 def test_normal_probabilities_are_precise_far_into_the_tails(spark):

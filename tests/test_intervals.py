@@ -15,7 +15,9 @@ def random_intervals(seed, count):
     for n in range(count):
         start = draw.choice([draw.randint(-3000, 3000), 1024 * draw.randint(-200, 200)])
         length = draw.choice([-5, 0, 1, 1024, 2**17, draw.randint(1, 2 ** draw.randint(1, 61))])
-        intervals.append((n, draw.choice("ab"), draw.choice(["chr1", "Chr1"]), start, start + length))
+        intervals.append(
+            (n, draw.choice("ab"), draw.choice(["chr1", "Chr1"]), start, start + length)
+        )
     return intervals
 
 
@@ -48,7 +50,10 @@ def test_an_empty_side_overlaps_nothing(spark):
 
 def test_search_limits_follow_the_strand(spark):
     sites = spark.createDataFrame(
-        [(1, "plus", "c", 10_000, 10_100, "+", 10_000), (2, "minus", "d", 10_000, 10_100, "-", 10_099)],
+        [
+            (1, "plus", "c", 10_000, 10_100, "+", 10_000),
+            (2, "minus", "d", 10_000, 10_100, "-", 10_099),
+        ],
         "transcript_id long, gene string, chrom string, chrom_start long, chrom_end long, "
         "strand string, tss long",
     )

@@ -21,7 +21,9 @@ N_CELLS = 600
 def as_matrix(spark, table):
     """A cell-by-feature table as the sparse matrix of sample 1."""
     entries = [(1, f"c{cell}", name, float(v)) for (cell, name), v in table.stack().items() if v]
-    frame = spark.createDataFrame(entries, "sample_id long, barcode string, feature string, value double")
+    frame = spark.createDataFrame(
+        entries, "sample_id long, barcode string, feature string, value double"
+    )
     cells = spark.createDataFrame([(1, f"c{cell}") for cell in table.index], CELL)
     return CellMatrix.of(materialize(frame), materialize(cells))
 
@@ -52,7 +54,9 @@ def matrices(spark, tables):
 
 @pytest.fixture(scope="module")
 def links(spark, tables):
-    return materialize(spark.createDataFrame([(1, p, t) for p in tables[0] for t in tables[1]], LINKS))
+    return materialize(
+        spark.createDataFrame([(1, p, t) for p in tables[0] for t in tables[1]], LINKS)
+    )
 
 
 def assert_correlations(found, x, y):
@@ -141,10 +145,15 @@ def test_batched_trees_equal_trees_grown_one_by_one():
 
 def test_links_can_be_selected_per_peak(spark):
     strengths = [("g1", "p", 0.9), ("g2", "p", -0.5), ("g2", "q", 0.04), ("g3", "p", 0.3)]
-    frame = spark.createDataFrame([(1, *link) for link in strengths], ["sample_id", "gene", "peak", "rho"])
+    frame = spark.createDataFrame(
+        [(1, *link) for link in strengths], ["sample_id", "gene", "peak", "rho"]
+    )
     settings = RegulonSettings(percentiles=(), top_per_gene=(), top_per_peak=(2,))
     selected = regulons.select_links(regulons.squared_rho_importance(frame), settings)
-    assert rows(selected, "gene", "rule", "link_sign") == [("g1", "peak_top2", "+"), ("g2", "peak_top2", "-")]
+    assert rows(selected, "gene", "rule", "link_sign") == [
+        ("g1", "peak_top2", "+"),
+        ("g2", "peak_top2", "-"),
+    ]
 
 
 def walked_score(importances, members):
@@ -165,7 +174,11 @@ def test_permutation_p_values_approach_the_exact_ones(spark, monkeypatch):
         "sample_id long, tf string, n_genes int, es double",
     )
     orders = spark.createDataFrame(
-        [(1, tf, place + 1, i) for tf in ("tf", "no module") for place, i in enumerate(importances)],
+        [
+            (1, tf, place + 1, i)
+            for tf in ("tf", "no module")
+            for place, i in enumerate(importances)
+        ],
         "sample_id long, tf string, place int, tf_importance double",
     )
     found = rows(permutation.with_p_values(modules, orders, 1000, 666))

@@ -76,7 +76,9 @@ def frames(spark, sequences, library, monkeypatch):
     monkeypatch.setattr(motif_scan, "SCORES_PER_STEP", 50)
     return (
         spark.createDataFrame(sequences.items(), "target string, sequence string"),
-        spark.createDataFrame(library.items(), "feature string, matrices array<array<array<double>>>"),
+        spark.createDataFrame(
+            library.items(), "feature string, matrices array<array<array<double>>>"
+        ),
     )
 
 
@@ -143,7 +145,9 @@ def test_a_gene_gets_its_best_unmasked_region(spark, tmp_path):
     )
     found = rows(scoring.motif_database_genes(spark, data_dir), "rank", "gene", "score")
     strong, weak = (
-        best_site(text, [sharp_matrix("TGACTCA")], ScanOptions()) for text in (bases[:11], bases[22:])
+        best_site(text, [sharp_matrix("TGACTCA")], ScanOptions()) for text in (
+            bases[:11], bases[22:]
+        )
     )
     assert [row[:2] for row in found] == [(0, "strong"), (1, "weak"), (2, "masked")]
     assert [row[2] for row in found] == pytest.approx([strong, weak, 0], abs=1e-5)

@@ -66,7 +66,9 @@ def test_a_sample_gets_the_same_network_on_its_own(spark, network, odd_data, tmp
 
 def test_optional_steps_build_on_finished_products(spark, network, odd_data, output):
     steps = ["topic_reports", "sequences", "bundle"]
-    again = networks.sample_to_network(spark, odd_data, steps, output_dir=output, settings=FEW_TOPICS)
+    again = networks.sample_to_network(
+        spark, odd_data, steps, output_dir=output, settings=FEW_TOPICS
+    )
     store = Store(spark, output)
     assert rows(again) == rows(network)
     assert {"model_selection", "padded_fasta", "bundle"} <= set(store.names())
@@ -74,14 +76,18 @@ def test_optional_steps_build_on_finished_products(spark, network, odd_data, out
 
 
 def test_a_needed_step_cannot_be_switched_off(spark, odd_data, tmp_path):
-    assert networks.sample_to_network(spark, odd_data, ["expression"], output_dir=tmp_path).isEmpty()
+    assert networks.sample_to_network(
+        spark, odd_data, ["expression"], output_dir=tmp_path
+    ).isEmpty()
     with pytest.raises(MissingInputError, match="accessibility is needed"):
         networks.sample_to_network(spark, odd_data, ["pairing"], output_dir=tmp_path)
 
 
 def test_missing_inputs_are_named_before_any_work(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", rna_counts=[], atac_counts=[], bed_records=[])
-    with pytest.raises(MissingInputError, match="gene_annotations, motif_annotations, motif_scores"):
+    with pytest.raises(
+        MissingInputError, match="gene_annotations, motif_annotations, motif_scores"
+    ):
         networks.sample_to_network(spark, data_dir, output_dir=tmp_path / "output")
     assert not (tmp_path / "output").exists()
 
@@ -91,7 +97,9 @@ def test_inference_resumes_after_a_stop(spark, odd_data, tmp_path):
     networks.network_inference(spark, odd_data, finished, output_dir=tmp_path)
     spark.range(3).write.parquet(str(tmp_path / "cistromes" / "v000001-0"))
     outcome = networks.network_inference(spark, odd_data, output_dir=tmp_path)
-    expected = [(stage, len(stated(odd_data, stage)), stage in finished) for stage in networks.STAGES]
+    expected = [
+        (stage, len(stated(odd_data, stage)), stage in finished) for stage in networks.STAGES
+    ]
     assert rows(outcome) == sorted(expected)
 
 
@@ -104,8 +112,13 @@ def test_a_product_is_rebuilt_when_its_settings_or_inputs_change(spark, tmp_path
                 atac_counts=[(1, "c:1-2", barcode, "1", NOON) for barcode in ("a-1", "b-1")],
                 bed_records=[],
             )
-        options = {"settings": PERMISSIVE.updated(pairing=pairing), "product_names": {"expression": "rna"}}
-        cells = matrices.multiome_pair(spark, tmp_path / "data", output_dir=tmp_path / "out", **options)
+        options = {
+            "settings": PERMISSIVE.updated(pairing=pairing),
+            "product_names": {"expression": "rna"},
+        }
+        cells = matrices.multiome_pair(
+            spark, tmp_path / "data", output_dir=tmp_path / "out", **options
+        )
         return cells.count(), Store(spark, tmp_path / "out").latest("rna").number
 
     rule = {"barcode_pattern": r"\.", "barcode_replacement": "-"}
@@ -117,20 +130,28 @@ def test_a_product_is_rebuilt_when_its_settings_or_inputs_change(spark, tmp_path
 
 
 def test_strict_settings_filter_by_adjusted_p(spark, odd_data):
-    settings = PERMISSIVE.updated(contrast={"max_adjusted_p": 0.5, "hit_score": STRICT.contrast.hit_score})
+    settings = PERMISSIVE.updated(
+        contrast={"max_adjusted_p": 0.5, "hit_score": STRICT.contrast.hit_score}
+    )
     found = enrichment.contrast_motif_hits(spark, odd_data, settings=settings)
     expected = f"""
         SELECT hits.* FROM ({sql.statement("contrast_motif_hits")}) hits
-        JOIN ({sql.statement("enrichment_by_contrast_balanced")}) USING (folder, file_name, motif_id)
+        JOIN ({sql.statement("enrichment_by_contrast_balanced")})
+             USING (folder, file_name, motif_id)
         WHERE adjusted_p <= 0.5 AND score > 3"""
     assert not found.isEmpty()
     assert_same_rows(found.toArrow(), run_sql(odd_data, expected))
 
 
 @pytest.mark.parametrize(
-    "job, correlations", [("tf_to_gene", "tf_gene_correlation"), ("region_to_gene", "region_gene_correlation")]
+    "job, correlations", [
+        ("tf_to_gene", "tf_gene_correlation"),
+        ("region_to_gene", "region_gene_correlation"),
+    ]
 )
-def test_importances_are_shares_on_the_correlated_links(spark, odd_data, odd_output, job, correlations):
+def test_importances_are_shares_on_the_correlated_links(
+    spark, odd_data, odd_output, job, correlations
+):
     learned = getattr(inference, job)(spark, odd_data, output_dir=odd_output)
     expected = run_sql(odd_data, sql.statement(correlations)).drop_columns("n_cells")
     assert_same_rows(learned.select(*expected.column_names).toArrow(), expected)
@@ -169,7 +190,7 @@ def test_estimated_shapes_are_close(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         atac_counts=[(n % 2, f"p{n % 5001}", f"c{n // 2}", None, NOON) for n in range(60_000)],
-        rna_counts=[(1, 1, gene, "", None, NOON) for gene in ("", "g", "g")] + [(2, 1, None, "", 1.0, NOON)],
+        rna_counts=[(1 + (gene is None), 1, gene, "", None, NOON) for gene in ("", "g", "g", None)],
     )
     found = {row[:2]: row[2:] for row in rows(matrices.matrix_shape_approx(spark, data_dir))}
     assert found == {

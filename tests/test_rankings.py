@@ -66,7 +66,9 @@ def exact_order_statistic(ranks, n_targets):
 
 
 def species_rankings(spark, orders):
-    ranks = [(f"s{s}", "m", f"t{t}", r) for s, order in enumerate(orders) for t, r in enumerate(order)]
+    ranks = [
+        (f"s{s}", "m", f"t{t}", r) for s, order in enumerate(orders) for t, r in enumerate(order)
+    ]
     return spark.createDataFrame(ranks, "species string, feature string, target string, rank int")
 
 
@@ -116,7 +118,10 @@ def test_the_cross_species_job_fuses_every_species(spark, odd_data, odd_output):
         for count, rank in enumerate(reversed(by_entry[row.motif_id, row.region_id]), 1):
             terms = [count * c / (power + 1) for power, c in enumerate(polynomial)]
             limit = Fraction(rank + 1, n_regions)
-            polynomial = [sum(c * limit ** (p + 1) for p, c in enumerate(terms)), *(-c for c in terms)]
+            polynomial = [
+                sum(c * limit ** (p + 1) for p, c in enumerate(terms)),
+                *(-c for c in terms),
+            ]
         assert row.combined_ratio == pytest.approx(float(polynomial[0]), rel=1e-10)
 
 

@@ -19,19 +19,28 @@ from regweave.sources.text import read_lines
 from tests.support import rows
 
 RAW_FILES = {
-    "matrices/samples.tsv": "file_path\tsample_id\tmodality\nlab 1/rna.csv\t1\tRNA\natac+.csv\t1\tATAC\n",
+    "matrices/samples.tsv": (
+        "file_path\tsample_id\tmodality\n"
+        "lab 1/rna.csv\t1\tRNA\natac+.csv\t1\tATAC\n"
+    ),
     "matrices/lab 1/rna.csv": '"","a","b"\r\ng,0,0\r\ng,0,2.5\r\n',
     "matrices/atac+.csv": ",a,b\nchr1:1-5,NA,3\n",
     "cells/cells.tsv": "sample_id\tbarcode\tcell_type\tcell_group\n1\tb\tliver\t\n",
     "genome/genome.fa": ">chr1 first\nACGT\nacg\n",
     "genome/genome.sizes": "chr1\t7\n",
-    "genes/genes.tsv": "transcript_id\tgene\tseq_name\ttx_start\ttx_end\tstrand\tbiotype\n1\tg\t1\t2\t6\t-1\tcoding\n",
+    "genes/genes.tsv": (
+        "transcript_id\tgene\tseq_name\ttx_start\ttx_end\tstrand\tbiotype\n"
+        "1\tg\t1\t2\t6\t-1\tcoding\n"
+    ),
     "catalog/regions.bed": "# comment\ntrack name=x\nchr1\t0\t4\tr1\t9\n\n",
     "region_set/study/set 1.bed": "chr1\t2\t3\n",
     "motifs/abc.cb": ">m\n1 2 3 4\n",
     "motifs/motifs.lst": "abc.cb\n",
     "motifs/names.tsv": "# md5, id\nabc\tmotif.1\n",
-    "motif_tfs/tfs.tsv": "motif_id\ttf\tkind\tsimilarity_q\torth_identity\nmotif.1\tg\tDirect_annot\t0\t1\n",
+    "motif_tfs/tfs.tsv": (
+        "motif_id\ttf\tkind\tsimilarity_q\torth_identity\n"
+        "motif.1\tg\tDirect_annot\t0\t1\n"
+    ),
     "tracks/chip.rep1.bedGraph": "chr1\t0\t2\t-1.5\n",
     "tracks/unwanted.bedGraph": "chr1\t0\t2\t1\n",
     "tracks/tracks.lst": "# wanted\nchip.rep1.bw\n",
@@ -51,7 +60,9 @@ def tables(spark, tmp_path_factory):
     raw, data = tmp_path_factory.mktemp("raw"), tmp_path_factory.mktemp("data")
     (raw / "databases").mkdir()
     scores = pa.table({"motif.1": [2.0], "regions": ["chr1:0-4"]})
-    feather.write_feather(scores, raw / "databases/db.v1.mouse.part_1_of_1.motifs_vs_regions.scores.feather")
+    feather.write_feather(
+        scores, raw / "databases/db.v1.mouse.part_1_of_1.motifs_vs_regions.scores.feather"
+    )
     assert cli.main(["import", "--raw", write_files(raw, RAW_FILES), "--data", str(data)]) == 0
     return Tables(spark, data)
 
@@ -64,7 +75,10 @@ def tiny_splits(spark):
 
 
 def test_every_table_is_imported(tables):
-    found = {name: rows(tables.read(name).drop("loaded_at", "logged_at", "written_at")) for name in SCHEMAS}
+    found = {
+        name: rows(tables.read(name).drop("loaded_at", "logged_at", "written_at"))
+        for name in SCHEMAS
+    }
     assert len(found.pop("matrix_csv_lines")) == 5
     assert found == {
         "rna_counts": [(1, 2, "g", "a", 0), (1, 3, "g", "a", 0), (1, 3, "g", "b", 2.5)],
@@ -80,7 +94,13 @@ def test_every_table_is_imported(tables):
         "motif_files": [("abc.cb", "motif.1", ">m\n1 2 3 4\n"), ("motifs.lst", None, "abc.cb\n")],
         "motif_annotations": [("motif.1", "g", "Direct_annot", 0, 1)],
         "motif_scores": [
-            ("db.v1.mouse.part_1_of_1.motifs_vs_regions.scores.feather", "mouse", "motif.1", "chr1:0-4", 2)
+            (
+                "db.v1.mouse.part_1_of_1.motifs_vs_regions.scores.feather",
+                "mouse",
+                "motif.1",
+                "chr1:0-4",
+                2,
+            )
         ],
         "track_signal": [("chip.rep1", "chr1", 0, 2, -1.5)],
         "run_logs": [
@@ -91,7 +111,9 @@ def test_every_table_is_imported(tables):
 
 
 def test_jobs_and_database_tools_run_from_the_command_line(spark, tables, tmp_path):
-    (tmp_path / "settings.toml").write_text("[scoring]\npadding = 9\ntrack_statistic = 'mean_all'\n")
+    (tmp_path / "settings.toml").write_text(
+        "[scoring]\npadding = 9\ntrack_statistic = 'mean_all'\n"
+    )
     output = ["--output", str(tmp_path)]
     options = ["--data", tables.data_dir, *output, "--settings", str(tmp_path / "settings.toml")]
     assert cli.main(["run", "padded_fasta", *options, "--set", "scoring.padding=3"]) == 0
@@ -126,7 +148,9 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, tiny_splits):
 
 def test_a_genome_is_chunked_whatever_its_line_lengths(spark, tmp_path, tiny_splits, either_plan):
     sizes = {"wrapped": (3456, 60), "one line": (2500, 9999), "exact": (1000, 70), "empty": (0, 1)}
-    genome = {name: "".join(random.Random(n).choices("ACGTn", k=n)) for name, (n, _) in sizes.items()}
+    genome = {
+        name: "".join(random.Random(n).choices("ACGTn", k=n)) for name, (n, _) in sizes.items()
+    }
     text = "".join(f">{name}\n{textwrap.fill(genome[name], sizes[name][1])}\n" for name in sizes)
     expected = [
         (name.split()[0], start, bases[start : start + 1000])
@@ -143,7 +167,13 @@ def test_fasta_records_survive_writing_and_splitting(spark, tmp_path, tiny_split
     written = write_fasta(Store(spark, tmp_path), "fasta", frame.coalesce(1), width=60)
     found = gene_sequences(spark, written.path)
     assert rows(found, "region_id", "description", "sequence") == sorted(records)
-    assert {gene for (gene,) in rows(found, "gene")} == {">marked", "a>b", "plain", "gene", ">again"}
+    assert {gene for (gene,) in rows(found, "gene")} == {
+        ">marked",
+        "a>b",
+        "plain",
+        "gene",
+        ">again",
+    }
 
 
 def test_a_short_bed_line_is_an_error(spark, tmp_path):

@@ -61,11 +61,23 @@ def test_an_export_replaces_only_its_own_samples(spark, store):
     def export(edges, cell_types):
         write_networks(
             store,
-            spark.createDataFrame(edges, "sample_id long, source string, target string, score double"),
+            spark.createDataFrame(
+                edges, "sample_id long, source string, target string, score double"
+            ),
             spark.createDataFrame(cell_types.items(), "sample_id long, cell_type string"),
         )
 
-    names = [" padded ", "", "#hash", 'quo"te', "ta\tb", "new\nline", "re\rturn", "back\\", "Source"]
+    names = [
+        " padded ",
+        "",
+        "#hash",
+        'quo"te',
+        "ta\tb",
+        "new\nline",
+        "re\rturn",
+        "back\\",
+        "Source",
+    ]
     kept = [(1, name, name, 1e-12) for name in names]
     export([*kept, (2, "a", "b", 1.0), (3, "a", "b", 1.0)], {1: "β/x", 2: "old", 3: "t"})
     export([(2, "c", "d", 0.1)] * 2, {2: "new", 3: "t"})

@@ -108,7 +108,9 @@ def test_the_wide_layout_loses_nothing(store, scores, compression):
 
 def test_the_wide_layout_accepts_the_legacy_id_column_only(spark, store):
     def written(id_column):
-        return store.write("wide", spark.createDataFrame([(1.5, "r")], f"m float, {id_column} string"))
+        return store.write(
+            "wide", spark.createDataFrame([(1.5, "r")], f"m float, {id_column} string")
+        )
 
     assert rows(stored.read_wide(written("features"))) == [("m", "r", 0, 1.5)]
     with pytest.raises(DataError):
@@ -150,7 +152,9 @@ def test_an_old_feather_database_is_converted(store, tmp_path):
 
 
 def test_exported_and_packed_rankings_equal_the_home_rankings(spark, odd_data, store):
-    home = run_sql(odd_data, sql.statement("home_rankings")).select(["motif_id", "region_id", "rank"])
+    home = run_sql(odd_data, sql.statement("home_rankings")).select(
+        ["motif_id", "region_id", "rank"]
+    )
     exported = databases.rankings_feather_export(spark, odd_data, output_dir=store.root)
     assert_same_rows(exported.drop("file_name").toArrow(), home)
     databases.rankings_pack(spark, odd_data, output_dir=store.root)

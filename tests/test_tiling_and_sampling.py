@@ -42,7 +42,9 @@ def test_a_draw_is_the_head_of_the_shuffled_pool(spark, margin):
     )
     order = shuffle_key(3, "who", "item")
     drawn = draw(
-        requests, pool, excluded, keys=["key"], request="who", item="item", order=order, margin=margin
+        requests, pool, excluded, keys=[
+            "key"
+        ], request="who", item="item", order=order, margin=margin
     )
     expected = []
     for who, count in wanted.items():

@@ -28,7 +28,9 @@ def entries_of(matrix, sample=1):
 
 
 def fit(spark, entries, sizes, settings):
-    packed = materialize(blocks.cell_blocks(spark.createDataFrame(entries, ENTRIES), settings.entries_per_block))
+    packed = materialize(
+        blocks.cell_blocks(spark.createDataFrame(entries, ENTRIES), settings.entries_per_block)
+    )
     return packed, materialize(model.fit_models(packed, sizes, settings))
 
 
@@ -106,7 +108,9 @@ def test_inferred_mixtures_are_the_fixed_point(spark, odd_data, odd_output):
 def test_equally_good_otsu_cuts_go_to_the_lowest(spark):
     symmetric = [(1, 1, f"p{n}", weight) for n, weight in enumerate([0.0, 0.5, 1.0] * 1000)]
     flat = [(1, 2, "p0", 0.5), (1, 2, "p1", 0.5)]
-    weights = spark.createDataFrame(symmetric + flat, "sample_id long, topic int, item string, weight double")
+    weights = spark.createDataFrame(
+        symmetric + flat, "sample_id long, topic int, item string, weight double"
+    )
     kept = thresholds.otsu_items(weights, bins=3).select("topic", "weight").distinct()
     assert rows(kept) == [(1, 0.5), (1, 1.0)]
 

@@ -103,7 +103,7 @@ def _follow(options: argparse.Namespace) -> None:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return build_session(options.master)
+    return build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
 
 
 def _given(options: argparse.Namespace, function: Callable, *names: str) -> dict:
@@ -125,6 +125,9 @@ def _shard(text: str) -> Shard:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="regweave", description="Regulatory networks on Spark.")
     parser.add_argument("--master", help="Spark master; by default whatever spark-submit says")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, function: Callable, about: str) -> argparse.ArgumentParser:

@@ -27,6 +27,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` in absolute form, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """The number of folder names in the absolute form of ``path``."""
         return self._files.makeQualified(self._path(path)).depth()

@@ -17,6 +17,8 @@ from regweave.operators.ordering import number_rows
 
 # Positive scores fall into bands about 3% wide; the range of a float holds some 6,000 of them.
 SCORE_BAND = "floor(32 * ln(score))"
+
+# Every motif collection has ids that start like this, and no track has.
 MOTIF_ID_PREFIX = "jaspar"
 
 
@@ -66,7 +68,7 @@ def leading_rankings(database: ScoreDatabase, depth: int, seed: int) -> DataFram
 def order_statistic(rows: DataFrame, ratios: str, n: int, name: str) -> DataFrame:
     """Add the chance that ``n`` sorted uniform values are each at most the sorted ``ratios``.
 
-    The recurrence of Aerts et al. (2006) is unrolled into plain arithmetic, which Spark
+    The recurrence over the number of values is unrolled into plain arithmetic, which Spark
     compiles, where a fold over the array would be interpreted.
     """
     chances = rows.selectExpr("*", "1D AS _w0")

@@ -39,9 +39,12 @@ COUNTS = (
 
 # Counts are multiples of this, so that they add up to the same bits in any order.
 COUNT_STEP = 2.0**-20
+
 FIRST_INTERVAL = 5
 INTERVAL_GROWTH = 1.25
-MIXTURE_TOLERANCE = 1e-11
+
+MIXTURE_TOLERANCE = 1e-10
+ROUNDING_NOISE = 1e-13
 
 
 def fit_models(blocks: DataFrame, sizes: Sequence[int], settings: TopicSettings) -> DataFrame:
@@ -94,20 +97,20 @@ def vector_form(weights: DataFrame) -> DataFrame:
 def infer_mixtures(blocks: DataFrame, peak_weights: DataFrame, cell_prior: float) -> DataFrame:
     """Each cell's ``weight`` per ``topic`` against fixed long-form peak weights.
 
-    Cells are independent, so each block iterates in its own task until it has settled. A step
-    shrinks the error of a cell with m peaks to at most ``m / (m + cell_prior)`` of what it was,
-    which turns the last change into a bound on what is left.
+    Cells are independent, so each block iterates in its own task until it has settled. Near the
+    solution, a step shrinks the error of a cell with m peaks to at most ``m / (m + prior)`` of
+    what it was, where the prior is that of one topic. So the last change bounds what is left.
     """
 
     def settle(row: pa.Table, vectors: pa.Table) -> pa.Table:
         block, topics = Block(row), vectors["topics"][0].values
         fixed = block.vectors(vectors, "peak", "weights", len(topics))
-        mass = np.bincount(block.cells)[:, None] + cell_prior
-        mixtures, error = np.full((len(mass), len(topics)), 1 / len(topics)), np.inf
-        while error > MIXTURE_TOLERANCE:
-            previous = mixtures
-            mixtures = (block.assign(mixtures, fixed)[0] + cell_prior / len(topics)) / mass
-            error = np.max(np.abs(mixtures - previous).round(15) * mass / cell_prior)
+        n_open, prior = np.bincount(block.cells)[:, None], cell_prior / len(topics)
+        settled = np.maximum(MIXTURE_TOLERANCE * prior / n_open, ROUNDING_NOISE)
+        mixtures, change = np.full((len(n_open), len(topics)), 1 / len(topics)), np.inf
+        while np.any(change > settled):
+            updated = (block.assign(mixtures, fixed)[0] + prior) / (n_open + cell_prior)
+            mixtures, change = updated, np.abs(updated - mixtures)
         cell, topic = np.indices(mixtures.shape).reshape(2, -1)
         columns = {"barcode": block.names["cell"].take(cell), "topic": topics.take(topic)}
         keys = repeated_key(row, ["sample_id"], mixtures.size)
@@ -127,7 +130,11 @@ def infer_mixtures(blocks: DataFrame, peak_weights: DataFrame, cell_prior: float
 def _iterate(
     fits: DataFrame, known: DataFrame, iterations: int, settings: TopicSettings
 ) -> DataFrame:
-    """Each block's own topic counts after some more iterations, stored."""
+    """Each block's own topic counts after some more iterations, stored.
+
+    Once ``fits`` carry their model's ``totals``, all blocks go on from their ``known`` counts.
+    Before that, only first blocks iterate, and the others report zeros.
+    """
     seed, cell_prior, peak_prior = settings.seed, settings.cell_prior, settings.peak_prior
 
     def iterate(row: pa.Table, state: pa.Table) -> pa.Table:
@@ -156,13 +163,20 @@ def _iterate(
     return materialize(apply_to_cogroups(fits, known, FIT, iterate, COUNTS, waves=3))
 
 
-def _improve(block: Block, iterations: int, topic_prior: float, *counts: np.ndarray) -> tuple:
+def _improve(
+    block: Block,
+    iterations: int,
+    topic_prior: float,
+    cells: np.ndarray,
+    peaks: np.ndarray,
+    base: np.ndarray | float,
+    base_totals: np.ndarray | float,
+) -> tuple[np.ndarray, np.ndarray]:
     """Update a block's own counts per cell and per peak.
 
-    ``counts`` are those two, then the base that the block can't change (the prior and the other
-    blocks' counts) per peak and in total.
+    The base is what the block can't change: the prior and the other blocks' counts.
     """
-    cells, peaks, base, base_totals = map(np.float32, counts)
+    cells, peaks, base, base_totals = map(np.float32, (cells, peaks, base, base_totals))
     for _ in range(iterations):
         topics = (peaks + base) / (peaks.sum(axis=0) + base_totals)
         cells, peaks = block.assign(cells + np.float32(topic_prior), topics)

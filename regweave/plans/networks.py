@@ -14,6 +14,7 @@ from regweave.plans.genome import write_padded_fasta, write_start_sites
 from regweave.plans.matrices import report_pairing
 from regweave.plans.products import enrichment, inference, matrices, topics
 from regweave.plans.run import Run
+from regweave.plans.scoring import write_peak_database
 from regweave.plans.topics import compare_models, write_topic_results
 from regweave.settings import require_choice
 from regweave.sources.networks import read_networks, write_networks
@@ -36,32 +37,35 @@ def export_networks(run: Run) -> None:
 
 @dataclass(frozen=True)
 class Step:
-    """A part of :func:`sample_to_network` that can be switched off, with the tables it reads."""
+    """A part of :func:`sample_to_network` that can be switched off, with the tables it reads.
+
+    The network doesn't depend on an ``optional`` step, which is therefore off by default.
+    """
 
     work: Sequence[Callable[[Run], object]]
     tables: Sequence[str]
+    optional: bool = False
 
 
 STEPS = {
     "expression": Step([matrices.expression], ["rna_counts"]),
-    "accessibility": Step([matrices.accessibility], ["atac_counts", "bed_records"]),
+    "accessibility": Step([matrices.accessibility], matrices.CLEANING),
     "topics": Step([topics.topic_model, topics.topic_region_sets], []),
-    "topic_reports": Step([write_topic_results, compare_models], ["atac_counts", "bed_records"]),
+    "topic_reports": Step([write_topic_results, compare_models], matrices.CLEANING, optional=True),
     "start_sites": Step([write_start_sites], ["gene_annotations", "bed_records"]),
-    "sequences": Step([write_padded_fasta], ["atac_counts", "bed_records", "genome_chunks"]),
+    "sequences": Step([write_padded_fasta], [*matrices.CLEANING, "genome_chunks"], optional=True),
+    "motif_database": Step(
+        [write_peak_database], [*matrices.CLEANING, "genome_chunks", "motif_files"], optional=True
+    ),
     "pairing": Step([matrices.paired_cells, report_pairing], ["rna_counts", "atac_counts"]),
     "regulons": Step(
-        [inference.direct_regulons],
-        ["atac_counts", "bed_records", "gene_annotations", "motif_scores", "motif_annotations"],
+        [inference.cistromes, inference.direct_regulons],
+        [*matrices.CLEANING, "gene_annotations", "motif_scores", "motif_annotations"],
     ),
-    "bundle": Step([inference.bundle_manifest], ["motif_annotations"]),
+    "bundle": Step([inference.bundle_manifest], ["motif_annotations"], optional=True),
     "export": Step([export_networks], ["rna_counts", "atac_counts"]),
 }
-
-# The other steps describe the data further, but the network doesn't depend on them.
-DEFAULT_STEPS = tuple(
-    step for step in STEPS if step not in ("topic_reports", "sequences", "bundle")
-)
+DEFAULT_STEPS = tuple(name for name, step in STEPS.items() if not step.optional)
 
 # Each stage of inference with its product, followed by the side products that later stages read.
 STAGES = {

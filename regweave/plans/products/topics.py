@@ -16,6 +16,7 @@ from regweave.operators.topics import blocks, labels, model, quality, thresholds
 from regweave.plans.products import matrices
 from regweave.plans.run import Run, product, shared
 
+# The folders of the region sets from the two ways of binarizing topics.
 OTSU_FOLDER = "Topics_otsu"
 TOP_FOLDER = "Topics_top_3k"
 

@@ -56,6 +56,7 @@ class Run:
         self.reused: set[str] = set()
         self._by_sample: set[str] = set()
         self._switched_off: set[str] = set()
+        self._has_stale_input = False
         self._table_states = self.tables.states() if output_dir else {}
         self._results: dict[Hashable, Any] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
@@ -104,11 +105,16 @@ class Run:
         if latest and (latest.tag == tag or name in self._switched_off):
             log.info("reusing %s", latest.path)
             self.reused.add(name)
+            if latest.tag != tag:
+                log.warning("%s is out of date, but its step is switched off", latest.path)
+                self._has_stale_input = True
             return latest.read()
         if name in self._switched_off:
             raise MissingInputError(f"{stored_name} is needed, but its step is switched off")
         rows = build(self)
         folders = ["sample_id"] if name in self._by_sample else []
+        # What was made from a stale product must not pass for up to date later.
+        tag = "" if self._has_stale_input else tag
         return self.write(stored_name, rows, partition_by=folders, tag=tag).read()
 
     def write(self, name: str, rows: DataFrame, layout: Mapping = PARQUET, **options) -> Version:

@@ -6,9 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
 from typing import Any
 
+# The kinds of motif annotation that give direct and extended regulons.
 DIRECT = "Direct_annot"
 ORTHOLOGY = "Orthology_annot"
 ANNOTATION_KINDS = (DIRECT, ORTHOLOGY)
+
 TRACK_STATISTICS = ("covered", "signal_sum", "mean_all", "mean_covered", "min_value", "max_value")
 
 

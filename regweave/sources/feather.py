@@ -109,7 +109,9 @@ def write_feather(
     """
     require_choice("version", version, (1, 2))
     require_choice("compression", compression, COMPRESSIONS if version == 2 else ("none",))
-    FileSystem(rows.sparkSession, folder).make_empty_folder(folder)
+    file_system = FileSystem(rows.sparkSession, folder)
+    file_system.make_empty_folder(folder)
+    folder = file_system.qualified(folder)
     features = materialize(rows.groupBy("feature").count())
     n_features, n_targets = features.selectExpr("count(*)", "coalesce(max(count), 1)").first()
     total = max(1, -(-n_features // max(1, values_per_file // n_targets)))
@@ -145,7 +147,7 @@ def write_feather(
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
 
 
 def _read(path: str, columns: list[str] | None) -> pa.Table:

@@ -9,7 +9,7 @@ A raw folder may hold any of these sub-folders::
     blacklist/  catalog/  gene_regions/      *.bed
     region_set/    <folder>/<set>.bed
     motifs/        *.cb, motifs.lst and, if files are named by MD5, names.tsv: MD5, motif id
-    motif_tfs/     *.tsv with the columns of motif_annotations
+    motif_tfs/     *.tsv with the columns of motif_annotations, or a published *.tbl table
     databases/     <name>.<species>[.part_...].motifs_vs_regions.scores.feather
     tracks/        *.bedGraph, and tracks.lst if only some are wanted
     logs/          <run>/<step>.log
@@ -28,6 +28,7 @@ from regweave.filesystem import FileSystem
 from regweave.functions.database_names import SHARD_MARK
 from regweave.operators import wide_csv
 from regweave.operators.motifs import MOTIF_LIST, list_entries
+from regweave.settings import DIRECT, ORTHOLOGY
 from regweave.sources.bed import read_bed, read_bedgraph, read_chromosome_sizes
 from regweave.sources.fasta import read_genome
 from regweave.sources.feather import read_feather
@@ -38,7 +39,6 @@ BED_KINDS = ("blacklist", "catalog", "gene_regions", "region_set")
 TSV_TABLES = {
     "cells": "cell_annotations",
     "genes": "gene_annotations",
-    "motif_tfs": "motif_annotations",
 }
 TRACK_EXTENSIONS = ("bedGraph", "bedgraph", "bw", "bigWig", "bigwig")
 
@@ -70,6 +70,7 @@ def raw_tables(spark: SparkSession, raw_dir: str) -> Iterator[tuple[str, DataFra
             yield table, read_tsv(spark, found[folder], SCHEMAS[table])
     readers = {
         "motifs": ("motif_files", read_motif_folder),
+        "motif_tfs": ("motif_annotations", read_motif_tfs),
         "databases": ("motif_scores", read_motif_scores),
         "tracks": ("track_signal", read_tracks),
         "logs": ("run_logs", read_run_logs),
@@ -125,6 +126,23 @@ def read_motif_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.join(ids, "stem", "left").select("file_name", "motif_id", "content")
 
 
+def read_motif_tfs(spark: SparkSession, folder: str) -> DataFrame:
+    """``motif_annotations``. A published table doesn't name the kind; its two numbers imply it."""
+    if not any(name.endswith(".tbl") for name in FileSystem(spark, folder).names(folder)):
+        return read_tsv(spark, folder, SCHEMAS["motif_annotations"])
+    published = spark.read.csv(folder, sep="\t", quote="", header=True, pathGlobFilter="*.tbl")
+    q, identity = "double(motif_similarity_qvalue)", "double(orthologous_identity)"
+    kind = f"""CASE WHEN {q} > 0 THEN 'Motif_similarity_annot'
+                    WHEN {identity} < 1 THEN '{ORTHOLOGY}' ELSE '{DIRECT}' END AS kind"""
+    return published.selectExpr(
+        "`#motif_id` AS motif_id",
+        "gene_name AS tf",
+        kind,
+        f"{q} AS similarity_q",
+        f"{identity} AS orth_identity",
+    )
+
+
 def read_motif_scores(spark: SparkSession, folder: str) -> DataFrame:
     """``motif_scores``. The species is the last part of a name before any shard mark."""
     species = f"substring_index(regexp_replace(prefix, r'{SHARD_MARK}.*', ''), '.', -1)"

@@ -53,6 +53,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._files = FileSystem(spark, self.data_dir)
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -63,6 +64,7 @@ class Tables:
         A table of only a few splits is hashed by ``spread_by``, so that costly work on its rows
         isn't left to as few tasks. Larger tables are left as they are.
         """
+        self.require([name])
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
         if spread_by and table.rdd.getNumPartitions() < min(cores, ENOUGH_SPLITS):
@@ -71,18 +73,16 @@ class Tables:
 
     def read_if_present(self, name: str) -> DataFrame:
         """An optional table, without rows if it doesn't exist."""
-        if FileSystem(self.spark, self.data_dir).exists(self.path(name)):
+        if self._files.exists(self.path(name)):
             return self.read(name)
         return self.spark.createDataFrame([], SCHEMAS[name])
 
     def require(self, names: Iterable[str]) -> None:
         """Raise ``MissingInputError``, naming all that are missing, unless these tables exist."""
-        files = FileSystem(self.spark, self.data_dir)
-        missing = sorted({name for name in names if not files.exists(self.path(name))})
+        missing = sorted({name for name in names if not self._files.exists(self.path(name))})
         if missing:
-            raise MissingInputError(f"{self.data_dir} lacks the tables {', '.join(missing)}")
+            raise MissingInputError(f"{self.data_dir} lacks the input {', '.join(missing)}")
 
     def states(self) -> dict[str, tuple | None]:
         """For each table, a value that changes when the table does."""
-        files = FileSystem(self.spark, self.data_dir)
-        return {name: files.signature(self.path(name)) for name in SCHEMAS}
+        return {name: self._files.signature(self.path(name)) for name in SCHEMAS}

@@ -10,6 +10,7 @@ import pytest
 from regweave import PERMISSIVE, STRICT
 from regweave.errors import DataError, MissingInputError
 from regweave.plans import enrichment, inference, matrices, networks, sql
+from regweave.plans.run import Run
 from regweave.sources.networks import read_networks
 from regweave.sources.store import Store
 from tests.support import NOON, assert_same_rows, rows, run_sql, write_tables
@@ -65,7 +66,7 @@ def test_a_sample_gets_the_same_network_on_its_own(spark, network, odd_data, tmp
 
 
 def test_optional_steps_build_on_finished_products(spark, network, odd_data, output):
-    steps = ["topic_reports", "sequences", "bundle"]
+    steps = ["topic_reports", "sequences", "motif_database", "bundle"]
     again = networks.sample_to_network(
         spark, odd_data, steps, output_dir=output, settings=FEW_TOPICS
     )
@@ -83,6 +84,17 @@ def test_a_needed_step_cannot_be_switched_off(spark, odd_data, tmp_path):
         networks.sample_to_network(spark, odd_data, ["pairing"], output_dir=tmp_path)
 
 
+def test_what_was_built_on_a_stale_product_is_not_reused(spark, odd_data, tmp_path):
+    def version_after(steps, seed):
+        settings = PERMISSIVE.updated(seed=seed)
+        run = Run(spark, odd_data, tmp_path, settings).switch_off(*steps)
+        matrices.paired_expression(run)
+        return run.store.latest("paired_expression").number
+
+    runs = [([], 1), ([matrices.paired_cells], 2), ([], 2), ([], 2)]
+    assert [version_after(*run) for run in runs] == [1, 2, 3, 3]
+
+
 def test_missing_inputs_are_named_before_any_work(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", rna_counts=[], atac_counts=[], bed_records=[])
     with pytest.raises(

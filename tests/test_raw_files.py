@@ -12,7 +12,7 @@ from regweave.errors import DataError
 from regweave.plans.genome import gene_sequences
 from regweave.sources.bed import read_bed
 from regweave.sources.fasta import read_genome, write_fasta
-from regweave.sources.raw_files import read_tracks
+from regweave.sources.raw_files import read_motif_tfs, read_tracks
 from regweave.sources.store import Store
 from regweave.sources.tables import SCHEMAS, Tables
 from regweave.sources.text import read_lines
@@ -185,3 +185,15 @@ def test_a_listed_track_must_exist(spark, tmp_path):
     folder = write_files(tmp_path, {"a.bedGraph": "c\t0\t1\t1\n", "tracks.lst": "a\nb.bigWig\n"})
     with pytest.raises(DataError, match="listed tracks are missing"):
         read_tracks(spark, folder)
+
+
+def test_a_published_annotation_table_implies_its_kinds(spark, tmp_path):
+    table = (
+        "#motif_id\tnote\tgene_name\tmotif_similarity_qvalue\torthologous_identity\n"
+        'm\t"odd\tA\t0\t1\n'
+        "m\t\tB\t0\t0.8\n"
+        "m\t\tC\t1e-5\t1\n"
+    )
+    found = read_motif_tfs(spark, write_files(tmp_path, {"motifs.tbl": table}))
+    kinds = ["Direct_annot", "Orthology_annot", "Motif_similarity_annot"]
+    assert rows(found, "tf", "kind") == list(zip("ABC", kinds))

@@ -67,7 +67,7 @@ def test_a_sample_gets_the_same_model_in_any_company_and_order(spark):
 
 
 def test_model_measures_agree_with_dense_arithmetic(spark, monkeypatch):
-    monkeypatch.setattr(quality, "PEAKS_PER_GRAM_PART", 40)
+    monkeypatch.setattr(quality, "PEAKS_PER_PART", 40)
     matrix = planted(150)
     settings = replace(SETTINGS, entries_per_block=2500, iterations=30)
     packed, vectors = fit(spark, [*entries_of(matrix), (2, "c0000", "p0000")], [4], settings)

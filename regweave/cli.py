@@ -23,6 +23,8 @@ from regweave.sources.store import Store
 from regweave.streaming import matrix_ingest, tables
 from regweave.streaming.arrivals import read_arrivals
 
+FASTA_OPTIONS = ("fasta", "prefix", "original_fasta", "by_gene")
+JOB_OPTIONS = ("steps", "stages", "shard", "compression", *FASTA_OPTIONS)
 DATABASE_TOOLS = {
     "combine": stored_databases.combine_stored_shards,
     "rank": stored_databases.rank_stored_scores,
@@ -76,7 +78,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
-    extras = _given(options, job, "steps", "stages", "shard", "compression")
+    extras = _given(options, job, *JOB_OPTIONS)
     settings = read_settings(options.preset, options.settings, options.set)
     result = job(
         _session(options), options.data, output_dir=options.output, settings=settings, **extras
@@ -91,8 +93,6 @@ def _import(options: argparse.Namespace) -> None:
 def _database(options: argparse.Namespace) -> None:
     tool = DATABASE_TOOLS[options.tool]
     extras = _given(options, tool, "folder", "seed", "compression", "version")
-    if options.tool.endswith("feather") and options.folder is None:
-        raise ValueError(f"{options.tool} needs --folder")
     tool(Store(_session(options), options.output), options.name, **extras)
 
 
@@ -107,10 +107,16 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _given(options: argparse.Namespace, function: Callable, *names: str) -> dict:
-    """The options among ``names`` that were given; ``function`` must accept them all."""
+    """The options among ``names`` that were given, checked against what ``function`` takes."""
     given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
-    for name in given.keys() - inspect.signature(function).parameters.keys():
-        raise ValueError(f"{function.__name__} takes no --{name}")
+    parameters = inspect.signature(function).parameters
+    for name in names:
+        flag = "--" + name.replace("_", "-")
+        is_needed = name in parameters and parameters[name].default is inspect.Parameter.empty
+        if name in given and name not in parameters:
+            raise ValueError(f"{function.__name__} takes no {flag}")
+        if is_needed and name not in given:
+            raise ValueError(f"{function.__name__} needs {flag}")
     return given
 
 
@@ -150,6 +156,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", help="stages of network_inference to run")
     run.add_argument("--shard", type=_shard, metavar="NUMBER/TOTAL", help="score only this shard")
     run.add_argument("--compression", help="zstd, lz4 or none, for wide layouts")
+    from_fasta = run.add_argument_group("motif_database_from_fasta")
+    from_fasta.add_argument("--fasta", help="file or folder of the sequences to score")
+    from_fasta.add_argument("--prefix", help="start of the database's name, like regions.mm10")
+    from_fasta.add_argument("--original-fasta", help="the same regions in the home species")
+    from_fasta.add_argument("--by-gene", action="store_true", default=None)
 
     raw = command("import", _import, "make the input tables from raw files")
     raw.add_argument(

@@ -24,7 +24,7 @@ def with_p_values(modules: DataFrame, orders: DataFrame, draws: int, seed: int)
     """
 
     def test(tested: pa.Table, genes: pa.Table) -> pa.Table:
-        importances = genes.sort_by("place")["tf_importance"].to_numpy()
+        importances = genes.sort_by("place")["strength"].to_numpy()
         sizes, reached = tested["n_genes"].to_numpy(), np.ones(len(tested))
         to_reach = tested["es"].to_numpy() - 0.5 * 10.0**-SCORE_DECIMALS
         label = f"{genes['sample_id'][0]}|{genes['tf'][0]}"
@@ -40,7 +40,7 @@ def with_p_values(modules: DataFrame, orders: DataFrame, draws: int, seed: int)
                 reached[sizes == size] += (scores >= to_reach[sizes == size, None]).sum(axis=1)
         return tested.append_column("p_value", pa.array(reached / (draws + 1)))
 
-    genes = orders.select(*TF, "place", "tf_importance")
+    genes = orders.select(*TF, "place", "strength")
     schema = f"{modules.schema.toNullable().toDDL()}, p_value double"
     return apply_to_cogroups(modules, genes, TF, test, schema)
 

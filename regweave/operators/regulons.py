@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regweave.execution import distribute, materialize
 from regweave.functions.numbers import double
 from regweave.operators.ordering import count_smaller, largest_group
-from regweave.settings import DIRECT, RegulonSettings
+from regweave.settings import DIRECT, LINK_ORDERS, RegulonSettings
 
 TF_GENE = ["sample_id", "tf", "gene"]
 MODULE = ["sample_id", "is_extended", "rule", "tf", "tf_sign", "link_sign"]
@@ -28,12 +28,13 @@ def squared_rho_importance(correlations: DataFrame) -> DataFrame:
 def select_links(links: DataFrame, settings: RegulonSettings) -> DataFrame:
     """A row for each peak-to-gene link and each ``rule`` that counts it among the strongest."""
     of_gene, of_peak = "PARTITION BY sample_id, gene", "PARTITION BY sample_id, peak"
+    strength = LINK_ORDERS[settings.order_peaks_by]
     standing = links.where("rho IS NOT NULL").selectExpr(
         "*",
         f"count(*) OVER ({of_gene}) AS n_links",
-        f"rank() OVER ({of_gene} ORDER BY importance) - 1 AS n_weaker",
-        f"row_number() OVER ({of_gene} ORDER BY importance DESC, peak) AS place",
-        f"row_number() OVER ({of_peak} ORDER BY importance DESC, gene) AS place_in_peak",
+        f"rank() OVER ({of_gene} ORDER BY {strength}) - 1 AS n_weaker",
+        f"row_number() OVER ({of_gene} ORDER BY {strength} DESC, peak) AS place",
+        f"row_number() OVER ({of_peak} ORDER BY {strength} DESC, gene) AS place_in_peak",
     )
     rules = {f"q{p}": f"n_weaker > {p} * (n_links - 1) div 100" for p in settings.percentiles}
     rules |= {f"top{n}": f"place <= {n}" for n in settings.top_per_gene}
@@ -54,14 +55,15 @@ def select_links(links: DataFrame, settings: RegulonSettings) -> DataFrame:
     )
 
 
-def gene_orders(tf_links: DataFrame) -> DataFrame:
-    """Each TF's ``n_listed`` genes with a correlation, and their ``place`` by importance."""
-    of_tf = "PARTITION BY sample_id, tf"
+def gene_orders(tf_links: DataFrame, order_by: str = "importance") -> DataFrame:
+    """Each TF's ``n_listed`` genes with a correlation, and their ``place`` by ``strength``."""
+    of_tf, strength = "PARTITION BY sample_id, tf", LINK_ORDERS[order_by]
     return tf_links.where("rho IS NOT NULL").selectExpr(
         *TF_GENE,
         "importance AS tf_importance",
         "rho AS tf_rho",
-        f"row_number() OVER ({of_tf} ORDER BY importance DESC, gene) AS place",
+        f"{strength} AS strength",
+        f"row_number() OVER ({of_tf} ORDER BY {strength} DESC, gene) AS place",
         f"count(*) OVER ({of_tf}) AS n_listed",
     )
 
@@ -89,7 +91,7 @@ def walk_modules(candidates: DataFrame, min_peaks_per_gene: int = 0) -> DataFram
     """
     members = (
         distribute(candidates, "sample_id", "tf")
-        .groupBy(*MODULE, "gene", "tf_importance", "tf_rho", "place", "n_listed")
+        .groupBy(*MODULE, "gene", "tf_importance", "tf_rho", "strength", "place", "n_listed")
         .agg(
             F.expr("count(*) AS n_links"),
             F.expr("collect_list(struct(peak, link_importance, link_rho)) AS links"),
@@ -102,15 +104,15 @@ def walk_modules(candidates: DataFrame, min_peaks_per_gene: int = 0) -> DataFram
     walked = members.selectExpr(
         "*",
         f"int(count(*) {whole}) AS n_genes",
-        f"sum(tf_importance) {whole} AS total",
-        f"coalesce(sum(tf_importance) {earlier}, 0) AS gained",
+        f"sum(strength) {whole} AS total",
+        f"coalesce(sum(strength) {earlier}, 0) AS gained",
         f"place - row_number() OVER ({downwards}) AS n_missed",
     )
     lost = "n_missed / greatest(n_listed - n_genes, 1)"
     heights = walked.selectExpr(
         "*",
         f"if(total > 0, round(gained / total - {lost}, 9), 0) AS before",
-        f"if(total > 0, round((gained + tf_importance) / total - {lost}, 9), 0) AS after",
+        f"if(total > 0, round((gained + strength) / total - {lost}, 9), 0) AS after",
     )
     extreme = """max(greatest(
         struct(abs(before) AS size, 1 - place AS earliness, before AS es),

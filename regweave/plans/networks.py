@@ -105,7 +105,10 @@ def sample_to_network(
         .split_by_sample(*wanted)
         .switch_off(*unwanted)
     )
-    run.tables.require(table for step in steps for table in STEPS[step].tables)
+    needed = {table for step in steps for table in STEPS[step].tables}
+    if "motif_scores" in needed and run.settings.regulons.motif_database == "peaks":
+        needed = needed - {"motif_scores"} | {"genome_chunks", "motif_files"}
+    run.tables.require(needed)
     run.together(*wanted)
     if "regulons" not in steps and not run.has_product("direct_regulons"):
         return spark.createDataFrame([], networks.EDGES)
@@ -115,7 +118,7 @@ def sample_to_network(
 def network_inference(
     spark: SparkSession, data_dir: str, stages: Sequence[str] = tuple(STAGES), **options
 ) -> DataFrame:
-    """Run the inference stages, skipping those that an earlier run finished in ``output_dir``.
+    """Run the inference stages, skipping those that an earlier run has finished.
 
     Returns each stage's number of stored rows and whether its product was ``reused``.
     """

@@ -1,4 +1,4 @@
-"""The downloaded motif score databases, and the motifs' transcription factors."""
+"""The motif score databases behind enrichment, and the motifs' transcription factors."""
 
 from dataclasses import replace
 
@@ -10,7 +10,7 @@ from regweave.operators import cistromes, genes, rankings
 from regweave.operators.databases import ENTRY, ScoreDatabase, latest_scores
 from regweave.operators.intervals import locate
 from regweave.operators.tiling import Axis, grid
-from regweave.plans.products import genome
+from regweave.plans.products import genome, scoring
 from regweave.plans.run import Run, shared
 
 MOTIF_AND_REGION = {"feature": "motif_id", "target": "region_id"}
@@ -24,6 +24,8 @@ def score_rows(run: Run) -> DataFrame:
 
 @shared
 def home_rows(run: Run) -> DataFrame:
+    if run.settings.regulons.motif_database == "peaks":
+        return scoring.peak_database(run, None).entries.withColumn("written_at", F.lit(0))
     return score_rows(run).where(F.col("species") == run.settings.home_species)
 
 

@@ -115,7 +115,7 @@ def gene_orders(run: Run) -> DataFrame:
         links = tf_importances(run)
     else:
         links = regulons.squared_rho_importance(tf_correlations(run))
-    return materialize(regulons.gene_orders(links))
+    return materialize(regulons.gene_orders(links, run.settings.regulons.order_genes_by))
 
 
 @shared

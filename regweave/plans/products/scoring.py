@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from regweave.execution import materialize
 from regweave.functions.database_names import Shard
-from regweave.operators import motifs, sequences, tracks
-from regweave.operators.databases import ScoreDatabase, deal_into_shards
+from regweave.operators import motif_scan, motifs, sequences, tracks
+from regweave.operators.databases import ScoreDatabase, deal_into_shards, require_unique
 from regweave.operators.intervals import locate
 from regweave.plans.products import genome, matrices
 from regweave.plans.run import Run, shared
@@ -64,6 +64,27 @@ def selected_motifs(run: Run) -> DataFrame:
     return materialize(listed.join(motifs.motif_library(matrices_read), "feature", "left"))
 
 
+def scan(run: Run, named: DataFrame, library: DataFrame, padding: int, mask: bool) -> DataFrame:
+    """Score every ``target`` sequence with every motif, by the method in the settings."""
+    settings = run.settings.scoring
+    options = motif_scan.ScanOptions(padding, mask, settings.pseudocount)
+    if settings.method == "site":
+        return motif_scan.best_sites(named, library, options)
+    spacing = settings.cluster_gap, settings.background_reach
+    return motif_scan.best_clusters(named, library, options, *spacing)
+
+
+@shared
+def peak_database(run: Run, shard: Shard | None) -> ScoreDatabase:
+    """The scores of the selected motifs, or of one shard of them, on all padded peaks."""
+    settings = run.settings.scoring
+    padded, library = run.together(padded_peaks, lambda run: in_shard(selected_motifs(run), shard))
+    peaks = padded.selectExpr("peak AS target", "sequence")
+    require_unique(peaks, "target")
+    scores = scan(run, peaks, library, settings.padding, settings.mask_region_repeats)
+    return ScoreDatabase(materialize(scores), library.select("feature"), peaks.select("target"))
+
+
 @shared
 def track_ids(run: Run) -> DataFrame:
     return materialize(tracks.track_ids(run.tables.read("track_signal")))

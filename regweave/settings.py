@@ -13,6 +13,9 @@ ANNOTATION_KINDS = (DIRECT, ORTHOLOGY)
 
 TRACK_STATISTICS = ("covered", "signal_sum", "mean_all", "mean_covered", "min_value", "max_value")
 
+# The measures of a link's strength, as expressions.
+LINK_ORDERS = {"importance": "importance", "importance_x_abs_rho": "importance * abs(rho)"}
+
 
 def require_choice(setting: str, value: Any, choices: tuple) -> None:
     """Raise ``ValueError`` unless ``value`` is one of ``choices``."""
@@ -73,9 +76,11 @@ class ScoringSettings:
     """Building score databases from motifs and signal tracks.
 
     The limits on matrices select the motifs of region databases. Removing ``gene_pattern``
-    from a region's name leaves its gene.
+    from a region's name leaves its gene. A motif scores a sequence by its best ``site`` or by
+    its best ``cluster`` of sites.
     """
 
+    method: str = "site"
     padding: int = 1000
     min_matrices: int = 5
     max_matrices: int | None = 1000
@@ -89,6 +94,7 @@ class ScoringSettings:
     shards: int = 10
 
     def __post_init__(self) -> None:
+        require_choice("method", self.method, ("site", "cluster"))
         require_choice("track_statistic", self.track_statistic, TRACK_STATISTICS)
         if self.padding < 0:
             raise ValueError("padding must not be negative")
@@ -162,12 +168,16 @@ class RegulonSettings:
     """From links to regulons.
 
     ``region_sets`` are either the ``given`` interval files or each sample's own ``topics``.
+    The ``motif_database`` is either the ``given`` one or scored afresh on all samples' ``peaks``.
     ``importance`` is either the squared ``correlation``, which is quick, or learned by
-    ``boosting``.
+    ``boosting``. A gene's peaks and a TF's genes are each put in one of the ``LINK_ORDERS``.
     """
 
     region_sets: str = "given"
+    motif_database: str = "given"
     importance: str = "correlation"
+    order_peaks_by: str = "importance"
+    order_genes_by: str = "importance"
     peak_correlation: str = "spearman"
     percentiles: tuple[int, ...] = (80, 85, 90, 95)
     top_per_gene: tuple[int, ...] = (5, 10, 15, 20)
@@ -180,6 +190,9 @@ class RegulonSettings:
     def __post_init__(self) -> None:
         require_choice("region_sets", self.region_sets, ("given", "topics"))
         require_choice("importance", self.importance, ("correlation", "boosting"))
+        require_choice("motif_database", self.motif_database, ("given", "peaks"))
+        require_choice("order_peaks_by", self.order_peaks_by, tuple(LINK_ORDERS))
+        require_choice("order_genes_by", self.order_genes_by, tuple(LINK_ORDERS))
         require_choice("peak_correlation", self.peak_correlation, ("spearman", "pearson"))
         if not (self.percentiles or self.top_per_gene or self.top_per_peak):
             raise ValueError("at least one rule must select links")

@@ -11,8 +11,6 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tiny queries end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", conf)
@@ -34,10 +32,13 @@ def odd_output(tmp_path_factory):
 
 @pytest.fixture
 def tiny_groups(spark):
-    """Treat nearly every group as too large for one task."""
-    spark.conf.set(GROUP_LIMIT_SETTING, "2")
+    """Treat nearly every group as too large for one task, and keep its tiny slices apart."""
+    changes = {GROUP_LIMIT_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset(GROUP_LIMIT_SETTING)
+    for key in changes:
+        spark.conf.unset(key)
 
 
 @pytest.fixture(params=["window", "sliced"])

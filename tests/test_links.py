@@ -156,6 +156,19 @@ def test_links_can_be_selected_per_peak(spark):
     ]
 
 
+def test_links_can_be_ordered_by_importance_times_correlation(spark):
+    links = spark.createDataFrame(
+        [(1, "x", "important", 0.6, 0.1), (1, "x", "correlated", 0.4, -0.9)],
+        "sample_id long, owner string, name string, importance double, rho double",
+    )
+    order = "importance_x_abs_rho"
+    settings = RegulonSettings(percentiles=(), top_per_gene=(1,), order_peaks_by=order)
+    peaks = links.withColumnsRenamed({"owner": "gene", "name": "peak"})
+    genes = links.withColumnsRenamed({"owner": "tf", "name": "gene"})
+    assert rows(regulons.select_links(peaks, settings), "peak") == [("correlated",)]
+    assert rows(regulons.gene_orders(genes, order).where("place = 1"), "gene") == [("correlated",)]
+
+
 def walked_score(importances, members):
     total = sum(importances[place] for place in members)
     height, extreme = 0.0, 0.0
@@ -179,7 +192,7 @@ def test_permutation_p_values_approach_the_exact_ones(spark, monkeypatch):
             for tf in ("tf", "no module")
             for place, i in enumerate(importances)
         ],
-        "sample_id long, tf string, place int, tf_importance double",
+        "sample_id long, tf string, place int, strength double",
     )
     found = rows(permutation.with_p_values(modules, orders, 1000, 666))
     assert len(found) == len(tested)

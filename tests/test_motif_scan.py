@@ -1,15 +1,20 @@
 """Motif scores against a letter-by-letter computation."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
 from math import log
 
 import pytest
 
+from regweave import PERMISSIVE
+from regweave.errors import DataError
 from regweave.operators import motif_scan
 from regweave.operators.motif_scan import ScanOptions
-from regweave.plans import scoring, sql
-from tests.support import rows, run_sql, write_tables
+from regweave.plans import enrichment, scoring, sql
+from regweave.plans.stored_databases import fuse_stored_rankings
+from regweave.sources.store import Store
+from tests.support import NOON, assert_same_rows, rows, run_sql, write_tables
 
 
 def all_sites(sequence, matrices, options, reach=None):
@@ -151,3 +156,36 @@ def test_a_gene_gets_its_best_unmasked_region(spark, tmp_path):
     )
     assert [row[:2] for row in found] == [(0, "strong"), (1, "weak"), (2, "masked")]
     assert [row[2] for row in found] == pytest.approx([strong, weak, 0], abs=1e-5)
+
+
+def test_lifted_over_regions_are_scored_and_fused(spark, tmp_path):
+    content = ">m\n" + "\n".join(" ".join(map(str, counts)) for counts in sharp_matrix("TGACTCA"))
+    files = [("m.cb", "m", content), ("motifs.lst", None, "m")]
+    data_dir, output = write_tables(tmp_path / "data", motif_files=files), tmp_path / "output"
+    (tmp_path / "home").write_text(">a#1\nCTGACTCAC\n>a#2\nATGACTTAA\n>b#1\nCCCCCCCCC\n")
+    (tmp_path / "other").write_text(">a#1 conserved\nGTGAG\nTCAG\n>b#1\nTGACTCACC\n")
+
+    def build(species, original, **more):
+        settings = PERMISSIVE.updated(scoring={"padding": 1, "min_matrices": 1})
+        names = str(tmp_path / species), f"db.{species}", str(tmp_path / original)
+        built = scoring.motif_database_from_fasta(
+            spark, data_dir, *names, settings=settings, **more
+        )
+        return {target: score > 0 for target, score in rows(built, "target", "score")}
+
+    assert build("home", "home", output_dir=output) == {"a#1": True, "a#2": True, "b#1": False}
+    assert build("other", "home", output_dir=output) == {"a#1": True, "a#2": False, "b#1": False}
+    assert rows(fuse_stored_rankings(Store(spark, output), "db"), "rank", "target")[0] == (0, "a#1")
+    assert build("other", "home", by_gene=True) == {"a": True, "b": False}
+    with pytest.raises(DataError, match="a#2"):
+        build("home", "other")
+
+
+def test_enrichment_can_use_a_database_of_the_peaks(spark, odd_data, tmp_path):
+    built = rows(scoring.motif_database_build(spark, odd_data), "motif_id", "peak", "score")
+    shutil.copytree(odd_data, tmp_path, dirs_exist_ok=True)
+    as_given = write_tables(tmp_path, motif_scores=[("f", "velAur2", *row, NOON) for row in built])
+    settings = PERMISSIVE.updated(regulons={"motif_database": "peaks"})
+    found = enrichment.enrichment_by_ranking(spark, odd_data, settings=settings)
+    assert not found.isEmpty()
+    assert_same_rows(found.toArrow(), run_sql(as_given, sql.statement("enrichment_by_ranking")))

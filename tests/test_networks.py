@@ -10,6 +10,7 @@ import pytest
 from regweave import PERMISSIVE, STRICT
 from regweave.errors import DataError, MissingInputError
 from regweave.plans import enrichment, inference, matrices, networks, sql
+from regweave.plans.products.matrices import paired_cells, paired_expression
 from regweave.plans.run import Run
 from regweave.sources.networks import read_networks
 from regweave.sources.store import Store
@@ -88,10 +89,10 @@ def test_what_was_built_on_a_stale_product_is_not_reused(spark, odd_data, tmp_pa
     def version_after(steps, seed):
         settings = PERMISSIVE.updated(seed=seed)
         run = Run(spark, odd_data, tmp_path, settings).switch_off(*steps)
-        matrices.paired_expression(run)
+        paired_expression(run)
         return run.store.latest("paired_expression").number
 
-    runs = [([], 1), ([matrices.paired_cells], 2), ([], 2), ([], 2)]
+    runs = [([], 1), ([paired_cells], 2), ([], 2), ([], 2)]
     assert [version_after(*run) for run in runs] == [1, 2, 3, 3]
 
 

@@ -49,6 +49,17 @@ def test_running_aggregates_cover_strictly_earlier_rows(frame, records, either_p
     assert rows(result) == sorted(expected)
 
 
+def test_an_inclusive_sum_counts_all_ties(frame, records, either_plan):
+    summed = running(frame, ["key"], ["value"], inclusive=True, total=("sum", "id"))
+    expected = [(*r, sum(o[1] for o in records if o[0] == r[0] and o[2] <= r[2])) for r in records]
+    assert rows(summed) == sorted(expected)
+
+
+def test_a_large_group_is_spread_over_several_tasks(frame, tiny_groups):
+    hot = number_rows(frame, ["key"], ["id"], "n").where("key = 'hot'")
+    assert max(size for _, size in rows(hot.groupBy(F.spark_partition_id()).count())) <= 150
+
+
 def test_ties_have_the_same_count_of_smaller_rows(frame, records, either_plan):
     counted = count_smaller(frame, ["key"], "-value", "n")
     expected = [(*r, sum(o[0] == r[0] and o[2] > r[2] for o in records)) for r in records]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from regweave.execution import materialize
 from regweave.operators.dense_blocks import LINK, sum_over_blocks
-from regweave.operators.matrices import CELL, FEATURE, CellMatrix, feature_moments
+from regweave.operators.matrices import CELL, FEATURE, CellMatrix, feature_moments, value_sums
 from regweave.operators.ordering import largest, running
 from regweave.operators.tiling import Axis, grid
 
@@ -72,15 +72,15 @@ def as_ranks(matrix: CellMatrix) -> CellMatrix:
     from_zero = "sign(value) * ((n_cells - n_stored + tied) / 2 + nearer)"
     ranks = materialize(
         outwards.join(matrix.features, FEATURE).selectExpr(
-            *FEATURE, "value", "tied", f"{from_zero} AS rank"
+            *FEATURE, "n_cells", "value", "tied", f"{from_zero} AS rank"
         )
     )
     entries = matrix.entries.join(ranks, [*FEATURE, "value"])
-    rank_levels = ranks.selectExpr(*FEATURE, "rank AS value", "tied")
+    per_feature = ranks.withColumn("value", F.col("rank")).groupBy(*FEATURE, "n_cells")
     return replace(
         matrix,
         entries=entries.selectExpr(*CELL, "feature", "rank AS value"),
-        features=feature_moments(rank_levels, matrix.samples, times="tied"),
+        features=feature_moments(per_feature.agg(*value_sums(times="tied"))),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
@@ -21,20 +21,19 @@ class CellMatrix:
     ``entries``: ``sample_id``, ``barcode``, ``feature`` and a ``value`` other than 0.
     ``cells``: ``sample_id``, ``barcode``.
     ``features``: the rows of :func:`feature_moments`.
-    ``samples``: ``sample_id``, ``n_cells``.
     """
 
     entries: DataFrame
     cells: DataFrame
     features: DataFrame
-    samples: DataFrame
 
     @classmethod
     def of(cls, entries: DataFrame, cells: DataFrame) -> CellMatrix:
         """The matrix with these stored ``entries``, which belong to exactly these ``cells``."""
         cells = cells.select(*CELL)
         samples = cells.groupBy("sample_id").agg(F.expr("count(*) AS n_cells"))
-        return cls(entries, cells, materialize(feature_moments(entries, samples)), samples)
+        sums = entries.groupBy(*FEATURE).agg(*value_sums()).join(samples, "sample_id")
+        return cls(entries, cells, materialize(feature_moments(sums)))
 
     def names(self, alias: str) -> DataFrame:
         """``sample_id`` and the name of each feature, as the column ``alias``."""
@@ -44,24 +43,27 @@ class CellMatrix:
         """The same cells with only the features that match a row of ``features``."""
         kept = self.features.join(features, features.columns, "left_semi")
         entries = self.entries.join(features, features.columns, "left_semi")
-        return CellMatrix(entries, self.cells, kept, self.samples)
+        return CellMatrix(entries, self.cells, kept)
 
 
-def feature_moments(entries: DataFrame, samples: DataFrame, times: str = "1") -> DataFrame:
-    """Per feature: ``n_cells``, ``n_stored`` and the ``total`` and ``spread`` of its values.
-
-    ``spread`` is ``n_cells`` times the population standard deviation, zeros included. It is
-    null for a constant feature, which is told from the extremes and not from rounded sums.
-    Each row of ``entries`` stands for ``times`` cells.
-    """
-    sums = entries.groupBy(*FEATURE).agg(
+def value_sums(times: str = "1") -> list[Column]:
+    """Aggregates of a feature's ``value`` rows, each of which stands for ``times`` cells."""
+    return [
         F.expr(f"sum({times}) AS n_stored"),
         F.expr("min(value) < max(value) AS varies"),
         F.expr(f"sum({times} * value) AS total"),
         F.expr(f"sum({times} * value * value) AS squares"),
-    )
+    ]
+
+
+def feature_moments(sums: DataFrame) -> DataFrame:
+    """From :func:`value_sums` and ``n_cells``: also the ``spread`` of each feature's values.
+
+    That is ``n_cells`` times the population standard deviation, zeros included. It is null for
+    a constant feature, which is told from the extremes and not from rounded sums.
+    """
     scatter = "n_cells * squares - total * total"
-    return sums.join(samples, "sample_id").selectExpr(
+    return sums.selectExpr(
         *FEATURE,
         "n_cells",
         "n_stored",

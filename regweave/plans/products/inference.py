@@ -66,9 +66,8 @@ def cistromes(run: Run) -> DataFrame:
 
 @product(*TF_LINKING)
 def tf_correlations(run: Run) -> DataFrame:
-    return _named(
-        correlation.correlate_all(*run.together(tf_matrix, matrices.gene_matrix)), TF_LINK
-    )
+    tfs, expressed = run.together(tf_matrix, matrices.gene_matrix)
+    return _named(correlation.correlate_all(tfs, expressed), TF_LINK)
 
 
 @product(*PEAK_LINKING)

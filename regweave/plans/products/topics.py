@@ -46,9 +46,9 @@ def other_topic_models(run: Run) -> DataFrame:
     """The models of all other sizes, against which the selected one can be judged."""
     settings = run.settings.topics
     sizes = sorted(set(settings.sizes) - {settings.selected})
-    return model.fit_models(
-        cell_blocks(run), sizes, settings
-    ) if sizes else topic_model(run).limit(0)
+    if not sizes:
+        return topic_model(run).limit(0)
+    return model.fit_models(cell_blocks(run), sizes, settings)
 
 
 @shared
@@ -97,10 +97,8 @@ def topic_quality(run: Run, weights: Weights) -> DataFrame:
         lambda run: li_cells(run, weights),
         lambda run: coherence(run, weights),
     )
-    sizes = open_entries(run).groupBy("sample_id", F.expr("barcode AS item"))
-    cells = weights(run, "cell").join(
-        sizes.agg(F.expr("count(*) AS n_open")), ["sample_id", "item"]
-    )
+    sizes = open_entries(run).groupBy(*CELL).count().toDF("sample_id", "item", "n_open")
+    cells = weights(run, "cell").join(sizes, ["sample_id", "item"])
     return quality.topic_quality(cells, weights(run, "peak"), *parts)
 
 

@@ -16,9 +16,8 @@ def step_resource_metrics(spark: SparkSession, data_dir: str, **options) -> Data
 def resource_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sum up time, CPU and memory per run, and write the table in sorted order."""
     run = Run(spark, data_dir, **options)
-    summary = materialize(
-        resources.run_summary(resources.step_metrics(run.tables.read("run_logs")))
-    )
+    steps = resources.step_metrics(run.tables.read("run_logs"))
+    summary = materialize(resources.run_summary(steps))
     run.write("resource_summary", summary, TSV, sort_by=["log_dir"])
     return summary
 

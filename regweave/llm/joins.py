@@ -1,0 +1,60 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+The tables passed here are read more than once, so they should be stored ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_SETTING = "spark.regweave.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 32 << 20
+HOT_KEY_SETTING = "spark.regweave.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 500
+MOST_HOT_KEYS = 1000
+SALTS = 64
+
+
+def is_small(table: DataFrame, row_bytes: str) -> bool:
+    """Whether the expression ``row_bytes`` adds up to no more than may be broadcast."""
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= int(limit)
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: str = "80") -> DataFrame:
+    """Spare the other side of a join its shuffle if ``table`` measures small enough."""
+    return F.broadcast(table) if is_small(table, row_bytes) else table.hint("merge")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread: Column, row_bytes: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a far smaller ``table``: broadcast it, or split every key by ``spread``."""
+    if is_small(table, row_bytes):
+        return rows.join(F.broadcast(table), key, how)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counted_by: str | None = None
+) -> DataFrame:
+    """Join to a ``table`` of any size with one row per key, which must not be null.
+
+    The table's rows for the ``MOST_HOT_KEYS`` most frequent keys are broadcast, so no shuffled
+    key holds more than a thousandth of the rows. If ``table`` already has the number of rows
+    per key, ``counted_by`` names that column.
+    """
+    if counted_by:
+        counts = table.select(key, F.col(counted_by).alias("count"))
+    else:
+        counts = rows.groupBy(key).count()
+    least = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot = counts.where(F.col("count") >= least).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    if not hot:
+        return rows.join(table, key, how)
+    is_hot = F.col(key).isin([row[key] for row in hot])
+    direct = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    return direct.unionByName(rows.where(~is_hot).join(table, key, how))

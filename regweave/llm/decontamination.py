@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regweave.execution import materialize
 from regweave.llm.corpus import doc_id, document_key, keyed_rows, whole_text
-from regweave.llm.joins import broadcast_if_small, salted_join
+from regweave.operators.joins import broadcast_if_small, salted_join
 
 # Placeholders are punctuation, which no token can hold.
 NUMBER, NAME, UNIT = "#", "@", "~"

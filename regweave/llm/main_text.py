@@ -31,8 +31,8 @@ from regweave.llm.batches import (
 )
 from regweave.llm.corpus import whole_text
 from regweave.llm.html_blocks import main_blocks
-from regweave.llm.joins import salted_join
 from regweave.operators.arrays import repeated_key
+from regweave.operators.joins import salted_join
 
 ship_with_tasks(__name__)
 

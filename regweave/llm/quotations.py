@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from regweave.execution import materialize, ship_with_tasks
 from regweave.llm.batches import small_batches
 from regweave.llm.corpus import whole_text
-from regweave.llm.joins import lookup
+from regweave.operators.joins import lookup
 from regweave.operators.ordering import number_rows
 
 ship_with_tasks(__name__)

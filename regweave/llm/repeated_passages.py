@@ -32,8 +32,8 @@ from regweave.llm.anchors import GRAM, Runs, Windows
 from regweave.llm.batches import dense_codes, raw_bytes, run_starts, scramble, small_batches
 from regweave.llm.corpus import doc_id, document_key, text_digest, whole_text
 from regweave.llm.induced_sorting import Text, descending_suffixes
-from regweave.llm.joins import broadcast_if_small, lookup
 from regweave.llm.spilling import Workspace
+from regweave.operators.joins import broadcast_if_small, lookup
 
 ship_with_tasks(__name__)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regweave.execution import materialize
 from regweave.llm.corpus import doc_id, whole_text
-from regweave.llm.joins import lookup
+from regweave.operators.joins import lookup
 
 
 class Kind(NamedTuple):

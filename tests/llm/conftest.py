@@ -1,6 +1,6 @@
 import pytest
 
-from regweave.llm.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
+from regweave.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from tests.llm.texts import documents, odd_rows, with_clashing_columns
 
 

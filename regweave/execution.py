@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -40,6 +41,7 @@ MOST_ACTIONS_AT_ONCE = 16
 
 _scratch_lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _scratch_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="regweave-"))
             folder = context.getCheckpointDir()
@@ -79,15 +81,22 @@ def _scratch_folder(spark: SparkSession) -> str:
         return _scratch_folders[parent]
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, replacing: Sequence[DataFrame] = ()) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and read that.
 
     This cuts the lineage, survives the loss of any executor and gives later joins true sizes.
+    ``replacing`` are earlier results of this function that nothing will read any more.
     """
     spark = frame.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    with _scratch_lock:
+        _scratch_tables[stored] = path
+        outdated = [_scratch_tables.pop(table) for table in replacing]
+    for own_path in outdated:
+        FileSystem(spark, own_path).remove_scratch_table(own_path)
+    return stored
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -5,6 +5,7 @@ They go through Hadoop, so they work wherever Spark itself can read: HDFS, objec
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ PLAIN_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_made_here: set[str] = set()
+
 
 class FileSystem:
     """The file system that holds ``location``."""
@@ -42,6 +45,12 @@ class FileSystem:
         listing = self._files.listStatus(self._path(folder))
         return sorted(status.getPath().getName() for status in listing)
 
+    def folders_with(self, folder: str, file_name: str) -> set[str]:
+        """The names of the sub-folders of ``folder`` that hold ``file_name``."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+        found = self._files.globStatus(self._path(f"{literal}/*/{file_name}"))
+        return {status.getPath().getParent().getName() for status in found or ()}
+
     def signature(self, path: str) -> tuple[int, int, int] | None:
         """Bytes, number of files and modification time: enough to notice changed input."""
         if not self.exists(path):
@@ -79,4 +88,11 @@ class FileSystem:
         folder = f"{parent}/regweave-scratch-{uuid.uuid4().hex}"
         self.make_empty_folder(folder)
         self._files.deleteOnExit(self._path(folder))
+        _made_here.add(folder)
         return folder
+
+    def remove_scratch_table(self, path: str) -> None:
+        """Remove a table early from a scratch folder that this process made, and nothing else."""
+        if path.rpartition("/")[0] not in _made_here:
+            raise ValueError(f"{path} is not in a scratch folder of this run")
+        self._files.delete(self._path(path), True)

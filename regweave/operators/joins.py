@@ -5,6 +5,8 @@ The tables passed here are read more than once, so they should be stored ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 HOT_KEY_SETTING = "spark.regweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500
 MOST_HOT_KEYS = 1000
+MOST_IDS_IN_A_FILTER = 1000
 SALTS = 64
 
 
@@ -27,15 +30,37 @@ def broadcast_if_small(table: DataFrame, row_bytes: str = "80") -> DataFrame:
     return F.broadcast(table) if is_small(table, row_bytes) else table.hint("merge")
 
 
+def joining(table: DataFrame, row_bytes: str) -> Callable[..., DataFrame]:
+    """:func:`salted_join` as ``join(rows, key, spread, how)``, measuring ``table`` only once."""
+    if is_small(table, row_bytes):
+        return lambda rows, key, spread, how="inner": rows.join(F.broadcast(table), key, how)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+    def join(rows: DataFrame, key: str | Sequence[str], spread: Column, how: str = "inner"):
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
+        keys = [key] if isinstance(key, str) else key
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    return join
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread: Column, row_bytes: str, how: str = "inner"
 ) -> DataFrame:
     """Join to a far smaller ``table``: broadcast it, or split every key by ``spread``."""
-    if is_small(table, row_bytes):
-        return rows.join(F.broadcast(table), key, how)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return joining(table, row_bytes)(rows, key, spread, how)
+
+
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that match ``ids``, which is one column.
+
+    A short list becomes a filter that reaches the Parquet statistics, a long one a semi-join.
+    """
+    (column,) = ids.columns
+    listed = [row[0] for row in ids.take(MOST_IDS_IN_A_FILTER + 1)]
+    if len(listed) <= MOST_IDS_IN_A_FILTER:
+        return rows.where(F.col(column).isin(listed))
+    return rows.join(ids, column, "left_semi").select(*rows.columns)
 
 
 def lookup(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import apply_to_cogroups, distribute, materialize
+from regweave.operators.joins import joining
 
 TILE = ("_left_band", "_right_band")
 
@@ -52,8 +53,8 @@ def map_tiles(
 
 def _tiles(left: Axis, right: Axis, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     if keys:
-        bands = _bands_per_key(left, right, keys)
-        frames = [axis.frame.join(bands, list(keys)) for axis in (left, right)]
+        join_bands = joining(_bands_per_key(left, right, keys), "128")
+        frames = [join_bands(axis.frame, list(keys), F.struct(*axis.ids)) for axis in (left, right)]
     else:
         counts = [f"{_bands(axis)} AS {name}s" for axis, name in zip((left, right), TILE)]
         frames = [axis.frame.selectExpr("*", *counts) for axis in (left, right)]

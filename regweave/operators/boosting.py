@@ -1,22 +1,29 @@
-"""How much each predictor helps boosted regression trees (Friedman 2001) to predict a gene.
+"""How much each predictor helps boosted regression trees to predict a gene.
 
-There is a model per sample and gene: far too many, and too small, for one Spark ML fit each.
-Instead a task grows the trees of a whole batch of genes in step, so that finding all their best
-splits is one matrix product. A sample with more cells than fit a block gets an ensemble per
-block; every cell is predicted by exactly one, and their error reductions add up.
+There is one model per sample and gene, over all of the sample's cells: far too many for one
+Spark ML fit each. Instead the trees of a whole batch of genes grow in step (see ``trees``). If a
+sample has several blocks of cells, each level is a round in which Spark adds up their tallies.
+A single block has nothing to wait for and grows all levels at once, with the same result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from regweave.execution import ship_with_tasks
-from regweave.operators.dense_blocks import LINK, sum_over_blocks
-from regweave.operators.matrices import CellMatrix
+from pyspark.sql import functions as F
+
+from regweave.execution import apply_to_cogroups, materialize, ship_with_tasks
+from regweave.operators.arrays import positions, repeated_key, rows_where
+from regweave.operators.dense_blocks import LINK, TASK, DenseBlock, map_blocks
+from regweave.operators.matrices import FEATURE, CellMatrix
+from regweave.operators.ordering import largest, running
+from regweave.operators.rounds import add_up, from_bytes, held_in_place, to_bytes
+from regweave.operators.trees import Cells, Ensemble, Growth, fit
 from regweave.settings import BoostingSettings
 
 ship_with_tasks(__name__)
@@ -25,11 +32,9 @@ ship_with_tasks(__name__)
 GENES_WITH_SHARED_PREDICTORS = 128
 GENES_WITH_OWN_PREDICTORS = 8
 
-# A split must remove this share of a gene's total squared error to be more than rounding noise.
-SMALLEST_GAIN = 1e-6
-
-# The first split has every cell above it. It gives a node's totals and stands for not splitting.
-EVERY_CELL = 0
+BATCH = ["sample_id", "batch"]
+KEY = "sample_id bigint, block int, batch int, n_blocks int"
+MODEL = f"{KEY}, predictors array<string>, targets array<string>, ensemble binary"
 
 
 def with_importance(
@@ -45,93 +50,115 @@ def with_importance(
     ``all_linked`` says that ``links`` join every predictor with every other target, which saves
     sending them to the tasks.
     """
-    parameters = asdict(settings)
-    reductions = sum_over_blocks(
+    growth = Growth(*((asdict(settings) | {"seed": seed})[name] for name in Growth._fields))
+    wanted = links.selectExpr("sample_id", "predictor AS feature")
+    used = predictors if all_linked else predictors.restricted(wanted)
+    started = map_blocks(
         predictors,
         targets,
         None if all_linked else links,
-        cells_per_block=parameters.pop("cells_per_block"),
+        partial(_start, growth),
+        f"{MODEL}, cells binary",
+        cells_per_block=settings.cells_per_block,
         targets_per_batch=GENES_WITH_SHARED_PREDICTORS if all_linked else GENES_WITH_OWN_PREDICTORS,
-        function=partial(error_reductions, seed=seed, **parameters),
+        notes=(candidate_cuts(used, settings.splits_per_predictor), _scales(targets)),
     )
-    shares = reductions.selectExpr(
-        *LINK, "round(amount / sum(amount) OVER (PARTITION BY sample_id, target), 12) AS share"
-    )
-    return links.join(shares, LINK, "left").selectExpr(
-        *links.columns, "coalesce(share, 0) AS importance"
+    started = materialize(started)
+    models, divided = started.where("n_blocks = 1").drop("cells"), started.where("n_blocks > 1")
+    if not divided.isEmpty():
+        models = models.union(_fit_in_rounds(divided, growth))
+    schema = "sample_id bigint, predictor string, target string, share double"
+    return links.join(models.mapInArrow(_shares, schema).hint("merge"), LINK, "left").selectExpr(
+        *links.columns, "coalesce(round(share, 12), 0) AS importance"
     )
 
 
-def error_reductions(
-    x: np.ndarray,
-    y: np.ndarray,
-    linked: np.ndarray,
-    *,
-    trees: int,
-    depth: int,
-    learning_rate: float,
-    predictor_share: float,
-    min_leaf_cells: int,
-    splits_per_predictor: int,
-    seed: int,
-) -> np.ndarray:
-    """The squared error that splits on each linked predictor remove from each column of ``y``."""
-    reductions = np.zeros(linked.shape)
-    splits, owner = _candidate_splits(x, splits_per_predictor)
-    genes = np.flatnonzero((np.ptp(y, axis=0) > 0) & linked.any(axis=0))
-    if not len(genes):
-        return reductions
-    y, candidates = y[:, genes], linked.T[genes]
-    residuals = np.ascontiguousarray(((y - y.mean(axis=0)) / y.std(axis=0)).T, np.float32)
-    random = np.random.default_rng(seed)
-    # nodes[node, gene, cell] are masks; cells and sums[node, gene, split] tally what is above.
-    nodes = np.ones((2**depth, *residuals.shape), np.float32)
-    weighted = np.empty_like(nodes[: len(nodes) // 2])
-    root_cells = _tally(nodes[:1], splits)
-    for _ in range(trees):
-        nodes[0], cells, sums = 1, root_cells, _tally(residuals[None], splits)
-        for n in 2 ** np.arange(depth):
-            offered = candidates & (random.random((n, *candidates.shape)) < predictor_share)
-            best, gain = _best_splits(cells, sums, offered[..., owner], min_leaf_cells)
-            best[gain <= SMALLEST_GAIN * len(y)] = EVERY_CELL
-            np.add.at(reductions, (owner[best], genes), np.where(best == EVERY_CELL, 0, gain))
-            above = np.take(splits, best, axis=0, out=nodes[n : 2 * n], mode="clip")
-            above *= nodes[:n]
-            nodes[:n] -= above
-            needed = splits if 2 * n < len(nodes) else splits[: EVERY_CELL + 1]
-            cells_above = _tally(above, needed)
-            sums_above = _tally(np.multiply(above, residuals, out=weighted[:n]), needed)
-            cells = np.concatenate([cells[..., : len(needed)] - cells_above, cells_above])
-            sums = np.concatenate([sums[..., : len(needed)] - sums_above, sums_above])
-        means = sums[..., EVERY_CELL] / np.maximum(cells[..., EVERY_CELL], 1)
-        residuals -= np.einsum("ng,ngc->gc", np.float32(learning_rate) * means, nodes)
-    reductions[:, genes] *= y.var(axis=0) * learning_rate * (2 - learning_rate)
-    return reductions
-
-
-def _candidate_splits(x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """``splits[split, cell]``, 1 where the cell is above the cut, and each split's predictor."""
-    cuts = []
-    for column in x.T:
-        levels = np.unique(column)[:-1]
-        if len(levels) > most:
-            # Counts crowd at the low end, so the cuts are spaced more widely towards the top.
-            levels = levels[np.unique(np.geomspace(1, len(levels), most).round().astype(int)) - 1]
-        cuts.append(levels)
-    owner = np.append(0, np.repeat(np.arange(len(cuts)), [len(levels) for levels in cuts]))
-    return (x.T[owner] > np.concatenate([[-np.inf], *cuts])[:, None]).astype(np.float32), owner
-
-
-def _tally(values: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """Sum ``values[node, gene, cell]`` over the cells above each split."""
-    return (values.reshape(-1, values.shape[2]) @ splits.T).reshape(*values.shape[:2], -1)
-
-
-def _best_splits(
-    cells: np.ndarray, sums: np.ndarray, offered: np.ndarray, least: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best split and its gain, from the count and sum of residuals above each cut."""
-    n, total = cells[..., [EVERY_CELL]], sums[..., [EVERY_CELL]]
-    usable = offered & (cells >= least) & (n - cells >= least)
-    gains = usable * (n * sums - cells * total) ** 2 / np.maximum(n * cells * (n - cells), 1)
-    return gains.argmax(axis=2), gains.max(axis=2)
+def candidate_cuts(matrix: CellMatrix, most: int) -> DataFrame:
+    """The ``value`` of each cut of each feature; a split parts the cells above it from the rest.
+
+    Zeros are cut off from both signs. The other values are cut at their quantiles over the whole
+    sample, into ``most`` parts, or each from the next if there are no more than that.
+    """
+    levels = matrix.entries.groupBy(*FEATURE, "value").agg(F.expr("count(*) AS tied"))
+    totals = levels.groupBy(*FEATURE).agg(
+        F.expr("count(*) AS n_levels"),
+        F.expr("sum(tied) AS n"),
+        F.expr("max(if(value < 0, value, NULL)) AS last_negative"),
+    )
+    bound = largest(matrix.features, "n_stored")
+    placed = running(levels, FEATURE, ["value"], bound, below=("sum", "tied")).join(totals, FEATURE)
+    at_quantile = f"(below + tied) * {most} DIV n > below * {most} DIV n"
+    cuts = f"value = last_negative OR below + tied < n AND (n_levels <= {most} OR {at_quantile})"
+    values = f"array_compact(array(if({cuts}, value, NULL), if(below = 0, 0D, NULL)))"
+    return placed.selectExpr(*FEATURE, "'cut' AS item", f"explode({values}) AS value")
+
+
+def _scales(targets: CellMatrix) -> DataFrame:
+    """The varying targets' mean and deviation, without the last bits, which depend on row order."""
+    both = "stack(2, 'mean', total / n_cells, 'deviation', spread / n_cells) AS (item, value)"
+    scales = targets.features.where("spread IS NOT NULL").selectExpr(*FEATURE, both)
+    return scales.withColumn("value", F.expr("double(format_string('%.7e', value))"))
+
+
+def _start(growth: Growth, block: DenseBlock) -> pa.Table:
+    """A batch's finished model or, if it has more blocks, its empty one and this block's cells."""
+    names = {"predictors": block.x_names, "targets": block.y_names}
+    row = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in names.items()}
+    packed = {"ensemble": None, "cells": None}
+    if block.linked.any():
+        cuts = block.x_notes.sort_by([("feature", "ascending"), ("value", "ascending")])
+        owners = np.append(0, positions(cuts["feature"], block.x_names))
+        above = block.x.T[owners] > np.append(-np.inf, cuts["value"].to_numpy())[:, None]
+        mean, deviation = (
+            rows_where(block.y_notes, "item", item).sort_by("feature")["value"].to_numpy()
+            for item in ("mean", "deviation")
+        )
+        y = ((block.y - mean) / deviation).T
+        ensemble = Ensemble.unfitted(owners, block.linked, growth)
+        if block.key["n_blocks"][0].as_py() == 1:
+            fit(ensemble, Cells(above, y), growth)
+            packed["ensemble"] = to_bytes(reductions=ensemble.reductions)
+        else:
+            packed["ensemble"] = to_bytes(**ensemble._asdict())
+            packed["cells"] = to_bytes(above=above, y=y)
+    row |= {name: pa.array([value], pa.binary()) for name, value in packed.items()}
+    started = pa.table(repeated_key(block.key, block.key.column_names, 1) | row)
+    return started.filter(started["ensemble"].is_valid())
+
+
+def _fit_in_rounds(started: DataFrame, growth: Growth) -> DataFrame:
+    def tally(level: int, block: pa.Table, model: pa.Table) -> pa.Table:
+        cells = Cells(**from_bytes(block["cells"][0]))
+        ensemble = Ensemble(**from_bytes(model["ensemble"][0]))
+        for earlier in range(level):
+            cells.descend(ensemble, earlier, growth)
+        return block.select(BATCH).append_column("packed", [[cells.tally().tobytes()]])
+
+    def grow(level: int, tallies: pa.Table, model: pa.Table) -> pa.Table:
+        ensemble = Ensemble(**from_bytes(model["ensemble"][0]))
+        ensemble.grow(level, np.frombuffer(tallies["packed"][0].as_buffer()), growth)
+        grown = to_bytes(**ensemble._asdict())
+        return model.drop_columns("ensemble").append_column("ensemble", [[grown]])
+
+    models = materialize(started.where("block = 0").drop("cells"))
+    each_block = "explode(sequence(0, n_blocks - 1)) AS block"
+    schema = "sample_id bigint, batch int, packed binary"
+    with held_in_place(started.select(*TASK, "cells"), TASK) as meet_blocks:
+        for level in range(growth.n_levels):
+            sent = models.selectExpr(*BATCH, each_block, "ensemble")
+            tallies = add_up(meet_blocks(sent, partial(tally, level), schema), BATCH, np.float64)
+            grown = apply_to_cogroups(tallies, models, BATCH, partial(grow, level), MODEL)
+            models = materialize(grown, replacing=[models])
+    return models
+
+
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for model in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        reductions = from_bytes(model["ensemble"][0])["reductions"]
+        predictor, target = np.nonzero(reductions)
+        columns = {
+            "predictor": model["predictors"][0].values.take(predictor),
+            "target": model["targets"][0].values.take(target),
+            "share": reductions[predictor, target] / reductions.sum(axis=0)[target],
+        }
+        yield pa.record_batch(repeated_key(model, ["sample_id"], len(target)) | columns)

@@ -1,6 +1,6 @@
 """Correlations, learned importances and what is selected by them."""
 
-from dataclasses import asdict, replace
+from dataclasses import replace
 from hashlib import md5
 from itertools import combinations
 
@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from regweave.execution import materialize
-from regweave.operators import activity, boosting, correlation, permutation, regulons
+from regweave.operators import activity, boosting, correlation, permutation, regulons, trees
 from regweave.operators.matrices import CELL, CellMatrix
 from regweave.settings import BoostingSettings, RegulonSettings
 from tests.support import rows
@@ -83,10 +83,9 @@ def test_spearman_ranks_zeros_between_negative_and_positive(tables, matrices, li
     assert_correlations(found, *(table.rank() for table in tables))
 
 
-@pytest.mark.parametrize("cells_per_block", [4096, 200])
 @pytest.mark.parametrize("all_linked", [True, False])
-def test_boosting_finds_the_planted_regulators(matrices, links, cells_per_block, all_linked):
-    settings = BoostingSettings(cells_per_block=cells_per_block)
+def test_boosting_finds_the_planted_regulators(matrices, links, all_linked):
+    settings = BoostingSettings()
     learned = boosting.with_importance(links, *matrices, settings, 1, all_linked).toPandas()
     shares = learned.pivot(index="predictor", columns="target", values="importance")
     assert list(shares.sum()) == pytest.approx([0 if target == "flat" else 1 for target in shares])
@@ -97,6 +96,33 @@ def test_boosting_finds_the_planted_regulators(matrices, links, cells_per_block,
     assert shares["needs c and d"][["c", "d"]].min() > 0.3
 
 
+@pytest.fixture(scope="module")
+def fractional(spark):
+    """One predictor that matters only in its upper half, noisy proxies of it, and a weak signal."""
+    random = np.random.default_rng(4)
+    true = random.gamma(2, size=N_CELLS)
+    proxies = {f"proxy {n}": true + random.normal(0, 5, N_CELLS) for n in range(3)}
+    x = pd.DataFrame({"true": true} | proxies)
+    noise = random.normal(size=(2, N_CELLS))
+    y = pd.DataFrame({"upper": 3.0 * (true > np.median(true)), "weak": true / 9}) + noise.T
+    pairs = spark.createDataFrame([(1, p, t) for p in x for t in y], LINKS)
+    return materialize(pairs), as_matrix(spark, x), as_matrix(spark, y)
+
+
+def test_cuts_reach_all_of_a_fractional_predictor(fractional):
+    learned = boosting.with_importance(*fractional, BoostingSettings(), 1)
+    assert learned.where("predictor = 'true' AND target = 'upper'").first().importance > 0.9
+
+
+@pytest.mark.parametrize("all_linked", [True, False])
+def test_blocks_of_cells_give_exactly_the_same_model(fractional, all_linked):
+    one, many = (
+        rows(boosting.with_importance(*fractional, settings, 1, all_linked))
+        for settings in (BoostingSettings(trees=2, cells_per_block=size) for size in (N_CELLS, 70))
+    )
+    assert one == many and sum(row[3] > 0 for row in one) >= 6
+
+
 def test_boosting_uses_only_candidate_links_and_repeats_itself(matrices, links):
     candidates = links.where("predictor IN ('e', 'f') OR (predictor, target) = ('a', 'shuns b')")
     shuffled = [replace(matrix, entries=matrix.entries.repartition(5)) for matrix in matrices]
@@ -111,8 +137,7 @@ def test_boosting_uses_only_candidate_links_and_repeats_itself(matrices, links):
 def test_batched_trees_equal_trees_grown_one_by_one():
     random = np.random.default_rng(3)
     x, y = random.integers(0, 5, (200, 4)).astype(float), random.normal(size=(200, 3))
-    settings = asdict(BoostingSettings(trees=5, predictor_share=1.0, min_leaf_cells=10))
-    del settings["cells_per_block"]
+    growth = trees.Growth(5, 3, learning_rate=0.1, predictor_share=1.0, min_leaf_cells=10, seed=0)
     expected = np.zeros((4, 3))
 
     def error(values):
@@ -139,8 +164,11 @@ def test_batched_trees_equal_trees_grown_one_by_one():
         for _ in range(5):
             grow(gene, residuals, np.arange(200), 3)
         assert expected[:, gene].sum() == pytest.approx(error(y[:, gene]) - error(residuals))
-    found = boosting.error_reductions(x, y, np.ones((4, 3), bool), seed=0, **settings)
-    np.testing.assert_allclose(found, expected, rtol=1e-4)
+    owners, cuts = np.array([(0, -1), *((p, cut) for p in range(4) for cut in range(4))]).T
+    ensemble = trees.Ensemble.unfitted(owners, np.ones((4, 3), bool), growth)
+    standardized = (y - y.mean(axis=0)) / y.std(axis=0)
+    trees.fit(ensemble, trees.Cells(x.T[owners] > cuts[:, None], standardized.T), growth)
+    np.testing.assert_allclose(ensemble.reductions * y.var(axis=0), expected, rtol=1e-4)
 
 
 def test_links_can_be_selected_per_peak(spark):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import distribute, ship_with_tasks
+from regweave.execution import distribute, materialize, ship_with_tasks
 from regweave.operators.arrays import (
     positions,
     repeated_key,
@@ -17,6 +17,7 @@ from regweave.operators.arrays import (
     sorted_labels,
     to_matrix,
 )
+from regweave.operators.joins import salted_join
 
 ship_with_tasks(__name__)
 
@@ -25,6 +26,7 @@ ITEM = ["sample_id", "axis", "item"]
 
 # Matrix products beat gathering entry by entry once this share of a block is open.
 DENSE_FROM = 0.03
+VALUES_AT_ONCE = 1 << 20
 
 
 def cell_blocks(open_entries: DataFrame, entries_per_block: int) -> DataFrame:
@@ -35,8 +37,10 @@ def cell_blocks(open_entries: DataFrame, entries_per_block: int) -> DataFrame:
     sizes = open_entries.groupBy("sample_id").agg(
         F.expr(f"int(ceil(count(*) / {entries_per_block})) AS n_blocks")
     )
+    large = materialize(sizes.where("n_blocks > 1"))
+    counted = salted_join(open_entries, large, "sample_id", F.col("barcode"), "64", "left")
     block = "int(pmod(xxhash64(barcode), n_blocks)) AS block"
-    placed = open_entries.join(sizes, "sample_id").selectExpr("*", block)
+    placed = counted.fillna(1, ["n_blocks"]).selectExpr("*", block)
     schema = (
         "sample_id bigint, block int, n_blocks int, barcodes array<string>, peaks array<string>, "
         "cell_numbers array<int>, peak_numbers array<int>"
@@ -71,28 +75,39 @@ class Block:
     def assign(self, cell_weights: np.ndarray, peak_weights: np.ndarray) -> tuple:
         """Share every entry among the topics; return the totals per cell and per peak."""
         if self._dense is not None:
-            ratios = cell_weights @ peak_weights.T
-            np.divide(self._dense, ratios, out=ratios)
-            return cell_weights * (ratios @ peak_weights), peak_weights * (ratios.T @ cell_weights)
-        shares = cell_weights.T.take(self.cells, axis=1)
-        shares *= peak_weights.T.take(self.peaks, axis=1)
-        shares /= shares.sum(axis=0)
+            per_cell, per_peak = np.empty_like(cell_weights), np.zeros_like(peak_weights)
+            for rows in _stretches(self.shape[0], self.shape[1]):
+                ratios = cell_weights[rows] @ peak_weights.T
+                np.divide(self._dense[rows], ratios, out=ratios)
+                per_cell[rows] = ratios @ peak_weights
+                per_peak += ratios.T @ cell_weights[rows]
+            return cell_weights * per_cell, peak_weights * per_peak
+        ratios = 1 / self.probabilities(cell_weights, peak_weights)
         by_peak, cell_starts, peak_starts = self._runs
-        per_peak = np.add.reduceat(shares.take(by_peak, axis=1), peak_starts, axis=1)
-        return np.add.reduceat(shares, cell_starts, axis=1).T, per_peak.T
+
+        def sums(weights: np.ndarray, of: np.ndarray, times: np.ndarray, starts: np.ndarray):
+            topics = np.ascontiguousarray(weights.T)
+            return np.stack([np.add.reduceat(own[of] * times, starts) for own in topics], axis=1)
+
+        per_cell = sums(peak_weights, self.peaks.astype(np.intp), ratios, cell_starts)
+        cells = self.cells[by_peak].astype(np.intp)
+        per_peak = sums(cell_weights, cells, ratios[by_peak], peak_starts)
+        return cell_weights * per_cell, peak_weights * per_peak
 
     def probabilities(self, cell_weights: np.ndarray, peak_weights: np.ndarray) -> np.ndarray:
         """Each entry's probability under a model."""
-        if self._dense is not None:
-            return (cell_weights @ peak_weights.T)[self.cells, self.peaks]
-        return np.einsum("ij,ij->i", cell_weights[self.cells], peak_weights[self.peaks])
+        parts = (
+            np.einsum("ij,ij->i", cell_weights[self.cells[part]], peak_weights[self.peaks[part]])
+            for part in _stretches(len(self.cells), cell_weights.shape[1])
+        )
+        return np.concatenate(list(parts))
 
     @cached_property
     def _dense(self) -> np.ndarray | None:
         if len(self.cells) < DENSE_FROM * self.shape[0] * self.shape[1]:
             return None
-        matrix = np.zeros(self.shape, np.float32)
-        matrix[self.cells, self.peaks] = 1
+        matrix = np.zeros(self.shape, bool)
+        matrix[self.cells, self.peaks] = True
         return matrix
 
     @cached_property
@@ -102,6 +117,11 @@ class Block:
         return by_peak, cell_starts, np.searchsorted(self.peaks[by_peak], np.arange(self.shape[1]))
 
 
+def _stretches(n_rows: int, width: int) -> list[slice]:
+    step = max(VALUES_AT_ONCE // width, 1)
+    return [slice(first, first + step) for first in range(0, n_rows, step)]
+
+
 def _pack(entries: pa.Table) -> pa.Table:
     barcodes, peaks = sorted_labels(entries["barcode"]), sorted_labels(entries["peak"])
     cell_numbers = positions(entries["barcode"], barcodes)

@@ -1,29 +1,32 @@
 """Latent Dirichlet allocation for all samples and model sizes in one job.
 
 Cells are documents and open peaks are words. The fit is expectation maximization on smoothed
-counts (Asuncion et al. 2009), distributed over blocks of cells (Newman et al. 2009):
+counts (Asuncion et al. 2009). Each cell starts from a mixture drawn by its barcode, and every
+iteration uses the current counts of all cells.
 
-1. Each sample's first block is fitted from a random start. For most samples that is all.
-2. The blocks of a larger sample then iterate in parallel from there, each holding the others'
-   peak counts fixed. Every few iterations they exchange counts through an aggregation by peak.
-
-A task holds one block and the counts of that block's peaks, never a whole sample or model.
+A sample of several blocks takes a round per iteration, in which Spark adds up the blocks' counts
+by ranges of peaks. A single block has nothing to wait for and runs all iterations at once. Both
+do the same arithmetic, so the weights differ only by the rounding of 32-bit sums. A task holds
+one block and one model's peak counts, which are bounded by the genome.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import apply_to_cogroups, materialize, ship_with_tasks
+from regweave.execution import apply_to_cogroups, distribute, materialize, ship_with_tasks
 from regweave.functions.numbers import double
 from regweave.functions.statistics import array_sum
 from regweave.operators.arrays import repeated_key, to_lists
+from regweave.operators.ordering import number_rows
+from regweave.operators.rounds import add_up, held_in_place
 from regweave.operators.topics.blocks import BLOCK, ITEM, Block, block_items
 from regweave.settings import TopicSettings
 
@@ -33,51 +36,40 @@ MODEL = ["sample_id", "n_topics"]
 MODEL_ITEM = [*MODEL, "axis", "item"]
 FIT = [*MODEL, "block"]
 COUNTS = (
-    "sample_id bigint, n_topics int, block int, n_blocks int, axis string, item string, "
-    "n_open bigint, counts array<double>"
+    "sample_id bigint, n_topics int, axis string, item string, n_open bigint, counts array<double>"
 )
 
-# Counts are multiples of this, so that they add up to the same bits in any order.
-COUNT_STEP = 2.0**-20
+# Between rounds, a block's counts are packed in parts: its cells', then ranges of all peaks.
+STATE = "sample_id bigint, n_topics int, block int, n_blocks int, part int, packed binary"
+CELLS_PART = -1
+PEAKS_PER_PART = 8192
 
-FIRST_INTERVAL = 5
-INTERVAL_GROWTH = 1.25
+# Counts are multiples of this, so that they add up to the same bits in any order.
+COUNT_STEP = 2.0**-24
 
 MIXTURE_TOLERANCE = 1e-10
 ROUNDING_NOISE = 1e-13
 
 
+class _Priors(NamedTuple):
+    seed: int
+    cell: float
+    peak: float
+
+
 def fit_models(blocks: DataFrame, sizes: Sequence[int], settings: TopicSettings) -> DataFrame:
     """A model per sample and size, in vector form with ``n_topics`` and each item's ``n_open``."""
-    longest = max(sizes)
-    first_blocks = blocks.groupBy("sample_id").agg(F.expr("min(block) AS first_block"))
-    fits = blocks.selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS n_topics")
-    nothing_known = fits.select(*FIT).limit(0)
-    counts = _iterate(
-        fits.join(first_blocks, "sample_id"), nothing_known, settings.iterations, settings
-    )
-    large = fits.where("n_blocks > 1")
-    if not large.isEmpty():
-        shared = counts.where("n_blocks > 1")
-        for iterations in exchange_intervals(settings):
-            overall = _item_totals(shared.where("axis = 'peak'"), longest)
-            known = shared.join(
-                overall.selectExpr(*MODEL_ITEM, "counts AS overall"), MODEL_ITEM, "left"
-            )
-            informed = large.join(_topic_totals(overall, longest), MODEL)
-            shared = _iterate(informed, known, iterations, settings)
-        small = counts.where("n_blocks = 1").drop("block", "n_blocks")
-        counts = small.unionByName(_item_totals(shared, longest))
-    return _weights(counts, longest, settings)
-
-
-def exchange_intervals(settings: TopicSettings) -> Iterator[int]:
-    """The iterations between exchanges: few while the topics still move, then ever more."""
-    left, interval = settings.iterations, FIRST_INTERVAL
-    while left > 0:
-        iterations = min(int(interval), settings.iterations_per_exchange, left)
-        left, interval = left - iterations, interval * INTERVAL_GROWTH
-        yield iterations
+    priors = _Priors(settings.seed, settings.cell_prior, settings.peak_prior)
+    each_size = f"explode(array({', '.join(map(str, sizes))})) AS n_topics"
+    whole = distribute(blocks.where("n_blocks = 1").selectExpr("*", each_size), *FIT, waves=3)
+    fit = partial(_fit_at_once, priors, settings.iterations)
+    counts = materialize(whole.groupBy(*FIT).applyInArrow(lambda row: fit(row), COUNTS))
+    divided = blocks.where("n_blocks > 1")
+    if not divided.isEmpty():
+        fits = _with_peak_places(divided).selectExpr("*", each_size)
+        parts = _fit_in_rounds(fits, priors, settings.iterations)
+        counts = counts.unionByName(materialize(_item_totals(parts, max(sizes)), [parts]))
+    return _weights(counts, max(sizes), settings)
 
 
 def long_form(vectors: DataFrame) -> DataFrame:
@@ -127,60 +119,89 @@ def infer_mixtures(blocks: DataFrame, peak_weights: DataFrame, cell_prior: float
     )
 
 
-def _iterate(
-    fits: DataFrame, known: DataFrame, iterations: int, settings: TopicSettings
-) -> DataFrame:
-    """Each block's own topic counts after some more iterations, stored.
+def _fit_at_once(priors: _Priors, iterations: int, row: pa.Table) -> pa.Table:
+    block = Block(row)
+    cells, peaks = _first_counts(block, row["n_topics"][0].as_py(), priors)
+    for _ in range(iterations):
+        cells, peaks = _improve(block, cells, peaks, slice(None), priors)
+    return _counts_table(row, block, cells, peaks)
+
 
-    Once ``fits`` carry their model's ``totals``, all blocks go on from their ``known`` counts.
-    Before that, only first blocks iterate, and the others report zeros.
-    """
-    seed, cell_prior, peak_prior = settings.seed, settings.cell_prior, settings.peak_prior
+def _with_peak_places(blocks: DataFrame) -> DataFrame:
+    """Add the ``places`` of each block's peaks among all ``n_peaks`` of its sample."""
+    own = blocks.selectExpr(*BLOCK, "explode(peaks) AS peak")
+    distinct = materialize(own.select("sample_id", "peak").distinct())
+    numbered = number_rows(distinct, ["sample_id"], ["peak"], "place")
+    places = own.join(numbered, ["sample_id", "peak"]).groupBy(*BLOCK)
+    places = places.agg(F.expr("sort_array(collect_list(place)) AS places"))
+    totals = distinct.groupBy("sample_id").agg(F.expr("count(*) AS n_peaks"))
+    return blocks.join(materialize(places.join(totals, "sample_id")).hint("merge"), BLOCK)
 
-    def iterate(row: pa.Table, state: pa.Table) -> pa.Table:
+
+def _fit_in_rounds(fits: DataFrame, priors: _Priors, iterations: int) -> DataFrame:
+    """Each block's own counts after the last iteration."""
+
+    def step(is_last: bool, row: pa.Table, known: pa.Table) -> pa.Table:
         block, size = Block(row), row["n_topics"][0].as_py()
-        cells, peaks = (block.vectors(state, axis, "counts", size) for axis in ("cell", "peak"))
-        improve = partial(_improve, block, iterations, cell_prior / size)
-        if "totals" in row.column_names:
-            base = block.vectors(state, "peak", "overall", size) - peaks + peak_prior
-            totals, n_peaks = row["totals"][0].values.to_numpy(), row["n_peaks"][0].as_py()
-            base_totals = totals - peaks.sum(axis=0) + peak_prior * n_peaks
-            cells, peaks = improve(cells, peaks, base, base_totals)
-        elif row["block"][0] == row["first_block"][0]:
-            # Under the whole prior, a fraction of the entries would be smoothed into one topic.
-            base = peak_prior / row["n_blocks"][0].as_py()
-            mixtures = np.random.default_rng([seed, size]).dirichlet(np.ones(size), len(cells))
-            cells, peaks = improve(*block.assign(mixtures, peaks + 1), base, base * len(peaks))
-        counts = np.round(np.vstack([cells, peaks], dtype=float) / COUNT_STEP) * COUNT_STEP
-        items = {
-            "axis": pa.array(["cell", "peak"]).take(np.repeat([0, 1], block.shape)),
-            "item": pa.concat_arrays(block.names.values()),
-            "n_open": np.concatenate([np.bincount(block.cells), np.bincount(block.peaks)]),
-            "counts": to_lists(counts),
+        places = row["places"][0].values.to_numpy()
+        if len(known):
+            parts = known.sort_by("part")["packed"].to_pylist()
+            cells, *ranges = (np.frombuffer(part, np.float32).reshape(-1, size) for part in parts)
+            cells, peaks = _improve(block, cells, np.vstack(ranges), places, priors)
+        else:
+            cells, peaks = _first_counts(block, size, priors)
+        if is_last:
+            return _counts_table(row, block, cells, peaks)
+        spread = np.zeros((row["n_peaks"][0].as_py(), size), np.float32)
+        spread[places] = _in_steps(peaks)
+        parts = [cells, *np.split(spread, range(PEAKS_PER_PART, len(spread), PEAKS_PER_PART))]
+        columns = {
+            "part": CELLS_PART + np.arange(len(parts), dtype=np.int32),
+            "packed": [part.tobytes() for part in parts],
         }
-        return pa.table(repeated_key(row, [*FIT, "n_blocks"], len(counts)) | items)
+        return pa.table(repeated_key(row, [*FIT, "n_blocks"], len(parts)) | columns)
+
+    each_block = "explode(sequence(0, n_blocks - 1)) AS block"
+    state = materialize(fits.sparkSession.createDataFrame([], STATE))
+    with held_in_place(fits, FIT) as meet_blocks:
+        for is_last in [False] * iterations + [True]:
+            of_cells = F.col("part") == CELLS_PART
+            overall = add_up(state.where(~of_cells), [*MODEL, "n_blocks", "part"], np.float32)
+            known = state.where(of_cells).unionByName(overall.selectExpr("*", each_block))
+            updated = meet_blocks(known, partial(step, is_last), COUNTS if is_last else STATE)
+            state = materialize(updated, replacing=[state])
+    return state
 
-    return materialize(apply_to_cogroups(fits, known, FIT, iterate, COUNTS, waves=3))
+
+def _first_counts(block: Block, size: int, priors: _Priors) -> tuple[np.ndarray, np.ndarray]:
+    """The counts per cell and peak if every cell has a random mixture that its barcode decides."""
+    seeds = (int.from_bytes(barcode.encode()) for barcode in block.names["cell"].to_pylist())
+    generators = (np.random.default_rng([priors.seed, size, seed]) for seed in seeds)
+    draws = [generator.exponential(size=size) for generator in generators]
+    return block.assign(np.float32(draws), np.ones((block.shape[1], size), np.float32))
 
 
 def _improve(
-    block: Block,
-    iterations: int,
-    topic_prior: float,
-    cells: np.ndarray,
-    peaks: np.ndarray,
-    base: np.ndarray | float,
-    base_totals: np.ndarray | float,
+    block: Block, cells: np.ndarray, peaks: np.ndarray, places: np.ndarray | slice, priors: _Priors
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Update a block's own counts per cell and per peak.
+    """A block's next counts, given those of its cells and the whole sample's of all peaks."""
+    totals = peaks.sum(axis=0, dtype=float) + priors.peak * len(peaks)
+    topics = (peaks[places] + np.float32(priors.peak)) / totals.astype(np.float32)
+    return block.assign(cells + np.float32(priors.cell / len(totals)), topics)
 
-    The base is what the block can't change: the prior and the other blocks' counts.
-    """
-    cells, peaks, base, base_totals = map(np.float32, (cells, peaks, base, base_totals))
-    for _ in range(iterations):
-        topics = (peaks + base) / (peaks.sum(axis=0) + base_totals)
-        cells, peaks = block.assign(cells + np.float32(topic_prior), topics)
-    return cells, peaks
+
+def _in_steps(counts: np.ndarray) -> np.ndarray:
+    return np.round(counts / COUNT_STEP) * COUNT_STEP
+
+
+def _counts_table(row: pa.Table, block: Block, cells: np.ndarray, peaks: np.ndarray) -> pa.Table:
+    items = {
+        "axis": pa.array(["cell", "peak"]).take(np.repeat([0, 1], block.shape)),
+        "item": pa.concat_arrays(block.names.values()),
+        "n_open": np.concatenate([np.bincount(block.cells), np.bincount(block.peaks)]),
+        "counts": to_lists(_in_steps(np.vstack([cells, peaks], dtype=float))),
+    }
+    return pa.table(repeated_key(row, MODEL, sum(block.shape)) | items)
 
 
 def _item_totals(counts: DataFrame, longest: int) -> DataFrame:

@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
 from typing import Any
 
-# The kinds of motif annotation that give direct and extended regulons.
+# The kinds of evidence that a TF binds a motif.
 DIRECT = "Direct_annot"
 ORTHOLOGY = "Orthology_annot"
-ANNOTATION_KINDS = (DIRECT, ORTHOLOGY)
+SIMILARITY = "Motif_similarity_annot"
+ANNOTATION_KINDS = (DIRECT, ORTHOLOGY, SIMILARITY, "Motif_similarity_and_Orthology_annot")
 
 TRACK_STATISTICS = ("covered", "signal_sum", "mean_all", "mean_covered", "min_value", "max_value")
 
@@ -41,9 +42,8 @@ class PairingSettings:
 class TopicSettings:
     """Topic models of accessibility and what is derived from them.
 
-    ``cell_prior`` is shared out among the topics. A sample with more than ``entries_per_block``
-    open entries is fitted in several blocks of cells, which exchange their counts at least
-    every ``iterations_per_exchange`` iterations.
+    ``cell_prior`` is shared out among the topics. ``entries_per_block`` sizes the tasks, and
+    changes the model only by rounding.
     """
 
     sizes: tuple[int, ...] = (2, 5, 10, 15, 20, 25, 30, 35, 40, 45, 50)
@@ -52,8 +52,7 @@ class TopicSettings:
     seed: int = 555
     cell_prior: float = 50.0
     peak_prior: float = 0.1
-    entries_per_block: int = 500_000
-    iterations_per_exchange: int = 25
+    entries_per_block: int = 2_000_000
     top_peaks: int = 3000
     threshold_bins: int = 100
     coherence_peaks: int = 20
@@ -71,6 +70,14 @@ class VariabilitySettings:
     min_z: float = 0.05
 
 
+@dataclass(frozen=True)
+class DifferentialSettings:
+    """The limits that make a peak more accessible in a cell group than in the others."""
+
+    max_adjusted_p: float = 0.05
+    min_log2fc: float = 1.0
+
+
 @dataclass(frozen=True)
 class ScoringSettings:
     """Building score databases from motifs and signal tracks.
@@ -115,9 +122,13 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class AnnotationSettings:
-    """Which links between motifs and transcription factors are trusted."""
+    """Which links between motifs and transcription factors are trusted.
 
-    kinds: tuple[str, ...] = ANNOTATION_KINDS
+    Two lists say which kinds give direct and which extended regulons; a kind may be in both.
+    """
+
+    direct_kinds: tuple[str, ...] = (DIRECT,)
+    extended_kinds: tuple[str, ...] = (ORTHOLOGY,)
     max_similarity_q: float = 0.001
     min_identity: float = 0.0
 
@@ -125,6 +136,10 @@ class AnnotationSettings:
         for kind in self.kinds:
             require_choice("annotation kind", kind, ANNOTATION_KINDS)
 
+    @property
+    def kinds(self) -> tuple[str, ...]:
+        return (*self.direct_kinds, *self.extended_kinds)
+
 
 @dataclass(frozen=True)
 class RecoverySettings:
@@ -152,7 +167,7 @@ class ContrastSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Boosted regression trees. Larger samples get one ensemble per ``cells_per_block`` cells."""
+    """Boosted regression trees. ``cells_per_block`` sizes the tasks and changes no result."""
 
     trees: int = 40
     depth: int = 3
@@ -160,7 +175,7 @@ class BoostingSettings:
     predictor_share: float = 0.7
     min_leaf_cells: int = 3
     splits_per_predictor: int = 8
-    cells_per_block: int = 4096
+    cells_per_block: int = 16_384
 
 
 @dataclass(frozen=True)
@@ -200,13 +215,18 @@ class RegulonSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """All settings of a run. ``seed`` drives every shuffle and draw outside the topic models."""
+    """All settings of a run. ``seed`` drives every shuffle and draw outside the topic models.
+
+    ``group_cells_by`` names the column of the cell annotations that holds each cell's group.
+    """
 
     seed: int = 666
     home_species: str = "velAur2"
+    group_cells_by: str = "cell_group"
     pairing: PairingSettings = PairingSettings()
     topics: TopicSettings = TopicSettings()
     variability: VariabilitySettings = VariabilitySettings()
+    differential: DifferentialSettings = DifferentialSettings()
     scoring: ScoringSettings = ScoringSettings()
     search: SearchSettings = SearchSettings()
     annotation: AnnotationSettings = AnnotationSettings()

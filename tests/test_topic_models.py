@@ -13,7 +13,7 @@ from regweave.sources.store import Store
 from tests.support import rows, run_sql
 
 ENTRIES = "sample_id bigint, barcode string, peak string"
-SETTINGS = TopicSettings(cell_prior=3.0, iterations=90, iterations_per_exchange=30)
+SETTINGS = TopicSettings(cell_prior=3.0, iterations=90)
 N_CELLS = 240
 
 
@@ -41,11 +41,9 @@ def weights_of(vectors, axis):
 
 
 @pytest.mark.parametrize("n_peaks", [150, 1200], ids=["dense", "sparse"])
-@pytest.mark.parametrize("entries_per_block", [100_000, 700], ids=["one block", "many blocks"])
-def test_planted_topics_are_recovered(spark, n_peaks, entries_per_block):
+def test_planted_topics_are_recovered(spark, n_peaks):
     matrix = planted(n_peaks)
-    settings = replace(SETTINGS, entries_per_block=entries_per_block)
-    _, vectors = fit(spark, entries_of(matrix), [3], settings)
+    _, vectors = fit(spark, entries_of(matrix), [3], SETTINGS)
     (cells, mixtures), (peaks, topic_weights) = (weights_of(vectors, a) for a in ("cell", "peak"))
     assert mixtures.min() > 0 and topic_weights.min() > 0
     np.testing.assert_allclose(mixtures.sum(axis=1), 1)
@@ -57,8 +55,18 @@ def test_planted_topics_are_recovered(spark, n_peaks, entries_per_block):
     assert np.log(mixtures @ topic_weights.T / plain_shares)[held_out].mean() > 0.5
 
 
+def test_one_block_and_many_blocks_give_the_same_weights(spark, monkeypatch):
+    monkeypatch.setattr(model, "PEAKS_PER_PART", 100)
+    entries = [*entries_of(planted(150)), *entries_of(planted(1200), sample=2)]
+    settings = (replace(SETTINGS, iterations=15, entries_per_block=n) for n in (100_000, 700))
+    one, many = (rows(fit(spark, entries, [3, 5], own)[1]) for own in settings)
+    assert [row[:-1] for row in one] == [row[:-1] for row in many]
+    found, expected = (np.concatenate([row[-1] for row in fitted]) for fitted in (many, one))
+    np.testing.assert_allclose(found, expected, rtol=1e-3)
+
+
 def test_a_sample_gets_the_same_model_in_any_company_and_order(spark):
-    settings = replace(SETTINGS, entries_per_block=2500, iterations=60)
+    settings = replace(SETTINGS, entries_per_block=2500, iterations=4)
     own = entries_of(planted(150))
     others = [*entries_of(planted(90, seed=3), sample=2), (3, "c0000", "p0000")]
     _, alone = fit(spark, own, [4], settings)
@@ -69,8 +77,9 @@ def test_a_sample_gets_the_same_model_in_any_company_and_order(spark):
 def test_model_measures_agree_with_dense_arithmetic(spark, monkeypatch):
     monkeypatch.setattr(quality, "PEAKS_PER_PART", 40)
     matrix = planted(150)
-    settings = replace(SETTINGS, entries_per_block=2500, iterations=30)
-    packed, vectors = fit(spark, [*entries_of(matrix), (2, "c0000", "p0000")], [4], settings)
+    entries = [*entries_of(matrix), (2, "c0000", "p0000")]
+    _, vectors = fit(spark, entries, [4], replace(SETTINGS, iterations=30))
+    packed = materialize(blocks.cell_blocks(spark.createDataFrame(entries, ENTRIES), 2500))
     found, tiny = sorted(quality.model_quality(packed, vectors, 4, n_top=5).collect())
     mixtures, weights = (weights_of(vectors.where("sample_id = 1"), a)[1] for a in ("cell", "peak"))
 

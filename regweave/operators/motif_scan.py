@@ -1,7 +1,7 @@
 """Scoring DNA sequences with motifs.
 
-Sequences and motifs are cut into tiles, so neither the genome nor the motif library has to fit
-anywhere as a whole. Within a tile, NumPy slides all matrices of one width over all sequences
+Sequences are cut into pieces of bounded length, and pieces and motifs into tiles, so a broad peak
+is spread over many tasks. Within a tile, NumPy slides all matrices of one width over all pieces
 at once, looking four letters up at a time.
 
 ``sequences`` have a ``target`` name and a ``sequence``; ``motifs`` have a ``feature`` name and
@@ -19,13 +19,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from regweave.execution import ship_with_tasks
+from regweave.execution import materialize, ship_with_tasks
+from regweave.functions.text import count_letters
 from regweave.operators.tiling import Axis, map_tiles
 
 ship_with_tasks(__name__)
 
-SEQUENCES_PER_TILE = 128
+BASES_PER_PIECE = 4096
+PIECES_PER_TILE = 128
 MOTIFS_PER_TILE = 512
 SCORES_PER_STEP = 1 << 17
 OTHER = 4
@@ -42,18 +45,21 @@ class ScanOptions:
 
 
 def best_sites(sequences: DataFrame, motifs: DataFrame, options: ScanOptions) -> DataFrame:
-    """``feature``, ``target`` and the ``score`` of the best site, or 0, for every sequence.
+    """``feature``, ``target`` and the ``score`` of the best site, or 0, per sequence; stored.
 
     The background is the base composition of the whole padded sequence.
     """
-    schema = "feature string, target string, score float"
-    return _scan(sequences, motifs, partial(_best_sites, options), schema)
+    pieces = _pieces(sequences, motifs, options, reach=None)
+    found = materialize(_scan(pieces, motifs, partial(_best_sites, options), "score float"))
+    cut = found.where("cut_from IS NOT NULL").groupBy("feature", "target", "cut_from")
+    joined = materialize(cut.agg(F.expr("max(score) AS score")))
+    return found.where("cut_from IS NULL").unionByName(joined).drop("cut_from")
 
 
 def best_clusters(
     sequences: DataFrame, motifs: DataFrame, options: ScanOptions, gap: float, reach: int
 ) -> DataFrame:
-    """The best chain of non-overlapping sites of each motif in each sequence.
+    """The best chain of non-overlapping sites of each motif in each sequence; stored.
 
     In the spirit of Frith, Li and Weng (2003), sites of a cluster follow each other after
     exponential gaps with mean ``gap``, each from any of the motif's m matrices on either strand.
@@ -61,49 +67,87 @@ def best_clusters(
     background at a base is the composition within ``reach`` of it. ``first_base`` and
     ``end_base`` bound the chain within the unpadded sequence; they are null if ``n_sites`` is 0.
     """
+    pieces = _pieces(sequences, motifs, options, reach)
+    schema = "link_cost double, sites array<struct<start: bigint, end: bigint, score: double>>"
+    found = materialize(_scan(pieces, motifs, partial(_chainable, options, gap, reach), schema))
+    cut = found.where("cut_from IS NOT NULL").groupBy(*found.columns[:-1])
+    joined = cut.agg(F.expr("flatten(collect_list(sites)) AS sites"))
+    chains = found.where("cut_from IS NULL").unionByName(joined)
     schema = (
         "feature string, target string, score float, n_sites int, first_base bigint, "
         "end_base bigint"
     )
-    return _scan(sequences, motifs, partial(_best_clusters, options, gap, reach), schema)
+    chains = chains.mapInArrow(lambda batches: (_best_chains(b, gap) for b in batches), schema)
+    return materialize(chains, replacing=[found])
 
 
-def _scan(sequences: DataFrame, motifs: DataFrame, score: partial, schema: str) -> DataFrame:
-    def score_tile(sequence_rows: pa.Table, motif_rows: pa.Table) -> pa.Table:
-        sequence_rows = sequence_rows.sort_by([("target", "ascending"), ("sequence", "ascending")])
+def _pieces(
+    sequences: DataFrame, motifs: DataFrame, options: ScanOptions, reach: int | None
+) -> DataFrame:
+    """The unpadded sequences in pieces, each with what its background needs.
+
+    A piece owns the ``n_own`` sites that start from its ``offset`` on, and has ``n_core`` letters
+    for them after ``n_before`` of context. ``cut_from`` is null if it is a whole sequence.
+    """
+    widths = motifs.selectExpr("max(array_max(transform(matrices, matrix -> size(matrix))))")
+    overlap, context = (widths.first()[0] or 1) - 1, reach or 0
+    bases = (base if options.mask else base + base.lower() for base in "ACGT")
+    whole = sequences.select(
+        "target",
+        F.expr(r"binary(regexp_replace(sequence, r'[^\x00-\x7F]', 'N')) AS letters"),
+        F.array(*(count_letters("sequence", base) for base in bases)).alias("base_counts"),
+        F.expr(f"greatest(length(sequence) - {2 * options.padding}, 0) AS n"),
+    )
+    first = f"greatest({options.padding} + offset - {context}, 0)"
+    whole = whole.selectExpr("*", f"if(n > {BASES_PER_PIECE}, xxhash64(letters), NULL) AS cut_from")
+    offsets = f"explode(sequence(0, greatest(n - 1, 0), {BASES_PER_PIECE})) AS offset"
+    return whole.selectExpr("*", offsets).selectExpr(
+        "target",
+        "cut_from",
+        "offset",
+        "base_counts",
+        f"{BASES_PER_PIECE} AS n_own",
+        f"least(n - offset, {BASES_PER_PIECE + overlap}) AS n_core",
+        f"{options.padding} + offset - {first} AS n_before",
+        f"substr(letters, {first} + 1, n_before + n_core + {context}) AS piece",
+    )
+
+
+def _scan(pieces: DataFrame, motifs: DataFrame, score: partial, schema: str) -> DataFrame:
+    def score_tile(piece_rows: pa.Table, motif_rows: pa.Table) -> pa.Table:
+        piece_rows = piece_rows.sort_by([(c, "ascending") for c in ("target", "offset", "piece")])
         matrices = [found or [] for found in motif_rows["matrices"].to_pylist()]
-        results = score(sequence_rows["sequence"].to_pylist(), matrices)
-        sequence, motif = np.indices((len(sequence_rows), len(motif_rows))).reshape(2, -1)
-        names = {
-            "feature": motif_rows["feature"].take(motif),
-            "target": sequence_rows["target"].take(sequence),
-        }
-        return pa.table(names | results)
+        results = score(piece_rows.to_pylist(), matrices)
+        piece, motif = np.indices((len(piece_rows), len(motif_rows))).reshape(2, -1)
+        names = {name: piece_rows[name].take(piece) for name in ("target", "cut_from")}
+        return pa.table({"feature": motif_rows["feature"].take(motif)} | names | results)
 
     return map_tiles(
-        Axis(sequences.select("target", "sequence"), ["target", "sequence"], SEQUENCES_PER_TILE),
+        Axis(pieces, ["target", "offset", "piece"], PIECES_PER_TILE),
         Axis(motifs.select("feature", "matrices"), ["feature"], MOTIFS_PER_TILE),
         score_tile,
-        schema,
+        f"feature string, target string, cut_from bigint, {schema}",
     )
 
 
 class _Strip:
-    """The unpadded sequences of a tile, laid end to end."""
+    """The pieces of a tile without their context, laid end to end."""
 
-    def __init__(self, texts: list[str], options: ScanOptions, reach: int | None) -> None:
+    def __init__(self, pieces: list[dict], options: ScanOptions, reach: int | None) -> None:
         alphabet = np.full(256, OTHER, np.intp)
         for bases in (b"ACGT",) if options.mask else (b"ACGT", b"acgt"):
             alphabet[list(bases)] = range(4)
-        letters, backgrounds = [np.zeros(0, np.intp)], [np.zeros(1)]
-        for text in texts:
-            codes = alphabet[np.frombuffer(text.encode("ascii", "replace"), np.uint8)]
-            core = np.arange(options.padding, len(codes) - options.padding)
+        letters, backgrounds, owned = [np.zeros(0, np.intp)], [np.zeros(1)], [np.zeros(0, bool)]
+        for piece in pieces:
+            codes = alphabet[np.frombuffer(piece["piece"], np.uint8)]
+            core = piece["n_before"] + np.arange(piece["n_core"])
             letters.append(codes[core])
-            backgrounds.append(_log_background(codes, core, reach))
+            backgrounds.append(_log_background(codes, core, piece["base_counts"], reach))
+            owned.append(np.arange(len(core)) < piece["n_own"])
+        self.is_own = np.concatenate(owned)
         self.pseudocount = options.pseudocount
         self.bounds = np.cumsum([len(core) for core in letters])
-        self.owner = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
+        self.owner = np.repeat(np.arange(len(pieces)), np.diff(self.bounds))
         self.background_before = np.cumsum(np.concatenate(backgrounds))
         codes = np.concatenate([*letters, np.full(WORD, OTHER)])
         self.words = sum(codes[i : len(self.owner) + i] * 5 ** (WORD - 1 - i) for i in range(WORD))
@@ -114,7 +158,7 @@ class _Strip:
         for number, matrices in enumerate(motifs):
             for counts in matrices:
                 by_width[len(counts)].append((number, counts))
-        room = self.bounds[1:][self.owner] - np.arange(len(self.owner))
+        room = (self.bounds[1:][self.owner] - np.arange(len(self.owner))) * self.is_own
         for width, group in by_width.items():
             numbers, counts = map(np.array, zip(*group))
             tables = _word_tables(counts, self.pseudocount)
@@ -130,11 +174,13 @@ class _Strip:
                 yield starts, width, numbers, scores - background[:, None]
 
 
-def _log_background(codes: np.ndarray, core: np.ndarray, reach: int | None) -> np.ndarray:
+def _log_background(
+    codes: np.ndarray, core: np.ndarray, overall: list[int], reach: int | None
+) -> np.ndarray:
     """For each core letter, the log of its smoothed frequency nearby or in the whole sequence."""
     letters = np.minimum(codes[core], 3)
     if reach is None:
-        counts = np.bincount(codes, minlength=5)[:4]
+        counts = np.array(overall)
         logs = np.log((counts + 1) / (counts.sum() + 4))[letters]
     else:
         seen = np.cumsum(np.arange(4)[:, None] == np.append(OTHER, codes), axis=1)
@@ -155,57 +201,71 @@ def _word_tables(counts: np.ndarray, pseudocount: float) -> np.ndarray:
     return np.ascontiguousarray(sum(runs[:, i, spelling[i]] for i in range(WORD)))
 
 
-def _best_sites(options: ScanOptions, texts: list[str], motifs: list) -> dict:
-    strip = _Strip(texts, options, reach=None)
-    best = np.zeros((len(texts), len(motifs)))
+def _best_sites(options: ScanOptions, pieces: list[dict], motifs: list) -> dict:
+    strip = _Strip(pieces, options, reach=None)
+    best = np.zeros((len(pieces), len(motifs)))
     for starts, _, numbers, scores in strip.sites(motifs):
         owners, firsts = np.unique(strip.owner[starts], return_index=True)
         np.maximum.at(best, np.ix_(owners, numbers), np.maximum.reduceat(scores, firsts))
     return {"score": best.ravel().astype(np.float32)}
 
 
-def _best_clusters(
-    options: ScanOptions, gap: float, reach: int, texts: list[str], motifs: list
-) -> dict:
-    strip = _Strip(texts, options, reach)
+def _chainable(options: ScanOptions, gap: float, reach: int, pieces: list, motifs: list) -> dict:
+    """Per piece and motif, the cost of a link and the sites that a best chain could use."""
+    strip = _Strip(pieces, options, reach)
+    shifts = np.array([piece["offset"] for piece in pieces]) - strip.bounds[:-1]
     link_costs = np.log([2 * max(len(matrices), 1) * gap for matrices in motifs])
-    found = defaultdict(list)
+    found = [np.zeros((4, 0))]
     for starts, width, numbers, scores in strip.sites(motifs):
         # A site matters if it can pay for a link, or if it may be the best one on its own.
         _, firsts, owner = np.unique(strip.owner[starts], return_index=True, return_inverse=True)
         is_best = (scores == np.maximum.reduceat(scores, firsts)[owner]) & (scores > 0)
         rows, columns = np.nonzero(is_best | (scores > link_costs[numbers] - width / gap))
-        sequence = strip.owner[starts[rows]]
-        slots = sequence * len(motifs) + numbers[columns]
-        offsets = starts[rows] - strip.bounds[sequence]
-        kept = zip(slots.tolist(), offsets.tolist(), scores[rows, columns].tolist())
-        for slot, start, score in kept:
-            found[slot].append((start, start + width, score))
-    chains = np.zeros((len(texts) * len(motifs), 4))
-    for slot, sites in found.items():
-        chains[slot] = _best_chain(sites, float(link_costs[slot % len(motifs)]), gap)
-    score, n_sites, first, end = chains.T
+        piece = strip.owner[starts[rows]]
+        slots, places = piece * len(motifs) + numbers[columns], starts[rows] + shifts[piece]
+        found.append(np.stack([slots, places, places + width, scores[rows, columns]]))
+    found = np.hstack(found)
+    slots, starts, ends, scores = found[:, np.argsort(found[0])]
+    sites = {"start": starts.astype(np.int64), "end": ends.astype(np.int64), "score": scores}
+    bounds = np.searchsorted(slots, np.arange(len(pieces) * len(motifs) + 1)).astype(np.int32)
     return {
-        "score": score.astype(np.float32),
-        "n_sites": n_sites.astype(np.int32),
-        "first_base": pa.array(first.astype(np.int64), mask=n_sites == 0),
-        "end_base": pa.array(end.astype(np.int64), mask=n_sites == 0),
+        "link_cost": np.tile(link_costs, len(pieces)),
+        "sites": pa.ListArray.from_arrays(bounds, pa.record_batch(sites).to_struct_array()),
     }
 
 
-def _best_chain(sites: list[tuple[int, int, float]], link_cost: float, gap: float) -> tuple:
-    """``(score, sites, start, end)`` of the best chain, in one sweep over site ends and starts."""
-    ends = [(end, False, index) for index, (_, end, _) in enumerate(sites)]
-    starts = [(start, True, index) for index, (start, _, _) in enumerate(sites)]
-    chains, extendable = {}, (-np.inf, 0, 0)
-    for position, is_start, index in sorted(ends + starts):
-        if is_start:
-            _, end, score = sites[index]
-            carried, length, first = extendable
-            gain = carried - position / gap - link_cost
-            linked = (score + gain, length + 1, first, end)
-            chains[index] = linked if gain > 0 else (score, 1, position, end)
-        else:
-            score, length, first, _ = chains[index]
-            extendable = max(extendable, (score + position / gap, length, first))
-    return max([(0.0, 0, 0, 0), *(chain for chain in chains.values() if chain[0] > 0)])
+def _best_chains(batch: pa.RecordBatch, gap: float) -> pa.RecordBatch:
+    """Every row's best chain, by sweeping over the ends and starts of all rows' sites in step."""
+    sites, link_costs = batch["sites"].flatten(), batch["link_cost"].to_numpy()
+    rows = np.repeat(np.arange(len(batch)), batch["sites"].value_lengths().to_numpy())
+    starts, ends, scores = (sites.field(name).to_numpy() for name in ("start", "end", "score"))
+    order = np.lexsort((scores, ends, starts, rows))
+    starts, ends, totals = starts[order], ends[order], scores[order]
+    lengths, firsts = np.ones(len(rows), np.int32), starts.copy()
+
+    # Events below len(rows) are ends, and come before the starts at the same position.
+    events = np.lexsort((np.append(ends, starts), np.tile(rows, 2)))
+    turns = np.arange(len(events)) - 2 * np.searchsorted(rows, np.repeat(rows, 2))
+    carried, extendable = np.full(len(batch), -np.inf), np.zeros(len(batch), np.intp)
+    for now in np.split(events[np.argsort(turns)], np.cumsum(np.bincount(turns))):
+        ending, starting = now[now < len(rows)], now[now >= len(rows)] - len(rows)
+        offered = totals[ending] + ends[ending] / gap
+        better = offered > carried[rows[ending]]
+        ending = ending[better]
+        carried[rows[ending]], extendable[rows[ending]] = offered[better], ending
+        gains = carried[rows[starting]] - starts[starting] / gap - link_costs[rows[starting]]
+        linked = starting[gains > 0]
+        before = extendable[rows[linked]]
+        totals[linked] += gains[gains > 0]
+        lengths[linked], firsts[linked] = lengths[before] + 1, firsts[before]
+
+    last = np.searchsorted(rows, np.arange(len(batch)), "right") - 1
+    empty = np.diff(last, prepend=-1) == 0
+    best = pa.array(np.lexsort((totals, rows))).take(pa.array(last, mask=empty))
+    columns = {
+        "score": pa.array(totals.astype(np.float32)).take(best).fill_null(0),
+        "n_sites": pa.array(lengths).take(best).fill_null(0),
+        "first_base": pa.array(firsts).take(best),
+        "end_base": pa.array(ends).take(best),
+    }
+    return pa.record_batch({"feature": batch["feature"], "target": batch["target"]} | columns)

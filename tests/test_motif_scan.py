@@ -12,6 +12,7 @@ from regweave.errors import DataError
 from regweave.operators import motif_scan
 from regweave.operators.motif_scan import ScanOptions
 from regweave.plans import enrichment, scoring, sql
+from regweave.plans.run import Run
 from regweave.plans.stored_databases import fuse_stored_rankings
 from regweave.sources.store import Store
 from tests.support import NOON, assert_same_rows, rows, run_sql, write_tables
@@ -74,9 +75,10 @@ def sequences():
     return {f"s{n:02d}": text for n, text in enumerate(texts)}
 
 
-@pytest.fixture
-def frames(spark, sequences, library, monkeypatch):
-    monkeypatch.setattr(motif_scan, "SEQUENCES_PER_TILE", 2)
+@pytest.fixture(params=[1000, 11], ids=["whole", "in pieces"])
+def frames(spark, sequences, library, monkeypatch, request):
+    monkeypatch.setattr(motif_scan, "BASES_PER_PIECE", request.param)
+    monkeypatch.setattr(motif_scan, "PIECES_PER_TILE", 2)
     monkeypatch.setattr(motif_scan, "MOTIFS_PER_TILE", 2)
     monkeypatch.setattr(motif_scan, "SCORES_PER_STEP", 50)
     return (
@@ -113,18 +115,18 @@ def test_the_peak_database_and_its_cluster_scores(spark, odd_data):
     positions = run_sql(odd_data, sql.statement("motif_matrices_read")).sort_by("position")
     for row in positions.to_pylist():
         counts = [row[f"count_{base}"] for base in "acgt"]
-        matrices[row["motif_id"]][row["file_name"], row["matrix_no"]].append(counts)
+        matrices[row["file_name"]][row["matrix_no"]].append(counts)
     padded = run_sql(odd_data, sql.statement("padded_fasta")).to_pandas().set_index("peak")
-    plan = run_sql(odd_data, sql.statement("scoring_shard_plan")).to_pandas()
-    selected = set(plan.query("list_name == 'clusters'")["feature_id"])
+    listed = run_sql(odd_data, sql.statement("motif_list_resolve")).sort_by("line_no").to_pandas()
+    selected = dict(listed.query("5 <= n_matrices <= 1000")[["motif_id", "file_name"]].values)
 
     sites = scoring.motif_database_build(spark, odd_data).toPandas()
-    assert set(sites["motif_id"]) == selected
+    assert set(sites["motif_id"]) == set(selected)
     for _, ranking in sites.sort_values("rank").groupby("motif_id"):
         assert list(ranking["rank"]) == list(range(len(padded)))
         assert ranking["score"].is_monotonic_decreasing
     for row in sites.sample(20, random_state=1).itertuples():
-        sequence, own = padded["sequence"][row.peak], matrices[row.motif_id].values()
+        sequence, own = padded["sequence"][row.peak], matrices[selected[row.motif_id]].values()
         assert row.score == pytest.approx(best_site(sequence, own, ScanOptions(1000)), abs=1e-5)
 
     clusters = scoring.motif_cluster_scores(spark, odd_data).toPandas()
@@ -135,6 +137,19 @@ def test_the_peak_database_and_its_cluster_scores(spark, odd_data):
     assert len(several) and (several["score"] >= several["score_site"]).all()
 
 
+def test_a_very_broad_peak_is_spread_over_many_tiles(spark, library):
+    sequence = "".join(random.Random(7).choices("ACGT", k=2_000_000))
+    sequences = spark.createDataFrame([("broad", sequence)], "target string, sequence string")
+    motifs = spark.createDataFrame([("m", library["planted"])], ["feature", "matrices"])
+    pieces = motif_scan._pieces(sequences, motifs, ScanOptions(), None)
+    n_pieces, longest = pieces.selectExpr("count(*)", "max(length(piece))").first()
+    assert n_pieces > 3 * motif_scan.PIECES_PER_TILE and longest == motif_scan.BASES_PER_PIECE + 6
+    shares = {base: (count + 1) / (len(sequence) + 4) for base, count in Counter(sequence).items()}
+    strands = (sum(log(50.375 / 54.5 / shares[b]) for b in word) for word in ("TGACTCA", "TGAGTCA"))
+    found = rows(motif_scan.best_sites(sequences, motifs, ScanOptions()))
+    assert found == [("m", "broad", pytest.approx(max(strands), abs=1e-5))]
+
+
 def test_a_gene_gets_its_best_unmasked_region(spark, tmp_path):
     bases = "CCTGACTCACC" + "cctgactcacc" + "GGTGACTTAGG"
     regions = [("strong#1", 0), ("strong#2", 22), ("masked#1", 11), ("weak#1", 22)]
@@ -181,6 +196,13 @@ def test_lifted_over_regions_are_scored_and_fused(spark, tmp_path):
         build("home", "other")
 
 
+def test_a_changed_motif_list_is_not_answered_from_old_products(spark, odd_data, tmp_path):
+    data_dir = shutil.copytree(odd_data, tmp_path / "data")
+    before = Run(spark, data_dir, tmp_path / "output").fingerprint()
+    write_tables(data_dir, motif_files=[("motifs.lst", None, "")])
+    assert Run(spark, data_dir, tmp_path / "output").fingerprint() != before
+
+
 def test_enrichment_can_use_a_database_of_the_peaks(spark, odd_data, tmp_path):
     built = rows(scoring.motif_database_build(spark, odd_data), "motif_id", "peak", "score")
     shutil.copytree(odd_data, tmp_path, dirs_exist_ok=True)

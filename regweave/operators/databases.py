@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.errors import DataError, refuse_any
-from regweave.execution import materialize, together
+from regweave.execution import distribute, materialize, together
 from regweave.functions.database_names import DatabaseType, file_name_parts, shard_file_parts
 from regweave.operators.ordering import number_rows
 from regweave.operators.tiling import Axis, grid
@@ -22,6 +22,8 @@ from regweave.operators.tiling import Axis, grid
 ENTRY = ["feature", "target"]
 MOST_TARGETS_IN_16_BITS = 2**15
 QUANTILE_STEPS = 1000
+TARGETS_PER_BAND = 1024
+FEATURES_PER_BAND = 64
 
 
 @dataclass(frozen=True)
@@ -65,13 +67,32 @@ class ScoreDatabase:
         return grid(self.feature_axis, targets).join(self.entries, keys, "left")
 
     def dense(self) -> DataFrame:
-        """Every feature with every target, its ``score`` and whether that ``is_stored``."""
-        return self.positions().selectExpr(
-            *self.feature_keys,
-            "target",
-            "coalesce(score, float(0)) AS score",
-            "score IS NOT NULL AS is_stored",
+        """Every feature with every target, its ``score`` and whether that ``is_stored``.
+
+        Targets and entries meet as arrays per band, so the zeros only appear after the shuffles.
+        """
+        keys, n_bands = self.feature_keys, max(1, -(-self.n_targets // TARGETS_PER_BAND))
+        band = F.expr(f"int(pmod(xxhash64(target), {n_bands})) AS band")
+        bands = self.targets.groupBy(band).agg(F.collect_list("target").alias("targets"))
+        stored = self.entries.groupBy(*keys, band).agg(
+            F.expr("collect_list(struct(target, score, true AS is_stored)) AS stored")
         )
+        numbers = self.targets.sparkSession.range(n_bands).selectExpr("int(id) AS band")
+        strips = grid(self.feature_axis, Axis(numbers, ["band"], size=n_bands))
+        strips = strips.join(stored.hint("merge"), [*keys, "band"], "left")
+
+        n_groups = max(1, -(-self.n_features // FEATURES_PER_BAND))
+        strips = strips.withColumn("part", F.pmod(F.hash(*keys), F.lit(n_groups)))
+        copies = bands.selectExpr("*", f"explode(sequence(0, {n_groups - 1})) AS part")
+        tiles = distribute(strips, "band", "part").join(
+            distribute(copies, "band", "part").hint("merge"), ["band", "part"]
+        )
+        tiles = tiles.withColumn("stored", F.expr("coalesce(stored, array())"))
+        zero = "struct(target, float(0) AS score, false AS is_stored)"
+        zeros = f"transform(array_except(targets, stored.target), target -> {zero})"
+        kept = "filter(stored, entry -> NOT array_contains(strays, entry.target))"
+        tiles = tiles.withColumn("strays", F.expr("array_except(stored.target, targets)"))
+        return tiles.selectExpr(*keys, f"inline(concat({kept}, {zeros}))")
 
     def completed(self) -> ScoreDatabase:
         """The same database with every entry stored, zeros included."""
@@ -113,6 +134,13 @@ def require_unique(rows: DataFrame, *ids: str) -> None:
     refuse_any(rows.groupBy(*ids).count().where("count > 1"), "ids must be unique")
 
 
+def require_scores(rows: DataFrame) -> None:
+    """Raise ``DataError`` if all of the valid ``file_name`` values say that they hold rankings."""
+    names = rows.select("file_name").distinct().select(*file_name_parts("file_name"))
+    if names.agg(F.expr("bool_and(measure = 'rankings')")).first()[0]:
+        raise DataError("only scores can be ranked, but these files hold rankings")
+
+
 def require_all_scored(scores: DataFrame, features: DataFrame, n_targets: int) -> None:
     """Raise ``DataError`` unless dense ``scores`` hold every feature for all targets."""
     counts = features.join(scores.groupBy("feature").count(), "feature", "left")

@@ -7,6 +7,7 @@ its ``sample_id``, which then flows through enrichment as one more key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regweave.execution import materialize
 from regweave.functions.numbers import double
 from regweave.operators.intervals import INTERVAL, overlap_join
 
@@ -30,12 +31,14 @@ def map_to_regions(sets: DataFrame, regions: DataFrame, min_overlap: float) -> D
     """
     keys = set_keys(sets)
     fraction = "shared / least(left_end - left_start, right_end - right_start)"
-    return (
-        overlap_join(sets.select(*keys, *INTERVAL), regions.select("target", *INTERVAL))
-        .where(f"{fraction} >= {double(min_overlap)}")
-        .groupBy(*keys, "target")
-        .agg(F.expr(f"max({fraction}) AS best_fraction"))
+    # Sets share most of their intervals, so each distinct one is overlapped only once.
+    distinct = materialize(sets.select(*INTERVAL).distinct())
+    overlaps = overlap_join(distinct, regions.select("target", *INTERVAL))
+    fitting = overlaps.where(f"{fraction} >= {double(min_overlap)}").selectExpr(
+        "chrom", "left_start AS chrom_start", "left_end AS chrom_end", "target", f"{fraction} share"
     )
+    mapped = sets.join(fitting, list(INTERVAL)).groupBy(*keys, "target")
+    return mapped.agg(F.expr("max(share) AS best_fraction"))
 
 
 def members(mapping: DataFrame, min_overlap: float) -> DataFrame:

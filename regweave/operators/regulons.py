@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from regweave.execution import distribute, materialize
 from regweave.functions.numbers import double
+from regweave.operators.joins import salted_join
 from regweave.operators.ordering import count_smaller, largest_group
-from regweave.settings import DIRECT, LINK_ORDERS, RegulonSettings
+from regweave.settings import LINK_ORDERS, RegulonSettings
 
 TF_GENE = ["sample_id", "tf", "gene"]
 MODULE = ["sample_id", "is_extended", "rule", "tf", "tf_sign", "link_sign"]
@@ -158,7 +159,7 @@ def assemble(walked: DataFrame, min_genes: int) -> DataFrame:
 
 def best_motif_ranks(rankings: DataFrame, annotation: DataFrame, touching: DataFrame) -> DataFrame:
     """Per TF and peak, the best rank that a directly annotated motif gives a region there."""
-    direct = annotation.where(f"kind = '{DIRECT}'")
+    direct = annotation.where("NOT is_extended")
     return (
         rankings.join(direct, "feature")
         .groupBy("tf", "target")
@@ -176,7 +177,8 @@ def rank_triplets(regulons: DataFrame, motif_ranks: DataFrame) -> DataFrame:
     """
     rows = materialize(regulons.join(motif_ranks, ["tf", "peak"], "left"))
     bound = largest_group(rows, ["sample_id"])
-    ranked = rows.join(rows.groupBy("sample_id").agg(F.expr("double(count(*)) AS n")), "sample_id")
+    sizes = rows.groupBy("sample_id").agg(F.expr("double(count(*)) AS n"))
+    ranked = salted_join(rows, sizes, "sample_id", F.col("peak"), "64")
     evidence = {"by_tf": "-tf_importance", "by_link": "-link_importance", "by_motif": "motif_rank"}
     for name, value in evidence.items():
         ranked = count_smaller(ranked, ["sample_id"], value, name, bound)

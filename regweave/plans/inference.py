@@ -105,7 +105,8 @@ def triplet_rank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
     def motif_ranks(run: Run) -> DataFrame:
         ranks, touching = run.together(databases.home_rankings, inference.peak_regions)
-        return materialize(regulons.best_motif_ranks(ranks, databases.motif_tfs(run), touching))
+        links = databases.listed_motif_tfs(run)
+        return materialize(regulons.best_motif_ranks(ranks, links, touching))
 
     run = Run(spark, data_dir, **options)
     return regulons.rank_triplets(*run.together(inference.direct_regulons, motif_ranks))

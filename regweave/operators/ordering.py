@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from regweave.execution import distribute, materialize
+from regweave.operators.joins import joining
 
 GROUP_LIMIT_SETTING = "spark.regweave.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 250_000
@@ -43,8 +44,24 @@ def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
 
 def fits_one_task(frame: DataFrame, keys: Sequence[str], bound: int | None = None) -> bool:
     """Whether every group is within the limit. Without a known ``bound`` they are measured."""
-    limit = int(frame.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    return (largest_group(frame, keys) if bound is None else bound) <= limit
+    return (largest_group(frame, keys) if bound is None else bound) <= _group_limit(frame)
+
+
+def split_off_large_groups(
+    frame: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups within the limit, and those of the others if there are any."""
+    if fits_one_task(frame, keys):
+        return frame, None
+    sizes = frame.groupBy(*keys).agg(F.expr("count(*) AS _size"))
+    join = joining(materialize(sizes.where(F.col("_size") > _group_limit(frame))), "256")
+    marked = join(frame, keys, F.struct(*frame.columns), "left")
+    small, large = marked.where("_size IS NULL"), marked.where("_size IS NOT NULL")
+    return small.select(*frame.columns), large.select(*frame.columns)
+
+
+def _group_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
 def colocate(frame: DataFrame, keys: Sequence[str], bound: int | None = None) -> DataFrame:

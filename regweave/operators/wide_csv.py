@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regweave.functions.numbers import finite_number
 from regweave.functions.text import unquoted
+from regweave.operators.joins import salted_join
 
 LINE = ["file_path", "line_no"]
 
@@ -32,7 +33,9 @@ def judge_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     reason = """CASE WHEN header IS NULL THEN 'no_header'
                      WHEN size(header) != n_fields THEN 'field_count' END AS reason"""
     later = lines.where("line_no > 1")
-    return later.join(file_headers, "file_path", "left").selectExpr("*", reason)
+    row_bytes = "100 + 16 * size(header) + octet_length(array_join(header, ''))"
+    headed = salted_join(later, file_headers, "file_path", F.col("line_no"), row_bytes, "left")
+    return headed.selectExpr("*", reason)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +22,7 @@ from regweave.errors import MissingInputError
 from regweave.execution import distribute
 from regweave.filesystem import PLAIN_FILES, FileSystem
 from regweave.functions.text import from_path_segment, to_path_segment
+from regweave.operators.ordering import split_off_large_groups
 
 MARKER = "_finished.json"
 VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
@@ -88,9 +89,9 @@ class Store:
     ) -> Version:
         """Write a new version of ``name``, with a folder per value of ``partition_by``.
 
-        A partition may be spread over several part files, unless all are known to be small
-        enough for ``one_file_each``. With ``sort_by`` the parts continue each other in the order
-        of their names, and finding their ranges reads ``frame`` once more.
+        A partition may be spread over several part files; with ``one_file_each`` only if it is
+        too large for a task. With ``sort_by`` the parts continue each other in the order of
+        their names. Either option reads ``frame`` once more.
         """
         schema = frame.schema
         if number is None:
@@ -99,7 +100,11 @@ class Store:
             frame = frame.withColumn(column, to_path_segment(column))
         order = [*partition_by, *sort_by]
         if one_file_each:
-            frame = distribute(frame, *partition_by).sortWithinPartitions(*order)
+            small, large = split_off_large_groups(frame, partition_by)
+            frame = distribute(small, *partition_by)
+            if large is not None:
+                frame = frame.unionByName(large.repartitionByRange(*order))
+            frame = frame.sortWithinPartitions(*order)
         elif sort_by:
             frame = frame.repartitionByRange(*order).sortWithinPartitions(*order)
         elif partition_by:
@@ -136,13 +141,18 @@ class Store:
             raise MissingInputError(f"{self.root} holds no finished {name}")
         return latest.read()
 
-    def read_appended(self, name: str) -> DataFrame:
-        """All finished versions of an unpartitioned result that grows by one version per batch."""
-        versions = list(self.history(name))
-        if not versions:
+    def read_appended(self, name: str, numbers: Collection[int] | None = None) -> DataFrame:
+        """An unpartitioned result that grows by one version per batch: all of them, or some."""
+        latest = self.latest(name)
+        if latest is None:
             raise MissingInputError(f"{self.root} holds no finished {name}")
-        paths = [version.path for version in versions]
-        return self.spark.read.load(paths, schema=versions[0].schema, **versions[0].layout)
+        finished = self._files.folders_with(f"{self.root}/{name}", MARKER)
+        paths = [
+            path
+            for number, path in self._folders(name)
+            if path.rpartition("/")[2] in finished and (numbers is None or number in numbers)
+        ]
+        return self.spark.read.load(paths, schema=latest.schema, **latest.layout)
 
     def unused_folder(self, name: str) -> str:
         """A new place under ``name`` for files that are written by other means."""

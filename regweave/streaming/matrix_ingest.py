@@ -1,9 +1,9 @@
 """Wide matrix files, ingested line by line even if a header comes long after its data.
 
-Each batch appends its entries, its rejected lines and a count of both. Headers, and lines that
-still lack theirs, are carried from batch to batch in stored tables rather than in per-file
-state, so a huge file is spread over all tasks. Every write is numbered by its batch and happens
-once, which makes a replay harmless.
+Each batch appends its entries, its rejected lines and a count of both. Lines that still lack
+their header are appended once too, and read again only by the batch that brings it. All of this
+is in stored tables rather than per-file state, so a huge file is spread over all tasks. Every
+write is numbered by its batch and happens once, which makes a replay harmless.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regweave.execution import together
 from regweave.operators import wide_csv
+from regweave.operators.joins import with_ids
 from regweave.sources.keyed_table import KeyedTable
 from regweave.sources.store import Store
 from regweave.streaming.arrivals import start
 
 HEADERS = "matrix_headers"
 WAITING = "waiting_lines"
+WAITING_PLACES = "waiting_places"
 ENTRIES = "ingested_entries"
 LINE_COUNTS = "line_counts"
 REJECTED = "quarantine/arriving_lines"
@@ -34,32 +36,44 @@ def ingest_matrices(lines: DataFrame, store: Store, every: str | None = None) ->
 
 
 def ingest_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
-    """Judge the new lines of one batch together with those that were held back."""
+    """Judge the new lines of one batch together with those that waited for its headers."""
     batch.persist().count()
     try:
         arrived = wide_csv.content_lines(batch)
         _headers(store).merge(wide_csv.headers(arrived), batch_id)
-        held_back = store.latest(WAITING, up_to=batch_id - 1)
-        pending = held_back.read().union(arrived) if held_back else arrived
+        pending = _with_released_lines(store, arrived, batch_id)
         judged = wide_csv.judge_lines(pending, _headers(store).read())
         settled = judged.groupBy("file_path").agg(
             F.expr("count_if(reason IS NULL) AS n_accepted"),
             F.expr("count_if(reason = 'field_count') AS n_rejected"),
         )
+        waiting = judged.where("header IS NULL").select(*arrived.columns)
         outcomes = {
             ENTRIES: wide_csv.long_entries(judged),
             REJECTED: wide_csv.rejected_lines(judged.where("header IS NOT NULL")),
-            WAITING: judged.where("header IS NULL").select(*arrived.columns),
+            WAITING: waiting,
             LINE_COUNTS: batch.select("file_path").distinct().join(settled, "file_path", "left"),
         }
         writes = (
             partial(store.write_once, name, rows, batch_id) for name, rows in outcomes.items()
         )
-        together(store.spark, *writes)
+        places = waiting.select("file_path", F.lit(batch_id).cast("long").alias("batch")).distinct()
+        together(store.spark, *writes, partial(_waiting_places(store).merge, places, batch_id))
     finally:
         batch.unpersist()
 
 
+def _with_released_lines(store: Store, arrived: DataFrame, batch_id: int) -> DataFrame:
+    if not store.latest(WAITING_PLACES):
+        return arrived
+    headed = wide_csv.headers(arrived).select("file_path")
+    places = _waiting_places(store).read().join(headed, "file_path", "left_semi")
+    earlier = {row.batch for row in places.select("batch").distinct().collect()} - {batch_id}
+    if not earlier:
+        return arrived
+    return arrived.unionByName(with_ids(store.read_appended(WAITING, earlier), headed))
+
+
 def ingested_entries(store: Store) -> DataFrame:
     return store.read_appended(ENTRIES)
 
@@ -72,7 +86,8 @@ def ingestion_status(store: Store) -> DataFrame:
 
     counts = store.read_appended(LINE_COUNTS)
     lines = per_file(counts, "sum(n_accepted) AS n_accepted", "sum(n_rejected) AS n_rejected")
-    waiting = per_file(store.read(WAITING), "count(*) AS n_waiting")
+    waited = per_file(store.read_appended(WAITING), "count(*) AS n_waiting")
+    waiting = waited.join(_headers(store).read(), "file_path", "left_anti")
     values = per_file(ingested_entries(store), "count(*) AS n_entries", "sum(value) AS value_sum")
     headed = _headers(store).read().selectExpr("file_path", "true AS has_header")
     return (
@@ -86,3 +101,8 @@ def ingestion_status(store: Store) -> DataFrame:
 
 def _headers(store: Store) -> KeyedTable:
     return KeyedTable(store, HEADERS, ["file_path"])
+
+
+def _waiting_places(store: Store) -> KeyedTable:
+    """The batches that appended waiting lines of each file."""
+    return KeyedTable(store, WAITING_PLACES, ["file_path", "batch"])

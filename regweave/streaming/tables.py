@@ -24,17 +24,19 @@ def track_cell_coverage(
 ) -> StreamingQuery:
     """Keep each cell's entries, total and open peaks current. A repeated entry counts once."""
     fragments = F.coalesce(finite_number("raw_value"), F.lit(0.0))
-    cells = (
-        counts.dropDuplicates([*CELL, "peak"])
-        .withColumn("fragments", fragments)
-        .groupBy(*CELL)
-        .agg(
-            F.expr("count(*) AS n_entries"),
-            F.expr("sum(fragments) AS raw_total"),
-            F.expr(f"count_if(fragments >= {OPEN_FROM}) AS n_open"),
-            F.expr("sum(fragments) > 0 AS is_covered"),
-            F.expr("max(loaded_at) AS last_loaded_at"),
-        )
+    entry = F.struct("peak", fragments.alias("fragments"))
+    # The state is one packed set per cell, and copies are merged before the only shuffle.
+    seen = counts.groupBy(*CELL).agg(
+        F.sort_array(F.collect_set(entry))["fragments"].alias("values"),
+        F.expr("max(loaded_at) AS last_loaded_at"),
+    )
+    cells = seen.selectExpr(
+        *CELL,
+        "bigint(size(values)) AS n_entries",
+        "aggregate(values, 0D, (total, value) -> total + value) AS raw_total",
+        f"bigint(size(filter(values, value -> value >= {OPEN_FROM}))) AS n_open",
+        "raw_total > 0 AS is_covered",
+        "last_loaded_at",
     )
     table = cell_coverage_table(store)
     return start(cells, store, table.name, table.merge, every)

@@ -81,6 +81,8 @@ def test_lines_wait_for_their_header(spark, tmp_path):
         return rows(matrix_ingest.ingestion_status(feed.store))
 
     assert status_after({2: "g,1,2", 3: "short,1"}) == [("f", False, 0, 0, 2, 0, 0.0)]
+    assert status_after({5: ""}) == [("f", False, 0, 0, 2, 0, 0.0)]
+    assert feed.store.read_appended(matrix_ingest.WAITING).count() == 2
     assert status_after({1: ",a,b", 2: "g,1,2", 4: "h,0,4"}) == [("f", True, 2, 1, 0, 3, 7.0)]
     rejected = feed.store.read_appended(matrix_ingest.REJECTED)
     assert rows(rejected, "line_no", "reason") == [(3, "field_count")]

@@ -7,8 +7,8 @@ first. Asking for a few ids of that axis then skips all other files and row grou
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from regweave.functions.database_names import (
     Shard,
 )
 from regweave.operators.databases import ENTRY, ScoreDatabase, rank_bits
+from regweave.operators.joins import broadcast_if_small, with_ids
 from regweave.operators.rankings import feature_index, pack
 from regweave.settings import require_choice
 from regweave.sources.store import COMPACT_PARQUET, PARQUET, Store, Version
@@ -32,8 +33,6 @@ from regweave.sources.store import COMPACT_PARQUET, PARQUET, Store, Version
 CASE_SETTING = "spark.sql.caseSensitive"
 COMPRESSIONS = ("zstd", "lz4", "none")
 LEGACY_ID_COLUMN = "features"
-MOST_WIDE_COLUMNS = 20_000
-MOST_IDS_IN_A_FILTER = 1000
 
 
 def write_database(
@@ -68,15 +67,8 @@ def write_both_arrangements(
 
 
 def fetch(database: Version, ids: DataFrame) -> DataFrame:
-    """The rows for ``ids``, which is one column ``feature`` or ``target``.
-
-    A short list becomes a filter that reaches the Parquet statistics, a long one a semi-join.
-    """
-    (axis,) = ids.columns
-    listed = [row[0] for row in ids.take(MOST_IDS_IN_A_FILTER + 1)]
-    if len(listed) <= MOST_IDS_IN_A_FILTER:
-        return database.read().where(F.col(axis).isin(listed))
-    return database.read().join(ids, axis, "left_semi")
+    """The rows for ``ids``, which is one column ``feature`` or ``target``."""
+    return with_ids(database.read(), ids)
 
 
 def part_pattern(prefix: str, kind: DatabaseType) -> str:
@@ -142,17 +134,14 @@ def write_wide(
     """Write a column per feature in code-point order, and last the ids as ``target_kind``."""
     require_choice("compression", compression, COMPRESSIONS)
     require_choice("target_kind", target_kind, TARGET_KINDS)
-    if database.n_features > MOST_WIDE_COLUMNS:
-        raise DataError(f"{database.n_features} columns are too many; write Feather shards instead")
     index = materialize(feature_index(database.features))
     names = sorted(row.feature for row in index.collect())
     if target_kind in names:
         raise DataError(f"a feature is named like the id column {target_kind!r}")
     scores = (f"scores[{number}]" for number in range(len(names)))
     wide = pack(database.dense(), index, "score", "scores").selectExpr(*scores, "target")
-    with _telling_case_apart(store.spark, [*names, target_kind]):
-        layout = {**PARQUET, "compression": compression}
-        return store.write(name, wide.toDF(*names, target_kind), layout)
+    named = _moved(wide, _session_for(store.spark, [*names, target_kind])).toDF(*names, target_kind)
+    return store.write(name, named, {**PARQUET, "compression": compression})
 
 
 def read_wide(written: Version) -> DataFrame:
@@ -163,22 +152,23 @@ def read_wide(written: Version) -> DataFrame:
     names = columns[:-1]
     plain = [f"_{number}" for number in range(len(names))]
     scores = f"posexplode(cast(array({', '.join(plain)}) AS array<float>)) AS (column_no, score)"
-    with _telling_case_apart(spark, columns) as is_needed:
-        rows = written.read().toDF(*plain, "target").selectExpr("target", scores)
-        rows = materialize(rows) if is_needed else rows
+    wide = replace(written, spark=_session_for(spark, columns)).read()
+    rows = _moved(wide.toDF(*plain, "target").selectExpr("target", scores), spark)
     index = spark.createDataFrame(list(enumerate(names)), "column_no int, feature string")
-    return rows.join(F.broadcast(index), "column_no").select(*ENTRY, "column_no", "score")
+    return rows.join(broadcast_if_small(index), "column_no").select(*ENTRY, "column_no", "score")
 
 
-@contextmanager
-def _telling_case_apart(spark: SparkSession, names: Sequence[str]) -> Iterator[bool]:
-    """Make column names case-sensitive for a block if these need it; yields whether they do."""
+def _session_for(spark: SparkSession, names: Sequence[str]) -> SparkSession:
+    """A session that tells these column names apart: a new one, if some differ only in case."""
     if len({name.lower() for name in names}) == len(names):
-        yield False
-        return
-    previous = spark.conf.get(CASE_SETTING)
-    spark.conf.set(CASE_SETTING, "true")
-    try:
-        yield True
-    finally:
-        spark.conf.set(CASE_SETTING, previous)
+        return spark
+    exact = spark.newSession()
+    exact.conf.set(CASE_SETTING, "true")
+    exact.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    return exact
+
+
+def _moved(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    if frame.sparkSession is spark:
+        return frame
+    return spark.read.schema(frame.schema).parquet(*materialize(frame).inputFiles())

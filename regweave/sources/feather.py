@@ -28,6 +28,7 @@ from regweave.functions.database_names import (
 )
 from regweave.operators.arrays import positions, sorted_labels
 from regweave.operators.databases import ENTRY, deal_into_shards, rank_bits
+from regweave.operators.joins import salted_join
 from regweave.settings import require_choice
 from regweave.sources.databases import COMPRESSIONS, LEGACY_ID_COLUMN
 
@@ -82,8 +83,7 @@ def read_feather(
     cells = distribute(blocks, "path", "names").mapInArrow(
         values, f"path string, column_id string, row_id string, {value} {value_type}"
     )
-    # One row per file: no more than the listing that Spark already holds in memory.
-    return cells.join(F.broadcast(files), "path").selectExpr(
+    return salted_join(cells, files, "path", F.col("row_id"), "200 + 3 * length(path)").selectExpr(
         "file_name",
         "prefix",
         "written_at",
@@ -150,12 +150,26 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path, safe="/:@"))
 
 
-def _read(path: str, columns: list[str] | None) -> pa.Table:
+def _read(path: str, columns: list[str] | list[int]) -> pa.Table:
     files, name = _locate(path)
     with files.open_input_file(name) as source:
         return feather.read_table(source, columns, use_threads=False)
 
 
+def _names_by_reading(path: str) -> list[str]:
+    """The column names, from a bounded block at a time; blocks shrink to find the last column."""
+    first = _read(path, [0])
+    names, step = first.column_names, max(1, VALUES_PER_READ // max(len(first), 100))
+    while step:
+        try:
+            names += _read(path, [*range(len(names), len(names) + step)]).column_names
+        except pa.ArrowInvalid as problem:
+            if "out of bounds" not in str(problem):
+                raise
+            step //= 2
+    return names
+
+
 def _columns(path: str) -> tuple[str, list[str]]:
     """The id column and the value columns. Only version 2 tells them without being read."""
     files, name = _locate(path)
@@ -163,7 +177,7 @@ def _columns(path: str) -> tuple[str, list[str]]:
         with files.open_input_file(name) as source:
             names = pa.ipc.open_file(source).schema.names
     except pa.ArrowInvalid:
-        names = _read(path, None).column_names
+        names = _names_by_reading(path)
     id_columns = [name for name in names if name in ID_COLUMNS]
     if not id_columns:
         raise ValueError(f"{path} has none of the id columns {ID_COLUMNS}")

@@ -92,7 +92,7 @@ def test_rankings_are_not_ranked_and_tracks_are_not_fused(store, scores):
 
 @pytest.mark.parametrize("most_ids", [1000, 1], ids=["filter", "join"])
 def test_a_slice_has_the_requested_ids(spark, store, scores, monkeypatch, most_ids):
-    monkeypatch.setattr(stored, "MOST_IDS_IN_A_FILTER", most_ids)
+    monkeypatch.setattr("regweave.operators.joins.MOST_IDS_IN_A_FILTER", most_ids)
     ids = spark.createDataFrame([("m.1",), ("m.1",), ("unknown",)], "feature string")
     found = stored.fetch(stored.write_database(store, "db", SCORES, scores), ids)
     assert rows(found) == [entry for entry in ENTRIES if entry[0] == "m.1"]

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     # are not as cheap to broadcast as they look.
     "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.files.openCostInBytes": "262144",
+    # Products have a folder per sample, and a few hundred are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams remember every key that they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -102,7 +102,7 @@ def sample_to_network(
     run = (
         Run(spark, data_dir, **options)
         .overriding(regulons={"region_sets": "topics", "importance": "boosting"})
-        .split_by_sample(*wanted)
+        .split_all_by_sample()
         .switch_off(*unwanted)
     )
     needed = {table for step in steps for table in STEPS[step].tables}

@@ -26,6 +26,8 @@ INFERENCE_TABLES = (
     "bed_records",
     "motif_scores",
     "motif_annotations",
+    "motif_files",
+    "genome_chunks",
 )
 
 log = logging.getLogger(__name__)
@@ -55,6 +57,7 @@ class Run:
         self.product_names = dict(product_names or {})
         self.reused: set[str] = set()
         self._by_sample: set[str] = set()
+        self._all_by_sample = False
         self._switched_off: set[str] = set()
         self._has_stale_input = False
         self._table_states = self.tables.states() if output_dir else {}
@@ -71,6 +74,11 @@ class Run:
         self._by_sample.update(product.__name__ for product in products)
         return self
 
+    def split_all_by_sample(self) -> Run:
+        """Give every product that belongs to samples a folder per sample."""
+        self._all_by_sample = True
+        return self
+
     def switch_off(self, *products: Callable) -> Run:
         """Never build these products: take what an earlier run left, or fail."""
         self._switched_off.update(product.__name__ for product in products)
@@ -108,14 +116,20 @@ class Run:
             if latest.tag != tag:
                 log.warning("%s is out of date, but its step is switched off", latest.path)
                 self._has_stale_input = True
-            return latest.read()
-        if name in self._switched_off:
+            rows, tag = latest.read(), latest.tag
+            if set(self._folders(name, rows)) <= set(latest.partition_by):
+                return rows
+        elif name in self._switched_off:
             raise MissingInputError(f"{stored_name} is needed, but its step is switched off")
-        rows = build(self)
-        folders = ["sample_id"] if name in self._by_sample else []
-        # What was made from a stale product must not pass for up to date later.
-        tag = "" if self._has_stale_input else tag
-        return self.write(stored_name, rows, partition_by=folders, tag=tag).read()
+        else:
+            rows = build(self)
+            # What was made from a stale product must not pass for up to date later.
+            tag = "" if self._has_stale_input else tag
+        return self.write(stored_name, rows, partition_by=self._folders(name, rows), tag=tag).read()
+
+    def _folders(self, name: str, rows: DataFrame) -> list[str]:
+        wanted = self._all_by_sample or name in self._by_sample
+        return ["sample_id"] if wanted and "sample_id" in rows.columns else []
 
     def write(self, name: str, rows: DataFrame, layout: Mapping = PARQUET, **options) -> Version:
         written = self.store.write(name, rows, layout, **options)

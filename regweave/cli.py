@@ -24,7 +24,7 @@ from regweave.streaming import matrix_ingest, tables
 from regweave.streaming.arrivals import read_arrivals
 
 FASTA_OPTIONS = ("fasta", "prefix", "original_fasta", "by_gene")
-JOB_OPTIONS = ("steps", "stages", "shard", "compression", *FASTA_OPTIONS)
+JOB_OPTIONS = ("steps", "stages", "shard", "compression", "by_coordinates", *FASTA_OPTIONS)
 DATABASE_TOOLS = {
     "combine": stored_databases.combine_stored_shards,
     "rank": stored_databases.rank_stored_scores,
@@ -156,7 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", help="stages of network_inference to run")
     run.add_argument("--shard", type=_shard, metavar="NUMBER/TOTAL", help="score only this shard")
     run.add_argument("--compression", help="zstd, lz4 or none, for wide layouts")
-    from_fasta = run.add_argument_group("motif_database_from_fasta")
+    run.add_argument(
+        "--by-coordinates", action="store_true", default=None, help="ignore names in bed_to_fasta"
+    )
+    from_fasta = run.add_argument_group("motif databases from FASTA")
     from_fasta.add_argument("--fasta", help="file or folder of the sequences to score")
     from_fasta.add_argument("--prefix", help="start of the database's name, like regions.mm10")
     from_fasta.add_argument("--original-fasta", help="the same regions in the home species")

@@ -10,6 +10,24 @@ SERIES_LIMIT = 3
 SERIES_TERMS = 40
 FRACTION_TERMS = 60
 
+# The small addition keeps the ratio finite where a mean is 0.
+LOG2_FOLD_CHANGE = "log2((mean_fg + 1e-12) / (mean_bg + 1e-12))"
+
+
+def rank_sum_z(negative: str, positive_fg: str) -> str:
+    """Wilcoxon's tie-corrected statistic of ``n_fg`` against ``n_bg`` values, most of them 0.
+
+    It reads these columns about the values other than 0: their number ``stored``, of which
+    ``stored_fg`` are in the foreground with the sum ``stored_ranks`` of their ranks among them,
+    and the ``cubes`` of the sizes of their ties. The arguments count them by sign.
+    """
+    n, zeros = "double(n_fg + n_bg)", "(n_fg + n_bg - stored)"
+    rank_of_zero = f"({negative} + ({zeros} + 1) / 2)"
+    rank_sum = f"stored_ranks + {positive_fg} * {zeros} + (n_fg - stored_fg) * {rank_of_zero}"
+    untied = f"({n} * {n} * {n} - cubes - {zeros} * {zeros} * {zeros})"
+    deviation = f"sqrt({untied} * n_fg * n_bg / (12 * {n} * ({n} - 1)))"
+    return f"if({untied} > 0, ({rank_sum} - n_fg * ({n} + 1) / 2) / {deviation}, 0)"
+
 
 def two_sided_normal_p(z: str) -> Column:
     """The chance that a standard normal value is further from 0 than the column ``z``.

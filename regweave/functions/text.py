@@ -1,5 +1,7 @@
 """Expressions on text."""
 
+from urllib.parse import unquote_plus
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def to_path_segment(text: str) -> Column:
 def from_path_segment(segment: str) -> Column:
     """The inverse of :func:`to_path_segment`."""
     return F.expr(f"if({segment} = '~', '', url_decode(replace({segment}, '~', '%')))")
+
+
+def name_in_path(segment: str) -> str:
+    """:func:`from_path_segment` for one folder name."""
+    return "" if segment == "~" else unquote_plus(segment.replace("~", "%"))

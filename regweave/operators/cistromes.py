@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from regweave.functions.numbers import double
 from regweave.operators.databases import ENTRY
 from regweave.operators.intervals import locate, overlap_join
-from regweave.operators.region_sets import scope_keys
+from regweave.operators.region_sets import scope_keys, set_keys
 from regweave.settings import DIRECT, ORTHOLOGY, AnnotationSettings
 
 
@@ -24,6 +24,33 @@ def trusted_annotation(annotations: DataFrame, settings: AnnotationSettings) ->
     )
 
 
+def by_list(annotation: DataFrame, settings: AnnotationSettings) -> DataFrame:
+    """Each link once for every list that has its kind, which ``is_extended`` tells apart."""
+    direct, extended = (
+        annotation.where(F.col("kind").isin(*kinds)).withColumn("is_extended", F.lit(flag))
+        for kinds, flag in ((settings.direct_kinds, False), (settings.extended_kinds, True))
+    )
+    return direct.union(extended)
+
+
+def set_regulators(by_ranking: DataFrame, by_contrast: DataFrame, links: DataFrame) -> DataFrame:
+    """Per set, ``tf``, list and region: the motifs, kinds and methods whose hits lead there."""
+    keys = set_keys(by_ranking)
+    hits = by_ranking.selectExpr(*keys, *ENTRY, "true AS is_ranked").union(
+        by_contrast.selectExpr(*keys, *ENTRY, "false")
+    )
+    return (
+        hits.join(links, "feature")
+        .groupBy(*keys, "tf", "is_extended", "target")
+        .agg(
+            F.expr("sort_array(collect_set(feature)) AS motif_ids"),
+            F.expr("sort_array(collect_set(kind)) AS kinds"),
+            F.expr("bool_or(is_ranked) AS by_ranking"),
+            F.expr("bool_or(NOT is_ranked) AS by_contrast"),
+        )
+    )
+
+
 def with_tfs(motifs: DataFrame, annotation: DataFrame) -> DataFrame:
     """Add the sorted ``direct_tfs`` and ``orthology_tfs`` of each row's motif."""
     kinds = {"direct_tfs": DIRECT, "orthology_tfs": ORTHOLOGY}
@@ -48,14 +75,14 @@ def cistromes(
 ) -> DataFrame:
     """The peaks of each sample that hold a hit of a motif of one of its expressed ``tfs``.
 
-    ``touching`` comes from :func:`regions_of_peaks`. Hits that belong to no particular sample
-    are resolved once per peak name, and only then handed to the samples.
+    ``touching`` comes from :func:`regions_of_peaks`, and ``annotation`` from :func:`by_list`. Hits
+    that belong to no sample are resolved once per peak name, and only then handed to the samples.
     """
     scope = scope_keys(hits)
     sites = hits.select(*scope, *ENTRY).distinct().join(touching, "target")
     bound = (
         sites.join(annotation, "feature")
-        .groupBy(*scope, "peak", "tf", F.expr(f"kind != '{DIRECT}' AS is_extended"))
+        .groupBy(*scope, "peak", "tf", "is_extended")
         .agg(F.expr("int(count(DISTINCT feature)) AS n_motifs"))
     )
     return (

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from regweave.execution import materialize, together
 from regweave.functions.numbers import double
-from regweave.functions.statistics import benjamini_hochberg, two_sided_normal_p
+from regweave.functions.statistics import (
+    LOG2_FOLD_CHANGE,
+    benjamini_hochberg,
+    rank_sum_z,
+    two_sided_normal_p,
+)
 from regweave.functions.text import shuffle_key
 from regweave.operators.databases import ENTRY, ScoreDatabase
 from regweave.operators.ordering import colocate, largest, running
@@ -14,8 +19,6 @@ from regweave.operators.sampling import draw
 from regweave.operators.tiling import Axis, grid
 from regweave.settings import ContrastSettings
 
-MEAN_FLOOR = 1e-12
-
 
 def backgrounds(foreground: DataFrame, promoters: DataFrame, size: int, seed: int) -> DataFrame:
     """Each set's ``plain`` and ``balanced`` background, drawn from the rest of its folder.
@@ -112,12 +115,7 @@ def rank_sum_tests(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
             F.expr("sum(tied * tied * tied) AS cubes"),
         )
     )
-    n, zeros = "double(n_fg + n_bg)", "(n_fg + n_bg - stored)"
-    rank_of_zero = f"(negative + ({zeros} + 1) / 2)"
-    rank_sum = f"stored_ranks + positive_fg * {zeros} + (n_fg - stored_fg) * {rank_of_zero}"
-    untied = f"({n} * {n} * {n} - cubes - {zeros} * {zeros} * {zeros})"
-    deviation = f"sqrt({untied} * n_fg * n_bg / (12 * {n} * ({n} - 1)))"
-    z = f"if({untied} > 0, ({rank_sum} - n_fg * ({n} + 1) / 2) / {deviation}, 0)"
+    z = rank_sum_z("negative", "positive_fg")
     return (
         _with_means(sizes, database, sums)
         .selectExpr(*pair, "n_fg", "n_bg", "mean_fg", "mean_bg", "log2fc", f"{z} AS z")
@@ -162,5 +160,5 @@ def _with_means(sizes: DataFrame, database: ScoreDatabase, sums: DataFrame) -> D
         .selectExpr(
             "* EXCEPT (sum_fg, sum_bg)", "sum_fg / n_fg AS mean_fg", "sum_bg / n_bg AS mean_bg"
         )
-        .selectExpr("*", f"log2((mean_fg + {MEAN_FLOOR}) / (mean_bg + {MEAN_FLOOR})) AS log2fc")
+        .selectExpr("*", f"{LOG2_FOLD_CHANGE} AS log2fc")
     )

@@ -70,6 +70,14 @@ def listed_motifs(resolved: DataFrame, least: int = 1, most: int | None = None)
     return motifs if most is None else motifs.where(f"n_matrices <= {most}")
 
 
+def listed_files(resolved: DataFrame, least: int = 1, most: int | None = None) -> DataFrame:
+    """As :func:`listed_motifs`, with the ``file_name`` to score: the last listed that fits."""
+    fitting = resolved.where(f"status = 'ok' AND n_matrices >= {least}")
+    fitting = fitting if most is None else fitting.where(f"n_matrices <= {most}")
+    last = (F.max_by(name, "line_no").alias(name) for name in ("n_matrices", "file_name"))
+    return fitting.groupBy(F.expr("motif_id AS feature")).agg(*last)
+
+
 def parse_matrices(files: DataFrame) -> DataFrame:
     """One row per matrix: its position ``lines``, their ``counts`` and whether it ``is_valid``.
 

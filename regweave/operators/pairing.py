@@ -105,9 +105,10 @@ def pairing_report(coverage: DataFrame, samples: DataFrame) -> DataFrame:
     return counts.selectExpr("*", status)
 
 
-def cell_groups(annotations: DataFrame) -> DataFrame:
-    """The ``cell_group`` of each cell that has one."""
-    return annotations.where("cell_group IS NOT NULL").select(*CELL, "cell_group").distinct()
+def cell_groups(annotations: DataFrame, column: str) -> DataFrame:
+    """The value in ``column`` of each cell that has one, as its ``cell_group``."""
+    groups = annotations.select(*CELL, F.col(column).cast("string").alias("cell_group"))
+    return groups.where("cell_group IS NOT NULL").distinct()
 
 
 def metacells(

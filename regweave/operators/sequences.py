@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from regweave.execution import distribute
 from regweave.functions.text import count_letters
-from regweave.operators.ordering import running
 
 CHUNK = 1000
 
 
 def check_placement(intervals: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add ``chrom_size`` and, for intervals that the genome can't hold, a ``reason``."""
-    reason = """CASE WHEN chrom_size IS NULL THEN 'unknown_chrom'
+    reason = """CASE WHEN chrom_start < 0 OR chrom_start >= chrom_end THEN 'bad_interval'
+                     WHEN chrom_size IS NULL THEN 'unknown_chrom'
                      WHEN chrom_end > chrom_size THEN 'past_end' END AS reason"""
     return intervals.join(sizes, "chrom", "left").selectExpr("*", reason)
 
@@ -68,31 +68,3 @@ def base_composition(sequences: DataFrame, name: str, padding: int) -> DataFrame
         "regexp_replace(core, '[a-z]', 'N') AS masked_core",
         "bigint(length(core) - length(regexp_replace(core, '[a-z]+', ''))) AS n_masked",
     )
-
-
-def chunks_from_lines(lines: DataFrame) -> DataFrame:
-    """Genome chunks from the numbered lines of FASTA files, never holding a whole chromosome.
-
-    A running total gives each line its offset in the file and a running maximum its header.
-    """
-    lines = lines.selectExpr(
-        "file_path",
-        "line_no",
-        r"if(line_text LIKE '>%', regexp_extract(line_text, r'\A>(\S*)'), NULL) AS name",
-        r"if(line_text LIKE '>%', '', regexp_replace(line_text, r'\s', '')) AS bases",
-    )
-    placed = running(lines, ["file_path"], ["line_no"], in_file=("sum", "length(bases)"))
-    latest_header = "if(name IS NULL, NULL, struct(line_no, name, in_file))"
-    headed = running(placed, ["file_path"], ["line_no"], header=("max", latest_header))
-    located = headed.where("header IS NOT NULL AND bases != ''").selectExpr(
-        "header.name AS chrom", "in_file - header.in_file AS start", "bases"
-    )
-    touched = f"sequence(start - start % {CHUNK}, start + length(bases) - 1, {CHUNK})"
-    begin = "greatest(chunk_start, start)"
-    piece = f"substr(bases, int({begin} - start) + 1, int(chunk_start + {CHUNK} - {begin}))"
-    pieces = f"sort_array(collect_list(struct(start, {piece} AS piece))).piece"
-    return (
-        located.selectExpr("*", f"explode({touched}) AS chunk_start")
-        .groupBy("chrom", "chunk_start")
-        .agg(F.expr(f"array_join({pieces}, '') AS bases"))
-    )

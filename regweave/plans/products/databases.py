@@ -91,3 +91,8 @@ def promoter_flags(run: Run) -> DataFrame:
 def motif_tfs(run: Run) -> DataFrame:
     annotations = run.tables.read("motif_annotations")
     return cistromes.trusted_annotation(annotations, run.settings.annotation)
+
+
+@shared
+def listed_motif_tfs(run: Run) -> DataFrame:
+    return cistromes.by_list(motif_tfs(run), run.settings.annotation)

@@ -60,7 +60,7 @@ def cistromes(run: Run) -> DataFrame:
         matrices.peak_matrix,
     )
     hits = by_ranking.unionByName(by_contrast, allowMissingColumns=True)
-    annotation = databases.motif_tfs(run)
+    annotation = databases.listed_motif_tfs(run)
     return binding.cistromes(hits, touching, annotation, tfs.names("tf"), peaks.names("peak"))
 
 

@@ -9,10 +9,11 @@ from regweave.operators import pairing
 from regweave.operators.matrices import CELL, CellMatrix
 from regweave.plans.products import genome
 from regweave.plans.run import Run, product, shared
+from regweave.settings import require_choice
 
 # The tables and settings behind the clean accessibility matrix, and behind the paired matrices.
 CLEANING = ("atac_counts", "bed_records")
-PAIRING = (*CLEANING, "rna_counts", "cell_annotations", "pairing", "seed")
+PAIRING = (*CLEANING, "rna_counts", "cell_annotations", "group_cells_by", "pairing", "seed")
 
 
 @product("rna_counts")
@@ -49,7 +50,9 @@ def accessibility(run: Run) -> DataFrame:
 
 @shared
 def cell_groups(run: Run) -> DataFrame:
-    return pairing.cell_groups(run.tables.read("cell_annotations"))
+    annotations = run.tables.read_with_extras("cell_annotations")
+    require_choice("group_cells_by", run.settings.group_cells_by, tuple(annotations.columns))
+    return pairing.cell_groups(annotations, run.settings.group_cells_by)
 
 
 @shared

@@ -9,6 +9,7 @@ from regweave.functions.database_names import Shard
 from regweave.operators import motif_scan, motifs, sequences, tracks
 from regweave.operators.databases import ScoreDatabase, deal_into_shards, require_unique
 from regweave.operators.intervals import locate
+from regweave.operators.joins import with_ids
 from regweave.plans.products import genome, matrices
 from regweave.plans.run import Run, shared
 
@@ -60,12 +61,13 @@ def selected_motifs(run: Run) -> DataFrame:
     """The listed motifs within the limits on matrices, with those of them that are valid."""
     settings = run.settings.scoring
     resolved, matrices_read = run.together(motif_list, motif_matrices)
-    listed = motifs.listed_motifs(resolved, settings.min_matrices, settings.max_matrices)
-    return materialize(listed.join(motifs.motif_library(matrices_read), "feature", "left"))
+    listed = motifs.listed_files(resolved, settings.min_matrices, settings.max_matrices)
+    library = motifs.motif_library(matrices_read.join(listed, "file_name", "left_semi"))
+    return materialize(listed.drop("file_name").join(library, "feature", "left"))
 
 
 def scan(run: Run, named: DataFrame, library: DataFrame, padding: int, mask: bool) -> DataFrame:
-    """Score every ``target`` sequence with every motif, by the method in the settings."""
+    """The stored score of every ``target`` sequence and motif, by the method in the settings."""
     settings = run.settings.scoring
     options = motif_scan.ScanOptions(padding, mask, settings.pseudocount)
     if settings.method == "site":
@@ -82,7 +84,7 @@ def peak_database(run: Run, shard: Shard | None) -> ScoreDatabase:
     peaks = padded.selectExpr("peak AS target", "sequence")
     require_unique(peaks, "target")
     scores = scan(run, peaks, library, settings.padding, settings.mask_region_repeats)
-    return ScoreDatabase(materialize(scores), library.select("feature"), peaks.select("target"))
+    return ScoreDatabase(scores, library.select("feature"), peaks.select("target"))
 
 
 @shared
@@ -98,6 +100,6 @@ def track_database(run: Run, shard: Shard | None) -> ScoreDatabase:
     )
     signal = run.tables.read("track_signal")
     if shard is not None:
-        signal = signal.join(features.toDF("track_id"), "track_id", "left_semi")
+        signal = with_ids(signal, features.toDF("track_id"))
     entries = tracks.region_scores(signal, regions, run.settings.scoring.track_statistic)
     return ScoreDatabase(entries, features, regions.select("target"))

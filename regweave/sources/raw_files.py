@@ -5,6 +5,7 @@ A raw folder may hold any of these sub-folders::
     matrices/      wide CSV files, and samples.tsv: file_path, sample_id, modality (RNA or ATAC)
     cells/         *.tsv with the columns of cell_annotations
     genome/        *.fa and *.sizes
+    assemblies/    *.fa of other genomes
     genes/         *.tsv with the columns of gene_annotations
     blacklist/  catalog/  gene_regions/      *.bed
     region_set/    <folder>/<set>.bed
@@ -17,18 +18,18 @@ A raw folder may hold any of these sub-folders::
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regweave.errors import MissingInputError, refuse_any
-from regweave.filesystem import FileSystem
+from regweave.filesystem import PLAIN_FILES, FileSystem
 from regweave.functions.database_names import SHARD_MARK
 from regweave.operators import wide_csv
 from regweave.operators.motifs import MOTIF_LIST, list_entries
-from regweave.settings import DIRECT, ORTHOLOGY
+from regweave.settings import DIRECT, ORTHOLOGY, SIMILARITY, require_choice
 from regweave.sources.bed import read_bed, read_bedgraph, read_chromosome_sizes
 from regweave.sources.fasta import read_genome
 from regweave.sources.feather import read_feather
@@ -36,10 +37,12 @@ from regweave.sources.tables import SCHEMAS, Tables
 from regweave.sources.text import FOLDER_OF_PATH, NAME_OF_PATH, read_lines, read_text
 
 BED_KINDS = ("blacklist", "catalog", "gene_regions", "region_set")
+ANNOTATION_TABLES = ("motif_annotations", "gene_annotations")
 TSV_TABLES = {
     "cells": "cell_annotations",
     "genes": "gene_annotations",
 }
+FASTA_FILES = "*.{fa,fasta,fa.gz}"
 TRACK_EXTENSIONS = ("bedGraph", "bedgraph", "bw", "bigWig", "bigwig")
 
 
@@ -62,7 +65,10 @@ def raw_tables(spark: SparkSession, raw_dir: str) -> Iterator[tuple[str, DataFra
         yield from read_matrices(spark, found["matrices"]).items()
     if "genome" in found:
         intervals.append(read_chromosome_sizes(spark, found["genome"]))
-        yield "genome_chunks", read_genome(spark, found["genome"], "*.{fa,fasta,fa.gz}")
+        yield "genome_chunks", read_genome(spark, found["genome"], FASTA_FILES)
+    if "assemblies" in found:
+        lines = read_lines(spark, found["assemblies"], FASTA_FILES)
+        yield "genome_fasta_lines", lines.drop("modified_at")
     if intervals:
         yield "bed_records", reduce(DataFrame.unionByName, intervals)
     for folder, table in TSV_TABLES.items():
@@ -81,8 +87,40 @@ def raw_tables(spark: SparkSession, raw_dir: str) -> Iterator[tuple[str, DataFra
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Tab-separated files whose header must name the columns of ``schema``."""
-    return spark.read.csv(path, schema, sep="\t", header=True, enforceSchema=False, mode="FAILFAST")
+    """Tab-separated files whose header must name the columns of ``schema``. Quotes are text."""
+    reader = spark.read.options(**PLAIN_FILES, sep="\t", quote="")
+    return reader.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def read_motif_map(spark: SparkSession, path: str) -> DataFrame:
+    """``motif_md5`` and ``motif_id`` from tab-separated lines; ``#`` starts a comment line."""
+    reader = spark.read.options(**PLAIN_FILES, sep="\t", quote="", comment="#")
+    return reader.csv(path, "motif_md5 string, motif_id string")
+
+
+def read_tabular_inputs(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """A run's tab-separated input files as one typed table, to inspect them before a long run.
+
+    ``folders`` maps each ``source`` to its files. Columns that a source lacks are null.
+    """
+    readers = {
+        "chromsizes": partial(read_chromosome_sizes, glob="*"),
+        **{kind: partial(read_bed, kind=kind, glob="*") for kind in BED_KINDS},
+        "signal": partial(read_bedgraph, glob="*"),
+        "motif_map": read_motif_map,
+        **{name: partial(read_tsv, schema=SCHEMAS[name]) for name in ANNOTATION_TABLES},
+    }
+
+    def read(source: str, folder: str) -> DataFrame:
+        require_choice("source", source, tuple(readers))
+        rows = readers[source](spark, folder)
+        if "folder" in rows.columns:
+            rows = rows.drop("kind", "folder", "file_name")
+        renamed = rows.withColumnsRenamed({"run_start": "chrom_start", "run_end": "chrom_end"})
+        return renamed.select(F.lit(source).alias("source"), "*")
+
+    tables = (read(source, folder) for source, folder in folders.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def read_matrices(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -121,7 +159,7 @@ def read_motif_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     if not FileSystem(spark, folder).exists(f"{folder}/names.tsv"):
         return files.withColumnRenamed("stem", "motif_id")
-    names = spark.read.csv(f"{folder}/names.tsv", "stem string, motif_id string", "\t", comment="#")
+    names = read_motif_map(spark, f"{folder}/names.tsv").withColumnRenamed("motif_md5", "stem")
     ids = names.groupBy("stem").agg(F.expr("min(motif_id) AS motif_id"))
     return files.join(ids, "stem", "left").select("file_name", "motif_id", "content")
 
@@ -132,7 +170,7 @@ def read_motif_tfs(spark: SparkSession, folder: str) -> DataFrame:
         return read_tsv(spark, folder, SCHEMAS["motif_annotations"])
     published = spark.read.csv(folder, sep="\t", quote="", header=True, pathGlobFilter="*.tbl")
     q, identity = "double(motif_similarity_qvalue)", "double(orthologous_identity)"
-    kind = f"""CASE WHEN {q} > 0 THEN 'Motif_similarity_annot'
+    kind = f"""CASE WHEN {q} > 0 THEN '{SIMILARITY}'
                     WHEN {identity} < 1 THEN '{ORTHOLOGY}' ELSE '{DIRECT}' END AS kind"""
     return published.selectExpr(
         "`#motif_id` AS motif_id",

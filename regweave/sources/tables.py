@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from regweave.errors import MissingInputError
 from regweave.filesystem import FileSystem
@@ -22,6 +23,7 @@ SCHEMAS = {
     "cell_annotations": "sample_id bigint, barcode string, cell_type string, cell_group string",
     "matrix_csv_lines": "file_path string, line_no int, line_text string, loaded_at timestamp",
     "genome_chunks": "chrom string, chunk_start bigint, bases string",
+    "genome_fasta_lines": "file_path string, line_no bigint, line_text string",
     "gene_annotations": (
         "transcript_id bigint, gene string, seq_name string, tx_start bigint, tx_end bigint, "
         "strand int, biotype string"
@@ -71,6 +73,13 @@ class Tables:
             return table.repartition(cores, *spread_by)
         return table
 
+    def read_with_extras(self, name: str) -> DataFrame:
+        """A table with whatever columns its files have beyond the declared ones."""
+        declared = self.read(name).schema
+        found = self.spark.read.parquet(self.path(name)).schema
+        extras = [field for field in found if field.name not in declared.names]
+        return self.spark.read.schema(StructType([*declared, *extras])).parquet(self.path(name))
+
     def read_if_present(self, name: str) -> DataFrame:
         """An optional table, without rows if it doesn't exist."""
         if self._files.exists(self.path(name)):

@@ -73,6 +73,20 @@ ODD_ROWS = {
         ("chrOdd", 2000, "TTGACA" * 100),
         ("chrOdd", 3000, "G" * 1000),
     ],
+    "genome_fasta_lines": [
+        ("odd.fa", 1, "ACGT"),
+        ("odd.fa", 2, "> \tchr😀 described\r"),
+        *[("odd.fa", 3, "AC gt\tN\f😀" * 300)] * 2,
+        ("odd.fa", 5000, " >not a header"),
+        ("odd.fa", 20_000, "T" * 888),
+        ("odd.fa", 20_001, ">empty"),
+        ("odd.fa", 20_002, ">empty again"),
+        ("odd.fa", 30_000, "AAAA"),
+        ("odd.fa", 30_001, "> \r"),
+        ("odd.fa", 30_002, "CCCC"),
+        ("odd.fa", 30_003, ">EMPTY"),
+        ("odd.fa", HUGE, "G" * 2000),
+    ],
     "gene_annotations": [
         (-5, "A", "Odd", 1, 1, -1, None),
         (-4, "A", "Odd", 3000, 3000, 1, None),

@@ -27,6 +27,7 @@ RAW_FILES = {
     "matrices/atac+.csv": ",a,b\nchr1:1-5,NA,3\n",
     "cells/cells.tsv": "sample_id\tbarcode\tcell_type\tcell_group\n1\tb\tliver\t\n",
     "genome/genome.fa": ">chr1 first\nACGT\nacg\n",
+    "assemblies/other.fa": ">s\nTT\n",
     "genome/genome.sizes": "chr1\t7\n",
     "genes/genes.tsv": (
         "transcript_id\tgene\tseq_name\ttx_start\ttx_end\tstrand\tbiotype\n"
@@ -85,6 +86,7 @@ def test_every_table_is_imported(tables):
         "atac_counts": [(1, "chr1:1-5", "a", "0.0"), (1, "chr1:1-5", "b", "3.0")],
         "cell_annotations": [(1, "b", "liver", None)],
         "genome_chunks": [("chr1", 0, "ACGTacg")],
+        "genome_fasta_lines": [("other.fa", 1, ">s"), ("other.fa", 2, "TT")],
         "gene_annotations": [(1, "g", "1", 2, 6, -1, "coding")],
         "bed_records": [
             ("catalog", "", "regions.bed", "chr1", 0, 4, "r1"),
@@ -130,7 +132,7 @@ def test_jobs_and_database_tools_run_from_the_command_line(spark, tables, tmp_pa
     "mistake, message",
     [
         (["--set", "scoring.pading=3"], "pading"),
-        (["--set", 'annotation.kinds=["Direct"]'], "annotation kind"),
+        (["--set", 'annotation.direct_kinds=["Direct"]'], "annotation kind"),
         (["--shard", "1/2"], "takes no --shard"),
     ],
 )
@@ -177,7 +179,7 @@ def test_fasta_records_survive_writing_and_splitting(spark, tmp_path, tiny_split
 
 
 def test_a_short_bed_line_is_an_error(spark, tmp_path):
-    with pytest.raises(Exception, match="a.bed has a line with fewer than 3 columns"):
+    with pytest.raises(Exception, match="a.bed has a line with fewer than 4 columns"):
         read_bed(spark, write_files(tmp_path, {"a.bed": "chr1 0 5\n"}), "catalog").collect()
 
 

@@ -4,10 +4,17 @@ import re
 
 import pytest
 
-from regweave.operators import accessibility, resources, tracks
+from regweave.functions.database_names import Shard
+from regweave.operators import accessibility, resources, tracks, wide_csv
+from regweave.operators.databases import ScoreDatabase
 from regweave.operators.intervals import records_of_kind
+from regweave.operators.joins import BROADCAST_LIMIT_SETTING
+from regweave.operators.rankings import full_rankings
 from regweave.operators.tiling import Axis, grid
+from regweave.plans.products.scoring import track_database
+from regweave.plans.run import Run
 from regweave.sources.tables import Tables
+from tests.support import rows
 
 
 @pytest.fixture
@@ -42,6 +49,29 @@ def test_a_grid_broadcasts_nothing(spark, plan_of):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_rankings_shuffle_the_dense_matrix_once(spark, plan_of):
+    entries = spark.createDataFrame([("m", "r", 1.0)], "feature string, target string, score float")
+    tree = plan_of(full_rankings(ScoreDatabase.spanned_by(entries), 1))
+    assert tree[: tree.index("Generate")].count("Exchange") == 1
+
+
+def test_a_file_too_large_to_broadcast_its_header_is_salted(spark, tables, plan_of):
+    lines = wide_csv.content_lines(tables.read("matrix_csv_lines"))
+    expected = rows(wide_csv.long_entries(wide_csv.judge_lines(lines, wide_csv.headers(lines))))
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    try:
+        judged = wide_csv.judge_lines(lines, wide_csv.headers(lines))
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    assert re.search(r"hashpartitioning\(file_path#\d+, _salt", plan_of(judged))
+    assert rows(wide_csv.long_entries(judged)) == expected
+
+
+def test_a_shard_scans_only_its_own_tracks(spark, odd_data, plan_of):
+    plan = plan_of(track_database(Run(spark, odd_data), Shard(1, 4)).entries)
+    assert re.search(r"PushedFilters: .*In\(track_id", plan)
+
+
 def test_copies_of_an_entry_are_merged_before_the_only_shuffle(tables, plan_of):
     plan = plan_of(accessibility.numeric_entries(tables.read("atac_counts")))
     assert shuffles(plan) == 1 and "partial_max" in plan

@@ -104,8 +104,9 @@ def judge_quality(
     ``kept`` also needs both distances within their limits. A distance is null, and passes, if
     the text is too short to judge or there are no references.
 
-    A null text is empty. A null or unknown language is held against its nearest reference. Ids
-    are only carried along, so null and repeated ones are fine; other columns are ignored.
+    A null text is empty. A text whose language is null, unknown or a bad fit is held against its
+    nearest reference. Ids are only carried along, so null and repeated ones are fine. Other
+    columns are ignored.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,17 +162,21 @@ def _report(
     n_words, n_chars = np.diff(words.bounds(len(texts))), classes.sum(axis=1)
     n_repeat_words = _repeated_words(words, len(texts))
     base_failed = rules.base_failed(n_words, n_repeat_words)
-    char_distance, word_distance = _distances(batch["lang"], classes, words.folded(), references)
-    char_distance[n_chars < rules.min_chars_to_judge] = np.nan
-    word_distance[n_words < rules.min_words_to_judge] = np.nan
-
-    def too_far(distance: np.ndarray, limit: float, bins: int, items: np.ndarray) -> np.ndarray:
-        expected = bins / (8 * np.log(2) * np.maximum(items, 1))
-        return distance**2 > limit**2 + rules.noise_allowance * expected
-
+    listed = pa.array({word for own in references.values() for word in own.words}, pa.string())
+    common = _only(words.folded(), listed)
     word_bins = max((len(reference.words) for reference in references.values()), default=0)
-    odd_chars = too_far(char_distance, rules.max_char_distance, len(CLASSES) - 1, n_chars)
-    odd_words = too_far(word_distance, rules.max_word_distance, word_bins, n_words)
+    sizes, bins = np.stack([n_chars, n_words]), np.array([[len(CLASSES) - 1], [word_bins]])
+    judged = sizes >= [[rules.min_chars_to_judge], [rules.min_words_to_judge]]
+    noise = rules.noise_allowance * bins / (8 * np.log(2) * np.maximum(sizes, 1))
+    limits = np.sqrt(np.square([[rules.max_char_distance], [rules.max_word_distance]]) + noise)
+
+    languages = pa.array(list(references), batch["lang"].type)
+    own = pc.index_in(batch["lang"], languages).fill_null(-1).to_numpy()
+    distances = _distances(own, classes, common, references)
+    # A text that doesn't fit its label may just be mislabelled.
+    doubtful = (judged & (distances > limits)).any(axis=0) & ~base_failed
+    distances = _distances(np.where(doubtful, -1, own), classes, common, references)
+    char_distance, word_distance = distances = np.where(judged, distances, np.nan)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
@@ -181,19 +186,25 @@ def _report(
             "n_dup_lines": _repeated_lines(texts),
             "n_repeat_words": n_repeat_words,
             "base_failed": base_failed,
-            "kept": ~(base_failed | odd_chars | odd_words),
+            "kept": ~(base_failed | (distances > limits).any(axis=0)),
             "char_distance": pa.array(char_distance, from_pandas=True),
             "word_distance": pa.array(word_distance, from_pandas=True),
         }
     )
 
 
+def _only(words: Words, listed: pa.Array) -> Words:
+    """The same words, with all that aren't ``listed`` as one null word."""
+    numbers = pc.index_in(words.vocabulary, listed).fill_null(len(listed)).to_numpy()
+    vocabulary = pa.concat_arrays([listed, pa.nulls(1, listed.type)])
+    return words._replace(codes=numbers[words.codes], vocabulary=vocabulary)
+
+
 def _distances(
-    langs: pa.Array, classes: np.ndarray, words: Words, references: Mapping[str, Reference]
+    own: np.ndarray, classes: np.ndarray, words: Words, references: Mapping[str, Reference]
 ) -> np.ndarray:
-    """Both distances of each text from its own reference, or else from the nearest."""
-    own = pc.index_in(langs, pa.array(list(references), langs.type)).fill_null(-1).to_numpy()
-    best = np.full((2, len(langs)), np.nan)
+    """Both distances of each text from its ``own`` reference, or from the nearest if that is -1."""
+    best = np.full((2, len(own)), np.nan)
     for number, reference in enumerate(references.values()):
         applies = (own == number) | (own < 0)
         if not applies.any():
@@ -202,7 +213,7 @@ def _distances(
         bins = pc.index_in(words.vocabulary, listed).fill_null(len(listed)).to_numpy()
         chosen = applies[words.owners]
         found = _histograms(
-            words.owners[chosen], bins[words.codes[chosen]], len(langs), len(listed) + 1
+            words.owners[chosen], bins[words.codes[chosen]], len(own), len(listed) + 1
         )
         by_class = jensen_shannon(classes, reference.class_counts)
         by_word = jensen_shannon(found, reference.word_counts)

@@ -58,6 +58,14 @@ def test_odd_characters_and_odd_words_fail_and_short_texts_are_not_judged(spark)
     assert (result[103].char_distance, result[103].word_distance) == (None, None)
 
 
+def test_a_mislabelled_text_is_held_against_the_language_it_is_in(spark):
+    found = [(k, prose(k, 900)[:: (-1) ** k], "ab"[k % 2]) for k in range(10)]
+    references = language_references(documents(spark, found))
+    mislabelled = documents(spark, [(1, prose(20, 900), "b")])
+    assert rows(judge_quality(mislabelled, references), "kept") == [(True,)]
+    assert rows(judge_quality(mislabelled, {"b": references["b"]}), "kept") == [(False,)]
+
+
 def test_no_documents_and_no_words_give_no_references(spark, no_docs):
     assert judged(no_docs).count() == 0
     assert rows(judged(documents(spark, [(1, None)])), "n_words", "kept") == [(0, False)]

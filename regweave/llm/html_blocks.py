@@ -128,7 +128,8 @@ def _zone_of(tag: str, attributes: str, outer: int) -> int:
         # Headings and sections often take their id from their title.
         titled = outer == ARTICLE and tag not in ("div", "section", "ol", "ul")
         for name in f"{values.get('class', '')} {'' if titled else values.get('id', '')}".split():
-            if not WRAPPER_WORDS & (own := set(re.findall("[a-z]+", name))):
+            own = set(re.findall("[a-z]+", name))
+            if not (own & WRAPPER_WORDS or own > {"content", "sidebar"}):
                 words |= own
     role = values.get("role")
     if tag == "main" or role == "main":

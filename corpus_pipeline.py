@@ -6,9 +6,12 @@ input unchanged, whatever columns they have; the operators' docstrings define th
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from regweave.execution import materialize
+from regweave.execution import build_session, materialize
 from regweave.llm.corpus import read_table
 from regweave.llm.decontamination import drop_contaminated
 from regweave.llm.mixing import mix_documents
@@ -53,7 +56,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    return _apply(spark, sf_dir, STAGES)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+    docs, stored = read_table(spark, sf_dir, "documents"), []
+    for _, stage in stages:
+        docs = materialize(stage(spark, docs, sf_dir), replacing=stored)
+        stored = [docs]
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The command line, which writes the token files to a folder of the caller's choice."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("tokens", help="empty folder for the token files")
+    parser.add_argument("--tokenizer-dir", help="by default $TOKENIZER_DIR")
+    options = parser.parse_args(arguments)
+    mixed = _apply(build_session(), options.data, STAGES[:-1])
+    stored = export_tokens(mixed, options.tokens, options.tokenizer_dir)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -35,7 +35,7 @@ ship_with_tasks(__name__)
 
 THRESHOLD = 0.7
 STEM_LENGTHS = range(3, 10)
-SENTENCE_BIAS = -5.0
+SENTENCE_BIAS = -3.0
 
 # Sentence ends become line feeds and other punctuation spaces, so no offset moves.
 _SEPARATORS = bytes.maketrans(
@@ -53,7 +53,12 @@ class Training:
     max_cues: int = 3000
     # A cue must be this many times as frequent in toxic documents as in others.
     min_lift: float = 3.0
-    sparsity: float = 0.4
+    # Missing a toxic document costs this many times as much as a false alarm.
+    toxic_weight: float = 4.0
+    # What a unit of weight costs. Rare cues fit chance more easily in a larger sample, so they
+    # pay extra: the root of the number of toxic documents, over those that have the cue.
+    sparsity: float = 0.2
+    rarity_cost: float = 1.2
     steps: int = 400
     step_size: float = 0.15
 
@@ -81,7 +86,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     sample, drawn, labelled = _sample(docs, labels, training)
     if not all(drawn):
         return ToxicityModel([], np.zeros(0), 0.0)
-    cues, lifts = _screen_cues(sample, drawn, training)
+    cues, lifts, support = _screen_cues(sample, drawn, training)
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_bags(batch, cues) for batch in small_batches(batches))
@@ -89,7 +94,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     schema = "digest binary, toxic boolean, sentences array<int>, cues array<int>"
     examples = sample.mapInArrow(bags, schema).toArrow().sort_by("digest")
     stands_for = np.array(labelled) / drawn
-    weights, leak = _fit(examples, stands_for / stands_for.min(), np.log(lifts), training)
+    class_weights = stands_for / stands_for.min() * [1, training.toxic_weight]
+    costs = training.sparsity + training.rarity_cost * np.sqrt(drawn[1]) / support
+    weights, leak = _fit(examples, class_weights, np.log(lifts), costs, training)
     used = np.flatnonzero(weights)
     return ToxicityModel([cues[k] for k in used], weights[used], leak)
 
@@ -153,14 +160,15 @@ def _sample(
 
 def _screen_cues(
     sample: DataFrame, drawn: list[int], training: Training
-) -> tuple[list[str], np.ndarray]:
-    """The cues that say most for toxicity on their own, with their lifts."""
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The cues that say most for toxicity on their own, their lifts and their toxic documents."""
     counts = sample.mapInArrow(_count_cues, "cue string, clean long, toxic long").groupBy("cue")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     lift = (F.col("toxic") / drawn[1]) / ((F.col("clean") + 1) / (drawn[0] + 1))
     likely = counts.withColumn("lift", lift).where(f"toxic > 1 AND lift >= {training.min_lift}")
     best = likely.orderBy(F.expr("toxic * ln(lift)").desc(), "cue").take(training.max_cues)
-    return [row.cue for row in best], np.array([row.lift for row in best])
+    lifts, support = np.array([(row.lift, row.toxic) for row in best]).reshape(-1, 2).T
+    return [row.cue for row in best], lifts, support
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,11 +188,15 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(batch: pa.RecordBatch, cues: list[str]) -> pa.RecordBatch:
-    """Per document, every occurrence of a cue and the number of its sentence."""
+    """Per document, its cues and their sentences. A repeated word is no new evidence."""
     sentences = _split_sentences(batch["text"])
-    numbers = _cue_numbers(sentences.words.vocabulary, cues)[sentences.words.codes]
+    words, by_word = sentences.words, _cue_numbers(sentences.words.vocabulary, cues)
+    cued = np.flatnonzero((by_word >= 0).any(axis=1)[words.codes])
+    uses = sentences.documents[words.owners[cued]] << 32 | words.codes[cued]
+    cued = np.sort(cued[np.unique(uses, return_index=True)[1]])
+    numbers = by_word[words.codes[cued]]
     found = numbers >= 0
-    places = sentences.words.owners[np.nonzero(found)[0]]
+    places = words.owners[cued][np.nonzero(found)[0]]
     documents = sentences.documents[places]
     bounds = np.searchsorted(documents, np.arange(len(batch) + 1)).astype(np.int32)
     within = (places - run_starts(sentences.documents)[documents]).astype(np.int32)
@@ -194,7 +206,11 @@ def _bags(batch: pa.RecordBatch, cues: list[str]) -> pa.RecordBatch:
 
 
 def _fit(
-    examples: pa.Table, class_weights: np.ndarray, start: np.ndarray, training: Training
+    examples: pa.Table,
+    class_weights: np.ndarray,
+    start: np.ndarray,
+    costs: np.ndarray,
+    training: Training,
 ) -> tuple[np.ndarray, float]:
     """Maximize the labels' noisy-or likelihood over non-negative, sparse weights, by Adam."""
     toxic = examples["toxic"].to_numpy()
@@ -209,7 +225,7 @@ def _fit(
         hazard = leak + np.bincount(documents, _hazard(evidence), len(toxic))
         by_document = importance * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_sentence = by_document[documents] / (1 + np.exp(-SENTENCE_BIAS - evidence))
-        by_cue = np.bincount(cues, by_sentence[sentences], len(weights)) + training.sparsity
+        by_cue = np.bincount(cues, by_sentence[sentences], len(weights)) + costs
         return np.append(by_cue, by_document.sum() * leak)
 
     # The last parameter is the logarithm of the leak, which alone must never reject a text.

@@ -132,7 +132,8 @@ def _fit_in_rounds(started: DataFrame, growth: Growth) -> DataFrame:
         ensemble = Ensemble(**from_bytes(model["ensemble"][0]))
         for earlier in range(level):
             cells.descend(ensemble, earlier, growth)
-        return block.select(BATCH).append_column("packed", [[cells.tally().tobytes()]])
+        tallies = cells.tally(growth).astype(np.float64)
+        return block.select(BATCH).append_column("packed", [[tallies.tobytes()]])
 
     def grow(level: int, tallies: pa.Table, model: pa.Table) -> pa.Table:
         ensemble = Ensemble(**from_bytes(model["ensemble"][0]))

@@ -1,8 +1,8 @@
 """Boosted regression trees (Friedman 2001) for a batch of genes, grown a level at a time.
 
 :class:`Cells` tallies some cells for every candidate split, and :class:`Ensemble` picks splits
-from the tallies of all cells. Residuals are whole multiples of a tiny step, so tallies add up to
-the same bits however the cells are divided.
+from the tallies of all cells. Residuals are tallied in whole multiples of a small step, so the
+sums have the same bits however the cells are divided.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from regweave.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-RESIDUAL_STEP = 2.0**-24
-
 # A split must remove this share of a gene's total squared error to be more than rounding noise.
 SMALLEST_GAIN = 1e-6
 
@@ -33,6 +31,8 @@ class Growth(NamedTuple):
     predictor_share: float
     min_leaf_cells: int
     seed: int
+    step: float = 2.0**-10
+    """A power of two, in standard deviations of the gene."""
 
     @property
     def n_levels(self) -> int:
@@ -54,13 +54,13 @@ class Ensemble(NamedTuple):
     @classmethod
     def unfitted(cls, owners: np.ndarray, linked: np.ndarray, growth: Growth) -> Ensemble:
         shape = growth.trees, 2**growth.depth, linked.shape[1]
-        splits, leaves = np.zeros(shape, np.int32), np.zeros(shape)
+        splits, leaves = np.zeros(shape, np.int32), np.zeros(shape, np.float32)
         return cls(owners, linked, splits, leaves, np.zeros(linked.shape))
 
     def grow(self, level: int, tallies: np.ndarray, growth: Growth) -> None:
         """Give each node of ``level``, counted through all trees, its best split."""
         tree, depth = divmod(level, growth.depth)
-        cells, sums = tallies.reshape(2, 2**depth, -1, len(self.owners))
+        cells, sums = np.float32(tallies).reshape(2, 2**depth, -1, len(self.owners))
         n, total = cells[..., [EVERY_CELL]], sums[..., [EVERY_CELL]]
         draws = np.random.default_rng([growth.seed, level]).random((len(n), *self.linked.T.shape))
         offered = (self.linked.T & (draws < growth.predictor_share))[..., self.owners]
@@ -76,7 +76,7 @@ class Ensemble(NamedTuple):
             upper_n, upper = (np.take_along_axis(t, best[..., None], 2) for t in (cells, sums))
             sizes = np.maximum(np.concatenate([n - upper_n, upper_n]), 1)
             means = np.concatenate([total - upper, upper]) / sizes
-            self.leaves[tree] = _in_steps(growth.learning_rate * means[..., 0])
+            self.leaves[tree] = growth.learning_rate * means[..., 0]
 
 
 class Cells:
@@ -86,17 +86,23 @@ class Cells:
     """
 
     def __init__(self, above: np.ndarray, y: np.ndarray) -> None:
-        self._above, self._weights = above, above.T.astype(float)
-        self._residuals = np.ascontiguousarray(_in_steps(y))
-        self._nodes = np.ones((1, *y.shape), bool)
-        self._root_counts = self._weights.sum(axis=0)
-        self._tallied = self._of_parents = None
+        self._above = above.astype(np.float32)
+        self._residuals = np.ascontiguousarray(y, np.float32)
+        self._nodes = np.ones((1, *y.shape), np.float32)
+        self._root_counts = self._above.sum(axis=1)
+        self._tallied = self._of_parents = self._rounded = None
 
-    def tally(self) -> np.ndarray:
+    def tally(self, growth: Growth) -> np.ndarray:
         """``[2, node, gene, split]``: the cells above each split, and their residuals' sum."""
-        nodes = self._nodes if self._of_parents is None else self._nodes[len(self._nodes) // 2 :]
-        sums = self._sum_above(nodes * self._residuals)
-        counts = self._root_counts if len(self._nodes) == 1 else self._sum_above(nodes * 1.0)
+        if self._of_parents is None:
+            nodes, steps = self._nodes, np.rint(self._residuals / growth.step)
+            # 32 bits are faster, and just as exact while no sum can outgrow them.
+            is_exact = np.abs(steps).sum(axis=1, dtype=float).max() < 2**24
+            self._rounded = steps * (np.float32 if is_exact else np.float64)(growth.step)
+        else:
+            nodes = self._nodes[len(self._nodes) // 2 :]
+        sums = self._sum_above(nodes * self._rounded)
+        counts = self._root_counts if len(self._nodes) == 1 else self._sum_above(nodes)
         self._tallied = np.stack([np.broadcast_to(counts, sums.shape), sums])
         if self._of_parents is not None:
             self._tallied = np.hstack([self._of_parents - self._tallied, self._tallied])
@@ -104,27 +110,24 @@ class Cells:
 
     def descend(self, ensemble: Ensemble, level: int, growth: Growth) -> None:
         """Follow the splits of ``level``. At the leaves, take the tree off the residuals."""
-        tree, depth = divmod(level, growth.depth)
-        upper = self._above[ensemble.splits[tree, 2**depth : 2 ** (depth + 1)]] & self._nodes
-        self._nodes = np.concatenate([self._nodes & ~upper, upper])
-        self._of_parents, self._tallied = self._tallied, None
-        if depth + 1 == growth.depth:
-            for leaf, value in zip(self._nodes, ensemble.leaves[tree]):
-                self._residuals -= leaf * value[:, None]
+        tree, n = level // growth.depth, len(self._nodes)
+        children = np.empty((2 * n, *self._residuals.shape), np.float32)
+        upper = self._above.take(ensemble.splits[tree, n : 2 * n], 0, children[n:], "clip")
+        upper *= self._nodes
+        np.subtract(self._nodes, upper, out=children[:n])
+        self._nodes, self._of_parents, self._tallied = children, self._tallied, None
+        if 2 * n == 2**growth.depth:
+            self._residuals -= np.einsum("ng,ngc->gc", ensemble.leaves[tree], children)
             self._nodes, self._of_parents = np.ones_like(upper[:1]), None
 
     def _sum_above(self, values: np.ndarray) -> np.ndarray:
         n_nodes, n_genes, n_cells = values.shape
-        sums = values.reshape(n_nodes * n_genes, n_cells) @ self._weights
+        sums = values.reshape(n_nodes * n_genes, n_cells) @ self._above.T
         return sums.reshape(n_nodes, n_genes, -1)
 
 
 def fit(ensemble: Ensemble, cells: Cells, growth: Growth) -> None:
     """Grow all trees on ``cells``, which are all that there are."""
     for level in range(growth.n_levels):
-        ensemble.grow(level, cells.tally(), growth)
+        ensemble.grow(level, cells.tally(growth), growth)
         cells.descend(ensemble, level, growth)
-
-
-def _in_steps(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / RESIDUAL_STEP) * RESIDUAL_STEP

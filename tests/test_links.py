@@ -137,7 +137,7 @@ def test_boosting_uses_only_candidate_links_and_repeats_itself(matrices, links):
 def test_batched_trees_equal_trees_grown_one_by_one():
     random = np.random.default_rng(3)
     x, y = random.integers(0, 5, (200, 4)).astype(float), random.normal(size=(200, 3))
-    growth = trees.Growth(5, 3, learning_rate=0.1, predictor_share=1.0, min_leaf_cells=10, seed=0)
+    growth = trees.Growth(5, 3, 0.1, predictor_share=1.0, min_leaf_cells=10, seed=0, step=2.0**-24)
     expected = np.zeros((4, 3))
 
     def error(values):

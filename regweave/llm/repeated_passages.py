@@ -42,6 +42,11 @@ STRETCH_BITS = 12
 MOST_CROWDED_ANCHORS = 100_000
 CORPUS_BYTES_PER_BUCKET = 16 << 20
 
+# Induction goes through periodic text one period at a time. Short pieces, set apart by a byte that
+# UTF-8 lacks, let it go through all of them side by side.
+WINDOWS_PER_PIECE = 1680
+SEPARATOR = "X'FF'"
+
 ROUTED = "text_hash long, first int, stop int, home long"
 NO_WINDOW, EARLIEST, REPEAT = 0, 1, 2
 
@@ -235,8 +240,9 @@ def _cut_pieces(
     cuts = materialize(texts.join(cuts, "text_hash").select("earliest.key", "cuts"))
     wanted = rows.join(broadcast_if_small(cuts, "80 + 40 * size(cuts)"), "key")
     pieces = wanted.selectExpr("doc_id", "key", "binary(text) AS bytes", "inline(cuts)")
-    piece = f"substring(bytes, first + 1, stop - first + {width - 1}) AS piece"
-    return materialize(pieces.selectExpr("doc_id", "key", "first", "shard", piece))
+    pieces = pieces.selectExpr("*", f"explode(sequence(first, stop - 1, {WINDOWS_PER_PIECE})) at")
+    piece = f"substring(bytes, at + 1, least(stop - at, {WINDOWS_PER_PIECE}) + {width - 1}) piece"
+    return materialize(pieces.selectExpr("doc_id", "key", "at AS first", "shard", piece))
 
 
 def _repeats_in_pieces(pieces: DataFrame, width: int, workspace: Workspace) -> DataFrame:
@@ -254,6 +260,7 @@ def _repeats_in_pieces(pieces: DataFrame, width: int, workspace: Workspace) -> D
     in_order = Window.partitionBy("shard").orderBy(F.col("doc_id").asc_nulls_last(), "key", "first")
     whole_shard = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shards = distribute(distinct, "shard", waves=4)
+    shards = shards.withColumn("piece", F.expr(f"concat(piece, {SEPARATOR})"))
     shards = shards.withColumn("shard_bytes", F.sum(F.length("piece")).over(whole_shard))
     shards = shards.sortWithinPartitions("shard", F.col("doc_id").asc_nulls_last(), "key", "first")
 
@@ -281,7 +288,7 @@ def _search_shard(
     origins, filled = [], 0
     for part in chain([opening], parts):
         data, bounds = raw_bytes(part["piece"])
-        stretches = np.stack([np.diff(bounds) - (width - 1), np.full(len(part), width - 1)], axis=1)
+        stretches = np.stack([np.diff(bounds) - width, np.full(len(part), width)], axis=1)
         kinds = np.tile(np.array([EARLIEST, NO_WINDOW], np.uint8), len(part))
         text.symbols[filled : filled + len(data)] = data
         states[filled : filled + len(data)] = np.repeat(kinds, stretches.ravel())

@@ -92,7 +92,8 @@ def test_removal_matches_brute_force(spark, width, sharding, as_if_large):
 
 def test_odd_rows_lose_only_what_came_earlier(spark, odd_docs, no_docs):
     long_text = odd_rows()[3][1]
-    docs = odd_docs.unionByName(documents(spark, [(None, f"#{long_text}")] * 2), True)
-    expected = [(row[1] or "").encode() for row in odd_rows()] + [b"#"] * 2
+    more = [*[(None, f"#{long_text}")] * 2, (7, "z" * 1_000_000), (8, "echo " * 200_000)]
+    docs = odd_docs.unionByName(documents(spark, more), True)
+    expected = [(row[1] or "").encode() for row in odd_rows()] + [b"#", b"#", b"z", b"echo "]
     assert rows(remove_repeats(docs), "kept") == sorted((kept,) for kept in expected)
     assert remove_repeats(no_docs).count() == 0

@@ -4,14 +4,15 @@ Markup gives away some page furniture (see ``html_blocks``). The rest shows by r
 pages of a host are joined into one stream of words, and its suffix array brings equal phrases
 together. Blocks covered by phrases that many distinct pages share are removed.
 
-A large host is cut into shards. A phrase on a given share of the host's pages reaches that share
-in at least one shard, so the shards nominate phrases and then all count them. The result is the
-same however a host is cut. All three passes read one shuffle of the text.
+A large host is cut into shards, which report the phrases that reach half the required share of
+their pages. What they leave out adds up to less than that half, so only phrases whose reports
+make up the other half can qualify. All shards then count those few exactly, and the result is the
+same however a host is cut. The three passes read one shuffle of the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,11 +39,16 @@ ship_with_tasks(__name__)
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
 SHARD = ["host", "shard"]
+PHRASE = ["host", "n_shards", "phrase"]
+COUNTS = "host string, n_shards long, phrase long, holders long, pages long"
+
+# A shard of very few pages would have to report every phrase in it.
+USEFUL_SHARD_PAGES = 64
 
 
 @dataclass(frozen=True)
 class Boilerplate:
-    """What counts as boilerplate. ``shard_bytes`` only sizes the tasks."""
+    """What counts as boilerplate. ``shard_bytes`` only bounds the tasks."""
 
     phrase_words: int = 5
     min_pages: int = 3
@@ -51,7 +57,7 @@ class Boilerplate:
     min_share_in_article: float = 0.6
     # The share of a block's words that repeated phrases must cover.
     min_cover: float = 0.7
-    shard_bytes: int = 2 << 20
+    shard_bytes: int = 8 << 20
 
 
 class _Stream(NamedTuple):
@@ -77,16 +83,17 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     """
     shards = _shards(pages, rules.shard_bytes)
 
-    def with_phrases(phrases: DataFrame, work, schema: str) -> DataFrame:
-        copies = phrases.selectExpr("host", "explode(sequence(0L, n_shards - 1)) AS shard", "*")
-        copies = copies.toDF("host", "shard", "_host", *phrases.columns[1:]).drop("_host")
+    def with_phrases(phrases: DataFrame, work: Callable, schema: str) -> DataFrame:
+        copies = phrases.selectExpr("*", "explode(sequence(0L, n_shards - 1))")
+        copies = copies.toDF(*phrases.columns, "shard")
         paired = shards.groupBy(*SHARD).cogroup(distribute(copies, *SHARD).groupBy(*SHARD))
         return paired.applyInArrow(lambda shard, wanted: work(shard, wanted, rules), schema)
 
-    phrase = "host string, n_shards long, phrase long"
-    nominated = shards.groupBy(*SHARD).applyInArrow(lambda shard: _nominate(shard, rules), phrase)
-    counts = with_phrases(nominated.distinct(), _count, f"{phrase}, holders long, pages long")
-    totals = counts.groupBy("host", "n_shards", "phrase").agg(
+    reports = shards.groupBy(*SHARD).applyInArrow(lambda shard: _report(shard, rules), COUNTS)
+    reported = reports.groupBy(*PHRASE).agg(F.expr("sum(holders) / max(pages) AS share"))
+    possible = reported.where(F.col("share") >= rules.min_share / 2).drop("share")
+    counts = with_phrases(possible, _count, COUNTS)
+    totals = counts.groupBy(*PHRASE).agg(
         F.sum("holders").alias("holders"), F.expr("sum(holders) / sum(pages) AS share")
     )
     common = (F.col("holders") >= rules.min_pages) & (F.col("share") >= rules.min_share)
@@ -120,12 +127,17 @@ def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
         F.regexp_extract(F.lower(whole_text("url")), HOST, 1).alias("host"),
         whole_text("html").alias("text"),
     )
-    sizes = rows.groupBy("host").agg(F.sum(F.octet_length("text") + 100).alias("size"))
+    sizes = rows.groupBy("host").agg(
+        F.expr("sum(octet_length(text) + 100) AS size"),
+        F.expr("count(DISTINCT xxhash64(page_id, url)) AS pages"),
+    )
     sizes = materialize(sizes)
-    # Small inputs get smaller shards, so that a large host still spreads over all tasks.
+    # Shards are smaller than they may be if that spreads a large host over all tasks.
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = min(shard_bytes, (sizes.agg(F.sum("size")).first()[0] or 0) // (4 * tasks) + 1)
-    large = sizes.where(F.col("size") > limit).selectExpr("host", f"ceil(size / {limit}) AS n")
+    usual = min(shard_bytes, (sizes.agg(F.sum("size")).first()[0] or 0) // tasks) // 4 + 1
+    wanted = f"least(size / {usual}, pages / {USEFUL_SHARD_PAGES})"
+    n_shards = f"ceil(greatest({wanted}, size / {shard_bytes})) AS n_shards"
+    large = sizes.selectExpr("host", "pages", n_shards).where("n_shards > 1")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -136,7 +148,7 @@ def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     schema = "page_id long, url string, host string, text string, in_article boolean"
     parsed = rows.mapInArrow(read, schema).withColumn("page", F.xxhash64("page_id", "url", "text"))
     counted = salted_join(parsed, large, "host", F.col("page"), "64 + length(host)", "left")
-    placed = counted.withColumn("n_shards", F.coalesce("n", F.lit(1))).drop("n")
+    placed = counted.fillna(1, ["n_shards", "pages"])
     return distribute(placed.withColumn("shard", F.pmod("page", "n_shards")), *SHARD)
 
 
@@ -168,8 +180,8 @@ def _find(stream: _Stream, wanted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return starts, numbers[starts].astype(np.int64)
 
 
-def _nominate(shard: pa.Table, rules: Boilerplate) -> pa.Table:
-    """The phrases that a large enough share of this shard's pages hold."""
+def _report(shard: pa.Table, rules: Boilerplate) -> pa.Table:
+    """This shard's frequent phrases and their holders, beside the host's least number of pages."""
     texts = _distinct_texts(shard)
     stream = _stream(texts, rules.phrase_words)
     suffixes, ranks = suffix_array(stream.words.codes, rules.phrase_words)
@@ -178,19 +190,19 @@ def _nominate(shard: pa.Table, rules: Boilerplate) -> pa.Table:
     leaders = run_starts(ranks)
     holders = _distinct_pages(ranks, stream.pages[suffixes], 0)[ranks[leaders]]
     least = rules.min_pages if shard["n_shards"][0].as_py() == 1 else 1
-    common = (holders >= least) & (holders / len(texts) >= rules.min_share)
-    phrases = stream.phrases[suffixes[leaders[common]]]
-    return pa.table({**repeated_key(shard, ["host", "n_shards"], len(phrases)), "phrase": phrases})
+    common = (holders >= least) & (holders / len(texts) >= rules.min_share / 2)
+    found = {"phrase": stream.phrases[suffixes[leaders[common]]], "holders": holders[common]}
+    return pa.table(repeated_key(shard, ["host", "n_shards", "pages"], common.sum()) | found)
 
 
 def _count(shard: pa.Table, wanted: pa.Table, rules: Boilerplate) -> pa.Table:
-    """How many of this shard's pages hold each nominated phrase."""
+    """How many of this shard's pages hold each wanted phrase."""
     texts, holders = _distinct_texts(shard), np.zeros(len(wanted), np.int64)
     if len(wanted) and len(texts):
         stream = _stream(texts, rules.phrase_words)
         starts, numbers = _find(stream, wanted)
         holders = _distinct_pages(numbers, stream.pages[starts], len(wanted))
-    counted = wanted.select(["host", "n_shards", "phrase"]).append_column("holders", [holders])
+    counted = wanted.select(PHRASE).append_column("holders", [holders])
     return counted.append_column("pages", [np.full(len(wanted), len(texts))])
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 from regweave.execution import ship_with_tasks
 
@@ -23,6 +26,7 @@ BLOCK_TAGS = set(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
+CONTAINER_TAGS = {"div", "section", "td"}
 # Tags whose end may be left out, with the start tags that then end them.
 ENDED_BY = {
     "p": BLOCK_TAGS - {"br"},
@@ -57,6 +61,29 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _TELLING = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 
 
+class _Block(NamedTuple):
+    zone: int
+    text: str
+    is_headline: bool
+
+
+class _Container(NamedTuple):
+    """The numbers of an element's blocks. Siblings with the same markup have the same ``look``."""
+
+    blocks: range
+    look: tuple
+
+
+class _Element(NamedTuple):
+    """An open element. ``block_tag`` is the nearest block tag at or above it."""
+
+    tag: str
+    attributes: str
+    zone: int
+    block_tag: str
+    first_block: int
+
+
 def main_blocks(page: str) -> tuple[list[str], bool]:
     """The blocks that may be main text, in page order, and whether an article holds them."""
     reader = _Reader()
@@ -69,62 +96,90 @@ def main_blocks(page: str) -> tuple[list[str], bool]:
             reader.start(tag.lower(), attributes)
         if text:
             reader.text(text)
-    reader.finish_block()
-    best = max((zone for zone, _ in reader.blocks), default=BODY)
-    return [text for zone, text in reader.blocks if zone == best], best == ARTICLE
+    reader.end("")
+    best = max((block.zone for block in reader.blocks), default=BODY)
+    blocks = {number: block for number, block in enumerate(reader.blocks) if block.zone == best}
+    numbers = blocks if best == ARTICLE else _under_headline(blocks, reader.containers)
+    return [blocks[number].text for number in numbers if number in blocks], best == ARTICLE
+
+
+def _under_headline(blocks: dict[int, _Block], containers: list[_Container]) -> Iterable[int]:
+    """The blocks of the smallest container with the headline and most of the text, if any.
+
+    Later siblings that look the same continue it. Other ones hold comments and the like.
+    """
+    headline = next((number for number, block in blocks.items() if block.is_headline), -1)
+    sizes = (len(blocks[n].text) if n in blocks else 0 for n in range(max(blocks, default=0) + 1))
+    before = [0, *accumulate(sizes)]
+    for place, (numbers, look) in enumerate(containers):
+        if headline in numbers and len(numbers) > 1:
+            held = before[min(numbers.stop, len(before) - 1)] - before[numbers.start]
+            if 2 * held > before[-1]:
+                return chain(*(other.blocks for other in containers[place:] if other.look == look))
+    return blocks
 
 
 class _Reader:
     """Follows the open elements of possibly malformed markup, and gathers blocks of text."""
 
     def __init__(self) -> None:
-        self.blocks: list[tuple[int, str]] = []
-        # Per open element: its tag, its zone and the nearest block tag at or above it.
-        self._open = [("", BODY, "")]
-        self._counts: Counter[str] = Counter()
+        self.blocks: list[_Block] = []
+        self.containers: list[_Container] = []
+        # The outermost element has the empty tag, and ends with the page.
+        self._open = [_Element("", "", BODY, "", 0)]
+        self._counts = Counter([""])
         self._pieces: list[str] = []
         self._linked, self._zone = 0, FURNITURE
 
     def start(self, tag: str, attributes: str) -> None:
-        while tag in ENDED_BY.get(self._open[-1][2], ()):
-            self.end(self._open[-1][2])
-        _, zone, block_tag = self._open[-1]
+        while tag in ENDED_BY.get(self._open[-1].block_tag, ()):
+            self.end(self._open[-1].block_tag)
+        _, _, zone, block_tag, _ = self._open[-1]
         if tag in BLOCK_TAGS:
             block_tag = tag
-            self.finish_block()
+            self._finish_block()
         if tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            self._open.append((tag, _zone_of(tag, attributes, zone), block_tag))
+            zone = _zone_of(tag, attributes, zone)
+            self._open.append(_Element(tag, attributes, zone, block_tag, len(self.blocks)))
             self._counts[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
-            self.finish_block()
+        if tag in BLOCK_TAGS or not tag:
+            self._finish_block()
         closed = None if self._counts.get(tag) else tag
         while closed != tag:
-            closed = self._open.pop()[0]
+            closed, attributes, _, _, first_block = self._open.pop()
             self._counts[closed] -= 1
+            if closed in CONTAINER_TAGS:
+                parent = len(self._open), self._open[-1].first_block
+                look = parent, closed, _attribute_values(attributes).get("class")
+                self.containers.append(_Container(range(first_block, len(self.blocks)), look))
 
     def text(self, text: str) -> None:
-        zone = self._open[-1][1]
+        zone = self._open[-1].zone
         if zone != FURNITURE:
             self._pieces.append(html.unescape(text))
             self._zone = max(self._zone, zone)
             if self._counts.get("a"):
                 self._linked += len(self._pieces[-1].strip())
 
-    def finish_block(self) -> None:
+    def _finish_block(self) -> None:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
             if text and (self._zone == ARTICLE or self._linked <= MOST_LINK_SHARE * len(text)):
-                self.blocks.append((self._zone, text))
+                self.blocks.append(_Block(self._zone, text, self._open[-1].block_tag == "h1"))
             self._pieces, self._linked, self._zone = [], 0, FURNITURE
 
 
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+
+
 def _zone_of(tag: str, attributes: str, outer: int) -> int:
     """The zone of an element that opens in the zone ``outer``."""
     values, words = {}, set()
     if attributes and _TELLING.search(attributes) and tag not in ("html", "body"):
-        values = {name: "".join(rest) for name, *rest in _ATTRIBUTE.findall(attributes.lower())}
+        values = _attribute_values(attributes)
         # Headings and sections often take their id from their title.
         titled = outer == ARTICLE and tag not in ("div", "section", "ol", "ul")
         for name in f"{values.get('class', '')} {'' if titled else values.get('id', '')}".split():
@@ -141,4 +196,4 @@ def _zone_of(tag: str, attributes: str, outer: int) -> int:
         return FURNITURE
     if tag == "article" or role == "article":
         return ARTICLE
-    return max(outer, MAIN) if words & CONTENT_WORDS and tag in ("div", "section", "td") else outer
+    return max(outer, MAIN) if words & CONTENT_WORDS and tag in CONTAINER_TAGS else outer

@@ -23,6 +23,8 @@ MARKUP = {
         "See this for more"
     ],
     "<form><p>search</p><main><p>A</p></main></form><p>elsewhere": ["A"],
+    "<div class=a>x</div><div class=b><h1>T</h1><p>The story</p></div><div class=c>Buy</div>"
+    "<div class=b>End</div><div class=d><div class=b>Hi": ["T", "The story", "End"],
     "plain &lt;text&gt; <b": ["plain <text>"],
 }
 

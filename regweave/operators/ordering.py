@@ -73,16 +73,22 @@ def colocate(frame: DataFrame, keys: Sequence[str], bound: int | None = None) ->
 
 
 def number_rows(
-    frame: DataFrame, keys: Sequence[str], order: Order, name: str, bound: int | None = None
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str,
+    bound: int | None = None,
+    dropping: Sequence[str] = (),
 ) -> DataFrame:
     """Add the bigint column ``name``, which numbers each group's rows from 0.
 
     ``bound`` is a known limit on the size of a group; without it the groups are measured.
+    ``dropping`` names columns that only serve the order, and needn't be stored after it.
     """
     if fits_one_task(frame, keys, bound):
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return frame.withColumn(name, position - F.expr("1L"))
-    return number_pieces(_sliced(frame, keys, order), keys, name)
+        return frame.withColumn(name, position - F.expr("1L")).drop(*dropping)
+    return number_pieces(_sliced(frame, keys, order, dropping), keys, name)
 
 
 def number_pieces(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -159,14 +165,16 @@ def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sliced(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _sliced(
+    frame: DataFrame, keys: Sequence[str], order: Order, dropping: Sequence[str] = ()
+) -> DataFrame:
     """Sorted rows with their ``_slice`` and a ``_row`` id that is consecutive within it.
 
     Range boundaries come from a sample, so the result is stored: all readers see the same cut.
     """
     arranged = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     return materialize(
-        arranged.selectExpr(
+        arranged.drop(*dropping).selectExpr(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
         )
     )

@@ -29,7 +29,8 @@ def rank_scores(scores: DataFrame, feature_keys: list[str], seed: int, bound: in
     name, and a feature's ranking is the same whichever other features are ranked with it.
     """
     shuffled = scores.withColumn("shuffled", shuffle_key(seed, *feature_keys, "target"))
-    ranked = number_rows(shuffled, feature_keys, [F.desc("score"), "shuffled"], "rank", bound)
+    order = [F.desc("score"), "shuffled"]
+    ranked = number_rows(shuffled, feature_keys, order, "rank", bound, dropping=["shuffled"])
     return ranked.selectExpr(*feature_keys, "target", "score", "int(rank) AS rank")
 
 

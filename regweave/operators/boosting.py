@@ -50,7 +50,8 @@ def with_importance(
     ``all_linked`` says that ``links`` join every predictor with every other target, which saves
     sending them to the tasks.
     """
-    growth = Growth(*((asdict(settings) | {"seed": seed})[name] for name in Growth._fields))
+    shape = {name: value for name, value in asdict(settings).items() if name in Growth._fields}
+    growth = Growth(**shape, seed=seed)
     wanted = links.selectExpr("sample_id", "predictor AS feature")
     used = predictors if all_linked else predictors.restricted(wanted)
     started = map_blocks(

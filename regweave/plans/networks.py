@@ -47,6 +47,8 @@ class Step:
     optional: bool = False
 
 
+PAIRED = (matrices.paired_cells, matrices.paired_expression, matrices.paired_accessibility)
+
 STEPS = {
     "expression": Step([matrices.expression], ["rna_counts"]),
     "accessibility": Step([matrices.accessibility], matrices.CLEANING),
@@ -57,9 +59,19 @@ STEPS = {
     "motif_database": Step(
         [write_peak_database], [*matrices.CLEANING, "genome_chunks", "motif_files"], optional=True
     ),
-    "pairing": Step([matrices.paired_cells, report_pairing], ["rna_counts", "atac_counts"]),
+    "pairing": Step([*PAIRED, report_pairing], ["rna_counts", "atac_counts"]),
     "regulons": Step(
-        [inference.cistromes, inference.direct_regulons],
+        [
+            inference.search_space,
+            inference.tf_correlations,
+            inference.peak_correlations,
+            inference.tf_importances,
+            inference.peak_importances,
+            enrichment.ranking_hits,
+            enrichment.contrast_hits,
+            inference.cistromes,
+            inference.direct_regulons,
+        ],
         [*matrices.CLEANING, "gene_annotations", "motif_scores", "motif_annotations"],
     ),
     "bundle": Step([inference.bundle_manifest], ["motif_annotations"], optional=True),
@@ -69,11 +81,7 @@ DEFAULT_STEPS = tuple(name for name, step in STEPS.items() if not step.optional)
 
 # Each stage of inference with its product, followed by the side products that later stages read.
 STAGES = {
-    "multiome_pair": (
-        matrices.paired_cells,
-        matrices.paired_expression,
-        matrices.paired_accessibility,
-    ),
+    "multiome_pair": PAIRED,
     "search_space": (inference.search_space,),
     "enrichment_by_ranking": (enrichment.ranking_enrichment, enrichment.ranking_hits),
     "enrichment_by_contrast_balanced": (enrichment.contrast_enrichment, enrichment.contrast_hits),

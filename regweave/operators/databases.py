@@ -75,7 +75,7 @@ class ScoreDatabase:
         band = F.expr(f"int(pmod(xxhash64(target), {n_bands})) AS band")
         bands = self.targets.groupBy(band).agg(F.collect_list("target").alias("targets"))
         stored = self.entries.groupBy(*keys, band).agg(
-            F.expr("collect_list(struct(target, score, true AS is_stored)) AS stored")
+            F.expr("collect_list(struct(target, score)) AS stored")
         )
         numbers = self.targets.sparkSession.range(n_bands).selectExpr("int(id) AS band")
         strips = grid(self.feature_axis, Axis(numbers, ["band"], size=n_bands))
@@ -87,12 +87,18 @@ class ScoreDatabase:
         tiles = distribute(strips, "band", "part").join(
             distribute(copies, "band", "part").hint("merge"), ["band", "part"]
         )
-        tiles = tiles.withColumn("stored", F.expr("coalesce(stored, array())"))
-        zero = "struct(target, float(0) AS score, false AS is_stored)"
-        zeros = f"transform(array_except(targets, stored.target), target -> {zero})"
-        kept = "filter(stored, entry -> NOT array_contains(strays, entry.target))"
-        tiles = tiles.withColumn("strays", F.expr("array_except(stored.target, targets)"))
-        return tiles.selectExpr(*keys, f"inline(concat({kept}, {zeros}))")
+        packed = tiles.selectExpr(
+            *keys,
+            "stored.score AS scores",
+            "coalesce(stored.target, array()) AS scored",
+            "array_except(targets, scored) AS zeros",
+            "array_except(scored, targets) AS strays",
+        )
+        rows = packed.selectExpr("*", "posexplode(concat(scored, zeros)) AS (place, target)")
+        rows = rows.withColumn("score", F.expr("get(scores, place)"))
+        return rows.where("score IS NULL OR NOT array_contains(strays, target)").selectExpr(
+            *keys, "target", "coalesce(score, float(0)) AS score", "score IS NOT NULL AS is_stored"
+        )
 
     def completed(self) -> ScoreDatabase:
         """The same database with every entry stored, zeros included."""
@@ -136,8 +142,13 @@ def require_unique(rows: DataFrame, *ids: str) -> None:
 
 def require_scores(rows: DataFrame) -> None:
     """Raise ``DataError`` if all of the valid ``file_name`` values say that they hold rankings."""
-    names = rows.select("file_name").distinct().select(*file_name_parts("file_name"))
-    if names.agg(F.expr("bool_and(measure = 'rankings')")).first()[0]:
+
+    def any_says(measure: str) -> bool:
+        likely = rows.where(F.lower("file_name").contains(f".{measure}."))
+        named = likely.select(*file_name_parts("file_name"))
+        return not named.where(F.col("measure") == measure).isEmpty()
+
+    if not any_says("scores") and any_says("rankings"):
         raise DataError("only scores can be ranked, but these files hold rankings")
 
 

@@ -7,7 +7,8 @@ text into shards such that equal windows always meet, and each shard gets its ow
 1. Windows whose anchor occurs only once in the corpus can't repeat, and go to no shard.
 2. All others follow their anchor to a shard chosen by one of its occurrences. Neighbouring anchors
    choose alike, so a repeated passage travels as one piece.
-3. An anchor in very many texts would crowd its shard. Its windows are dealt one by one instead.
+3. An anchor in very many texts would crowd its shard with all their different surroundings. It
+   keeps only the windows that are themselves that common; the others are dealt one by one.
 4. Identical texts and pieces are sent once, as their earliest occurrence.
 5. Each shard is sorted by external induction. In each range of suffixes that share a window,
    all but the earliest are repeats.
@@ -17,9 +18,10 @@ Anchor hashes only route the text, so their collisions cost time and never chang
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ ship_with_tasks(__name__)
 
 # Anchors choose the same shard if their chosen occurrences lie in the same stretch of a text.
 STRETCH_BITS = 12
-MOST_CROWDED_ANCHORS = 100_000
+MOST_CROWDED = 1_000_000
 CORPUS_BYTES_PER_BUCKET = 16 << 20
 
 # Induction goes through periodic text one period at a time. Short pieces, set apart by a byte that
@@ -48,6 +50,7 @@ WINDOWS_PER_PIECE = 1680
 SEPARATOR = "X'FF'"
 
 ROUTED = "text_hash long, first int, stop int, home long"
+PLAIN_RUN, REPEATING_RUN, COMMON_RUN = 0, 1, 2
 NO_WINDOW, EARLIEST, REPEAT = 0, 1, 2
 
 
@@ -66,6 +69,13 @@ class Sharding:
     workspace: Workspace = Workspace()
 
 
+class _Crowds(NamedTuple):
+    """The anchors that very many texts hold, and the most common of their windows."""
+
+    anchors: np.ndarray
+    windows: np.ndarray
+
+
 def remove_repeats(
     docs: DataFrame, min_length: int = 100, sharding: Sharding = Sharding()
 ) -> DataFrame:
@@ -87,10 +97,7 @@ def remove_repeats(
     catalog, texts = _catalog(rows)
     n_bytes = texts.agg(F.sum("size")).first()[0] or 0
 
-    crowded = _crowded_anchors(hashed, min_length, sharding)
-    routed = _route_runs(hashed, min_length, crowded, n_bytes)
-    if len(crowded):
-        routed = routed.unionByName(_route_singles(hashed, min_length, crowded))
+    routed = _route(hashed, min_length, _crowds(hashed, min_length, sharding), n_bytes)
     n_shards = _parts(docs.sparkSession, n_bytes, sharding.corpus_bytes_per_shard)
     pieces = _cut_pieces(rows, texts, routed, n_shards, min_length)
 
@@ -143,16 +150,41 @@ def _anchored(
             yield part["text_hash"].to_numpy(), windows, windows.runs()
 
 
-def _crowded_anchors(hashed: DataFrame, width: int, sharding: Sharding) -> np.ndarray:
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, runs in _anchored(batches, width):
-            yield pa.record_batch({"anchor": runs.anchor})
-
+def _crowds(hashed: DataFrame, width: int, sharding: Sharding) -> _Crowds:
     sample = hashed.where(F.pmod("text_hash", F.lit(sharding.sample_one_in)) == 0).distinct()
-    counts = sample.mapInArrow(anchors, "anchor long").groupBy("anchor").count()
-    frequent = counts.where(F.col("count") * sharding.sample_one_in >= sharding.crowded_texts)
-    top = frequent.orderBy(F.desc("count"), "anchor").take(MOST_CROWDED_ANCHORS)
-    return np.array([row.anchor for row in top], np.int64)
+
+    def frequent(pick: Callable[[Windows, Runs], Runs], least: float) -> np.ndarray:
+        def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, windows, runs in _anchored(batches, width):
+                yield pa.record_batch({"anchor": pick(windows, runs).anchor})
+
+        counts = sample.mapInArrow(anchors, "anchor long").groupBy("anchor").count()
+        found = counts.where(F.col("count") * sharding.sample_one_in >= least)
+        return found.orderBy(F.desc("count")).limit(MOST_CROWDED).toArrow()["anchor"].to_numpy()
+
+    def singles(windows: Windows, runs: Runs) -> Runs:
+        return windows.singles(runs.where(np.isin(runs.anchor, crowded)))
+
+    crowded = frequent(lambda _, runs: runs, sharding.crowded_texts)
+    common = frequent(singles, sharding.crowded_texts / 4) if len(crowded) else crowded
+    return _Crowds(crowded, common)
+
+
+def _split_crowds(windows: Windows, runs: Runs, crowds: _Crowds) -> tuple[Runs, np.ndarray]:
+    """The same windows, with the crowded anchors' rare ones on their own, and each run's kind."""
+    is_crowded = np.isin(runs.anchor, crowds.anchors)
+    crowded = runs.where(is_crowded)
+    singles = windows.singles(crowded)
+    origins = np.repeat(np.arange(len(crowded.anchor)), crowded.length)
+    is_common = np.isin(singles.anchor, crowds.windows)
+    starts = run_starts(2 * origins + is_common)
+    anchors, lengths = crowded.anchor[origins[starts]], np.diff(starts, append=len(origins))
+    common = singles.where(starts)._replace(anchor=anchors, length=lengths).where(is_common[starts])
+    parts = zip(common, runs.where(~is_crowded), singles.where(~is_common))
+    runs = Runs(*map(np.concatenate, parts))
+    kinds = np.where(runs.repeats, REPEATING_RUN, PLAIN_RUN)
+    kinds[: len(common.anchor)] = COMMON_RUN
+    return runs, kinds
 
 
 def _homes(text_hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -160,19 +192,22 @@ def _homes(text_hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return scramble(text_hashes.view(np.uint64)).view(np.int64) ^ (firsts >> STRETCH_BITS)
 
 
-def _route_runs(hashed: DataFrame, width: int, crowded: np.ndarray, n_bytes: int) -> DataFrame:
-    """The runs whose anchor occurs again but isn't crowded, each with the anchor's home."""
+def _route(hashed: DataFrame, width: int, crowds: _Crowds, n_bytes: int) -> DataFrame:
+    """The runs whose anchor occurs again, each with the anchor's home.
+
+    Runs travel as packed columns, a row per batch and bucket of anchors. Common ones are known to
+    repeat and are at home with their anchor, so they needn't meet and are spread by their text.
+    """
     n_buckets = _parts(hashed.sparkSession, n_bytes, CORPUS_BYTES_PER_BUCKET)
-    # A negative length marks a run that repeats within itself.
-    layout = {"anchor": np.int32, "text_hash": np.int64, "first": np.int32, "length": np.int32}
+    layout = {"anchor": "i4", "text_hash": "i8", "first": "i4", "length": "i4", "kind": "i1"}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text_hashes, _, runs in _anchored(batches, width):
-            runs = runs.where(~np.isin(runs.anchor, crowded))
-            buckets = (runs.anchor >> 32) % n_buckets
+        for text_hashes, windows, runs in _anchored(batches, width):
+            runs, kinds = _split_crowds(windows, runs, crowds)
+            owners = text_hashes[runs.text]
+            buckets = (np.where(kinds == COMMON_RUN, owners, runs.anchor) >> 32) % n_buckets
             order = np.argsort(buckets, kind="stable")
-            lengths = np.where(runs.repeats, -runs.length, runs.length)
-            values = (runs.anchor, text_hashes[runs.text], runs.first, lengths)
+            values = (runs.anchor, owners, runs.first, runs.length, kinds)
             starts = run_starts(buckets[order])
             bounds = np.append(starts, len(order)).astype(np.int32)
             packed = {"bucket": buckets[order[starts]]}
@@ -183,19 +218,20 @@ def _route_runs(hashed: DataFrame, width: int, crowded: np.ndarray, n_bytes: int
             yield pa.record_batch(packed)
 
     def keep_repeated(bucket: pa.Table) -> pa.Table:
-        anchors, text_hashes, firsts, lengths = (
+        anchors, *columns = (
             np.frombuffer(raw_bytes(bucket[name].combine_chunks())[0], dtype)
             for name, dtype in layout.items()
         )
         order = np.argsort(anchors)
-        text_hashes, firsts, lengths = text_hashes[order], firsts[order], lengths[order]
+        text_hashes, firsts, lengths, kinds = (column[order] for column in columns)
         starts = run_starts(anchors[order])
         sizes = np.diff(starts, append=len(order))
         leaders = np.repeat(starts, sizes)
         differs = (text_hashes != text_hashes[leaders]) | (firsts != firsts[leaders])
-        repeated = np.repeat(np.logical_or.reduceat(differs | (lengths < 0), starts), sizes)
+        repeated = np.repeat(np.logical_or.reduceat(differs | (kinds != PLAIN_RUN), starts), sizes)
         homes = np.repeat(np.minimum.reduceat(_homes(text_hashes, firsts), starts), sizes)
-        columns = [text_hashes, firsts, firsts + np.abs(lengths), homes]
+        homes = np.where(kinds == COMMON_RUN, anchors[order], homes)
+        columns = [text_hashes, firsts, firsts + lengths, homes]
         return pa.table(columns, ["text_hash", "first", "stop", "home"]).filter(repeated)
 
     schema = ", ".join(["bucket long", *(f"{name} binary" for name in layout)])
@@ -203,23 +239,6 @@ def _route_runs(hashed: DataFrame, width: int, crowded: np.ndarray, n_bytes: int
     return buckets.applyInArrow(keep_repeated, ROUTED)
 
 
-def _route_singles(hashed: DataFrame, width: int, crowded: np.ndarray) -> DataFrame:
-    """The windows of crowded anchors that occur again, each with a home of its own."""
-
-    def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text_hashes, windows, runs in _anchored(batches, width):
-            found = windows.singles(runs.where(np.isin(runs.anchor, crowded)))
-            owners = text_hashes[found.text]
-            columns = [owners, found.first.astype(np.int32), _homes(owners, found.first)]
-            yield pa.record_batch([found.anchor, *columns], ["window", "text_hash", "first", "at"])
-
-    schema = "window long, text_hash long, first int, at long"
-    windows = materialize(hashed.mapInArrow(singles, schema))
-    homes = windows.groupBy("window").agg(F.min("at").alias("home"), F.expr("count(*) AS n"))
-    routed = lookup(windows, materialize(homes.where("n > 1")), "window", counted_by="n")
-    return routed.selectExpr("text_hash", "first", "first + 1 AS stop", "home")
-
-
 def _merge_ranges(ranges: DataFrame, keys: list[str], start: str) -> DataFrame:
     """Unite the ranges from ``start`` up to ``stop`` that touch, within one document each."""
     in_order = Window.partitionBy(*keys).orderBy(start, "stop")
@@ -248,15 +267,11 @@ def _cut_pieces(
 def _repeats_in_pieces(pieces: DataFrame, width: int, workspace: Workspace) -> DataFrame:
     """The byte ranges of repeated windows: key, start, stop."""
     pieces = pieces.where(F.length("piece") >= width)
-    place = ["shard", "key", "first"]
-    position = "struct(doc_id IS NULL AS unnamed, doc_id, key, first)"
-    listed = pieces.selectExpr(*place, "doc_id", "length(piece) size", "unhex(md5(piece)) md5")
-    earliest = listed.groupBy("shard", "md5").agg(F.expr(f"min({position}) AS at"))
-    earliest = materialize(earliest.select("shard", "at.key", "at.first"))
-    later = listed.join(earliest, place, "left_anti")
-
-    # Rows that repeat each other yield the same piece, which must not match itself.
-    distinct = pieces.join(broadcast_if_small(earliest), place, "left_semi").distinct()
+    earliest = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, key, first)) AS at")
+    distinct = pieces.groupBy("shard", "piece").agg(earliest)
+    distinct = distinct.select("shard", "piece", "at.doc_id", "at.key", "at.first")
+    later = pieces.selectExpr("shard", "key", "first", "first + length(piece) AS stop")
+    later = later.join(distinct, ["shard", "key", "first"], "left_anti")
     in_order = Window.partitionBy("shard").orderBy(F.col("doc_id").asc_nulls_last(), "key", "first")
     whole_shard = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shards = distribute(distinct, "shard", waves=4)
@@ -269,7 +284,7 @@ def _repeats_in_pieces(pieces: DataFrame, width: int, workspace: Workspace) -> D
             yield _search_shard(parts, width, workspace)
 
     found = shards.mapInArrow(search, "key binary, start int, stop int")
-    return found.unionByName(later.selectExpr("key", "first AS start", "first + size AS stop"))
+    return found.unionByName(later.selectExpr("key", "first AS start", "stop"))
 
 
 def _split_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,7 +72,7 @@ def test_a_text_is_sorted_in_far_less_memory_than_its_suffix_array(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-SCATTERED = Sharding(500, 3, 1, Workspace(block=256, resident_bytes=0))
+SCATTERED = Sharding(500, 9, 1, Workspace(block=256, resident_bytes=0))
 
 
 @pytest.mark.parametrize("width, sharding", [(100, Sharding()), (100, SCATTERED), (9, SCATTERED)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regweave.execution import materialize
 from regweave.operators.ordering import number_rows
-from regweave.operators.tiling import Axis, grid
+from regweave.operators.tiling import Axis, grid_except
 
 
 def draw(
@@ -31,20 +31,19 @@ def draw(
     each item and its ``position`` from 0.
 
     Hashes are uniform, so the last one drawn is predictable. Items more than ``margin``
-    standard deviations beyond it are discarded before any shuffle. A request that this leaves
-    short is drawn again from its whole pool, so the result is always exact.
+    standard deviations beyond it are discarded as the pool is unpacked. A request that this
+    leaves short is drawn again from its whole pool, so the result is always exact.
     """
     owner = [*keys, request]
     feasible = requests.withColumn("wanted", F.expr("least(wanted, available)"))
     requests = materialize(feasible.where("wanted > 0"))
 
     def candidates(open_requests: DataFrame, share: str) -> DataFrame:
-        limit = f"if({share} >= 1, 'g', lpad(lower(hex(ceil({share} * {16**8 - 1}))), 8, '0'))"
+        limit = f"if({share} >= 1, NULL, lpad(lower(hex(ceil({share} * {16**8 - 1}))), 8, '0'))"
         limited = open_requests.selectExpr("*", f"{limit} AS _limit")
-        offered = grid(Axis(limited, [request], band=64), Axis(pool, [item], band=2048), keys)
-        near = offered.withColumn("_order", order).where("_order < _limit")
-        barred = excluded.join(open_requests, owner, "left_semi")
-        return near.join(barred.hint("merge"), [*owner, item], "left_anti")
+        axes = Axis(limited, [request], band=64), Axis(pool, [item], band=2048)
+        offered = grid_except(*axes, excluded, keys).withColumn("_order", order)
+        return offered.where("_limit IS NULL OR _order < _limit")
 
     def first(numbered: DataFrame) -> DataFrame:
         return numbered.where("position < wanted").select(*requests.columns, item, "position")

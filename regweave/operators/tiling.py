@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import apply_to_cogroups, distribute, materialize
@@ -40,6 +40,24 @@ def grid(left: Axis, right: Axis, keys: Sequence[str] = ()) -> DataFrame:
     return left_tiles.join(right_tiles.hint("merge"), [*keys, *TILE]).drop(*TILE)
 
 
+def grid_except(left: Axis, right: Axis, holes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`grid` without the positions in ``holes``, and with only the one id of ``right``.
+
+    Right items and holes meet as arrays per band. Positions appear only after the last shuffle,
+    so those that a filter then discards are never joined, sorted or written.
+    """
+    (item,), (left_band, right_band) = right.ids, TILE
+    counted, band = _band_counting(left, right, keys), _own_band(right, right_band)
+    bands = counted(right.frame, right.ids).groupBy(*keys, f"{left_band}s", band)
+    bands = bands.agg(F.collect_list(item).alias("_items")).select("*", _each_band(left_band))
+    barred = counted(holes, [*left.ids, item]).groupBy(*keys, *left.ids, band)
+    barred = barred.agg(F.collect_set(item).alias("_holes")).hint("merge")
+    strips = _placed(left, counted, *TILE).join(barred, [*keys, *left.ids, right_band], "left")
+    strips, bands = (distribute(side, *keys, *TILE) for side in (strips, bands))
+    rest = f"explode(if(_holes IS NULL, _items, array_except(_items, _holes))) AS {item}"
+    return strips.join(bands.hint("merge"), [*keys, *TILE]).selectExpr(*left.frame.columns, rest)
+
+
 def map_tiles(
     left: Axis,
     right: Axis,
@@ -52,21 +70,30 @@ def map_tiles(
 
 
 def _tiles(left: Axis, right: Axis, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    counted = _band_counting(left, right, keys)
+    return _placed(left, counted, *TILE), _placed(right, counted, *reversed(TILE))
+
+
+def _band_counting(left: Axis, right: Axis, keys: Sequence[str]) -> Callable[..., DataFrame]:
+    """``counted(frame, ids)``, which adds both sides' numbers of bands to the rows of each key."""
     if keys:
         join_bands = joining(_bands_per_key(left, right, keys), "128")
-        frames = [join_bands(axis.frame, list(keys), F.struct(*axis.ids)) for axis in (left, right)]
-    else:
-        counts = [f"{_bands(axis)} AS {name}s" for axis, name in zip((left, right), TILE)]
-        frames = [axis.frame.selectExpr("*", *counts) for axis in (left, right)]
-
-    def place(axis: Axis, frame: DataFrame, own: str, other: str) -> DataFrame:
-        return frame.selectExpr(
-            *axis.frame.columns,
-            f"int(pmod(xxhash64({', '.join(axis.ids)}), {own}s)) AS {own}",
-            f"explode(sequence(0, {other}s - 1)) AS {other}",
-        )
-
-    return place(left, frames[0], *TILE), place(right, frames[1], *reversed(TILE))
+        return lambda frame, ids: join_bands(frame, list(keys), F.struct(*ids))
+    counts = [f"{_bands(axis)} AS {name}s" for axis, name in zip((left, right), TILE)]
+    return lambda frame, ids: frame.selectExpr("*", *counts)
+
+
+def _placed(axis: Axis, counted: Callable[..., DataFrame], own: str, other: str) -> DataFrame:
+    rows = counted(axis.frame, axis.ids)
+    return rows.select(*axis.frame.columns, _own_band(axis, own), _each_band(other))
+
+
+def _own_band(axis: Axis, name: str) -> Column:
+    return F.expr(f"int(pmod(xxhash64({', '.join(axis.ids)}), {name}s))").alias(name)
+
+
+def _each_band(name: str) -> Column:
+    return F.explode(F.expr(f"sequence(0, {name}s - 1)")).alias(name)
 
 
 def _bands(axis: Axis) -> int:

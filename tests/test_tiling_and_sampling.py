@@ -5,7 +5,7 @@ import pytest
 
 from regweave.functions.text import shuffle_key
 from regweave.operators.sampling import draw
-from regweave.operators.tiling import Axis, grid, map_tiles
+from regweave.operators.tiling import Axis, grid, grid_except, map_tiles
 from tests.support import rows
 
 
@@ -21,6 +21,20 @@ def test_a_grid_has_every_position_of_each_key_once(spark):
     assert rows(grid(left, right, ["key"])) == [*expected, ("small", 0, 0), ("small", 0, 1)]
 
 
+def test_holes_are_left_out_of_a_grid_before_its_positions_exist(spark, capsys):
+    left = Axis(keyed(spark, {"hot": 40, "small": 1}, "a"), ["a"], band=7)
+    right = Axis(keyed(spark, {"hot": 25, "small": 2}, "b"), ["b"], band=4)
+    every = {("hot", a, b) for a in range(40) for b in range(25)}
+    holes = [(key, a, b) for key, a, b in every if a * b % 3 == 0]
+    stray = [("hot", 1, 99), ("hot", 99, 1), ("unknown", 0, 0)]
+    listed = spark.createDataFrame(2 * holes + stray, "key string, a int, b int")
+    rest = grid_except(left, right, listed, ["key"])
+    assert rows(rest) == [*sorted(every - set(holes)), ("small", 0, 0), ("small", 0, 1)]
+    rest.where("a < b").explain()
+    after_unpacking, found, _ = capsys.readouterr().out.partition("Generate explode(if")
+    assert found and "Exchange" not in after_unpacking and "Join" not in after_unpacking
+
+
 def test_a_large_key_gets_more_tiles_not_larger_ones(spark):
     axes = (Axis(keyed(spark, {"hot": 600}, name), [name], band=100) for name in "ab")
     sizes = map_tiles(*axes, lambda a, b: pa.table({"n": [len(a) * len(b)]}), "n long", ["key"])
@@ -41,11 +55,8 @@ def test_a_draw_is_the_head_of_the_shuffled_pool(spark, margin):
         "key string, who string, wanted int, available int",
     )
     order = shuffle_key(3, "who", "item")
-    drawn = draw(
-        requests, pool, excluded, keys=[
-            "key"
-        ], request="who", item="item", order=order, margin=margin
-    )
+    names = {"keys": ["key"], "request": "who", "item": "item"}
+    drawn = draw(requests, pool, excluded, **names, order=order, margin=margin)
     expected = []
     for who, count in wanted.items():
         shuffled = sorted((md5(f"3|{who}|{n}".encode()).hexdigest(), n) for n in range(100, 500))

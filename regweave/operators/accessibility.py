@@ -30,12 +30,21 @@ def unusable_peaks(peaks: DataFrame, blacklist: DataFrame) -> DataFrame:
     return malformed.union(overlaps.selectExpr("peak", "'blacklisted' AS reason").distinct())
 
 
-def cancelled_cells(counts: DataFrame) -> DataFrame:
+def inventory(counts: DataFrame) -> DataFrame:
+    """Each sample's peak names, with the ``barcode`` of every count there that has a minus sign.
+
+    This one pass tells all that cleaning must know beforehand, and is far smaller than the counts.
+    """
+    signed = "if(contains(raw_value, '-'), barcode, NULL) AS barcode"
+    return counts.selectExpr(*PEAK, signed).distinct()
+
+
+def cancelled_cells(counts: DataFrame, listed: DataFrame) -> DataFrame:
     """The cells whose negative counts outweigh all their positive ones.
 
-    Only cells with a minus sign somewhere are added up, which spares the rest a second shuffle.
+    Only cells ``listed`` by :func:`inventory` are added up, which spares the rest a second shuffle.
     """
-    signed = materialize(counts.where("contains(raw_value, '-')").select(*CELL).distinct())
+    signed = materialize(listed.where("barcode IS NOT NULL").select(*CELL).distinct())
     entries = numeric_entries(counts.join(signed, CELL, "left_semi"))
     totals = entries.groupBy(*CELL).agg(F.expr("sum(fragments) AS total"))
     return totals.where("NOT total > 0").select(*CELL)

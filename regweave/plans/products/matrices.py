@@ -27,10 +27,15 @@ def atac_entries(run: Run) -> DataFrame:
     return atac.numeric_entries(run.tables.read("atac_counts", spread_by=CELL))
 
 
+@shared
+def atac_inventory(run: Run) -> DataFrame:
+    return materialize(atac.inventory(run.tables.read("atac_counts")))
+
+
 @shared
 def peak_names(run: Run) -> DataFrame:
     """The distinct peak names of all samples, usable or not."""
-    return materialize(run.tables.read("atac_counts").select("peak").distinct())
+    return materialize(atac_inventory(run).select("peak").distinct())
 
 
 @shared
@@ -40,7 +45,7 @@ def unusable_peaks(run: Run) -> DataFrame:
 
 @shared
 def cancelled_cells(run: Run) -> DataFrame:
-    return materialize(atac.cancelled_cells(run.tables.read("atac_counts")))
+    return materialize(atac.cancelled_cells(run.tables.read("atac_counts"), atac_inventory(run)))
 
 
 @product(*CLEANING)
@@ -117,5 +122,5 @@ def peak_matrix(run: Run) -> CellMatrix:
 @shared
 def samples(run: Run) -> DataFrame:
     """Every sample that has a row in either raw matrix."""
-    genes, peaks = (run.tables.read(t).select("sample_id") for t in ("rna_counts", "atac_counts"))
-    return materialize(genes.union(peaks).distinct())
+    genes, peaks = run.tables.read("rna_counts"), atac_inventory(run)
+    return materialize(genes.select("sample_id").union(peaks.select("sample_id")).distinct())

@@ -70,19 +70,19 @@ def label_weights(run: Run, axis: str) -> DataFrame:
 
 @shared
 def top_peaks(run: Run, weights: Weights) -> DataFrame:
-    return materialize(thresholds.top_items(weights(run, "peak"), run.settings.topics.top_peaks))
+    return thresholds.top_items(weights(run, "peak"), run.settings.topics.top_peaks)
 
 
 @shared
 def otsu_peaks(run: Run, weights: Weights) -> DataFrame:
     bins = run.settings.topics.threshold_bins
-    return materialize(thresholds.otsu_items(weights(run, "peak"), bins))
+    return thresholds.otsu_items(weights(run, "peak"), bins)
 
 
 @shared
 def li_cells(run: Run, weights: Weights) -> DataFrame:
     bins = run.settings.topics.threshold_bins
-    return materialize(thresholds.li_items(weights(run, "cell"), bins))
+    return thresholds.li_items(weights(run, "cell"), bins)
 
 
 @shared

@@ -3,6 +3,7 @@
 Texts become templates, in which those slots are typed placeholders, and windows of the templates
 are joined by hash. A match counts if its slots are consistent: where the item says the same
 thing twice the document must too, and where it says different things so must the document.
+A window that is mostly placeholders would fit any table, so it is joined by its tokens instead.
 
 Names are known only by their capitals, which a copy may have lost or gained. So each text is
 read twice, with names as slots and with names as plain words. Everything runs as Spark SQL.
@@ -119,12 +120,15 @@ def _windows(templates: DataFrame, kept: list[str], widths: list[int]) -> DataFr
 
     def of_width(width: int) -> DataFrame:
         starts = f"if(size(template) < {width}, array(), sequence(0, size(template) - {width}))"
-        entries = ", ".join(f"template[start + {offset}]" for offset in range(width))
+        entries = [f"template[start + {offset}]" for offset in range(width)]
+        tokens = [f"lower(tokens[start + {offset}])" for offset in range(width)]
+        slots = " + ".join(f"int({entry} IN {NUMBER, NAME, UNIT})" for entry in entries)
+        masked, literal = (f"xxhash64(reading, {', '.join(parts)})" for parts in (entries, tokens))
         return templates.selectExpr("*", f"explode({starts}) AS start").selectExpr(
             *kept,
             "reading",
             "start",
-            f"xxhash64(reading, {entries}) AS window",
+            f"if(3 * ({slots}) > {2 * width}, {literal}, {masked}) AS window",
             f"slice(template, start + 1, {width}) AS shape",
             f"slice(tokens, start + 1, {width}) AS values",
         )
@@ -133,7 +137,7 @@ def _windows(templates: DataFrame, kept: list[str], widths: list[int]) -> DataFr
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows, but for those that are mostly placeholders and would fit any table."""
+    """The items' windows. An item shorter than a window has one, of its own length."""
     items = benchmark.select("item_id", whole_text()).distinct()
     templates = _templates(items, F.col("item_id"), F.xxhash64("item_id", "text").alias("item"))
     templates = materialize(templates.withColumn("item_tokens", F.size("tokens")))
@@ -148,8 +152,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.col("values").alias("item_values"),
         F.transform("shape", lambda entry: entry.isin(NUMBER, NAME, UNIT)).alias("is_slot"),
     )
-    whole = windows.where(f"width = least(item_tokens, {matching.window})")
-    return whole.where("3 * size(filter(is_slot, slot -> slot)) <= 2 * width")
+    return windows.where(f"width = least(item_tokens, {matching.window})")
 
 
 def _sieve(wanted: DataFrame) -> DataFrame:

@@ -59,3 +59,22 @@ def test_empty_tables_flag_nothing(odd_docs, no_docs, benchmark):
     assert flag_contaminated(no_docs, benchmark).count() == 0
     flags = rows(flag_contaminated(odd_docs, benchmark.limit(0)), "contaminated")
     assert flags == [(False,)] * len(odd_rows())
+
+
+def matches(spark, items, texts):
+    """Each text's matched item and tokens, when it stands inside other prose."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [(k, f"{prose(k)} {text} {prose(k + 20)}") for k, text in enumerate(texts)]
+    result = flag_contaminated(documents(spark, found), benchmark)
+    return [row[1:] for row in rows(result, "doc_id", "item_id", "matched_tokens")]
+
+
+def test_copies_of_items_that_are_mostly_numbers_are_found(spark):
+    # The questions are made up for the test.
+    items = [
+        "What is 12 + 7 * 3 - 4 / 2?",
+        "Find the median of 12, 15, 18, 22, 25, 27, 31, 35, 40, 44, 48, 52.",
+    ]
+    table = " ".join(map(str, range(60, 90)))
+    found = matches(spark, items, [*items, items[0].upper(), table])
+    assert found == [(0, 7), (1, 16), (0, 7), (None, 0)]

@@ -56,7 +56,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """The occurrences of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     Each has the document's ``key``, the ``item_id``, its ``matched_tokens``, their ``coverage``
-    of the item, the slots' ``consistency`` and the number of ``changed_slots``.
+    of the item, the slots' ``consistency`` and the number of ``changed_slots``. An occurrence
+    has a row for each reading and alignment in which it counts.
     """
     wanted = materialize(_item_windows(benchmark, matching))
     widths = [row.width for row in wanted.select("width").distinct().collect()]
@@ -169,7 +170,11 @@ def _passes_sieve() -> Column:
 
 
 def _occurrences(hits: DataFrame, matching: Matching) -> DataFrame:
-    """Gather the windows of each place where a document holds an item, and compare the slots."""
+    """Gather the windows of each place where a document holds an item, and compare the slots.
+
+    A list also fits its own copy one entry off, with the wrong slots paired. So each shift is an
+    alignment of its own, and nearby shifts pooled are one more, for copies with words added or cut.
+    """
     pair = ["key", "item", "item_id", "item_tokens", "reading"]
     aligned = F.expr(
         "transform(values, (value, k) -> struct(item_start + k AS place, is_slot[k] AS is_slot, "
@@ -180,12 +185,13 @@ def _occurrences(hits: DataFrame, matching: Matching) -> DataFrame:
     drift = F.col("shift") - F.lag("shift").over(by_shift)
     gaps = shifted.distinct().withColumn("apart", drift > matching.max_drift)
     numbered = gaps.withColumn("occurrence", F.count_if("apart").over(by_shift))
-    tokens = numbered.select(*pair, "occurrence", F.inline("tokens"))
+    occurrence = [*pair, "occurrence"]
+    tokens = numbered.select(*occurrence, "shift", F.inline("tokens")).distinct()
 
     def distinct_slots(value: str) -> str:
         return f"size(collect_set(if(is_slot, {value}, NULL)))"
 
-    counts = tokens.groupBy(*pair, "occurrence").agg(
+    counts = _alignments(tokens, occurrence).groupBy(*occurrence, "alignment").agg(
         F.expr("size(collect_set(place)) AS matched_tokens"),
         F.expr(f"{distinct_slots('place')} AS slots"),
         F.expr(f"{distinct_slots('if(asked != found, place, NULL)')} AS changed_slots"),
@@ -200,3 +206,20 @@ def _occurrences(hits: DataFrame, matching: Matching) -> DataFrame:
         "greatest(1 - (mappings - one_to_one) / greatest(slots, 1), 0) AS consistency",
         "changed_slots",
     )
+
+
+def _alignments(tokens: DataFrame, occurrence: list[str]) -> DataFrame:
+    """Each matched token with its shift as ``alignment``, and again with null if it is pooled.
+
+    The pool uses each position of the item and of the document once; the fullest shift gets it.
+    """
+
+    def is_first(*position: str | Column) -> Column:
+        rivals = Window.partitionBy(*occurrence, *position).orderBy(F.desc("length"), "shift")
+        return F.row_number().over(rivals) == 1
+
+    sized = tokens.withColumn("length", F.count("*").over(Window.partitionBy(*occurrence, "shift")))
+    placed = sized.withColumn("has_place", is_first("place"))
+    pooled = F.col("has_place") & is_first("has_place", F.expr("place + shift"))
+    alignment = "explode(if(pooled, array(shift, NULL), array(shift))) AS alignment"
+    return placed.withColumn("pooled", pooled).selectExpr("*", alignment)

@@ -78,3 +78,21 @@ def test_copies_of_items_that_are_mostly_numbers_are_found(spark):
     table = " ".join(map(str, range(60, 90)))
     found = matches(spark, items, [*items, items[0].upper(), table])
     assert found == [(0, 7), (1, 16), (0, 7), (None, 0)]
+
+
+def test_a_list_that_also_fits_one_entry_off_does_not_hide_a_copy(spark):
+    # The questions are made up for the test.
+    games = (
+        "In five games this season {} scored {} points, {} points, {} points, {} points, "
+        "{} points. What was her average score over all of the games that she played?"
+    )
+    item = games.format("Maria", 85, 90, 78, 92, 88)
+    basket = f"{prose(60, 20)} 1 figs and 2 figs and 3 figs and 4 figs and 5 figs {prose(61, 20)}"
+    cases = {
+        item: (0, 30),
+        games.format("Ida", 11, 12, 13, 14, 15): (0, 30),
+        item.replace("What was", "Question: What was"): (0, 30),
+        games.format("Ida", 11, 11, 11, 11, 11): (None, 0),
+        "6 figs and 7 figs and 8 figs and 9 figs": (None, 0),
+    }
+    assert matches(spark, [item, basket], cases) == list(cases.values())

@@ -7,7 +7,11 @@ together. Blocks covered by phrases that many distinct pages share are removed.
 A large host is cut into shards, which report the phrases that reach half the required share of
 their pages. What they leave out adds up to less than that half, so only phrases whose reports
 make up the other half can qualify. All shards then count those few exactly, and the result is the
-same however a host is cut. The three passes read one shuffle of the text.
+same however a host is cut.
+
+Outside marked articles a long passage needs only a number of pages, however large the host. No
+shard can rule one out, so all are counted across the shards, and the repeated ones return to the
+shards that hold them. The four passes read one shuffle of the text.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regweave.execution import distribute, materialize, ship_with_tasks
@@ -41,6 +45,7 @@ HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
 SHARD = ["host", "shard"]
 PHRASE = ["host", "n_shards", "phrase"]
 COUNTS = "host string, n_shards long, phrase long, holders long, pages long"
+PASSAGES = "host string, shard long, phrase long, holders long"
 
 # A shard of very few pages would have to report every phrase in it.
 USEFUL_SHARD_PAGES = 64
@@ -58,6 +63,9 @@ class Boilerplate:
     # The share of a block's words that repeated phrases must cover.
     min_cover: float = 0.7
     shard_bytes: int = 8 << 20
+    # A passage of this many words goes, whatever its share, if this many unmarked pages hold it.
+    passage_words: int = 20
+    min_passage_pages: int = 20
 
 
 class _Stream(NamedTuple):
@@ -76,29 +84,34 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
 
     The text has one line per block, with character references decoded and white space reduced
     to single spaces. A page's least repeated blocks always stay, and so does an article that is
-    mostly repeated: those are copies of a page, not boilerplate.
+    mostly repeated: those are copies of a page, not boilerplate. Likewise a page keeps its long
+    repeats if less than a passage would be left without them.
 
     Null html gives the empty text. Pages without a readable url share one host. Rows that
     repeat each other count as one page, and each gets its result. Other columns are ignored.
     """
     shards = _shards(pages, rules.shard_bytes)
 
-    def with_phrases(phrases: DataFrame, work: Callable, schema: str) -> DataFrame:
+    def for_all_shards(phrases: DataFrame) -> DataFrame:
         copies = phrases.selectExpr("*", "explode(sequence(0L, n_shards - 1))")
-        copies = copies.toDF(*phrases.columns, "shard")
-        paired = shards.groupBy(*SHARD).cogroup(distribute(copies, *SHARD).groupBy(*SHARD))
+        return copies.toDF(*phrases.columns, "shard")
+
+    def with_phrases(phrases: DataFrame, work: Callable, schema: str) -> DataFrame:
+        paired = shards.groupBy(*SHARD).cogroup(distribute(phrases, *SHARD).groupBy(*SHARD))
         return paired.applyInArrow(lambda shard, wanted: work(shard, wanted, rules), schema)
 
     reports = shards.groupBy(*SHARD).applyInArrow(lambda shard: _report(shard, rules), COUNTS)
     reported = reports.groupBy(*PHRASE).agg(F.expr("sum(holders) / max(pages) AS share"))
     possible = reported.where(F.col("share") >= rules.min_share / 2).drop("share")
-    counts = with_phrases(possible, _count, COUNTS)
+    counts = with_phrases(for_all_shards(possible), _count, COUNTS)
     totals = counts.groupBy(*PHRASE).agg(
         F.sum("holders").alias("holders"), F.expr("sum(holders) / sum(pages) AS share")
     )
     common = (F.col("holders") >= rules.min_pages) & (F.col("share") >= rules.min_share)
+    phrases = for_all_shards(totals.where(common))
+    repeats = phrases.unionByName(_repeated_passages(shards, rules), allowMissingColumns=True)
     schema = "page_id long, url string, text string, n_repeated_blocks long"
-    return with_phrases(totals.where(common), _strip, schema)
+    return with_phrases(repeats, _strip, schema)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,12 +219,36 @@ def _count(shard: pa.Table, wanted: pa.Table, rules: Boilerplate) -> pa.Table:
     return counted.append_column("pages", [np.full(len(wanted), len(texts))])
 
 
-def _strip(shard: pa.Table, common: pa.Table, rules: Boilerplate) -> pa.Table:
-    """The shard's pages without their boilerplate blocks."""
+def _repeated_passages(shards: DataFrame, rules: Boilerplate) -> DataFrame:
+    """The passages on enough unmarked pages of a host, once for each shard that holds them."""
+    held = shards.groupBy(*SHARD).applyInArrow(lambda shard: _passages(shard, rules), PASSAGES)
+    totals = held.withColumn("holders", F.sum("holders").over(Window.partitionBy("host", "phrase")))
+    return totals.where(F.col("holders") >= rules.min_passage_pages)
+
+
+def _passages(shard: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The passages of this shard's unmarked pages, and how many of those hold each."""
+    unmarked = shard.filter(pc.invert(shard["in_article"]))
+    passages = holders = np.zeros(0, np.int64)
+    if len(unmarked):
+        stream = _stream(_distinct_texts(unmarked), rules.passage_words)
+        starts = np.flatnonzero(stream.within_page)
+        passages, numbers = np.unique(stream.phrases[starts], return_inverse=True)
+        holders = _distinct_pages(numbers, stream.pages[starts], len(passages))
+    possible = holders >= (rules.min_passage_pages if shard["n_shards"][0].as_py() == 1 else 1)
+    found = {"phrase": passages[possible], "holders": holders[possible]}
+    return pa.table(repeated_key(shard, SHARD, possible.sum()) | found)
+
+
+def _strip(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The shard's pages without their boilerplate blocks. Repeats without a share are passages."""
     texts, n_repeated = shard["text"].combine_chunks(), np.zeros(len(shard), np.int64)
-    if len(common) and len(shard):
-        stream = _stream(texts, rules.phrase_words)
-        goes = _repeated_blocks(stream, common, shard["in_article"].to_numpy(), rules)
+    if len(repeats) and len(shard):
+        stream, in_article = _stream(texts, rules.phrase_words), shard["in_article"].to_numpy()
+        common = repeats.filter(repeats["share"].is_valid())
+        goes = _repeated_blocks(stream, common, in_article, rules)
+        if len(passages := repeats.filter(repeats["share"].is_null())):
+            goes |= _passage_blocks(texts, passages, ~goes & ~in_article[stream.block_pages], rules)
         bounds = np.searchsorted(stream.block_pages[~goes], np.arange(len(shard) + 1))
         kept = pa.ListArray.from_arrays(bounds.astype(np.int32), stream.blocks.filter(~goes))
         texts = pc.binary_join(kept, "\n")
@@ -242,3 +279,20 @@ def _repeated_blocks(
     goes &= ~in_article[pages] | (spread >= rules.min_share_in_article)
     is_copy = in_article & (2 * np.bincount(pages, sizes * goes) > np.bincount(pages, sizes))
     return goes & ~is_copy[pages]
+
+
+def _passage_blocks(
+    texts: pa.Array, passages: pa.Table, eligible: np.ndarray, rules: Boilerplate
+) -> np.ndarray:
+    """The ``eligible`` blocks that these passages cover, on pages with enough text besides."""
+    stream = _stream(texts, rules.passage_words)
+    owners, pages = stream.words.owners, stream.block_pages
+    starts, _ = _find(stream, passages)
+    covered = np.zeros(len(owners), bool)
+    for offset in range(rules.passage_words):
+        covered[starts + offset] = True
+    sizes = np.bincount(owners, minlength=len(pages))
+    cover = np.bincount(owners[covered], minlength=len(pages))
+    goes = eligible & (cover > 0) & (cover >= rules.min_cover * sizes)
+    left = np.bincount(pages, sizes * (eligible & ~goes))
+    return goes & (left >= rules.passage_words)[pages]

@@ -66,6 +66,32 @@ def test_unmarked_boilerplate_goes_however_the_host_is_cut(spark, shard_bytes, a
     assert rows(result, "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 4000])
+def test_a_long_notice_goes_from_a_small_share_of_a_host(spark, shard_bytes):
+    notice, rare, saying, story = prose(900, 40), prose(901, 40), prose(902, 10), prose(903)
+    address = [prose(904, 10), prose(905, 10), prose(906, 10)]
+    pages, expected = [], []
+
+    def add(blocks, kept, wrapper="div", host="big.test"):
+        html = "".join(f"<p>{block}</p>" for block in blocks)
+        pages.append((len(pages), f"https://{host}/{len(pages)}", f"<{wrapper}>{html}</{wrapper}>"))
+        expected.append((len(expected), "\n".join(kept)))
+
+    for k in range(20):
+        own = [prose(1000 + 10 * k + n, 50) for n in range(5)]
+        add([own[0], f"{notice} Number {k}"], [own[0]])
+        add([*address, own[1]], [own[1]])
+        add([own[2], saying], [own[2], saying])
+        add([own[3], notice], [own[3], notice], "article")
+        add([own[4], rare], [own[4], rare], host="big.test" if k else "other.test")
+        add([f"Day {k}", story], [f"Day {k}", story])
+    for k in range(400):
+        add([prose(k, 20)], [prose(k, 20)])
+    frame = spark.createDataFrame(pages, PAGES)
+    result = extract_main_text(frame, Boilerplate(shard_bytes=shard_bytes))
+    assert rows(result, "page_id", "text") == expected
+
+
 def test_odd_pages_each_get_a_row(spark):
     long_text = prose(1, 100_000)
     pages = [(1, None, None), (2, "?", ""), (None, "a.test", long_text)]

@@ -66,15 +66,12 @@ class Reference(NamedTuple):
 
 
 def language_references(
-    docs: DataFrame,
-    rules: QualityRules = QualityRules(),
-    common_words: int = 32,
-    max_languages: int = 1000,
+    docs: DataFrame, rules: QualityRules = QualityRules(), common_words: int = 32
 ) -> dict[str, Reference]:
     """A reference per language, from all ``docs`` (text, lang) that pass the base rules.
 
-    Documents without a language form a reference only if no document has one. The result is
-    bounded: the ``max_languages`` largest languages with ``common_words`` words each.
+    Documents without a language form a reference only if no document has one. The result has
+    ``common_words`` words per language, so it grows with the languages, not with the documents.
     """
     schema = "lang string, class int, word string, n long"
     partial = _texts(docs).mapInArrow(lambda batches: _count_items(batches, rules), schema)
@@ -88,7 +85,7 @@ def language_references(
     common = ranked.where(F.col("place") <= common_words).groupBy("lang")
     languages = totals.join(common.agg(F.expr("collect_list(struct(word, n)) AS common")), "lang")
     references = {}
-    for row in languages.orderBy(F.desc("n_words"), "lang").take(max_languages):
+    for row in languages.orderBy(F.desc("n_words"), "lang").collect():
         words, found = zip(*sorted(row.common))
         word_counts = np.array([*found, row.n_words - sum(found)])
         references[row.lang] = Reference(np.array(row.classes), list(words), word_counts)

@@ -66,6 +66,14 @@ def test_a_mislabelled_text_is_held_against_the_language_it_is_in(spark):
     assert rows(judge_quality(mislabelled, {"b": references["b"]}), "kept") == [(False,)]
 
 
+def test_the_smallest_of_many_languages_has_its_own_reference(spark):
+    found = [(k, prose(k, 310), f"lang{k}") for k in range(1000)]
+    rare = (1000, prose(1000, 300).translate(str.maketrans("aeiot", "αειοτ")), "rare")
+    references = language_references(documents(spark, [*found, rare]))
+    assert rows(judge_quality(documents(spark, [rare]), references), "kept") == [(True,)]
+    assert len(references) == 1001
+
+
 def test_no_documents_and_no_words_give_no_references(spark, no_docs):
     assert judged(no_docs).count() == 0
     assert rows(judged(documents(spark, [(1, None)])), "n_words", "kept") == [(0, False)]

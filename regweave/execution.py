@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from regweave.figures import Witness
 from regweave.filesystem import FileSystem
 
 SESSION_DEFAULTS = {
@@ -40,6 +41,9 @@ SESSION_DEFAULTS = {
 }
 
 MOST_ACTIONS_AT_ONCE = 16
+TASK_BYTES_SETTING = "spark.regweave.bytesPerTask"
+DEFAULT_TASK_BYTES = 128 << 20
+MOST_TASKS = 200_000
 
 _scratch_lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
@@ -83,16 +87,20 @@ def _scratch_folder(spark: SparkSession) -> str:
         return _scratch_folders[parent]
 
 
-def materialize(frame: DataFrame, replacing: Sequence[DataFrame] = ()) -> DataFrame:
+def materialize(
+    frame: DataFrame, replacing: Sequence[DataFrame] = (), observing: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and read that.
 
     This cuts the lineage, survives the loss of any executor and gives later joins true sizes.
-    ``replacing`` are earlier results of this function that nothing will read any more.
+    ``replacing`` are earlier results of this function that nothing will read any more. The number
+    of rows and the aggregates in ``observing`` can then be had from ``measure`` without a job.
     """
-    spark = frame.sparkSession
+    spark, witness = frame.sparkSession, Witness(observing)
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    stored = spark.read.schema(frame.schema).parquet(path)
+    writer = witness.watch(frame).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    stored = witness.vouch_for(spark.read.schema(frame.schema).parquet(path))
     with _scratch_lock:
         _scratch_tables[stored] = path
         outdated = [_scratch_tables.pop(table) for table in replacing]
@@ -108,15 +116,40 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [future.result() for future in futures]
 
 
+def task_count(*frames: DataFrame, waves: int = 1) -> int:
+    """How many tasks should share the rows of ``frames``.
+
+    That is the configured number, at least ``waves`` per core to even out unequal groups, and
+    more as the files that the frames read grow.
+    """
+    spark = frames[0].sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_task = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    by_size = min(sum(map(file_bytes, frames)) // per_task, MOST_TASKS)
+    return max(configured, waves * spark.sparkContext.defaultParallelism, by_size)
+
+
+def file_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the largest table in files that ``frame`` reads. It needs no job."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    tables = (scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation")
+    in_files = (own for own in tables if own.getClass().getSimpleName() == "HadoopFsRelation")
+    return max((table.sizeInBytes() for table in in_files), default=0)
+
+
 def distribute(frame: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
     """Hash ``frame`` by ``keys``, for work that is much larger than its input.
 
-    Adaptive execution sizes partitions by input bytes and would fold such work into one task.
-    This keeps the configured number, and at least ``waves`` per core to even out unequal groups.
+    Adaptive execution sizes partitions by shuffled bytes and would fold such work into one task.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, waves * spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(task_count(frame, waves=waves), *keys)
+
+
+def distribute_alike(frames: Sequence[DataFrame], *keys: str, waves: int = 1) -> list[DataFrame]:
+    """:func:`distribute` several frames, so that they then meet without another shuffle."""
+    tasks = task_count(*frames, waves=waves)
+    return [frame.repartition(tasks, *keys) for frame in frames]
 
 
 def apply_to_cogroups(
@@ -129,9 +162,9 @@ def apply_to_cogroups(
 ) -> DataFrame:
     """Apply ``function`` to the left and right rows of each key. Either side may have none."""
     # Fresh aliases keep the sides apart even if both come from one table.
-    sides = (side.selectExpr(*(f"{c} AS {c}" for c in side.columns)) for side in (left, right))
-    left_groups, right_groups = (distribute(s, *keys, waves=waves).groupBy(*keys) for s in sides)
-    return left_groups.cogroup(right_groups).applyInArrow(function, schema)
+    sides = [side.selectExpr(*(f"{c} AS {c}" for c in side.columns)) for side in (left, right)]
+    left, right = distribute_alike(sides, *keys, waves=waves)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(function, schema)
 
 
 def ship_with_tasks(module_name: str) -> None:

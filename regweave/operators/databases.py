@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.errors import DataError, refuse_any
-from regweave.execution import distribute, materialize, together
+from regweave.execution import distribute_alike, materialize, together
+from regweave.figures import measure
 from regweave.functions.database_names import DatabaseType, file_name_parts, shard_file_parts
 from regweave.operators.ordering import number_rows
 from regweave.operators.tiling import Axis, grid
@@ -50,11 +51,11 @@ class ScoreDatabase:
 
     @cached_property
     def n_features(self) -> int:
-        return self.features.count()
+        return measure(self.features)
 
     @cached_property
     def n_targets(self) -> int:
-        return self.targets.count()
+        return measure(self.targets)
 
     @property
     def feature_axis(self) -> Axis:
@@ -84,10 +85,8 @@ class ScoreDatabase:
         n_groups = max(1, -(-self.n_features // FEATURES_PER_BAND))
         strips = strips.withColumn("part", F.pmod(F.hash(*keys), F.lit(n_groups)))
         copies = bands.selectExpr("*", f"explode(sequence(0, {n_groups - 1})) AS part")
-        tiles = distribute(strips, "band", "part").join(
-            distribute(copies, "band", "part").hint("merge"), ["band", "part"]
-        )
-        packed = tiles.selectExpr(
+        strips, copies = distribute_alike([strips, copies], "band", "part")
+        packed = strips.join(copies.hint("merge"), ["band", "part"]).selectExpr(
             *keys,
             "stored.score AS scores",
             "coalesce(stored.target, array()) AS scored",

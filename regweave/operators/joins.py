@@ -10,19 +10,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regweave.execution import materialize, task_count
+from regweave.figures import measure
+
 BROADCAST_LIMIT_SETTING = "spark.regweave.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 HOT_KEY_SETTING = "spark.regweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500
 MOST_HOT_KEYS = 1000
 MOST_IDS_IN_A_FILTER = 1000
-SALTS = 64
+
+
+def total_bytes(row_bytes: str) -> str:
+    """The aggregate that :func:`is_small` needs, for tables that can observe it when stored."""
+    return f"sum({row_bytes})"
 
 
 def is_small(table: DataFrame, row_bytes: str) -> bool:
     """Whether the expression ``row_bytes`` adds up to no more than may be broadcast."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= int(limit)
+    if row_bytes.isdigit():
+        return int(row_bytes) * measure(table) <= int(limit)
+    return (measure(table, total_bytes(row_bytes)) or 0) <= int(limit)
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: str = "80") -> DataFrame:
@@ -34,11 +43,15 @@ def joining(table: DataFrame, row_bytes: str) -> Callable[..., DataFrame]:
     """:func:`salted_join` as ``join(rows, key, spread, how)``, measuring ``table`` only once."""
     if is_small(table, row_bytes):
         return lambda rows, key, spread, how="inner": rows.join(F.broadcast(table), key, how)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
     def join(rows: DataFrame, key: str | Sequence[str], spread: Column, how: str = "inner"):
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-        keys = [key] if isinstance(key, str) else key
+        keys = [key] if isinstance(key, str) else list(key)
+        hot = _hottest(rows.groupBy(*keys).count())
+        salts = f"int(least(count DIV {_hot_from(rows)} + 1, {task_count(rows)})) AS _salts"
+        hot = F.broadcast(materialize(hot.selectExpr(*keys, salts)))
+        salted, copies = (own.join(hot, keys, "left").fillna(1, "_salts") for own in (rows, table))
+        salted = salted.withColumn("_salt", F.pmod(F.hash(spread), "_salts")).drop("_salts")
+        copies = copies.selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt")
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
     return join
@@ -47,7 +60,7 @@ def joining(table: DataFrame, row_bytes: str) -> Callable[..., DataFrame]:
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread: Column, row_bytes: str, how: str = "inner"
 ) -> DataFrame:
-    """Join to a far smaller ``table``: broadcast it, or split every key by ``spread``."""
+    """Join to a far smaller ``table``: broadcast it, or split the hot keys by ``spread``."""
     return joining(table, row_bytes)(rows, key, spread, how)
 
 
@@ -76,10 +89,19 @@ def lookup(
         counts = table.select(key, F.col(counted_by).alias("count"))
     else:
         counts = rows.groupBy(key).count()
-    least = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot = counts.where(F.col("count") >= least).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    hot = _hottest(counts).collect()
     if not hot:
         return rows.join(table, key, how)
     is_hot = F.col(key).isin([row[key] for row in hot])
     direct = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return direct.unionByName(rows.where(~is_hot).join(table, key, how))
+
+
+def _hot_from(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _hottest(counts: DataFrame) -> DataFrame:
+    """The at most ``MOST_HOT_KEYS`` keys with the highest ``count``, if that makes them hot."""
+    hot = counts.where(F.col("count") >= _hot_from(counts))
+    return hot.orderBy(F.desc("count")).limit(MOST_HOT_KEYS)

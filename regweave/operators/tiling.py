@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import apply_to_cogroups, distribute, materialize
+from regweave.execution import apply_to_cogroups, distribute_alike, materialize
+from regweave.figures import measure
 from regweave.operators.joins import joining
 
 TILE = ("_left_band", "_right_band")
@@ -35,7 +36,7 @@ class Axis:
 
 def grid(left: Axis, right: Axis, keys: Sequence[str] = ()) -> DataFrame:
     """The positions of one dense matrix per key: a row for each left and right item."""
-    left_tiles, right_tiles = (distribute(side, *keys, *TILE) for side in _tiles(left, right, keys))
+    left_tiles, right_tiles = distribute_alike(_tiles(left, right, keys), *keys, *TILE)
     # Size estimates ignore the copies, so a broadcast must be ruled out.
     return left_tiles.join(right_tiles.hint("merge"), [*keys, *TILE]).drop(*TILE)
 
@@ -53,7 +54,7 @@ def grid_except(left: Axis, right: Axis, holes: DataFrame, keys: Sequence[str] =
     barred = counted(holes, [*left.ids, item]).groupBy(*keys, *left.ids, band)
     barred = barred.agg(F.collect_set(item).alias("_holes")).hint("merge")
     strips = _placed(left, counted, *TILE).join(barred, [*keys, *left.ids, right_band], "left")
-    strips, bands = (distribute(side, *keys, *TILE) for side in (strips, bands))
+    strips, bands = distribute_alike([strips, bands], *keys, *TILE)
     rest = f"explode(if(_holes IS NULL, _items, array_except(_items, _holes))) AS {item}"
     return strips.join(bands.hint("merge"), [*keys, *TILE]).selectExpr(*left.frame.columns, rest)
 
@@ -97,7 +98,7 @@ def _each_band(name: str) -> Column:
 
 
 def _bands(axis: Axis) -> int:
-    size = axis.frame.count() if axis.size is None else axis.size
+    size = measure(axis.frame) if axis.size is None else axis.size
     return max(1, -(-size // axis.band))
 
 

@@ -13,6 +13,9 @@ from regweave.llm.decontamination import flag_contaminated
 from regweave.llm.main_text import extract_main_text
 from regweave.llm.mixing import plan_mix
 from regweave.llm.near_duplicates import near_duplicate_classes
+from regweave.llm.packing import pack_documents
+from regweave.llm.periodic_runs import collapse_runs
+from regweave.llm.prefix_trie import build_prefix_trie, with_end_digests
 from regweave.llm.quality import judge_quality, language_references
 from regweave.llm.repeated_passages import remove_repeats
 from regweave.llm.secret_scan import BASE_KINDS, Ownership, scan_secrets, span_list
@@ -21,6 +24,7 @@ from regweave.llm.toxicity import THRESHOLD, ToxicityModel, score_documents, tra
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+PACKING_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def quality_by_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,3 +129,33 @@ def export_tokens(
     write_token_files(docs, folder, tokenizer_file, END_OF_DOCUMENT)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 ids, and give each piece's place and checksum."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER_FILE)
+    pieces = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def describe_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The figures of every node in the conversations' trie, with a checksum of those it ends."""
+    trie = build_prefix_trie(turns, conversations)
+    return with_end_digests(trie).drop("node", "parent", "turn_digest")
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Per document its longest periodic run, and checksums of all runs and of what they leave."""
+    ranked = "transform(runs, run -> struct(-run.length, run.start, run.period, run))"
+    lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    return collapse_runs(docs).withColumn("longest", F.expr(f"array_min({ranked}).run")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

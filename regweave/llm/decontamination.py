@@ -5,24 +5,40 @@ are joined by hash. A match counts if its slots are consistent: where the item s
 thing twice the document must too, and where it says different things so must the document.
 A window that is mostly placeholders would fit any table, so it is joined by its tokens instead.
 
-Names are known only by their capitals, which a copy may have lost or gained. So each text is
-read twice, with names as slots and with names as plain words. Everything runs as Spark SQL.
+Each text is read twice. The *coarse* reading makes one slot of a run of capitalized words, and one
+of a list of numbers, so a question keeps its template however long those are. But a copy may have
+lost or gained capitals, so the *fine* reading takes names as plain words, and each number alone.
+Scripts that are written without spaces have a token per character. Everything runs as Spark SQL.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
+from regweave.figures import measure
 from regweave.llm.corpus import doc_id, document_key, keyed_rows, whole_text
-from regweave.operators.joins import broadcast_if_small, salted_join
+from regweave.operators.joins import broadcast_if_small, is_small, salted_join, total_bytes
 
 # Placeholders are punctuation, which no token can hold.
 NUMBER, NAME, UNIT = "#", "@", "~"
+JOINER = "_"
+
+# English words that count as a number.
+DIGIT_WORDS = "one|two|three|four|five|six|seven|eight|nine"
+NUMBER_WORDS = (
+    f"zero|{DIGIT_WORDS}|ten|eleven|twelve|(?:thir|four|fif|six|seven|eigh|nine)teen|"
+    f"(?:twen|thir|for|fif|six|seven|eigh|nine)ty(?:{DIGIT_WORDS})?|hundred|thousand|million"
+)
+
+# Thai and Lao, Burmese, Khmer, Japanese kana, and Chinese characters.
+UNSPACED = (
+    r"[\u0E00-\x{323AF}&&[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF"
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}]]"
+)
 
 # Words that count as a unit right after a number.
 UNITS = (
@@ -42,8 +58,10 @@ class Matching:
     """What counts as an occurrence of an item. All lengths are in tokens."""
 
     window: int = 8
-    # An item shorter than a window must match whole; below this it can't be told from chance.
-    min_item_tokens: int = 5
+    # An item shorter than a window must match whole. Below the first length here it must also keep
+    # its values, and below the second it must be all of the document, or chance would match it.
+    min_template_tokens: int = 5
+    min_embedded_tokens: int = 3
     # An occurrence needs this many matched tokens, or this share of the item's.
     min_tokens: int = 13
     min_coverage: float = 0.6
@@ -59,11 +77,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     of the item, the slots' ``consistency`` and the number of ``changed_slots``. An occurrence
     has a row for each reading and alignment in which it counts.
     """
-    wanted = materialize(_item_windows(benchmark, matching))
-    widths = [row.width for row in wanted.select("width").distinct().collect()]
-    windows = _windows(_templates(docs, document_key()), ["key"], widths or [matching.window])
-    passing = windows.join(F.broadcast(_sieve(wanted)), _passes_sieve(), "left_semi")
     row_bytes = "100 + 20 * width + octet_length(concat_ws('', item_values))"
+    figures = "collect_set(width)", total_bytes(row_bytes)
+    wanted = materialize(_item_windows(benchmark, matching), observing=figures)
+    widths = sorted(measure(wanted, figures[0])) or [matching.window]
+    windows = _windows(_templates(docs, document_key()), ["key"], widths, matching)
+    passing = windows.join(F.broadcast(_sieve(wanted)), _passes_sieve(), "left_semi")
+    if not is_small(wanted, row_bytes):
+        passing = materialize(passing)
     hits = salted_join(passing, wanted, "window", F.col("key"), row_bytes)
     enough = (F.col("matched_tokens") >= matching.min_tokens) | (
         F.col("coverage") >= matching.min_coverage
@@ -78,7 +99,9 @@ def flag_contaminated(
     """Per row of ``docs``: doc_id, whether it is ``contaminated``, and its fullest match.
 
     Null and empty texts match nothing, and neither does an empty benchmark. Rows with null or
-    repeated ids are each judged by their own text. Other columns are ignored.
+    repeated ids are each judged by their own text. Of equally full matches, that with the fewest
+    changed slots is given, and then the greatest item_id. A very long text is held whole in one
+    task. No rows give no rows, and other columns are ignored.
     """
     match = F.struct("matched_tokens", "coverage", -F.col("changed_slots"), "item_id")
     best = find_leaks(docs, benchmark, matching).groupBy("key").agg(F.max(match).alias("best"))
@@ -103,38 +126,52 @@ def drop_contaminated(
 
 def _templates(texts: DataFrame, *identity: Column) -> DataFrame:
     """Both readings of each text: its ``tokens``, and a ``template`` with one entry for each."""
-    spaced = F.regexp_replace(whole_text(), r"[.,](?<=\d.)(?=\d)", "")
-    spaced = F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{M}\p{N}]+", " "))
+    in_number = rf"[.,-](?:(?<=\d[.,])(?=\d)|(?<=ty-)(?=(?:{DIGIT_WORDS})\b))"
+    text = F.regexp_replace(F.replace(whole_text(), F.lit(JOINER), F.lit("-")), in_number, "")
+    text = F.regexp_replace(text, UNSPACED, " $0 ")
+    text = F.regexp_replace(text, r"(\p{Lu}(?<![\p{L}\d].)\p{L}*+) (?=\p{Lu})", f"$1{JOINER}")
+    spaced = F.trim(F.regexp_replace(text, rf"[^\p{{L}}\p{{M}}\p{{N}}{JOINER}]+", " "))
     plain = texts.select(*identity, spaced.alias("spaced"))
-    kept = plain.columns[:-1]
-    typed = F.regexp_replace("spaced", r"\d(?<![^ ]\d)[^ ]*", NUMBER)
+    kept = [*plain.columns[:-1], "reading"]
+    coarse = F.regexp_replace("spaced", rf"(\d) (?:((?i:{UNITS})) )?(?=\d)", f"$1$2{JOINER}")
+    fine = F.replace("spaced", F.lit(JOINER), F.lit(" "))
+    lines = plain.select(*kept[:-1], F.posexplode(F.array(coarse, fine)).alias("reading", "line"))
+    # Looking at a word's first two letters spares most words the whole list.
+    number = rf" (?:\d[^ ]*|(?i:(?=[efhmnostz][ehilnouw])(?:{NUMBER_WORDS}))(?![^ ]))"
+    typed = F.regexp_replace(F.concat(F.lit(" "), "line"), number, f" {NUMBER}")
     typed = F.regexp_replace(typed, f"{NUMBER} (?i:{UNITS})(?![^ ])", f"{NUMBER} {UNIT}")
-    measured = plain.select(*kept, F.split("spaced", " ").alias("tokens"), typed.alias("typed"))
+    lines = lines.select(*kept, F.split("line", " ").alias("tokens"), F.ltrim(typed).alias("typed"))
     named = F.regexp_replace("typed", r"\p{Lu}(?<![^ ].)[^ ]*", NAME)
-    readings = F.posexplode(F.array(named, "typed")).alias("reading", "line")
-    lines = measured.select(*kept, "tokens", readings)
-    return lines.select(*kept, "tokens", "reading", F.split(F.lower("line"), " ").alias("template"))
+    template = F.lower(F.when(F.col("reading") == 0, named).otherwise(F.col("typed")))
+    return lines.select(*kept, "tokens", F.split(template, " ").alias("template"))
 
 
-def _windows(templates: DataFrame, kept: list[str], widths: list[int]) -> DataFrame:
+def _windows(
+    templates: DataFrame, kept: list[str], widths: list[int], matching: Matching
+) -> DataFrame:
     """Every window of these widths: its hash, ``start``, ``shape`` and the tokens behind it."""
 
-    def of_width(width: int) -> DataFrame:
-        starts = f"if(size(template) < {width}, array(), sequence(0, size(template) - {width}))"
-        entries = [f"template[start + {offset}]" for offset in range(width)]
-        tokens = [f"lower(tokens[start + {offset}])" for offset in range(width)]
-        slots = " + ".join(f"int({entry} IN {NUMBER, NAME, UNIT})" for entry in entries)
-        masked, literal = (f"xxhash64(reading, {', '.join(parts)})" for parts in (entries, tokens))
-        return templates.selectExpr("*", f"explode({starts}) AS start").selectExpr(
-            *kept,
-            "reading",
-            "start",
-            f"if(3 * ({slots}) > {2 * width}, {literal}, {masked}) AS window",
-            f"slice(template, start + 1, {width}) AS shape",
-            f"slice(tokens, start + 1, {width}) AS values",
-        )
-
-    return reduce(DataFrame.unionByName, map(of_width, widths))
+    def within(entry: str) -> list[str]:
+        """An expression per offset, null beyond the width. Hashes pass over nulls."""
+        each = [entry.format(f"start + {offset}") for offset in range(max(widths))]
+        return [e if k < min(widths) else f"if({k} < width, {e}, NULL)" for k, e in enumerate(each)]
+
+    entries, tokens = within("template[{}]"), within("lower(tokens[{}])")
+    slots = " + ".join(f"if({entry} IN {NUMBER, NAME, UNIT}, 1, 0)" for entry in entries)
+    is_literal = f"width < {matching.min_template_tokens} OR 3 * ({slots}) > 2 * width"
+    extent = f"if(width < {matching.min_embedded_tokens}, size(template), 0)"
+    masked, literal = (f"xxhash64(reading, {', '.join(p)})" for p in (entries, [extent, *tokens]))
+    starts = "if(size(template) < width, array(), sequence(0, size(template) - width))"
+    width = F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0])
+    sized = templates.withColumn("width", width)
+    return sized.selectExpr("*", f"explode({starts}) AS start").selectExpr(
+        *kept,
+        "reading",
+        "start",
+        f"if({is_literal}, {literal}, {masked}) AS window",
+        "slice(template, start + 1, width) AS shape",
+        "slice(tokens, start + 1, width) AS values",
+    )
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -142,8 +179,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select("item_id", whole_text()).distinct()
     templates = _templates(items, F.col("item_id"), F.xxhash64("item_id", "text").alias("item"))
     templates = materialize(templates.withColumn("item_tokens", F.size("tokens")))
-    widths = list(range(min(matching.min_item_tokens, matching.window), matching.window + 1))
-    windows = _windows(templates, ["item_id", "item", "item_tokens"], widths).select(
+    kept, widths = ["item_id", "item", "item_tokens"], list(range(1, matching.window + 1))
+    windows = _windows(templates.where("tokens[0] != ''"), kept, widths, matching).select(
         "window",
         "item_id",
         "item",

@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from regweave.llm.decontamination import drop_contaminated, flag_contaminated
+from regweave.llm.decontamination import Matching, drop_contaminated, flag_contaminated
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows
 
@@ -17,7 +19,7 @@ CASES = {
     "excerpt": (" ".join(PASSAGE.split()[21:37]), True),
     "a mere phrase": (" ".join(PASSAGE.split()[21:30]), False),
     "short item": ("Who painted the blue horses in 1911?", True),
-    "too short an item": ("what is it", False),
+    "an item of three words": ("what is it", True),
     "a table": ("9 8 7 6 5 4 3 2 1 0 9 8 7 6 5 4", False),
 }
 
@@ -96,3 +98,54 @@ def test_a_list_that_also_fits_one_entry_off_does_not_hide_a_copy(spark):
         "6 figs and 7 figs and 8 figs and 9 figs": (None, 0),
     }
     assert matches(spark, [item, basket], cases) == list(cases.values())
+
+
+def test_short_unspaced_and_reworded_items_are_found(spark):
+    # The questions are made up for the test.
+    apples = "{} has {} apples and {} has {}. How many apples do they have together?"
+    items = [
+        "Who wrote Paradise Lost?",
+        "小明有3个苹果，小红有5个苹果，他们一共有几个？",
+        "Find the median of 12, 15, 18, 22, 25, 27, 31, 35, 40, 44, 48, 52.",
+        apples.format("Tom", 3, "Ann", 5),
+        "Paris",
+        "Who wrote Paradise Lost",
+    ]
+    cases = {
+        items[0]: 5,
+        "Who wrote Moby Dick?": None,
+        f"请回答{items[1].replace('3', '14')}谢谢": 1,
+        "Find the median of 3 kg, 1 kg, 4 kg, 1 kg, 5 kg, 9 kg, 2 kg, 6.": 2,
+        "Totals of 3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8, 9.": None,
+        apples.format("Mary Jane", "three", "Bob Lee", "twenty-five"): 3,
+        "We went to Paris.": None,
+    }
+    assert [item for item, _ in matches(spark, items, cases)] == list(cases.values())
+    benchmark = spark.createDataFrame([(0, "Paris")], "item_id long, text string")
+    assert flag_contaminated(documents(spark, [(1, "paris!")]), benchmark).first().contaminated
+
+
+def test_whole_occurrences_match_a_sliding_comparison(spark):
+    def kind(token):
+        return "#" if token.isdigit() else "@" if token.istitle() else token
+
+    def holds(text, item):
+        for start in range(len(text) - len(item) + 1):
+            pairs = set(zip(item, text[start:]))
+            is_one_to_one = all(len(set(side)) == len(pairs) for side in zip(*pairs))
+            if is_one_to_one and all(kind(a) == kind(b) for a, b in pairs):
+                return True
+        return False
+
+    def phrases(count):
+        slots = draw.choices(["Al", "Bo", "Cy", "7", "42"], k=count)
+        return [token for slot in slots for token in (draw.choice(["has", "met"]), slot)]
+
+    draw = random.Random(0)
+    items, texts = [phrases(count) for count in (3, 4, 4)], [phrases(40) for _ in range(100)]
+    benchmark = spark.createDataFrame(enumerate(map(" ".join, items)), "item_id long, text string")
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = flag_contaminated(docs, benchmark, Matching(min_coverage=1, min_consistency=1))
+    expected = [any(holds(text, item) for item in items) for text in texts]
+    assert rows(found, "doc_id", "contaminated") == list(enumerate(expected))
+    assert 10 < sum(expected) < 90

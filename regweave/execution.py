@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from regweave.figures import Witness
+from regweave.figures import Witness, measure, with_figures_of
 from regweave.filesystem import FileSystem
 
 SESSION_DEFAULTS = {
@@ -44,6 +44,8 @@ MOST_ACTIONS_AT_ONCE = 16
 TASK_BYTES_SETTING = "spark.regweave.bytesPerTask"
 DEFAULT_TASK_BYTES = 128 << 20
 MOST_TASKS = 200_000
+FEW_ROWS_SETTING = "spark.regweave.fewRows"
+DEFAULT_FEW_ROWS = 30_000
 
 _scratch_lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
@@ -78,7 +80,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/regweave-{purpose}-{uuid.uuid4().hex}"
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> str:
     """This process's own folder of intermediate tables, which goes away when Spark exits."""
     with _scratch_lock:
         parent = shared_folder(spark)
@@ -97,7 +99,7 @@ def materialize(
     of rows and the aggregates in ``observing`` can then be had from ``measure`` without a job.
     """
     spark, witness = frame.sparkSession, Witness(observing)
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
     writer = witness.watch(frame).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     stored = witness.vouch_for(spark.read.schema(frame.schema).parquet(path))
@@ -109,6 +111,17 @@ def materialize(
     return stored
 
 
+def materialize_narrowly(frame: DataFrame, **options: Sequence) -> DataFrame:
+    """:func:`materialize`, read as one partition if the table turns out to have few rows.
+
+    Joins and aggregates among such tables need no shuffle, which would start a task per configured
+    partition. That suits the late rounds of an algorithm whose narrow tables shrink.
+    """
+    stored = materialize(frame, **options)
+    few = int(frame.sparkSession.conf.get(FEW_ROWS_SETTING, str(DEFAULT_FEW_ROWS)))
+    return with_figures_of(stored, stored.coalesce(1)) if measure(stored) <= few else stored
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:

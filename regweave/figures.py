@@ -65,6 +65,11 @@ def measure(frame: DataFrame, aggregate: str = N_ROWS) -> Any:
     return frame.selectExpr(aggregate).first()[0]
 
 
+def with_figures_of(stored: DataFrame, rearranged: DataFrame) -> DataFrame:
+    """Let :func:`measure` answer for the same rows in another arrangement."""
+    return _witnesses[stored].vouch_for(rearranged)
+
+
 def known_rows(frame: DataFrame) -> int | None:
     """The number of rows, if that can be told without a job."""
     witness = _witnesses.get(frame)

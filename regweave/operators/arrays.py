@@ -38,6 +38,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def as_one_list(values: pa.Array | np.ndarray) -> pa.Array:
+    """A column of one row that lists ``values``."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def repeated_key(table: pa.Table, columns: Sequence[str], times: int) -> dict[str, pa.Array]:
     """The first row's values of ``columns``, to label ``times`` result rows."""
     first = np.zeros(times, np.int64)

@@ -146,7 +146,8 @@ def _group_sizes(groups: DataFrame) -> tuple[DataFrame, int]:
     sizes = materialize(
         groups.groupBy(*set_keys(groups)).agg(
             F.expr("count_if(is_fg) AS n_fg"), F.expr("count_if(NOT is_fg) AS n_bg")
-        )
+        ),
+        observing=["max(n_fg + n_bg)"],
     )
     return sizes, largest(sizes, "n_fg + n_bg")
 

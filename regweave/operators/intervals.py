@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regweave.execution import file_bytes
 from regweave.functions.regions import coordinates, is_well_formed
 
 INTERVAL = ("chrom", "chrom_start", "chrom_end")
@@ -14,6 +15,8 @@ INTERVAL = ("chrom", "chrom_start", "chrom_end")
 # Bins of level 0 are 2**10 bases wide, and each further level is 2**7 times coarser.
 BIN_BITS = 10
 LEVEL_BITS = 7
+ALL_LEVELS = range((64 - BIN_BITS) // LEVEL_BITS + 1)
+TINY_BYTES = 1 << 20
 _LEVEL = (
     f"int(log2(shiftright(chrom_end - 1, {BIN_BITS}) - shiftright(chrom_start, {BIN_BITS}) + 1)"
     f" / {LEVEL_BITS})"
@@ -33,19 +36,14 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) ->
 
     This is an equi-join on genomic bins. A pair meets at the level that suits its longer
     interval, so no interval is cut into more than about 128 bins however long it is, and is
-    kept only in the bin where its overlap begins, so no duplicates need removing. Both inputs
-    are read once beforehand to see which levels occur.
+    kept only in the bin where its overlap begins, so no duplicates need removing. Unless both
+    inputs are tiny, they are read once beforehand to see which levels occur.
     """
     left, right = (
         side.where("chrom_start < chrom_end").selectExpr("*", f"{_LEVEL} AS _level")
         for side in (left, right)
     )
-    left_levels, right_levels = (
-        left.selectExpr("_level AS of_left", "NULL AS of_right")
-        .union(right.selectExpr("NULL", "_level"))
-        .selectExpr("collect_set(of_left)", "collect_set(of_right)")
-        .first()
-    )
+    left_levels, right_levels = _levels(left, right)
     left_bins = _binned(left, "left", [_lane("_level", level) for level in right_levels or [0]])
     right_bins = _binned(right, "right", [_lane(level, "_level") for level in left_levels or [0]])
     begin, end = "greatest(left_start, right_start)", "least(left_end, right_end)"
@@ -56,6 +54,18 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) ->
     )
 
 
+def _levels(left: DataFrame, right: DataFrame) -> tuple[Sequence[int], Sequence[int]]:
+    """The levels that may occur on each side. For few rows, trying all is cheaper than a look."""
+    if all(0 < file_bytes(side) <= TINY_BYTES for side in (left, right)):
+        return ALL_LEVELS, ALL_LEVELS
+    return (
+        left.selectExpr("_level AS of_left", "NULL AS of_right")
+        .union(right.selectExpr("NULL", "_level"))
+        .selectExpr("collect_set(of_left)", "collect_set(of_right)")
+        .first()
+    )
+
+
 def _lane(left_level: str | int, right_level: str | int) -> str:
     """Twice the level at which a pair meets, plus 1 if the right interval sets it.
 

@@ -58,7 +58,12 @@ def joining(table: DataFrame, row_bytes: str) -> Callable[..., DataFrame]:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread: Column, row_bytes: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    spread: Column,
+    row_bytes: str,
+    how: str = "inner",
 ) -> DataFrame:
     """Join to a far smaller ``table``: broadcast it, or split the hot keys by ``spread``."""
     return joining(table, row_bytes)(rows, key, spread, how)

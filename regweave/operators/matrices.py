@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
+from regweave.figures import measure
 
 CELL = ["sample_id", "barcode"]
 PEAK = ["sample_id", "peak"]
 FEATURE = ["sample_id", "feature"]
+MOST_STORED = "max(n_stored)"
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,7 @@ class CellMatrix:
     entries: DataFrame
     cells: DataFrame
     features: DataFrame
+    known_bound: int | None = None
 
     @classmethod
     def of(cls, entries: DataFrame, cells: DataFrame) -> CellMatrix:
@@ -33,7 +36,12 @@ class CellMatrix:
         cells = cells.select(*CELL)
         samples = cells.groupBy("sample_id").agg(F.expr("count(*) AS n_cells"))
         sums = entries.groupBy(*FEATURE).agg(*value_sums()).join(samples, "sample_id")
-        return cls(entries, cells, materialize(feature_moments(sums)))
+        return cls(entries, cells, materialize(feature_moments(sums), observing=[MOST_STORED]))
+
+    @property
+    def most_stored(self) -> int:
+        """No feature has more entries than this."""
+        return self.known_bound or measure(self.features, MOST_STORED) or 0
 
     def names(self, alias: str) -> DataFrame:
         """``sample_id`` and the name of each feature, as the column ``alias``."""
@@ -43,7 +51,7 @@ class CellMatrix:
         """The same cells with only the features that match a row of ``features``."""
         kept = self.features.join(features, features.columns, "left_semi")
         entries = self.entries.join(features, features.columns, "left_semi")
-        return CellMatrix(entries, self.cells, kept)
+        return CellMatrix(entries, self.cells, kept, self.most_stored)
 
 
 def value_sums(times: str = "1") -> list[Column]:

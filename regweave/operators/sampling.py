@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
+from regweave.figures import measure
 from regweave.operators.ordering import number_rows
 from regweave.operators.tiling import Axis, grid_except
 
+IS_LAST_DRAWN = "position = wanted - 1"
+
 
 def draw(
     requests: DataFrame,
@@ -50,9 +53,10 @@ def draw(
 
     likely = candidates(requests, f"((wanted + {margin} * (sqrt(wanted) + 3)) / available)")
     position = F.row_number().over(Window.partitionBy(*owner).orderBy("_order")) - F.expr("1L")
-    drawn = materialize(first(likely.withColumn("position", position)))
-    short = requests.join(drawn.where("position = wanted - 1"), owner, "left_anti")
-    if short.isEmpty():
+    n_filled = f"count_if({IS_LAST_DRAWN})"
+    drawn = materialize(first(likely.withColumn("position", position)), observing=[n_filled])
+    if measure(drawn, n_filled) == measure(requests):
         return drawn
+    short = requests.join(drawn.where(IS_LAST_DRAWN), owner, "left_anti")
     redrawn = first(number_rows(candidates(short, "1D"), owner, ["_order"], "position"))
     return drawn.join(short, owner, "left_anti").unionByName(redrawn)

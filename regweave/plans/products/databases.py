@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
+from regweave.figures import with_figures_of
 from regweave.operators import cistromes, genes, rankings
 from regweave.operators.databases import ENTRY, ScoreDatabase, latest_scores
 from regweave.operators.intervals import locate
@@ -73,9 +74,8 @@ def home_rankings(run: Run, depth: int | None = None) -> DataFrame:
     The species is part of what shuffles ties, so these agree with the rankings of all species.
     """
     home, species = home_database(run), F.lit(run.settings.home_species).alias("species")
-    named = replace(
-        home, entries=home.entries.select(species, "*"), features=home.features.select(species, "*")
-    )
+    features = with_figures_of(home.features, home.features.select(species, "*"))
+    named = replace(home, entries=home.entries.select(species, "*"), features=features)
     if depth is None:
         return rankings.full_rankings(named, run.settings.seed).drop("species")
     return rankings.leading_rankings(named, depth, run.settings.seed).drop("species")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
-from typing import Any
+from typing import Any, ClassVar
 
 # The kinds of evidence that a TF binds a motif.
 DIRECT = "Direct_annot"
@@ -17,6 +17,9 @@ TRACK_STATISTICS = ("covered", "signal_sum", "mean_all", "mean_covered", "min_va
 # The measures of a link's strength, as expressions.
 LINK_ORDERS = {"importance": "importance", "importance_x_abs_rho": "importance * abs(rho)"}
 
+# The methods that learn importances, each named like its section of the settings.
+LEARNERS = ("boosting", "forest")
+
 
 def require_choice(setting: str, value: Any, choices: tuple) -> None:
     """Raise ``ValueError`` unless ``value`` is one of ``choices``."""
@@ -24,6 +27,11 @@ def require_choice(setting: str, value: Any, choices: tuple) -> None:
         raise ValueError(f"{setting} must be one of {choices}, not {value!r}")
 
 
+def _require_byte_codes(splits: int) -> None:
+    if not 1 <= splits <= 250:
+        raise ValueError(f"splits_per_predictor must be from 1 to 250, not {splits}")
+
+
 @dataclass(frozen=True)
 class PairingSettings:
     """How the expression and accessibility matrices of a sample are brought together.
@@ -42,8 +50,8 @@ class PairingSettings:
 class TopicSettings:
     """Topic models of accessibility and what is derived from them.
 
-    ``cell_prior`` is shared out among the topics. ``entries_per_block`` sizes the tasks, and
-    changes the model only by rounding.
+    ``cell_prior`` is shared out among the topics. ``entries_per_block`` and ``blocks_per_task``
+    size the tasks, and change the model only by rounding.
     """
 
     sizes: tuple[int, ...] = (2, 5, 10, 15, 20, 25, 30, 35, 40, 45, 50)
@@ -53,6 +61,7 @@ class TopicSettings:
     cell_prior: float = 50.0
     peak_prior: float = 0.1
     entries_per_block: int = 2_000_000
+    blocks_per_task: int = 4
     top_peaks: int = 3000
     threshold_bins: int = 100
     coherence_peaks: int = 20
@@ -177,15 +186,65 @@ class BoostingSettings:
     splits_per_predictor: int = 8
     cells_per_block: int = 16_384
 
+    def __post_init__(self) -> None:
+        _require_byte_codes(self.splits_per_predictor)
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """Random forests. ``cells_per_block`` sizes the tasks and changes no result.
+
+    Without a ``predictor_share``, a node may use about the root of the number of predictors.
+    """
+
+    is_bagged: ClassVar[bool] = True
+    learning_rate: ClassVar[float] = 1.0
+
+    trees: int = 32
+    depth: int = 4
+    predictor_share: float | None = None
+    min_leaf_cells: int = 3
+    splits_per_predictor: int = 8
+    cells_per_block: int = 16_384
+
+    def __post_init__(self) -> None:
+        _require_byte_codes(self.splits_per_predictor)
+
+
+@dataclass(frozen=True)
+class LearnerSettings:
+    """Which of the ``LEARNERS`` finds the importances of each kind of link."""
+
+    tf_to_gene: str = "boosting"
+    region_to_gene: str = "boosting"
+
+    def __post_init__(self) -> None:
+        for link in fields(self):
+            require_choice(f"the method of {link.name}", getattr(self, link.name), LEARNERS)
+
+
+@dataclass(frozen=True)
+class SubsampleSettings:
+    """``count`` draws from a sample's paired cells: a ``share`` of them, or that many ``cells``."""
+
+    count: int = 10
+    share: float = 0.7
+    cells: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.count < 1 or not 0 < self.share <= 1 or self.cells is not None and self.cells < 1:
+            raise ValueError("subsamples need a count, a share up to 1, and at least one cell")
+
 
 @dataclass(frozen=True)
 class RegulonSettings:
     """From links to regulons.
 
-    ``region_sets`` are either the ``given`` interval files or each sample's own ``topics``.
+    ``region_sets`` are the ``given`` interval files, or each sample's own ``topics`` or the
+    ``differential`` peaks of its cell groups.
     The ``motif_database`` is either the ``given`` one or scored afresh on all samples' ``peaks``.
-    ``importance`` is either the squared ``correlation``, which is quick, or learned by
-    ``boosting``. A gene's peaks and a TF's genes are each put in one of the ``LINK_ORDERS``.
+    ``importance`` is either the squared ``correlation``, which is quick, or ``learned`` by
+    trees. A gene's peaks and a TF's genes are each put in one of the ``LINK_ORDERS``.
     """
 
     region_sets: str = "given"
@@ -203,8 +262,8 @@ class RegulonSettings:
     permutations: int = 1000
 
     def __post_init__(self) -> None:
-        require_choice("region_sets", self.region_sets, ("given", "topics"))
-        require_choice("importance", self.importance, ("correlation", "boosting"))
+        require_choice("region_sets", self.region_sets, ("given", "topics", "differential"))
+        require_choice("importance", self.importance, ("correlation", "learned"))
         require_choice("motif_database", self.motif_database, ("given", "peaks"))
         require_choice("order_peaks_by", self.order_peaks_by, tuple(LINK_ORDERS))
         require_choice("order_genes_by", self.order_genes_by, tuple(LINK_ORDERS))
@@ -233,7 +292,10 @@ class Settings:
     recovery: RecoverySettings = RecoverySettings()
     contrast: ContrastSettings = ContrastSettings()
     boosting: BoostingSettings = BoostingSettings()
+    forest: ForestSettings = ForestSettings()
+    learners: LearnerSettings = LearnerSettings()
     regulons: RegulonSettings = RegulonSettings()
+    subsamples: SubsampleSettings = SubsampleSettings()
 
     def updated(self, **changes: Any) -> Settings:
         """A copy with some values changed: ``updated(seed=1, recovery={"min_nes": 2.5})``."""

@@ -1,7 +1,7 @@
 """Fitting one model over many blocks of data, in rounds.
 
-In each round every block reports an array of sums under the current model, and Spark adds them
-up. The blocks stay where they are; only the arrays move, packed as bytes.
+In each round every block reports sums under the current model, and Spark adds them up. The blocks
+stay where they are; only the sums move, packed as bytes.
 """
 
 from __future__ import annotations
@@ -9,28 +9,37 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import DTypeLike
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from regweave.execution import distribute, ship_with_tasks
+from regweave.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A share holds 32-bit ``counts``, a row of them for each of its ascending 32-bit ``places``. Its
+# sender is a ``node`` at ``level`` 0 of the tree that adds the shares up.
+SHARE = "level int, node int, places binary, counts binary"
+FAN_IN = 64
+
 
 @contextmanager
-def held_in_place(blocks: DataFrame, keys: Sequence[str]) -> Iterator[Callable[..., DataFrame]]:
+def held_in_place(
+    blocks: DataFrame, keys: Sequence[str], tasks: int
+) -> Iterator[Callable[..., DataFrame]]:
     """Hash stored ``blocks`` by ``keys`` once; what an executor loses is read again.
 
-    Yields ``meet(rows, function, schema)``, which applies a function to each block and its rows.
+    Yields ``meet(rows, function, schema)``, which applies a function to a key's blocks and rows.
     """
-    placed = distribute(blocks, *keys).sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
+    placed = blocks.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    placed.persist(StorageLevel.DISK_ONLY)
 
     def meet(rows: DataFrame, function: Callable[..., pa.Table], schema: str) -> DataFrame:
-        paired = placed.groupBy(*keys).cogroup(distribute(rows, *keys).groupBy(*keys))
+        paired = placed.groupBy(*keys).cogroup(rows.repartition(tasks, *keys).groupBy(*keys))
         return paired.applyInArrow(function, schema)
 
     try:
@@ -40,18 +49,30 @@ def held_in_place(blocks: DataFrame, keys: Sequence[str]) -> Iterator[Callable[.
         placed.unpersist()
 
 
-def add_up(parts: DataFrame, keys: Sequence[str], dtype: DTypeLike) -> DataFrame:
-    """Per key, the sum of the equally long arrays in ``packed``, a few of them at a time."""
+def all_reduce(shares: DataFrame, keys: Sequence[str], n_senders: int, tasks: int) -> DataFrame:
+    """Give each sender's share the totals of all shares of its key, at just its own places.
+
+    Shares are added up a tree, ``FAN_IN`` to a task, and the totals flow back down it. On the way
+    down every node gets only the places that it sent up. Sums are taken in 64 bits, so counts
+    that are multiples of a common step add up to the same bits in any order.
+    """
+    top = 0
+    while FAN_IN ** (top + 1) < n_senders:
+        top += 1
+    upwards = ((level, _forward) for level in range(top))
+    for level, act in (*upwards, *((level, _answer) for level in range(top, -1, -1))):
+        parent = f"if(level > {level}, node, int(node DIV {FAN_IN})) AS parent"
+        families = shares.selectExpr("*", f"least(level, {level}) AS tier", parent)
+        family = [*keys, "tier", "parent"]
+        grouped = families.repartition(tasks, *family).groupBy(*family)
+        shares = grouped.applyInArrow(_at_level(level, act, keys), shares.schema)
+    return shares
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.float64(0)
-        for batch in batches:
-            for packed in batch["packed"]:
-                total = total + np.frombuffer(packed.as_buffer(), dtype)
-        yield batch[:1].select(keys).append_column("packed", [total.astype(dtype).tobytes()])
 
-    rows = parts.select(*keys, "packed")
-    return distribute(rows, *keys).groupBy(*keys).applyInArrow(add, rows.schema)
+def share_columns(level: int, node: int, places: np.ndarray, counts: np.ndarray | None) -> dict:
+    """The values of one row of ``SHARE``."""
+    packed = None if counts is None else counts.astype(np.float32).tobytes()
+    return {"level": level, "node": node, "places": np.int32(places).tobytes(), "counts": packed}
 
 
 def to_bytes(**arrays: np.ndarray) -> bytes:
@@ -62,3 +83,39 @@ def to_bytes(**arrays: np.ndarray) -> bytes:
 
 def from_bytes(packed: pa.BinaryScalar) -> dict[str, np.ndarray]:
     return dict(np.load(io.BytesIO(packed.as_py())))
+
+
+def _at_level(level: int, act: Callable, keys: Sequence[str]) -> Callable:
+    """The work on one family: the nodes of ``level`` with a common parent, and perhaps that."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (batch.drop_columns(["tier", "parent"]) for batch in batches)
+        first = next(batches)
+        if first["level"][0].as_py() < level:
+            yield from chain([first], batches)
+            return
+        (key,), children, totals = first[:1].select(keys).to_pylist(), {}, np.zeros((0, 1))
+        for row in (row for batch in chain([first], batches) for row in batch.to_pylist()):
+            places = np.frombuffer(row["places"], np.int32)
+            if row["level"] == level:
+                children[row["node"]] = places
+            if row["counts"] is not None:
+                counts = np.frombuffer(row["counts"], np.float32).reshape(len(places), -1)
+                missing = np.subtract((places[-1] + 1, counts.shape[1]), totals.shape).clip(0)
+                totals = np.pad(totals, [(0, n) for n in missing]) if missing.any() else totals
+                totals[places] += counts
+        as_batch = partial(pa.RecordBatch.from_pylist, schema=first.schema)
+        yield from (as_batch([key | share]) for share in act(level, children, totals))
+
+    return settle
+
+
+def _forward(level: int, children: dict[int, np.ndarray], totals: np.ndarray) -> Iterator[dict]:
+    """Send the family's sum up, and keep only what each child will want back."""
+    places = np.unique(np.concatenate(list(children.values())))
+    yield share_columns(level + 1, min(children) // FAN_IN, places, totals[places])
+    yield from (share_columns(level, node, own, None) for node, own in children.items())
+
+
+def _answer(level: int, children: dict[int, np.ndarray], totals: np.ndarray) -> Iterator[dict]:
+    return (share_columns(level, node, own, totals[own]) for node, own in children.items())

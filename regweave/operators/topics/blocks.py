@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from regweave.execution import distribute, materialize, ship_with_tasks
 from regweave.operators.arrays import (
+    as_one_list,
     positions,
     repeated_key,
     rows_where,
@@ -23,6 +24,7 @@ ship_with_tasks(__name__)
 
 BLOCK = ["sample_id", "block"]
 ITEM = ["sample_id", "axis", "item"]
+MOST_BLOCKS = "max(n_blocks)"
 
 # Matrix products beat gathering entry by entry once this share of a block is open.
 DENSE_FROM = 0.03
@@ -133,5 +135,5 @@ def _pack(entries: pa.Table) -> pa.Table:
         "cell_numbers": cell_numbers[order],
         "peak_numbers": peak_numbers[order],
     }
-    packed = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()}
+    packed = {name: as_one_list(values) for name, values in lists.items()}
     return pa.table(repeated_key(entries, [*BLOCK, "n_blocks"], 1) | packed)

@@ -4,10 +4,12 @@ Cells are documents and open peaks are words. The fit is expectation maximizatio
 counts (Asuncion et al. 2009). Each cell starts from a mixture drawn by its barcode, and every
 iteration uses the current counts of all cells.
 
-A sample of several blocks takes a round per iteration, in which Spark adds up the blocks' counts
-by ranges of peaks. A single block has nothing to wait for and runs all iterations at once. Both
-do the same arithmetic, so the weights differ only by the rounding of 32-bit sums. A task holds
-one block and one model's peak counts, which are bounded by the genome.
+A sample of several blocks takes a round per iteration. A *crew* of a few blocks shares a task,
+which adds up their counts before anything is shuffled. It sends the counts of only the peaks that
+it has open, and gets the sample's totals back for only those (see ``all_reduce``). So the bytes of
+a round follow the crews' own peaks, not the sample's. A single block has nothing to wait for and
+runs all iterations at once. Both do the same arithmetic, so the weights differ only by the
+rounding of 32-bit sums.
 """
 
 from __future__ import annotations
@@ -21,13 +23,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import apply_to_cogroups, distribute, materialize, ship_with_tasks
+from regweave.execution import (
+    apply_to_cogroups,
+    distribute,
+    materialize,
+    ship_with_tasks,
+    task_count,
+)
+from regweave.figures import measure
 from regweave.functions.numbers import double
 from regweave.functions.statistics import array_sum
 from regweave.operators.arrays import repeated_key, to_lists
 from regweave.operators.ordering import number_rows
-from regweave.operators.rounds import add_up, held_in_place
-from regweave.operators.topics.blocks import BLOCK, ITEM, Block, block_items
+from regweave.operators.rounds import SHARE, all_reduce, held_in_place, share_columns
+from regweave.operators.topics.blocks import BLOCK, ITEM, MOST_BLOCKS, Block, block_items
 from regweave.settings import TopicSettings
 
 ship_with_tasks(__name__)
@@ -39,10 +48,14 @@ COUNTS = (
     "sample_id bigint, n_topics int, axis string, item string, n_open bigint, counts array<double>"
 )
 
-# Between rounds, a block's counts are packed in parts: its cells', then ranges of all peaks.
-STATE = "sample_id bigint, n_topics int, block int, n_blocks int, part int, packed binary"
-CELLS_PART = -1
+CREW = [*MODEL, "node"]
+
+# Between rounds, a crew's counts travel in parts. Those from 0 on are ranges of peaks. Below lie
+# the totals per topic, and then each crew's cells, which come back as they were sent.
+STATE = f"sample_id bigint, n_topics int, part int, {SHARE}"
+TOTALS_PART = -1
 PEAKS_PER_PART = 8192
+ROUNDS_PER_CHECKPOINT = 5
 
 # Counts are multiples of this, so that they add up to the same bits in any order.
 COUNT_STEP = 2.0**-24
@@ -64,10 +77,11 @@ def fit_models(blocks: DataFrame, sizes: Sequence[int], settings: TopicSettings)
     whole = distribute(blocks.where("n_blocks = 1").selectExpr("*", each_size), *FIT, waves=3)
     fit = partial(_fit_at_once, priors, settings.iterations)
     counts = materialize(whole.groupBy(*FIT).applyInArrow(lambda row: fit(row), COUNTS))
-    divided = blocks.where("n_blocks > 1")
-    if not divided.isEmpty():
-        fits = _with_peak_places(divided).selectExpr("*", each_size)
-        parts = _fit_in_rounds(fits, priors, settings.iterations)
+    if (most_blocks := measure(blocks, MOST_BLOCKS) or 0) > 1:
+        crew = f"int(block DIV {settings.blocks_per_task}) AS node"
+        fits = _with_peak_places(blocks.where("n_blocks > 1")).selectExpr("*", crew, each_size)
+        n_crews = -(-most_blocks // settings.blocks_per_task)
+        parts = _fit_in_rounds(fits, n_crews, priors, settings.iterations)
         counts = counts.unionByName(materialize(_item_totals(parts, max(sizes)), [parts]))
     return _weights(counts, max(sizes), settings)
 
@@ -123,7 +137,8 @@ def _fit_at_once(priors: _Priors, iterations: int, row: pa.Table) -> pa.Table:
     block = Block(row)
     cells, peaks = _first_counts(block, row["n_topics"][0].as_py(), priors)
     for _ in range(iterations):
-        cells, peaks = _improve(block, cells, peaks, slice(None), priors)
+        totals = peaks.sum(axis=0, dtype=float)
+        cells, peaks = _improve(block, cells, peaks, totals + priors.peak * len(peaks), priors)
     return _counts_table(row, block, cells, peaks)
 
 
@@ -138,39 +153,56 @@ def _with_peak_places(blocks: DataFrame) -> DataFrame:
     return blocks.join(materialize(places.join(totals, "sample_id")).hint("merge"), BLOCK)
 
 
-def _fit_in_rounds(fits: DataFrame, priors: _Priors, iterations: int) -> DataFrame:
+def _fit_in_rounds(fits: DataFrame, n_crews: int, priors: _Priors, iterations: int) -> DataFrame:
     """Each block's own counts after the last iteration."""
-
-    def step(is_last: bool, row: pa.Table, known: pa.Table) -> pa.Table:
-        block, size = Block(row), row["n_topics"][0].as_py()
-        places = row["places"][0].values.to_numpy()
+    tasks = task_count(fits)
+    state, stored = fits.sparkSession.createDataFrame([], STATE).limit(0), []
+    with held_in_place(fits, CREW, tasks) as meet_crews:
+        for done in range(1, iterations + 1):
+            shares = meet_crews(state, partial(_crew_round, priors, False), STATE)
+            state = all_reduce(shares, [*MODEL, "part"], n_crews, tasks)
+            if done % ROUNDS_PER_CHECKPOINT == 0:
+                state = materialize(state, replacing=stored)
+                stored = [state]
+        return materialize(meet_crews(state, partial(_crew_round, priors, True), COUNTS), stored)
+
+
+def _crew_round(priors: _Priors, is_last: bool, rows: pa.Table, known: pa.Table) -> pa.Table:
+    """One iteration of a crew's blocks, from the ``known`` totals of the last."""
+    rows, size = rows.sort_by("block"), rows["n_topics"][0].as_py()
+    block_places = [own.values.to_numpy() for own in rows["places"]]
+    places = np.unique(np.concatenate(block_places))
+    if len(known):
+        parts = known.sort_by("part")["counts"].to_pylist()
+        waiting, (totals,), *ranges = (np.frombuffer(p, "f4").reshape(-1, size) for p in parts)
+        overall = np.vstack(ranges)
+        masses = np.float64(totals) + priors.peak * rows["n_peaks"][0].as_py()
+    found, added = [], np.zeros((len(places), size))
+    for number, own in enumerate(block_places):
+        block, own = Block(rows[number : number + 1]), np.searchsorted(places, own)
         if len(known):
-            parts = known.sort_by("part")["packed"].to_pylist()
-            cells, *ranges = (np.frombuffer(part, np.float32).reshape(-1, size) for part in parts)
-            cells, peaks = _improve(block, cells, np.vstack(ranges), places, priors)
+            cells, waiting = np.split(waiting, block.shape[:1])
+            cells, peaks = _improve(block, cells, overall[own], masses, priors)
         else:
             cells, peaks = _first_counts(block, size, priors)
-        if is_last:
-            return _counts_table(row, block, cells, peaks)
-        spread = np.zeros((row["n_peaks"][0].as_py(), size), np.float32)
-        spread[places] = _in_steps(peaks)
-        parts = [cells, *np.split(spread, range(PEAKS_PER_PART, len(spread), PEAKS_PER_PART))]
-        columns = {
-            "part": CELLS_PART + np.arange(len(parts), dtype=np.int32),
-            "packed": [part.tobytes() for part in parts],
-        }
-        return pa.table(repeated_key(row, [*FIT, "n_blocks"], len(parts)) | columns)
-
-    each_block = "explode(sequence(0, n_blocks - 1)) AS block"
-    state = materialize(fits.sparkSession.createDataFrame([], STATE))
-    with held_in_place(fits, FIT) as meet_blocks:
-        for is_last in [False] * iterations + [True]:
-            of_cells = F.col("part") == CELLS_PART
-            overall = add_up(state.where(~of_cells), [*MODEL, "n_blocks", "part"], np.float32)
-            known = state.where(of_cells).unionByName(overall.selectExpr("*", each_block))
-            updated = meet_blocks(known, partial(step, is_last), COUNTS if is_last else STATE)
-            state = materialize(updated, replacing=[state])
-    return state
+        found.append(_counts_table(rows, block, cells, peaks) if is_last else cells)
+        added[own] += _in_steps(peaks)
+    if is_last:
+        return pa.concat_tables(found)
+    (key,) = rows[:1].select(CREW).to_pylist()
+    return pa.Table.from_pylist(_shares(key, np.vstack(found), places, added), known.schema)
+
+
+def _shares(key: dict, cells: np.ndarray, places: np.ndarray, peaks: np.ndarray) -> list[dict]:
+    """A crew's counts as rows of ``STATE``."""
+    ranges, within = np.divmod(places, PEAKS_PER_PART)
+    numbers, firsts = np.unique(ranges, return_index=True)
+    parts = [
+        (TOTALS_PART - 1 - key["node"], np.arange(len(cells)), cells),
+        (TOTALS_PART, np.arange(1), peaks.sum(axis=0)),
+        *zip(numbers.tolist(), np.split(within, firsts[1:]), np.split(peaks, firsts[1:])),
+    ]
+    return [key | {"part": part} | share_columns(0, key["node"], *own) for part, *own in parts]
 
 
 def _first_counts(block: Block, size: int, priors: _Priors) -> tuple[np.ndarray, np.ndarray]:
@@ -182,12 +214,11 @@ def _first_counts(block: Block, size: int, priors: _Priors) -> tuple[np.ndarray,
 
 
 def _improve(
-    block: Block, cells: np.ndarray, peaks: np.ndarray, places: np.ndarray | slice, priors: _Priors
+    block: Block, cells: np.ndarray, peaks: np.ndarray, masses: np.ndarray, priors: _Priors
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A block's next counts, given those of its cells and the whole sample's of all peaks."""
-    totals = peaks.sum(axis=0, dtype=float) + priors.peak * len(peaks)
-    topics = (peaks[places] + np.float32(priors.peak)) / totals.astype(np.float32)
-    return block.assign(cells + np.float32(priors.cell / len(totals)), topics)
+    """A block's next counts, from its cells', the sample's of its peaks and the topics' masses."""
+    topics = (peaks + np.float32(priors.peak)) / masses.astype(np.float32)
+    return block.assign(cells + np.float32(priors.cell / len(masses)), topics)
 
 
 def _in_steps(counts: np.ndarray) -> np.ndarray:

@@ -31,7 +31,8 @@ def open_entries(run: Run) -> DataFrame:
 
 @shared
 def cell_blocks(run: Run) -> DataFrame:
-    return materialize(blocks.cell_blocks(open_entries(run), run.settings.topics.entries_per_block))
+    packed = blocks.cell_blocks(open_entries(run), run.settings.topics.entries_per_block)
+    return materialize(packed, observing=[blocks.MOST_BLOCKS])
 
 
 @product(*matrices.CLEANING, "topics")

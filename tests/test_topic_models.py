@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from regweave.execution import materialize
+from regweave.operators import rounds
 from regweave.operators.topics import blocks, model, quality, thresholds
 from regweave.plans import sql, topics
 from regweave.settings import PERMISSIVE, TopicSettings
@@ -58,15 +59,48 @@ def test_planted_topics_are_recovered(spark, n_peaks):
 def test_one_block_and_many_blocks_give_the_same_weights(spark, monkeypatch):
     monkeypatch.setattr(model, "PEAKS_PER_PART", 100)
     entries = [*entries_of(planted(150)), *entries_of(planted(1200), sample=2)]
-    settings = (replace(SETTINGS, iterations=15, entries_per_block=n) for n in (100_000, 700))
+    settings = (replace(SETTINGS, iterations=150, entries_per_block=n) for n in (100_000, 700))
     one, many = (rows(fit(spark, entries, [3, 5], own)[1]) for own in settings)
     assert [row[:-1] for row in one] == [row[:-1] for row in many]
     found, expected = (np.concatenate([row[-1] for row in fitted]) for fitted in (many, one))
     np.testing.assert_allclose(found, expected, rtol=1e-3)
 
 
+@pytest.mark.parametrize("fan_in", [2, 64], ids=["tree", "flat"])
+def test_each_sender_gets_the_totals_of_just_its_own_places(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(rounds, "FAN_IN", fan_in)
+    random = np.random.default_rng(0)
+    counts = random.integers(1, 99, (2, 7, 40, 3)) * (random.random((2, 7, 40, 1)) < 0.3)
+
+    def shares(values):
+        places = {own: np.flatnonzero(counts[own][:, 0]) for own in np.ndindex(2, 7)}
+        return [
+            (key, *rounds.share_columns(0, node, own, values[key, node, own]).values())
+            for (key, node), own in places.items()
+        ]
+
+    sent = spark.createDataFrame(shares(counts), f"key int, {rounds.SHARE}").coalesce(1)
+    totals = np.broadcast_to(counts.sum(axis=1, keepdims=True), counts.shape)
+    assert rows(rounds.all_reduce(sent, ["key"], 7, tasks=2)) == shares(totals)
+
+
+def test_a_round_moves_only_the_peaks_that_each_task_has_open(spark, monkeypatch):
+    sent = []
+
+    def all_reduce(shares, *arguments):
+        sent.extend(shares.where("part >= 0").collect())
+        return rounds.all_reduce(shares, *arguments)
+
+    monkeypatch.setattr(model, "all_reduce", all_reduce)
+    # Each cell has two peaks of its own, and one that all have.
+    entries = [(1, f"c{n}", peak) for n in range(100) for peak in (f"a{n}", f"b{n}", "all")]
+    fit(spark, entries, [5], replace(SETTINGS, iterations=1, entries_per_block=25))
+    assert [share.node for share in sorted(sent)] == [0, 1, 2]
+    assert sum(len(share.counts) for share in sent) == (200 + 3) * 5 * 4
+
+
 def test_a_sample_gets_the_same_model_in_any_company_and_order(spark):
-    settings = replace(SETTINGS, entries_per_block=2500, iterations=4)
+    settings = replace(SETTINGS, entries_per_block=2500, blocks_per_task=2, iterations=4)
     own = entries_of(planted(150))
     others = [*entries_of(planted(90, seed=3), sample=2), (3, "c0000", "p0000")]
     _, alone = fit(spark, own, [4], settings)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
-from regweave.operators.dense_blocks import LINK, sum_over_blocks
+from regweave.operators.dense_blocks import LINK, sums_of_products
 from regweave.operators.matrices import CELL, FEATURE, CellMatrix, feature_moments, value_sums
-from regweave.operators.ordering import largest, running
+from regweave.operators.ordering import running
 from regweave.operators.tiling import Axis, grid
 
 CELLS_PER_BLOCK = 2048
@@ -26,14 +26,7 @@ def correlate_all(predictors: CellMatrix, targets: CellMatrix) -> DataFrame:
     The sums of products are a matrix product per block of cells, so the pairs of features
     within a cell are never spelled out as rows.
     """
-    products = sum_over_blocks(
-        predictors,
-        targets,
-        None,
-        lambda x, y, _: x.T @ y,
-        cells_per_block=CELLS_PER_BLOCK,
-        targets_per_batch=TARGETS_PER_BATCH,
-    )
+    products = sums_of_products(predictors, targets, CELLS_PER_BLOCK, TARGETS_PER_BATCH)
     x, y = _moments(predictors, targets)
     links = grid(Axis(x, ["predictor"]), Axis(y, ["target"]), ["sample_id"])
     return _with_rho(links.where("predictor != target"), products, LINK)
@@ -60,7 +53,7 @@ def as_ranks(matrix: CellMatrix) -> CellMatrix:
     The shift leaves correlations as they are and keeps the matrix sparse, so Pearson's
     correlation of two such matrices is Spearman's of the originals.
     """
-    bound = largest(matrix.features, "n_stored")
+    bound = matrix.most_stored
     levels = matrix.entries.groupBy(*FEATURE, "value").agg(F.expr("count(*) AS tied"))
     outwards = running(
         levels.selectExpr("*", "value > 0 AS is_positive"),

@@ -1,14 +1,11 @@
-"""Dense computations between two sparse matrices over the same cells.
+"""Dense products between two sparse matrices over the same cells.
 
 A sample is cut into blocks of cells and its target features into batches. One task gets one
-block of one batch, with just the predictors that this batch needs.
+block of one batch, with all predictors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +13,8 @@ from pyspark.sql import functions as F
 
 from regweave.execution import distribute, materialize, ship_with_tasks
 from regweave.operators.arrays import positions, repeated_key, rows_where, sorted_labels
-from regweave.operators.joins import joining
-from regweave.operators.matrices import FEATURE, CellMatrix
+from regweave.operators.joins import salted_join
+from regweave.operators.matrices import CellMatrix
 
 ship_with_tasks(__name__)
 
@@ -27,152 +24,60 @@ TASK = ["sample_id", "block", "batch"]
 # A block has fewer cells if it would otherwise hold more values of predictors than this.
 PREDICTOR_VALUES_PER_BLOCK = 1 << 22
 
-# What a row of a task stands for.
-TARGET_ENTRY, PREDICTOR_ENTRY, CANDIDATE_LINK, CELL_COUNT, TARGET_NOTE, PREDICTOR_NOTE = range(6)
-
-BlockFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-"""From ``x[cell, predictor]``, ``y[cell, target]`` and ``linked[predictor, target]`` to a
-matrix shaped like ``linked``."""
-
-
-class DenseBlock:
-    """One task's ``x[cell, predictor]``, ``y[cell, target]`` and ``linked[predictor, target]``.
-
-    With notes, the features are those that have any, and so the same in all blocks of a batch.
-    """
-
-    def __init__(self, task: pa.Table, has_links: bool, has_notes: bool) -> None:
-        self.key = task.slice(0, 1).select([*TASK, "n_blocks"])
-        x_rows, y_rows = (rows_where(task, "role", r) for r in (PREDICTOR_ENTRY, TARGET_ENTRY))
-        self.x_notes, self.y_notes = (
-            rows_where(task, "role", role) for role in (PREDICTOR_NOTE, TARGET_NOTE)
-        )
-        self.x_names = sorted_labels((self.x_notes if has_notes else x_rows)["feature"])
-        self.y_names = sorted_labels((self.y_notes if has_notes else y_rows)["feature"])
-        n_cells = int(rows_where(task, "role", CELL_COUNT)["value"].to_numpy().sum())
-        barcodes = sorted_labels(pa.concat_tables([x_rows, y_rows])["item"])
-        self.x = _densify(x_rows, barcodes, n_cells, self.x_names)
-        self.y = _densify(y_rows, barcodes, n_cells, self.y_names)
-        if has_links:
-            pairs = rows_where(task, "role", CANDIDATE_LINK)
-            self.linked = _marked(pairs["item"], self.x_names, pairs["feature"], self.y_names)
-        else:
-            self.linked = ~_marked(self.x_names, self.x_names, self.x_names, self.y_names)
-
-
-def sum_over_blocks(
-    predictors: CellMatrix,
-    targets: CellMatrix,
-    links: DataFrame | None,
-    function: BlockFunction,
-    **sizes: int,
-) -> DataFrame:
-    """The ``amount`` that ``function`` yields for each link in total, where it isn't always 0."""
-
-    def amounts_of(block: DenseBlock) -> pa.Table:
-        amounts = function(block.x, block.y, block.linked)
-        predictor, target = np.nonzero(block.linked & (amounts != 0))
-        columns = {
-            "predictor": block.x_names.take(predictor),
-            "target": block.y_names.take(target),
-            "amount": amounts[predictor, target],
-        }
-        return pa.table(repeated_key(block.key, ["sample_id"], len(target)) | columns)
 
-    schema = "sample_id bigint, predictor string, target string, amount double"
-    parts = map_blocks(predictors, targets, links, amounts_of, schema, **sizes)
-    return parts.groupBy(*LINK).agg(F.expr("sum(amount) AS amount"))
-
-
-def map_blocks(
-    predictors: CellMatrix,
-    targets: CellMatrix,
-    links: DataFrame | None,
-    function: Callable[[DenseBlock], pa.Table],
-    schema: str,
-    *,
-    cells_per_block: int,
-    targets_per_batch: int,
-    notes: tuple[DataFrame, DataFrame] | None = None,
+def sums_of_products(
+    predictors: CellMatrix, targets: CellMatrix, cells_per_block: int, targets_per_batch: int
 ) -> DataFrame:
-    """Apply ``function`` to every block of every batch.
-
-    Without ``links``, every predictor is linked to every target but itself. ``notes`` are rows of
-    ``sample_id``, ``feature``, ``item`` and ``value`` about the predictors and about the targets.
-    """
-    join_plan = joining(_plan(predictors, targets, links, cells_per_block, targets_per_batch), "64")
-
-    def planned(frame: DataFrame, *columns: str) -> DataFrame:
-        joined = join_plan(frame, "sample_id", F.struct(*frame.columns))
-        return joined.selectExpr("sample_id", "n_blocks", *columns)
-
-    block = "int(pmod(xxhash64(barcode), n_blocks)) AS block"
-    batch = "int(pmod(xxhash64({}), n_batches)) AS batch"
-    each_block = "explode(sequence(0, n_blocks - 1)) AS block"
-    each_batch = "explode(sequence(0, n_batches - 1)) AS batch"
-
-    def for_batches(frame: DataFrame, *columns: str) -> DataFrame:
-        if links is None:
-            return planned(frame, "n_batches", *columns).selectExpr("*", each_batch)
-        needs = planned(links, batch.format("target"), "predictor AS feature").drop("n_blocks")
-        return planned(frame, *columns).join(needs.distinct(), FEATURE)
-
-    entry, note = ("barcode AS item", "feature", "value"), ("item", "feature", "value")
-    cell_counts = planned(targets.cells, block, "n_batches")
-    cell_counts = cell_counts.groupBy(*cell_counts.columns).agg(F.expr("double(count(*)) AS value"))
-    rows = {
-        TARGET_ENTRY: planned(targets.entries, block, batch.format("feature"), *entry),
-        PREDICTOR_ENTRY: for_batches(predictors.entries, block, *entry),
-        CELL_COUNT: cell_counts.selectExpr("*", each_batch),
-    }
-    if has_links := links is not None:
-        rows[CANDIDATE_LINK] = planned(
-            links, each_block, batch.format("target"), "predictor AS item", "target AS feature"
-        )
-    if has_notes := notes is not None:
-        rows[PREDICTOR_NOTE] = for_batches(notes[0], each_block, *note)
-        rows[TARGET_NOTE] = planned(notes[1], each_block, batch.format("feature"), *note)
-    tasks = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (part.drop("n_batches").selectExpr("*", f"{role}Y AS role") for role, part in rows.items()),
-    )
-    grouped = distribute(tasks, *TASK).groupBy(*TASK)
-    return grouped.applyInArrow(
-        lambda task: function(DenseBlock(task, has_links, has_notes)), schema
-    )
-
-
-def _plan(
-    predictors: CellMatrix,
-    targets: CellMatrix,
-    links: DataFrame | None,
-    cells_per_block: int,
-    targets_per_batch: int,
-) -> DataFrame:
-    """Each sample's ``n_blocks`` and ``n_batches``."""
-    features = targets.features.selectExpr("sample_id", "n_cells", "true AS is_target")
-    if links is None:
-        features = features.union(predictors.features.selectExpr("sample_id", "n_cells", "false"))
+    """The ``amount`` of predictor times target over a sample's cells, where it isn't always 0."""
     by_cells = f"max(n_cells) / {cells_per_block}"
     by_values = f"max(n_cells) * count_if(NOT is_target) / {PREDICTOR_VALUES_PER_BLOCK}"
-    plan = features.groupBy("sample_id").agg(
+    plan = _both(predictors.features, targets.features).groupBy("sample_id").agg(
         F.expr(f"int(ceil(greatest({by_cells}, {by_values}))) AS n_blocks"),
         F.expr(f"int(ceil(count_if(is_target) / {targets_per_batch})) AS n_batches"),
     )
-    return materialize(plan.where("n_batches > 0"))
-
-
-def _densify(entries: pa.Table, barcodes: pa.Array, n_cells: int, names: pa.Array) -> np.ndarray:
-    """Cells beyond ``barcodes`` have no entry in this task and stay rows of zeros."""
-    matrix = np.zeros((n_cells, len(names)))
-    cells, features = positions(entries["item"], barcodes), positions(entries["feature"], names)
-    named = features >= 0
-    matrix[cells[named], features[named]] = entries["value"].to_numpy()[named]
-    return matrix
+    plan = materialize(plan.where("n_batches > 0"))
+    entries = _both(predictors.entries, targets.entries)
+    own_batch = "array(int(pmod(xxhash64(feature), n_batches)))"
+    tasks = salted_join(entries, plan, "sample_id", F.col("barcode"), "64").selectExpr(
+        *entries.columns,
+        "int(pmod(xxhash64(barcode), n_blocks)) AS block",
+        f"explode(if(is_target, {own_batch}, sequence(0, n_batches - 1))) AS batch",
+    )
+    schema = "sample_id bigint, predictor string, target string, amount double"
+    parts = distribute(tasks, *TASK).groupBy(*TASK).applyInArrow(_multiply, schema)
+    return parts.groupBy(*LINK).agg(F.expr("sum(amount) AS amount"))
 
 
-def _marked(rows: pa.Array, x_names: pa.Array, columns: pa.Array, y_names: pa.Array) -> np.ndarray:
+def marked_pairs(xs: pa.Array, x_names: pa.Array, ys: pa.Array, y_names: pa.Array) -> np.ndarray:
     """A mask of the named pairs. Unknown names land in a spare last row or column."""
     mask = np.zeros((len(x_names) + 1, len(y_names) + 1), bool)
-    mask[positions(rows, x_names), positions(columns, y_names)] = True
+    mask[positions(xs, x_names), positions(ys, y_names)] = True
     return mask[:-1, :-1]
+
+
+def _both(predictors: DataFrame, targets: DataFrame) -> DataFrame:
+    marked = targets.selectExpr("*", "true AS is_target")
+    return marked.unionByName(predictors.selectExpr("*", "false AS is_target"))
+
+
+def _multiply(task: pa.Table) -> pa.Table:
+    barcodes = sorted_labels(task["barcode"])
+    (x_names, x), (y_names, y) = (
+        _densify(rows_where(task, "is_target", flag), barcodes) for flag in (False, True)
+    )
+    amounts = x.T @ y
+    predictor, target = np.nonzero(amounts)
+    columns = {
+        "predictor": x_names.take(predictor),
+        "target": y_names.take(target),
+        "amount": amounts[predictor, target],
+    }
+    return pa.table(repeated_key(task, ["sample_id"], len(target)) | columns)
+
+
+def _densify(entries: pa.Table, barcodes: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    names = sorted_labels(entries["feature"])
+    matrix = np.zeros((len(barcodes), len(names)))
+    places = positions(entries["barcode"], barcodes), positions(entries["feature"], names)
+    matrix[places] = entries["value"].to_numpy()
+    return names, matrix

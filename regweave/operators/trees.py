@@ -1,12 +1,16 @@
-"""Boosted regression trees (Friedman 2001) for a batch of genes, grown a level at a time.
+"""Regression trees for a batch of genes, grown a level at a time.
 
-:class:`Cells` tallies some cells for every candidate split, and :class:`Ensemble` picks splits
-from the tallies of all cells. Residuals are tallied in whole multiples of a small step, so the
-sums have the same bits however the cells are divided.
+They are boosted (Friedman 2001) or bagged into a random forest (Breiman 2001). :class:`Cells`
+tallies some cells for every candidate split, :func:`best_splits` picks from the tallies of all
+cells, and :class:`Ensemble` keeps what was picked. Residuals are tallied in whole multiples of a
+small step, so the sums have the same bits however the cells are divided.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cached_property
+from math import factorial, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +25,9 @@ SMALLEST_GAIN = 1e-6
 # The first split has every cell above it. It gives a node's totals and stands for not splitting.
 EVERY_CELL = 0
 
+SIDES_AT_ONCE = 1 << 23
+POISSON_STEPS = np.cumsum([np.exp(-1) / factorial(k) for k in range(16)])
+
 
 class Growth(NamedTuple):
     """The settings that shape the trees."""
@@ -28,15 +35,54 @@ class Growth(NamedTuple):
     trees: int
     depth: int
     learning_rate: float
-    predictor_share: float
+    predictor_share: float | None
+    """The chance that a node may use a predictor; by default 1 over the root of their number."""
     min_leaf_cells: int
     seed: int
     step: float = 2.0**-10
     """A power of two, in standard deviations of the gene."""
+    is_bagged: bool = False
 
     @property
-    def n_levels(self) -> int:
-        return self.trees * self.depth
+    def chains(self) -> list[range]:
+        """The levels, counted through all trees, in runs of which each needs the one before.
+
+        Boosted trees form one run. Bagged trees are independent, so they all grow at once.
+        """
+        n_levels = self.trees * self.depth
+        length = self.depth if self.is_bagged else n_levels
+        return [range(first, first + length) for first in range(0, n_levels, length)]
+
+
+class Splits(NamedTuple):
+    """The best ``split`` of each ``[node, gene]``, with the cells and sums in it and above it."""
+
+    gain: np.ndarray
+    split: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
+    upper_n: np.ndarray
+    upper: np.ndarray
+
+    @classmethod
+    def best_of(cls, offers: Sequence[Splits]) -> Splits:
+        """The best among those of several ranges of splits; of equals, the first."""
+        stacked = cls(*map(np.stack, zip(*offers)))
+        winner = stacked.gain.argmax(axis=0)[None]
+        return cls(*(np.take_along_axis(field, winner, 0)[0] for field in stacked))
+
+
+def best_splits(tallies: np.ndarray, offered: np.ndarray, growth: Growth) -> Splits:
+    """The best of the ``offered[node, gene, split]``, given the tallies of all cells."""
+    cells, sums = np.float32(tallies)
+    n, total = cells[..., [EVERY_CELL]], sums[..., [EVERY_CELL]]
+    usable = offered & (np.minimum(cells, n - cells) >= growth.min_leaf_cells)
+    gains = usable * (n * sums - cells * total) ** 2 / np.maximum(n * cells * (n - cells), 1)
+    gain = gains.max(axis=2)
+    gain[gain <= SMALLEST_GAIN * n.sum(axis=0).T] = 0
+    best = np.where(gain > 0, gains.argmax(axis=2), EVERY_CELL)
+    above = (np.take_along_axis(own, best[..., None], 2) for own in (cells, sums))
+    return Splits(gain, best, *(own[..., 0] for own in (n, total, *above)))
 
 
 class Ensemble(NamedTuple):
@@ -48,48 +94,86 @@ class Ensemble(NamedTuple):
     splits: np.ndarray
     """``[tree, node, gene]``; the nodes of a level with n of them are n up to 2n."""
     leaves: np.ndarray
-    reductions: np.ndarray
-    """``[predictor, gene]``: the squared error removed, in units of the gene's variance."""
+    removed: np.ndarray
+    """The squared error that each split removes, in units of the gene's variance."""
 
     @classmethod
     def unfitted(cls, owners: np.ndarray, linked: np.ndarray, growth: Growth) -> Ensemble:
         shape = growth.trees, 2**growth.depth, linked.shape[1]
-        splits, leaves = np.zeros(shape, np.int32), np.zeros(shape, np.float32)
-        return cls(owners, linked, splits, leaves, np.zeros(linked.shape))
-
-    def grow(self, level: int, tallies: np.ndarray, growth: Growth) -> None:
-        """Give each node of ``level``, counted through all trees, its best split."""
-        tree, depth = divmod(level, growth.depth)
-        cells, sums = np.float32(tallies).reshape(2, 2**depth, -1, len(self.owners))
-        n, total = cells[..., [EVERY_CELL]], sums[..., [EVERY_CELL]]
-        draws = np.random.default_rng([growth.seed, level]).random((len(n), *self.linked.T.shape))
-        offered = (self.linked.T & (draws < growth.predictor_share))[..., self.owners]
-        usable = offered & (np.minimum(cells, n - cells) >= growth.min_leaf_cells)
-        gains = usable * (n * sums - cells * total) ** 2 / np.maximum(n * cells * (n - cells), 1)
-        gain = gains.max(axis=2)
-        gain[gain <= SMALLEST_GAIN * n.sum(axis=0).T] = 0
-        best = np.where(gain > 0, gains.argmax(axis=2), EVERY_CELL)
-        self.splits[tree, len(n) : 2 * len(n)] = best
-        removed = gain * growth.learning_rate * (2 - growth.learning_rate)
-        np.add.at(self.reductions, (self.owners[best], np.arange(best.shape[1])), removed)
+        return cls(owners, linked, *(np.zeros(shape, own) for own in ("i4", "f4", "f4")))
+
+    @property
+    def reductions(self) -> np.ndarray:
+        """``[predictor, gene]``: the squared error that all of a predictor's splits remove."""
+        totals, genes = np.zeros(self.linked.shape), np.arange(self.linked.shape[1])
+        np.add.at(totals, (self.owners[self.splits], genes), self.removed)
+        return totals
+
+    def offered(self, level: int, growth: Growth) -> np.ndarray:
+        """``[node, gene, predictor]``: which ones the nodes of ``level`` may split by."""
+        share, linked = growth.predictor_share, self.linked.T
+        if share is None:
+            share = np.maximum(linked.sum(axis=1, keepdims=True), 1) ** -0.5
+        shape = 2 ** (level % growth.depth), *linked.shape
+        return linked & (np.random.default_rng([growth.seed, level]).random(shape) < share)
+
+    def take(self, level: int, best: Splits, growth: Growth) -> None:
+        """Give the nodes of ``level``, counted through all trees, their splits."""
+        (tree, depth), rate = divmod(level, growth.depth), growth.learning_rate
+        nodes = slice(2**depth, 2 * 2**depth)
+        self.splits[tree, nodes] = best.split
+        self.removed[tree, nodes] = best.gain * rate * (2 - rate)
         if depth + 1 == growth.depth:
-            upper_n, upper = (np.take_along_axis(t, best[..., None], 2) for t in (cells, sums))
-            sizes = np.maximum(np.concatenate([n - upper_n, upper_n]), 1)
-            means = np.concatenate([total - upper, upper]) / sizes
-            self.leaves[tree] = growth.learning_rate * means[..., 0]
+            sizes = np.maximum(np.concatenate([best.n - best.upper_n, best.upper_n]), 1)
+            means = np.concatenate([best.total - best.upper, best.upper]) / sizes
+            self.leaves[tree] = rate * means
+
+
+class Bins:
+    """Predictors as one-byte ``codes[predictor, cell]``: how many of its cuts a value exceeds.
+
+    After ``EVERY_CELL`` there is a split per cut, in the order of the predictors.
+    """
+
+    def __init__(self, codes: np.ndarray, n_cuts: np.ndarray) -> None:
+        self._codes, self.owners = codes, self.owners_of(n_cuts)
+        before = np.repeat(np.cumsum(n_cuts) - n_cuts, n_cuts)
+        self._least = np.append(0, np.arange(len(before)) - before + 1).astype(np.uint8)
+
+    @staticmethod
+    def owners_of(n_cuts: np.ndarray) -> np.ndarray:
+        return np.append(0, np.repeat(np.arange(len(n_cuts)), n_cuts)).astype(np.int32)
+
+    def above(self, splits: np.ndarray | slice) -> np.ndarray:
+        """For each of ``splits``, whether each cell lies above it."""
+        return self._codes[self.owners[splits]] >= self._least[splits][..., None]
+
+    def sum_above(self, values: np.ndarray) -> np.ndarray:
+        """From ``[..., cell]`` to ``[..., split]``. The sides are spelled out a few at a time."""
+        *shape, n_cells = values.shape
+        rows, step = values.reshape(prod(shape), n_cells), SIDES_AT_ONCE // (n_cells + 1) + 1
+        if step >= len(self.owners):
+            sums = rows @ self._all_sides.T
+        else:
+            ranges = (slice(first, first + step) for first in range(0, len(self.owners), step))
+            sums = np.hstack([rows @ np.float32(self.above(some)).T for some in ranges])
+        return sums.reshape(*shape, -1)
+
+    @cached_property
+    def _all_sides(self) -> np.ndarray:
+        return np.float32(self.above(slice(None)))
 
 
 class Cells:
-    """Some cells on their way through the trees.
+    """Some cells on their way through one chain of levels.
 
-    ``above[split, cell]`` tells the side of each split, and ``y[gene, cell]`` is standardized.
+    ``y[gene, cell]`` is standardized, and each cell counts ``weights`` times.
     """
 
-    def __init__(self, above: np.ndarray, y: np.ndarray) -> None:
-        self._above = above.astype(np.float32)
-        self._residuals = np.ascontiguousarray(y, np.float32)
-        self._nodes = np.ones((1, *y.shape), np.float32)
-        self._root_counts = self._above.sum(axis=1)
+    def __init__(self, bins: Bins, y: np.ndarray, weights: np.ndarray) -> None:
+        self._bins, self._weights = bins, np.float32(weights)
+        self._residuals = np.array(y, np.float32, order="C")
+        self._nodes = self._roots = np.broadcast_to(self._weights, (1, *y.shape))
         self._tallied = self._of_parents = self._rounded = None
 
     def tally(self, growth: Growth) -> np.ndarray:
@@ -97,12 +181,12 @@ class Cells:
         if self._of_parents is None:
             nodes, steps = self._nodes, np.rint(self._residuals / growth.step)
             # 32 bits are faster, and just as exact while no sum can outgrow them.
-            is_exact = np.abs(steps).sum(axis=1, dtype=float).max() < 2**24
+            is_exact = np.abs(steps * self._weights).sum(axis=1, dtype=float).max() < 2**24
             self._rounded = steps * (np.float32 if is_exact else np.float64)(growth.step)
         else:
             nodes = self._nodes[len(self._nodes) // 2 :]
-        sums = self._sum_above(nodes * self._rounded)
-        counts = self._root_counts if len(self._nodes) == 1 else self._sum_above(nodes)
+        sums = self._bins.sum_above(nodes * self._rounded)
+        counts = self._bins.sum_above(self._weights if len(self._nodes) == 1 else nodes)
         self._tallied = np.stack([np.broadcast_to(counts, sums.shape), sums])
         if self._of_parents is not None:
             self._tallied = np.hstack([self._of_parents - self._tallied, self._tallied])
@@ -112,22 +196,32 @@ class Cells:
         """Follow the splits of ``level``. At the leaves, take the tree off the residuals."""
         tree, n = level // growth.depth, len(self._nodes)
         children = np.empty((2 * n, *self._residuals.shape), np.float32)
-        upper = self._above.take(ensemble.splits[tree, n : 2 * n], 0, children[n:], "clip")
-        upper *= self._nodes
-        np.subtract(self._nodes, upper, out=children[:n])
+        np.multiply(self._nodes, self._bins.above(ensemble.splits[tree, n : 2 * n]), children[n:])
+        np.subtract(self._nodes, children[n:], out=children[:n])
         self._nodes, self._of_parents, self._tallied = children, self._tallied, None
         if 2 * n == 2**growth.depth:
             self._residuals -= np.einsum("ng,ngc->gc", ensemble.leaves[tree], children)
-            self._nodes, self._of_parents = np.ones_like(upper[:1]), None
+            self._nodes, self._of_parents = self._roots, None
 
-    def _sum_above(self, values: np.ndarray) -> np.ndarray:
-        n_nodes, n_genes, n_cells = values.shape
-        sums = values.reshape(n_nodes * n_genes, n_cells) @ self._above.T
-        return sums.reshape(n_nodes, n_genes, -1)
 
+def cell_weights(lots: np.ndarray, chain: range, growth: Growth) -> np.ndarray:
+    """How often each cell counts in a chain's trees: once, or as often as a bootstrap draws it.
 
-def fit(ensemble: Ensemble, cells: Cells, growth: Growth) -> None:
-    """Grow all trees on ``cells``, which are all that there are."""
-    for level in range(growth.n_levels):
-        ensemble.grow(level, cells.tally(growth), growth)
-        cells.descend(ensemble, level, growth)
+    That is a Poisson number (Oza and Russell 2001) decided by the cell's 64-bit lot, so blocks of
+    cells draw their parts of one bootstrap sample without knowing of each other.
+    """
+    if not growth.is_bagged:
+        return np.ones(len(lots))
+    draw = np.random.default_rng([growth.seed, chain.start, chain.stop])
+    factor, offset = draw.integers(2**64, size=2, dtype=np.uint64)
+    return np.searchsorted(POISSON_STEPS, (lots.view(np.uint64) * (factor | 1) + offset) / 2.0**64)
+
+
+def fit(ensemble: Ensemble, bins: Bins, y: np.ndarray, lots: np.ndarray, growth: Growth) -> None:
+    """Grow all trees on these cells, which are all that there are."""
+    for chain in growth.chains:
+        cells = Cells(bins, y, cell_weights(lots, chain, growth))
+        for level in chain:
+            offered = ensemble.offered(level, growth)[..., ensemble.owners]
+            ensemble.take(level, best_splits(cells.tally(growth), offered, growth), growth)
+            cells.descend(ensemble, level, growth)

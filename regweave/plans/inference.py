@@ -56,6 +56,17 @@ def region_to_gene(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return _with_text_copy(run, "region_to_gene", inference.peak_importances(run))
 
 
+def link_importance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Score all TF-to-gene and peak-to-gene links, each kind by the method in the settings."""
+    return _write_links(Run(spark, data_dir, **options))
+
+
+def link_importance_forest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Score all TF-to-gene and peak-to-gene links with random forests."""
+    forests = {"tf_to_gene": "forest", "region_to_gene": "forest"}
+    return _write_links(Run(spark, data_dir, **options).overriding(learners=forests))
+
+
 def links_binarize(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Select each gene's strongest peak links under every percentile and top-n rule."""
     return inference.selected_links(Run(spark, data_dir, **options))
@@ -137,6 +148,19 @@ def _with_text_copy(run: Run, name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _write_links(run: Run) -> DataFrame:
+    scored = run.together(
+        lambda run: _with_text_copy(run, "tf_to_gene", inference.tf_importances(run)),
+        lambda run: _with_text_copy(run, "region_to_gene", inference.peak_importances(run)),
+    )
+    measures = "importance", "rho"
+    of_tfs, of_peaks = (
+        rows.selectExpr("sample_id", f"'{own}' AS link", "gene", f"{own} AS predictor", *measures)
+        for own, rows in zip(("tf", "peak"), scored)
+    )
+    return of_tfs.union(of_peaks)
+
+
 def _write_activity(run: Run, member: str) -> DataFrame:
     rows = inference.regulon_activity(run, member)
     return run.write(f"{member}_activity", rows, partition_by=["sample_id", "is_extended"]).read()

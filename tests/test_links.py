@@ -9,9 +9,17 @@ import pandas as pd
 import pytest
 
 from regweave.execution import materialize
-from regweave.operators import activity, boosting, correlation, permutation, regulons, trees
+from regweave.operators import (
+    activity,
+    correlation,
+    importance,
+    permutation,
+    regulons,
+    tree_rounds,
+    trees,
+)
 from regweave.operators.matrices import CELL, CellMatrix
-from regweave.settings import BoostingSettings, RegulonSettings
+from regweave.settings import PERMISSIVE, BoostingSettings, ForestSettings, RegulonSettings
 from tests.support import rows
 
 LINKS = "sample_id long, predictor string, target string"
@@ -86,7 +94,7 @@ def test_spearman_ranks_zeros_between_negative_and_positive(tables, matrices, li
 @pytest.mark.parametrize("all_linked", [True, False])
 def test_boosting_finds_the_planted_regulators(matrices, links, all_linked):
     settings = BoostingSettings()
-    learned = boosting.with_importance(links, *matrices, settings, 1, all_linked).toPandas()
+    learned = importance.with_importance(links, *matrices, settings, 1, all_linked).toPandas()
     shares = learned.pivot(index="predictor", columns="target", values="importance")
     assert list(shares.sum()) == pytest.approx([0 if target == "flat" else 1 for target in shares])
     assert not shares.loc["constant"].any()
@@ -110,35 +118,67 @@ def fractional(spark):
 
 
 def test_cuts_reach_all_of_a_fractional_predictor(fractional):
-    learned = boosting.with_importance(*fractional, BoostingSettings(), 1)
+    learned = importance.with_importance(*fractional, BoostingSettings(), 1)
     assert learned.where("predictor = 'true' AND target = 'upper'").first().importance > 0.9
 
 
 @pytest.mark.parametrize("all_linked", [True, False])
-def test_blocks_of_cells_give_exactly_the_same_model(fractional, all_linked):
+def test_blocks_of_cells_give_exactly_the_same_model(fractional, all_linked, monkeypatch):
+    monkeypatch.setattr(tree_rounds, "PREDICTORS_PER_RANGE", 3)
     one, many = (
-        rows(boosting.with_importance(*fractional, settings, 1, all_linked))
+        rows(importance.with_importance(*fractional, settings, 1, all_linked))
         for settings in (BoostingSettings(trees=2, cells_per_block=size) for size in (N_CELLS, 70))
     )
     assert one == many and sum(row[3] > 0 for row in one) >= 6
 
 
+def test_a_forest_takes_a_round_per_level_at_any_block_size(matrices, links, monkeypatch):
+    monkeypatch.setattr(tree_rounds, "PREDICTORS_PER_RANGE", 5)
+    monkeypatch.setattr(importance, "GENES_WITH_SHARED_PREDICTORS", 1)
+    stored = []
+    monkeypatch.setattr(
+        tree_rounds, "materialize", lambda *a, **k: stored.append(a) or materialize(*a, **k)
+    )
+    one, many = (
+        rows(importance.with_importance(links, *matrices, settings, 1, all_linked=True))
+        for settings in (ForestSettings(12, 3, cells_per_block=size) for size in (N_CELLS, 250))
+    )
+    assert one == many and len(stored) == 1 + 3
+    best = {target: predictor for _, predictor, target, _ in sorted(one, key=lambda row: row[3])}
+    assert [best[gene] for gene in ("follows a", "shuns b")] == ["a", "b"]
+
+
+def test_bootstrap_draws_are_independent_poisson_numbers():
+    growth = trees.Growth(3, 2, 1.0, None, 1, seed=5, is_bagged=True)
+    lots = np.random.default_rng(0).integers(-(2**63), 2**63, 50_000)
+    draws = np.array([trees.cell_weights(lots, chain, growth) for chain in growth.chains])
+    np.testing.assert_allclose(np.cov(draws), np.eye(3), atol=0.03)
+    assert (draws.mean(), (draws == 0).mean()) == pytest.approx((1, np.exp(-1)), abs=0.01)
+
+
+def test_an_unknown_method_is_refused():
+    with pytest.raises(ValueError, match="the method of region_to_gene must be one of"):
+        PERMISSIVE.updated(learners={"tf_to_gene": "forest", "region_to_gene": "lasso"})
+
+
 def test_boosting_uses_only_candidate_links_and_repeats_itself(matrices, links):
     candidates = links.where("predictor IN ('e', 'f') OR (predictor, target) = ('a', 'shuns b')")
     shuffled = [replace(matrix, entries=matrix.entries.repartition(5)) for matrix in matrices]
     first, second = (
-        rows(boosting.with_importance(candidates, *data, BoostingSettings(), 1))
+        rows(importance.with_importance(candidates, *data, BoostingSettings(), 1))
         for data in (matrices, shuffled)
     )
     assert first == second
     assert sum(row[3] for row in first if row[2] == "follows a") == pytest.approx(1)
 
 
-def test_batched_trees_equal_trees_grown_one_by_one():
+@pytest.mark.parametrize("is_bagged, rate", [(False, 0.1), (True, 1.0)])
+def test_batched_trees_equal_trees_grown_one_by_one(is_bagged, rate, monkeypatch):
+    monkeypatch.setattr(trees, "SIDES_AT_ONCE", 1000)
     random = np.random.default_rng(3)
     x, y = random.integers(0, 5, (200, 4)).astype(float), random.normal(size=(200, 3))
-    growth = trees.Growth(5, 3, 0.1, predictor_share=1.0, min_leaf_cells=10, seed=0, step=2.0**-24)
-    expected = np.zeros((4, 3))
+    growth = trees.Growth(5, 3, rate, 1.0, 10, seed=0, step=2.0**-24, is_bagged=is_bagged)
+    expected, lots = np.zeros((4, 3)), random.integers(-(2**63), 2**63, 200)
 
     def error(values):
         return ((values - values.mean()) ** 2).sum()
@@ -152,22 +192,24 @@ def test_batched_trees_equal_trees_grown_one_by_one():
             if min(above.sum(), (~above).sum()) >= 10
         ]
         if not options:
-            residuals[cells] -= 0.1 * here.mean()
+            residuals[cells] -= rate * here.mean()
             return
         gain, predictor, above = max(options, key=lambda option: option[0])
-        expected[predictor, gene] += gain * 0.19
+        expected[predictor, gene] += gain * rate * (2 - rate)
         grow(gene, residuals, cells[above], depth - 1)
         grow(gene, residuals, cells[~above], depth - 1)
 
     for gene in range(3):
         residuals = y[:, gene] - y[:, gene].mean()
-        for _ in range(5):
-            grow(gene, residuals, np.arange(200), 3)
-        assert expected[:, gene].sum() == pytest.approx(error(y[:, gene]) - error(residuals))
-    owners, cuts = np.array([(0, -1), *((p, cut) for p in range(4) for cut in range(4))]).T
-    ensemble = trees.Ensemble.unfitted(owners, np.ones((4, 3), bool), growth)
+        for chain in growth.chains if is_bagged else growth.chains * 5:
+            drawn = np.repeat(np.arange(200), np.int64(trees.cell_weights(lots, chain, growth)))
+            grow(gene, residuals.copy() if is_bagged else residuals, drawn, 3)
+        removed = error(y[:, gene]) - error(residuals)
+        assert is_bagged or expected[:, gene].sum() == pytest.approx(removed)
+    bins = trees.Bins(np.uint8(x.T), np.full(4, 4))
+    ensemble = trees.Ensemble.unfitted(bins.owners, np.ones((4, 3), bool), growth)
     standardized = (y - y.mean(axis=0)) / y.std(axis=0)
-    trees.fit(ensemble, trees.Cells(x.T[owners] > cuts[:, None], standardized.T), growth)
+    trees.fit(ensemble, bins, standardized.T, lots, growth)
     np.testing.assert_allclose(ensemble.reductions * y.var(axis=0), expected, rtol=1e-4)
 
 
@@ -200,8 +242,8 @@ def test_links_can_be_ordered_by_importance_times_correlation(spark):
 def walked_score(importances, members):
     total = sum(importances[place] for place in members)
     height, extreme = 0.0, 0.0
-    for place, importance in enumerate(importances if total else []):
-        height += importance / total if place in members else -1 / (len(importances) - len(members))
+    for place, strength in enumerate(importances if total else []):
+        height += strength / total if place in members else -1 / (len(importances) - len(members))
         extreme = max(extreme, round(height, 9), key=abs)
     return extreme
 

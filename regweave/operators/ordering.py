@@ -15,11 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from regweave.execution import distribute, materialize
+from regweave.execution import MOST_TASKS, distribute, materialize, task_count
+from regweave.figures import known_rows, measure
 from regweave.operators.joins import joining
 
 GROUP_LIMIT_SETTING = "spark.regweave.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 250_000
+ROWS_PER_SORT = 2_000_000
 
 Order = Sequence[Column | str]
 
@@ -33,18 +35,21 @@ _MERGES = {
 
 def largest(frame: DataFrame, count: str) -> int:
     """The greatest value of the expression ``count``, or 0 if there are no rows."""
-    top = frame.selectExpr(f"{count} AS n").orderBy(F.desc("n")).first()
-    return top.n if top else 0
+    return measure(frame, f"max({count})") or 0
 
 
 def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows in the largest group."""
-    return largest(frame.groupBy(*keys).count(), "count")
+    """A bound on the rows of a group: all of a table known to be small, or else the largest's."""
+    n_rows = known_rows(frame)
+    if n_rows is not None and (2 * n_rows <= group_limit(frame) or not keys):
+        return n_rows
+    top = frame.groupBy(*keys).agg(F.expr("count(*) AS _size")).orderBy(F.desc("_size")).first()
+    return top["_size"] if top else 0
 
 
 def fits_one_task(frame: DataFrame, keys: Sequence[str], bound: int | None = None) -> bool:
     """Whether every group is within the limit. Without a known ``bound`` they are measured."""
-    return (largest_group(frame, keys) if bound is None else bound) <= _group_limit(frame)
+    return (largest_group(frame, keys) if bound is None else bound) <= group_limit(frame)
 
 
 def split_off_large_groups(
@@ -54,13 +59,14 @@ def split_off_large_groups(
     if fits_one_task(frame, keys):
         return frame, None
     sizes = frame.groupBy(*keys).agg(F.expr("count(*) AS _size"))
-    join = joining(materialize(sizes.where(F.col("_size") > _group_limit(frame))), "256")
+    join = joining(materialize(sizes.where(F.col("_size") > group_limit(frame))), "256")
     marked = join(frame, keys, F.struct(*frame.columns), "left")
     small, large = marked.where("_size IS NULL"), marked.where("_size IS NOT NULL")
     return small.select(*frame.columns), large.select(*frame.columns)
 
 
-def _group_limit(frame: DataFrame) -> int:
+def group_limit(frame: DataFrame) -> int:
+    """The most rows of one group that a task is given."""
     return int(frame.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
@@ -91,6 +97,27 @@ def number_rows(
     return number_pieces(_sliced(frame, keys, order, dropping), keys, name)
 
 
+def number_by_digit(
+    frame: DataFrame, keys: Sequence[str], digit: str, order: Order, name: str, n_rows: int
+) -> DataFrame:
+    """:func:`number_rows` as a radix sort, for about ``n_rows`` rows that hold no null.
+
+    The column ``digit`` must never fall along ``order``. Rows are hashed by group and digit, and
+    sorted within those buckets. Their offsets come from counting the buckets in the very same
+    shuffle, so ``frame`` is computed once, and nothing is sampled or stored.
+    """
+    bucket, columns = [*keys, "_digit"], [column for column in frame.columns if column != digit]
+    tasks = max(task_count(frame), min(n_rows // ROWS_PER_SORT, MOST_TASKS))
+    dealt = frame.selectExpr(*columns, f"nvl({digit}, 0) AS _digit").repartition(tasks, *bucket)
+    # Counting by all columns keeps both readers' shuffles identical, which lets Spark share it.
+    sizes = dealt.groupBy(*bucket).agg(F.expr(f"count({', '.join(columns)}) AS _size"))
+    before = F.coalesce(F.sum("_size").over(_earlier(keys, ["_digit"])), F.lit(0))
+    offsets = sizes.select(*bucket, before.alias("_before")).repartition(tasks, *bucket)
+    within = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))
+    numbered = dealt.withColumn("_within", within).join(offsets.hint("merge"), bucket)
+    return numbered.selectExpr(*columns, f"_before + _within - 1 AS {name}")
+
+
 def number_pieces(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0, given rows that are already in order piece by piece.
 

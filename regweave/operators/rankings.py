@@ -10,33 +10,81 @@ from pyspark.sql import functions as F
 
 from regweave.errors import refuse_any
 from regweave.execution import materialize
+from regweave.figures import measure
 from regweave.functions.database_names import DatabaseType
 from regweave.functions.text import shuffle_key
 from regweave.operators.databases import ENTRY, ScoreDatabase
-from regweave.operators.ordering import number_rows
+from regweave.operators.joins import salted_join
+from regweave.operators.ordering import fits_one_task, group_limit, number_by_digit, number_rows
 
 # Positive scores fall into bands about 3% wide; the range of a float holds some 6,000 of them.
 SCORE_BAND = "floor(32 * ln(score))"
+# The same for scores of either sign, in their order, with band 0 for 0 alone.
+SIGNED_BAND = "if(score < 0, -1, 1) * nvl(floor(32 * ln(least(abs(score), 1e39))) + 4000, 0)"
+
+# Combined ratios lie about evenly on a scale of roots, cut this much finer than tasks need.
+RATIO_STEPS = 16
 
 # Every motif collection has ids that start like this, and no track has.
 MOTIF_ID_PREFIX = "jaspar"
 
 
-def rank_scores(scores: DataFrame, feature_keys: list[str], seed: int, bound: int) -> DataFrame:
-    """Rank at most ``bound`` rows per feature by descending score.
+def rank_scores(scores: DataFrame, database: ScoreDatabase, seed: int, bound: int) -> DataFrame:
+    """Rank at most ``bound`` of a database's ``scores`` per feature, in descending order.
 
     Ties are shuffled by a hash of seed, feature and target. So no target is favoured for its
     name, and a feature's ranking is the same whichever other features are ranked with it.
     """
-    shuffled = scores.withColumn("shuffled", shuffle_key(seed, *feature_keys, "target"))
-    order = [F.desc("score"), "shuffled"]
-    ranked = number_rows(shuffled, feature_keys, order, "rank", bound, dropping=["shuffled"])
-    return ranked.selectExpr(*feature_keys, "target", "score", "int(rank) AS rank")
+    keys, order = database.feature_keys, [F.desc("score"), "shuffled"]
+    tie_break = shuffle_key(seed, *keys, "target").alias("shuffled")
+    shuffled = scores.select(*keys, "target", "score", tie_break)
+    if fits_one_task(shuffled, keys, bound):
+        ranked = number_rows(shuffled, keys, order, "rank", bound)
+    else:
+        digits = _with_digits(shuffled, database, bound)
+        ranked = number_by_digit(digits, keys, "digit", order, "rank", bound * database.n_features)
+    return ranked.selectExpr(*keys, "target", "score", "int(rank) AS rank")
+
+
+def _with_digits(shuffled: DataFrame, database: ScoreDatabase, bound: int) -> DataFrame:
+    """Add a ``digit`` that cuts each feature's ranking into pieces that fit a task.
+
+    Its places are the score's band, the step within a crowded band, and for a score that very
+    many share, such as 0, the leading bits of the hash that shuffles them.
+    """
+    keys, piece = database.feature_keys, max(group_limit(shuffled) // 2, 1)
+    rows, step, is_shared = shuffled.selectExpr("*", f"{SIGNED_BAND} AS band"), "0", "score = 0"
+    if (cuts := _cuts_in_crowded_bands(database, piece)) is not None:
+        row_bytes = "200 + 4 * size(cuts)"
+        rows = salted_join(rows, cuts, [*keys, "band"], F.col("target"), row_bytes, "left")
+        on_cut = "array_contains(cuts, score) IS TRUE"
+        step = f"2 * nvl(array_size(filter(cuts, cut -> cut > score)), 0) + int({on_cut})"
+        is_shared += f" OR {on_cut}"
+    n_parts = min(-(-bound // piece), 1 << 16)
+    part = f"if({is_shared}, bigint(conv(left(shuffled, 4), 16, 10)) * {n_parts} DIV 65536, 0)"
+    digit = f"shiftleft(-band, 40) + shiftleft(bigint({step}), 16) + {part} AS digit"
+    return rows.selectExpr(*shuffled.columns, digit)
+
+
+def _cuts_in_crowded_bands(database: ScoreDatabase, piece: int) -> DataFrame | None:
+    """Per feature and band with too many entries, the scores at which each ``piece`` of them ends.
+
+    Only the sparse entries are counted. A band holds under half a million distinct floats.
+    """
+    band = [*database.feature_keys, "band"]
+    banded = database.entries.where("score != 0").selectExpr("*", f"{SIGNED_BAND} AS band")
+    crowded = materialize(banded.groupBy(*band).count().where(f"count > {2 * piece}"))
+    if not measure(crowded):
+        return None
+    levels = banded.groupBy(*band, "score").count().join(crowded, band, "left_semi")
+    reached = f"sum(count) OVER (PARTITION BY {', '.join(band)} ORDER BY score DESC) AS reached"
+    ends = levels.selectExpr("*", reached).where(f"reached % {piece} < count")
+    return materialize(ends.groupBy(*band).agg(F.collect_list("score").alias("cuts")))
 
 
 def full_rankings(database: ScoreDatabase, seed: int) -> DataFrame:
     """The ``score`` and ``rank`` of every target for every feature."""
-    return rank_scores(database.dense(), database.feature_keys, seed, database.n_targets)
+    return rank_scores(database.dense(), database, seed, database.n_targets)
 
 
 def leading_rankings(database: ScoreDatabase, depth: int, seed: int) -> DataFrame:
@@ -55,15 +103,16 @@ def leading_rankings(database: ScoreDatabase, depth: int, seed: int) -> DataFram
         .selectExpr("*", f"{from_top} AS n_contenders")
         .where(f"n_contenders >= {depth}")
         .groupBy(*keys)
-        .agg(F.expr("max(band) AS lowest_band"), F.expr("min(n_contenders) AS n_contenders"))
+        .agg(F.expr("max(band) AS lowest_band"), F.expr("min(n_contenders) AS n_contenders")),
+        observing=["max(n_contenders)"],
     )
-    n_filled, bound = floors.selectExpr("count(*)", "coalesce(max(n_contenders), 0)").first()
+    n_filled, bound = measure(floors), measure(floors, "max(n_contenders)") or 0
     columns = [*keys, "target", "score"]
     contenders = positive.join(floors, keys).where("band >= lowest_band").select(*columns)
     if n_filled < database.n_features:
         sparse = replace(database, features=database.features.join(floors, keys, "left_anti"))
         contenders, bound = contenders.union(sparse.dense().select(*columns)), database.n_targets
-    return rank_scores(contenders, keys, seed, bound).where(f"rank < {depth}")
+    return rank_scores(contenders, database, seed, bound).where(f"rank < {depth}")
 
 
 def order_statistic(rows: DataFrame, ratios: str, n: int, name: str) -> DataFrame:
@@ -86,8 +135,8 @@ def fuse_rankings(rankings: DataFrame) -> DataFrame:
 
     Computing the result fails if the species don't all rank the same features and targets.
     """
-    n_species, n_targets = rankings.selectExpr(
-        "size(collect_set(species))", "coalesce(max(rank) + 1, 0)"
+    n_species, n_targets, n_rows = rankings.selectExpr(
+        "size(collect_set(species))", "coalesce(max(rank) + 1, 0)", "count(*)"
     ).first()
     grouped = rankings.groupBy(*ENTRY).agg(
         F.expr(f"sort_array(collect_list((rank + 1) / {n_targets})) AS ratios")
@@ -97,7 +146,14 @@ def fuse_rankings(rankings: DataFrame) -> DataFrame:
         *ENTRY, f"if(size(ratios) = {n_species}, ratios, raise_error({problem})) AS ratios"
     )
     fused = order_statistic(checked, "ratios", n_species, "combined_ratio").drop("ratios")
-    ranked = number_rows(fused, ["feature"], ["combined_ratio", "target"], "rank", n_targets)
+    keys, order = ["feature"], ["combined_ratio", "target"]
+    if fits_one_task(fused, keys, n_targets):
+        ranked = number_rows(fused, keys, order, "rank", n_targets)
+    else:
+        n_steps = RATIO_STEPS * n_targets // group_limit(fused)
+        digit = f"floor({n_steps} * pow(greatest(combined_ratio, 0), 1 / {n_species})) AS digit"
+        digits = fused.selectExpr("*", digit)
+        ranked = number_by_digit(digits, keys, "digit", order, "rank", n_rows // n_species)
     return ranked.selectExpr(*ENTRY, "combined_ratio", "int(rank) AS rank")
 
 

@@ -4,11 +4,15 @@ import re
 
 import pytest
 
+from regweave.execution import materialize
 from regweave.functions.database_names import Shard
 from regweave.operators import accessibility, resources, tracks, wide_csv
+from regweave.operators.activity import regulon_activity
 from regweave.operators.databases import ScoreDatabase
 from regweave.operators.intervals import records_of_kind
 from regweave.operators.joins import BROADCAST_LIMIT_SETTING
+from regweave.operators.matrices import CellMatrix
+from regweave.operators.ordering import GROUP_LIMIT_SETTING
 from regweave.operators.rankings import full_rankings
 from regweave.operators.tiling import Axis, grid
 from regweave.plans.products.scoring import track_database
@@ -55,6 +59,34 @@ def test_rankings_shuffle_the_dense_matrix_once(spark, plan_of):
     assert tree[: tree.index("Generate")].count("Exchange") == 1
 
 
+@pytest.mark.parametrize("n_levels", [40, 2], ids=["spread", "crowded"])
+def test_large_rankings_make_the_dense_matrix_once_and_sample_nothing(
+    spark, plan_of, tiny_groups, n_levels
+):
+    scores = f"float((id % {n_levels} - 0.9) * pow(1.1, id % {n_levels}) + id % 7 / 999) AS score"
+    columns = "string(id % 3) AS feature", "string(id) AS target", scores
+    entries = spark.range(0, 40, 1, 1).selectExpr(*columns)
+    database = ScoreDatabase.spanned_by(materialize(entries))
+    ranked = full_rankings(database, 1)
+    found = rows(ranked)
+    tree = plan_of(ranked).partition("== Initial Plan ==")[0]
+    dense = plan_of(database.dense()).partition("\n\n")[0]
+    assert "ReusedExchange" in tree and tree.count("Generate") == dense.count("Generate")
+    assert "rangepartitioning" not in plan_of(ranked)
+    spark.conf.set(GROUP_LIMIT_SETTING, "1000")
+    assert found == rows(full_rankings(database, 1))
+
+
+def test_activity_is_computed_without_python(spark, plan_of):
+    columns = "id % 2 AS sample_id", "string(id % 3) AS barcode", "string(id) AS feature"
+    entries = spark.range(0, 9, 1, 1).selectExpr(*columns, "double(id + 1) AS value")
+    matrix = CellMatrix.of(entries, entries.select("sample_id", "barcode").distinct())
+    members = entries.selectExpr("sample_id", "'r' AS regulon", "feature", "true AS is_extended")
+    plan = plan_of(regulon_activity(matrix, members, 1))
+    assert "Arrow" not in plan and "Python" not in plan
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_a_file_too_large_to_broadcast_its_header_is_salted(spark, tables, plan_of):
     lines = wide_csv.content_lines(tables.read("matrix_csv_lines"))
     expected = rows(wide_csv.long_entries(wide_csv.judge_lines(lines, wide_csv.headers(lines))))

@@ -4,9 +4,9 @@ Sequences are cut into pieces of bounded length, and pieces and motifs into tile
 is spread over many tasks. Within a tile, NumPy slides all matrices of one width over all pieces
 at once, looking four letters up at a time.
 
-``sequences`` have a ``target`` name and a ``sequence``; ``motifs`` have a ``feature`` name and
-count ``matrices``. A site scores the log-odds of its letters under a matrix, or its reverse
-complement, against the background. Letters other than bases score 0.
+``sequences`` have a ``target`` name and a ``sequence``, or are :class:`GenomeRegions`. ``motifs``
+have a ``feature`` name and count ``matrices``. A site scores the log-odds of its letters under a
+matrix, or its reverse complement, against the background. Letters other than bases score 0.
 """
 
 from __future__ import annotations
@@ -15,14 +15,18 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize, ship_with_tasks
+from regweave.figures import measure
+from regweave.functions.statistics import array_sum
 from regweave.functions.text import count_letters
+from regweave.operators.sequences import with_sequence
 from regweave.operators.tiling import Axis, map_tiles
 
 ship_with_tasks(__name__)
@@ -34,6 +38,9 @@ SCORES_PER_STEP = 1 << 17
 OTHER = 4
 WORD = 4
 
+WIDEST_MATRIX = "max(array_max(transform(matrices, matrix -> size(matrix))))"
+AS_BYTES = r"binary(regexp_replace(sequence, r'[^\x00-\x7F]', 'N'))"
+
 
 @dataclass(frozen=True)
 class ScanOptions:
@@ -44,7 +51,20 @@ class ScanOptions:
     pseudocount: float = 0.375
 
 
-def best_sites(sequences: DataFrame, motifs: DataFrame, options: ScanOptions) -> DataFrame:
+class GenomeRegions(NamedTuple):
+    """Sequences that are never put together: each piece is cut straight from the ``chunks``.
+
+    The ``intervals`` lie within their ``chrom_size``, and each has a ``target`` name of its own.
+    """
+
+    intervals: DataFrame
+    chunks: DataFrame
+
+
+Sequences = DataFrame | GenomeRegions
+
+
+def best_sites(sequences: Sequences, motifs: DataFrame, options: ScanOptions) -> DataFrame:
     """``feature``, ``target`` and the ``score`` of the best site, or 0, per sequence; stored.
 
     The background is the base composition of the whole padded sequence.
@@ -57,7 +77,7 @@ def best_sites(sequences: DataFrame, motifs: DataFrame, options: ScanOptions) ->
 
 
 def best_clusters(
-    sequences: DataFrame, motifs: DataFrame, options: ScanOptions, gap: float, reach: int
+    sequences: Sequences, motifs: DataFrame, options: ScanOptions, gap: float, reach: int
 ) -> DataFrame:
     """The best chain of non-overlapping sites of each motif in each sequence; stored.
 
@@ -82,20 +102,20 @@ def best_clusters(
 
 
 def _pieces(
-    sequences: DataFrame, motifs: DataFrame, options: ScanOptions, reach: int | None
+    sequences: Sequences, motifs: DataFrame, options: ScanOptions, reach: int | None
 ) -> DataFrame:
     """The unpadded sequences in pieces, each with what its background needs.
 
     A piece owns the ``n_own`` sites that start from its ``offset`` on, and has ``n_core`` letters
     for them after ``n_before`` of context. ``cut_from`` is null if it is a whole sequence.
     """
-    widths = motifs.selectExpr("max(array_max(transform(matrices, matrix -> size(matrix))))")
-    overlap, context = (widths.first()[0] or 1) - 1, reach or 0
-    bases = (base if options.mask else base + base.lower() for base in "ACGT")
+    overlap, context = (measure(motifs, WIDEST_MATRIX) or 1) - 1, reach or 0
+    if isinstance(sequences, GenomeRegions):
+        return _genome_pieces(sequences, options, overlap, context)
     whole = sequences.select(
         "target",
-        F.expr(r"binary(regexp_replace(sequence, r'[^\x00-\x7F]', 'N')) AS letters"),
-        F.array(*(count_letters("sequence", base) for base in bases)).alias("base_counts"),
+        F.expr(f"{AS_BYTES} AS letters"),
+        _base_counts("sequence", options),
         F.expr(f"greatest(length(sequence) - {2 * options.padding}, 0) AS n"),
     )
     first = f"greatest({options.padding} + offset - {context}, 0)"
@@ -113,6 +133,49 @@ def _pieces(
     )
 
 
+def _genome_pieces(
+    regions: GenomeRegions, options: ScanOptions, overlap: int, context: int
+) -> DataFrame:
+    """The same pieces, without any row that holds more than one of them.
+
+    Each piece counts the bases that it owns, the outer ones with the padding beside them. Only
+    those four numbers are added up over a region.
+    """
+    padding, margin = options.padding, max(options.padding, context)
+    offsets = f"explode(sequence(0L, chrom_end - chrom_start - 1, {BASES_PER_PIECE}L)) AS offset"
+    spans = regions.intervals.selectExpr("*", "chrom_end - chrom_start AS n", offsets).selectExpr(
+        "*",
+        f"least(n - offset, {BASES_PER_PIECE + overlap}) AS n_core",
+        f"least(offset + {padding}, if(offset = 0, {margin}, {context})) AS n_before",
+        f"n - offset <= {BASES_PER_PIECE} AS is_last",
+        f"least(n - offset - n_core + {padding}, if(is_last, {margin}, {context})) AS n_after",
+    )
+    ends = {
+        "chrom_start": F.expr("chrom_start + offset - n_before"),
+        "chrom_end": F.expr("chrom_start + offset + n_core + n_after"),
+    }
+    first = "if(offset = 0, 0, n_before)"
+    stop = f"if(is_last, length(sequence), n_before + {BASES_PER_PIECE})"
+    cut = with_sequence(spans.withColumns(ends), regions.chunks)
+    cut = cut.selectExpr("*", f"substr(sequence, {first} + 1, {stop} - {first}) AS owned").select(
+        *("target", "offset", "n_core", "n_before"),
+        F.expr(f"if(n > {BASES_PER_PIECE}, n, NULL) AS cut_from"),
+        F.expr(f"{BASES_PER_PIECE} AS n_own"),
+        F.expr(f"{AS_BYTES} AS piece"),
+        _base_counts("owned", options),
+    )
+    pieces = materialize(cut)
+    totals = pieces.where("cut_from IS NOT NULL").groupBy("target")
+    totals = totals.agg(array_sum("base_counts", 4).cast("array<bigint>").alias("totals"))
+    counts = F.coalesce("totals", "base_counts")
+    return pieces.join(totals, "target", "left").withColumn("base_counts", counts).drop("totals")
+
+
+def _base_counts(letters: str, options: ScanOptions) -> Column:
+    bases = (base if options.mask else base + base.lower() for base in "ACGT")
+    return F.array(*(count_letters(letters, base) for base in bases)).alias("base_counts")
+
+
 def _scan(pieces: DataFrame, motifs: DataFrame, score: partial, schema: str) -> DataFrame:
     def score_tile(piece_rows: pa.Table, motif_rows: pa.Table) -> pa.Table:
         piece_rows = piece_rows.sort_by([(c, "ascending") for c in ("target", "offset", "piece")])

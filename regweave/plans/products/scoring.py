@@ -63,10 +63,13 @@ def selected_motifs(run: Run) -> DataFrame:
     resolved, matrices_read = run.together(motif_list, motif_matrices)
     listed = motifs.listed_files(resolved, settings.min_matrices, settings.max_matrices)
     library = motifs.motif_library(matrices_read.join(listed, "file_name", "left_semi"))
-    return materialize(listed.drop("file_name").join(library, "feature", "left"))
+    selected = listed.drop("file_name").join(library, "feature", "left")
+    return materialize(selected, observing=[motif_scan.WIDEST_MATRIX])
 
 
-def scan(run: Run, named: DataFrame, library: DataFrame, padding: int, mask: bool) -> DataFrame:
+def scan(
+    run: Run, named: motif_scan.Sequences, library: DataFrame, padding: int, mask: bool
+) -> DataFrame:
     """The stored score of every ``target`` sequence and motif, by the method in the settings."""
     settings = run.settings.scoring
     options = motif_scan.ScanOptions(padding, mask, settings.pseudocount)
@@ -80,10 +83,17 @@ def scan(run: Run, named: DataFrame, library: DataFrame, padding: int, mask: boo
 def peak_database(run: Run, shard: Shard | None) -> ScoreDatabase:
     """The scores of the selected motifs, or of one shard of them, on all padded peaks."""
     settings = run.settings.scoring
-    padded, library = run.together(padded_peaks, lambda run: in_shard(selected_motifs(run), shard))
-    peaks = padded.selectExpr("peak AS target", "sequence")
-    require_unique(peaks, "target")
-    scores = scan(run, peaks, library, settings.padding, settings.mask_region_repeats)
+
+    def targets(run: Run) -> DataFrame:
+        placed = placed_peaks(run).where("reason IS NULL").drop("reason")
+        return materialize(placed.withColumnRenamed("peak", "target"))
+
+    peaks, library = run.together(targets, lambda run: in_shard(selected_motifs(run), shard))
+    regions = motif_scan.GenomeRegions(peaks, run.tables.read("genome_chunks"))
+    scores, _ = run.together(
+        lambda run: scan(run, regions, library, settings.padding, settings.mask_region_repeats),
+        lambda run: require_unique(peaks, "target"),
+    )
     return ScoreDatabase(scores, library.select("feature"), peaks.select("target"))
 
 

@@ -9,8 +9,10 @@ import pytest
 
 from regweave import PERMISSIVE
 from regweave.errors import DataError
+from regweave.execution import materialize
 from regweave.operators import motif_scan
 from regweave.operators.motif_scan import ScanOptions
+from regweave.operators.sequences import with_sequence
 from regweave.plans import enrichment, scoring, sql
 from regweave.plans.run import Run
 from regweave.plans.stored_databases import fuse_stored_rankings
@@ -211,3 +213,27 @@ def test_enrichment_can_use_a_database_of_the_peaks(spark, odd_data, tmp_path):
     found = enrichment.enrichment_by_ranking(spark, odd_data, settings=settings)
     assert not found.isEmpty()
     assert_same_rows(found.toArrow(), run_sql(as_given, sql.statement("enrichment_by_ranking")))
+
+
+@pytest.mark.parametrize("reach", [None, 70])
+def test_pieces_cut_from_the_genome_score_like_whole_sequences(spark, frames, monkeypatch, reach):
+    monkeypatch.setattr(motif_scan, "BASES_PER_PIECE", 300)
+    bases = "".join(random.Random(1).choices("AACGTacgtN", k=2500))
+    chunks = [("c", at, bases[at : at + 1000]) for at in (0, 1000, 2000)]
+    chunks = spark.createDataFrame(chunks, "chrom string, chunk_start long, bases string")
+    spans = [(5, 2490), (0, 301), (900, 1200), (1999, 2003)]
+    intervals = spark.createDataFrame(
+        [(str(span), "c", *span, 2500) for span in spans],
+        "target string, chrom string, chrom_start long, chrom_end long, chrom_size long",
+    )
+    regions = motif_scan.GenomeRegions(materialize(intervals), materialize(chunks))
+    options = ScanOptions(padding=40, mask=True)
+
+    def scores(sequences):
+        if reach is None:
+            return rows(motif_scan.best_sites(sequences, frames[1], options))
+        return rows(motif_scan.best_clusters(sequences, frames[1], options, 4.0, reach))
+
+    assert scores(regions) == scores(materialize(with_sequence(*regions, options.padding)))
+    pieces = motif_scan._pieces(regions, frames[1], options, reach)
+    assert pieces.selectExpr("max(length(piece))").first()[0] < 500

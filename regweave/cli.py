@@ -31,6 +31,7 @@ DATABASE_TOOLS = {
     "fuse": stored_databases.fuse_stored_rankings,
     "unpack": stored_databases.unpack_stored_rankings,
     "import-feather": stored_databases.import_feather,
+    "feather-ids": stored_databases.list_feather_ids,
     "export-feather": stored_databases.export_feather,
 }
 STREAMS = {

@@ -7,90 +7,134 @@ Spark schema. Paths must be of a kind that ``pyarrow.fs`` can open on the execut
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import feather, fs
+from pyarrow import feather
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regweave import figures
+from regweave.errors import refuse_any
 from regweave.execution import distribute, materialize, ship_with_tasks
 from regweave.filesystem import FileSystem
 from regweave.functions.database_names import (
-    FEATURE_KINDS,
-    TARGET_KINDS,
+    MATRIX_LIMITS,
+    MEASURES,
+    SHARD_MARK,
     DatabaseType,
     Shard,
     file_name_parts,
 )
 from regweave.operators.arrays import positions, sorted_labels
 from regweave.operators.databases import ENTRY, deal_into_shards, rank_bits
-from regweave.operators.joins import salted_join
+from regweave.operators.ordering import number_rows
 from regweave.settings import require_choice
 from regweave.sources.databases import COMPRESSIONS, LEGACY_ID_COLUMN
+from regweave.sources.feather_source import (
+    FILTERED_COLUMNS,
+    VALUES_PER_PARTITION,
+    FeatherDatabaseSource,
+    column_names,
+    locate,
+    read_columns,
+)
 
 ship_with_tasks(__name__)
 
-ID_COLUMNS = (*FEATURE_KINDS, *TARGET_KINDS, LEGACY_ID_COLUMN)
-VALUES_PER_READ = 4_000_000
+PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 VALUES_PER_FILE = 16_000_000
 ZSTD_LEVEL = 6
 
+_sessions_with_source: WeakSet[SparkSession] = WeakSet()
+
 
 def read_feather(
-    spark: SparkSession, folder: str, measure: str = "scores", only: str = ".*"
+    spark: SparkSession,
+    folder: str,
+    measure: str = "scores",
+    only: str = ".*",
+    *,
+    push_filters: bool = False,
+    values_per_partition: int = VALUES_PER_PARTITION,
+    **wanted: Sequence[str],
 ) -> DataFrame:
     """Every value of the databases in ``folder`` whose name says that they hold ``measure``.
 
     Returns ``file_name``, ``prefix``, ``written_at``, ``feature``, ``target`` and ``score`` or
     ``rank``. Both arrangements and both Feather versions are read. ``only`` is a pattern for
-    the file names without their extension.
+    the file names without their extension. Keywords like ``feature=["m1"]`` select rows, and spare
+    reading the others (see ``feather_source``).
+
+    With ``push_filters``, so does a ``where`` on the result, and ``PUSHDOWN_SETTING`` is turned on.
+    Use such a result only once: Spark 4.1 lets all scans of it share the filters pushed last.
     """
-    value, value_type = ("score", "float") if measure == "scores" else ("rank", "int")
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.feather").selectExpr(
-        "path", "substring_index(path, '/', -1) AS file_name", "modificationTime AS written_at"
-    )
-    chosen = listing.where(F.col("file_name").rlike(rf"\A(?:{only})\.feather\z"))
-    files = chosen.select("*", *file_name_parts("file_name")).where(F.col("measure") == measure)
-
-    def column_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            id_column, names = _columns(path)
-            step = max(1, VALUES_PER_READ // max(len(_read(path, [id_column])), 1))
-            for first in range(0, len(names), step):
-                block = {"path": path, "id_column": id_column, "names": names[first : first + step]}
-                yield pa.RecordBatch.from_pylist([block])
-
-    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            table = _read(block["path"], [*block["names"], block["id_column"]])
-            matrix = np.stack([table[name].to_numpy() for name in block["names"]])
-            column, row = np.indices(matrix.shape).reshape(2, -1)
-            long = {
-                "path": pa.repeat(block["path"], matrix.size),
-                "column_id": pa.array(block["names"]).take(column),
-                "row_id": table[block["id_column"]].cast(pa.string()).take(row),
-                value: matrix.ravel().astype(f"{value_type}32"),
-            }
-            yield from pa.table(long).to_batches(max_chunksize=100_000)
-
-    blocks = distribute(files.select("path"), "path").mapInArrow(
-        column_blocks, "path string, id_column string, names array<string>"
-    )
-    cells = distribute(blocks, "path", "names").mapInArrow(
-        values, f"path string, column_id string, row_id string, {value} {value_type}"
+    require_choice("measure", measure, MEASURES)
+    for column in wanted:
+        require_choice("a selected column", column, FILTERED_COLUMNS)
+    if push_filters:
+        spark.conf.set(PUSHDOWN_SETTING, "true")
+    if spark not in _sessions_with_source:
+        spark.dataSource.register(FeatherDatabaseSource)
+        _sessions_with_source.add(spark)
+    return spark.read.load(
+        FileSystem(spark, folder).qualified(folder),
+        FeatherDatabaseSource.name(),
+        measure=measure,
+        only=only,
+        wanted=json.dumps(wanted),
+        push_filters=push_filters,
+        values_per_partition=values_per_partition,
     )
-    return salted_join(cells, files, "path", F.col("row_id"), "200 + 3 * length(path)").selectExpr(
-        "file_name",
-        "prefix",
-        "written_at",
-        f"if(column_kind IN {FEATURE_KINDS}, column_id, row_id) AS feature",
-        f"if(column_kind IN {FEATURE_KINDS}, row_id, column_id) AS target",
-        value,
+
+
+def feather_ids(spark: SparkSession, folder: str, kind: DatabaseType | None = None) -> DataFrame:
+    """The ids of the databases in or below ``folder``, from just their footers and id columns.
+
+    Returns ``db_name`` (the prefix without a shard mark), ``db_type``, ``axis``, ``id``, its
+    ``position`` in code-point order over all of the database's files, and whether it
+    ``is_column``. A file's name tells its type, unless ``kind`` is given. Every file must be
+    Feather and have exactly one id column, named after its rows or in the legacy way.
+    """
+    everywhere = {"pathGlobFilter": "*.feather", "recursiveFileLookup": True}
+    listing = spark.read.load(folder, "binaryFile", **everywhere)
+    files = listing.selectExpr("path", "substring_index(path, '/', -1) AS file_name")
+    files = files.select("*", *file_name_parts("file_name"))
+    if kind is None:
+        refuse_any(files.where("NOT is_valid").select("file_name"), "names must state a type")
+    else:
+        stem = F.expr("nvl(prefix, left(file_name, length(file_name) - length('.feather')))")
+        given = {name: F.lit(value) for name, value in asdict(kind).items()}
+        files = files.withColumns(given | {"prefix": stem})
+
+    def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            names, id_names = column_names(file["path"]), (file["row_kind"], LEGACY_ID_COLUMN)
+            found = [number for number, name in enumerate(names) if name in id_names]
+            if len(found) != 1:
+                raise ValueError(f"{file['path']} must have exactly one id column")
+            rows = read_columns(file["path"], found)[0].cast(pa.string()).combine_chunks()
+            del names[found[0]]
+            for axis, ids in (("column_kind", pa.array(names, pa.string())), ("row_kind", rows)):
+                labels = file["db_name"], file["db_type"], file[axis], axis == "column_kind"
+                columns = [*(pa.repeat(label, len(ids)) for label in labels), ids]
+                yield pa.record_batch(columns, [*database, "axis", "is_column", "id"])
+
+    database = ["db_name", "db_type"]
+    named = files.selectExpr(
+        "*",
+        f"regexp_replace(prefix, r'{SHARD_MARK}(?:{MATRIX_LIMITS})?', '') AS db_name",
+        "concat(column_kind, '_vs_', row_kind, '.', measure) AS db_type",
     )
+    schema = "db_name string, db_type string, axis string, is_column boolean, id string"
+    ids = materialize(distribute(named, "path").mapInArrow(ids_of, schema).distinct())
+    numbered = number_rows(ids, [*database, "axis"], ["id"], "position")
+    return numbered.select(*database, "axis", "id", "position", "is_column")
 
 
 def write_feather(
@@ -102,25 +146,27 @@ def write_feather(
     compression: str = "zstd",
     version: int = 2,
     values_per_file: int = VALUES_PER_FILE,
+    id_column: str | None = None,
 ) -> DataFrame:
     """Write a dense database into the new ``folder``, and return the ``file_name`` of each file.
 
     One that is too large for a file is divided by feature into shards, which their names show.
+    The ``id_column`` is named after the rows, unless an old tool needs the legacy name.
     """
     require_choice("version", version, (1, 2))
     require_choice("compression", compression, COMPRESSIONS if version == 2 else ("none",))
     file_system = FileSystem(rows.sparkSession, folder)
     file_system.make_empty_folder(folder)
     folder = file_system.qualified(folder)
-    features = materialize(rows.groupBy("feature").count())
-    n_features, n_targets = features.selectExpr("count(*)", "coalesce(max(count), 1)").first()
+    features = materialize(rows.groupBy("feature").count(), observing=["max(count)"])
+    n_features, n_targets = figures.measure(features), figures.measure(features, "max(count)") or 1
     total = max(1, -(-n_features // max(1, values_per_file // n_targets)))
     suffixes = [Shard(n, total).suffix if total > 1 else "" for n in range(1, total + 1)]
     file_names = [f"{kind.name(prefix + suffix)}.feather" for suffix in suffixes]
     value = "score" if kind.measure == "scores" else "rank"
     value_type = "float32" if kind.measure == "scores" else f"int{rank_bits(n_targets)}"
     column_axis, row_axis = ENTRY if kind.by_feature else ENTRY[::-1]
-    id_column = kind.row_kind
+    id_column = id_column or kind.row_kind
     codec = {
         "compression": "uncompressed" if compression == "none" else compression,
         "compression_level": ZSTD_LEVEL if compression == "zstd" else None,
@@ -133,7 +179,7 @@ def write_feather(
         matrix[places] = shard[value].to_numpy()
         table = pa.table([*matrix, ids], [*columns.to_pylist(), id_column])
         file_name = file_names[shard["shard"][0].as_py() - 1]
-        files, root = _locate(folder)
+        files, root = locate(folder)
         # A retried task writes a draft of its own, so the final name only ever shows a whole file.
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
         with files.open_output_stream(draft) as sink:
@@ -144,41 +190,3 @@ def write_feather(
     shards = deal_into_shards(features.select("feature"), total).select("feature", "shard")
     placed = distribute(rows.select(*ENTRY, value).join(shards, "feature"), "shard")
     return materialize(placed.groupBy("shard").applyInArrow(write, "file_name string"))
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
-
-
-def _read(path: str, columns: list[str] | list[int]) -> pa.Table:
-    files, name = _locate(path)
-    with files.open_input_file(name) as source:
-        return feather.read_table(source, columns, use_threads=False)
-
-
-def _names_by_reading(path: str) -> list[str]:
-    """The column names, from a bounded block at a time; blocks shrink to find the last column."""
-    first = _read(path, [0])
-    names, step = first.column_names, max(1, VALUES_PER_READ // max(len(first), 100))
-    while step:
-        try:
-            names += _read(path, [*range(len(names), len(names) + step)]).column_names
-        except pa.ArrowInvalid as problem:
-            if "out of bounds" not in str(problem):
-                raise
-            step //= 2
-    return names
-
-
-def _columns(path: str) -> tuple[str, list[str]]:
-    """The id column and the value columns. Only version 2 tells them without being read."""
-    files, name = _locate(path)
-    try:
-        with files.open_input_file(name) as source:
-            names = pa.ipc.open_file(source).schema.names
-    except pa.ArrowInvalid:
-        names = _names_by_reading(path)
-    id_columns = [name for name in names if name in ID_COLUMNS]
-    if not id_columns:
-        raise ValueError(f"{path} has none of the id columns {ID_COLUMNS}")
-    return id_columns[-1], [name for name in names if name != id_columns[-1]]

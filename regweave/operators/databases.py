@@ -278,15 +278,3 @@ def score_cutoffs(database: ScoreDatabase, permilles: Sequence[int]) -> DataFram
             f"if({depth} <= n_positive, {nearest}, float(0)) AS cutoff",
         )
     )
-
-
-def upsert_audit(before: DataFrame, updates: DataFrame, after: DataFrame) -> DataFrame:
-    """The entries ``after`` a merge, with their ``old_score`` and the ``action`` taken."""
-    keys = [column for column in after.columns if column != "score"]
-    action = """CASE WHEN is_updated IS NULL THEN 'kept'
-                     WHEN old_score IS NULL THEN 'inserted' ELSE 'updated' END AS action"""
-    return (
-        after.join(before.withColumnRenamed("score", "old_score").hint("merge"), keys, "left")
-        .join(updates.selectExpr(*keys, "true AS is_updated"), keys, "left")
-        .selectExpr(*keys, "score", "old_score", action)
-    )

@@ -3,6 +3,9 @@
 Every write goes to a new folder ``<root>/<name>/v<number>-<token>`` and ends by adding a marker
 file. Readers take the highest version that has one. So a rerun replaces a result at a stroke, a
 half-written result is never seen, and nothing that exists is overwritten or removed.
+
+A version with a folder per sample may keep the unchanged samples of earlier versions. Its marker
+then says where each sample lies, which takes less room than Spark's own list of their files.
 """
 
 from __future__ import annotations
@@ -10,8 +13,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from regweave.errors import MissingInputError
-from regweave.execution import distribute
+from regweave.execution import DEFAULT_TASK_BYTES, distribute, file_bytes, task_count
 from regweave.filesystem import PLAIN_FILES, FileSystem
 from regweave.functions.text import from_path_segment, to_path_segment
 from regweave.operators.ordering import split_off_large_groups
+from regweave.sources.tables import of_samples
 
 MARKER = "_finished.json"
 VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
@@ -48,7 +54,10 @@ BED = {**TSV, "extension": "bed", "header": "false"}
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. ``tag`` is whatever its writer wanted to remember about it."""
+    """One finished write. ``tag`` is whatever its writer wanted to remember about it.
+
+    ``samples`` gives for each sample id its state and the version folder that holds its rows.
+    """
 
     spark: SparkSession
     path: str
@@ -57,9 +66,37 @@ class Version:
     layout: Mapping[str, str]
     partition_by: Sequence[str]
     tag: str
+    samples: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    bucket_by: Sequence[str] = ()
+    n_buckets: int = 0
+
+    @property
+    def sample_states(self) -> dict[int, str]:
+        return {int(sample): state for sample, (state, _) in self.samples.items()}
 
     def read(self) -> DataFrame:
-        frame = self.spark.read.load(self.path, schema=self.schema, **self.layout)
+        if self.bucket_by:
+            return self._read_buckets()
+        parent, _, own = self.path.rpartition("/")
+        kept = defaultdict(list)
+        for sample, (_, folder) in self.samples.items():
+            kept[folder].append(sample)
+        kept.pop(own, None)
+        older = (of_samples(self._load(f"{parent}/{name}"), kept[name]) for name in sorted(kept))
+        return reduce(DataFrame.union, older, self._load(self.path))
+
+    def _read_buckets(self) -> DataFrame:
+        keys = ", ".join(self.bucket_by)
+        with _table_name(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toNullable().toDDL()}) USING parquet "
+                f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.n_buckets} BUCKETS "
+                f"LOCATION {_quoted(FileSystem(self.spark, self.path).qualified(self.path))}"
+            )
+            return self.spark.table(name)
+
+    def _load(self, path: str) -> DataFrame:
+        frame = self.spark.read.load(path, schema=self.schema, **self.layout)
         if not self.partition_by:
             return frame
         encoded = _text_columns(self.schema, self.partition_by)
@@ -84,14 +121,21 @@ class Store:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         one_file_each: bool = False,
+        bucket_by: Sequence[str] = (),
         number: int | None = None,
         tag: str = "",
+        states: Mapping[int, str] | None = None,
+        keeping: Version | None = None,
     ) -> Version:
         """Write a new version of ``name``, with a folder per value of ``partition_by``.
 
         A partition may be spread over several part files; with ``one_file_each`` only if it is
         too large for a task. With ``sort_by`` the parts continue each other in the order of
-        their names. Either option reads ``frame`` once more.
+        their names. Either option reads ``frame`` once more. With ``bucket_by`` the result is a
+        bucketed table, which later joins on those columns needn't shuffle or sort.
+
+        ``states`` are remembered for each sample. Samples that have the same state in ``keeping``
+        stay where that version has them, and ``frame`` must hold only the others.
         """
         schema = frame.schema
         if number is None:
@@ -107,11 +151,20 @@ class Store:
             frame = frame.sortWithinPartitions(*order)
         elif sort_by:
             frame = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif partition_by and states is not None and file_bytes(frame) < DEFAULT_TASK_BYTES:
+            # Rebalancing would leave all the small files of a small product to one task.
+            frame = distribute(frame, *partition_by)
         elif partition_by:
             frame = frame.hint("rebalance", *partition_by)
-        path = f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
-        frame.write.save(path, partitionBy=list(partition_by) or None, **layout)
+        folder = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}/{folder}"
         details = {"layout": dict(layout), "partition_by": list(partition_by), "tag": tag}
+        details["samples"] = _holdings(states or {}, folder, keeping)
+        if bucket_by:
+            details |= {"bucket_by": list(bucket_by), "n_buckets": task_count(frame)}
+            _write_buckets(frame, self._files.qualified(path), bucket_by, details["n_buckets"])
+        else:
+            frame.write.save(path, partitionBy=list(partition_by) or None, **layout)
         marker = json.dumps({"schema": schema.jsonValue(), **details})
         self._files.create_text(f"{path}/{MARKER}", marker)
         return Version(self.spark, path, number, schema, **details)
@@ -176,5 +229,32 @@ def read_versions(versions: Sequence[Version]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _holdings(states: Mapping[int, str], folder: str, keeping: Version | None) -> dict:
+    fresh = {str(sample): [state, folder] for sample, state in states.items()}
+    earlier = keeping.samples.items() if keeping else ()
+    return fresh | {name: held for name, held in earlier if held[0] == states.get(int(name))}
+
+
+def _write_buckets(frame: DataFrame, path: str, keys: Sequence[str], count: int) -> None:
+    """One sorted file per bucket."""
+    with _table_name(frame.sparkSession) as name:
+        writer = frame.repartition(count, *keys).write.bucketBy(count, *keys).sortBy(*keys)
+        writer.saveAsTable(name, "parquet", path=path)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, since Spark knows buckets only from its catalog."""
+    name = f"regweave_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _text_columns(schema: StructType, names: Sequence[str]) -> list[str]:
     return [name for name in names if isinstance(schema[name].dataType, StringType)]

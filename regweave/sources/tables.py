@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import copy
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regweave.errors import MissingInputError
@@ -48,14 +51,42 @@ SCHEMAS = {
     ),
 }
 
+# The tables whose rows each belong to one sample.
+SAMPLE_TABLES = ("atac_counts", "rna_counts", "cell_annotations")
+
+
+def of_samples(rows: DataFrame, samples: Collection[int | str]) -> DataFrame:
+    """The rows of these samples. The filter prunes folders, files and row groups."""
+    listed = ", ".join(f"{sample}L" for sample in sorted(samples))
+    return rows.where(f"sample_id IN ({listed})" if samples else "false")
+
 
 class Tables:
-    """The input tables in ``data_dir``, read with their declared schemas."""
+    """The input tables in ``data_dir``, read with their declared schemas.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    ``given`` are DataFrames that take the place of some of them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, given: Mapping[str, DataFrame] | None = None
+    ) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self._files = FileSystem(spark, self.data_dir)
+        self._given = dict(given or {})
+        self._samples: Collection[int] | None = None
+
+    def only(self, samples: Collection[int]) -> Tables:
+        """The same tables without the rows of any other sample."""
+        restricted = copy.copy(self)
+        restricted._samples = samples
+        return restricted
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without the samples that these tables leave out."""
+        if self._samples is None or "sample_id" not in rows.columns:
+            return rows
+        return of_samples(rows, self._samples)
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -67,7 +98,10 @@ class Tables:
         isn't left to as few tasks. Larger tables are left as they are.
         """
         self.require([name])
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name in self._given:
+            table = self.restrict(self._given[name].to(StructType.fromDDL(SCHEMAS[name])))
+        else:
+            table = self.restrict(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
         cores = self.spark.sparkContext.defaultParallelism
         if spread_by and table.rdd.getNumPartitions() < min(cores, ENOUGH_SPLITS):
             return table.repartition(cores, *spread_by)
@@ -75,23 +109,48 @@ class Tables:
 
     def read_with_extras(self, name: str) -> DataFrame:
         """A table with whatever columns its files have beyond the declared ones."""
+        if name in self._given:
+            return self.restrict(self._given[name])
         declared = self.read(name).schema
         found = self.spark.read.parquet(self.path(name)).schema
         extras = [field for field in found if field.name not in declared.names]
-        return self.spark.read.schema(StructType([*declared, *extras])).parquet(self.path(name))
+        reader = self.spark.read.schema(StructType([*declared, *extras]))
+        return self.restrict(reader.parquet(self.path(name)))
+
+    def has(self, name: str) -> bool:
+        return name in self._given or self._files.exists(self.path(name))
 
     def read_if_present(self, name: str) -> DataFrame:
         """An optional table, without rows if it doesn't exist."""
-        if self._files.exists(self.path(name)):
+        if self.has(name):
             return self.read(name)
         return self.spark.createDataFrame([], SCHEMAS[name])
 
     def require(self, names: Iterable[str]) -> None:
         """Raise ``MissingInputError``, naming all that are missing, unless these tables exist."""
-        missing = sorted({name for name in names if not self._files.exists(self.path(name))})
+        missing = sorted({name for name in names if not self.has(name)})
         if missing:
             raise MissingInputError(f"{self.data_dir} lacks the input {', '.join(missing)}")
 
     def states(self) -> dict[str, tuple | None]:
-        """For each table, a value that changes when the table does."""
-        return {name: self._files.signature(self.path(name)) for name in SCHEMAS}
+        """For each table, a value that changes whenever the table may have. Nothing is read."""
+        states = {name: self._files.signature(self.path(name)) for name in SCHEMAS}
+        return states | {name: (uuid.uuid4().hex,) for name in self._given}
+
+    def digests(self, name: str) -> dict[int | None, tuple[int, ...]]:
+        """Per sample, or under None for other tables, numbers that stand for the table's rows.
+
+        They are sums of hashes, so neither the order of the rows nor their files matter, and nor
+        does the time at which counts were loaded. One pass returns a few bytes per sample.
+        """
+        if not self.has(name):
+            return {}
+        table = self.read_with_extras(name).drop("loaded_at")
+        columns = [F.col(f"`{column}`") for column in table.columns]
+        hashed = table.select(
+            F.expr("sample_id" if name in SAMPLE_TABLES else "bigint(NULL)").alias("owner"),
+            F.xxhash64(*columns, *(column.isNull() for column in columns)).alias("hash"),
+        )
+        sums = "count(*)", "sum(shiftright(hash, 32))", "sum(shiftright(shiftleft(hash, 32), 32))"
+        found = hashed.groupBy("owner").agg(*map(F.expr, sums)).collect()
+        return {owner: tuple(numbers) for owner, *numbers in found}

@@ -55,8 +55,8 @@ def track_step_metrics(lines: DataFrame, store: Store, every: str | None = None)
 
 def motif_scores_table(store: Store) -> KeyedTable:
     """An entry's newest score stands, whenever it arrives."""
-    keys = ["species", "motif_id", "region_id"]
-    return KeyedTable(store, "motif_scores", keys, precedence=["written_at", "score", "file_name"])
+    keys, precedence = ["species", "motif_id", "region_id"], ["written_at", "score", "file_name"]
+    return KeyedTable(store, "motif_scores", keys, precedence, is_bucketed=True)
 
 
 def track_motif_scores(scores: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from regweave.errors import MissingInputError
-from regweave.execution import materialize, shared_folder
+from regweave.execution import TASK_BYTES_SETTING, materialize, shared_folder, task_count
+from regweave.figures import measure
 from regweave.sources.keyed_table import KeyedTable
 from regweave.sources.networks import read_networks, write_networks
 from regweave.sources.store import Store
@@ -39,8 +40,9 @@ def test_an_empty_partitioned_result_keeps_its_schema(spark, store):
     assert store.write("result", nothing, partition_by=["key"]).read().dtypes == nothing.dtypes
 
 
-def test_merges_overwrite_by_key_across_folds(spark, store):
-    table, expected = KeyedTable(store, "table", ["key"], fold_after=3), {}
+@pytest.mark.parametrize("is_bucketed", [False, True])
+def test_merges_overwrite_by_key_across_folds(spark, store, is_bucketed):
+    table, expected = KeyedTable(store, "table", ["key"], fold_after=3, is_bucketed=is_bucketed), {}
     for batch in range(7):
         changes = {batch % 3: -batch, 10 + batch: batch}
         table.merge(spark.createDataFrame(changes.items(), "key int, value int"), batch)
@@ -49,6 +51,39 @@ def test_merges_overwrite_by_key_across_folds(spark, store):
     assert rows(table.read()) == sorted(expected.items())
 
 
+def test_reading_a_bucketed_table_shuffles_only_its_changes(spark, tmp_path, capsys):
+    store = Store(spark, tmp_path / "it's a store")
+    table = KeyedTable(store, "table", ["key"], precedence=["age"], is_bucketed=True)
+    table.replace(spark.range(50).selectExpr("id AS key", "5 AS age", "'old' AS value"))
+    changes = [(1, 4, "too old"), (2, 5, "tied"), (3, 6, "newer"), (99, None, "new")]
+    table.merge(spark.createDataFrame(changes, "key long, age int, value string"))
+    merged = table.read()
+    untouched = [(key, 5, "old") for key in range(50) if key not in (2, 3)]
+    assert rows(merged) == sorted(untouched + changes[1:])
+    merged.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan.partition("Exchange")[0]
+    assert spark.catalog.listTables() == []
+
+
+def test_observed_figures_need_no_second_look_at_the_table(spark):
+    rows_read = spark.range(0, 90, 1, 3).selectExpr("id % 7 AS key").groupBy("key").count()
+    tables = [materialize(own, observing=["max(count)"]) for own in (rows_read, rows_read.limit(0))]
+    assert measure(tables[0], "min(count)") == 12
+    materialize(spark.range(1), replacing=tables)
+    assert [(measure(own), measure(own, "max(count)")) for own in tables] == [(7, 13), (0, None)]
+
+
+def test_tasks_grow_with_the_bytes_read(spark):
+    table = materialize(spark.range(20_000).selectExpr("xxhash64(id) AS key"))
+    usual = task_count(table)
+    spark.conf.set(TASK_BYTES_SETTING, "1000")
+    try:
+        assert task_count(table.where("key > 0")) > 10 * usual
+    finally:
+        spark.conf.unset(TASK_BYTES_SETTING)
+
+
 def test_merging_the_same_updates_twice_changes_nothing(spark, store):
     table = KeyedTable(store, "table", ["key"])
     table.replace(spark.createDataFrame([(1, 5), (2, 5)], "key int, value int"))

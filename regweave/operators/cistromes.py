@@ -51,6 +51,25 @@ def set_regulators(by_ranking: DataFrame, by_contrast: DataFrame, links: DataFra
     )
 
 
+def regulator_summary(hits: DataFrame, motifs: DataFrame, links: DataFrame) -> DataFrame:
+    """Per set, ``tf`` and list: its motifs with hits, their distinct regions and best measures.
+
+    ``hits`` and the enriched ``motifs`` have a ``method``; each method fills its own measure.
+    """
+    keys = set_keys(hits)
+    measured = motifs.select(*keys, "method", "feature", "nes", "log2fc").join(links, "feature")
+    return (
+        hits.join(measured, [*keys, "method", "feature"])
+        .groupBy(*keys, "tf", "is_extended")
+        .agg(
+            F.expr("sort_array(collect_set(feature)) AS motif_ids"),
+            F.expr("count(DISTINCT target) AS n_regions"),
+            F.expr("max(nes) AS best_nes"),
+            F.expr("round(max(log2fc), 9) AS best_log2fc"),
+        )
+    )
+
+
 def with_tfs(motifs: DataFrame, annotation: DataFrame) -> DataFrame:
     """Add the sorted ``direct_tfs`` and ``orthology_tfs`` of each row's motif."""
     kinds = {"direct_tfs": DIRECT, "orthology_tfs": ORTHOLOGY}

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from regweave.execution import materialize
 from regweave.functions.numbers import double
+from regweave.functions.regions import coordinates
 from regweave.operators import cistromes, contrast, recovery, region_sets
-from regweave.plans.products import databases, genome, topics
+from regweave.plans.products import databases, genome, matrices, topics
 from regweave.plans.products.databases import MOTIF_AND_REGION
 from regweave.plans.run import Run, product, shared
 
@@ -15,6 +16,10 @@ from regweave.plans.run import Run, product, shared
 def sets(run: Run) -> DataFrame:
     if run.settings.regulons.region_sets == "topics":
         return topics.topic_region_sets(run)
+    if run.settings.regulons.region_sets == "differential":
+        names = F.expr("string(sample_id) AS folder"), F.expr("cell_group AS file_name")
+        peaks = matrices.differential_tests(run).where("is_differential")
+        return peaks.select("sample_id", *names, *coordinates("peak"))
     return genome.bed_records(run, "region_set")
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
-from regweave.operators import activity, boosting, correlation, genes, networks, regulons
+from regweave.operators import activity, correlation, genes, importance, networks, regulons
 from regweave.operators import cistromes as binding
 from regweave.operators.matrices import CellMatrix
 from regweave.plans.products import databases, enrichment, genome, matrices
 from regweave.plans.run import Run, product, shared
+from regweave.settings import LEARNERS
 
 # The tables and settings behind the links, which outlast changes to enrichment and regulons.
 SEARCHING = (*matrices.PAIRING, "gene_annotations", "search")
@@ -18,6 +19,17 @@ TF_LINKING = (*matrices.PAIRING, "motif_annotations", "annotation")
 PEAK_LINK = {"peak": "predictor", "gene": "target"}
 TF_LINK = {"tf": "predictor", "gene": "target"}
 
+# The components of a sample's bundle, with and without cells.
+CELL_COMPONENTS = (
+    "expression",
+    "accessibility",
+    "direct_gene_activity",
+    "extended_gene_activity",
+    "direct_region_activity",
+    "extended_region_activity",
+)
+REGULON_COMPONENTS = ("direct_regulons", "extended_regulons")
+
 
 def _named(links: DataFrame, roles: dict[str, str]) -> DataFrame:
     return links.withColumnsRenamed({role: name for name, role in roles.items()})
@@ -83,19 +95,21 @@ def peak_correlations(run: Run) -> DataFrame:
     return _named(rhos, PEAK_LINK)
 
 
-@product(*TF_LINKING, "boosting")
+@product(*TF_LINKING, *LEARNERS, "learners.tf_to_gene")
 def tf_importances(run: Run) -> DataFrame:
     links = tf_correlations(run).withColumnsRenamed(TF_LINK)
-    model = tf_matrix(run), matrices.gene_matrix(run), run.settings.boosting, run.settings.seed
-    learned = _named(boosting.with_importance(links, *model, all_linked=True), TF_LINK)
+    learner = getattr(run.settings, run.settings.learners.tf_to_gene)
+    model = tf_matrix(run), matrices.gene_matrix(run), learner, run.settings.seed
+    learned = _named(importance.with_importance(links, *model, all_linked=True), TF_LINK)
     return learned.select("sample_id", "tf", "gene", "importance", "rho")
 
 
-@product(*PEAK_LINKING, "boosting")
+@product(*PEAK_LINKING, *LEARNERS, "learners.region_to_gene")
 def peak_importances(run: Run) -> DataFrame:
     links = peak_correlations(run).withColumnsRenamed(PEAK_LINK)
     data = matrices.peak_matrix(run), matrices.gene_matrix(run)
-    learned = boosting.with_importance(links, *data, run.settings.boosting, run.settings.seed)
+    learner = getattr(run.settings, run.settings.learners.region_to_gene)
+    learned = importance.with_importance(links, *data, learner, run.settings.seed)
     return _named(learned, PEAK_LINK).selectExpr(
         "sample_id",
         "gene",
@@ -110,7 +124,7 @@ def peak_importances(run: Run) -> DataFrame:
 
 @shared
 def gene_orders(run: Run) -> DataFrame:
-    if run.settings.regulons.importance == "boosting":
+    if run.settings.regulons.importance == "learned":
         links = tf_importances(run)
     else:
         links = regulons.squared_rho_importance(tf_correlations(run))
@@ -119,7 +133,7 @@ def gene_orders(run: Run) -> DataFrame:
 
 @shared
 def selected_links(run: Run) -> DataFrame:
-    if run.settings.regulons.importance == "boosting":
+    if run.settings.regulons.importance == "learned":
         links = peak_importances(run)
     else:
         links = regulons.squared_rho_importance(peak_correlations(run))
@@ -160,23 +174,26 @@ def regulon_activity(run: Run, member: str) -> DataFrame:
     return activity.regulon_activity(matrix, members, run.settings.seed)
 
 
-@product()
-def bundle_manifest(run: Run) -> DataFrame:
-    """Write the ``bundle``, a folder per sample and component, and describe what was written."""
+@product(folders=["sample_id", "component"])
+def bundle(run: Run) -> DataFrame:
     by_genes, by_peaks = run.together(
         lambda run: materialize(regulon_activity(run, "gene")),
         lambda run: materialize(regulon_activity(run, "peak")),
     )
-    with_cells = {
-        "expression": matrices.paired_expression(run),
-        "accessibility": matrices.paired_accessibility(run),
-        "direct_gene_activity": by_genes.where("NOT is_extended"),
-        "extended_gene_activity": by_genes.where("is_extended"),
-        "direct_region_activity": by_peaks.where("NOT is_extended"),
-        "extended_region_activity": by_peaks.where("is_extended"),
-    }
-    tables = {"direct_regulons": direct_regulons(run), "extended_regulons": extended_regulons(run)}
-    rows = networks.bundle(with_cells | tables)
-    written = run.write("bundle", rows, partition_by=["sample_id", "component"]).read()
-    paired_samples = matrices.paired_cells(run).select("sample_id").distinct()
-    return networks.bundle_manifest(written, paired_samples, list(with_cells), list(tables))
+    with_cells = (
+        matrices.paired_expression(run),
+        matrices.paired_accessibility(run),
+        by_genes.where("NOT is_extended"),
+        by_genes.where("is_extended"),
+        by_peaks.where("NOT is_extended"),
+        by_peaks.where("is_extended"),
+    )
+    parts = *with_cells, direct_regulons(run), extended_regulons(run)
+    return networks.bundle(dict(zip((*CELL_COMPONENTS, *REGULON_COMPONENTS), parts, strict=True)))
+
+
+@product()
+def bundle_manifest(run: Run) -> DataFrame:
+    """What the written ``bundle`` holds for each sample and component."""
+    samples = matrices.paired_cells(run).select("sample_id").distinct()
+    return networks.bundle_manifest(bundle(run), samples, CELL_COMPONENTS, REGULON_COMPONENTS)

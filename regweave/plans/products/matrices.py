@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from regweave.execution import materialize
 from regweave.operators import accessibility as atac
 from regweave.operators import expression as rna
-from regweave.operators import pairing
+from regweave.operators import networks, pairing
+from regweave.operators.differential import group_tests
 from regweave.operators.matrices import CELL, CellMatrix
 from regweave.plans.products import genome
 from regweave.plans.run import Run, product, shared
@@ -124,3 +125,18 @@ def samples(run: Run) -> DataFrame:
     """Every sample that has a row in either raw matrix."""
     genes, peaks = run.tables.read("rna_counts"), atac_inventory(run)
     return materialize(genes.select("sample_id").union(peaks.select("sample_id")).distinct())
+
+
+@product("atac_counts", "rna_counts", "cell_annotations")
+def sample_types(run: Run) -> DataFrame:
+    return networks.sample_cell_types(samples(run), run.tables.read_if_present("cell_annotations"))
+
+
+@product(*PAIRING)
+def pairing_status(run: Run) -> DataFrame:
+    return pairing.pairing_report(*run.together(cell_coverage, samples))
+
+
+@product(*CLEANING, "cell_annotations", "group_cells_by", "differential")
+def differential_tests(run: Run) -> DataFrame:
+    return group_tests(accessibility(run), cell_groups(run), run.settings.differential)

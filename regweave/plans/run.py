@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import logging
 import threading
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 from functools import partial, wraps
 from operator import attrgetter
 from typing import Any, TypeVar
@@ -16,19 +17,17 @@ from regweave import execution
 from regweave.errors import MissingInputError
 from regweave.settings import PERMISSIVE, Settings
 from regweave.sources.store import PARQUET, TSV, Store, Version
-from regweave.sources.tables import SCHEMAS, Tables
+from regweave.sources.tables import SAMPLE_TABLES, SCHEMAS, Tables
 
 INFERENCE_TABLES = (
-    "atac_counts",
-    "rna_counts",
-    "cell_annotations",
+    *SAMPLE_TABLES,
     "gene_annotations",
     "bed_records",
     "motif_scores",
     "motif_annotations",
-    "motif_files",
-    "genome_chunks",
 )
+# What is read as well if the motif database is scored afresh, on the peaks of all samples.
+SCORING_TABLES = ("motif_files", "genome_chunks")
 
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
@@ -39,7 +38,9 @@ class Run:
 
     ``output_dir`` receives all that the job writes; by default it is a new folder in
     ``spark.checkpoint.dir``. Products that it already holds are reused, unless the inputs or
-    their settings have changed. ``product_names`` stores products under other names.
+    their settings have changed. A product with a folder per sample is rebuilt only for the samples
+    whose own rows differ. ``product_names`` stores products under other names, and ``tables``
+    gives DataFrames in place of input tables.
     """
 
     def __init__(
@@ -49,13 +50,16 @@ class Run:
         output_dir: str | None = None,
         settings: Settings = PERMISSIVE,
         product_names: Mapping[str, str] | None = None,
+        tables: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.settings = settings
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, tables)
         self.store = Store(spark, output_dir or execution.new_folder(spark, "output"))
         self.product_names = dict(product_names or {})
         self.reused: set[str] = set()
+        self.built_samples: set[int] = set()
+        self.whole = self
         self._by_sample: set[str] = set()
         self._all_by_sample = False
         self._switched_off: set[str] = set()
@@ -84,6 +88,29 @@ class Run:
         self._switched_off.update(product.__name__ for product in products)
         return self
 
+    def only(self, samples: Collection[int]) -> Run:
+        """This run as seen by some samples: its tables and products hold no others."""
+
+        def restricted() -> Run:
+            part = self._with_no_results()
+            part.tables = self.tables.only(samples)
+            return part
+
+        return self.once(frozenset(samples), restricted)
+
+    def variant(self, name: str, given: Mapping[Callable, Any]) -> Run:
+        """A run in a new folder under ``name``, in which some steps have the ``given`` results."""
+        other = self._with_no_results()
+        other.whole, other.store = other, Store(self.spark, self.store.unused_folder(name))
+        other._table_states, other._all_by_sample, other._by_sample = {}, False, set()
+        other._results = {(step.__wrapped__, ()): result for step, result in given.items()}
+        return other
+
+    def _with_no_results(self) -> Run:
+        other = copy.copy(self)
+        other._results, other._locks = {}, {}
+        return other
+
     def together(self, *steps: Callable[[Run], Any]) -> list:
         """The results of several steps of this run, computed side by side."""
         return execution.together(self.spark, *(partial(step, self) for step in steps))
@@ -96,36 +123,75 @@ class Run:
 
     def fingerprint(self, *inputs: str) -> str:
         """Identifies the state of some tables and settings; by default of all used in inference."""
-        state = [
-            self._table_states.get(name) if name in SCHEMAS else attrgetter(name)(self.settings)
-            for name in inputs or (*INFERENCE_TABLES, *vars(self.settings))
-        ]
-        return hashlib.sha256(repr(state).encode()).hexdigest()
+        return _digest(self._described(self._or_all(inputs), self._table_states.get))
+
+    def sample_states(self, *inputs: str) -> dict[int, str]:
+        """Like :meth:`fingerprint`, but per sample and from the tables' content.
+
+        A sample's state covers its own rows, the tables that all samples share, and the settings.
+        A run without an ``output_dir`` has no later run to tell, and so has no states.
+        """
+        if not self._table_states:
+            return {}
+        names = self._or_all(inputs)
+        tables = [name for name in names if name in SCHEMAS]
+        digests = dict(zip(tables, self.together(*(partial(_digests, name=n) for n in tables))))
+        own = [digests[name] for name in tables if name in SAMPLE_TABLES]
+        of_all = [n for n in names if n not in SAMPLE_TABLES or set(SCORING_TABLES) <= set(names)]
+        common = _digest(self._described(of_all, lambda name: sorted(digests[name].items())))
+        return {s: _digest([common, *(table.get(s) for table in own)]) for s in set().union(*own)}
+
+    def settled(self, states: dict[int, str]) -> dict[int, str]:
+        """The states to remember. What was made from a stale product must not pass for fresh."""
+        return {} if self._has_stale_input else states
+
+    def _or_all(self, inputs: Sequence[str]) -> Sequence[str]:
+        scoring = SCORING_TABLES if self.settings.regulons.motif_database == "peaks" else ()
+        return inputs or (*INFERENCE_TABLES, *scoring, *vars(self.settings))
+
+    def _described(self, inputs: Sequence[str], table_state: Callable[[str], Any]) -> list:
+        return [table_state(n) if n in SCHEMAS else attrgetter(n)(self.settings) for n in inputs]
 
     def has_product(self, name: str) -> bool:
         return self.store.latest(self.product_names.get(name, name)) is not None
 
-    def product(self, build: Callable[[Run], DataFrame], inputs: Sequence[str]) -> DataFrame:
-        """Read a product, after building it unless it is finished and up to date."""
+    def product(
+        self, build: Callable[[Run], DataFrame], inputs: Sequence[str], folders: Sequence[str] = ()
+    ) -> DataFrame:
+        """Read a product, after building whatever of it is not finished and up to date."""
         name = build.__name__
         stored_name, tag = self.product_names.get(name, name), self.fingerprint(*inputs)
-        latest = self.store.latest(stored_name)
+        latest, states, keeping = self.store.latest(stored_name), {}, None
         if latest and (latest.tag == tag or name in self._switched_off):
             log.info("reusing %s", latest.path)
             self.reused.add(name)
-            if latest.tag != tag:
+            if latest.tag != tag and not self._is_current(latest, inputs):
                 log.warning("%s is out of date, but its step is switched off", latest.path)
-                self._has_stale_input = True
-            rows, tag = latest.read(), latest.tag
+                self._has_stale_input, tag = True, latest.tag
+            rows = latest.read()
             if set(self._folders(name, rows)) <= set(latest.partition_by):
                 return rows
+            states = self.sample_states(*inputs)
         elif name in self._switched_off:
             raise MissingInputError(f"{stored_name} is needed, but its step is switched off")
         else:
-            rows = build(self)
-            # What was made from a stale product must not pass for up to date later.
+            if folders or self._all_by_sample or name in self._by_sample:
+                states = self.sample_states(*inputs)
+            outdated = outdated_samples(states, latest)
+            keeping = latest if len(outdated) < len(states) else None
+            if keeping and not outdated:
+                self.reused.add(name)
+                rows = latest.read().limit(0)
+            else:
+                rows = build(self.only(outdated) if keeping else self)
+                self.built_samples.update(outdated)
             tag = "" if self._has_stale_input else tag
-        return self.write(stored_name, rows, partition_by=self._folders(name, rows), tag=tag).read()
+        folders = folders or self._folders(name, rows)
+        options = {"states": self.settled(states), "keeping": keeping} if folders else {}
+        return self.write(stored_name, rows, partition_by=folders, tag=tag, **options).read()
+
+    def _is_current(self, version: Version, inputs: Sequence[str]) -> bool:
+        return bool(version.samples) and version.sample_states == self.sample_states(*inputs)
 
     def _folders(self, name: str, rows: DataFrame) -> list[str]:
         wanted = self._all_by_sample or name in self._by_sample
@@ -139,15 +205,29 @@ class Run:
     def write_by_sample(self, name: str, rows: DataFrame, layout: Mapping = PARQUET) -> Version:
         return self.write(name, rows, layout, partition_by=["sample_id"])
 
-    def report(self, name: str, rows: DataFrame) -> Version:
+    def report(self, name: str, rows: DataFrame, **options) -> Version:
         """Write figures for people to read, under ``reports``."""
-        return self.write(f"reports/{name}", rows, TSV)
+        return self.write(f"reports/{name}", rows, TSV, **options)
 
     def quarantine(self, name: str, rows: DataFrame) -> Version:
         """Keep rejected input for inspection, under ``quarantine``."""
         return self.write(f"quarantine/{name}", rows)
 
 
+def outdated_samples(states: Mapping[int, str], version: Version | None) -> set[int]:
+    """The samples that ``version`` lacks, or was written for in another state."""
+    known = version.sample_states if version else {}
+    return {sample for sample, state in states.items() if known.get(sample) != state}
+
+
+def _digest(state: list) -> str:
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:32]
+
+
+def _digests(run: Run, name: str) -> dict:
+    return run.once((Tables.digests, name), lambda: run.tables.digests(name))
+
+
 def shared(step: Callable[..., Result]) -> Callable[..., Result]:
     """Compute ``step(run, ...)`` once per run, however many other steps ask for it."""
 
@@ -158,17 +238,21 @@ def shared(step: Callable[..., Result]) -> Callable[..., Result]:
     return get
 
 
-def product(*inputs: str) -> Callable:
+def product(*inputs: str, folders: Sequence[str] = ()) -> Callable:
     """Like :func:`shared`, but stored under the step's name so that a later run can reuse it.
 
     ``inputs`` name the tables and settings whose change makes it stale. Without any, all do.
+    ``folders`` always partition it, and must begin with ``sample_id``.
     """
 
     def store(step: Callable[[Run], DataFrame]) -> Callable[[Run], DataFrame]:
         @wraps(step)
         def get(run: Run) -> DataFrame:
-            return run.product(step, inputs)
+            if run is run.whole:
+                return run.product(step, inputs, folders)
+            return run.tables.restrict(stored(run.whole))
 
-        return shared(get)
+        stored = shared(get)
+        return stored
 
     return store

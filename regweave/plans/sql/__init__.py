@@ -2,6 +2,7 @@
 
 The statements are written for clarity, by brute force and independently of the Spark code, and
 the tests compare the two. One may build on others, which its first line names after ``uses:``.
+A line ``replacing: a by b`` makes all of those read ``b`` where they would read ``a``.
 """
 
 import re
@@ -9,14 +10,18 @@ from pathlib import Path
 
 FOLDER = Path(__file__).parent
 USES = re.compile(r"\A-- uses: (.*)")
+REPLACING = re.compile(r"^-- replacing: (\w+) by (\w+)", re.MULTILINE)
 
 
 def statement(name: str, folder: Path = FOLDER) -> str:
     """The self-contained SQL of ``<folder>/<name>.sql``, with all that it uses put in front."""
     parts: dict[str, str] = {}
+    replacements = dict(REPLACING.findall((folder / f"{name}.sql").read_text()))
 
     def include(part: str, home: Path) -> None:
         text = (home / f"{part}.sql").read_text()
+        if other := replacements.get(part):
+            text = f"-- uses: {other}\nSELECT * FROM {other}\n"
         for listed in USES.findall(text):
             for used in listed.split(", "):
                 if used not in parts:

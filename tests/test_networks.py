@@ -6,14 +6,18 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from regweave import PERMISSIVE, STRICT
 from regweave.errors import DataError, MissingInputError
+from regweave.operators import subsamples
 from regweave.plans import enrichment, inference, matrices, networks, sql
-from regweave.plans.products.matrices import paired_cells, paired_expression
+from regweave.plans.products.matrices import accessibility, paired_cells, paired_expression
 from regweave.plans.run import Run
+from regweave.settings import SubsampleSettings
 from regweave.sources.networks import read_networks
 from regweave.sources.store import Store
+from regweave.sources.tables import Tables
 from tests.support import NOON, assert_same_rows, rows, run_sql, write_tables
 
 FEW_TOPICS = PERMISSIVE.updated(topics={"selected": 5, "sizes": (2, 5)})
@@ -66,6 +70,48 @@ def test_a_sample_gets_the_same_network_on_its_own(spark, network, odd_data, tmp
     assert rows(alone) == rows(network.where(f"sample_id = {sample}"))
 
 
+def test_an_update_computes_only_new_and_changed_samples(spark, network, odd_data, tmp_path):
+    changed, added = sorted({row.sample_id for row in network.collect()})[:2]
+    earlier = {}
+    for name in ("rna_counts", "atac_counts"):
+        table = Tables(spark, odd_data).read(name)
+        gone = table.where(f"sample_id = {added}").withColumn("sample_id", F.expr("77L"))
+        withheld = f"sample_id = {added} OR sample_id = {changed} AND crc32(barcode) % 9 = 0"
+        earlier[name] = table.where(f"NOT ({withheld})").union(gone).repartition(3, "barcode")
+    options = {"output_dir": tmp_path, "settings": FEW_TOPICS}
+    networks.sample_to_network(spark, odd_data, tables=earlier, **options)
+    before = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*")}
+    updated = networks.network_update(spark, odd_data, **options)
+
+    store, columns = Store(spark, tmp_path), ("sample_id", "source", "target", "score")
+    assert rows(updated.drop("action")) == rows(network)
+    assert rows(read_networks(store), *columns) == rows(network, *columns)
+    actions = dict(rows(store.read("reports/sample_actions")))
+    assert [actions.pop(own) for own in (changed, added, 77)] == ["rebuilt", "added", "removed"]
+    assert set(actions.values()) == {"reused"} and 8 in actions
+    after = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*")}
+    written = {own for file in after.keys() - before for own in file.parts if "sample_id=" in own}
+    assert before.items() < after.items()
+    assert written == {f"sample_id={changed}", f"sample_id={added}"}
+
+
+def test_a_sample_is_rebuilt_for_its_content_or_shared_inputs_only(spark, tmp_path):
+    def built(counts, blacklist=()):
+        records = [("blacklist", "", "b.bed", "c", *span, None) for span in blacklist]
+        data_dir = write_tables(tmp_path / "data", atac_counts=counts, bed_records=records)
+        run = Run(spark, data_dir, tmp_path / "out").split_all_by_sample()
+        found = rows(accessibility(run), "sample_id", "fragments")
+        return found, sorted(run.built_samples)
+
+    one, two, three = ((n, f"c:{n}0-{n}5", "a", "1", NOON) for n in (1, 2, 3))
+    assert built([one, two]) == ([(1, 1), (2, 1)], [1, 2])
+    assert built([two, one]) == ([(1, 1), (2, 1)], [])
+    # What a writer that stopped halfway leaves behind.
+    spark.range(1).write.parquet(str(tmp_path / "out/accessibility/v000009-0/sample_id=3"))
+    assert built([one, (*two[:3], "0", NOON), three]) == ([(1, 1), (3, 1)], [2, 3])
+    assert built([one, three], blacklist=[(30, 31)]) == ([(1, 1)], [1, 3])
+
+
 def test_optional_steps_build_on_finished_products(spark, network, odd_data, output):
     steps = ["topic_reports", "sequences", "motif_database", "bundle"]
     again = networks.sample_to_network(
@@ -173,6 +219,15 @@ def test_importances_are_shares_on_the_correlated_links(
     assert set(totals.round(9)) == {0, 1}
 
 
+def test_subsamples_may_have_a_fixed_number_of_cells(spark):
+    cells = spark.range(0, 23, 1, 1).selectExpr("id DIV 20 AS sample_id", "string(id) AS barcode")
+    stand_ins, members = subsamples.draw_cells(cells, SubsampleSettings(count=2, cells=5), seed=1)
+    drawn = subsamples.cells_of(members).toDF("stand_in", "barcode").join(stand_ins, "stand_in")
+    found = rows(drawn.groupBy("sample_id", "subsample").agg(F.collect_set("barcode")))
+    assert [len(barcodes) for *_, barcodes in found] == [20, 5, 5, 3, 3, 3]
+    assert set(found[1][2]) != set(found[2][2])
+
+
 def test_every_module_gets_a_p_value(spark, odd_data, odd_output):
     tested = inference.module_permutation_test(spark, odd_data, output_dir=odd_output).toArrow()
     expected = run_sql(odd_data, sql.statement("module_enrichment")).drop_columns("leading_edge")

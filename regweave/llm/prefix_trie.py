@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import distribute, materialize, ship_with_tasks
+from regweave.execution import distribute, materialize, materialize_narrowly, ship_with_tasks
 from regweave.llm.corpus import WORD, whole_text
 from regweave.llm.tree_contraction import subtree_totals
 from regweave.operators.joins import lookup
@@ -63,9 +63,10 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     ends = prefixes.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
 
     alike = prefixes.groupBy("node", "parent", "depth", "words", "turn_digest")
-    distinct = materialize(alike.agg(F.expr("min(conv_id) conv_id"), F.expr("count(*) n_convs")))
+    distinct = alike.agg(F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS n_convs"))
+    distinct = materialize_narrowly(distinct)
     fans = distinct.groupBy(F.col("parent").alias("node")).agg(F.expr("count(*) AS degree"))
-    tree = materialize(distinct.join(fans, "node", "left").fillna(0, "degree"))
+    tree = materialize_narrowly(distinct.join(fans, "node", "left").fillna(0, "degree"))
     weighed = tree.selectExpr(
         "*", "int(degree = 0) AS n_leaves", "(n_convs - 1) * words AS saved_tokens"
     )

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import materialize_narrowly
 from regweave.figures import measure
 
 N_INNER = "count_if(degree > 0)"
@@ -40,8 +40,10 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
     rounds = []
     while True:
-        inner = materialize(_rake(live, vectors, len(rounds)), observing=[N_INNER, N_COMPRESSED])
-        survivors = materialize(_compress(inner, vectors)) if measure(inner, N_COMPRESSED) else None
+        raked, survivors = _rake(live, vectors, len(rounds)), None
+        inner = materialize_narrowly(raked, observing=[N_INNER, N_COMPRESSED])
+        if measure(inner, N_COMPRESSED):
+            survivors = materialize_narrowly(_compress(inner, vectors))
         rounds.append((live, survivors))
         live = inner.drop("heir", "goes") if survivors is None else survivors
         if not measure(inner, N_INNER):
@@ -49,7 +51,7 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     totals, stored = _leaves(live), []
     for before, survivors in reversed(rounds):
         if survivors is not None:
-            totals = materialize(_expand(totals, survivors, vectors), replacing=stored)
+            totals = materialize_narrowly(_expand(totals, survivors, vectors), replacing=stored)
             stored = [totals]
         totals = totals.unionByName(_leaves(before))
     return totals.select("node", "total.*")

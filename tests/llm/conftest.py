@@ -1,5 +1,6 @@
 import pytest
 
+from regweave.execution import FEW_ROWS_SETTING
 from regweave.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from tests.llm.texts import documents, odd_rows, with_clashing_columns
 
@@ -17,7 +18,7 @@ def no_docs(spark):
 @pytest.fixture
 def as_if_large(spark):
     """Take the plans for tables too large to broadcast, and treat every repeated key as hot."""
-    changes = {BROADCAST_LIMIT_SETTING: "-1", HOT_KEY_SETTING: "3"}
+    changes = {BROADCAST_LIMIT_SETTING: "-1", HOT_KEY_SETTING: "3", FEW_ROWS_SETTING: "10"}
     for key, value in changes.items():
         spark.conf.set(key, value)
     yield

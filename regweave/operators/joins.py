@@ -82,14 +82,22 @@ def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counted_by: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    counted_by: str | None = None,
+    row_bytes: str | None = None,
 ) -> DataFrame:
     """Join to a ``table`` of any size with one row per key, which must not be null.
 
     The table's rows for the ``MOST_HOT_KEYS`` most frequent keys are broadcast, so no shuffled
     key holds more than a thousandth of the rows. If ``table`` already has the number of rows
-    per key, ``counted_by`` names that column.
+    per key, ``counted_by`` names that column. Given its ``row_bytes``, a table that measures small
+    is broadcast whole.
     """
+    if row_bytes and is_small(table, row_bytes):
+        return rows.join(F.broadcast(table), key, how)
     if counted_by:
         counts = table.select(key, F.col(counted_by).alias("count"))
     else:

@@ -16,7 +16,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from regweave.figures import Witness, measure, with_figures_of
-from regweave.filesystem import FileSystem
+from regweave.filesystem import PLAIN_FILES, FileSystem
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -100,7 +100,7 @@ def materialize(
     """
     spark, witness = frame.sparkSession, Witness(observing)
     path = f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
-    writer = witness.watch(frame).write
+    writer = witness.watch(frame).write.options(**PLAIN_FILES)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     stored = witness.vouch_for(spark.read.schema(frame.schema).parquet(path))
     with _scratch_lock:

@@ -34,8 +34,8 @@ MARKER = "_finished.json"
 VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 # A layout is a Spark format with the options for writing and reading it without loss.
-PARQUET = {"format": "parquet"}
-COMPACT_PARQUET = {"format": "parquet", "compression": "zstd"}
+PARQUET = {**PLAIN_FILES, "format": "parquet"}
+COMPACT_PARQUET = {**PARQUET, "compression": "zstd"}
 TEXT = {**PLAIN_FILES, "format": "text"}
 TSV = {
     **PLAIN_FILES,

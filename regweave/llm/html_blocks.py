@@ -1,11 +1,18 @@
-"""The text blocks of one page, without what its markup declares to be page furniture."""
+"""The text blocks of one page, and which of them its markup allows to be main text.
+
+Markup settles only what repetition across a host can't show, such as an advert or a comment that
+is different on every page. So it is read cautiously: a class or id condemns an element only if all
+of it names furniture. One telling word among others, as in ``nav-open``, only casts doubt, and an
+element in doubt stays if it lies in the page's article or holds it.
+"""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import lru_cache
 from itertools import accumulate, chain
 from typing import NamedTuple
 
@@ -13,8 +20,9 @@ from regweave.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Where a block stands. A page's text comes from the highest zone that it has.
+# Where a block stands, and what an element's own markup says.
 FURNITURE, BODY, MAIN, ARTICLE = range(4)
+DOUBTFUL, FORM, HEADER, NAMED_CONTENT = range(4, 8)
 
 # Outside an article, a block with more of its characters in links is a menu.
 MOST_LINK_SHARE = 0.6
@@ -27,6 +35,7 @@ BLOCK_TAGS = set(
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
 CONTAINER_TAGS = {"div", "section", "td"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Tags whose end may be left out, with the start tags that then end them.
 ENDED_BY = {
     "p": BLOCK_TAGS - {"br"},
@@ -37,18 +46,22 @@ ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg template".split())
+FURNITURE_TAGS = set("aside button dialog footer menu nav select svg template".split())
 FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-# Words in classes and ids that name furniture, that only describe a wrapper, or that name content.
+# Words in classes and ids that name furniture, only place it, describe a wrapper, or name content.
 FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies copyright disqus foot footer masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo related replies share sharing side sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+PLACING_WORDS = set(
+    "area articles bar block bottom box buttons container global inner item items left links list "
+    "page posts primary right secondary section site slot stories top unit wrap wrapper".split()
+)
 WRAPPER_WORDS = {"and", "category", "has", "layout", "no", "tag", "with", "without"}
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
@@ -63,6 +76,7 @@ _TELLING = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 
 class _Block(NamedTuple):
     zone: int
+    in_main: bool
     text: str
     is_headline: bool
 
@@ -79,13 +93,21 @@ class _Element(NamedTuple):
 
     tag: str
     attributes: str
-    zone: int
+    number: int
     block_tag: str
     first_block: int
 
 
-def main_blocks(page: str) -> tuple[list[str], bool]:
-    """The blocks that may be main text, in page order, and whether an article holds them."""
+class PageBlocks(NamedTuple):
+    """All ``texts`` in page order, whether each is ``allowed``, and if an article holds those."""
+
+    texts: list[str]
+    allowed: list[bool]
+    in_article: bool
+
+
+def read_blocks(page: str) -> PageBlocks:
+    """Parse a page, however malformed."""
     reader = _Reader()
     parts = _MARKUP.split(page)
     reader.text(parts[0])
@@ -97,10 +119,29 @@ def main_blocks(page: str) -> tuple[list[str], bool]:
         if text:
             reader.text(text)
     reader.end("")
-    best = max((block.zone for block in reader.blocks), default=BODY)
-    blocks = {number: block for number, block in enumerate(reader.blocks) if block.zone == best}
-    numbers = blocks if best == ARTICLE else _under_headline(blocks, reader.containers)
-    return [blocks[number].text for number in numbers if number in blocks], best == ARTICLE
+    blocks = reader.blocks()
+    chosen, in_article = _content(blocks)
+    numbers = set(chosen if in_article else _under_headline(chosen, reader.containers))
+    allowed = [number in chosen and number in numbers for number in blocks]
+    return PageBlocks([block.text for block in blocks.values()], allowed, in_article)
+
+
+def _content(blocks: dict[int, _Block]) -> tuple[dict[int, _Block], bool]:
+    """The page's main part if it has one, narrowed to its articles unless those are teasers."""
+
+    def weight(some: dict[int, _Block]) -> tuple[bool, int]:
+        return any(b.is_headline for b in some.values()), sum(len(b.text) for b in some.values())
+
+    def having(test: Callable[[_Block], bool]) -> dict[int, _Block]:
+        return {number: block for number, block in blocks.items() if test(block)}
+
+    blocks = having(lambda block: block.zone != FURNITURE)
+    main = having(lambda block: block.in_main)
+    if weight(main) > weight(having(lambda block: block.zone == ARTICLE and not block.in_main)):
+        blocks = main
+    articles = having(lambda block: block.zone == ARTICLE)
+    leads = weight(articles) > weight(having(lambda block: block.zone != ARTICLE))
+    return articles if leads else blocks, leads
 
 
 def _under_headline(blocks: dict[int, _Block], containers: list[_Container]) -> Iterable[int]:
@@ -123,25 +164,32 @@ class _Reader:
     """Follows the open elements of possibly malformed markup, and gathers blocks of text."""
 
     def __init__(self) -> None:
-        self.blocks: list[_Block] = []
         self.containers: list[_Container] = []
         # The outermost element has the empty tag, and ends with the page.
-        self._open = [_Element("", "", BODY, "", 0)]
+        self._open = [_Element("", "", 0, "", 0)]
         self._counts = Counter([""])
-        self._pieces: list[str] = []
-        self._linked, self._zone = 0, FURNITURE
+        # Per element, its parent and what it says of itself; and those that hold the story.
+        self._elements: list[tuple[int, int]] = [(0, BODY)]
+        self._holders = {0}
+        # Per block, its pieces of text with their element and whether they are links.
+        self._blocks: list[tuple[list[tuple[str, int, bool]], bool]] = []
+        self._pieces: list[tuple[str, int, bool]] = []
 
     def start(self, tag: str, attributes: str) -> None:
         while tag in ENDED_BY.get(self._open[-1].block_tag, ()):
             self.end(self._open[-1].block_tag)
-        _, _, zone, block_tag, _ = self._open[-1]
+        _, _, parent, block_tag, _ = self._open[-1]
         if tag in BLOCK_TAGS:
             block_tag = tag
             self._finish_block()
         if tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            zone = _zone_of(tag, attributes, zone)
-            self._open.append(_Element(tag, attributes, zone, block_tag, len(self.blocks)))
+            number, kind = len(self._elements), _kind_of(tag, attributes)
+            self._elements.append((parent, kind))
+            self._open.append(_Element(tag, attributes, number, block_tag, len(self._blocks)))
             self._counts[tag] += 1
+            while (tag == "h1" or kind in (MAIN, ARTICLE)) and parent not in self._holders:
+                self._holders.add(parent)
+                parent = self._elements[parent][0]
 
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS or not tag:
@@ -151,49 +199,74 @@ class _Reader:
             closed, attributes, _, _, first_block = self._open.pop()
             self._counts[closed] -= 1
             if closed in CONTAINER_TAGS:
-                parent = len(self._open), self._open[-1].first_block
-                look = parent, closed, _attribute_values(attributes).get("class")
-                self.containers.append(_Container(range(first_block, len(self.blocks)), look))
+                look = self._open[-1].number, closed, _attribute_values(attributes).get("class")
+                self.containers.append(_Container(range(first_block, len(self._blocks)), look))
 
     def text(self, text: str) -> None:
-        zone = self._open[-1].zone
-        if zone != FURNITURE:
-            self._pieces.append(html.unescape(text))
-            self._zone = max(self._zone, zone)
-            if self._counts.get("a"):
-                self._linked += len(self._pieces[-1].strip())
+        self._pieces.append((html.unescape(text), self._open[-1].number, self._counts["a"] > 0))
+
+    def blocks(self) -> dict[int, _Block]:
+        """The blocks that have text, by number, once the page has ended."""
+        zones, in_main = self._zones()
+        found = {}
+        for number, (pieces, is_headline) in enumerate(self._blocks):
+            pieces = [piece for piece in pieces if zones[piece[1]] != FURNITURE] or pieces
+            if text := " ".join("".join([piece[0] for piece in pieces]).split()):
+                zone, element = max([(zones[own], own) for _, own, _ in pieces])
+                linked = sum([len(own.strip()) for own, _, is_link in pieces if is_link])
+                if zone != ARTICLE and linked > MOST_LINK_SHARE * len(text):
+                    zone = FURNITURE
+                found[number] = _Block(zone, in_main[element], text, is_headline)
+        return found
+
+    def _zones(self) -> tuple[list[int], list[bool]]:
+        zones, in_main = [BODY], [False]
+        for number, (parent, kind) in enumerate(self._elements[1:], 1):
+            outer, holds_story = zones[parent], number in self._holders
+            is_furniture = (
+                FURNITURE in (outer, kind)
+                or (kind == HEADER and outer == BODY)
+                or (not holds_story and (kind == FORM or kind == DOUBTFUL and outer != ARTICLE))
+            )
+            own = {ARTICLE: ARTICLE, MAIN: MAIN, NAMED_CONTENT: MAIN}.get(kind, BODY)
+            zones.append(FURNITURE if is_furniture and kind != MAIN else max(outer, own))
+            in_main.append(in_main[parent] or own == MAIN and outer != ARTICLE)
+        return zones, in_main
 
     def _finish_block(self) -> None:
         if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            if text and (self._zone == ARTICLE or self._linked <= MOST_LINK_SHARE * len(text)):
-                self.blocks.append(_Block(self._zone, text, self._open[-1].block_tag == "h1"))
-            self._pieces, self._linked, self._zone = [], 0, FURNITURE
+            self._blocks.append((self._pieces, self._open[-1].block_tag == "h1"))
+            self._pieces = []
 
 
 def _attribute_values(attributes: str) -> dict[str, str]:
     return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
 
 
-def _zone_of(tag: str, attributes: str, outer: int) -> int:
-    """The zone of an element that opens in the zone ``outer``."""
-    values, words = {}, set()
-    if attributes and _TELLING.search(attributes) and tag not in ("html", "body"):
+@lru_cache(4096)
+def _kind_of(tag: str, attributes: str) -> int:
+    """What an element's tag and attributes say about it."""
+    values = {}
+    if _TELLING.search(attributes) and tag not in ("html", "body"):
         values = _attribute_values(attributes)
-        # Headings and sections often take their id from their title.
-        titled = outer == ARTICLE and tag not in ("div", "section", "ol", "ul")
-        for name in f"{values.get('class', '')} {'' if titled else values.get('id', '')}".split():
-            own = set(re.findall("[a-z]+", name))
-            if not (own & WRAPPER_WORDS or own > {"content", "sidebar"}):
-                words |= own
-    role = values.get("role")
+    role, style = values.get("role"), values.get("style", "").replace(" ", "")
+    # Headings often take their id from their title.
+    names = f"{values.get('class', '')} {values.get('id', '') if tag not in HEADINGS else ''}"
+    names = [set(re.findall("[a-z]+", name)) for name in names.split()]
+    names = [own for own in names if not (own & WRAPPER_WORDS or own > {"content", "sidebar"})]
+    words = set().union(*names)
     if tag == "main" or role == "main":
-        return max(outer, MAIN)
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    heads_page = (tag == "header" or "header" in words) and not words & CONTENT_WORDS
-    named = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS
-    if outer == FURNITURE or hidden or named or (heads_page and outer == BODY):
+        return MAIN
+    is_named = any(set() < own - PLACING_WORDS <= FURNITURE_WORDS for own in names)
+    is_hidden = "hidden" in values or "display:none" in style
+    if is_named or is_hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         return FURNITURE
     if tag == "article" or role == "article":
         return ARTICLE
-    return max(outer, MAIN) if words & CONTENT_WORDS and tag in CONTAINER_TAGS else outer
+    if tag == "form":
+        return FORM
+    if words & FURNITURE_WORDS and tag in BLOCK_TAGS:
+        return DOUBTFUL
+    if words & CONTENT_WORDS:
+        return NAMED_CONTENT if tag in CONTAINER_TAGS else BODY
+    return HEADER if tag == "header" or "header" in words else BODY

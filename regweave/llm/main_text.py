@@ -1,8 +1,9 @@
 """Extract the main text of web pages, learning each host's boilerplate from a suffix array.
 
-Markup gives away some page furniture (see ``html_blocks``). The rest shows by repeating: the
-pages of a host are joined into one stream of words, and its suffix array brings equal phrases
-together. Blocks covered by phrases that many distinct pages share are removed.
+Page furniture shows by repeating. All text of a host's pages is joined into one stream of words,
+whose suffix array and common prefixes give every repeat with its number of distinct pages. Blocks
+covered by what many pages share are removed. Of the unique runs that are left, markup then rules
+out what differs from page to page without being the story (see ``html_blocks``).
 
 A large host is cut into shards, which report the phrases that reach half the required share of
 their pages. What they leave out adds up to less than that half, so only phrases whose reports
@@ -26,7 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regweave.execution import distribute, materialize, ship_with_tasks
+from regweave.execution import materialize, ship_with_tasks, task_count
+from regweave.figures import measure
 from regweave.llm.batches import (
     Words,
     run_starts,
@@ -35,7 +37,8 @@ from regweave.llm.batches import (
     window_hashes,
 )
 from regweave.llm.corpus import whole_text
-from regweave.llm.html_blocks import main_blocks
+from regweave.llm.html_blocks import read_blocks
+from regweave.llm.suffix_array import SuffixArray
 from regweave.operators.arrays import repeated_key
 from regweave.operators.joins import salted_join
 
@@ -71,7 +74,6 @@ class Boilerplate:
 class _Stream(NamedTuple):
     """A shard's pages as one sequence of words, and the phrases that start at its positions."""
 
-    blocks: pa.Array
     block_pages: np.ndarray
     words: Words
     pages: np.ndarray
@@ -83,21 +85,23 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     """Per row of ``pages`` (page_id, url, html): page_id, url, ``text``, ``n_repeated_blocks``.
 
     The text has one line per block, with character references decoded and white space reduced
-    to single spaces. A page's least repeated blocks always stay, and so does an article that is
-    mostly repeated: those are copies of a page, not boilerplate. Likewise a page keeps its long
+    to single spaces. A page's least repeated blocks always stay, and so do repeats that are
+    most of its text: those are copies of a page, not boilerplate. Likewise a page keeps its long
     repeats if less than a passage would be left without them.
 
     Null html gives the empty text. Pages without a readable url share one host. Rows that
-    repeat each other count as one page, and each gets its result. Other columns are ignored.
+    repeat each other count as one page, and each gets its result. A very long page is held whole
+    in one task. No rows give no rows, and other columns are ignored.
     """
-    shards = _shards(pages, rules.shard_bytes)
+    tasks = task_count(pages)
+    shards = _shards(pages, rules.shard_bytes, tasks)
 
     def for_all_shards(phrases: DataFrame) -> DataFrame:
         copies = phrases.selectExpr("*", "explode(sequence(0L, n_shards - 1))")
         return copies.toDF(*phrases.columns, "shard")
 
     def with_phrases(phrases: DataFrame, work: Callable, schema: str) -> DataFrame:
-        paired = shards.groupBy(*SHARD).cogroup(distribute(phrases, *SHARD).groupBy(*SHARD))
+        paired = shards.groupBy(*SHARD).cogroup(phrases.repartition(tasks, *SHARD).groupBy(*SHARD))
         return paired.applyInArrow(lambda shard, wanted: work(shard, wanted, rules), schema)
 
     reports = shards.groupBy(*SHARD).applyInArrow(lambda shard: _report(shard, rules), COUNTS)
@@ -114,26 +118,8 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     return with_phrases(repeats, _strip, schema)
 
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes ordered by their first ``depth`` tokens, by prefix doubling, and their ranks.
-
-    Neighbours have the same rank exactly if they share that many tokens.
-    """
-    ranks, reached = tokens.astype(np.int64) + 1, 1
-    while True:
-        step = min(reached, depth - reached)
-        keys = ranks * (ranks.max(initial=0) + 1)
-        keys[: max(len(keys) - step, 0)] += ranks[step:]
-        order = np.argsort(keys)
-        ordered_ranks = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
-        reached += step
-        if reached == depth:
-            return order, ordered_ranks
-        ranks[order] = ordered_ranks
-
-
-def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """The pages' candidate blocks as the lines of ``text``, partitioned by host and shard."""
+def _shards(pages: DataFrame, shard_bytes: int, tasks: int) -> DataFrame:
+    """The pages' blocks as the lines of ``text``, partitioned by host and shard."""
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
@@ -144,25 +130,26 @@ def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
         F.expr("sum(octet_length(text) + 100) AS size"),
         F.expr("count(DISTINCT xxhash64(page_id, url)) AS pages"),
     )
-    sizes = materialize(sizes)
+    sizes = materialize(sizes, observing=["sum(size)"])
     # Shards are smaller than they may be if that spreads a large host over all tasks.
-    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    usual = min(shard_bytes, (sizes.agg(F.sum("size")).first()[0] or 0) // tasks) // 4 + 1
+    usual = min(shard_bytes, (measure(sizes, "sum(size)") or 0) // tasks) // 4 + 1
     wanted = f"least(size / {usual}, pages / {USEFUL_SHARD_PAGES})"
     n_shards = f"ceil(greatest({wanted}, size / {shard_bytes})) AS n_shards"
     large = sizes.selectExpr("host", "pages", n_shards).where("n_shards > 1")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            blocks, in_article = zip(*map(main_blocks, batch["text"].to_pylist()))
-            texts = pa.array(map("\n".join, blocks), pa.string())
-            yield batch.set_column(3, "text", texts).append_column("in_article", [*in_article])
+            blocks, allowed, in_article = zip(*map(read_blocks, batch["text"].to_pylist()))
+            parsed = batch.set_column(3, "text", pa.array(map("\n".join, blocks), pa.string()))
+            parsed = parsed.append_column("allowed", pa.array([own or [True] for own in allowed]))
+            yield parsed.append_column("in_article", [*in_article])
 
-    schema = "page_id long, url string, host string, text string, in_article boolean"
+    verdicts = "allowed array<boolean>, in_article boolean"
+    schema = f"page_id long, url string, host string, text string, {verdicts}"
     parsed = rows.mapInArrow(read, schema).withColumn("page", F.xxhash64("page_id", "url", "text"))
     counted = salted_join(parsed, large, "host", F.col("page"), "64 + length(host)", "left")
     placed = counted.fillna(1, ["n_shards", "pages"])
-    return distribute(placed.withColumn("shard", F.pmod("page", "n_shards")), *SHARD)
+    return placed.withColumn("shard", F.pmod("page", "n_shards")).repartition(tasks, *SHARD)
 
 
 def _distinct_texts(shard: pa.Table) -> pa.Array:
@@ -170,15 +157,19 @@ def _distinct_texts(shard: pa.Table) -> pa.Array:
     return shard["text"].take(firsts).combine_chunks()
 
 
-def _stream(texts: pa.Array, phrase_words: int) -> _Stream:
+def _blocks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lines = pc.split_pattern(texts, "\n")
-    blocks, block_pages = lines.flatten(), pc.list_parent_indices(lines).to_numpy()
+    return lines.flatten(), pc.list_parent_indices(lines).to_numpy()
+
+
+def _stream(texts: pa.Array, phrase_words: int) -> _Stream:
+    blocks, block_pages = _blocks(texts)
     words = split_words(blocks)
     pages = block_pages[words.owners]
     phrases = window_hashes(words.hashes(), phrase_words).view(np.int64)
     within_page = np.zeros(len(pages), bool)
     within_page[: len(phrases)] = pages[: len(phrases)] == pages[phrase_words - 1 :]
-    return _Stream(blocks, block_pages, words, pages, phrases, within_page)
+    return _Stream(block_pages, words, pages, phrases, within_page)
 
 
 def _distinct_pages(groups: np.ndarray, pages: np.ndarray, n_groups: int) -> np.ndarray:
@@ -197,14 +188,10 @@ def _report(shard: pa.Table, rules: Boilerplate) -> pa.Table:
     """This shard's frequent phrases and their holders, beside the host's least number of pages."""
     texts = _distinct_texts(shard)
     stream = _stream(texts, rules.phrase_words)
-    suffixes, ranks = suffix_array(stream.words.codes, rules.phrase_words)
-    whole = stream.within_page[suffixes]
-    suffixes, ranks = suffixes[whole], ranks[whole]
-    leaders = run_starts(ranks)
-    holders = _distinct_pages(ranks, stream.pages[suffixes], 0)[ranks[leaders]]
+    starts, _, holders = SuffixArray(stream.words.codes, stream.pages).repeats(rules.phrase_words)
     least = rules.min_pages if shard["n_shards"][0].as_py() == 1 else 1
     common = (holders >= least) & (holders / len(texts) >= rules.min_share / 2)
-    found = {"phrase": stream.phrases[suffixes[leaders[common]]], "holders": holders[common]}
+    found = {"phrase": stream.phrases[starts[common]], "holders": holders[common]}
     return pa.table(repeated_key(shard, ["host", "n_shards", "pages"], common.sum()) | found)
 
 
@@ -232,9 +219,8 @@ def _passages(shard: pa.Table, rules: Boilerplate) -> pa.Table:
     passages = holders = np.zeros(0, np.int64)
     if len(unmarked):
         stream = _stream(_distinct_texts(unmarked), rules.passage_words)
-        starts = np.flatnonzero(stream.within_page)
-        passages, numbers = np.unique(stream.phrases[starts], return_inverse=True)
-        holders = _distinct_pages(numbers, stream.pages[starts], len(passages))
+        found = SuffixArray(stream.words.codes, stream.pages).repeats(rules.passage_words)
+        passages, holders = stream.phrases[found.start], found.holders
     possible = holders >= (rules.min_passage_pages if shard["n_shards"][0].as_py() == 1 else 1)
     found = {"phrase": passages[possible], "holders": holders[possible]}
     return pa.table(repeated_key(shard, SHARD, possible.sum()) | found)
@@ -242,24 +228,25 @@ def _passages(shard: pa.Table, rules: Boilerplate) -> pa.Table:
 
 def _strip(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> pa.Table:
     """The shard's pages without their boilerplate blocks. Repeats without a share are passages."""
-    texts, n_repeated = shard["text"].combine_chunks(), np.zeros(len(shard), np.int64)
+    texts, in_article = shard["text"].combine_chunks(), shard["in_article"].to_numpy()
+    (blocks, pages), allowed = _blocks(texts), pc.list_flatten(shard["allowed"]).to_numpy()
+    goes = np.zeros(len(blocks), bool)
     if len(repeats) and len(shard):
-        stream, in_article = _stream(texts, rules.phrase_words), shard["in_article"].to_numpy()
         common = repeats.filter(repeats["share"].is_valid())
-        goes = _repeated_blocks(stream, common, in_article, rules)
+        goes = _repeated_blocks(texts, common, allowed, in_article, rules)
         if len(passages := repeats.filter(repeats["share"].is_null())):
-            goes |= _passage_blocks(texts, passages, ~goes & ~in_article[stream.block_pages], rules)
-        bounds = np.searchsorted(stream.block_pages[~goes], np.arange(len(shard) + 1))
-        kept = pa.ListArray.from_arrays(bounds.astype(np.int32), stream.blocks.filter(~goes))
-        texts = pc.binary_join(kept, "\n")
-        n_repeated = np.bincount(stream.block_pages[goes], minlength=len(shard))
-    columns = [shard["page_id"], shard["url"], texts, n_repeated]
+            goes |= _passage_blocks(texts, passages, allowed & ~goes & ~in_article[pages], rules)
+    stays = allowed & ~goes
+    bounds = np.searchsorted(pages[stays], np.arange(len(shard) + 1)).astype(np.int32)
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, blocks.filter(stays)), "\n")
+    columns = [shard["page_id"], shard["url"], texts, np.bincount(pages[goes], None, len(shard))]
     return pa.table(columns, ["page_id", "url", "text", "n_repeated_blocks"])
 
 
 def _repeated_blocks(
-    stream: _Stream, common: pa.Table, in_article: np.ndarray, rules: Boilerplate
+    texts: pa.Array, common: pa.Table, allowed: np.ndarray, marked: np.ndarray, rules: Boilerplate
 ) -> np.ndarray:
+    stream = _stream(texts, rules.phrase_words)
     starts, numbers = _find(stream, common)
     owners, pages = stream.words.owners, stream.block_pages
     phrase_shares, word_shares = common["share"].to_numpy()[numbers], np.zeros(len(owners))
@@ -275,10 +262,15 @@ def _repeated_blocks(
     spread = np.zeros(len(pages))
     spread[owners[deciding]] = word_shares[deciding]
 
-    goes = spread > np.minimum.reduceat(spread, run_starts(pages))[pages]
-    goes &= ~in_article[pages] | (spread >= rules.min_share_in_article)
-    is_copy = in_article & (2 * np.bincount(pages, sizes * goes) > np.bincount(pages, sizes))
-    return goes & ~is_copy[pages]
+    def outweighs(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return (np.bincount(pages, sizes * allowed * (1 * some - 1 * others)) > 0)[pages]
+
+    least = np.minimum.reduceat(np.where(allowed, spread, 1), run_starts(pages))
+    goes = spread > np.where(allowed, least[pages], 0)
+    # What only some pages share is their story if they mark it so, or have less text of their own.
+    is_local = goes & (spread < rules.min_share_in_article)
+    goes &= ~(allowed & is_local & (marked[pages] | outweighs(is_local, ~goes)))
+    return goes & ~(allowed & marked[pages] & outweighs(goes, ~goes))
 
 
 def _passage_blocks(

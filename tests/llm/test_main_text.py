@@ -1,10 +1,18 @@
+from itertools import compress, groupby, pairwise
+from os.path import commonprefix
+
 import numpy as np
 import pytest
-
-from regweave.llm.html_blocks import main_blocks
-from regweave.llm.main_text import Boilerplate, extract_main_text, suffix_array
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from regweave.llm.corpus import read_table
+from regweave.llm.html_blocks import read_blocks
+from regweave.llm.main_text import Boilerplate, extract_main_text
+from regweave.llm.suffix_array import SuffixArray
 from tests.llm.texts import prose, with_clashing_columns
-from tests.support import rows
+from tests.support import data_folder, rows
 
 PAGES = "page_id long, url string, html string"
 
@@ -25,22 +33,65 @@ MARKUP = {
     "<form><p>search</p><main><p>A</p></main></form><p>elsewhere": ["A"],
     "<div class=a>x</div><div class=b><h1>T</h1><p>The story</p></div><div class=c>Buy</div>"
     "<div class=b>End</div><div class=d><div class=b>Hi": ["T", "The story", "End"],
+    "<p>x<article class='post comments-open'>Story</article>": ["Story"],
+    "<p>x<div class='page nav-open'><article>Story</article></div><div class=my-nav>n": ["Story"],
+    "<p>x<form><form>search</form><article>Story</article></form>": ["Story"],
+    "<article><section id=side-effects>A</section><section id=related-work>B</section>"
+    "<pre>c <span class=hljs-comment># d</span></pre><div class=share-bar>e": ["A", "B", "c # d"],
+    "<main><p>The story of the day</main><article>Next: other story": ["The story of the day"],
+    "<h1>T</h1><p>Story<article>Next: other story</article>": ["T", "Story", "Next: other story"],
     "plain &lt;text&gt; <b": ["plain <text>"],
 }
 
 
 @pytest.mark.parametrize("page", MARKUP)
 def test_markup_rules(page):
-    assert main_blocks(page)[0] == MARKUP[page]
-
-
-@pytest.mark.parametrize("depth", [1, 2, 5, 8])
-def test_the_suffix_array_is_ordered_to_its_depth(depth):
-    tokens = np.random.default_rng(0).integers(0, 2, 200)
-    suffixes, ranks = suffix_array(tokens, depth)
-    prefixes = [tuple(tokens[at : at + depth]) for at in suffixes]
-    assert prefixes == sorted(prefixes) and sorted(suffixes) == list(range(200))
-    assert list(np.diff(ranks) == 0) == [a == b for a, b in zip(prefixes, prefixes[1:])]
+    assert list(compress(*read_blocks(page)[:2])) == MARKUP[page]
+
+
+@given(st.lists(st.lists(st.integers(0, 1), max_size=25), max_size=5), st.integers(1, 6))
+@settings(deadline=None, max_examples=300, database=None)
+def test_the_suffix_array_finds_the_repeats_that_brute_force_does(pages, width):
+    suffixes = [(page[at:], n) for n, page in enumerate(pages) for at in range(len(page))]
+    words, owners = np.array([(own[0], n) for own, n in suffixes], np.int64).reshape(-1, 2).T
+    array = SuffixArray(words, owners)
+    ordered = [suffixes[at] for at in array.order]
+    assert ordered == sorted(suffixes)
+    assert list(array.common[1:]) == [len(commonprefix([a[0], b[0]])) for a, b in pairwise(ordered)]
+    places = groupby((own for own in ordered if len(own[0]) >= width), lambda own: own[0][:width])
+    groups = [tuple(zip(*group)) for _, group in places]
+    found = [(suffixes[at][0][:n], holders) for at, n, holders in zip(*array.repeats(width))]
+    assert found == [(commonprefix(texts), len(set(holders))) for texts, holders in groups]
+
+
+def test_marked_articles_of_a_crawl_come_out_whole(spark):
+    pages = read_table(spark, data_folder("sf0.1"), "pages")
+    articles = pages.withColumn("html", F.regexp_extract("html", "(?s)<article>.*</article>", 0))
+    cut_out = rows(articles, "page_id", "html")
+    expected = [(page_id, "\n".join(read_blocks(html).texts)) for page_id, html in cut_out]
+    assert rows(extract_main_text(pages), "page_id", "text") == expected
+
+
+def test_repetition_alone_strips_the_menus_of_pages_that_share_a_template(spark):
+    pages = read_table(spark, data_folder("sf0.1"), "pages")
+    template = F.md5(F.regexp_extract("html", "(?s)<nav>.*</nav>", 0))
+    pages = pages.withColumn("url", template).where("url < '4'")
+    bare = F.regexp_replace("html", '(?s)<div class="ad">.*?</div>|</?a( [^>]*)?>|<footer>.*', "")
+    bare = F.regexp_replace(bare, "<(/?)(nav|article|h1)>", "<$1div>")
+    marked, unmarked = (
+        rows(extract_main_text(own), "page_id", "text", "n_repeated_blocks")
+        for own in (pages, pages.withColumn("html", bare))
+    )
+    assert np.mean([repeated > 0 for *_, repeated in marked]) > 0.99
+    assert np.mean([one[1] == other[1] for one, other in zip(marked, unmarked)]) > 0.95
+
+
+def test_a_story_under_several_addresses_stays(spark):
+    stories = [prose(max(k, 2)) for k in range(20)]
+    html = "<div>{}</div><div>{}</div><div>Seen {} times</div>"
+    pages = [(k, f"a.test/{k}", html.format(prose(99, 20), stories[k], k)) for k in range(20)]
+    found = rows(extract_main_text(spark.createDataFrame(pages, PAGES)), "page_id", "text")
+    assert found == [(k, f"{story}\nSeen {k} times") for k, story in enumerate(stories)]
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 1500])

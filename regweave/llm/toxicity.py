@@ -3,7 +3,8 @@
 A sentence's probability is logistic in its cues, which are words and word beginnings. A document
 is toxic if any of its sentences is (noisy-or), or through a small leak that stands for causes
 the cues miss. Fitting that to document labels teaches the model which sentences are to blame.
-A sentence without cues scores 0, so length alone never makes a text toxic.
+A sentence without cues scores 0, and a word counts only where a document first uses it, in
+fitting and in scoring alike. So neither length nor repetition makes a text toxic.
 """
 
 from __future__ import annotations
@@ -50,15 +51,14 @@ class Training:
 
     max_documents: int = 10_000
     max_bytes: int = 32 << 20
-    max_cues: int = 3000
     # A cue must be this many times as frequent in toxic documents as in others.
     min_lift: float = 3.0
     # Missing a toxic document costs this many times as much as a false alarm.
-    toxic_weight: float = 4.0
+    toxic_weight: float = 6.0
     # What a unit of weight costs. Rare cues fit chance more easily in a larger sample, so they
     # pay extra: the root of the number of toxic documents, over those that have the cue.
     sparsity: float = 0.2
-    rarity_cost: float = 1.2
+    rarity_cost: float = 2.4
     steps: int = 400
     step_size: float = 0.15
 
@@ -108,7 +108,8 @@ def toxicity(model: ToxicityModel) -> Column:
         hazards = np.full(len(texts), model.leak)
         for stretch in text_stretches(texts):
             sentences = _split_sentences(texts[stretch])
-            hazards[stretch] += np.bincount(sentences.documents, _hazards(sentences, model))
+            (in_documents,) = _hazards(sentences, model, sentences.documents)
+            hazards[stretch] += np.bincount(sentences.documents, in_documents)
         return pa.array(-np.expm1(-hazards))
 
     return F.arrow_udf(score, "double")(whole_text())
@@ -124,8 +125,9 @@ def score_documents(
 ) -> DataFrame:
     """Per row of ``docs``: doc_id, ``score`` and the ``offending`` sentences.
 
-    Each of those has its own score and its code points from ``start`` up to ``end``. A null text
-    is empty. Ids are only carried along, so null and repeated ones are fine.
+    Each of those has the score that it would get alone, and its code points from ``start`` up to
+    ``end``. A null text is empty, and a very long one is held whole in one task. Ids are only
+    carried along, so null and repeated ones are fine. No rows give no rows.
     """
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,12 +163,12 @@ def _sample(
 def _screen_cues(
     sample: DataFrame, drawn: list[int], training: Training
 ) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The cues that say most for toxicity on their own, their lifts and their toxic documents."""
+    """All cues of the bounded sample that speak for toxicity, their lifts and toxic documents."""
     counts = sample.mapInArrow(_count_cues, "cue string, clean long, toxic long").groupBy("cue")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     lift = (F.col("toxic") / drawn[1]) / ((F.col("clean") + 1) / (drawn[0] + 1))
     likely = counts.withColumn("lift", lift).where(f"toxic > 1 AND lift >= {training.min_lift}")
-    best = likely.orderBy(F.expr("toxic * ln(lift)").desc(), "cue").take(training.max_cues)
+    best = sorted(likely.collect())
     lifts, support = np.array([(row.lift, row.toxic) for row in best]).reshape(-1, 2).T
     return [row.cue for row in best], lifts, support
 
@@ -188,19 +190,14 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(batch: pa.RecordBatch, cues: list[str]) -> pa.RecordBatch:
-    """Per document, its cues and their sentences. A repeated word is no new evidence."""
+    """Per document, its cues and their sentences."""
     sentences = _split_sentences(batch["text"])
-    words, by_word = sentences.words, _cue_numbers(sentences.words.vocabulary, cues)
-    cued = np.flatnonzero((by_word >= 0).any(axis=1)[words.codes])
-    uses = sentences.documents[words.owners[cued]] << 32 | words.codes[cued]
-    cued = np.sort(cued[np.unique(uses, return_index=True)[1]])
-    numbers = by_word[words.codes[cued]]
-    found = numbers >= 0
-    places = words.owners[cued][np.nonzero(found)[0]]
+    by_word = _cue_numbers(sentences.words.vocabulary, cues)
+    places, numbers = _features(sentences.words, by_word, sentences.documents)
     documents = sentences.documents[places]
     bounds = np.searchsorted(documents, np.arange(len(batch) + 1)).astype(np.int32)
     within = (places - run_starts(sentences.documents)[documents]).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(bounds, values) for values in (within, numbers[found])]
+    lists = [pa.ListArray.from_arrays(bounds, values) for values in (within, numbers)]
     names = ["digest", "toxic", "sentences", "cues"]
     return pa.record_batch([batch["digest"], batch["toxic"], *lists], names)
 
@@ -272,16 +269,28 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, SENTENCE_BIAS + evidence) - np.logaddexp(0, SENTENCE_BIAS)
 
 
-def _hazards(sentences: _Sentences, model: ToxicityModel) -> np.ndarray:
-    words = sentences.words
-    by_word = np.append(model.weights, 0.0)[_cue_numbers(words.vocabulary, model.cues)].sum(axis=1)
-    return _hazard(np.bincount(words.owners, by_word[words.codes], len(sentences.texts)))
+def _features(words: Words, by_word: np.ndarray, bags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sentence and cue. A word counts once among the sentences of one of ``bags``."""
+    cued = np.flatnonzero((by_word >= 0).any(axis=1)[words.codes])
+    uses = bags[words.owners[cued]] << 32 | words.codes[cued]
+    cued = np.sort(cued[np.unique(uses, return_index=True)[1]])
+    numbers = by_word[words.codes[cued]]
+    return words.owners[cued][np.nonzero(numbers >= 0)[0]], numbers[numbers >= 0]
+
+
+def _hazards(sentences: _Sentences, model: ToxicityModel, *bags: np.ndarray) -> list[np.ndarray]:
+    """The sentences' hazards under each way of putting them into bags."""
+    by_word = _cue_numbers(sentences.words.vocabulary, model.cues)
+    n_sentences = len(sentences.texts)
+    features = (_features(sentences.words, by_word, own) for own in bags)
+    return [_hazard(np.bincount(at, model.weights[cues], n_sentences)) for at, cues in features]
 
 
 def _locate(batch: pa.RecordBatch, model: ToxicityModel, threshold: float) -> pa.RecordBatch:
     sentences = _split_sentences(batch["text"])
-    documents, hazards = sentences.documents, _hazards(sentences, model)
-    scores = -np.expm1(-hazards)
+    documents = sentences.documents
+    hazards, alone = _hazards(sentences, model, documents, np.arange(len(documents)))
+    scores = -np.expm1(-alone)
     lengths = pc.utf8_length(sentences.texts).to_numpy()
     starts = np.cumsum(lengths + 1) - lengths - 1
     starts -= starts[run_starts(documents)][documents]

@@ -1,9 +1,11 @@
+import re
+
 import numpy as np
 import pytest
 
 from regweave.llm.corpus import read_table
 from regweave.llm.queries import toxicity_scores
-from regweave.llm.toxicity import Training, drop_toxic, score_documents, train
+from regweave.llm.toxicity import ToxicityModel, Training, drop_toxic, score_documents, train
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import data_folder, rows
 
@@ -37,6 +39,25 @@ def test_document_labels_teach_which_sentences_offend(spark, model):
     assert found.score == pytest.approx(1 - innocent, abs=0.01)
 
 
+def test_scores_are_a_plain_noisy_or_over_first_uses(spark):
+    weights = {"zork": 2.0, "zorkface ": 3.0, "bad": 1.0, "the ": 0.2}
+
+    def noisy_or(text):
+        innocent, seen = np.exp(-0.01), set()
+        for sentence in re.split(r"[.!?\n]", text.lower()):
+            new = set(sentence.split()) - seen
+            seen |= new
+            total = sum(w for cue, w in weights.items() for own in new if f"{own} ".startswith(cue))
+            innocent *= (1 + np.exp(-3)) / (1 + np.exp(total - 3))
+        return 1 - innocent
+
+    texts = [*map(insulting, range(8)), "So bad. " * 30, "So bad.", prose(1, 2000)]
+    model = ToxicityModel(list(weights), np.array(list(weights.values())), 0.01)
+    found = rows(score_documents(documents(spark, list(enumerate(texts))), model))
+    assert [row[1] for row in found] == pytest.approx(list(map(noisy_or, texts)))
+    assert found[8][1] == found[9][1]
+
+
 def test_odd_rows_score_low_and_stay_unchanged(spark, model, odd_docs, no_docs):
     scores = rows(score_documents(odd_docs, model), "score")
     assert len(scores) == len(odd_rows()) and all(0 <= score < 0.1 for (score,) in scores)

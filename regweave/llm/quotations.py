@@ -1,17 +1,23 @@
 """Rebuild conversations from messages that quote each other, as in mailing lists and forums.
 
-Lines that begin with ``>`` are quotes, nested once per mark. Each sentence is hashed without its
-case, punctuation and line breaks, and quoted hashes are joined to the first message that says the
-sentence itself. A message answers the original that it quotes at the shallowest level, and among
-those the one it quotes most.
+Lines that begin with ``>`` are quotes, nested once per mark, unless they stand in a code fence. A
+line such as ``>= 5`` or ``>>> print(1)`` is doubtful: it is a quote only if an original is found.
+
+Each sentence is hashed without its case, punctuation and line breaks, and a quoted hash is joined
+to the latest earlier message that says the sentence itself. A whole quote is also hashed with the
+one nested in it, which tells apart originals that say the same in answer to different things. A
+message answers the original that it quotes at the shallowest level; among those, one whose own
+quote agrees, then the one it quotes most, then the latest.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -19,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize, ship_with_tasks
+from regweave.figures import measure
 from regweave.llm.batches import small_batches
 from regweave.llm.corpus import whole_text
 from regweave.operators.joins import lookup
-from regweave.operators.ordering import number_rows
+from regweave.operators.ordering import number_rows, running
 
 ship_with_tasks(__name__)
 
@@ -30,11 +37,25 @@ TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "unknown"
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
+_DOUBTFUL = re.compile(r"[ \t]*(?:>>> |>+[=<:_|&/-])")
+_FENCE = re.compile(r"[ \t]*(```|~~~)(?!.*\1)")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^.!?]{0,80}:\s*$")
 _SENTENCE_END = re.compile(r"[.!?。！？]+")
 _NOT_LETTERS = re.compile(r"[^\w.!?。！？]+")
 
-_PASSAGE = pa.struct({"hash": pa.int64(), "level": pa.int32(), "weight": pa.int32()})
+_PART = pa.struct({"stretch": pa.int32(), "text": pa.string()})
+_PASSAGE = pa.struct(
+    {"hash": pa.int64(), **dict.fromkeys(["level", "weight", "stretch"], pa.int32())}
+)
+N_CLIMBING = "count_if(climbing)"
+
+
+class Stretch(NamedTuple):
+    """Consecutive lines at one quote ``level``. Only a doubtful stretch keeps its marks."""
+
+    level: int
+    text: str
+    is_doubtful: bool = False
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -42,20 +63,28 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Returns those columns with the quotes taken out of ``text``, and: ``parent_turn``, the
     ``thread`` (a number that orders a conv_id's threads), its ``first_turn``, the ``depth`` in
-    it and the ``position``, by depth and then turn, so that every reply follows its parent.
+    it and the ``position``: depth first, so that a branch ends before the next one begins.
 
     A message that quotes nothing sent before it starts a thread. Rows that repeat each other
     are one message. A null text is empty, a null conv_id is a conversation like any other, null
-    turns come last, and ties go by role and text. Other columns are ignored.
+    turns come last, and ties go by role and a hash of the text. A very long text is held whole in
+    one task. No rows give no rows, and other columns are ignored.
     """
     parsed = _parse(messages)
-    placed = _climb(_parents(parsed))
-    listed = parsed.drop("passages", "digest").join(placed, "message", "left")
-    listed = listed.withColumns(
-        {"thread": F.coalesce("thread", "message"), "depth": F.coalesce("depth", F.lit(0))}
+    quotes = materialize(_found_quotes(parsed))
+    confirmed = quotes.groupBy("message").agg(F.collect_set("stretch").alias("quoted"))
+    listed = parsed.drop("passages", "digest").join(confirmed, "message", "left")
+    own = "filter(parts, part -> array_contains(quoted, part.stretch) IS NOT TRUE)"
+    listed = listed.join(_climb(_parents(quotes)), "message", "left").withColumns(
+        {
+            "text": F.expr(f"array_join({own}.text, '\\n')"),
+            "thread": F.coalesce("thread", "message"),
+            "first_turn": F.expr("if(depth IS NULL, turn, top_turn)"),
+            "depth": F.coalesce("depth", F.lit(0)),
+        }
     )
-    threaded = materialize(listed.withColumn("first_turn", F.expr("if(depth = 0, turn, top_turn)")))
-    ordered = number_rows(threaded, ["thread"], ["depth", "message"], "position")
+    threaded = materialize(listed.drop("parts", "quoted"))
+    ordered = number_rows(threaded, ["thread"], ["forks", "depth"], "position")
     added = ["parent_turn", "thread", "first_turn", "depth", "position"]
     return ordered.select("conv_id", "turn", "role", "text", *added)
 
@@ -80,39 +109,63 @@ def render_chats(threads: DataFrame, turns_per_part: int = 256) -> DataFrame:
     )
 
 
-def split_quotes(text: str) -> list[tuple[int, str]]:
-    """A message's stretches with their quote level, without lines like "… wrote:" before one."""
-    lines = [(_QUOTE_MARKS.match(line).end(), line) for line in text.split("\n")]
-    by_level = groupby(lines, lambda line: line[1].count(">", 0, line[0]))
-    stretches = [(level, [line[at:] for at, line in run]) for level, run in by_level]
-    for (level, run), (next_level, _) in zip(stretches, stretches[1:]):
+def split_quotes(text: str) -> list[Stretch]:
+    """A message's stretches, without lines like "… wrote:" before a quote."""
+    by_kind = groupby(_lines(text), lambda line: (line.level, line.is_doubtful))
+    runs = [(*kind, [line.text for line in run]) for kind, run in by_kind]
+    for (level, _, run), (next_level, is_doubtful, _) in zip(runs, runs[1:]):
         while run and not run[-1].strip():
             run.pop()
-        if run and next_level > level and _ATTRIBUTION.search(run[-1][-120:]):
+        if run and next_level > level and not is_doubtful and _ATTRIBUTION.search(run[-1][-120:]):
             run.pop()
-    return [(level, said) for level, run in stretches if (said := "\n".join(run).strip())]
+    joined = (Stretch(level, "\n".join(run).strip(), doubt) for level, doubt, run in runs)
+    return [stretch for stretch in joined if stretch.text]
+
 
+def _lines(text: str) -> Iterator[Stretch]:
+    open_fence = None
+    for line in text.split("\n"):
+        if fence := _FENCE.match(line):
+            open_fence = None if open_fence == fence[1] else open_fence or fence[1]
+        marks = "" if open_fence else _QUOTE_MARKS.match(line)[0]
+        is_doubtful = bool(marks and _DOUBTFUL.match(line))
+        yield Stretch(marks.count(">"), line if is_doubtful else line[len(marks) :], is_doubtful)
 
-def _passages(stretches: list[tuple[int, str]]) -> list[tuple[int, int, int]]:
-    """The hash, quote level and length of each distinct normalized sentence."""
-    found = {
-        (xxhash.xxh3_64_intdigest(sentence.encode()) >> 1, level, len(sentence))
-        for level, said in stretches
-        for sentence in _SENTENCE_END.split(_NOT_LETTERS.sub("", said.casefold()))
-        if sentence
-    }
+
+def _passages(stretches: list[Stretch]) -> list[tuple[int, int, int, int]]:
+    """The hash, quote level, length and stretch of each distinct normalized sentence.
+
+    With length 0 there is also a hash of all that a level says together with all that it quotes.
+    """
+    found, by_level = set(), defaultdict(set)
+    for number, (level, said, is_doubtful) in enumerate(stretches):
+        for sentence in filter(None, _SENTENCE_END.split(_NOT_LETTERS.sub("", said.casefold()))):
+            found.add((_hash(sentence), level, len(sentence), number))
+            if not is_doubtful:
+                by_level[level].add(sentence)
+    for level in (level for level in by_level if level + 1 in by_level):
+        exchange = ">".join(".".join(sorted(by_level[own])) for own in (level, level + 1))
+        found.add((_hash(exchange), level, 0, -1))
     return sorted(found)
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
 def _parse(messages: DataFrame) -> DataFrame:
-    """The distinct messages with their own ``text``, numbered as ``message`` in sending order."""
+    """The distinct messages with the ``parts`` that may be their own, numbered in sending order."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             split = [split_quotes(text) for text in batch["text"].to_pylist()]
-            own = ["\n".join(said for level, said in parts if level == 0) for parts in split]
+            said = [
+                [(n, own.text) for n, own in enumerate(found) if own.is_doubtful or not own.level]
+                for found in split
+            ]
             passages = pa.array(map(_passages, split), pa.list_(_PASSAGE))
-            stripped = batch.drop_columns("text").append_column("text", pa.array(own, pa.string()))
+            parts = pa.array(said, pa.list_(_PART))
+            stripped = batch.drop_columns("text").append_column("parts", parts)
             yield stripped.append_column("passages", passages)
 
     rows = messages.select(
@@ -123,45 +176,62 @@ def _parse(messages: DataFrame) -> DataFrame:
         whole_text(),
     )
     schema = (
-        "conv_id long, turn long, role string, digest binary, text string, "
-        "passages array<struct<hash: long, level: int, weight: int>>"
+        "conv_id long, turn long, role string, digest binary, "
+        "parts array<struct<stretch: int, text: string>>, "
+        "passages array<struct<hash: long, level: int, weight: int, stretch: int>>"
     )
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role", "digest"]
     return number_rows(rows.mapInArrow(parse, schema).distinct(), [], order, "message", math.inf)
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """Each ``message`` that answers another, with that ``parent`` and its turn."""
+def _found_quotes(parsed: DataFrame) -> DataFrame:
+    """The quoted passages that have an ``original``: the latest earlier message to say them."""
     passages = parsed.select("conv_id", "message", "turn", F.inline("passages"))
-    passages = passages.withColumn("hash", F.xxhash64("conv_id", "hash"))
-    own = passages.where("level = 0").groupBy("hash")
-    originals = own.agg(F.min("message").alias("parent"), F.min_by("turn", "message").alias("at"))
-    quotes = lookup(passages.where("level > 0").drop("conv_id", "turn"), originals, "hash")
-    votes = quotes.where("parent < message").groupBy("message", "parent", "at", "level")
-    choice = F.expr("max(struct(-level, weight, parent, at)) AS choice")
-    chosen = votes.agg(F.sum("weight").alias("weight")).groupBy("message").agg(choice)
-    return chosen.selectExpr("message", "choice.parent", "choice.at AS parent_turn")
+    passages = passages.withColumn("hash", F.xxhash64("conv_id", "hash")).drop("conv_id")
+    latest = "max", "if(level = 0, struct(message, turn), NULL)"
+    traced = running(passages, ["hash"], ["message", F.desc("level")], original=latest)
+    return traced.where("level > 0 AND original IS NOT NULL").drop("hash", "turn")
+
+
+def _parents(quotes: DataFrame) -> DataFrame:
+    """Each ``message`` that answers another, with that ``parent``, its turn and its ``forks``.
+
+    A first reply continues its parent's branch, and a later one forks off. Depth first, forks come
+    from the end of a branch back to its start, which is the order of these keys.
+    """
+    votes = quotes.groupBy("message", "original", "level").agg(
+        F.expr("bool_or(weight = 0) AS agrees"), F.sum("weight").alias("weight")
+    )
+    choice = F.expr("max(struct(-level, agrees, weight, original)).original AS choice")
+    chosen = votes.groupBy("message").agg(choice)
+    chosen = materialize(chosen.selectExpr("message", "choice.message parent", "choice.turn"))
+    firsts = chosen.groupBy("parent").agg(F.min("message").alias("first_reply"))
+    forks = "if(message = first_reply, array(), array(-parent, message)) AS forks"
+    return lookup(chosen, firsts, "parent").selectExpr(
+        "message", "parent", "turn AS parent_turn", forks
+    )
 
 
 def _climb(parents: DataFrame) -> DataFrame:
-    """Add each reply's ``thread`` (its first message), that one's ``top_turn`` and the ``depth``.
+    """Each reply's ``thread`` (its first message), ``top_turn``, ``depth`` and all its ``forks``.
 
     Every round doubles how far a reply has climbed, and only those still climbing take part.
     """
-    start = ["parent AS thread", "parent_turn AS top_turn", "1L AS depth", "true AS climbing"]
-    climbing = known = materialize(parents.selectExpr("*", *start))
-    arrived = climbing.limit(0)
-    while not climbing.isEmpty():
-        step = "struct(thread, top_turn, depth, climbing) AS up"
+    kept = "message", "parent_turn"
+    start = "parent AS thread", "parent_turn AS top_turn", "1L AS depth", "forks", "true climbing"
+    moved = known = materialize(parents.selectExpr(*kept, *start), observing=[N_CLIMBING])
+    arrived = moved.limit(0)
+    while measure(moved, N_CLIMBING):
+        step = "struct(thread, top_turn, depth, forks, climbing) AS up"
         above = known.selectExpr("message AS thread", step)
-        moved = lookup(climbing, above, "thread", "left").selectExpr(
-            *parents.columns,
+        moved = lookup(moved.where("climbing"), above, "thread", "left").selectExpr(
+            *kept,
             "coalesce(up.thread, thread) AS thread",
             "if(up IS NULL, top_turn, up.top_turn) AS top_turn",
             "depth + coalesce(up.depth, 0) AS depth",
+            "if(up IS NULL, forks, concat(up.forks, forks)) AS forks",
             "coalesce(up.climbing, false) AS climbing",
         )
-        moved = materialize(moved)
-        climbing, arrived = moved.where("climbing"), arrived.union(moved.where("NOT climbing"))
-        known = arrived.union(climbing)
+        moved = materialize(moved, observing=[N_CLIMBING])
+        known, arrived = arrived.union(moved), arrived.union(moved.where("NOT climbing"))
     return arrived.drop("climbing")

@@ -1,3 +1,5 @@
+import random
+
 from regweave.llm.quotations import link_replies, render_chats, split_quotes
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support import rows
@@ -19,7 +21,8 @@ FORUM = [
 
 def test_quote_levels_are_parsed_without_attributions():
     text = "On Monday, Bo wrote:\r\n\r\n> Al wrote:\n> > one\n>>two\n> three\nfour > five"
-    assert split_quotes(text) == [(2, "one\ntwo"), (1, "three"), (0, "four > five")]
+    found = [(stretch.level, stretch.text) for stretch in split_quotes(text)]
+    assert found == [(2, "one\ntwo"), (1, "three"), (0, "four > five")]
 
 
 def test_replies_are_threaded_by_their_quotes(spark, as_if_large):
@@ -27,16 +30,52 @@ def test_replies_are_threaded_by_their_quotes(spark, as_if_large):
     assert rows(threads, "conv_id", "first_turn", "position", "turn", "parent_turn", "depth") == [
         (1, 0, 0, 0, None, 0),
         (1, 0, 1, 1, 0, 1),
-        (1, 0, 2, 4, 0, 1),
-        (1, 0, 3, 3, 1, 2),
-        (1, 0, 4, 5, 3, 3),
+        (1, 0, 2, 3, 1, 2),
+        (1, 0, 3, 5, 3, 3),
+        (1, 0, 4, 4, 0, 1),
         (1, 2, 0, 2, None, 0),
         (2, 0, 0, 0, None, 0),
         (2, 1, 0, 1, None, 0),
     ]
-    parts = render_chats(threads, turns_per_part=2).where("conv_id = 1 AND part = 1")
-    chat = "<|dee|>\nMend it.\nOr not.<|end|>\n<|ann|>\nToo heavy.<|end|>\n"
-    assert rows(parts, "turns", "parent_turns", "chat") == [([4, 3], [0, 1], chat)]
+    parts = render_chats(threads, turns_per_part=3).where("conv_id = 1 AND part = 1")
+    chat = "<|bob|>\nIt has wheels.<|end|>\n<|dee|>\nMend it.\nOr not.<|end|>\n"
+    assert rows(parts, "turns", "parent_turns", "chat") == [([5, 4], [3, 0], chat)]
+
+
+def test_known_trees_come_back_from_repeated_partial_and_branching_quotes(spark):
+    def quoted(text, marks):
+        return "".join(f"{marks} {line}\n" for line in text.split("\n"))
+
+    def depth_first(parents, turn):
+        replies = (reply for reply, parent in enumerate(parents) if parent == turn)
+        return [turn, *(later for reply in replies for later in depth_first(parents, reply))]
+
+    draw, messages, expected = random.Random(0), [], []
+    for conv_id in range(12):
+        parents, said = [None], [prose(conv_id, 30)]
+        messages.append((conv_id, 0, "user", said[0]))
+        for turn in range(1, 9):
+            parent = turn - 1 if conv_id < 3 else draw.randrange(turn)
+            is_stock = said[parent] != "Continue." and parent not in parents
+            code = f"\n```\n>>> print({turn})\n> {turn}\n```\n>= {turn} is fine" * (turn % 3 == 0)
+            said.append("Continue." if is_stock else prose(100 * conv_id + turn + 20, 20) + code)
+            parents.append(parent)
+            if said[parent] == "Continue.":
+                quote = quoted(said[parents[parent]], "> >") + "> Continue.\n"
+            else:
+                quote = quoted(said[parent] if is_stock else said[parent].split(".")[1], ">")
+            messages.append((conv_id, turn, "user", quote + said[turn]))
+        order = enumerate(depth_first(parents, 0))
+        expected += [(conv_id, place, turn, parents[turn], said[turn]) for place, turn in order]
+    threads = link_replies(spark.createDataFrame(messages, MESSAGES).coalesce(2))
+    assert rows(threads, "conv_id", "position", "turn", "parent_turn", "text") == expected
+
+
+def test_a_quote_goes_to_the_latest_original_and_a_doubtful_one_needs_any(spark):
+    said = ["Go on.", "Go on!", "> Go on.\nYes.", ">>> Yes.\nGood.", ">>> exit()"]
+    messages = spark.createDataFrame([(1, k, "a", text) for k, text in enumerate(said)], MESSAGES)
+    found = rows(link_replies(messages), "turn", "parent_turn", "text")
+    assert found[2:] == [(2, 1, "Yes."), (3, 2, "Good."), (4, None, ">>> exit()")]
 
 
 def test_a_long_chain_keeps_its_order(spark):

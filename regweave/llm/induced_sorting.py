@@ -172,7 +172,7 @@ class _Level:
         return self.symbols[positions] * scale + turns
 
     def _seeded_queue(self, seeds: Iterable[Suffixes], small: bool) -> SpillingQueue:
-        queue, turn = SpillingQueue(len(self.symbols), self.workspace), SEED + LONGEST_TEXT
+        queue, turn = SpillingQueue(self.workspace), SEED + LONGEST_TEXT
         # Turned around, each seed follows the one that was listed after it.
         for (positions, common), (_, later) in pairwise(chain(seeds, [(None, [0])])):
             keys = self._keys(positions, turn - np.arange(len(positions)), small)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regweave.execution import distribute, materialize, shared_folder, ship_with_tasks
+from regweave.execution import distribute, materialize, scratch_folder, ship_with_tasks
 from regweave.filesystem import FileSystem
 from regweave.llm.anchors import GRAM, Runs, Windows
 from regweave.llm.batches import dense_codes, raw_bytes, run_starts, scramble, small_batches
@@ -58,8 +58,7 @@ NO_WINDOW, EARLIEST, REPEAT = 0, 1, 2
 class Sharding:
     """How the work is divided. None of this changes the result.
 
-    A workspace without a folder spills to ``spark.checkpoint.dir`` if that is a mounted file
-    system, and otherwise keeps its shard in memory.
+    A workspace without a folder spills to ``spark.checkpoint.dir``, whatever its scheme.
     """
 
     corpus_bytes_per_shard: int = 4 << 20
@@ -87,7 +86,7 @@ def remove_repeats(
 
     Documents are ordered by doc_id with null last; different texts with one id go by a hash. A
     null text is empty. Rows that repeat each other are one document, and each gets its result.
-    Other columns are ignored.
+    A very long text is held whole in one task. No rows give no rows, and other columns are ignored.
     """
     if min_length < GRAM:
         raise ValueError(f"min_length must be at least {GRAM}")
@@ -117,10 +116,8 @@ def remove_repeats(
 
 
 def _workspace(spark: SparkSession, wanted: Workspace) -> Workspace:
-    shared = FileSystem(spark, shared_folder(spark)).qualified(shared_folder(spark))
-    if wanted.folder is None and shared.startswith("file:"):
-        return replace(wanted, folder=shared.removeprefix("file:"))
-    return wanted
+    folder = wanted.folder or scratch_folder(spark)
+    return replace(wanted, folder=FileSystem(spark, folder).qualified(folder))
 
 
 def _parts(spark: SparkSession, n_bytes: int, bytes_each: int) -> int:

@@ -3,78 +3,127 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from bisect import bisect_right
 from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import quote
 
 import numpy as np
 from numpy.typing import DTypeLike
+from pyarrow import fs
 
 from regweave.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 SAMPLES_PER_BLOCK = 256
+ITEM_BYTES = 16
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Where large arrays go, and how many items are worked on at a time.
+    """Where large data go, and how many items are worked on at a time.
 
-    The files have no names, so they vanish with their arrays or their process. Without a
-    ``folder`` everything stays in memory.
+    The ``folder`` may be of any kind that ``pyarrow.fs`` can open, since queues only write whole
+    files and read them front to back. Arrays for random access go there too if it is mounted.
     """
 
     folder: str | None = None
     block: int = 1 << 16
     resident_bytes: int = 4 << 20
 
+    @cached_property
+    def location(self) -> tuple[fs.FileSystem, str]:
+        if self.folder is None:
+            raise ValueError(f"a workspace needs a folder beyond {self.resident_bytes} bytes")
+        scheme = "file:" if self.folder.startswith("/") else ""
+        return fs.FileSystem.from_uri(scheme + quote(self.folder, safe="/:@"))
+
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
-        if self.folder is None or length * np.dtype(dtype).itemsize <= self.resident_bytes:
+        """An array whose file, if it has one, has no name and so vanishes with it."""
+        is_large = length * np.dtype(dtype).itemsize > self.resident_bytes
+        if not (is_large and isinstance(self.location[0], fs.LocalFileSystem)):
             return np.zeros(length, dtype)
-        with tempfile.TemporaryFile(dir=self.folder) as file:
+        with tempfile.TemporaryFile(dir=self.location[1]) as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))
 
     def blocks(self, length: int) -> list[slice]:
         return [slice(at, min(at + self.block, length)) for at in range(0, length, self.block)]
 
 
+class _Run:
+    """Sorted rows of key and value. Once it is in a file, only every so many keys stay here."""
+
+    def __init__(self, items: np.ndarray, stride: int) -> None:
+        self._head, self._stride, self._taken, self._length = items, stride, 0, len(items)
+        self._samples = items[stride - 1 :: stride, 0].copy()
+        self._file: tuple[fs.FileSystem, str] | None = None
+
+    def __len__(self) -> int:
+        return self._length - self._taken
+
+    def move_to(self, files: fs.FileSystem, folder: str) -> None:
+        self._file = files, f"{folder}/queue-{uuid.uuid4().hex}"
+        with files.open_output_stream(self._file[1]) as sink:
+            sink.write(self._head.ravel())
+        self._head = self._head[:1].copy()
+
+    def samples(self, count: int) -> np.ndarray:
+        return self._samples[self._taken // self._stride :][:count]
+
+    def take(self, limit: int) -> np.ndarray:
+        """Remove and return the items with keys up to ``limit``."""
+        if self._file and not (len(self._head) and self._head[-1, 0] > limit):
+            start = self._taken + len(self._head)
+            stop = (int(self._samples.searchsorted(limit, "right")) + 1) * self._stride
+            if (count := min(stop, self._length) - start) > 0:
+                with self._file[0].open_input_file(self._file[1]) as source:
+                    data = source.read_at(ITEM_BYTES * count, ITEM_BYTES * start)
+                self._head = np.vstack([self._head, np.frombuffer(data, np.int64).reshape(-1, 2)])
+        count = bisect_right(self._head[:, 0], limit)
+        taken, rest = self._head[:count], self._head[count:]
+        self._head, self._taken = rest.copy() if self._file else rest, self._taken + count
+        if self._file and not self:
+            self._file[0].delete_file(self._file[1])
+        return taken
+
+
 class SpillingQueue:
     """A priority queue of distinct 64-bit keys with values, pushed and popped in batches.
 
-    Each push appends a sorted run to the workspace, and each pop merges the heads of the runs.
-    ``capacity`` bounds the number of items ever pushed.
+    Each push adds a sorted run, and each pop merges the heads of the runs. When the runs in memory
+    outgrow the workspace's limit, they are merged into a file, which goes once it has been read.
     """
 
-    def __init__(self, capacity: int, workspace: Workspace) -> None:
-        self._keys = workspace.zeros(capacity, np.int64)
-        self._values = workspace.zeros(capacity, np.int64)
-        self._block = workspace.block
-        self._runs: list[tuple[int, int]] = []
-        self._end = 0
+    def __init__(self, workspace: Workspace) -> None:
+        self._workspace, self._stride = workspace, max(workspace.block // SAMPLES_PER_BLOCK, 1)
+        self._resident: list[_Run] = []
+        self._spilled: list[_Run] = []
 
     def __bool__(self) -> bool:
-        return bool(self._runs)
+        return bool(self._resident or self._spilled)
 
     def push(self, keys: np.ndarray, values: np.ndarray) -> None:
         if len(keys):
-            order, start = np.argsort(keys), self._end
-            self._end += len(keys)
-            self._keys[start : self._end] = keys[order]
-            self._values[start : self._end] = values[order]
-            self._runs.append((start, self._end))
+            items = np.stack([keys, values], axis=1).take(np.argsort(keys), axis=0)
+            self._resident.append(_Run(items, self._stride))
+        if ITEM_BYTES * sum(map(len, self._resident)) > self._workspace.resident_bytes:
+            merged = _Run(_merge(self._resident, np.iinfo(np.int64).max), self._stride)
+            merged.move_to(*self._workspace.location)
+            self._resident, self._spilled = [], [*self._spilled, merged]
 
     def pop(self) -> tuple[np.ndarray, np.ndarray]:
         """About a block of the smallest keys in ascending order, with their values."""
-        heads = [self._keys[start : min(stop, start + self._block)] for start, stop in self._runs]
-        stride = max(self._block // SAMPLES_PER_BLOCK, 1)
-        samples = np.sort(np.concatenate([head[stride - 1 :: stride] for head in heads]))
-        wanted = self._block // stride
+        runs, wanted = self._spilled + self._resident, self._workspace.block // self._stride
+        samples = np.sort(np.concatenate([run.samples(wanted) for run in runs]))
         limit = samples[wanted - 1] if len(samples) >= wanted else np.iinfo(np.int64).max
-        taken = [
-            slice(start, start + int(head.searchsorted(limit, "right")))
-            for (start, _), head in zip(self._runs, heads)
-        ]
-        rest = ((part.stop, stop) for part, (_, stop) in zip(taken, self._runs))
-        self._runs = [(start, stop) for start, stop in rest if start < stop]
-        keys = np.concatenate([self._keys[part] for part in taken])
-        order = np.argsort(keys, kind="stable")
-        return keys[order], np.concatenate([self._values[part] for part in taken])[order]
+        keys, values = np.ascontiguousarray(_merge(runs, limit).T)
+        self._resident = list(filter(None, self._resident))
+        self._spilled = list(filter(None, self._spilled))
+        return keys, values
+
+
+def _merge(runs: list[_Run], limit: int) -> np.ndarray:
+    items = np.concatenate([run.take(limit) for run in runs])
+    return items.take(np.argsort(items[:, 0], kind="stable"), axis=0)

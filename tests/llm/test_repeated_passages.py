@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from regweave.llm.induced_sorting import Text, _sort, descending_suffixes
 from regweave.llm.repeated_passages import Sharding, remove_repeats
-from regweave.llm.spilling import Workspace
+from regweave.llm.spilling import SpillingQueue, Workspace
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import rows
 
@@ -72,6 +73,29 @@ def test_a_text_is_sorted_in_far_less_memory_than_its_suffix_array(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_the_queue_spills_to_a_file_system_that_is_not_mounted(tmp_path):
+    workspace = Workspace("remote", block=512, resident_bytes=9000)
+    vars(workspace)["location"] = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "."
+    queue, popped = SpillingQueue(workspace), []
+    for keys in np.split(np.random.default_rng(0).permutation(20_000), 100):
+        queue.push(keys, -keys)
+    assert sum(file.stat().st_size for file in tmp_path.iterdir()) > 16 * 20_000 - 9000
+    while queue:
+        popped += zip(*queue.pop())
+    assert popped == [(key, -key) for key in range(20_000)] and not list(tmp_path.iterdir())
+
+
+def test_tasks_spill_their_queues_and_tied_ids_keep_a_passage_once(spark, tmp_path):
+    passage = prose(1, 500)
+    docs = documents(spark, [(1, f"A{passage}"), (1, f"B{passage}")])
+    os.utime(tmp_path, (0, 0))
+    # Only the queues, at 16 bytes a suffix, outgrow this workspace.
+    sharding = Sharding(workspace=Workspace(str(tmp_path), resident_bytes=10 * len(passage)))
+    kept = sorted(len(row.kept) for row in remove_repeats(docs, sharding=sharding).collect())
+    assert kept == [1, len(passage.encode()) + 1]
+    assert tmp_path.stat().st_mtime > 0 and not list(tmp_path.iterdir())
+
+
 SCATTERED = Sharding(500, 9, 1, Workspace(block=256, resident_bytes=0))
 
 

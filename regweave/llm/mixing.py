@@ -60,17 +60,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     Documents are taken whole, so a source misses its target by about one document. Null is a
     source like any other. A text without words, or null, has size 0 and is never taken. Rows
     with null or repeated ids are documents of their own. Other columns are ignored. The result
-    depends on the rows and the seed, not on their order or partitioning.
+    depends on the rows and the seed, not on their order or partitioning. Texts may be of any
+    length, and no rows give no rows.
     """
-    sized = materialize(
-        docs.select(
-            doc_id(),
-            document_key("source"),
-            F.monotonically_increasing_id().alias("row"),
-            F.expr("coalesce('0' || string(source), '1') AS source"),
-            F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
-        )
-    )
+    sized = materialize(_sized(docs).withColumn("row", F.monotonically_increasing_id()))
     targets, budget = _targets(sized, recipe)
     rows = salted_join(sized, targets, "source", F.col("row"), "64 + octet_length(source)")
     schedule = _schedule(rows.where("size > 0 AND target > 0"), budget, recipe)
@@ -105,6 +98,35 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     return taken.selectExpr("row", "explode(array_repeat(0, int(copies)))").select("row.*")
 
 
+def reading_order(mixed: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The fair order of the rows of ``mix_documents``, however they have been stored since.
+
+    Per row: doc_id, its ``epoch`` and its ``position`` in the stream. Each source's queue is in
+    the order that the mix drew, and is weighed by the words that it gave.
+    """
+    uses = materialize(_sized(mixed).groupBy("doc_id", "key", "source", "size").count())
+    given = uses.groupBy("source").agg(F.expr("greatest(sum(size * count), 1) AS given"))
+    entries = salted_join(uses, given, "source", F.col("key"), "64 + octet_length(source)")
+    entries = entries.selectExpr("*", "explode(sequence(0, count - 1)) AS epoch")
+    queued = running(entries, ["source"], ["epoch", *_shuffled(recipe)], ahead=("sum", "size"))
+    timed = queued.selectExpr("doc_id", "key", "epoch", "(ahead + size) / given AS finish")
+    stream = number_rows(timed, [], ["finish", "key", "epoch"], "position", math.inf)
+    return stream.select("doc_id", "epoch", "position")
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        doc_id(),
+        document_key("source"),
+        F.expr("coalesce('0' || string(source), '1') AS source"),
+        F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+    )
+
+
+def _shuffled(recipe: Recipe) -> list[Column]:
+    return [F.xxhash64(F.lit(recipe.seed), "key"), F.col("key")]
+
+
 def _weight(recipe: Recipe) -> Column:
     if isinstance(recipe.weights, Mapping):
         names = ["1" if name is None else f"0{name}" for name in recipe.weights]
@@ -140,8 +162,7 @@ def _targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
 
 def _schedule(rows: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
     """The queue entries that lie at least half within the budget."""
-    shuffled = [F.xxhash64(F.lit(recipe.seed), "key"), "key", "row"]
-    queued = running(rows, ["source"], shuffled, math.inf, ahead=("sum", "size"))
+    queued = running(rows, ["source"], [*_shuffled(recipe), "row"], math.inf, ahead=("sum", "size"))
     entries = queued.selectExpr("*", f"explode(sequence(0, {recipe.max_epochs - 1})) AS epoch")
     finish = "(epoch * source_size + ahead + size) / target AS finish"
     timed = entries.selectExpr("doc_id", "key", "row", "size", "epoch", finish)

@@ -102,8 +102,9 @@ def judge_quality(
     the text is too short to judge or there are no references.
 
     A null text is empty. A text whose language is null, unknown or a bad fit is held against its
-    nearest reference. Ids are only carried along, so null and repeated ones are fine. Other
-    columns are ignored.
+    nearest reference, and of equally near ones against the first. A very long text is held whole in
+    one task. Ids are only carried along, so null and repeated ones are fine. No rows give no rows,
+    and other columns are ignored.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,8 +69,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     ``placeholder`` or ``live``.
 
     A null text has no findings. Null is one owner, or one repository, like any other. Repeated
-    rows each get their result but add no holder. Ids are only carried along, and other columns
-    are ignored.
+    rows each get their result but add no holder. A very long text is held whole in one task. Ids
+    are only carried along. No rows give no rows, and other columns are ignored.
     """
     holders = {"owner": ownership.owner, "repository": ownership.repository}
     scanned = materialize(

@@ -77,7 +77,8 @@ def write_token_files(
     """Tokenize ``docs`` (doc_id, text), end each with ``end_id``, and fill the empty ``folder``.
 
     A null or empty text is just the end id. Every row is written, repeats included. Null ids
-    come last, and rows with one id go by a hash of their text. Other columns are ignored.
+    come last, and rows with one id go by a hash of their text. A very long text is held whole in
+    one task. No rows give an empty manifest, and other columns are ignored.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)

@@ -2,8 +2,9 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
-from regweave.llm.mixing import Recipe, mix_documents, plan_mix
+from regweave.llm.mixing import Recipe, mix_documents, plan_mix, reading_order
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import rows
 
@@ -56,6 +57,30 @@ def test_the_mix_returns_rows_as_often_as_planned_whatever_their_order(spark, co
     assert {row[3] for row in mixed} == {"a", None}
 
 
+def test_the_stream_is_what_a_fair_queue_would_serve(spark, corpus):
+    docs = documents(spark, corpus)
+    mix = plan_mix(docs)
+    lots = mix.documents.orderBy(F.xxhash64(F.lit(0), "key")).collect()
+    queues = {own: [row for row in lots if corpus[row.doc_id][3] == own] * 2 for own in SOURCES}
+    served, expected, budget = Counter(), [], 1.5 * sum(row.size for row in lots)
+
+    def finish(source):
+        first = queues[source][0]
+        return (served[source] + first.size) / first.target, first.key
+
+    while True:
+        source = min((source for source in queues if queues[source]), key=finish)
+        row = queues[source].pop(0)
+        if served.total() + row.size / 2 > budget:
+            break
+        served[source] += row.size
+        expected.append((row.doc_id, sum(name == row.doc_id for name, _ in expected)))
+    assert [row[1:] for row in rows(mix.schedule, "offset", "doc_id", "epoch")] == expected
+    recovered = rows(reading_order(mix_documents(docs).repartition(3)))
+    assert sorted(position for *_, position in recovered) == list(range(len(expected)))
+    assert max(abs(expected.index(row[:2]) - row[2]) for row in recovered) <= 5
+
+
 def test_the_cut_may_fall_among_repeated_rows(spark):
     assert mix_documents(documents(spark, [(1, "two words")] * 10)).count() == 15
 

@@ -7,7 +7,7 @@ import pytest
 from regweave.llm.corpus import WORD, read_table
 from regweave.llm.quality import jensen_shannon, judge_quality, language_references
 from regweave.llm.queries import quality_by_divergence
-from tests.llm.texts import documents, odd_rows, prose, words
+from tests.llm.texts import COMMON_WORDS, documents, odd_rows, prose, words
 from tests.support import data_folder, rows
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -85,3 +85,26 @@ def test_verdicts_agree_with_the_quality_labels(spark):
     result = quality_by_divergence(spark, folder).join(labels, "doc_id")
     pairs = rows(result.where("NOT base_failed"), "kept", "quality")
     assert np.mean([kept == bool(quality) for kept, quality in pairs]) > 0.98
+
+
+def test_distances_match_histograms_counted_by_hand(spark):
+    def classes(text):
+        plain = {" ": "space", ".": "pause"}
+        return Counter(plain.get(character, character.isupper()) for character in text)
+
+    def bins(text):
+        folded = re.findall(r"\w+", text.lower())
+        return Counter(word if word in COMMON_WORDS else "" for word in folded)
+
+    def distance(one, other):
+        shares = [(one[key] / one.total(), other[key] / other.total()) for key in one | other]
+        return sum(own * np.log2(2 * own / sum(pair)) for pair in shares for own in pair if own) / 2
+
+    texts = [prose(k, 200) for k in range(12)]
+    docs, corpus = documents(spark, list(enumerate(texts))), " ".join(texts)
+    result = judge_quality(docs, language_references(docs, common_words=len(COMMON_WORDS)))
+    found = rows(result, "doc_id", "char_distance", "word_distance", "kept")
+    references = {classes: sum(map(classes, texts), Counter()), bins: bins(corpus)}
+    for text, (_, *distances, kept) in zip(texts, found, strict=True):
+        expected = [distance(count(text), whole) ** 0.5 for count, whole in references.items()]
+        assert kept and distances == pytest.approx(expected, abs=1e-6)

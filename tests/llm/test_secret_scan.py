@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from regweave.llm.queries import secrets_by_ownership
@@ -61,3 +62,19 @@ def test_ownership_separates_examples_from_live_values(spark, as_if_large):
 
 def test_no_documents_give_no_rows(no_docs):
     assert scan_secrets(no_docs, Ownership("source", "doc_id")).count() == 0
+
+
+def test_ownership_matches_counting_by_hand(spark):
+    draw = random.Random(0)
+    uses = [(n, f"o{draw.randrange(3)}", draw.randrange(3), draw.randrange(25)) for n in range(80)]
+    found = [(n, owner, repository, f"{HEX}{value}") for n, owner, repository, value in uses]
+    docs = spark.createDataFrame(found, "doc_id long, owner string, repository int, text string")
+    expected = []
+    for n, *_, value in uses:
+        repositories = {use[1:3] for use in uses if use[3] == value}
+        n_owners = len({owner for owner, _ in repositories})
+        is_copied = n_owners == 3 or n_owners == 2 and len(repositories) >= 3
+        expected.append((n, n_owners, len(repositories), "example" if is_copied else "live"))
+    scanned = scan_secrets(docs, Ownership(example_repositories=3))
+    findings = scanned.selectExpr("doc_id", "inline(findings)")
+    assert rows(findings, "doc_id", "n_owners", "n_repositories", "verdict") == expected

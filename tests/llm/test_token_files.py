@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from regweave.llm.queries import TOKENIZER_FILE
+from regweave.llm.queries import TOKENIZER_FILE, export_tokens
 from regweave.llm.simple8b import decode, encode
 from regweave.llm.token_files import TokenFile, read_token_files, write_token_files
 from regweave.llm.tokenizing import Encoder
 from tests.llm.texts import documents, odd_rows, prose
+from tests.support import rows
 
 FRAGMENTS = [*"aJIΣσ'.,!<|>1 \t\n\x1f ̸̇̌😀é", "'S", "<|endoftext|>", "<|EndOfText|>"]
 
@@ -83,3 +85,11 @@ def test_no_documents_give_no_files_and_a_cut_file_is_refused(spark, no_docs, tm
     assert read_token_files(spark, str(tmp_path)).count() == 0
     with pytest.raises(ValueError, match="not a whole"):
         TokenFile(pa.BufferReader(bytes(100)))
+
+
+def test_checksums_are_those_of_the_plain_tokenizers_ids(spark):
+    texts = [prose(1), None, "Naïve café, 42!"]
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    ids = [[*plain.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    found = rows(export_tokens(documents(spark, list(enumerate(texts)))), "doc_id", "ids_crc32")
+    assert found == [(k, crc32(np.array(own, "<u4"))) for k, own in enumerate(ids)]

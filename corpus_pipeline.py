@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the documents that the one before it kept. All but the last return rows of their
-input unchanged, whatever columns they have; the operators' docstrings define the odd cases.
+input unchanged, whatever columns they have; the operators' docstrings define the odd cases. A stage
+that gets no rows returns none, and each holds a very long text whole in one task.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regweave.execution import build_session, materialize
+from regweave.execution import build_session, materialize, new_folder
 from regweave.llm.corpus import read_table
 from regweave.llm.decontamination import drop_contaminated
-from regweave.llm.mixing import mix_documents
+from regweave.llm.mixing import mix_documents, reading_order
 from regweave.llm.near_duplicates import drop_near_duplicates
 from regweave.llm.queries import export_tokens, toxicity_model
 from regweave.llm.toxicity import drop_toxic
@@ -42,7 +43,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files, and return the place and checksum of every row, repeats included."""
-    return export_tokens(docs)
+    return write_mix(docs, new_folder(spark, "tokens"))
+
+
+def write_mix(mixed: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Fill ``folder`` with token files in doc_id order, and a ``schedule`` to read them by."""
+    stored = export_tokens(mixed, folder, tokenizer_dir)
+    reading_order(mixed).write.parquet(f"{folder}/schedule")
+    return stored
 
 
 STAGES = [
@@ -75,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--tokenizer-dir", help="by default $TOKENIZER_DIR")
     options = parser.parse_args(arguments)
     mixed = _apply(build_session(), options.data, STAGES[:-1])
-    stored = export_tokens(mixed, options.tokens, options.tokenizer_dir)
+    stored = write_mix(mixed, options.tokens, options.tokenizer_dir)
     stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 

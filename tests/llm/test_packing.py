@@ -128,7 +128,8 @@ def test_the_order_of_the_rows_does_not_matter(spark):
 
 def test_a_corpus_is_packed_with_little_padding(spark):
     folder = data_folder("sf0.01")
-    ids = {row.doc_id: plain_ids(row.text) for row in read_table(spark, folder, "documents").collect()}
+    docs = read_table(spark, folder, "documents").collect()
+    ids = {row.doc_id: plain_ids(row.text) for row in docs}
     pieces, reached = packed_pieces(spark, folder).orderBy("doc_id", "start").collect(), Counter()
     for piece in pieces:
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")

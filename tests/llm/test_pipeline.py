@@ -49,6 +49,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder, tmp_path):
     assert sorted(ids[5], key=str) == sorted(ids[4], key=str)
 
 
+def test_the_token_files_come_with_the_order_to_read_them_in(spark, tmp_path):
+    mixed = documents(spark, [(k, prose(k), "en", "ab"[k % 2]) for k in range(6)] * 2)
+    stored = corpus_pipeline.write_mix(mixed, str(tmp_path / "tokens"))
+    order = spark.read.parquet(str(tmp_path / "tokens/schedule")).orderBy("position").collect()
+    assert sorted(row.doc_id for row in order) == sorted(row.doc_id for row in stored.collect())
+    assert [row.epoch for row in order] == [0] * 6 + [1] * 6
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).count() == 0
 

@@ -25,7 +25,8 @@ def walked_trie(conversations):
         ends = ",".join(str(c) for c in own if len(conversations[c]) == len(prefix))
         parent = members[prefix[:-1]][0] if prefix else None
         shape = len(own), children[prefix], sum(not children[node] for node in subtree)
-        found.append((own[0], len(prefix), parent, *shape, saved, sha256(ends.encode()).hexdigest()))
+        digest = sha256(ends.encode()).hexdigest()
+        found.append((own[0], len(prefix), parent, *shape, saved, digest))
     return sorted(found)
 
 

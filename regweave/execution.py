@@ -119,7 +119,12 @@ def materialize_narrowly(frame: DataFrame, **options: Sequence) -> DataFrame:
     """
     stored = materialize(frame, **options)
     few = int(frame.sparkSession.conf.get(FEW_ROWS_SETTING, str(DEFAULT_FEW_ROWS)))
-    return with_figures_of(stored, stored.coalesce(1)) if measure(stored) <= few else stored
+    if measure(stored) > few:
+        return stored
+    narrow = with_figures_of(stored, stored.coalesce(1))
+    with _scratch_lock:
+        _scratch_tables[narrow] = _scratch_tables.pop(stored)
+    return narrow
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

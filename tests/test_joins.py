@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import materialize, materialize_narrowly
 from regweave.filesystem import FileSystem
 from regweave.operators import joins
 from tests.support import rows
@@ -29,8 +29,9 @@ def test_balanced_joins_equal_a_plain_one(spark, limits, how, monkeypatch):
     assert rows(joins.salted_join(facts, table, "key", F.col("id"), "16", how)) == expected
 
 
-def test_only_tables_of_this_run_can_be_replaced(spark, tmp_path):
-    first = materialize(spark.range(3))
+@pytest.mark.parametrize("store", [materialize, materialize_narrowly])
+def test_only_tables_of_this_run_can_be_replaced(spark, tmp_path, store):
+    first = store(spark.range(3))
     files = first.inputFiles()
     assert rows(materialize(first, replacing=[first])) == [(0,), (1,), (2,)]
     assert not any(FileSystem(spark, file).exists(file) for file in files)

@@ -17,7 +17,7 @@ from regweave import execution
 from regweave.errors import MissingInputError
 from regweave.settings import PERMISSIVE, Settings
 from regweave.sources.store import PARQUET, TSV, Store, Version
-from regweave.sources.tables import SAMPLE_TABLES, SCHEMAS, Tables
+from regweave.sources.tables import COUNT_TABLES, SAMPLE_TABLES, SCHEMAS, Tables
 
 INFERENCE_TABLES = (
     *SAMPLE_TABLES,
@@ -139,7 +139,8 @@ class Run:
         own = [digests[name] for name in tables if name in SAMPLE_TABLES]
         of_all = [n for n in names if n not in SAMPLE_TABLES or set(SCORING_TABLES) <= set(names)]
         common = _digest(self._described(of_all, lambda name: sorted(digests[name].items())))
-        return {s: _digest([common, *(table.get(s) for table in own)]) for s in set().union(*own)}
+        samples = {sample for name in COUNT_TABLES for sample in digests.get(name, ())}
+        return {s: _digest([common, *(table.get(s) for table in own)]) for s in samples}
 
     def settled(self, states: dict[int, str]) -> dict[int, str]:
         """The states to remember. What was made from a stale product must not pass for fresh."""

@@ -51,8 +51,9 @@ SCHEMAS = {
     ),
 }
 
-# The tables whose rows each belong to one sample.
-SAMPLE_TABLES = ("atac_counts", "rna_counts", "cell_annotations")
+# The tables whose rows each belong to one sample. A sample exists if it has counts.
+COUNT_TABLES = ("atac_counts", "rna_counts")
+SAMPLE_TABLES = (*COUNT_TABLES, "cell_annotations")
 
 
 def of_samples(rows: DataFrame, samples: Collection[int | str]) -> DataFrame:

@@ -29,13 +29,7 @@ from pyspark.sql import functions as F
 
 from regweave.execution import materialize, ship_with_tasks, task_count
 from regweave.figures import measure
-from regweave.llm.batches import (
-    Words,
-    run_starts,
-    small_batches,
-    split_words,
-    window_hashes,
-)
+from regweave.llm.batches import run_starts, small_batches, split_words, window_hashes
 from regweave.llm.corpus import whole_text
 from regweave.llm.html_blocks import read_blocks
 from regweave.llm.suffix_array import SuffixArray
@@ -75,7 +69,8 @@ class _Stream(NamedTuple):
     """A shard's pages as one sequence of words, and the phrases that start at its positions."""
 
     block_pages: np.ndarray
-    words: Words
+    owners: np.ndarray
+    symbols: np.ndarray
     pages: np.ndarray
     phrases: np.ndarray
     within_page: np.ndarray
@@ -152,24 +147,27 @@ def _shards(pages: DataFrame, shard_bytes: int, tasks: int) -> DataFrame:
     return placed.withColumn("shard", F.pmod("page", "n_shards")).repartition(tasks, *SHARD)
 
 
-def _distinct_texts(shard: pa.Table) -> pa.Array:
+def _distinct_texts(shard: pa.Table) -> pa.Table:
     _, firsts = np.unique(shard["page"].to_numpy(), return_index=True)
-    return shard["text"].take(firsts).combine_chunks()
+    return shard.select(["text", "allowed"]).take(firsts)
 
 
-def _blocks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    lines = pc.split_pattern(texts, "\n")
-    return lines.flatten(), pc.list_parent_indices(lines).to_numpy()
+def _blocks(texts: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each block's text, its page, and whether markup allows it."""
+    lines = pc.split_pattern(texts["text"].combine_chunks(), "\n")
+    allowed = pc.list_flatten(texts["allowed"]).to_numpy()
+    return lines.flatten(), pc.list_parent_indices(lines).to_numpy(), allowed
 
 
-def _stream(texts: pa.Array, phrase_words: int) -> _Stream:
-    blocks, block_pages = _blocks(texts)
+def _stream(texts: pa.Table, phrase_words: int) -> _Stream:
+    """Words of marked furniture differ from all others, so that a teaser can't condemn a story."""
+    blocks, block_pages, allowed = _blocks(texts)
     words = split_words(blocks)
-    pages = block_pages[words.owners]
-    phrases = window_hashes(words.hashes(), phrase_words).view(np.int64)
+    pages, kinds = block_pages[words.owners], allowed[words.owners]
+    phrases = window_hashes(words.hashes() + kinds, phrase_words).view(np.int64)
     within_page = np.zeros(len(pages), bool)
     within_page[: len(phrases)] = pages[: len(phrases)] == pages[phrase_words - 1 :]
-    return _Stream(block_pages, words, pages, phrases, within_page)
+    return _Stream(block_pages, words.owners, 2 * words.codes + kinds, pages, phrases, within_page)
 
 
 def _distinct_pages(groups: np.ndarray, pages: np.ndarray, n_groups: int) -> np.ndarray:
@@ -188,7 +186,7 @@ def _report(shard: pa.Table, rules: Boilerplate) -> pa.Table:
     """This shard's frequent phrases and their holders, beside the host's least number of pages."""
     texts = _distinct_texts(shard)
     stream = _stream(texts, rules.phrase_words)
-    starts, _, holders = SuffixArray(stream.words.codes, stream.pages).repeats(rules.phrase_words)
+    starts, _, holders = SuffixArray(stream.symbols, stream.pages).repeats(rules.phrase_words)
     least = rules.min_pages if shard["n_shards"][0].as_py() == 1 else 1
     common = (holders >= least) & (holders / len(texts) >= rules.min_share / 2)
     found = {"phrase": stream.phrases[starts[common]], "holders": holders[common]}
@@ -219,7 +217,7 @@ def _passages(shard: pa.Table, rules: Boilerplate) -> pa.Table:
     passages = holders = np.zeros(0, np.int64)
     if len(unmarked):
         stream = _stream(_distinct_texts(unmarked), rules.passage_words)
-        found = SuffixArray(stream.words.codes, stream.pages).repeats(rules.passage_words)
+        found = SuffixArray(stream.symbols, stream.pages).repeats(rules.passage_words)
         passages, holders = stream.phrases[found.start], found.holders
     possible = holders >= (rules.min_passage_pages if shard["n_shards"][0].as_py() == 1 else 1)
     found = {"phrase": passages[possible], "holders": holders[possible]}
@@ -228,14 +226,13 @@ def _passages(shard: pa.Table, rules: Boilerplate) -> pa.Table:
 
 def _strip(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> pa.Table:
     """The shard's pages without their boilerplate blocks. Repeats without a share are passages."""
-    texts, in_article = shard["text"].combine_chunks(), shard["in_article"].to_numpy()
-    (blocks, pages), allowed = _blocks(texts), pc.list_flatten(shard["allowed"]).to_numpy()
+    (blocks, pages, allowed), in_article = _blocks(shard), shard["in_article"].to_numpy()
     goes = np.zeros(len(blocks), bool)
     if len(repeats) and len(shard):
         common = repeats.filter(repeats["share"].is_valid())
-        goes = _repeated_blocks(texts, common, allowed, in_article, rules)
+        goes = _repeated_blocks(shard, common, allowed, in_article, rules)
         if len(passages := repeats.filter(repeats["share"].is_null())):
-            goes |= _passage_blocks(texts, passages, allowed & ~goes & ~in_article[pages], rules)
+            goes |= _passage_blocks(shard, passages, allowed & ~goes & ~in_article[pages], rules)
     stays = allowed & ~goes
     bounds = np.searchsorted(pages[stays], np.arange(len(shard) + 1)).astype(np.int32)
     texts = pc.binary_join(pa.ListArray.from_arrays(bounds, blocks.filter(stays)), "\n")
@@ -244,11 +241,11 @@ def _strip(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> pa.Table:
 
 
 def _repeated_blocks(
-    texts: pa.Array, common: pa.Table, allowed: np.ndarray, marked: np.ndarray, rules: Boilerplate
+    texts: pa.Table, common: pa.Table, allowed: np.ndarray, marked: np.ndarray, rules: Boilerplate
 ) -> np.ndarray:
     stream = _stream(texts, rules.phrase_words)
     starts, numbers = _find(stream, common)
-    owners, pages = stream.words.owners, stream.block_pages
+    owners, pages = stream.owners, stream.block_pages
     phrase_shares, word_shares = common["share"].to_numpy()[numbers], np.zeros(len(owners))
     for offset in range(rules.phrase_words):
         word_shares[starts + offset] = np.maximum(word_shares[starts + offset], phrase_shares)
@@ -274,11 +271,11 @@ def _repeated_blocks(
 
 
 def _passage_blocks(
-    texts: pa.Array, passages: pa.Table, eligible: np.ndarray, rules: Boilerplate
+    texts: pa.Table, passages: pa.Table, eligible: np.ndarray, rules: Boilerplate
 ) -> np.ndarray:
     """The ``eligible`` blocks that these passages cover, on pages with enough text besides."""
     stream = _stream(texts, rules.passage_words)
-    owners, pages = stream.words.owners, stream.block_pages
+    owners, pages = stream.owners, stream.block_pages
     starts, _ = _find(stream, passages)
     covered = np.zeros(len(owners), bool)
     for offset in range(rules.passage_words):

@@ -74,16 +74,20 @@ def test_marked_articles_of_a_crawl_come_out_whole(spark):
 
 def test_repetition_alone_strips_the_menus_of_pages_that_share_a_template(spark):
     pages = read_table(spark, data_folder("sf0.1"), "pages")
-    template = F.md5(F.regexp_extract("html", "(?s)<nav>.*</nav>", 0))
-    pages = pages.withColumn("url", template).where("url < '4'")
+    menu = F.regexp_extract("html", "(?s)<nav>.*</nav>", 0)
+    is_a_phrase = F.regexp_count(menu, F.lit("[^>]</a>")) >= Boilerplate.phrase_words
+    pages = pages.where(is_a_phrase).withColumn("url", F.md5(menu)).where("url < '4'")
     bare = F.regexp_replace("html", '(?s)<div class="ad">.*?</div>|</?a( [^>]*)?>|<footer>.*', "")
-    bare = F.regexp_replace(bare, "<(/?)(nav|article|h1)>", "<$1div>")
-    marked, unmarked = (
-        rows(extract_main_text(own), "page_id", "text", "n_repeated_blocks")
-        for own in (pages, pages.withColumn("html", bare))
-    )
+    bare = pages.withColumn("html", F.regexp_replace(bare, "<(/?)(nav|article|h1)>", "<$1div>"))
+    wholes = [" ".join(read_blocks(html).texts) for (html,) in rows(bare, "html")]
+    columns = "page_id", "text", "n_repeated_blocks"
+    marked, unmarked = (rows(extract_main_text(own), *columns) for own in (pages, bare))
     assert np.mean([repeated > 0 for *_, repeated in marked]) > 0.99
-    assert np.mean([one[1] == other[1] for one, other in zip(marked, unmarked)]) > 0.95
+    # The stories share some stock lines too, which go once no article protects them.
+    for (_, story, _), (_, found, _) in zip(marked, unmarked):
+        assert set(found.splitlines()) <= set(story.splitlines())
+        lost = set(story.splitlines()) - set(found.splitlines())
+        assert all(sum(line in whole for whole in wholes) >= 3 for line in lost)
 
 
 def test_a_story_under_several_addresses_stays(spark):

@@ -122,8 +122,9 @@ class Run:
             return self._results[key]
 
     def fingerprint(self, *inputs: str) -> str:
-        """Identifies the state of some tables and settings; by default of all used in inference."""
-        return _digest(self._described(self._or_all(inputs), self._table_states.get))
+        """Identifies the state of some tables and settings; by default, of all in inference."""
+        names = inputs or (*INFERENCE_TABLES, *SCORING_TABLES, *vars(self.settings))
+        return _digest(self._described(names, self._table_states.get))
 
     def sample_states(self, *inputs: str) -> dict[int, str]:
         """Like :meth:`fingerprint`, but per sample and from the tables' content.

@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize, ship_with_tasks
-from regweave.figures import measure
+from regweave.figures import measure, with_figures_of
 from regweave.functions.statistics import array_sum
 from regweave.functions.text import count_letters
 from regweave.operators.sequences import with_sequence
+from regweave.operators.site_chains import SITES, best_chains
 from regweave.operators.tiling import Axis, map_tiles
 
 ship_with_tasks(__name__)
@@ -54,7 +55,7 @@ class ScanOptions:
 class GenomeRegions(NamedTuple):
     """Sequences that are never put together: each piece is cut straight from the ``chunks``.
 
-    The ``intervals`` lie within their ``chrom_size``, and each has a ``target`` name of its own.
+    The distinct ``intervals`` lie within their ``chrom_size``. Several may share a ``target``.
     """
 
     intervals: DataFrame
@@ -88,17 +89,10 @@ def best_clusters(
     ``end_base`` bound the chain within the unpadded sequence; they are null if ``n_sites`` is 0.
     """
     pieces = _pieces(sequences, motifs, options, reach)
-    schema = "link_cost double, sites array<struct<start: bigint, end: bigint, score: double>>"
+    schema = f"offset bigint, link_cost double, sites {SITES}"
     found = materialize(_scan(pieces, motifs, partial(_chainable, options, gap, reach), schema))
-    cut = found.where("cut_from IS NOT NULL").groupBy(*found.columns[:-1])
-    joined = cut.agg(F.expr("flatten(collect_list(sites)) AS sites"))
-    chains = found.where("cut_from IS NULL").unionByName(joined)
-    schema = (
-        "feature string, target string, score float, n_sites int, first_base bigint, "
-        "end_base bigint"
-    )
-    chains = chains.mapInArrow(lambda batches: (_best_chains(b, gap) for b in batches), schema)
-    return materialize(chains, replacing=[found])
+    n_bands = measure(motifs) // MOTIFS_PER_TILE + 1
+    return materialize(best_chains(found, gap, n_bands), replacing=[found])
 
 
 def _pieces(
@@ -145,6 +139,7 @@ def _genome_pieces(
     offsets = f"explode(sequence(0L, chrom_end - chrom_start - 1, {BASES_PER_PIECE}L)) AS offset"
     spans = regions.intervals.selectExpr("*", "chrom_end - chrom_start AS n", offsets).selectExpr(
         "*",
+        f"if(n > {BASES_PER_PIECE}, xxhash64(chrom, chrom_start, chrom_end), NULL) AS cut_from",
         f"least(n - offset, {BASES_PER_PIECE + overlap}) AS n_core",
         f"least(offset + {padding}, if(offset = 0, {margin}, {context})) AS n_before",
         f"n - offset <= {BASES_PER_PIECE} AS is_last",
@@ -158,17 +153,17 @@ def _genome_pieces(
     stop = f"if(is_last, length(sequence), n_before + {BASES_PER_PIECE})"
     cut = with_sequence(spans.withColumns(ends), regions.chunks)
     cut = cut.selectExpr("*", f"substr(sequence, {first} + 1, {stop} - {first}) AS owned").select(
-        *("target", "offset", "n_core", "n_before"),
-        F.expr(f"if(n > {BASES_PER_PIECE}, n, NULL) AS cut_from"),
+        *("target", "cut_from", "offset", "n_core", "n_before"),
         F.expr(f"{BASES_PER_PIECE} AS n_own"),
         F.expr(f"{AS_BYTES} AS piece"),
         _base_counts("owned", options),
     )
-    pieces = materialize(cut)
-    totals = pieces.where("cut_from IS NOT NULL").groupBy("target")
+    pieces, region = materialize(cut), ["target", "cut_from"]
+    totals = pieces.where("cut_from IS NOT NULL").groupBy(*region)
     totals = totals.agg(array_sum("base_counts", 4).cast("array<bigint>").alias("totals"))
     counts = F.coalesce("totals", "base_counts")
-    return pieces.join(totals, "target", "left").withColumn("base_counts", counts).drop("totals")
+    counted = pieces.join(totals, region, "left").withColumn("base_counts", counts)
+    return with_figures_of(pieces, counted.drop("totals"))
 
 
 def _base_counts(letters: str, options: ScanOptions) -> Column:
@@ -276,7 +271,8 @@ def _best_sites(options: ScanOptions, pieces: list[dict], motifs: list) -> dict:
 def _chainable(options: ScanOptions, gap: float, reach: int, pieces: list, motifs: list) -> dict:
     """Per piece and motif, the cost of a link and the sites that a best chain could use."""
     strip = _Strip(pieces, options, reach)
-    shifts = np.array([piece["offset"] for piece in pieces]) - strip.bounds[:-1]
+    offsets = np.array([piece["offset"] for piece in pieces], np.int64)
+    shifts = offsets - strip.bounds[:-1]
     link_costs = np.log([2 * max(len(matrices), 1) * gap for matrices in motifs])
     found = [np.zeros((4, 0))]
     for starts, width, numbers, scores in strip.sites(motifs):
@@ -292,43 +288,7 @@ def _chainable(options: ScanOptions, gap: float, reach: int, pieces: list, motif
     sites = {"start": starts.astype(np.int64), "end": ends.astype(np.int64), "score": scores}
     bounds = np.searchsorted(slots, np.arange(len(pieces) * len(motifs) + 1)).astype(np.int32)
     return {
+        "offset": np.repeat(offsets, len(motifs)),
         "link_cost": np.tile(link_costs, len(pieces)),
         "sites": pa.ListArray.from_arrays(bounds, pa.record_batch(sites).to_struct_array()),
     }
-
-
-def _best_chains(batch: pa.RecordBatch, gap: float) -> pa.RecordBatch:
-    """Every row's best chain, by sweeping over the ends and starts of all rows' sites in step."""
-    sites, link_costs = batch["sites"].flatten(), batch["link_cost"].to_numpy()
-    rows = np.repeat(np.arange(len(batch)), batch["sites"].value_lengths().to_numpy())
-    starts, ends, scores = (sites.field(name).to_numpy() for name in ("start", "end", "score"))
-    order = np.lexsort((scores, ends, starts, rows))
-    starts, ends, totals = starts[order], ends[order], scores[order]
-    lengths, firsts = np.ones(len(rows), np.int32), starts.copy()
-
-    # Events below len(rows) are ends, and come before the starts at the same position.
-    events = np.lexsort((np.append(ends, starts), np.tile(rows, 2)))
-    turns = np.arange(len(events)) - 2 * np.searchsorted(rows, np.repeat(rows, 2))
-    carried, extendable = np.full(len(batch), -np.inf), np.zeros(len(batch), np.intp)
-    for now in np.split(events[np.argsort(turns)], np.cumsum(np.bincount(turns))):
-        ending, starting = now[now < len(rows)], now[now >= len(rows)] - len(rows)
-        offered = totals[ending] + ends[ending] / gap
-        better = offered > carried[rows[ending]]
-        ending = ending[better]
-        carried[rows[ending]], extendable[rows[ending]] = offered[better], ending
-        gains = carried[rows[starting]] - starts[starting] / gap - link_costs[rows[starting]]
-        linked = starting[gains > 0]
-        before = extendable[rows[linked]]
-        totals[linked] += gains[gains > 0]
-        lengths[linked], firsts[linked] = lengths[before] + 1, firsts[before]
-
-    last = np.searchsorted(rows, np.arange(len(batch)), "right") - 1
-    empty = np.diff(last, prepend=-1) == 0
-    best = pa.array(np.lexsort((totals, rows))).take(pa.array(last, mask=empty))
-    columns = {
-        "score": pa.array(totals.astype(np.float32)).take(best).fill_null(0),
-        "n_sites": pa.array(lengths).take(best).fill_null(0),
-        "first_base": pa.array(firsts).take(best),
-        "end_base": pa.array(ends).take(best),
-    }
-    return pa.record_batch({"feature": batch["feature"], "target": batch["target"]} | columns)

@@ -38,12 +38,11 @@ def padded_peaks(run: Run) -> DataFrame:
 
 
 @shared
-def gene_sequences(run: Run) -> DataFrame:
-    """The DNA of each gene's regions. A name with white space can't be a sequence id."""
+def gene_regions(run: Run) -> motif_scan.GenomeRegions:
+    """Each gene's regions in the genome. A name with white space can't be a sequence id."""
     named = genome.gene_regions(run).where(r"region_name NOT RLIKE r'\s'")
     regions = named.drop("region_name").distinct().join(genome.chromosome_sizes(run), "chrom")
-    cut = sequences.with_sequence(regions, run.tables.read("genome_chunks"))
-    return materialize(cut.select("target", "sequence"))
+    return motif_scan.GenomeRegions(materialize(regions), run.tables.read("genome_chunks"))
 
 
 @shared
@@ -56,6 +55,12 @@ def motif_matrices(run: Run) -> DataFrame:
     return materialize(motifs.parse_matrices(run.tables.read("motif_files")))
 
 
+@shared
+def all_motifs(run: Run) -> DataFrame:
+    library = motifs.motif_library(motif_matrices(run))
+    return materialize(library, observing=[motif_scan.WIDEST_MATRIX])
+
+
 @shared
 def selected_motifs(run: Run) -> DataFrame:
     """The listed motifs within the limits on matrices, with those of them that are valid."""

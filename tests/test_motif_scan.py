@@ -222,8 +222,9 @@ def test_pieces_cut_from_the_genome_score_like_whole_sequences(spark, frames, mo
     chunks = [("c", at, bases[at : at + 1000]) for at in (0, 1000, 2000)]
     chunks = spark.createDataFrame(chunks, "chrom string, chunk_start long, bases string")
     spans = [(5, 2490), (0, 301), (900, 1200), (1999, 2003)]
+    of_one_gene = [("gene", "c", start, start + 700, 2500) for start in (100, 400, 1500)]
     intervals = spark.createDataFrame(
-        [(str(span), "c", *span, 2500) for span in spans],
+        [(str(span), "c", *span, 2500) for span in spans] + of_one_gene,
         "target string, chrom string, chrom_start long, chrom_end long, chrom_size long",
     )
     regions = motif_scan.GenomeRegions(materialize(intervals), materialize(chunks))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from regweave.figures import Witness, measure, with_figures_of
+from regweave.figures import Witness, known_rows, measure, with_figures_of
 from regweave.filesystem import PLAIN_FILES, FileSystem
 
 SESSION_DEFAULTS = {
@@ -118,8 +118,7 @@ def materialize_narrowly(frame: DataFrame, **options: Sequence) -> DataFrame:
     partition. That suits the late rounds of an algorithm whose narrow tables shrink.
     """
     stored = materialize(frame, **options)
-    few = int(frame.sparkSession.conf.get(FEW_ROWS_SETTING, str(DEFAULT_FEW_ROWS)))
-    if measure(stored) > few:
+    if measure(stored) > _few_rows(stored):
         return stored
     narrow = with_figures_of(stored, stored.coalesce(1))
     with _scratch_lock:
@@ -127,6 +126,18 @@ def materialize_narrowly(frame: DataFrame, **options: Sequence) -> DataFrame:
     return narrow
 
 
+def narrowed(stored: DataFrame) -> DataFrame:
+    """A table that is already stored, as one partition if it is known to have few rows."""
+    n_rows = known_rows(stored)
+    if n_rows is None or n_rows > _few_rows(stored):
+        return stored
+    return with_figures_of(stored, stored.coalesce(1))
+
+
+def _few_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(FEW_ROWS_SETTING, str(DEFAULT_FEW_ROWS)))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:

@@ -70,6 +70,11 @@ def with_figures_of(stored: DataFrame, rearranged: DataFrame) -> DataFrame:
     return _witnesses[stored].vouch_for(rearranged)
 
 
+def with_rows(stored: DataFrame, n_rows: int | None) -> DataFrame:
+    """Let :func:`measure` use a number of rows that was recorded earlier, if there is one."""
+    return stored if n_rows is None else Witness(_values={N_ROWS: n_rows}).vouch_for(stored)
+
+
 def known_rows(frame: DataFrame) -> int | None:
     """The number of rows, if that can be told without a job."""
     witness = _witnesses.get(frame)

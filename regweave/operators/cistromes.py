@@ -98,11 +98,13 @@ def cistromes(
     that belong to no sample are resolved once per peak name, and only then handed to the samples.
     """
     scope = scope_keys(hits)
-    sites = hits.select(*scope, *ENTRY).distinct().join(touching, "target")
+    sites = hits.join(touching, "target").groupBy(*scope, "peak")
+    motifs = sites.agg(F.collect_set("feature").alias("features"))
     bound = (
-        sites.join(annotation, "feature")
+        motifs.selectExpr(*scope, "peak", "explode(features) AS feature")
+        .join(annotation.select("feature", "tf", "is_extended").distinct(), "feature")
         .groupBy(*scope, "peak", "tf", "is_extended")
-        .agg(F.expr("int(count(DISTINCT feature)) AS n_motifs"))
+        .agg(F.expr("int(count(*)) AS n_motifs"))
     )
     return (
         peaks.join(bound, [*scope, "peak"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize, together
+from regweave.execution import materialize, materialize_narrowly, together
 from regweave.functions.numbers import double
 from regweave.functions.statistics import (
     LOG2_FOLD_CHANGE,
@@ -36,8 +36,8 @@ def backgrounds(foreground: DataFrame, promoters: DataFrame, size: int, seed: in
     sizes = F.expr("count(*) AS n_own"), F.expr("count_if(is_promoter) AS n_promoters")
     pool, sets = together(
         flagged.sparkSession,
-        lambda: materialize(flagged.select(*stratum, "target").distinct()),
-        lambda: materialize(flagged.groupBy(*keys).agg(*sizes)),
+        lambda: materialize_narrowly(flagged.select(*stratum, "target").distinct()),
+        lambda: materialize_narrowly(flagged.groupBy(*keys).agg(*sizes)),
     )
     available = "count - if(is_promoter, n_promoters, n_own - n_promoters)"
     n_drawn = f"least({size}, sum({available}) OVER (PARTITION BY {', '.join(keys)}))"
@@ -70,8 +70,11 @@ def contrast_groups(foreground: DataFrame, background: DataFrame) -> DataFrame:
     )
 
 
-def fold_changes(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
-    """For every set and feature: the size and mean score of both groups, and ``log2fc``."""
+def fold_changes(groups: DataFrame, database: ScoreDatabase, sparse: bool = False) -> DataFrame:
+    """For every set and feature: the size and mean score of both groups, and ``log2fc``.
+
+    ``sparse`` leaves out the pairs without any stored score, whose ``log2fc`` is 0.
+    """
     keys = set_keys(groups)
     sizes, bound = _group_sizes(groups)
     sums = (
@@ -83,7 +86,7 @@ def fold_changes(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
             F.expr("sum(if(is_fg, 0, double(score))) AS sum_bg"),
         )
     )
-    return _with_means(sizes, database, sums)
+    return _with_means(sums.join(sizes, keys) if sparse else _for_all_pairs(sizes, database, sums))
 
 
 def rank_sum_tests(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
@@ -117,7 +120,7 @@ def rank_sum_tests(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
     )
     z = rank_sum_z("negative", "positive_fg")
     return (
-        _with_means(sizes, database, sums)
+        _with_means(_for_all_pairs(sizes, database, sums))
         .selectExpr(*pair, "n_fg", "n_bg", "mean_fg", "mean_bg", "log2fc", f"{z} AS z")
         .withColumn("p_value", two_sided_normal_p("z"))
         .withColumn("adjusted_p", benjamini_hochberg("p_value", keys))
@@ -152,14 +155,14 @@ def _group_sizes(groups: DataFrame) -> tuple[DataFrame, int]:
     return sizes, largest(sizes, "n_fg + n_bg")
 
 
-def _with_means(sizes: DataFrame, database: ScoreDatabase, sums: DataFrame) -> DataFrame:
+def _for_all_pairs(sizes: DataFrame, database: ScoreDatabase, sums: DataFrame) -> DataFrame:
     keys = set_keys(sizes)
-    return (
-        grid(Axis(sizes, keys), database.feature_axis)
-        .join(sums, [*keys, "feature"], "left")
-        .fillna(0)
-        .selectExpr(
-            "* EXCEPT (sum_fg, sum_bg)", "sum_fg / n_fg AS mean_fg", "sum_bg / n_bg AS mean_bg"
-        )
-        .selectExpr("*", f"{LOG2_FOLD_CHANGE} AS log2fc")
+    pairs = grid(Axis(sizes, keys), database.feature_axis)
+    return pairs.join(sums, [*keys, "feature"], "left").fillna(0)
+
+
+def _with_means(sums: DataFrame) -> DataFrame:
+    means = sums.selectExpr(
+        "* EXCEPT (sum_fg, sum_bg)", "sum_fg / n_fg AS mean_fg", "sum_bg / n_bg AS mean_bg"
     )
+    return means.selectExpr("*", f"{LOG2_FOLD_CHANGE} AS log2fc")

@@ -10,9 +10,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
-from regweave.operators.dense_blocks import LINK, sums_of_products
-from regweave.operators.matrices import CELL, FEATURE, CellMatrix, feature_moments, value_sums
+from regweave.execution import materialize_narrowly
+from regweave.operators.dense_blocks import LINK, block_products
+from regweave.operators.joins import with_sums
+from regweave.operators.matrices import CELL, FEATURE, CellMatrix, feature_moments
 from regweave.operators.ordering import running
 from regweave.operators.tiling import Axis, grid
 
@@ -26,25 +27,25 @@ def correlate_all(predictors: CellMatrix, targets: CellMatrix) -> DataFrame:
     The sums of products are a matrix product per block of cells, so the pairs of features
     within a cell are never spelled out as rows.
     """
-    products = sums_of_products(predictors, targets, CELLS_PER_BLOCK, TARGETS_PER_BATCH)
+    products = block_products(predictors, targets, CELLS_PER_BLOCK, TARGETS_PER_BATCH)
     x, y = _moments(predictors, targets)
     links = grid(Axis(x, ["predictor"]), Axis(y, ["target"]), ["sample_id"])
-    return _with_rho(links.where("predictor != target"), products, LINK)
+    return _with_rho(with_sums(links.where("predictor != target"), products, LINK, "amount"), LINK)
 
 
 def correlate_links(predictors: CellMatrix, targets: CellMatrix, links: DataFrame) -> DataFrame:
-    """Add ``n_cells`` and Pearson's ``rho`` to the given links."""
+    """Add ``n_cells`` and Pearson's ``rho`` to the given distinct links."""
     x_entries = predictors.entries.selectExpr(*CELL, "feature AS predictor", "value AS x")
     y_entries = targets.entries.selectExpr(*CELL, "feature AS target", "value AS y")
     products = (
         x_entries.join(links.select(*LINK), ["sample_id", "predictor"])
         .join(y_entries.hint("merge"), [*CELL, "target"])
-        .groupBy(*LINK)
-        .agg(F.expr("sum(x * y) AS amount"))
+        .selectExpr(*LINK, "x * y AS amount")
     )
     x, y = _moments(predictors, targets)
-    described = links.join(x, ["sample_id", "predictor"]).join(y, ["sample_id", "target"])
-    return _with_rho(described, products, links.columns)
+    summed = with_sums(links, products, LINK, "amount")
+    described = summed.join(x, ["sample_id", "predictor"]).join(y, ["sample_id", "target"])
+    return _with_rho(described, links.columns)
 
 
 def as_ranks(matrix: CellMatrix) -> CellMatrix:
@@ -53,27 +54,26 @@ def as_ranks(matrix: CellMatrix) -> CellMatrix:
     The shift leaves correlations as they are and keeps the matrix sparse, so Pearson's
     correlation of two such matrices is Spearman's of the originals.
     """
-    bound = matrix.most_stored
-    levels = matrix.entries.groupBy(*FEATURE, "value").agg(F.expr("count(*) AS tied"))
     outwards = running(
-        levels.selectExpr("*", "value > 0 AS is_positive"),
+        matrix.levels.selectExpr(*FEATURE, "value", "tied", "value > 0 AS is_positive"),
         [*FEATURE, "is_positive"],
         [F.expr("abs(value)")],
-        bound,
+        matrix.most_stored,
         nearer=("sum", "tied"),
     )
     from_zero = "sign(value) * ((n_cells - n_stored + tied) / 2 + nearer)"
-    ranks = materialize(
+    ranks = materialize_narrowly(
         outwards.join(matrix.features, FEATURE).selectExpr(
             *FEATURE, "n_cells", "value", "tied", f"{from_zero} AS rank"
         )
     )
     entries = matrix.entries.join(ranks, [*FEATURE, "value"])
-    per_feature = ranks.withColumn("value", F.col("rank")).groupBy(*FEATURE, "n_cells")
+    levels = ranks.selectExpr(*FEATURE, "rank AS value", "tied", "n_cells")
     return replace(
         matrix,
         entries=entries.selectExpr(*CELL, "feature", "rank AS value"),
-        features=feature_moments(per_feature.agg(*value_sums(times="tied"))),
+        features=feature_moments(levels),
+        levels=levels,
     )
 
 
@@ -87,8 +87,6 @@ def _moments(predictors: CellMatrix, targets: CellMatrix) -> tuple[DataFrame, Da
     return x, y
 
 
-def _with_rho(links: DataFrame, products: DataFrame, columns: list[str]) -> DataFrame:
-    rho = "(n_cells * coalesce(amount, 0) - x_total * y_total) / (x_spread * y_spread)"
-    return links.join(products, LINK, "left").selectExpr(
-        *columns, "n_cells", f"round({rho}, 9) AS rho"
-    )
+def _with_rho(summed: DataFrame, columns: list[str]) -> DataFrame:
+    rho = "(n_cells * amount - x_total * y_total) / (x_spread * y_spread)"
+    return summed.selectExpr(*columns, "n_cells", f"round({rho}, 9) AS rho")

@@ -25,10 +25,10 @@ TASK = ["sample_id", "block", "batch"]
 PREDICTOR_VALUES_PER_BLOCK = 1 << 22
 
 
-def sums_of_products(
+def block_products(
     predictors: CellMatrix, targets: CellMatrix, cells_per_block: int, targets_per_batch: int
 ) -> DataFrame:
-    """The ``amount`` of predictor times target over a sample's cells, where it isn't always 0."""
+    """Per link and block of cells, the summed ``amount`` of predictor times target, unless 0."""
     by_cells = f"max(n_cells) / {cells_per_block}"
     by_values = f"max(n_cells) * count_if(NOT is_target) / {PREDICTOR_VALUES_PER_BLOCK}"
     plan = _both(predictors.features, targets.features).groupBy("sample_id").agg(
@@ -44,8 +44,7 @@ def sums_of_products(
         f"explode(if(is_target, {own_batch}, sequence(0, n_batches - 1))) AS batch",
     )
     schema = "sample_id bigint, predictor string, target string, amount double"
-    parts = distribute(tasks, *TASK).groupBy(*TASK).applyInArrow(_multiply, schema)
-    return parts.groupBy(*LINK).agg(F.expr("sum(amount) AS amount"))
+    return distribute(tasks, *TASK).groupBy(*TASK).applyInArrow(_multiply, schema)
 
 
 def marked_pairs(xs: pa.Array, x_names: pa.Array, ys: pa.Array, y_names: pa.Array) -> np.ndarray:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import materialize_narrowly
 from regweave.operators.matrices import CELL
 from regweave.operators.ordering import largest_group, number_rows, running
 
@@ -34,7 +34,8 @@ def repeated_name_renames(counts: DataFrame) -> DataFrame:
     original names take before it. A taken suffix comes before it if fewer than k free ones lie
     below, so one ordered pass over repeats and taken suffixes settles all names at once.
     """
-    lines = materialize(counts.where("gene IS NOT NULL").select(*NAME, "line_no").distinct())
+    named = counts.where("gene IS NOT NULL")
+    lines = materialize_narrowly(named.select(*NAME, "line_no").distinct())
     bound = 2 * largest_group(lines, ["sample_id"])
     repeats = number_rows(lines, NAME, ["line_no"], "nth_free", bound).where("nth_free > 0")
     suffixes = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import materialize_narrowly
 from regweave.operators.intervals import INTERVAL, locate, overlap_join
 from regweave.operators.ordering import largest_group, running
 from regweave.settings import SearchSettings
@@ -45,7 +45,7 @@ def search_windows(sites: DataFrame, sizes: DataFrame, settings: SearchSettings)
     """Each gene's longest transcript, extended on both sides as far as its neighbours allow."""
     longest = "max_by(struct(*), struct(chrom_end - chrom_start, ~transcript_id))"
     before, after = settings.around_tss
-    bodies = materialize(
+    bodies = materialize_narrowly(
         sites.where("gene IS NOT NULL")
         .groupBy("gene")
         .agg(F.expr(f"{longest} AS longest"))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import apply_to_cogroups, distribute, materialize, ship_with_tasks
+from regweave.execution import apply_to_cogroups, distribute, materialize, narrowed, ship_with_tasks
 from regweave.figures import measure
 from regweave.operators.arrays import (
     as_one_list,
@@ -29,7 +29,7 @@ from regweave.operators.arrays import (
     sorted_labels,
 )
 from regweave.operators.dense_blocks import LINK, TASK, marked_pairs
-from regweave.operators.joins import joining
+from regweave.operators.joins import joining, with_sums
 from regweave.operators.matrices import FEATURE, CellMatrix
 from regweave.operators.ordering import colocate, running
 from regweave.operators.rounds import from_bytes, to_bytes
@@ -77,11 +77,12 @@ def with_importance(
 ) -> DataFrame:
     """Add each link's ``importance``: its share of the error reduction in its target's model.
 
-    The kind of ``settings`` chooses the method. ``all_linked`` says that ``links`` join every
-    predictor with every other target, which saves sending them to the tasks.
+    The kind of ``settings`` chooses the method. ``all_linked`` says that the distinct ``links``
+    join every predictor with every other target, which saves sending them to the tasks.
     """
     shape = {name: getattr(settings, name) for name in Growth._fields if hasattr(settings, name)}
-    growth, own_links = Growth(**shape, seed=seed), None if all_linked else links.select(*LINK)
+    growth = Growth(**shape, seed=seed)
+    own_links = None if all_linked else narrowed(links).select(*LINK)
     plan = _plan(predictors if all_linked else None, targets, settings.cells_per_block)
     join_plan = joining(plan, "64")
 
@@ -99,9 +100,8 @@ def with_importance(
     if has_rounds:
         models = _finished(materialize(models), coded, growth, all_linked)
     schema = "sample_id bigint, predictor string, target string, share double"
-    return links.join(models.mapInArrow(_shares, schema).hint("merge"), LINK, "left").selectExpr(
-        *links.columns, "coalesce(round(share, 12), 0) AS importance"
-    )
+    shared_out = with_sums(links, models.mapInArrow(_shares, schema), LINK, "share")
+    return shared_out.selectExpr(*links.columns, "round(share, 12) AS importance")
 
 
 def candidate_cuts(matrix: CellMatrix, most: int) -> DataFrame:
@@ -111,8 +111,7 @@ def candidate_cuts(matrix: CellMatrix, most: int) -> DataFrame:
     sample, into ``most`` parts, or each from the next if there are no more than that.
     """
     bound = matrix.most_stored
-    levels = matrix.entries.groupBy(*FEATURE, "value").agg(F.expr("count(*) AS tied"))
-    levels = colocate(levels, FEATURE, bound)
+    levels = colocate(matrix.levels.drop("n_cells"), FEATURE, bound)
     totals = levels.groupBy(*FEATURE).agg(
         F.expr("count(*) AS n_levels"),
         F.expr("sum(tied) AS n"),

@@ -81,6 +81,18 @@ def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(ids, column, "left_semi").select(*rows.columns)
 
 
+def with_sums(rows: DataFrame, parts: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Add to ``rows``, one per key, the sum of the column ``amount`` of its ``parts``, or 0.
+
+    This is one aggregation over both. Summing first and joining would shuffle twice and sort.
+    """
+    marked = rows.selectExpr("*", "true AS _is_row")
+    carried = (F.first(name, True).alias(name) for name in marked.columns if name not in keys)
+    both = marked.unionByName(parts.select(*keys, amount), allowMissingColumns=True)
+    merged = both.groupBy(*keys).agg(F.expr(f"nvl(sum({amount}), 0) AS {amount}"), *carried)
+    return merged.where("_is_row").select(*rows.columns, amount)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import materialize_narrowly, narrowed
 from regweave.figures import measure
 
 CELL = ["sample_id", "barcode"]
@@ -23,20 +23,25 @@ class CellMatrix:
     ``entries``: ``sample_id``, ``barcode``, ``feature`` and a ``value`` other than 0.
     ``cells``: ``sample_id``, ``barcode``.
     ``features``: the rows of :func:`feature_moments`.
+    ``levels``: per feature and ``value``, the number of entries that are ``tied`` at it. Counts
+    have few levels, so moments, ranks and quantiles all come from one pass over the entries.
     """
 
     entries: DataFrame
     cells: DataFrame
     features: DataFrame
+    levels: DataFrame
     known_bound: int | None = None
 
     @classmethod
     def of(cls, entries: DataFrame, cells: DataFrame) -> CellMatrix:
         """The matrix with these stored ``entries``, which belong to exactly these ``cells``."""
-        cells = cells.select(*CELL)
+        cells = narrowed(cells).select(*CELL)
         samples = cells.groupBy("sample_id").agg(F.expr("count(*) AS n_cells"))
-        sums = entries.groupBy(*FEATURE).agg(*value_sums()).join(samples, "sample_id")
-        return cls(entries, cells, materialize(feature_moments(sums), observing=[MOST_STORED]))
+        counted = entries.groupBy(*FEATURE, "value").agg(F.expr("count(*) AS tied"))
+        levels = materialize_narrowly(counted.join(samples, "sample_id"))
+        features = materialize_narrowly(feature_moments(levels), observing=[MOST_STORED])
+        return cls(entries, cells, features, levels)
 
     @property
     def most_stored(self) -> int:
@@ -49,27 +54,25 @@ class CellMatrix:
 
     def restricted(self, features: DataFrame) -> CellMatrix:
         """The same cells with only the features that match a row of ``features``."""
-        kept = self.features.join(features, features.columns, "left_semi")
-        entries = self.entries.join(features, features.columns, "left_semi")
-        return CellMatrix(entries, self.cells, kept, self.most_stored)
+        entries, kept, levels = (
+            rows.join(features, features.columns, "left_semi")
+            for rows in (self.entries, self.features, self.levels)
+        )
+        return CellMatrix(entries, self.cells, materialize_narrowly(kept), levels, self.most_stored)
 
 
-def value_sums(times: str = "1") -> list[Column]:
-    """Aggregates of a feature's ``value`` rows, each of which stands for ``times`` cells."""
-    return [
-        F.expr(f"sum({times}) AS n_stored"),
-        F.expr("min(value) < max(value) AS varies"),
-        F.expr(f"sum({times} * value) AS total"),
-        F.expr(f"sum({times} * value * value) AS squares"),
-    ]
-
-
-def feature_moments(sums: DataFrame) -> DataFrame:
-    """From :func:`value_sums` and ``n_cells``: also the ``spread`` of each feature's values.
+def feature_moments(levels: DataFrame) -> DataFrame:
+    """From levels that know ``n_cells``: each feature's ``n_stored``, ``total`` and ``spread``.
 
-    That is ``n_cells`` times the population standard deviation, zeros included. It is null for
+    The last is ``n_cells`` times the population standard deviation, zeros included. It is null for
     a constant feature, which is told from the extremes and not from rounded sums.
     """
+    sums = levels.groupBy(*FEATURE, "n_cells").agg(
+        F.expr("sum(tied) AS n_stored"),
+        F.expr("min(value) < max(value) AS varies"),
+        F.expr("sum(tied * value) AS total"),
+        F.expr("sum(tied * value * value) AS squares"),
+    )
     scatter = "n_cells * squares - total * total"
     return sums.selectExpr(
         *FEATURE,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import materialize, materialize_narrowly
 from regweave.figures import measure
 from regweave.operators.ordering import number_rows
 from regweave.operators.tiling import Axis, grid_except
@@ -39,7 +39,7 @@ def draw(
     """
     owner = [*keys, request]
     feasible = requests.withColumn("wanted", F.expr("least(wanted, available)"))
-    requests = materialize(feasible.where("wanted > 0"))
+    requests = materialize_narrowly(feasible.where("wanted > 0"))
 
     def candidates(open_requests: DataFrame, share: str) -> DataFrame:
         limit = f"if({share} >= 1, NULL, lpad(lower(hex(ceil({share} * {16**8 - 1}))), 8, '0'))"

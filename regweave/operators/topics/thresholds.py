@@ -13,9 +13,12 @@ from regweave.operators.topics.labels import TOPIC
 SMALLEST_RANGE = 1e-12
 
 
-def top_items(weights: DataFrame, count: int) -> DataFrame:
-    """Each topic's ``count`` heaviest items, ties by name, with their ``position`` from 1."""
-    numbered = number_rows(weights, TOPIC, [F.desc("weight"), "item"], "position")
+def top_items(weights: DataFrame, count: int, bound: int | None = None) -> DataFrame:
+    """Each topic's ``count`` heaviest items, ties by name, with their ``position`` from 1.
+
+    ``bound`` is a known limit on the items of a topic.
+    """
+    numbered = number_rows(weights, TOPIC, [F.desc("weight"), "item"], "position", bound)
     return numbered.where(f"position < {count}").selectExpr(
         *TOPIC, "item", "int(position + 1) AS position", "weight"
     )

@@ -9,7 +9,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from regweave.execution import materialize, new_folder
+from regweave.execution import materialize, narrowed, new_folder
 from regweave.operators import networks, subsamples
 from regweave.plans.genome import write_padded_fasta, write_start_sites
 from regweave.plans.matrices import report_pairing
@@ -33,7 +33,8 @@ def export_networks(run: Run, states: Mapping[int, str] | None = None) -> None:
     are written, and those of samples that are gone are withdrawn.
     """
     regulons, samples = run.together(inference.direct_regulons, matrices.sample_types)
-    empty = samples.join(regulons.select("sample_id").distinct(), "sample_id", "left_anti")
+    with_edges = narrowed(regulons).select("sample_id").distinct()
+    empty = samples.join(with_edges, "sample_id", "left_anti")
     if states and (last := run.store.latest(f"reports/{WITHOUT_NETWORK}")):
         changed, gone = outdated_samples(states, last), last.sample_states.keys() - states.keys()
         withdrawn = run.spark.createDataFrame([(sample, "") for sample in gone], samples.schema)

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import materialize, materialize_narrowly
 from regweave.figures import with_figures_of
 from regweave.operators import cistromes, genes, rankings
 from regweave.operators.databases import ENTRY, ScoreDatabase, latest_scores
@@ -37,7 +37,7 @@ def home_motifs(run: Run) -> DataFrame:
 
 @shared
 def home_targets(run: Run) -> DataFrame:
-    return materialize(home_rows(run).select("target").distinct())
+    return materialize_narrowly(home_rows(run).select("target").distinct())
 
 
 @shared
@@ -89,7 +89,7 @@ def promoter_flags(run: Run) -> DataFrame:
 
 @shared
 def motif_tfs(run: Run) -> DataFrame:
-    annotations = run.tables.read("motif_annotations")
+    annotations = run.tables.read_narrowly("motif_annotations")
     return cistromes.trusted_annotation(annotations, run.settings.annotation)
 
 

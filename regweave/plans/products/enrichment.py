@@ -124,7 +124,8 @@ def contrast_hits(run: Run) -> DataFrame:
     """The rank-sum tests are skipped if the settings let every p-value pass."""
     settings = run.settings.contrast
     if settings.max_adjusted_p >= 1:
-        changes = contrast.fold_changes(*run.together(contrast_groups, databases.home_database))
+        groups, database = run.together(contrast_groups, databases.home_database)
+        changes = contrast.fold_changes(groups, database, sparse=settings.min_log2fc > 0)
         motifs = materialize(contrast.enriched(changes, settings))
     else:
         motifs = contrast_enrichment(run).withColumnRenamed("motif_id", "feature")

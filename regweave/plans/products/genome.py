@@ -13,9 +13,14 @@ def bed_records(run: Run, kind: str) -> DataFrame:
     return intervals.records_of_kind(run.tables.read("bed_records"), kind)
 
 
+@shared
+def blacklist(run: Run) -> DataFrame:
+    return intervals.records_of_kind(run.tables.read_narrowly("bed_records"), "blacklist")
+
+
 @shared
 def chromosome_sizes(run: Run) -> DataFrame:
-    return intervals.chromosome_sizes(run.tables.read("bed_records"))
+    return intervals.chromosome_sizes(run.tables.read_narrowly("bed_records"))
 
 
 @shared
@@ -40,7 +45,7 @@ def gene_regions(run: Run) -> DataFrame:
 
 @shared
 def start_sites(run: Run) -> DataFrame:
-    return genes.start_sites(run.tables.read("gene_annotations"), chromosome_sizes(run))
+    return genes.start_sites(run.tables.read_narrowly("gene_annotations"), chromosome_sizes(run))
 
 
 @shared

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import materialize
+from regweave.execution import materialize, narrowed
 from regweave.operators import activity, correlation, genes, importance, networks, regulons
 from regweave.operators import cistromes as binding
 from regweave.operators.matrices import CellMatrix
@@ -125,18 +125,18 @@ def peak_importances(run: Run) -> DataFrame:
 @shared
 def gene_orders(run: Run) -> DataFrame:
     if run.settings.regulons.importance == "learned":
-        links = tf_importances(run)
+        links = narrowed(tf_importances(run))
     else:
-        links = regulons.squared_rho_importance(tf_correlations(run))
+        links = regulons.squared_rho_importance(narrowed(tf_correlations(run)))
     return materialize(regulons.gene_orders(links, run.settings.regulons.order_genes_by))
 
 
 @shared
 def selected_links(run: Run) -> DataFrame:
     if run.settings.regulons.importance == "learned":
-        links = peak_importances(run)
+        links = narrowed(peak_importances(run))
     else:
-        links = regulons.squared_rho_importance(peak_correlations(run))
+        links = regulons.squared_rho_importance(narrowed(peak_correlations(run)))
     return materialize(regulons.select_links(links, run.settings.regulons))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from regweave.execution import materialize
+from regweave.execution import materialize, materialize_narrowly, narrowed
 from regweave.operators import accessibility as atac
 from regweave.operators import expression as rna
 from regweave.operators import networks, pairing
@@ -30,7 +30,7 @@ def atac_entries(run: Run) -> DataFrame:
 
 @shared
 def atac_inventory(run: Run) -> DataFrame:
-    return materialize(atac.inventory(run.tables.read("atac_counts")))
+    return materialize_narrowly(atac.inventory(run.tables.read("atac_counts")))
 
 
 @shared
@@ -41,7 +41,7 @@ def peak_names(run: Run) -> DataFrame:
 
 @shared
 def unusable_peaks(run: Run) -> DataFrame:
-    return materialize(atac.unusable_peaks(peak_names(run), genome.bed_records(run, "blacklist")))
+    return materialize(atac.unusable_peaks(narrowed(peak_names(run)), genome.blacklist(run)))
 
 
 @shared
@@ -92,7 +92,7 @@ def entries_to_pair(run: Run) -> tuple[DataFrame, DataFrame]:
 
 @shared
 def cell_coverage(run: Run) -> DataFrame:
-    return materialize(pairing.cell_coverage(*entries_to_pair(run)))
+    return materialize_narrowly(pairing.cell_coverage(*entries_to_pair(run)))
 
 
 @product(*PAIRING)
@@ -124,7 +124,8 @@ def peak_matrix(run: Run) -> CellMatrix:
 def samples(run: Run) -> DataFrame:
     """Every sample that has a row in either raw matrix."""
     genes, peaks = run.tables.read("rna_counts"), atac_inventory(run)
-    return materialize(genes.select("sample_id").union(peaks.select("sample_id")).distinct())
+    named = genes.select("sample_id").union(peaks.select("sample_id"))
+    return materialize_narrowly(named.distinct())
 
 
 @product("atac_counts", "rna_counts", "cell_annotations")

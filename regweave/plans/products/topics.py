@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from regweave.execution import materialize
 from regweave.functions.regions import coordinates
 from regweave.operators.matrices import CELL
+from regweave.operators.ordering import largest_group
 from regweave.operators.topics import blocks, labels, model, quality, thresholds
 from regweave.plans.products import matrices
 from regweave.plans.run import Run, product, shared
@@ -71,7 +72,8 @@ def label_weights(run: Run, axis: str) -> DataFrame:
 
 @shared
 def top_peaks(run: Run, weights: Weights) -> DataFrame:
-    return thresholds.top_items(weights(run, "peak"), run.settings.topics.top_peaks)
+    bound = largest_group(topic_model(run), ["sample_id"]) if weights is learned_weights else None
+    return thresholds.top_items(weights(run, "peak"), run.settings.topics.top_peaks, bound)
 
 
 @shared

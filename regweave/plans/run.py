@@ -190,7 +190,8 @@ class Run:
             tag = "" if self._has_stale_input else tag
         folders = folders or self._folders(name, rows)
         options = {"states": self.settled(states), "keeping": keeping} if folders else {}
-        return self.write(stored_name, rows, partition_by=folders, tag=tag, **options).read()
+        options |= {"partition_by": folders, "tag": tag, "counting": True}
+        return self.write(stored_name, rows, **options).read()
 
     def _is_current(self, version: Version, inputs: Sequence[str]) -> bool:
         return bool(version.samples) and version.sample_states == self.sample_states(*inputs)

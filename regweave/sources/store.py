@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType, StructType
 
 from regweave.errors import MissingInputError
 from regweave.execution import DEFAULT_TASK_BYTES, distribute, file_bytes, task_count
+from regweave.figures import N_ROWS, Witness, with_rows
 from regweave.filesystem import PLAIN_FILES, FileSystem
 from regweave.functions.text import from_path_segment, to_path_segment
 from regweave.operators.ordering import split_off_large_groups
@@ -57,6 +58,7 @@ class Version:
     """One finished write. ``tag`` is whatever its writer wanted to remember about it.
 
     ``samples`` gives for each sample id its state and the version folder that holds its rows.
+    ``n_rows`` is known if they were counted on their way, and none are kept from other versions.
     """
 
     spark: SparkSession
@@ -69,6 +71,7 @@ class Version:
     samples: Mapping[str, Sequence[str]] = field(default_factory=dict)
     bucket_by: Sequence[str] = ()
     n_buckets: int = 0
+    n_rows: int | None = None
 
     @property
     def sample_states(self) -> dict[int, str]:
@@ -83,7 +86,7 @@ class Version:
             kept[folder].append(sample)
         kept.pop(own, None)
         older = (of_samples(self._load(f"{parent}/{name}"), kept[name]) for name in sorted(kept))
-        return reduce(DataFrame.union, older, self._load(self.path))
+        return with_rows(reduce(DataFrame.union, older, self._load(self.path)), self.n_rows)
 
     def _read_buckets(self) -> DataFrame:
         keys = ", ".join(self.bucket_by)
@@ -126,6 +129,7 @@ class Store:
         tag: str = "",
         states: Mapping[int, str] | None = None,
         keeping: Version | None = None,
+        counting: bool = False,
     ) -> Version:
         """Write a new version of ``name``, with a folder per value of ``partition_by``.
 
@@ -136,6 +140,9 @@ class Store:
 
         ``states`` are remembered for each sample. Samples that have the same state in ``keeping``
         stay where that version has them, and ``frame`` must hold only the others.
+
+        ``counting`` records the number of rows of an unsorted result, which spares its readers
+        the jobs that would measure it.
         """
         schema = frame.schema
         if number is None:
@@ -163,6 +170,10 @@ class Store:
         if bucket_by:
             details |= {"bucket_by": list(bucket_by), "n_buckets": task_count(frame)}
             _write_buckets(frame, self._files.qualified(path), bucket_by, details["n_buckets"])
+        elif counting and not sort_by and not keeping:
+            witness = Witness()
+            witness.watch(frame).write.save(path, partitionBy=list(partition_by) or None, **layout)
+            details["n_rows"] = witness.values().get(N_ROWS)
         else:
             frame.write.save(path, partitionBy=list(partition_by) or None, **layout)
         marker = json.dumps({"schema": schema.jsonValue(), **details})

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regweave.errors import MissingInputError
+from regweave.execution import file_bytes
 from regweave.filesystem import FileSystem
 
 ENOUGH_SPLITS = 4
+ONE_SPLIT_BYTES = 1 << 20
 
 SCHEMAS = {
     "atac_counts": (
@@ -108,6 +110,12 @@ class Tables:
             return table.repartition(cores, *spread_by)
         return table
 
+    def read_narrowly(self, name: str) -> DataFrame:
+        """A table of annotations. If it is tiny, one task groups and sorts it without a shuffle."""
+        table = self.read(name)
+        is_tiny = name not in self._given and file_bytes(table) <= ONE_SPLIT_BYTES
+        return table.coalesce(1) if is_tiny else table
+
     def read_with_extras(self, name: str) -> DataFrame:
         """A table with whatever columns its files have beyond the declared ones."""
         if name in self._given:
@@ -124,7 +132,7 @@ class Tables:
     def read_if_present(self, name: str) -> DataFrame:
         """An optional table, without rows if it doesn't exist."""
         if self.has(name):
-            return self.read(name)
+            return self.read_narrowly(name)
         return self.spark.createDataFrame([], SCHEMAS[name])
 
     def require(self, names: Iterable[str]) -> None:

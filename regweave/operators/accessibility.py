@@ -45,7 +45,7 @@ def cancelled_cells(counts: DataFrame, listed: DataFrame) -> DataFrame:
     Only cells ``listed`` by :func:`inventory` are added up, which spares the rest a second shuffle.
     """
     signed = materialize(listed.where("barcode IS NOT NULL").select(*CELL).distinct())
-    entries = numeric_entries(counts.join(signed, CELL, "left_semi"))
+    entries = numeric_entries(counts.join(signed, CELL, "left_semi").repartition(*CELL))
     totals = entries.groupBy(*CELL).agg(F.expr("sum(fragments) AS total"))
     return totals.where("NOT total > 0").select(*CELL)
 

@@ -13,12 +13,20 @@ from regweave.functions.statistics import (
 )
 from regweave.functions.text import shuffle_key
 from regweave.operators.databases import ENTRY, ScoreDatabase
-from regweave.operators.ordering import colocate, largest, running
+from regweave.operators.ordering import (
+    colocate,
+    fits_one_task,
+    largest_group,
+    running,
+    with_group_values,
+)
 from regweave.operators.region_sets import folder_keys, set_keys
 from regweave.operators.sampling import draw
 from regweave.operators.tiling import Axis, grid
 from regweave.settings import ContrastSettings
 
+GROUP_SIZES = {"n_fg": "count_if(is_fg)", "n_bg": "count_if(NOT is_fg)"}
+
 
 def backgrounds(foreground: DataFrame, promoters: DataFrame, size: int, seed: int) -> DataFrame:
     """Each set's ``plain`` and ``balanced`` background, drawn from the rest of its folder.
@@ -62,10 +70,12 @@ def backgrounds(foreground: DataFrame, promoters: DataFrame, size: int, seed: in
 
 
 def contrast_groups(foreground: DataFrame, background: DataFrame) -> DataFrame:
-    """The regions of every set that has a background, and whether each ``is_fg``."""
+    """The regions of every set and of its background, and whether each ``is_fg``.
+
+    A set without a background has no contrast, and is in none of the results below.
+    """
     keys = set_keys(foreground)
-    own = foreground.join(background.select(*keys).distinct(), keys, "left_semi")
-    return own.selectExpr(*keys, "target", "true AS is_fg").union(
+    return foreground.selectExpr(*keys, "target", "true AS is_fg").union(
         background.selectExpr(*keys, "target", "false AS is_fg")
     )
 
@@ -75,18 +85,20 @@ def fold_changes(groups: DataFrame, database: ScoreDatabase, sparse: bool = Fals
 
     ``sparse`` leaves out the pairs without any stored score, whose ``log2fc`` is 0.
     """
-    keys = set_keys(groups)
-    sizes, bound = _group_sizes(groups)
+    keys, bound = set_keys(groups), _most_regions(groups, database)
     sums = (
-        colocate(groups, keys, bound)
+        with_group_values(colocate(groups, keys, bound), keys, bound, **GROUP_SIZES)
+        .where("n_bg > 0")
         .join(database.entries, "target")
-        .groupBy(*keys, "feature")
+        .groupBy(*keys, "feature", *GROUP_SIZES)
         .agg(
             F.expr("sum(if(is_fg, double(score), 0)) AS sum_fg"),
             F.expr("sum(if(is_fg, 0, double(score))) AS sum_bg"),
         )
     )
-    return _with_means(sums.join(sizes, keys) if sparse else _for_all_pairs(sizes, database, sums))
+    if not sparse:
+        sums = _for_all_pairs(groups, database, sums.drop(*GROUP_SIZES))
+    return _with_means(sums)
 
 
 def rank_sum_tests(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
@@ -95,9 +107,8 @@ def rank_sum_tests(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
     Only stored scores are sorted. The zeros form one block of ties, whose size and place follow
     from the counts.
     """
-    keys = set_keys(groups)
+    keys, bound = set_keys(groups), _most_regions(groups, database)
     pair = [*keys, "feature"]
-    sizes, bound = _group_sizes(groups)
     levels = (
         colocate(groups, keys, bound)
         .join(database.entries.where("score != 0"), "target")
@@ -120,7 +131,7 @@ def rank_sum_tests(groups: DataFrame, database: ScoreDatabase) -> DataFrame:
     )
     z = rank_sum_z("negative", "positive_fg")
     return (
-        _with_means(_for_all_pairs(sizes, database, sums))
+        _with_means(_for_all_pairs(groups, database, sums))
         .selectExpr(*pair, "n_fg", "n_bg", "mean_fg", "mean_bg", "log2fc", f"{z} AS z")
         .withColumn("p_value", two_sided_normal_p("z"))
         .withColumn("adjusted_p", benjamini_hochberg("p_value", keys))
@@ -144,19 +155,15 @@ def hits(foreground: DataFrame, motifs: DataFrame, entries: DataFrame, above: fl
     return scoring.join(motifs, [*keys, "feature"], "left_semi").select(*keys, *ENTRY, "score")
 
 
-def _group_sizes(groups: DataFrame) -> tuple[DataFrame, int]:
-    """Each set's ``n_fg`` and ``n_bg``, and the most regions that any set has in all."""
-    sizes = materialize(
-        groups.groupBy(*set_keys(groups)).agg(
-            F.expr("count_if(is_fg) AS n_fg"), F.expr("count_if(NOT is_fg) AS n_bg")
-        ),
-        observing=["max(n_fg + n_bg)"],
-    )
-    return sizes, largest(sizes, "n_fg + n_bg")
+def _most_regions(groups: DataFrame, database: ScoreDatabase) -> int:
+    """A bound on a set's regions with its background. Only a large database needs a count."""
+    keys, bound = set_keys(groups), database.n_targets
+    return bound if fits_one_task(groups, keys, bound) else largest_group(groups, keys)
 
 
-def _for_all_pairs(sizes: DataFrame, database: ScoreDatabase, sums: DataFrame) -> DataFrame:
-    keys = set_keys(sizes)
+def _for_all_pairs(groups: DataFrame, database: ScoreDatabase, sums: DataFrame) -> DataFrame:
+    keys, counts = set_keys(groups), (F.expr(sql).alias(name) for name, sql in GROUP_SIZES.items())
+    sizes = materialize(groups.groupBy(*keys).agg(*counts).where("n_bg > 0"))
     pairs = grid(Axis(sizes, keys), database.feature_axis)
     return pairs.join(sums, [*keys, "feature"], "left").fillna(0)
 

@@ -14,7 +14,7 @@ from regweave.execution import materialize_narrowly
 from regweave.operators.dense_blocks import LINK, block_products
 from regweave.operators.joins import with_sums
 from regweave.operators.matrices import CELL, FEATURE, CellMatrix, feature_moments
-from regweave.operators.ordering import running
+from regweave.operators.ordering import running, with_group_values
 from regweave.operators.tiling import Axis, grid
 
 CELLS_PER_BLOCK = 2048
@@ -54,19 +54,17 @@ def as_ranks(matrix: CellMatrix) -> CellMatrix:
     The shift leaves correlations as they are and keeps the matrix sparse, so Pearson's
     correlation of two such matrices is Spearman's of the originals.
     """
+    bound = matrix.most_stored
+    counted = with_group_values(matrix.levels, FEATURE, bound, n_stored="sum(tied)")
     outwards = running(
-        matrix.levels.selectExpr(*FEATURE, "value", "tied", "value > 0 AS is_positive"),
+        counted.selectExpr("*", "value > 0 AS is_positive"),
         [*FEATURE, "is_positive"],
         [F.expr("abs(value)")],
-        matrix.most_stored,
+        bound,
         nearer=("sum", "tied"),
     )
-    from_zero = "sign(value) * ((n_cells - n_stored + tied) / 2 + nearer)"
-    ranks = materialize_narrowly(
-        outwards.join(matrix.features, FEATURE).selectExpr(
-            *FEATURE, "n_cells", "value", "tied", f"{from_zero} AS rank"
-        )
-    )
+    rank = "sign(value) * ((n_cells - n_stored + tied) / 2 + nearer) AS rank"
+    ranks = materialize_narrowly(outwards.selectExpr(*FEATURE, "n_cells", "value", "tied", rank))
     entries = matrix.entries.join(ranks, [*FEATURE, "value"])
     levels = ranks.selectExpr(*FEATURE, "rank AS value", "tied", "n_cells")
     return replace(

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import distribute, materialize, ship_with_tasks
+from regweave.execution import distribute, ship_with_tasks
 from regweave.operators.arrays import positions, repeated_key, rows_where, sorted_labels
-from regweave.operators.joins import salted_join
+from regweave.operators.joins import Layout
 from regweave.operators.matrices import CellMatrix
 
 ship_with_tasks(__name__)
@@ -35,10 +35,10 @@ def block_products(
         F.expr(f"int(ceil(greatest({by_cells}, {by_values}))) AS n_blocks"),
         F.expr(f"int(ceil(count_if(is_target) / {targets_per_batch})) AS n_batches"),
     )
-    plan = materialize(plan.where("n_batches > 0"))
+    layout = Layout(plan.where("n_batches > 0"), ["sample_id"])
     entries = _both(predictors.entries, targets.entries)
     own_batch = "array(int(pmod(xxhash64(feature), n_batches)))"
-    tasks = salted_join(entries, plan, "sample_id", F.col("barcode"), "64").selectExpr(
+    tasks = layout.add_to(entries, F.col("barcode")).selectExpr(
         *entries.columns,
         "int(pmod(xxhash64(barcode), n_blocks)) AS block",
         f"explode(if(is_target, {own_batch}, sequence(0, n_batches - 1))) AS batch",

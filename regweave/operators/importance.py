@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import apply_to_cogroups, distribute, materialize, narrowed, ship_with_tasks
-from regweave.figures import measure
+from regweave.figures import known_rows
 from regweave.operators.arrays import (
     as_one_list,
     positions,
@@ -29,9 +29,9 @@ from regweave.operators.arrays import (
     sorted_labels,
 )
 from regweave.operators.dense_blocks import LINK, TASK, marked_pairs
-from regweave.operators.joins import joining, with_sums
+from regweave.operators.joins import Layout, with_sums
 from regweave.operators.matrices import FEATURE, CellMatrix
-from regweave.operators.ordering import colocate, running
+from regweave.operators.ordering import colocate, running, with_group_values
 from regweave.operators.rounds import from_bytes, to_bytes
 from regweave.operators.tree_rounds import LANE, grow_in_rounds
 from regweave.operators.trees import Bins, Ensemble, Growth, fit
@@ -58,7 +58,6 @@ CODED = (
     "sample_id bigint, block int, panel int, n_blocks int, n_batches int, "
     "predictors array<string>, outline binary, packed binary"
 )
-MOST_BLOCKS = "max(n_blocks)"
 
 # What a row of a task stands for. A cell is known by its lot, a hash of its barcode.
 ENTRY, CUT, ROSTER, MEAN, DEVIATION, CANDIDATE_LINK = range(6)
@@ -84,13 +83,16 @@ def with_importance(
     growth = Growth(**shape, seed=seed)
     own_links = None if all_linked else narrowed(links).select(*LINK)
     plan = _plan(predictors if all_linked else None, targets, settings.cells_per_block)
-    join_plan = joining(plan, "64")
 
     def planned(rows: DataFrame) -> DataFrame:
-        return join_plan(rows, "sample_id", F.struct(*rows.columns))
+        return plan.add_to(rows, F.struct(*rows.columns))
+
+    def by_sample(rows: DataFrame) -> DataFrame:
+        n_links = known_rows(links)
+        return rows if n_links is None else colocate(rows, ["sample_id"], 2 * n_links)
 
     coded = _coded_blocks(predictors, own_links, planned, settings.splits_per_predictor)
-    has_rounds = (measure(plan, MOST_BLOCKS) or 0) > 1
+    has_rounds = plan.most("n_blocks") > 1
     coded = materialize(coded) if has_rounds else coded
     batches = "explode(sequence(0, n_batches - 1))" if all_linked else "panel"
     needed = "if(n_blocks = 1, packed, outline) AS packed"
@@ -100,7 +102,7 @@ def with_importance(
     if has_rounds:
         models = _finished(materialize(models), coded, growth, all_linked)
     schema = "sample_id bigint, predictor string, target string, share double"
-    shared_out = with_sums(links, models.mapInArrow(_shares, schema), LINK, "share")
+    shared_out = with_sums(links, models.mapInArrow(_shares, schema), LINK, "share", by_sample)
     return shared_out.selectExpr(*links.columns, "round(share, 12) AS importance")
 
 
@@ -111,21 +113,22 @@ def candidate_cuts(matrix: CellMatrix, most: int) -> DataFrame:
     sample, into ``most`` parts, or each from the next if there are no more than that.
     """
     bound = matrix.most_stored
-    levels = colocate(matrix.levels.drop("n_cells"), FEATURE, bound)
-    totals = levels.groupBy(*FEATURE).agg(
-        F.expr("count(*) AS n_levels"),
-        F.expr("sum(tied) AS n"),
-        F.expr("max(if(value < 0, value, NULL)) AS last_negative"),
+    levels = with_group_values(
+        matrix.levels,
+        FEATURE,
+        bound,
+        n_levels="count(*)",
+        n="sum(tied)",
+        last_negative="max(if(value < 0, value, NULL))",
     )
     placed = running(levels, FEATURE, ["value"], bound, below=("sum", "tied"))
     at_quantile = f"(below + tied) * {most} DIV n > below * {most} DIV n"
     cuts = f"value = last_negative OR below + tied < n AND (n_levels <= {most} OR {at_quantile})"
     values = f"array_compact(array(if({cuts}, value, NULL), if(below = 0, 0D, NULL)))"
-    described = placed.join(totals.hint("merge"), FEATURE)
-    return described.selectExpr(*FEATURE, f"explode({values}) AS value")
+    return placed.selectExpr(*FEATURE, f"explode({values}) AS value")
 
 
-def _plan(shared: CellMatrix | None, targets: CellMatrix, cells_per_block: int) -> DataFrame:
+def _plan(shared: CellMatrix | None, targets: CellMatrix, cells_per_block: int) -> Layout:
     """Each sample's ``n_blocks`` and ``n_batches``."""
     features = targets.features.selectExpr("*", "true AS is_target")
     if shared is not None:
@@ -140,7 +143,7 @@ def _plan(shared: CellMatrix | None, targets: CellMatrix, cells_per_block: int)
         F.expr(f"int(ceil(greatest({', '.join(needs)}))) AS n_blocks"),
         F.expr(f"int(ceil(count_if(is_target) / {per_batch})) AS n_batches"),
     )
-    return materialize(plan.where("n_batches > 0"), observing=[MOST_BLOCKS])
+    return Layout(plan.where("n_batches > 0"), ["sample_id"])
 
 
 def _batch_of(gene: str) -> str:

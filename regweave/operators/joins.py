@@ -19,6 +19,7 @@ HOT_KEY_SETTING = "spark.regweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500
 MOST_HOT_KEYS = 1000
 MOST_IDS_IN_A_FILTER = 1000
+MOST_KEYS_IN_A_MAP = 128
 
 
 def total_bytes(row_bytes: str) -> str:
@@ -69,6 +70,44 @@ def salted_join(
     return joining(table, row_bytes)(rows, key, spread, how)
 
 
+class Layout:
+    """Small whole numbers per key, such as how many blocks and batches each sample is cut into.
+
+    Those of a few numeric keys become constants of the query, so that no user of them needs a
+    join. Otherwise the ``table`` is stored, and joined by :func:`joining`.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self._keys, self._names = list(keys), [name for name in table.columns if name not in keys]
+        is_numeric = [kind for _, kind in table.select(*keys).dtypes] == ["bigint"]
+        listed = table.take(MOST_KEYS_IN_A_MAP + 1) if is_numeric else []
+        self._listed = listed if len(listed) <= MOST_KEYS_IN_A_MAP else []
+        if not self._listed:
+            self._stored = materialize(table, observing=[f"max({name})" for name in self._names])
+            self._join = joining(self._stored, "128")
+
+    def most(self, name: str) -> int:
+        """The greatest of these numbers, or 0 without keys."""
+        if self._listed:
+            return max(row[name] for row in self._listed)
+        return measure(self._stored, f"max({name})") or 0
+
+    def add_to(self, rows: DataFrame, spread: Column) -> DataFrame:
+        """The ``rows`` of known keys with their numbers. ``spread`` splits hot keys, if need be."""
+        if not self._listed:
+            return self._join(rows, self._keys, spread)
+        (key,) = self._keys
+
+        def number(name: str) -> str:
+            if len({row[name] for row in self._listed}) == 1:
+                return f"{self.most(name)} AS {name}"
+            pairs = ", ".join(f"{row[key]}L, {row[name]}" for row in self._listed)
+            return f"map({pairs})[{key}] AS {name}"
+
+        known = ", ".join(f"{row[key]}L" for row in self._listed)
+        return rows.where(f"{key} IN ({known})").selectExpr("*", *map(number, self._names))
+
+
 def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that match ``ids``, which is one column.
 
@@ -81,14 +120,21 @@ def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(ids, column, "left_semi").select(*rows.columns)
 
 
-def with_sums(rows: DataFrame, parts: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+def with_sums(
+    rows: DataFrame,
+    parts: DataFrame,
+    keys: Sequence[str],
+    amount: str,
+    arrange: Callable[[DataFrame], DataFrame] = lambda both: both,
+) -> DataFrame:
     """Add to ``rows``, one per key, the sum of the column ``amount`` of its ``parts``, or 0.
 
     This is one aggregation over both. Summing first and joining would shuffle twice and sort.
+    ``arrange`` may partition both by some of the keys, so that later steps share that shuffle.
     """
     marked = rows.selectExpr("*", "true AS _is_row")
     carried = (F.first(name, True).alias(name) for name in marked.columns if name not in keys)
-    both = marked.unionByName(parts.select(*keys, amount), allowMissingColumns=True)
+    both = arrange(marked.unionByName(parts.select(*keys, amount), allowMissingColumns=True))
     merged = both.groupBy(*keys).agg(F.expr(f"nvl(sum({amount}), 0) AS {amount}"), *carried)
     return merged.where("_is_row").select(*rows.columns, amount)
 

@@ -175,6 +175,18 @@ def running(
     return partial.selectExpr(*frame.columns, *merged)
 
 
+def with_group_values(
+    frame: DataFrame, keys: Sequence[str], bound: int | None = None, **aggregates: str
+) -> DataFrame:
+    """Add SQL ``aggregates`` over each row's whole group, named by their keywords."""
+    if fits_one_task(frame, keys, bound):
+        group = f"OVER (PARTITION BY {', '.join(keys)})"
+        return frame.selectExpr("*", *(f"{sql} {group} {name}" for name, sql in aggregates.items()))
+    stored, calls = materialize(frame), (f"{sql} AS {name}" for name, sql in aggregates.items())
+    join = joining(materialize(stored.groupBy(*keys).agg(*map(F.expr, calls))), "256")
+    return join(stored, keys, F.struct(*frame.columns)).select(*frame.columns, *aggregates)
+
+
 def count_smaller(
     frame: DataFrame, keys: Sequence[str], value: str, name: str, bound: int | None = None
 ) -> DataFrame:

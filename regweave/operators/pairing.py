@@ -90,7 +90,7 @@ def cell_coverage(rna: DataFrame, atac: DataFrame) -> DataFrame:
 def pairing_report(coverage: DataFrame, samples: DataFrame) -> DataFrame:
     """Paired and unpaired cells of each of ``samples``, and a ``status`` that names any lack."""
     counts = (
-        samples.join(coverage, "sample_id", "left")
+        coverage.unionByName(samples, allowMissingColumns=True)
         .groupBy("sample_id")
         .agg(
             F.expr("count_if(is_paired) AS n_paired"),

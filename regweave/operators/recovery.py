@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
-from regweave.operators.ordering import colocate, number_rows, running
+from regweave.operators.joins import with_sums
+from regweave.operators.ordering import colocate, number_rows, running, with_group_values
 from regweave.operators.region_sets import set_keys
 from regweave.operators.tiling import Axis, grid
 
@@ -35,24 +36,16 @@ def areas(members: DataFrame, recovered: DataFrame, features: Axis, cutoff: int)
     """For every set and feature, the ``auc`` and its standard score ``nes`` within the set."""
     keys = set_keys(members)
     sets = materialize(members.groupBy(*keys).agg(F.expr("count(*) AS n_members")))
-    found = (
-        recovered.where(f"rank < {cutoff}")
-        .groupBy(*keys, "feature")
-        .agg(F.expr(f"sum({cutoff} - rank) AS area"))
-    )
+    found = recovered.where(f"rank < {cutoff}").selectExpr("*", f"{cutoff} - rank AS area")
     in_set = f"OVER (PARTITION BY {', '.join(keys)})"
     standardized = f"round((area - avg(area) {in_set}) / stddev_pop(area) {in_set}, 9)"
-    return (
-        grid(Axis(sets, keys), features)
-        .join(found, [*keys, "feature"], "left")
-        .fillna(0, ["area"])
-        .selectExpr(
-            *keys,
-            "feature",
-            "n_members",
-            f"area / ({cutoff} * n_members) AS auc",
-            f"if(min(area) {in_set} < max(area) {in_set}, {standardized}, NULL) AS nes",
-        )
+    summed = with_sums(grid(Axis(sets, keys), features), found, [*keys, "feature"], "area")
+    return summed.selectExpr(
+        *keys,
+        "feature",
+        "n_members",
+        f"area / ({cutoff} * n_members) AS auc",
+        f"if(min(area) {in_set} < max(area) {in_set}, {standardized}, NULL) AS nes",
     )
 
 
@@ -79,16 +72,13 @@ def curve_steps(recovered: DataFrame, n_features: int, depth: int) -> DataFrame:
     )
 
 
-def leading_edges(steps: DataFrame, enriched: DataFrame) -> DataFrame:
-    """The members up to ``rank_at_max``, where an enriched curve is furthest above the bar."""
+def leading_edges(steps: DataFrame, enriched: DataFrame, depth: int) -> DataFrame:
+    """The members up to ``rank_at_max``, where an enriched curve is furthest above the bar.
+
+    A curve has at most ``depth`` steps, and they already lie together.
+    """
     curve = [*set_keys(steps), "feature"]
-    summits = materialize(
-        steps.join(enriched, curve, "left_semi")
-        .groupBy(*curve)
-        .agg(F.expr("max_by(rank, struct(rint((recovery - bar) * 1e9), -rank)) AS rank_at_max"))
-    )
-    return (
-        steps.join(summits, curve)
-        .where("rank <= rank_at_max")
-        .select(*curve, "target", "rank", "rank_at_max")
-    )
+    summit = "max_by(rank, struct(rint((recovery - bar) * 1e9), -rank))"
+    chosen = steps.join(enriched, curve, "left_semi")
+    marked = with_group_values(chosen, curve, depth, rank_at_max=summit)
+    return marked.where("rank <= rank_at_max").select(*curve, "target", "rank", "rank_at_max")

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import apply_to_cogroups, distribute_alike, materialize
+from regweave.execution import apply_to_cogroups, distribute_alike
 from regweave.figures import measure
-from regweave.operators.joins import joining
+from regweave.operators.joins import Layout
 
 TILE = ("_left_band", "_right_band")
 
@@ -78,8 +78,8 @@ def _tiles(left: Axis, right: Axis, keys: Sequence[str]) -> tuple[DataFrame, Dat
 def _band_counting(left: Axis, right: Axis, keys: Sequence[str]) -> Callable[..., DataFrame]:
     """``counted(frame, ids)``, which adds both sides' numbers of bands to the rows of each key."""
     if keys:
-        join_bands = joining(_bands_per_key(left, right, keys), "128")
-        return lambda frame, ids: join_bands(frame, list(keys), F.struct(*ids))
+        bands = _bands_per_key(left, right, keys)
+        return lambda frame, ids: bands.add_to(frame, F.struct(*ids))
     counts = [f"{_bands(axis)} AS {name}s" for axis, name in zip((left, right), TILE)]
     return lambda frame, ids: frame.selectExpr("*", *counts)
 
@@ -102,7 +102,7 @@ def _bands(axis: Axis) -> int:
     return max(1, -(-size // axis.band))
 
 
-def _bands_per_key(left: Axis, right: Axis, keys: Sequence[str]) -> DataFrame:
+def _bands_per_key(left: Axis, right: Axis, keys: Sequence[str]) -> Layout:
     sides = left.frame.selectExpr(*keys, "true AS is_left").union(
         right.frame.selectExpr(*keys, "false AS is_left")
     )
@@ -110,4 +110,4 @@ def _bands_per_key(left: Axis, right: Axis, keys: Sequence[str]) -> DataFrame:
         F.expr(f"int(ceil(count_if(is_left) / {left.band})) AS _left_bands"),
         F.expr(f"int(ceil(count_if(NOT is_left) / {right.band})) AS _right_bands"),
     )
-    return materialize(bands.where("_left_bands > 0 AND _right_bands > 0"))
+    return Layout(bands.where("_left_bands > 0 AND _right_bands > 0"), keys)

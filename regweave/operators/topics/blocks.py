@@ -31,16 +31,20 @@ DENSE_FROM = 0.03
 VALUES_AT_ONCE = 1 << 20
 
 
-def cell_blocks(open_entries: DataFrame, entries_per_block: int) -> DataFrame:
+def cell_blocks(
+    open_entries: DataFrame, entries_per_block: int, bound: int | None = None
+) -> DataFrame:
     """One row per block of about that many entries, as numbers into its own lists of names.
 
     Models pass over the data many times; in this form a pass moves eight bytes per entry.
+    Samples aren't counted if a known ``bound`` on their entries says that each is one block.
     """
-    sizes = open_entries.groupBy("sample_id").agg(
-        F.expr(f"int(ceil(count(*) / {entries_per_block})) AS n_blocks")
-    )
-    large = materialize(sizes.where("n_blocks > 1"))
-    counted = salted_join(open_entries, large, "sample_id", F.col("barcode"), "64", "left")
+    if bound is not None and bound <= entries_per_block:
+        counted = open_entries.selectExpr("*", "1 AS n_blocks")
+    else:
+        n_blocks = F.expr(f"int(ceil(count(*) / {entries_per_block})) AS n_blocks")
+        large = materialize(open_entries.groupBy("sample_id").agg(n_blocks).where("n_blocks > 1"))
+        counted = salted_join(open_entries, large, "sample_id", F.col("barcode"), "64", "left")
     block = "int(pmod(xxhash64(barcode), n_blocks)) AS block"
     placed = counted.fillna(1, ["n_blocks"]).selectExpr("*", block)
     schema = (

@@ -66,7 +66,7 @@ def recovery_areas(run: Run) -> DataFrame:
 @shared
 def recovery_steps(run: Run) -> DataFrame:
     recovered, n_motifs = recovered_members(run), databases.home_database(run).n_features
-    return materialize(recovery.curve_steps(recovered, n_motifs, ranking_depths(run)[1]))
+    return recovery.curve_steps(recovered, n_motifs, ranking_depths(run)[1])
 
 
 @shared
@@ -76,7 +76,8 @@ def ranking_motifs(run: Run) -> DataFrame:
 
 @product()
 def ranking_hits(run: Run) -> DataFrame:
-    return recovery.leading_edges(*run.together(recovery_steps, ranking_motifs))
+    steps, motifs = run.together(recovery_steps, ranking_motifs)
+    return recovery.leading_edges(steps, motifs, ranking_depths(run)[1])
 
 
 @product()
@@ -110,7 +111,7 @@ def backgrounds(run: Run) -> DataFrame:
 def contrast_groups(run: Run) -> DataFrame:
     mode = "balanced" if run.settings.contrast.balance_promoters else "plain"
     background = backgrounds(run).where(F.col("mode") == mode)
-    return materialize(contrast.contrast_groups(foreground(run), background))
+    return contrast.contrast_groups(foreground(run), background)
 
 
 @product()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from regweave.execution import materialize
+from regweave.execution import materialize, materialize_narrowly
 from regweave.functions.regions import gene_of_region
 from regweave.operators import genes, intervals
 from regweave.plans.run import Run, shared
@@ -45,10 +45,10 @@ def gene_regions(run: Run) -> DataFrame:
 
 @shared
 def start_sites(run: Run) -> DataFrame:
-    return genes.start_sites(run.tables.read_narrowly("gene_annotations"), chromosome_sizes(run))
+    transcripts = run.tables.read("gene_annotations")
+    return materialize_narrowly(genes.start_sites(transcripts, chromosome_sizes(run)))
 
 
 @shared
 def search_windows(run: Run) -> DataFrame:
-    windows = genes.search_windows(start_sites(run), chromosome_sizes(run), run.settings.search)
-    return materialize(windows)
+    return genes.search_windows(start_sites(run), chromosome_sizes(run), run.settings.search)

@@ -20,12 +20,12 @@ PAIRING = (*CLEANING, "rna_counts", "cell_annotations", "group_cells_by", "pairi
 @product("rna_counts")
 def expression(run: Run) -> DataFrame:
     renames = materialize(rna.repeated_name_renames(run.tables.read("rna_counts")))
-    return rna.expression_matrix(run.tables.read("rna_counts", spread_by=CELL), renames)
+    return rna.expression_matrix(run.tables.read("rna_counts", spread_by=["sample_id"]), renames)
 
 
 @shared
 def atac_entries(run: Run) -> DataFrame:
-    return atac.numeric_entries(run.tables.read("atac_counts", spread_by=CELL))
+    return atac.numeric_entries(run.tables.read("atac_counts", spread_by=["sample_id"]))
 
 
 @shared

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.execution import materialize
+from regweave.figures import known_rows
 from regweave.functions.regions import coordinates
 from regweave.operators.matrices import CELL
 from regweave.operators.ordering import largest_group
@@ -32,7 +33,8 @@ def open_entries(run: Run) -> DataFrame:
 
 @shared
 def cell_blocks(run: Run) -> DataFrame:
-    packed = blocks.cell_blocks(open_entries(run), run.settings.topics.entries_per_block)
+    bound = known_rows(matrices.accessibility(run))
+    packed = blocks.cell_blocks(open_entries(run), run.settings.topics.entries_per_block, bound)
     return materialize(packed, observing=[blocks.MOST_BLOCKS])
 
 

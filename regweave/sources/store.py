@@ -157,7 +157,7 @@ class Store:
                 frame = frame.unionByName(large.repartitionByRange(*order))
             frame = frame.sortWithinPartitions(*order)
         elif sort_by:
-            frame = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+            frame = frame.orderBy(*order)
         elif partition_by and states is not None and file_bytes(frame) < DEFAULT_TASK_BYTES:
             # Rebalancing would leave all the small files of a small product to one task.
             frame = distribute(frame, *partition_by)

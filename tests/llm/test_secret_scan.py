@@ -22,7 +22,7 @@ BASE_RULES = [
 
 def base_result(text):
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(BASE_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -45,6 +45,18 @@ def test_base_spans_match_brute_force(spark, tmp_path):
     assert rows(result, "n_assign", "n_access", "n_hex", "base_sha256") == expected
 
 
+def test_an_assignment_spans_its_whole_match_but_is_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 token = "{HEX}"', f"secret:{HEX}", f"passwd={HEX}", "password=abcde"]
+    docs = documents(spark, [(k, text, "en", f"owner{k}") for k, text in enumerate(texts)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(secrets_by_ownership(spark, str(tmp_path)), "doc_id", "spans", "n_example") == [
+        (0, "assign:2:39,hex:11:39", 2),
+        (1, "assign:0:35,hex:7:35", 2),
+        (2, "assign:0:35,hex:7:35", 2),
+        (3, "", 0),
+    ]
+
+
 def test_ownership_separates_examples_from_live_values(spark, as_if_large):
     found = [
         *((k, f"use {OWN} here", "ann", f"r{k}") for k in range(30)),

@@ -140,6 +140,16 @@ def test_feather_files_lose_nothing(spark, tmp_path, scores, kind, options):
         write_feather(scores, folder, "db", kind, **options)
 
 
+@pytest.mark.parametrize("kind", [SCORES, SCORES.transposed()], ids=["by motif", "by region"])
+def test_a_sparse_database_is_written_whole_with_each_target_once(spark, tmp_path, scores, kind):
+    axes = (scores.select(axis).distinct() for axis in ("feature", "target"))
+    folder, sparse = str(tmp_path / "db"), ScoreDatabase(scores.where("score != 0"), *axes)
+    assert write_feather(sparse, folder, "db", kind, values_per_file=10).count() == 4
+    found = read_feather(spark, folder)
+    assert rows(found, "feature", "target", "score") == ENTRIES
+    assert found.select("file_name", "target").distinct().count() == 7
+
+
 def test_an_old_feather_database_is_converted(store, tmp_path):
     name = "db.genes_vs_motifs.rankings"
     old = pa.table({"features": ["m2", "m1"], "b": [0, 1], "a": [1, 0]})

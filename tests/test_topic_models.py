@@ -99,6 +99,16 @@ def test_a_round_moves_only_the_peaks_that_each_task_has_open(spark, monkeypatch
     assert sum(len(share.counts) for share in sent) == (200 + 3) * 5 * 4
 
 
+@pytest.mark.parametrize("n_peaks, width", [(150, 1), (1200, 2)])
+def test_a_block_holds_its_entries_in_the_fewest_bytes(spark, n_peaks, width):
+    entries = entries_of(planted(n_peaks))
+    row = blocks.cell_blocks(spark.createDataFrame(entries, ENTRIES), 100_000).toArrow()
+    assert len(row["peak_numbers"][0].as_buffer()) == width * len(entries)
+    block = blocks.Block(row)
+    names = block.names["cell"].take(block.cells), block.names["peak"].take(block.peaks)
+    assert list(zip(*(own.to_pylist() for own in names))) == [entry[1:] for entry in entries]
+
+
 def test_a_sample_gets_the_same_model_in_any_company_and_order(spark):
     settings = replace(SETTINGS, entries_per_block=2500, blocks_per_task=2, iterations=4)
     own = entries_of(planted(150))

@@ -148,6 +148,23 @@ def test_a_forest_takes_a_round_per_level_at_any_block_size(matrices, links, mon
     assert [best[gene] for gene in ("follows a", "shuns b")] == ["a", "b"]
 
 
+@pytest.mark.parametrize(
+    "settings, all_linked", [(ForestSettings(trees=8), True), (BoostingSettings(trees=2), False)]
+)
+def test_a_sample_of_many_cells_grows_without_rounds(spark, monkeypatch, settings, all_linked):
+    monkeypatch.setattr(importance, "grow_in_rounds", lambda *_: pytest.fail("took rounds"))
+    cells = spark.range(0, 20_000, 1, 1).selectExpr("1L AS sample_id", "string(id) barcode", "id")
+
+    def matrix(values):
+        entries = cells.selectExpr(*CELL, f"explode(map({values})) AS (feature, value)")
+        return CellMatrix.of(entries.where("value != 0"), cells)
+
+    data = matrix("'cause', id % 3D, 'noise', id % 7D"), matrix("'gene', id % 3D * 2")
+    links = spark.createDataFrame([(1, "cause", "gene"), (1, "noise", "gene")], LINKS)
+    learned = importance.with_importance(links, *data, settings, 1, all_linked)
+    assert dict(rows(learned, "predictor", "importance"))["cause"] > 0.99
+
+
 def test_bootstrap_draws_are_independent_poisson_numbers():
     growth = trees.Growth(3, 2, 1.0, None, 1, seed=5, is_bagged=True)
     lots = np.random.default_rng(0).integers(-(2**63), 2**63, 50_000)

@@ -59,6 +59,15 @@ def test_rankings_shuffle_the_dense_matrix_once(spark, plan_of):
     assert tree[: tree.index("Generate")].count("Exchange") == 1
 
 
+def test_rankings_do_not_shuffle_the_hashes_that_break_ties(spark, plan_of, either_plan):
+    entries = spark.range(9).selectExpr("'m' AS feature", "string(id) AS target", "1F AS score")
+    plan = plan_of(full_rankings(ScoreDatabase.spanned_by(entries), 1))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan, re.MULTILINE)
+    columns = [set(re.findall(r"(\w+)#", own)) - {"_digit"} for own in shuffled]
+    dense = [own for own in columns if {"target", "score"} <= own]
+    assert dense and all(own == {"feature", "target", "score"} for own in dense)
+
+
 @pytest.mark.parametrize("n_levels", [40, 2], ids=["spread", "crowded"])
 def test_large_rankings_make_the_dense_matrix_once_and_sample_nothing(
     spark, plan_of, tiny_groups, n_levels

@@ -13,7 +13,7 @@ from regweave.operators.intervals import records_of_kind
 from regweave.operators.joins import BROADCAST_LIMIT_SETTING
 from regweave.operators.matrices import CellMatrix
 from regweave.operators.ordering import GROUP_LIMIT_SETTING
-from regweave.operators.rankings import full_rankings
+from regweave.operators.rankings import full_rankings, fuse_rankings
 from regweave.operators.tiling import Axis, grid
 from regweave.plans.products.scoring import track_database
 from regweave.plans.run import Run
@@ -86,6 +86,13 @@ def test_large_rankings_make_the_dense_matrix_once_and_sample_nothing(
     assert found == rows(full_rankings(database, 1))
 
 
+def test_fusion_makes_no_lists_of_ranks_before_its_shuffle(spark, plan_of):
+    columns = "string(id % 2) AS species", "'m' AS feature", "string(id DIV 2) AS target"
+    plan = plan_of(fuse_rankings(spark.range(8).selectExpr(*columns, "int(id DIV 2) AS rank")))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("Exchange") < steps.index("ObjectHashAggregate")
+
+
 def test_activity_is_computed_without_python(spark, plan_of):
     columns = "id % 2 AS sample_id", "string(id % 3) AS barcode", "string(id) AS feature"
     entries = spark.range(0, 9, 1, 1).selectExpr(*columns, "double(id + 1) AS value")

@@ -84,6 +84,19 @@ def test_each_sender_gets_the_totals_of_just_its_own_places(spark, monkeypatch,
     assert rows(rounds.all_reduce(sent, ["key"], 7, tasks=2)) == shares(totals)
 
 
+def test_rounds_take_tasks_by_their_crews_and_not_by_the_session(spark, monkeypatch):
+    taken = []
+
+    def held_in_place(fits, keys, tasks):
+        taken.append(tasks)
+        return rounds.held_in_place(fits, keys, tasks)
+
+    monkeypatch.setattr(model, "held_in_place", held_in_place)
+    entries = [(1, f"c{n}", peak) for n in range(100) for peak in ("a", "b")]
+    fit(spark, entries, [2], replace(SETTINGS, iterations=1, entries_per_block=25))
+    assert taken == [4]
+
+
 def test_a_round_moves_only_the_peaks_that_each_task_has_open(spark, monkeypatch):
     sent = []
 

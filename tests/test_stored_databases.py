@@ -4,6 +4,7 @@ from pyarrow import feather
 
 from regweave.errors import DataError, MissingInputError
 from regweave.functions.database_names import DatabaseType, Shard
+from regweave.operators.arrays import merged_labels
 from regweave.operators.databases import ScoreDatabase
 from regweave.plans import databases, scoring, sql, stored_databases
 from regweave.plans.run import Run
@@ -150,6 +151,13 @@ def test_a_sparse_database_is_written_whole_with_each_target_once(spark, tmp_pat
     assert found.select("file_name", "target").distinct().count() == 7
 
 
+def test_ids_are_merged_from_batches_without_being_spelled_out():
+    pieces = [["b", "é", "b"], [None], ["a", None, "b", "B"]]
+    labels, places = merged_labels([pa.array(own, "string").dictionary_encode() for own in pieces])
+    assert labels.to_pylist() == ["B", "a", "b", "é"]
+    assert [own.tolist() for own in places] == [[2, 3, 2], [-1], [1, -1, 2, 0]]
+
+
 def test_an_old_feather_database_is_converted(store, tmp_path):
     name = "db.genes_vs_motifs.rankings"
     old = pa.table({"features": ["m2", "m1"], "b": [0, 1], "a": [1, 0]})

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from regweave.operators import accessibility, bundles
+from regweave.operators import accessibility, bundles, expression
 from regweave.operators.joins import BROADCAST_LIMIT_SETTING
 from regweave.operators.matrices import CELL, PEAK
 from tests.support import rows
@@ -54,3 +54,13 @@ def test_a_large_table_is_joined_lot_by_lot(spark, counts, tiny_lots, keys, how)
     table = spark.createDataFrame(found, f"sample_id long, {keys[1]} string, more array<double>")
     joined = bundles.join_entries(counts, table.coalesce(1), keys, "80", how)
     assert rows(joined) == rows(counts.join(table, keys, how))
+
+
+def test_expression_is_shuffled_as_codes(counts, capsys):
+    lines = "ascii(peak) AS line_no", "peak AS gene", "try_cast(raw_value AS double) AS expr_value"
+    raw = counts.selectExpr(*CELL, *lines)
+    renames = raw.selectExpr("sample_id", "gene", "line_no", "gene AS unique_name").limit(0)
+    matrix = expression.expression_matrix(raw, renames)
+    assert all("gene_codes" in own for own in shuffled_columns(matrix, capsys))
+    expected = raw.drop("line_no").dropna(subset=["gene", "expr_value"]).distinct()
+    assert rows(matrix, *expected.columns) == rows(expected)

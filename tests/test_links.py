@@ -12,6 +12,7 @@ from regweave.execution import materialize
 from regweave.operators import (
     activity,
     correlation,
+    dense_blocks,
     importance,
     permutation,
     regulons,
@@ -117,6 +118,20 @@ def fractional(spark):
     return materialize(pairs), as_matrix(spark, x), as_matrix(spark, y)
 
 
+def test_rank_correlations_add_up_over_blocks_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(dense_blocks, "ENTRIES_PER_BLOCK", 60)
+    random = np.random.default_rng(3)
+    # Counts have few levels, which go to every block. Fractions are ranked beforehand.
+    peaks = pd.DataFrame(random.poisson(0.8, (90, 3)), columns=list("abc"), dtype=float)
+    genes = pd.DataFrame(random.normal(size=(90, 3)) * (peaks > 0).values, columns=list("xyz"))
+    pairs = ["ax", "ay", "az", "bz", "cx", "cz"]
+    links = spark.createDataFrame([(1, *pair) for pair in pairs], LINKS)
+    ranked = (correlation.as_ranks(as_matrix(spark, table)) for table in (peaks, genes))
+    found = rows(correlation.correlate_links(*ranked, links), "predictor", "target", "rho")
+    expected = [peaks[peak].rank().corr(genes[gene].rank()) for peak, gene in pairs]
+    assert [rho for *_, rho in found] == pytest.approx(expected, abs=1e-9)
+
+
 def test_cuts_reach_all_of_a_fractional_predictor(fractional):
     learned = importance.with_importance(*fractional, BoostingSettings(), 1)
     assert learned.where("predictor = 'true' AND target = 'upper'").first().importance > 0.9

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from regweave.operators import accessibility, bundles, expression
+from regweave.operators import accessibility, bundles, expression, pairing
 from regweave.operators.joins import BROADCAST_LIMIT_SETTING
 from regweave.operators.matrices import CELL, PEAK
 from tests.support import rows
@@ -64,3 +64,12 @@ def test_expression_is_shuffled_as_codes(counts, capsys):
     assert all("gene_codes" in own for own in shuffled_columns(matrix, capsys))
     expected = raw.drop("line_no").dropna(subset=["gene", "expr_value"]).distinct()
     assert rows(matrix, *expected.columns) == rows(expected)
+
+
+def test_metacells_are_averaged_lot_by_lot(spark, counts, tiny_lots, capsys):
+    entries = counts.dropna().selectExpr(*CELL, "peak feature", "double(ascii(barcode)) value")
+    groups = entries.selectExpr(*CELL, "'all' AS cell_group").distinct()
+    means = pairing.metacells(entries, entries, groups, 3, 1)
+    assert any("feature_codes" in own for own in shuffled_columns(means, capsys))
+    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    assert rows(means) == rows(pairing.metacells(entries, entries, groups, 3, 1))

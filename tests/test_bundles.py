@@ -5,9 +5,11 @@ import re
 
 import pytest
 
-from regweave.operators import accessibility, bundles, expression, pairing
+from regweave.execution import materialize
+from regweave.operators import accessibility, bundles, differential, expression, pairing
 from regweave.operators.joins import BROADCAST_LIMIT_SETTING
 from regweave.operators.matrices import CELL, PEAK
+from regweave.settings import DifferentialSettings
 from tests.support import rows
 
 
@@ -73,3 +75,14 @@ def test_metacells_are_averaged_lot_by_lot(spark, counts, tiny_lots, capsys):
     assert any("feature_codes" in own for own in shuffled_columns(means, capsys))
     spark.conf.unset(BROADCAST_LIMIT_SETTING)
     assert rows(means) == rows(pairing.metacells(entries, entries, groups, 3, 1))
+
+
+def test_cell_groups_are_compared_lot_by_lot(spark, counts, tiny_lots, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr(differential, "materialize", lambda a: stored.append(a) or materialize(a))
+    clean = counts.dropna().selectExpr(*CELL, "peak", "ascii(barcode) + 1D fragments").distinct()
+    groups = clean.selectExpr(*CELL, "string(barcode < 'd') AS cell_group").distinct()
+    found = rows(differential.group_tests(clean, groups, DifferentialSettings()))
+    assert any("peak_codes" in own for table in stored for own in shuffled_columns(table, capsys))
+    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    assert found and found == rows(differential.group_tests(clean, groups, DifferentialSettings()))

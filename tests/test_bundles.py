@@ -9,6 +9,7 @@ from regweave.execution import materialize
 from regweave.operators import accessibility, bundles, differential, expression, pairing
 from regweave.operators.joins import BROADCAST_LIMIT_SETTING
 from regweave.operators.matrices import CELL, PEAK
+from regweave.operators.topics.blocks import cell_blocks
 from regweave.settings import DifferentialSettings
 from tests.support import rows
 
@@ -86,3 +87,9 @@ def test_cell_groups_are_compared_lot_by_lot(spark, counts, tiny_lots, monkeypat
     assert any("peak_codes" in own for table in stored for own in shuffled_columns(table, capsys))
     spark.conf.unset(BROADCAST_LIMIT_SETTING)
     assert found and found == rows(differential.group_tests(clean, groups, DifferentialSettings()))
+
+
+def test_blocks_of_cells_are_gathered_as_codes(counts, capsys):
+    blocks = cell_blocks(counts.dropna().drop("raw_value"), 1000, bound=300)
+    (shuffled,) = shuffled_columns(blocks, capsys)
+    assert "peak_codes" in shuffled

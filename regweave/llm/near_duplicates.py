@@ -9,9 +9,9 @@
 4. In a larger group, whatever is not yet in its largest class is compared with the texts of all
    other blocks that share a sketch with it, two blocks to a task.
 
-A passage that crowds of texts hold gives them common sketches, which say nothing about the rest.
-A text with at least half its sketches outside such crowds relies on those, and meets only the
-crowds' hubs. Any other text is compared with all of its like in each crowd, however large.
+Every pair that shares a sketch is decided, however many others share it too. A passage that a crowd
+of texts holds makes many such pairs, most of them hopeless. So in a crowd, step 4 first runs on small
+bitmaps of the words, which prove most texts to have no partner. Only the rest travel as text.
 
 Tasks return only spanning links, never all pairs.
 """
@@ -27,7 +27,13 @@ from regweave.execution import distribute, materialize, materialize_narrowly, sh
 from regweave.figures import measure
 from regweave.llm.components import connected_components
 from regweave.llm.corpus import doc_id, document_key, keyed_rows, text_digest, whole_text
-from regweave.llm.order_minhash import OrderMinHash, sketch_texts, spanning_links
+from regweave.llm.order_minhash import (
+    OrderMinHash,
+    fewest_edits,
+    sketch_texts,
+    spanning_links,
+    word_bitmaps,
+)
 from regweave.operators.arrays import to_lists
 from regweave.operators.joins import broadcast_if_small, lookup
 
@@ -36,6 +42,7 @@ ship_with_tasks(__name__)
 BLOCK_BYTES = 1 << 20
 # Each text counts as this much longer, which bounds the number of texts in a block.
 TEXT_OVERHEAD = 2048
+BITMAP_WEIGHT = f"length(bitmap) + {TEXT_OVERHEAD}"
 COMPARED = ["group", "node", "n_words", "shared", "text"]
 
 
@@ -54,7 +61,7 @@ def near_duplicate_classes(
     first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, key, row)) AS first")
     texts = rows.groupBy("digest", "size", "n_words").agg(first, F.expr("count(*) AS copies"))
     texts = materialize(texts.withColumn("node", F.col("first.row")))
-    members = _members(docs, _candidate_groups(rows, texts, method), block_bytes)
+    members = _members(docs, _candidate_groups(rows, texts), block_bytes)
     classes = _verified_classes(members, method, block_bytes)
 
     linked = texts.join(broadcast_if_small(classes), "node", "left")
@@ -103,7 +110,7 @@ def _sketch(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _shared_sketches(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per text that shares any: its ``shares``, each a ``sketch``, its number and its holders."""
+    """Per text that shares any: its ``shares``, each a ``sketch`` and its ``number``."""
     sketches = rows.selectExpr("row AS node", "sketches")
     copied = materialize(texts.where("copies > 1").select("digest", "node", "copies"))
     copies = lookup(rows, copied, "digest", counted_by="copies", row_bytes="100")
@@ -113,40 +120,35 @@ def _shared_sketches(rows: DataFrame, texts: DataFrame) -> DataFrame:
     buckets = entries.groupBy("sketch").agg(F.expr("count(*) AS holders")).where("holders > 1")
     shared = lookup(entries, materialize(buckets), "sketch", counted_by="holders", row_bytes="64")
     shared = shared.groupBy("node")
-    shared = shared.agg(F.expr("collect_list(struct(sketch, number, holders)) AS shares"))
+    shared = shared.agg(F.expr("collect_list(struct(sketch, number)) AS shares"))
     columns = "first.key", "n_words", f"size + {TEXT_OVERHEAD} AS weight"
     described = shared.join(texts, "node").selectExpr("node", "shares", *columns)
     return materialize_narrowly(described)
 
 
-def _candidate_groups(rows: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _candidate_groups(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ``node`` with each of its hubs as ``group``.
 
     ``shared`` has a bit for every sketch by which it is compared with others of that group.
     """
-    n_crowded = f"size(filter(shares, own -> own.holders > {method.crowd}))"
-    entries = _shared_sketches(rows, texts).selectExpr(
-        "*", "size(shares) AS n_shared", f"2 * {n_crowded} > {method.sketches} AS needs_crowds"
-    )
+    entries = _shared_sketches(rows, texts).selectExpr("*", "size(shares) AS n_shared")
     entries = entries.selectExpr("* EXCEPT (shares)", "inline(shares)")
     hub = F.expr("max(struct(n_shared, -n_words, key, node, n_words)) AS hub")
     hubs = materialize(entries.groupBy("sketch").agg(hub, F.expr("count(*) AS n")))
-    bit = f"if(holders <= {method.crowd} OR needs_crowds, shiftleft(1L, number), 0)"
     members = lookup(entries, hubs, "sketch", counted_by="n", row_bytes="160")
     members = members.groupBy("hub", "node", "key", "n_words", "weight")
-    members = members.agg(F.expr(f"bit_or({bit}) AS shared"))
-    shorter, longer = (extreme("n_words", "hub.n_words") for extreme in (F.least, F.greatest))
-    needed = members.where((F.col("shared") != 0) | (shorter + 1 > longer * method.similarity))
-    return materialize_narrowly(needed.selectExpr("hub.node AS group", "* EXCEPT (hub)"))
+    members = members.agg(F.expr("bit_or(shiftleft(1L, number)) AS shared"))
+    return materialize_narrowly(members.selectExpr("hub.node AS group", "* EXCEPT (hub)"))
 
 
 def _members(docs: DataFrame, groups: DataFrame, block_bytes: int) -> DataFrame:
-    """The members of ``groups`` with their text and their group's number of ``blocks``."""
-    sizes = groups.groupBy("group").agg(F.expr(f"ceil(sum(weight) / {block_bytes}) AS blocks"))
+    """The members of ``groups`` with their text, and their group's ``blocks`` and ``n_texts``."""
+    blocks = F.expr(f"ceil(sum(weight) / {block_bytes}) AS blocks")
+    sizes = groups.groupBy("group").agg(blocks, F.expr("count(*) AS n_texts"))
     seats = lookup(groups, materialize(sizes), "group", row_bytes="64")
     seats = seats.groupBy("key", "node", "n_words", "weight")
-    seats = materialize(seats.agg(F.expr("collect_list(struct(group, shared, blocks)) AS seats")))
-    wanted = broadcast_if_small(seats, "100 + 40 * size(seats)")
+    seats = seats.agg(F.expr("collect_list(struct(group, shared, blocks, n_texts)) AS seats"))
+    wanted = broadcast_if_small(materialize(seats), "100 + 48 * size(seats)")
     found = docs.select(document_key(), whole_text()).join(wanted, "key").drop("key").distinct()
     return materialize(found).selectExpr("* EXCEPT (seats)", "inline(seats)")
 
@@ -156,9 +158,8 @@ def _verified_classes(members: DataFrame, method: OrderMinHash, block_bytes: int
     blocks = "if(node = group, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))"
     tiles = members.selectExpr(*COMPARED, f"explode({blocks}) AS tile", "node AS class", "0 side")
     classes = connected_components(_compare(tiles, method))
-    wide = members.where("blocks > 1 AND shared != 0 AND node != group")
-    placed = wide.drop("text").join(broadcast_if_small(classes), "node", "left")
-    placed = materialize_narrowly(placed.withColumn("class", F.coalesce("root", "node")))
+    wide = members.where("blocks > 1 AND node != group")
+    placed = _unsettled(wide, classes, method, block_bytes)
     if not measure(placed):
         return classes
     seats = _remaining_tiles(placed, block_bytes).groupBy("group", "node")
@@ -169,9 +170,33 @@ def _verified_classes(members: DataFrame, method: OrderMinHash, block_bytes: int
     return connected_components(classes.union(missed)) if measure(missed) else classes
 
 
-def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+def _unsettled(
+    members: DataFrame, classes: DataFrame, method: OrderMinHash, block_bytes: int
+) -> DataFrame:
+    """The members with their ``class``, less those of crowds that can have no partner outside it."""
+
+    def suspects(tile: pa.Table) -> pa.Table:
+        pairs = _candidates(tile, method)
+        bands = method.allowed_edits(tile["n_words"].to_numpy()[pairs].max(axis=1))
+        possible = pairs[fewest_edits(tile["bitmap"].to_pylist(), pairs) <= bands]
+        return tile.select(columns).take(np.unique(possible))
+
+    columns, in_crowd = ["group", "node", "class", "weight"], F.col("n_texts") > method.crowd
+    text = F.when(in_crowd, F.col("text")).otherwise("")
+    mapped = members.withColumn("bitmap", F.arrow_udf(word_bitmaps, "binary")(text)).drop("text")
+    placed = mapped.join(broadcast_if_small(classes), "node", "left")
+    placed = materialize_narrowly(placed.withColumn("class", F.coalesce("root", "node")))
+    if not measure(placed):
+        return placed
+    tiles = _remaining_tiles(placed.where(in_crowd), block_bytes, BITMAP_WEIGHT)
+    grouped = distribute(tiles, "group", "tile").groupBy("group", "tile")
+    found = grouped.applyInArrow(suspects, placed.select(*columns).schema).distinct()
+    return materialize_narrowly(found.union(placed.where(~in_crowd).select(*columns)))
+
+
+def _remaining_tiles(members: DataFrame, block_bytes: int, weight: str = "weight") -> DataFrame:
     """Tiles that pair every text outside its group's largest class with all of the group."""
-    classes = members.groupBy("group", "class").agg(F.sum("weight").alias("weight"))
+    classes = members.groupBy("group", "class").agg(F.expr(f"sum({weight}) AS weight"))
     groups = classes.groupBy("group").agg(
         F.expr("max(struct(weight, class)).class AS largest"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {block_bytes}) AS open"),
@@ -183,7 +208,7 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     paired = blocked.withColumn("block", F.expr(block)).selectExpr("*", partners)
     tile = "least(block, partner) * (open + settled) + greatest(block, partner) AS tile"
     side = "int(sign(block - partner)) AS side"
-    return paired.selectExpr("group", tile, "node", "class", side)
+    return paired.selectExpr(*members.columns, tile, side)
 
 
 def _compare(tiles: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 
 VALUES_AT_ONCE = 1 << 20
 LONGEST_STRIDE = 1024
+BITS_PER_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class OrderMinHash:
     Their edit similarity (1 less the word edits per word of the longer text) must reach
     ``similarity``; nothing else decides. Candidates share one of up to 64 ``sketches``. With the
     defaults and edits scattered at random, long texts do so with a probability above 0.99 at a
-    similarity of 0.85, and about 0.9 at 0.8. A sketch that more than ``crowd`` texts share stands
-    for a common passage.
+    similarity of 0.85, and about 0.9 at 0.8. Groups of more than ``crowd`` candidates are screened
+    by bitmaps before their texts are compared, which changes no result.
     """
 
     kmer_words: int = 5
@@ -100,6 +101,36 @@ def _first_in_permutations(kmers: np.ndarray, multipliers: np.ndarray, count: in
     return np.sort(positions, axis=1)
 
 
+def word_bitmaps(texts: pa.Array) -> pa.Array:
+    """Per text, a power of two of bits, with one set for each occurrence of each word."""
+    bitmaps = []
+    for words in word_sequences(texts):
+        bits = np.zeros(max(64, 1 << (BITS_PER_WORD * len(words)).bit_length()), bool)
+        bits[labelled_kmers(words, 1) % len(bits)] = True
+        bitmaps.append(np.packbits(bits).tobytes())
+    return pa.array(bitmaps, pa.binary())
+
+
+def fewest_edits(bitmaps: Sequence[bytes], pairs: np.ndarray) -> np.ndarray:
+    """A lower bound on the edits between the texts of each of ``pairs`` of places in ``bitmaps``.
+
+    A bit that only one text has stands for a word that the other lacks, and that takes an edit.
+    The wider of two bitmaps is folded onto the width of the other.
+    """
+    bitmaps = [np.frombuffer(own, np.uint64) for own in bitmaps]
+    widths = np.array([len(own) for own in bitmaps])[pairs].min(axis=1)
+    edits = np.zeros(len(pairs), np.int64)
+    for width in np.unique(widths).tolist():
+        chosen, step = np.flatnonzero(widths == width), max(VALUES_AT_ONCE // width, 1)
+        involved, places = np.unique(pairs[chosen], return_inverse=True)
+        folded = np.array([np.bitwise_or.reduce(bitmaps[n].reshape(-1, width)) for n in involved])
+        for first in range(0, len(chosen), step):
+            a, b = folded[places[first : first + step].T]
+            lacking = (np.bitwise_count(own).sum(axis=1) for own in (a & ~b, b & ~a))
+            edits[chosen[first : first + step]] = np.maximum(*lacking)
+    return edits
+
+
 def _in_common(kmers: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many k-mers each ``left`` text shares with each other ``right`` text."""
     sizes = np.array([len(own) for own in kmers])

@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from regweave.llm.components import connected_components
 from regweave.llm.corpus import read_table
 from regweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from regweave.llm.order_minhash import OrderMinHash, sketch_texts, within_edits
+from regweave.llm.order_minhash import (
+    OrderMinHash,
+    fewest_edits,
+    sketch_texts,
+    within_edits,
+    word_bitmaps,
+)
 from tests.llm.texts import documents, odd_rows, words
 from tests.support import data_folder, rows
 
@@ -101,6 +107,39 @@ def test_crowds_around_a_common_passage_lose_no_link(spark):
     assert rows(found, "doc_id", "class_id") == smallest_reached(range(len(texts)), links)
 
 
+@pytest.fixture(scope="module")
+def twins():
+    """Pairs of near duplicates whose only common 5-word runs lie in a passage that all texts hold.
+
+    With them come the pairs that share a sketch.
+    """
+    passage, texts = words(0, 40), []
+    for k in range(1, 41):
+        own = words(k, 60)
+        texts += [passage + own, passage + [w if n % 5 else f"x{k}x{n}" for n, w in enumerate(own)]]
+    keys, _ = sketch_texts(pa.array(map(" ".join, texts)), OrderMinHash())
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if any(keys[a] == keys[b]) and are_near(texts[a], texts[b])]
+    assert len(links) > 35
+    return list(enumerate(map(" ".join, texts))), links
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 20_000])
+def test_texts_that_share_only_crowded_sketches_are_linked(spark, twins, block_bytes):
+    texts, links = twins
+    found = near_duplicate_classes(documents(spark, texts), OrderMinHash(crowd=1), block_bytes)
+    assert rows(found, "doc_id", "class_id") == smallest_reached(range(len(texts)), links)
+
+
+def test_bitmaps_never_overstate_the_edits_and_tell_strangers_apart(family):
+    texts = [*family[:20], *family[-4:], family[0] + words(3, 30), family[0][:60] * 2]
+    pairs = np.array(list(combinations(range(len(texts)), 2)))
+    bounds = fewest_edits(word_bitmaps(pa.array(map(" ".join, texts))).to_pylist(), pairs)
+    distances = np.array([edit_distance(texts[a], texts[b]) for a, b in pairs])
+    assert (bounds <= distances).all()
+    assert bounds[pairs.tolist().index([0, texts.index(words(1, 100))])] > 20
+
+
 def test_a_corpus_loses_almost_no_pair_that_edit_distance_alone_finds(spark):
     docs = read_table(spark, data_folder("sf0.01"), "documents")
     texts = {tuple(row.text.split()): row.doc_id for row in docs.collect()}

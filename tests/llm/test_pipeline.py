@@ -1,9 +1,11 @@
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from regweave.llm.corpus import read_table
+from regweave.llm.order_minhash import OrderMinHash, sketch_texts
 from regweave.llm.queries import benchmark_contamination, secrets_by_ownership
-from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns, words
 
 CLEAN, TOXIC = range(100, 190), range(200, 245)
 COPY, NEAR_COPY, LEAK = 300, 301, 302
@@ -35,6 +37,18 @@ def folder(spark, tmp_path_factory):
     return write_folder(spark, tmp_path_factory.mktemp("corpus"), found)
 
 
+def test_a_near_copy_that_shares_only_a_very_common_passage_is_dropped(spark, tmp_path):
+    passage, owns = words(0, 40), [words(k, 60) for k in range(1, 1501)]
+    # With every fifth word replaced, a copy has no run of five of its original's own words.
+    owns += [[w if n % 5 else f"x{k}x{n}" for n, w in enumerate(owns[k])] for k in range(300)]
+    texts = [" ".join(passage + own) for own in owns]
+    keys, _ = sketch_texts(pa.array(texts), OrderMinHash())
+    copies = {1500 + k for k in range(300) if any(keys[k] == keys[1500 + k])}
+    docs = documents(spark, list(enumerate(texts)))
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
+    assert len(copies) > 290 and {row.doc_id for row in kept.collect()} == set(range(1800)) - copies
+
+
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder, tmp_path):
     docs = read_table(spark, folder, "documents")
     columns, ids = docs.dtypes, [[row.doc_id for row in docs.collect()]]

@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from regweave.execution import materialize
-from regweave.operators import accessibility, bundles, differential, expression, pairing
+from regweave.operators import accessibility, bundles, differential, expression, pairing, subsamples
 from regweave.operators.joins import BROADCAST_LIMIT_SETTING
 from regweave.operators.matrices import CELL, PEAK
 from regweave.operators.topics.blocks import cell_blocks
@@ -93,3 +94,12 @@ def test_blocks_of_cells_are_gathered_as_codes(counts, capsys):
     blocks = cell_blocks(counts.dropna().drop("raw_value"), 1000, bound=300)
     (shuffled,) = shuffled_columns(blocks, capsys)
     assert "peak_codes" in shuffled
+
+
+def test_subsamples_get_their_entries_lot_by_lot(spark, counts, tiny_lots, capsys):
+    members = counts.select(*CELL).distinct().selectExpr("*", "array(7L, sample_id) AS stand_ins")
+    members = materialize(members)
+    drawn = subsamples.entries_of(counts, members)
+    assert all("peak_codes" in own for own in shuffled_columns(drawn, capsys) if "peak" in own)
+    assert Counter(rows(drawn)) == Counter(rows(subsamples.cells_of(counts.join(members, CELL))))
+    assert any(bundles.LOT in own for own in shuffled_columns(drawn, capsys))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from regweave.plans import inference
 from regweave.plans.products import matrices
 from regweave.plans.run import Run
 from regweave.sources.store import Store
@@ -34,3 +35,8 @@ def test_matrices_get_a_folder_per_sample_without_a_shuffle(spark, tmp_path, res
     for entries in run.together(matrices.paired_expression, matrices.paired_accessibility):
         assert all("/sample_id=" in name for name in entries.inputFiles())
     assert reshuffled == {"paired_cells"}
+
+
+def test_activities_are_written_without_a_shuffle(spark, odd_data, odd_output, reshuffled):
+    activities = inference.regulon_activity_genes(spark, odd_data, output_dir=odd_output)
+    assert activities.inputFiles() and not reshuffled

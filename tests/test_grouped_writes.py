@@ -40,3 +40,8 @@ def test_matrices_get_a_folder_per_sample_without_a_shuffle(spark, tmp_path, res
 def test_activities_are_written_without_a_shuffle(spark, odd_data, odd_output, reshuffled):
     activities = inference.regulon_activity_genes(spark, odd_data, output_dir=odd_output)
     assert activities.inputFiles() and not reshuffled
+
+
+def test_bundles_are_written_without_a_shuffle_of_entries(spark, odd_data, tmp_path, reshuffled):
+    manifest = inference.result_bundle(spark, odd_data, output_dir=str(tmp_path))
+    assert manifest.where("n_cells > 0").count() and not reshuffled

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regweave.execution import distribute, materialize
+from regweave.execution import distribute, distribute_alike, materialize
 from regweave.functions.numbers import double
-from regweave.operators.joins import salted_join
+from regweave.operators.joins import broadcast_if_small, salted_join
 from regweave.operators.ordering import count_smaller, largest_group
 from regweave.settings import LINK_ORDERS, RegulonSettings
 
@@ -158,13 +158,16 @@ def assemble(walked: DataFrame, min_genes: int) -> DataFrame:
 
 
 def best_motif_ranks(rankings: DataFrame, annotation: DataFrame, touching: DataFrame) -> DataFrame:
-    """Per TF and peak, the best rank that a directly annotated motif gives a region there."""
-    direct = annotation.where("NOT is_extended")
+    """Per TF and peak, the best rank that a directly annotated motif gives a region there.
+
+    The dense ranks are shuffled once, to their peaks, and only then copied for a motif's TFs.
+    """
+    direct = materialize(annotation.where("NOT is_extended").select("feature", "tf").distinct())
+    ranks = rankings.select("feature", "target", "rank")
+    ranks, peaks = distribute_alike([ranks, touching], "target")
     return (
-        rankings.join(direct, "feature")
-        .groupBy("tf", "target")
-        .agg(F.expr("min(rank) AS rank"))
-        .join(touching, "target")
+        ranks.join(peaks.hint("shuffle_hash"), "target")
+        .join(broadcast_if_small(direct, "120"), "feature")
         .groupBy("tf", "peak")
         .agg(F.expr("min(rank) AS motif_rank"))
     )

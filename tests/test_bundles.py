@@ -103,3 +103,11 @@ def test_subsamples_get_their_entries_lot_by_lot(spark, counts, tiny_lots, capsy
     assert all("peak_codes" in own for own in shuffled_columns(drawn, capsys) if "peak" in own)
     assert Counter(rows(drawn)) == Counter(rows(subsamples.cells_of(counts.join(members, CELL))))
     assert any(bundles.LOT in own for own in shuffled_columns(drawn, capsys))
+
+
+def test_codes_for_python_are_compressed_and_may_exceed_16_bits(spark):
+    entries = spark.range(0, 70_000, 1, 1).selectExpr("0 AS lot", "id", "id * id % 7 AS value")
+    folded = bundles._bundled(entries, ["lot"], compressed=True)
+    assert rows(folded.selectExpr("length(id_codes) + length(value_codes) < 1000")) == [(True,)]
+    unfolded = bundles.apply_to_bundled(entries, ["lot"], lambda own: own, entries.schema)
+    assert rows(unfolded) == rows(entries)

@@ -46,3 +46,10 @@ def test_rank_sums_shuffle_no_row_per_set_and_score(contrasted, capsys):
     assert not any({"file_name", "score"} <= own and "uses" not in own for own in shuffled)
     assert any({"uses", "score"} <= own for own in shuffled)
     assert_means(tests)
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_fold_changes_are_summed_where_a_folder_lies(contrasted, capsys, sparse):
+    changes = contrast.fold_changes(*contrasted, sparse=sparse)
+    assert any({"uses", "score"} <= own for own in shuffled_columns(changes, capsys))
+    assert_means(changes)
